@@ -1,0 +1,72 @@
+"""Upserts into plain Parquet, for jobs that keep a table current."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chartloom.sources.tables import small_table
+from chartloom.sources.versions import Version, finished_versions, write_version
+
+_BATCH = "_batch"
+_DELETED = "_deleted"
+
+
+class KeyedTable:
+    """A table with one row per key, stored as numbered batches of changed rows.
+
+    An upsert writes only its own rows, and reading takes each key from the latest batch that has it.
+    After ``compact_after`` batches the table is written out whole, which keeps reads short.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 20):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def last_batch(self) -> int:
+        """The number of the latest finished batch, or -1 for a table that was never written."""
+        latest = next(finished_versions(self.spark, self.folder), None)
+        return -1 if latest is None else latest.notes["batch"]
+
+    def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
+        """Insert or replace ``rows`` by key, and delete the keys of those that meet ``delete_where``.
+
+        A batch number that is already finished is passed over, so replaying it after a restart is harmless.
+        """
+        if batch <= self.last_batch():
+            return
+        self._write(rows, batch, F.lit(False) if delete_where is None else delete_where, whole=False)
+        if len(self._live_versions(batch)) > self.compact_after:
+            self._write(self.read(), batch, F.lit(False), whole=True)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after batch ``as_of``, by default after the latest."""
+        versions = self._live_versions(as_of)
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        changes = self.spark.read.schema(versions[0].schema).parquet(*(version.path for version in versions))
+        if len(versions) > 1:
+            values = F.struct(*(name for name in changes.columns if name not in self.keys))
+            latest = changes.groupBy(self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
+            changes = latest.select(*self.keys, "latest.*")
+        return changes.where(~F.col(_DELETED)).select(self.schema.fieldNames())
+
+    def _write(self, rows: DataFrame, batch: int, deleted: Column, whole: bool) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        tagged = rows.select(*columns, F.lit(batch).cast("long").alias(_BATCH), deleted.alias(_DELETED))
+        write_version(tagged, self.folder, notes={"batch": batch, "whole": whole})
+
+    def _live_versions(self, as_of: int | None) -> list[Version]:
+        live = []
+        for version in finished_versions(self.spark, self.folder):
+            if as_of is None or version.notes["batch"] <= as_of:
+                live.append(version)
+                if version.notes["whole"]:
+                    break
+        return live
