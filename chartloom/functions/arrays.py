@@ -74,3 +74,9 @@ def flatten_with_gaps(visits: ColumnOrName, gap: str | int = "<gap>") -> Column:
     return F.flatten(
         F.transform(visits, lambda codes, place: F.when(place == 0, codes).otherwise(F.array_prepend(codes, gap)))
     )
+
+
+def flatten_by_recency(visits: ColumnOrName, tag: Callable[[Column, Column], Column]) -> Column:
+    """A list of visits as one flat list of ``tag(code, visits_ago)``, where the last visit was 0 visits ago."""
+    tagged = F.transform(F.reverse(visits), lambda codes, ago: F.transform(codes, lambda code: tag(code, ago)))
+    return F.flatten(tagged)

@@ -19,6 +19,11 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def elementwise(aggregate: str, vector: str, size: int) -> Column:
+    """Aggregate: ``"sum"`` or ``"avg"`` of a group's vectors, position by position, combined before the shuffle."""
+    return F.expr(f"array({', '.join(f'{aggregate}(`{vector}`[{place}])' for place in range(size))})")
+
+
 def has_no_nulls(values: ColumnOrName) -> Column:
     """Whether every element of the list is present."""
     return F.forall(values, lambda value: value.isNotNull())
@@ -44,6 +49,11 @@ def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
+def absolute_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The sum of absolute differences."""
+    return array_sum(F.zip_with(left, right, lambda a, b: F.abs(a - b)))
+
+
 def is_nonzero(vector: ColumnOrName) -> Column:
     """Whether the vector has a direction."""
     return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)

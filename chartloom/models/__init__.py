@@ -1,0 +1 @@
+"""Fitting models on whole tables and applying them. Only parameters, of a checked size, ever leave the cluster."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chartloom.functions.numeric import class_margin, predict_label, ratio_or_zero, surprise
-from chartloom.functions.vectors import array_sum, vector_literal
+from chartloom.functions.vectors import absolute_distance, array_sum, squared_distance, vector_literal
 from chartloom.operators.joins import attach_summary
 from chartloom.operators.ordering import running_totals, windowed_totals
 from chartloom.operators.sampling import MARGIN_SCALE
@@ -221,8 +221,7 @@ def cross_entropy(
 def regression_errors(df: DataFrame, prediction: str, truth: str, by: Sequence[str] = ()) -> DataFrame:
     """``mse``, ``half_mse`` and ``mae`` of scalar predictions, or over all cells of vector predictions."""
     if _is_vector(df, prediction):
-        squared = array_sum(F.zip_with(prediction, truth, lambda p, y: (p - y) * (p - y)))
-        absolute = array_sum(F.zip_with(prediction, truth, lambda p, y: F.abs(p - y)))
+        squared, absolute = squared_distance(prediction, truth), absolute_distance(prediction, truth)
         cells = F.sum(F.size(prediction))
     else:
         error = F.col(prediction) - F.col(truth)

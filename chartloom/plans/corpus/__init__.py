@@ -1,0 +1,5 @@
+"""Text corpora."""
+
+from chartloom.plans.corpus.words import clean_corpus_tokens, similar_words, top_words, word_map, word_vectors
+
+__all__ = ["clean_corpus_tokens", "similar_words", "top_words", "word_map", "word_vectors"]

@@ -1,0 +1,36 @@
+"""Visits described by their diagnosis categories, and what can be learned from them."""
+
+from chartloom.plans.diagnoses.heart_failure import (
+    heart_failure_grid_search,
+    heart_failure_model,
+    heart_failure_records,
+)
+from chartloom.plans.diagnoses.mortality import last_visit_mortality_model, visit_history_mortality_model
+from chartloom.plans.diagnoses.representations import (
+    diagnosis_category_vectors,
+    patient_clusters,
+    patient_sequence_embeddings,
+)
+from chartloom.plans.diagnoses.visits import (
+    diagnosis_cohort_stats,
+    diagnosis_visit_table,
+    frequent_code_sequences,
+    patient_multi_hot,
+    visit_sequences,
+)
+
+__all__ = [
+    "diagnosis_category_vectors",
+    "diagnosis_cohort_stats",
+    "diagnosis_visit_table",
+    "frequent_code_sequences",
+    "heart_failure_grid_search",
+    "heart_failure_model",
+    "heart_failure_records",
+    "last_visit_mortality_model",
+    "patient_clusters",
+    "patient_multi_hot",
+    "patient_sequence_embeddings",
+    "visit_history_mortality_model",
+    "visit_sequences",
+]

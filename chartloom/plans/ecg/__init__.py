@@ -1,0 +1,5 @@
+"""Heart recordings."""
+
+from chartloom.plans.ecg.recordings import ecg_conv_pooling, ecg_rhythm_model, ecg_segments, ecg_training_set
+
+__all__ = ["ecg_conv_pooling", "ecg_rhythm_model", "ecg_segments", "ecg_training_set"]

@@ -1,0 +1,21 @@
+"""Tables of vectors."""
+
+from chartloom.plans.embeddings.vectors import (
+    approx_nearest_vectors,
+    calinski_harabasz,
+    cluster_embeddings,
+    linear_layer_scores,
+    nearest_vectors,
+    odd_one_out,
+    project_embeddings,
+)
+
+__all__ = [
+    "approx_nearest_vectors",
+    "calinski_harabasz",
+    "cluster_embeddings",
+    "linear_layer_scores",
+    "nearest_vectors",
+    "odd_one_out",
+    "project_embeddings",
+]

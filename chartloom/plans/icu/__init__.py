@@ -1,0 +1,48 @@
+"""Intensive care: the study cohort, its hourly token sequences, and models trained on them."""
+
+from chartloom.plans.icu.cohort import cohort_attrition, cohort_class_balance, icu_cohort
+from chartloom.plans.icu.episodes import (
+    decode_episode_tokens,
+    episode_build_report,
+    episode_sequences,
+    episode_sequences_by_horizon,
+    hourly_rollup,
+    measurement_tokens,
+    padded_episode_batches,
+    stay_token_sequences,
+    train_fitted_tokens,
+    windowed_measurements,
+)
+from chartloom.plans.icu.items import approx_decile_edges, approx_item_coverage, decile_edges, measurement_zscores
+from chartloom.plans.icu.risk import (
+    decoupled_cost_training,
+    icu_mortality_model,
+    imbalance_ablation,
+    score_episode_sequences,
+    stay_length_regression,
+)
+
+__all__ = [
+    "approx_decile_edges",
+    "approx_item_coverage",
+    "cohort_attrition",
+    "cohort_class_balance",
+    "decile_edges",
+    "decode_episode_tokens",
+    "decoupled_cost_training",
+    "episode_build_report",
+    "episode_sequences",
+    "episode_sequences_by_horizon",
+    "hourly_rollup",
+    "icu_cohort",
+    "icu_mortality_model",
+    "imbalance_ablation",
+    "measurement_tokens",
+    "measurement_zscores",
+    "padded_episode_batches",
+    "score_episode_sequences",
+    "stay_length_regression",
+    "stay_token_sequences",
+    "train_fitted_tokens",
+    "windowed_measurements",
+]

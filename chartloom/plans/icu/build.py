@@ -120,7 +120,7 @@ class EpisodeBuild:
         return union_all(_describe(stage, number) for number, stage in enumerate(self.run(), start=1))
 
     def _by_source(self, name, build, settings=None, after=()) -> Stage:
-        counts = {source: F.col("source") == source for source in SOURCES}
+        counts = {source: F.count_if(F.col("source") == source) for source in SOURCES}
         return self.workspace.materialize(name, build, settings, after, partition_by="source", counts=counts)
 
     def _cut_window(self) -> DataFrame:

@@ -23,15 +23,17 @@ def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_cohort(join_stays(*scan_tables(spark, data_dir, *STAY_TABLES)))
 
 
-def icu_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def icu_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
     """Select the study's stays, with age and mortality flags.
 
     A stay qualifies if it had no transfer, is the only such stay of its admission and belongs to an
-    adult. Stores ``joined_stays`` and ``cohort``.
+    adult. Stores ``joined_stays`` and ``cohort``, and reuses them unless ``refresh`` is set.
     """
-    workspace = Workspace(spark, out_dir)
-    joined = workspace.write("joined_stays", join_stays(*scan_tables(spark, data_dir, *STAY_TABLES)))
-    return workspace.write("cohort", select_cohort(joined))
+    workspace, settings = Workspace(spark, out_dir, refresh), {"data_dir": data_dir}
+    joined = workspace.materialize(
+        "joined_stays", lambda: join_stays(*scan_tables(spark, data_dir, *STAY_TABLES)), settings
+    )
+    return workspace.materialize("cohort", lambda: select_cohort(joined.rows), settings).rows
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,18 @@ def mortality_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     return samples
 
 
-def drug_recommendation_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pair each visit's history of diagnoses, procedures and earlier drugs with the drug classes it was given."""
-    workspace, dataset = Workspace(spark, out_dir), read_dataset(spark, data_dir)
+def build_drug_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of ``drug_recommendation_samples``, without storing or reporting them."""
+    dataset = read_dataset(spark, data_dir)
     prescriptions = dataset.events.where(F.col("source_table") == PRESCRIPTIONS)
     drugs = mapped_codes_per_visit(prescriptions, drug_classes(spark, data_dir), "drugs")
-    samples = workspace.write("drug_samples", drug_histories(dataset.visits, dataset.events, drugs))
+    return drug_histories(dataset.visits, dataset.events, drugs)
+
+
+def drug_recommendation_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pair each visit's history of diagnoses, procedures and earlier drugs with the drug classes it was given."""
+    workspace = Workspace(spark, out_dir)
+    samples = workspace.write("drug_samples", build_drug_samples(spark, data_dir))
     workspace.report("drug_sample_counts", count_samples(samples))
     return samples
 

@@ -23,7 +23,8 @@ def scan_parquet(spark: SparkSession, root: str, table: str, keep_row_id: bool =
     Narrower integers are widened and nanosecond times are cut to microseconds. A missing table or
     column is an error that names it.
     """
-    declared = as_declared(open_table(spark, root, table), table)
+    set_where_unset(spark, JOB_SETTINGS)
+    declared = _as_declared(spark.read.parquet(table_path(spark, root, table)), table)
     return declared if keep_row_id else declared.drop("row_id")
 
 
@@ -32,17 +33,15 @@ def scan_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]
     return in_parallel(spark, lambda table: scan_parquet(spark, root, table), tables)
 
 
-def open_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table with the types it was stored in."""
-    set_where_unset(spark, JOB_SETTINGS)
+def table_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where a table lies in a data folder. It is an error if nothing is there."""
     path = f"{root}/{table}.parquet"
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"table {table!r} is missing: there is no {path}")
-    return spark.read.parquet(path)
+    return path
 
 
-def as_declared(stored: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns of ``table`` in their declared types."""
+def _as_declared(stored: DataFrame, table: str) -> DataFrame:
     stored_types = {field.name.lower(): field.dataType for field in stored.schema}
     schema = table_schema(table)
     missing = [name for name in schema.fieldNames() if name not in stored_types]

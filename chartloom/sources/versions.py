@@ -1,6 +1,6 @@
 """Parquet outputs that are never overwritten.
 
-Every write goes to a new numbered folder and ends by adding a manifest with the row count and schema.
+Every write goes to a new numbered folder and ends by adding a manifest that describes it.
 A folder without a manifest is an interrupted write, and readers pass over it.
 """
 
@@ -9,11 +9,10 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.sources import filesystem
@@ -24,7 +23,7 @@ _VERSION_NAME = re.compile(r"v(\d+)")
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. ``counts`` always has ``rows``; ``notes`` is whatever the writer recorded."""
+    """One finished write. ``counts`` and ``notes`` are whatever the writer chose to record."""
 
     path: str
     schema: StructType
@@ -57,14 +56,15 @@ def write_version(
     counts: Mapping[str, Column] | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> Version:
-    """Store ``df`` as the next version. ``counts`` names conditions whose rows are counted during the write."""
+    """Store ``df`` as the next version. ``counts`` names aggregates to take over the stored rows and record."""
     spark = df.sparkSession
     path = next_version_path(spark, folder)
-    conditions = {"rows": F.lit(True), **(counts or {})}
-    observation = Observation()
-    counted = df.observe(observation, *(F.count_if(test).alias(name) for name, test in conditions.items()))
-    counted.write.parquet(path, partitionBy=partition_by)
-    version = Version(path, df.schema, observation.get, dict(notes or {}))
+    df.write.parquet(path, partitionBy=partition_by)
+    version = Version(path, df.schema, {}, dict(notes or {}))
+    if counts:
+        # Not observed during the write: in Spark 4.1 that leaves the session unable to apply fitted MLlib models.
+        totals = version.read(spark).agg(*(count.alias(name) for name, count in counts.items()))
+        version = replace(version, counts=totals.first().asDict())
     manifest = {"counts": version.counts, "notes": version.notes, "schema": version.schema.jsonValue()}
     filesystem.write_bytes(spark, f"{path}/{MANIFEST}", json.dumps(manifest, indent=1).encode())
     return version

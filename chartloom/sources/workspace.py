@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.sources import filesystem
 from chartloom.sources.scratch import shared_folder
@@ -57,7 +58,9 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return it as read from storage."""
-        return self._stage(name, write_version(df, f"{self.root}/{name}", partition_by), reused=False).rows
+        version = write_version(df, f"{self.root}/{name}", partition_by)
+        log.info("stored %s", version.path)
+        return version.read(self.spark)
 
     def read(self, name: str) -> DataFrame:
         """The current version of a stored table."""
@@ -79,13 +82,17 @@ class Workspace:
         partition_by: str | None = None,
         counts: Mapping[str, Column] | None = None,
     ) -> Stage:
-        """Store ``build()``, unless it was already stored with the same ``settings`` from the same ``after`` stages."""
+        """Store ``build()`` with its schema, its row count and any further ``counts``.
+
+        Nothing is built if the table was already stored with the same ``settings`` from the same ``after`` stages.
+        """
         inputs = {stage.name: stage.version.path.removeprefix(self.root) for stage in after}
         origin = json.loads(json.dumps({"settings": settings or {}, "after": inputs}))
         stale = self._refresh if isinstance(self._refresh, bool) else name in self._refresh
         version = None if stale else self.current(name)
         if version is not None and version.notes == origin:
             return self._stage(name, version, reused=True)
+        counts = {"rows": F.count("*"), **(counts or {})}
         version = write_version(build(), f"{self.root}/{name}", partition_by, counts, origin)
         return self._stage(name, version, reused=False)
 

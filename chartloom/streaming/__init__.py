@@ -1,0 +1,17 @@
+"""Jobs that keep a stored table current as rows arrive.
+
+A streaming job processes the files that are new since its last run in the same ``out_dir``, then stops and
+returns the table. No row is dropped for being late, and a restart loses and doubles nothing.
+"""
+
+from chartloom.streaming.late_rows import merge_late_chart_rows
+from chartloom.streaming.readings import stream_hourly_rollup, stream_lab_tokens, stream_stay_sequences
+from chartloom.streaming.runs import stream_run_metrics
+
+__all__ = [
+    "merge_late_chart_rows",
+    "stream_hourly_rollup",
+    "stream_lab_tokens",
+    "stream_run_metrics",
+    "stream_stay_sequences",
+]
