@@ -37,11 +37,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, and delete the keys of those that meet ``delete_where``.
 
-        A batch number that is already finished is passed over, so replaying it after a restart is harmless.
+        The latest batch may be given again after a restart. It is then written again, because a stream
+        commits its state only if its rows are read, and the two copies read as one.
         """
-        if batch <= self.last_batch():
-            return
-        self._write(rows, batch, F.lit(False) if delete_where is None else delete_where, whole=False)
+        if batch < self.last_batch():
+            raise ValueError(f"{self.folder} already holds batches after {batch}; was the stream's checkpoint lost?")
+        self._write(rows, batch, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True), whole=False)
         if len(self._live_versions(batch)) > self.compact_after:
             self._write(self.read(), batch, F.lit(False), whole=True)
 

@@ -4,21 +4,69 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Mapping, Sequence
+import struct
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartloom.sources.schemas import table_schema
+from chartloom.sources.tables import small_table
+from chartloom.sources.workspace import Workspace
+from chartloom.statements import load_statement
 
 TOLERANCE = 1e-9
 
 
+@dataclass
+class JobRun:
+    """A finished job: its input folder, its result and the workspace it wrote to."""
+
+    job: Callable
+    data_dir: str
+    table: pa.Table
+    workspace: Workspace
+
+    @cached_property
+    def rows(self) -> list[dict]:
+        return self.table.to_pylist()
+
+    def input(self, table: str, *columns: str) -> list[dict]:
+        return read_table(self.data_dir, table, *columns)
+
+    def stated(self, name: str) -> list[dict]:
+        """The rows of a SQL statement over the same input."""
+        return run_sql(self.data_dir, load_statement(name)).to_pylist()
+
+    def stored(self, name: str) -> list[dict]:
+        return rows_of(self.workspace.read(name))
+
+
+def runs(jobs: Callable | Iterable[Callable], *datasets: str):
+    """Repeat a test for each job and dataset, with the outcome as its ``run`` fixture."""
+    cases = [
+        pytest.param(None, marks=pytest.mark.job(job, dataset), id=f"{job.__name__}-{dataset}")
+        for job in ([jobs] if callable(jobs) else jobs)
+        for dataset in datasets
+    ]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, *rows: tuple) -> list:
+    """The value of an expression for each of some rows."""
+    return small_table(spark, rows, schema).select(expression.alias("value")).toArrow()["value"].to_pylist()
+
+
 def data_folder(scale: str) -> str:
     """One of the shared data folders, such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -34,9 +82,9 @@ def write_table(folder: Path, table: str, rows: Sequence[Mapping], part: str | N
     pq.write_table(pa.Table.from_pylist(filled, to_arrow_schema(table_schema(table))), path)
 
 
-def read_table(folder: str | Path, table: str) -> list[dict]:
-    """The rows of an input table."""
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+def read_table(folder: str | Path, table: str, *columns: str) -> list[dict]:
+    """The rows of an input table, with all columns unless some are named."""
+    return pq.read_table(f"{folder}/{table}.parquet", columns=list(columns) or None).to_pylist()
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
@@ -90,3 +138,55 @@ def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
+
+
+def auc_of(rows: Iterable[dict], label: str = "label") -> float:
+    """The ROC area of rows with a ``score``."""
+    return pairwise_auc(*zip(*((row["score"], row[label]) for row in rows)))
+
+
+def only(rows: Iterable[dict], *columns: str) -> list[dict]:
+    """The rows cut down to some columns."""
+    return [{name: row[name] for name in columns} for row in rows]
+
+
+def grouped(rows: Iterable[dict], *columns: str) -> dict:
+    """The rows by their value of one column, or by their tuple of several."""
+    groups: dict = {}
+    for row in rows:
+        key = tuple(row[name] for name in columns)
+        groups.setdefault(key if len(columns) > 1 else key[0], []).append(row)
+    return groups
+
+
+def assert_split(rows: list[dict], unit: str, **tenths: int) -> None:
+    """Each ``unit`` lies in one split, and the splits hold their tenths of all units, the last one the rest."""
+    splits = {(row[unit], row["split"]) for row in rows}
+    n = len({row[unit] for row in rows})
+    sizes = {name: n * share // 10 for name, share in tenths.items()}
+    sizes[list(tenths)[-1]] += n - sum(sizes.values())
+    assert len(splits) == n
+    assert Counter(split for _, split in splits) == Counter(sizes)
+
+
+def encode_png(image: np.ndarray, filters: Sequence[int] = (0,), interlaced: bool = False, depth: int = 8) -> bytes:
+    """A PNG file of ``[row, column, channel]`` values, whose rows take the given filters in turn."""
+    height, width, channels = image.shape
+    passes = [image]
+    if interlaced:
+        passes = [image[::8, ::8], image[::8, 4::8], image[4::8, ::4], image[::4, 2::4], image[2::4, ::2]]
+        passes += [image[::2, 1::2], image[1::2]]
+    lines = []
+    for part in (part for part in passes if part.size):
+        framed = np.pad(part.astype(int), ((1, 0), (1, 0), (0, 0)))
+        neighbours = np.stack([framed[1:, :-1], framed[:-1, 1:], framed[:-1, :-1]])
+        left, up, corner = neighbours
+        paeth = np.choose(np.abs(neighbours - (left + up - corner)).argmin(axis=0), neighbours)
+        predictions = [0 * left, left, up, (left + up) // 2, paeth]
+        for row in range(len(part)):
+            kind = filters[row % len(filters)]
+            lines.append(bytes([kind]) + ((part[row] - predictions[kind][row]) % 256).astype(np.uint8).tobytes())
+    header = struct.pack(">IIBBBBB", width, height, depth, {1: 0, 3: 2, 4: 6}[channels], 0, 0, interlaced)
+    data = zlib.compress(b"".join(lines))
+    chunks = [b"IHDR" + header, b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
+    return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
