@@ -18,6 +18,11 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def elements_between(values: ColumnOrName, first: Column, last: Column) -> Column:
+    """The elements at positions ``first`` to ``last``, from 0. Inside a lambda, ``slice`` would copy the whole list."""
+    return F.transform(F.sequence(first, last), lambda place: as_column(values)[place])
+
+
 def sort_key(*columns: ColumnOrName) -> Column:
     """One comparable value that orders rows by ``columns``, ascending with nulls last."""
     fields = []

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName, as_column
-from chartloom.functions.arrays import using
+from chartloom.functions.arrays import elements_between, using
 from chartloom.functions.vectors import array_sum
 
 _POOLS = {"max": F.array_max, "sum": array_sum, "mean": lambda values: array_sum(values) / F.size(values)}
@@ -36,5 +36,5 @@ def pool_series(signal: ColumnOrName, how: str, size: int | None = None, stride:
         raise ValueError(f"unknown pooling {how!r}; choose from {', '.join(_POOLS)}")
     if size is None:
         return _POOLS[how](as_column(signal))
-    windows = F.transform(window_starts(signal, size, stride or size), lambda start: F.slice(signal, start + 1, size))
-    return F.transform(windows, lambda window: _POOLS[how](window))
+    starts = window_starts(signal, size, stride or size)
+    return F.transform(starts, lambda start: using(elements_between(signal, start, start + size - 1), _POOLS[how]))

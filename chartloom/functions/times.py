@@ -24,10 +24,9 @@ def parse_time(text: ColumnOrName, as_date: bool = False) -> Column:
 
 def whole_periods(time: ColumnOrName, since: ColumnOrName, period: timedelta) -> Column:
     """``floor((time - since) / period)``, exact to the microsecond and negative before ``since``."""
-    elapsed, length = as_column(time) - as_column(since), F.lit(period)
-    before = elapsed < F.lit(timedelta(0))
-    tick = F.lit(timedelta(microseconds=1))
-    return F.when(before, int_div(elapsed + tick, length) - 1).otherwise(int_div(elapsed, length))
+    time, since = as_column(time), as_column(since)
+    elapsed, length, tick = time - since, F.lit(period), F.lit(timedelta(microseconds=1))
+    return F.when(time < since, int_div(elapsed + tick, length) - 1).otherwise(int_div(elapsed, length))
 
 
 def hour_bucket(time: ColumnOrName, anchor: ColumnOrName, minutes: int = 60) -> Column:

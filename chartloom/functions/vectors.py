@@ -19,9 +19,14 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
-def elementwise(aggregate: str, vector: str, size: int) -> Column:
-    """Aggregate: ``"sum"`` or ``"avg"`` of a group's vectors, position by position, combined before the shuffle."""
-    return F.expr(f"array({', '.join(f'{aggregate}(`{vector}`[{place}])' for place in range(size))})")
+def vector_sum(vector: str, size: int) -> Column:
+    """Aggregate: the sum of a group's vectors. It is one plain sum per position, so tasks add up before the shuffle."""
+    return F.expr(f"array({', '.join(f'sum(`{vector}`[{place}])' for place in range(size))})")
+
+
+def vector_mean(vector: str, size: int) -> Column:
+    """Aggregate: the mean of a group's vectors."""
+    return F.transform(vector_sum(vector, size), lambda total: total / F.count(vector))
 
 
 def has_no_nulls(values: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.vectors import elementwise, squared_distance
+from chartloom.functions.vectors import squared_distance, vector_mean
 from chartloom.operators.ordering import top_rows
 from chartloom.sources.scratch import snapshot
 
@@ -38,7 +38,7 @@ def kmeans_clusters(df: DataFrame, key: str, vector: str, size: int, k: int = 2,
         assigned = snapshot(search.setTol(_RELATIVE_TOLERANCE * spread).fit(points).transform(points).drop("_point"))
     finally:
         points.unpersist()
-    clusters = assigned.groupBy("_found").agg(F.min(key).alias("_first"), elementwise("avg", vector, size).alias("_mean"))
+    clusters = assigned.groupBy("_found").agg(F.min(key).alias("_first"), vector_mean(vector, size).alias("_mean"))
     numbered = F.broadcast(top_rows(clusters, ["_first"], k))
     return assigned.join(numbered, "_found").select(
         *df.columns, (F.col("rank") - 1).alias("cluster"), squared_distance(vector, "_mean").alias("sq_distance")

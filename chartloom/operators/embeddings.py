@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order
-from chartloom.functions.vectors import dot, elementwise, unit_vector
+from chartloom.functions.vectors import dot, unit_vector, vector_mean, vector_sum
 from chartloom.operators.joins import attach_summary
 from chartloom.sources.scratch import snapshot
 
@@ -20,7 +20,7 @@ def sum_embeddings(codes: DataFrame, vectors: DataFrame, by: Sequence[str], size
     """Per ``by``: ``n_codes`` distinct codes that have a ``vector`` in ``vectors``, and the sum of those vectors."""
     embedded = codes.select(*by, "code").distinct().join(vectors, "code")
     return embedded.groupBy(*by).agg(
-        F.count("*").cast("int").alias("n_codes"), elementwise("sum", "vector", size).alias("vector")
+        F.count("*").cast("int").alias("n_codes"), vector_sum("vector", size).alias("vector")
     )
 
 
@@ -41,7 +41,7 @@ def attention_pool(
         .agg(
             F.reverse(collect_in_order(F.struct(step, "_weight"), *order)).alias("_steps"),
             F.sum("_weight").alias("_total"),
-            elementwise("sum", "_share", size).alias("_context"),
+            vector_sum("_share", size).alias("_context"),
         )
     )
     return pooled.select(
@@ -58,7 +58,7 @@ def least_typical(df: DataFrame, key: str, vector: str, group: str, size: int, m
     Groups with fewer than ``min_members``, or whose members cancel out, have no odd one.
     """
     members = df.select(group, key, unit_vector(vector).alias("_unit"))
-    centres = members.groupBy(group).agg(F.count("*").alias("n_members"), elementwise("avg", "_unit", size).alias("_mean"))
+    centres = members.groupBy(group).agg(F.count("*").alias("n_members"), vector_mean("_unit", size).alias("_mean"))
     telling = centres.where((F.col("n_members") >= min_members) & (dot("_mean", "_mean") > 10.0 ** (-2 * _DECIMALS)))
     directions = snapshot(telling.withColumn("_mean", unit_vector("_mean")))
     scored = members.join(directions, group).select(group, key, dot("_unit", "_mean").alias("cosine"), "n_members")

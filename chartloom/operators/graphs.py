@@ -6,10 +6,16 @@ Nodes are positions in ``atoms``. Entries that name no node, or that repeat an e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.vectors import elementwise
+from chartloom.functions.arrays import elements_between, using
+from chartloom.functions.vectors import array_sum, vector_mean, vector_sum
+from chartloom.operators.shaping import spread
+from chartloom.session import rows_per_task
+from chartloom.sources.scratch import snapshot
 
 NODE_KEYS = ["graph_id", "node_no"]
 
@@ -79,7 +85,7 @@ def propagate_features(nodes: DataFrame, edges: DataFrame, size: int, hops: int
 
     def gather(messages: DataFrame, power: float) -> DataFrame:
         sums = messages.groupBy("graph_id", F.col("src").alias("node_no")).agg(
-            F.count("*").cast("int").alias("degree"), elementwise("sum", "features", size).alias("features")
+            F.count("*").cast("int").alias("degree"), vector_sum("features", size).alias("features")
         )
         scale = F.pow("degree", power)
         return sums.withColumn("features", F.array([F.col("features")[place] / scale for place in range(size)]))
@@ -93,4 +99,84 @@ def propagate_features(nodes: DataFrame, edges: DataFrame, size: int, hops: int
 
 def graph_mean_pool(nodes: DataFrame, size: int) -> DataFrame:
     """Per graph with nodes, the mean of their ``size`` features as its ``embedding``."""
-    return nodes.groupBy("graph_id").agg(elementwise("avg", "features", size).alias("embedding"))
+    return nodes.groupBy("graph_id").agg(vector_mean("features", size).alias("embedding"))
+
+
+def node_features(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
+    """One row per node of ``graphs``, with its ``degree`` and its one-hot type propagated ``hops`` times."""
+
+    def in_place(small: DataFrame) -> DataFrame:
+        planes = [F.col("planes")[kind].alias(f"type{kind}") for kind in range(n_types)]
+        nodes = F.posexplode(F.arrays_zip("neighbours", *planes)).alias("node_no", "node")
+        features = F.array([f"node.type{kind}" for kind in range(n_types)])
+        exploded = _propagate_in_place(small, n_types, hops).select("graph_id", nodes)
+        return exploded.select(*NODE_KEYS, F.size("node.neighbours").alias("degree"), features.alias("features"))
+
+    return _by_size(graphs, in_place, lambda large: _propagate_by_joins(large, n_types, hops))
+
+
+def embed_graphs(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
+    """The graphs that have nodes, with ``atoms`` and ``edges`` replaced by the mean of their ``node_features``."""
+    kept = graphs.drop("atoms", "edges").columns
+
+    def in_place(small: DataFrame) -> DataFrame:
+        means = F.transform("planes", lambda plane: array_sum(plane) / F.size(plane))
+        return _propagate_in_place(small, n_types, hops).select(*kept, means.alias("embedding"))
+
+    def by_joins(large: DataFrame) -> DataFrame:
+        return large.select(kept).join(graph_mean_pool(_propagate_by_joins(large, n_types, hops), n_types), "graph_id")
+
+    return _by_size(graphs.where(_length("atoms") > 0), in_place, by_joins)
+
+
+def _by_size(
+    graphs: DataFrame, in_place: Callable[[DataFrame], DataFrame], by_joins: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A graph lies in one row, so it needs no shuffle, unless it is too large to leave to one task."""
+    is_large = _length("atoms") + _length("edges") > rows_per_task(graphs.sparkSession)
+    if graphs.where(is_large).isEmpty():
+        return in_place(spread(graphs))
+    return in_place(spread(graphs.where(~is_large))).unionByName(by_joins(snapshot(graphs.where(is_large))))
+
+
+def _propagate_by_joins(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
+    return propagate_features(node_table(graphs, n_types), edge_table(graphs), n_types, hops)
+
+
+def _propagate_in_place(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
+    """``propagate_features`` within each row. Adds ``neighbours``, and ``planes``: per type, a value for each node."""
+
+    def gather(plane: Column) -> Column:
+        return F.transform(
+            "neighbours", lambda near: F.aggregate(near, F.lit(0.0), lambda total, j: total + plane[j]) / F.size(near)
+        )
+
+    def one_hot(kind: Column) -> Column:
+        return F.zip_with("atoms", "roots", lambda atom, root: atom.eqNullSafe(kind).cast("double") / root)
+
+    planes = F.transform(F.sequence(F.lit(0), F.lit(n_types - 1)), one_hot)
+    for _ in range(hops):
+        planes = F.transform(planes, gather)
+    return (
+        graphs.withColumn("neighbours", _neighbour_lists())
+        .withColumn("roots", F.transform("neighbours", lambda near: F.sqrt(F.size(near))))
+        .withColumn("planes", F.transform(planes, lambda plane: F.zip_with(plane, "roots", lambda x, root: x * root)))
+    )
+
+
+def _neighbour_lists() -> Column:
+    """For each node, the far ends of its edges and of its own loop, cut from the sorted list of all of them."""
+
+    def cut(links: Column) -> Column:
+        def source(place: Column) -> Column:
+            return _ends(F.get(links, place))[0]
+
+        def per_node(bounds: Column) -> Column:
+            runs = F.transform("atoms", lambda _, node: elements_between(links, bounds[node], bounds[node + 1] - 1))
+            return F.transform(runs, lambda run: F.transform(run, lambda link: _ends(link)[1]))
+
+        places = F.sequence(F.lit(0), F.size(links))
+        return using(F.filter(places, lambda place: ~source(place).eqNullSafe(source(place - 1))), per_node)
+
+    own_loops = F.transform("atoms", lambda _, node: _packed(node, node))
+    return using(F.sort_array(F.concat(_valid_edges(), own_loops)), cut)

@@ -18,6 +18,9 @@ from chartloom.operators.joins import join_null_safe
 from chartloom.session import rows_per_task
 from chartloom.sources.scratch import snapshot
 
+# Up to this many hot groups are picked out by a broadcast of their keys. With more, every group is sliced.
+MAX_HOT_GROUPS = 10_000
+
 # monotonically_increasing_id() keeps the partition in its upper bits and the row within it in the lower 33.
 _ROW_BITS = 33
 
@@ -60,13 +63,13 @@ def running_totals(
     One pass over the keys looks for hot groups, so hand in a table that is cheap to read twice.
     """
     by, order = list(by), _sort_columns(order)
-    sizes = df.groupBy(by).agg(F.count("*").alias("_size"))
-    hot_groups = sizes.where(F.col("_size") > rows_per_task(df.sparkSession))
-    if hot_groups.isEmpty():
+    spark, sizes = df.sparkSession, df.groupBy(by).agg(F.count("*").alias("_size"))
+    hot = sizes.where(F.col("_size") > rows_per_task(spark)).limit(MAX_HOT_GROUPS + 1).toArrow()
+    if hot.num_rows == 0:
         return windowed_totals(df, by, order, amounts)
-    if not by:
+    if not by or hot.num_rows > MAX_HOT_GROUPS:
         return _sliced_totals(df, by, order, amounts)
-    hot_groups = snapshot(hot_groups.select(by))
+    hot_groups = F.broadcast(spark.createDataFrame(hot, sizes.schema).select(by))
     ordinary = windowed_totals(join_null_safe(df, hot_groups, by, "left_anti"), by, order, amounts)
     return ordinary.unionByName(_sliced_totals(join_null_safe(df, hot_groups, by, "left_semi"), by, order, amounts))
 

@@ -109,16 +109,16 @@ def describe(measures: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_events(events: DataFrame, visits: DataFrame, source_tables: Sequence[str]) -> DataFrame:
     """Events, patients, visits and distinct codes for each of ``source_tables``, and for ``ALL`` together."""
-    per_visit = events.groupBy("source_table", *VISIT_KEYS).agg(F.count("*").alias("events"))
-    per_code = events.select("source_table", "vocabulary", "code").distinct()
-    reduced = per_visit.unionByName(per_code, allowMissingColumns=True)
+    # One pass shrinks the events to a row per visit and a row per code, which is all that distinct counts need.
+    per_visit, per_code = ["source_table", *VISIT_KEYS], ["source_table", "vocabulary", "code"]
+    reduced = events.groupingSets([per_visit, per_code], *per_visit, "vocabulary", "code").count()
     doubled = reduced.withColumn("source_table", F.explode(F.array("source_table", F.lit(ALL_TABLES))))
     names = small_table(events.sparkSession, [(name,) for name in (*source_tables, ALL_TABLES)], "source_table string")
     counts = (
         doubled.unionByName(names, allowMissingColumns=True)
         .groupBy("source_table")
         .agg(
-            F.coalesce(F.sum("events"), F.lit(0)).alias("n_events"),
+            F.coalesce(F.sum(F.when(F.col("code").isNotNull(), F.col("count"))), F.lit(0)).alias("n_events"),
             F.count_distinct("subject_id").alias("n_patients"),
             F.count_distinct("hadm_id").alias("n_visits"),
             F.count_distinct("vocabulary", "code").alias("n_codes"),

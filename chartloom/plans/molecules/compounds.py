@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import predict_label
-from chartloom.operators.graphs import edge_table, graph_mean_pool, graph_stats, node_table, propagate_features
+from chartloom.operators.graphs import embed_graphs, graph_stats, node_features
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN_TEST, split_rows
 from chartloom.operators.visits import describe
 from chartloom.plans.experiments import run_experiment
@@ -16,15 +16,6 @@ from chartloom.sources.workspace import Workspace
 ATOM_TYPES = 7
 
 
-def _propagated(molecules: DataFrame, hops: int) -> DataFrame:
-    return propagate_features(node_table(molecules, ATOM_TYPES), edge_table(molecules), ATOM_TYPES, hops)
-
-
-def _embedded(molecules: DataFrame, hops: int) -> DataFrame:
-    pooled = graph_mean_pool(_propagated(molecules, hops), ATOM_TYPES)
-    return molecules.select("graph_id", "label").join(pooled, "graph_id")
-
-
 def molecule_graph_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile each compound's graph, and report the range and mean of their numbers of nodes and edges."""
     workspace = Workspace(spark, out_dir)
@@ -35,12 +26,12 @@ def molecule_graph_stats(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def propagate_node_features(spark: SparkSession, data_dir: str, hops: int = 1) -> DataFrame:
     """Mix each atom's one-hot type with those of its neighbours, weighted by their degrees."""
-    return _propagated(scan_parquet(spark, data_dir, "molecules"), hops)
+    return node_features(scan_parquet(spark, data_dir, "molecules"), ATOM_TYPES, hops)
 
 
 def molecule_embeddings(spark: SparkSession, data_dir: str, hops: int = 3) -> DataFrame:
     """Embed each compound as the mean of its atoms' features after ``hops`` steps of message passing."""
-    return _embedded(scan_parquet(spark, data_dir, "molecules"), hops)
+    return embed_graphs(scan_parquet(spark, data_dir, "molecules"), ATOM_TYPES, hops)
 
 
 def mutagenicity_model(
@@ -48,6 +39,7 @@ def mutagenicity_model(
 ) -> DataFrame:
     """Train and evaluate a simplified graph convolution: message passing, mean pooling, logistic regression."""
     labelled = scan_parquet(spark, data_dir, "molecules").where(F.col("label").isin(0, 1))
-    samples = split_rows(_embedded(labelled, hops).withColumnRenamed("embedding", "features"), "graph_id", TRAIN_TEST, seed)
+    embedded = embed_graphs(labelled, ATOM_TYPES, hops).withColumnRenamed("embedding", "features")
+    samples = split_rows(embedded, "graph_id", TRAIN_TEST, seed)
     scores = run_experiment(Workspace(spark, out_dir), "mutagenicity", samples, width=ATOM_TYPES)
     return scores.withColumn("predicted", predict_label("score"))

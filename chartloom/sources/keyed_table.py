@@ -51,12 +51,16 @@ class KeyedTable:
         versions = self._live_versions(as_of)
         if not versions:
             return small_table(self.spark, [], self.schema)
-        changes = self.spark.read.schema(versions[0].schema).parquet(*(version.path for version in versions))
-        if len(versions) > 1:
+        *newer, base = versions
+        rows = base.read(self.spark)
+        if newer:
+            # Only the changes are grouped by key. The base, usually far larger, just loses the keys they replace.
+            changes = self.spark.read.schema(base.schema).parquet(*(version.path for version in newer))
             values = F.struct(*(name for name in changes.columns if name not in self.keys))
             latest = changes.groupBy(self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
-            changes = latest.select(*self.keys, "latest.*")
-        return changes.where(~F.col(_DELETED)).select(self.schema.fieldNames())
+            untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+            rows = untouched.unionByName(latest.select(*self.keys, "latest.*"))
+        return rows.where(~F.col(_DELETED)).select(self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, batch: int, deleted: Column, whole: bool) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]

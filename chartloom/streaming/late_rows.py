@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.cohort import restrict_to_cohort
+from chartloom.operators.cohort import orphan_rows, restrict_to_cohort
+from chartloom.operators.joins import as_lookup
 from chartloom.operators.measurements import hours_since_first, observation_window
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.plans.icu.build import DEFAULT_HOURS
@@ -37,14 +38,13 @@ class StoredWindow:
     def merge(self, delivery: DataFrame) -> int:
         """Insert, update and delete hours as the chart rows require, and return the number of this merge.
 
-        Rows are known by ``row_id``, so repeating a delivery, or an interrupted merge, changes nothing more.
+        Rows are known by their unique ``row_id``, so repeating a delivery or an interrupted merge adds nothing.
         """
-        columns = self.readings.schema.fieldNames()
-        arrived = drop_incomplete(delivery, ["charttime"]).select(columns)
-        patients = snapshot(arrived.select("subject_id").distinct())
-        known = restrict_to_cohort(self.readings.read(), patients, ["subject_id"])
-        both = arrived.withColumn("stored", F.lit(False)).unionByName(known.withColumn("stored", F.lit(True)))
-        timed = hours_since_first(snapshot(both.groupBy(columns).agg(F.bool_or("stored").alias("stored"))))
+        arrived = drop_incomplete(delivery, ["charttime"]).select(self.readings.schema.fieldNames())
+        patients = as_lookup(arrived.select("subject_id").distinct())
+        known = snapshot(restrict_to_cohort(self.readings.read(), patients, ["subject_id"]))
+        fresh = orphan_rows(arrived, known, ["row_id"]).withColumn("stored", F.lit(False))
+        timed = hours_since_first(fresh.unionByName(known.withColumn("stored", F.lit(True))))
 
         rebuilt = observation_window(timed, self.time_h).groupBy(HOUR_KEYS)
         after = rebuilt.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("itemid")).alias("itemids"))

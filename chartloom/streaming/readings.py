@@ -10,16 +10,17 @@ from chartloom.functions.times import clock_hour, hour_bucket
 from chartloom.operators.cohort import restrict_to_cohort
 from chartloom.operators.measurements import LAB, fit_edges, observation_window, tokenize_events
 from chartloom.operators.sequences import hourly_sequences
-from chartloom.operators.shaping import drop_incomplete, union_events
+from chartloom.operators.shaping import conform_columns, drop_incomplete, union_events
 from chartloom.plans.icu.build import DEFAULT_HOURS
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
 from chartloom.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
 
-ROLLUP_SCHEMA = (
-    "subject_id bigint, itemid bigint, hour_start timestamp_ntz, n_rows bigint, max_valuenum double, last_value string"
-)
+ROLLUP_SCHEMA = """
+    subject_id bigint, itemid bigint, hour_start timestamp_ntz, n_rows bigint, max_valuenum double,
+    last_charttime timestamp_ntz, last_row_id bigint, last_value string"""
+ROLLUP_KEYS = ["subject_id", "itemid", "hour_start"]
 STAY_SCHEMA = (
     "icustay_id bigint, subject_id bigint, hours array<int>, itemids array<array<bigint>>, last_charttime timestamp_ntz"
 )
@@ -29,22 +30,39 @@ STAY_KEYS = ["icustay_id", "subject_id"]
 def stream_hourly_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep ``hourly_readings`` current: per patient, item and clock hour, the count, the maximum and the last text."""
+    """Keep ``hourly_readings`` current: per patient, item and clock hour, the count, the maximum and the last text.
+
+    Any hour may still change, so the stored table serves as the state. A batch is added to the table as
+    it was before that batch, which makes a replay give the same rows.
+    """
     workspace = Workspace(spark, out_dir)
-    keys = ["subject_id", "itemid", "hour_start"]
-    table = KeyedTable(spark, f"{workspace.root}/hourly_readings", ROLLUP_SCHEMA, keys)
-    charts = drop_incomplete(stream_table(spark, data_dir, "chartevents", files_per_batch), ["charttime"])
-    hours = (
-        charts.withColumn("hour_start", clock_hour("charttime"))
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max(F.when(is_finite("valuenum"), F.col("valuenum"))).alias("max_valuenum"),
-            F.max_by("value", F.struct("charttime", "row_id")).alias("last_value"),
+    table = KeyedTable(spark, f"{workspace.root}/hourly_readings", ROLLUP_SCHEMA, ROLLUP_KEYS)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        recent = table.read(as_of=batch_id - 1).where(F.col("hour_start") >= batch.agg(F.min("hour_start")).scalar())
+        hours = batch.unionByName(restrict_to_cohort(recent, batch.select(ROLLUP_KEYS).distinct(), ROLLUP_KEYS))
+        merged = hours.groupBy(ROLLUP_KEYS).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("max_valuenum").alias("max_valuenum"),
+            F.max(F.struct("last_charttime", "last_row_id", "last_value")).alias("last"),
         )
+        table.upsert(merged.select("*", "last.*"), batch_id)
+
+    single_readings = conform_columns(
+        drop_incomplete(stream_table(spark, data_dir, "chartevents", files_per_batch), ["charttime"]),
+        {
+            "subject_id": "subject_id",
+            "itemid": "itemid",
+            "hour_start": clock_hour("charttime"),
+            "n_rows": F.lit(1),
+            "max_valuenum": F.when(is_finite("valuenum"), F.col("valuenum")),
+            "last_charttime": "charttime",
+            "last_row_id": "row_id",
+            "last_value": "value",
+        },
     )
-    catch_up(hours.writeStream.outputMode("update").foreachBatch(table.upsert), workspace, "hourly_readings")
-    return table.read()
+    catch_up(single_readings.writeStream.foreachBatch(absorb), workspace, "hourly_readings")
+    return table.read().drop("last_charttime", "last_row_id")
 
 
 def stream_lab_tokens(

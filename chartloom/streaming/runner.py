@@ -12,7 +12,7 @@ from chartloom.sources.workspace import Workspace
 
 FILES_PER_BATCH = 1_000
 
-# No row is ever too late, so state is never evicted. It has to live on disk rather than on the heap.
+# No row is ever too late, so what a stream remembers is never evicted. It has to live on disk, not on the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,8 +23,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of short plans, which start fastest without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         # A zone with daylight saving shows up any expression that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
