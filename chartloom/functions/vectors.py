@@ -69,10 +69,13 @@ def unit_vector(vector: ColumnOrName) -> Column:
     return using(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda x: F.try_divide(x, length)))
 
 
-def linear_layer(vector: ColumnOrName, weights: Sequence[Sequence[float]], bias: Sequence[float]) -> Column:
-    """``vector @ weights + bias``, for ``weights`` with one row per input and one column per output."""
+def score_linear(
+    vector: ColumnOrName, weights: Sequence[Sequence[float]], bias: Sequence[float], link: str | None = None
+) -> Column:
+    """``vector @ weights + bias``, through the activation ``link`` if given. ``weights`` has one row per input."""
     outputs = zip(zip(*weights), bias, strict=True)
-    return F.array([dot(vector, vector_literal(column)) + float(b) for column, b in outputs])
+    logits = F.array([dot(vector, vector_literal(column)) + float(b) for column, b in outputs])
+    return activate(logits, link) if link else logits
 
 
 def activate(logits: ColumnOrName, kind: str) -> Column:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.vectors import linear_layer, vector_literal
+from chartloom.functions.vectors import score_linear, vector_literal
 from chartloom.operators.batches import ROWS_PER_STEP, Columns, map_batches, slices, sum_over_partitions, to_matrix
 
 MAX_PCA_SIZE = 4_096
@@ -63,7 +63,7 @@ class PrincipalAxes:
     def coordinates(self, vector: str) -> Column:
         """A vector's coordinates on the axes, as an expression. Suits few axes and short vectors."""
         centred = F.zip_with(vector, vector_literal(self.mean), lambda value, mean: value - mean)
-        return linear_layer(centred, self.axes.T, [0.0] * len(self.axes))
+        return score_linear(centred, self.axes.T, [0.0] * len(self.axes))
 
     def compress(self, df: DataFrame, vector: str, low: float, high: float) -> DataFrame:
         """Add each vector's ``encoding``, and its ``reconstruction`` from that alone, clipped to ``low..high``."""

@@ -21,13 +21,12 @@ MIN_TOKENS_PER_TASK = 250_000
 
 # Every token is faintly its own context, so that one without neighbours still has a direction.
 _OWN_WEIGHT = 1e-3
-_BOTH_WAYS = (("left", "right"), ("right", "left"))
 
 
 def fit_word2vec(
     df: DataFrame, column: str, size: int = 100, min_count: int = 20, window: int = 5, seed: int = 0
 ) -> DataFrame:
-    """``token``, ``n_occurrences`` and ``vector`` for each token with ``min_count`` occurrences in the lists ``column``.
+    """``token``, ``n_occurrences`` and ``vector`` of each token that the lists have ``min_count`` times.
 
     Skip-gram is used while its model fits in a task, and ``context_vectors`` for any larger vocabulary.
     """
@@ -47,8 +46,8 @@ def fit_word2vec(
         maxSentenceLength=2**20,
         seed=seed,
     )
-    vectors = skip_gram.fit(texts).getVectors()
-    return vocabulary.join(vectors.select(F.col("word").alias("token"), vector_to_array("vector").alias("vector")), "token")
+    vectors = skip_gram.fit(texts).getVectors().select("word", vector_to_array("vector")).toDF("token", "vector")
+    return vocabulary.join(vectors, "token")
 
 
 def context_vectors(texts: DataFrame, vocabulary: DataFrame, size: int, window: int, seed: int) -> DataFrame:
@@ -57,14 +56,7 @@ def context_vectors(texts: DataFrame, vocabulary: DataFrame, size: int, window:
     This is the matrix that skip-gram factorises implicitly (Levy and Goldberg, 2014). It needs only
     counting and joins, so no task ever holds the vocabulary.
     """
-    tokens, gap = F.col("tokens"), F.col("gap")
-    shifted = texts.select(tokens, F.explode(F.sequence(F.lit(1), F.lit(window))).alias("gap")).where(F.size(tokens) > gap)
-    aligned = shifted.select(
-        F.slice(tokens, 1, F.size(tokens) - gap).alias("left"), F.slice(tokens, gap + 1, F.size(tokens) - gap).alias("right")
-    )
-    both_ways = F.array(*(F.struct(F.col(a).alias("token"), F.col(b).alias("context")) for a, b in _BOTH_WAYS))
-    pairs = aligned.select(F.inline(F.arrays_zip("left", "right"))).select(F.inline(both_ways))
-    counts = pairs.groupBy("token", "context").count()
+    counts = _neighbour_counts(texts, window)
     joined = counts.join(vocabulary.toDF("context", "n_context"), "context").join(vocabulary, "token")
 
     total = vocabulary.agg(F.sum("n_occurrences").cast("double")).scalar()
@@ -82,3 +74,13 @@ def context_vectors(texts: DataFrame, vocabulary: DataFrame, size: int, window:
         lambda found: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda at: F.coalesce(found[at], F.lit(0.0))),
     )
     return filled.select("token", using(dense, unit_vector).alias("vector"))
+
+
+def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often each ``token`` has each ``context`` within ``window`` places, by laying texts against themselves."""
+    tokens, gap = F.col("tokens"), F.col("gap")
+    overlap = F.size(tokens) - gap
+    shifts = texts.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(window)))).where(overlap > 0)
+    earlier, later = F.slice(tokens, 1, overlap), F.slice(tokens, gap + 1, overlap)
+    both_ways = F.arrays_zip(F.concat(earlier, later), F.concat(later, earlier))
+    return shifts.select(F.inline(both_ways).alias("token", "context")).groupBy("token", "context").count()

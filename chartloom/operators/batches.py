@@ -15,7 +15,8 @@ Columns = Mapping[str, Any]
 
 ROWS_PER_STEP = 1_024
 MAX_COLLECTED_NUMBERS = 2**23
-_BLOCK_SIZE = 2**15
+_BLOCK_SIZE = 2**13
+_SUMMARIES_PER_CORE = 2
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -73,8 +74,8 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the ``size`` numbers that ``summarise`` gives for each partition of a stored or cached table.
 
-    A few small summaries are simply collected. Beyond that they are cut into blocks that executors add
-    up, so that only one summary's worth is ever collected.
+    The number of summaries follows the cores, not the data. A few small ones are simply collected. Beyond
+    that they are cut into blocks that executors add up, so that only one summary's worth is collected.
     """
     schema = "block int, values binary"
 
@@ -87,8 +88,9 @@ def sum_over_partitions(
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block(key[0].as_py(), sum(np.frombuffer(part) for b in batches for part in b["values"].to_pylist()))
 
-    blocks = df.mapInArrow(cut, schema)
-    if df.rdd.getNumPartitions() * size > MAX_COLLECTED_NUMBERS:
+    most_tasks = _SUMMARIES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    blocks = df.coalesce(most_tasks).mapInArrow(cut, schema)
+    if min(df.rdd.getNumPartitions(), most_tasks) * size > MAX_COLLECTED_NUMBERS:
         blocks = blocks.groupBy("block").applyInArrow(add, schema)
     total = np.zeros(size)
     for block, values in blocks.collect():

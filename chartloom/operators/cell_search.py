@@ -99,10 +99,11 @@ def _measure_probes(members: DataFrame, centres: np.ndarray, k: int, max_cosine_
     sample = snapshot(_sample(members, _CALIBRATION_QUERIES, seed + 1))
     exact = most_similar(members, sample, 10 * k)
     matched = exact.join(members.select(F.col("id").alias("neighbor_id"), "vector"), "neighbor_id")
-    matches = _with_nearest_cells(matched, centres, 1).select("query_id", "rank", "cosine", F.col("cells")[0].alias("cell"))
-    matches, queries = matches.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")]), sample.toArrow()
+    located = _with_nearest_cells(matched, centres, 1).withColumn("cell", F.col("cells")[0]).drop("vector", "cells")
+    matches = located.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    queries = sample.toArrow().sort_by("id")
     cosines, cells = (matches[name].to_numpy().reshape(queries.num_rows, -1) for name in ("cosine", "cell"))
-    visiting_order = (-unit_rows(queries.sort_by("id")["vector"]) @ centres.T).argsort(axis=1).argsort(axis=1)
+    visiting_order = (-unit_rows(queries["vector"]) @ centres.T).argsort(axis=1).argsort(axis=1)
     needed = np.take_along_axis(visiting_order, cells, axis=1) + 1
 
     # A result that would have to come from beyond the exact list is counted as clearly worse than its end.
@@ -133,6 +134,7 @@ def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFram
     residents = members.select("id", "vector", F.col("cells")[0].alias("cell"))
     visitors = queries.select("id", "vector", F.explode("cells").alias("cell"))
     traffic = residents.select("cell", F.lit(True).alias("resident")).union(visitors.select("cell", F.lit(False)))
+    # One row per cell, so at most MAX_CELLS.
     grid = F.broadcast(
         traffic.groupBy("cell").agg(
             (F.floor(F.count_if("resident") / MEMBERS_PER_BLOCK) + 1).alias("parts"),
@@ -162,7 +164,8 @@ def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFram
                 results.append(to_batch({"query": batch["id"], "remoteness": -cosines, "id": best_ids}, arrow_schema))
         return pa.Table.from_batches(results, arrow_schema)
 
-    paired = blocks(residents, one_of("parts"), each_of("lanes")).cogroup(blocks(visitors, each_of("parts"), one_of("lanes")))
+    resident_blocks = blocks(residents, one_of("parts"), each_of("lanes"))
+    visitor_blocks = blocks(visitors, each_of("parts"), one_of("lanes"))
+    per_block = resident_blocks.cogroup(visitor_blocks).applyInArrow(compare, schema)
     merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("remoteness", "id"))))
-    best = paired.applyInArrow(compare, schema).groupBy("query").agg(F.slice(merged, 1, keep).alias("best"))
-    return best.withColumnRenamed("query", "id")
+    return per_block.groupBy("query").agg(F.slice(merged, 1, keep).alias("best")).withColumnRenamed("query", "id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.times import age_years
-from chartloom.operators.joins import attach_summary
+from chartloom.operators.joins import attach_summary, row_count
 from chartloom.sources.scratch import snapshot
 
 ADULT_AGE = 18
@@ -104,7 +104,7 @@ def count_attrition(icustays: DataFrame, joined_stays: DataFrame) -> DataFrame:
     totals = left.agg(
         *(F.coalesce(F.sum(step), F.lit(0)).alias(f"{step}_stays") for step in COHORT_STEPS),
         *(F.count_if(F.col(step) > 0).alias(f"{step}_patients") for step in COHORT_STEPS),
-    ).withColumn("all_stays", icustays.groupBy().count().scalar())
+    ).withColumn("all_stays", row_count(icustays))
     steps = [
         F.struct(
             F.lit(number).alias("step_no"),

@@ -41,9 +41,7 @@ def _valid_edges() -> Column:
 
 def graph_stats(graphs: DataFrame) -> DataFrame:
     """Per graph: its nodes, directed edges and ignored entries, mean degree, and three flags about its shape."""
-    sized = graphs.select(
-        "graph_id", _length("atoms").alias("n_nodes"), _length("edges").alias("n_entries"), _valid_edges().alias("links")
-    )
+    sized = graphs.withColumns({"n_nodes": _length("atoms"), "n_entries": _length("edges"), "links": _valid_edges()})
     mirrored = F.transform("links", lambda link: _packed(*reversed(_ends(link))))
     bonds = F.filter(F.transform("links", lambda link: F.array(*_ends(link))), lambda ends: ends[0] != ends[1])
     n_edges = F.size("links")

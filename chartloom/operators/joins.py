@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,8 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
         return join_null_safe(rows, as_lookup(summary), by)
     whole = summary.select(F.struct(summary.columns)).scalar()
     return rows.withColumn("_summary", whole).select(*rows.columns, "_summary.*")
+
+
+def row_count(df: DataFrame) -> Column:
+    """The number of rows of another table, as a value to compute with."""
+    return df.groupBy().count().scalar()

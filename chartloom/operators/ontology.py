@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order
@@ -17,15 +17,11 @@ from chartloom.operators.visits import first_appearance
 from chartloom.sources.scratch import snapshot
 
 CODE_KEYS = ["vocabulary", "code"]
-_STANDARD_KEYS = ["vocabulary", "standard_code"]
-
-
-def _standard_code() -> Column:
-    return normalize_icd9("code", "vocabulary").alias("standard_code")
 
 
 def _join_by_standard_code(df: DataFrame, by_code: DataFrame, how: str) -> DataFrame:
-    return df.select("*", _standard_code()).join(by_code.withColumnRenamed("code", "standard_code"), _STANDARD_KEYS, how)
+    standardized = df.withColumn("standard_code", normalize_icd9("code", "vocabulary"))
+    return standardized.join(by_code.withColumnRenamed("code", "standard_code"), ["vocabulary", "standard_code"], how)
 
 
 def lookup_codes(df: DataFrame, ontology: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -67,14 +63,21 @@ def crosswalk(ontology: DataFrame, source: str, target: str, level: int | None =
     """
     entries = ontology.where(F.col("vocabulary") == source).select(*CODE_KEYS, F.explode("maps_to").alias("entry"))
     wanted = entries.where((F.col("entry.vocabulary") == target) & F.col("entry.code").isNotNull())
-    pairs = wanted.select(*CODE_KEYS, F.lit(target).alias("mapped_vocabulary"), F.col("entry.code").alias("mapped_code"))
+    pairs = wanted.select(*CODE_KEYS, "entry.*").toDF(*CODE_KEYS, "mapped_vocabulary", "mapped_code")
     if level is not None:
-        paths = code_paths(ontology.where(F.col("vocabulary") == target)).where(F.size("path") >= level)
-        classes = paths.select(F.col("code").alias("mapped_code"), F.try_element_at("path", F.lit(-level)).alias("up"))
-        pairs = pairs.join(classes, "mapped_code").withColumn("mapped_code", F.col("up")).select(pairs.columns)
+        classes = _classes_on_level(ontology.where(F.col("vocabulary") == target), level).toDF("mapped_code", "class")
+        pairs = pairs.join(classes, "mapped_code").withColumn("mapped_code", F.col("class")).select(pairs.columns)
     return pairs.distinct()
 
 
+def _classes_on_level(hierarchy: DataFrame, level: int) -> DataFrame:
+    """Each code with itself or its ancestor on ``level``. A path that ends in a long loop has none."""
+    paths = code_paths(hierarchy)
+    candidates = paths.select("code", F.try_element_at("path", F.lit(-level)).alias("class"))
+    on_level = paths.where(F.size("path") == level).select(F.col("code").alias("class"))
+    return candidates.join(on_level, "class", "left_semi").select("code", "class")
+
+
 def reverse_crosswalk(pairs: DataFrame) -> DataFrame:
     """A ``crosswalk`` read from its targets back to its sources."""
     return pairs.select("mapped_vocabulary", "mapped_code", *CODE_KEYS).toDF(*pairs.columns)

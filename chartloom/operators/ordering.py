@@ -45,7 +45,8 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    position = F.lit(starts).cast("array<bigint>")[partition] + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+    first_of_partition = F.expr(f"array({', '.join(map(str, starts))})")[partition]
+    position = first_of_partition + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return Numbered(stored.withColumn(name, position), starts[-1])
 
 

@@ -38,9 +38,9 @@ def require_min_length(df: DataFrame, columns: Sequence[str], n: int = 1) -> Dat
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Deal a table that lies in only a few files out to all cores, ahead of heavy work on each row.
+    """Deal a small stored table out to all cores, ahead of heavy work on each row.
 
-    A table with enough files is returned as it is, so large inputs are not shuffled.
+    Its few row groups would otherwise occupy only a few of them. A large table is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores, *key)
+    return df if df.rdd.getNumPartitions() >= 2 * cores else df.repartition(cores, *key)

@@ -20,7 +20,8 @@ def label_by_next_visit(visits: DataFrame, events: DataFrame) -> DataFrame:
     Visits that lack one of the lists drop only after labelling, so they still count as another's next visit.
     """
     complete = require_min_length(codes_per_visit(events, MORTALITY_LISTS), list(MORTALITY_LISTS))
-    return complete.join(next_visit_label(visits), VISIT_KEYS).select("hadm_id", "subject_id", *MORTALITY_LISTS, "label")
+    labelled = complete.join(next_visit_label(visits), VISIT_KEYS)
+    return labelled.select("hadm_id", "subject_id", *MORTALITY_LISTS, "label")
 
 
 def in_visit_order(per_visit: DataFrame, visits: DataFrame) -> DataFrame:

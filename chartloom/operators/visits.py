@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order, sort_key
 from chartloom.operators.cohort import VISIT_KEYS, restrict_to_cohort
+from chartloom.operators.joins import row_count
 from chartloom.operators.ordering import order_within
 from chartloom.operators.shaping import union_all
 from chartloom.sources.coded_tables import PROCEDURES
@@ -124,4 +125,4 @@ def count_events(events: DataFrame, visits: DataFrame, source_tables: Sequence[s
             F.count_distinct("vocabulary", "code").alias("n_codes"),
         )
     )
-    return counts.withColumn("events_per_visit", F.try_divide("n_events", visits.groupBy().count().scalar()))
+    return counts.withColumn("events_per_visit", F.try_divide("n_events", row_count(visits)))

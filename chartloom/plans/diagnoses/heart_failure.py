@@ -13,8 +13,9 @@ from chartloom.functions.codes import icd9_category
 from chartloom.models.classifiers import fit_classifier
 from chartloom.models.network import Recipe, initial_weights
 from chartloom.models.training import apply_networks, binary_targets, hashed_inputs, output_rates, train_networks
-from chartloom.operators.joins import attach_summary
+from chartloom.operators.joins import attach_summary, row_count
 from chartloom.operators.metrics import binary_metrics, roc_auc
+from chartloom.operators.ordering import top_rows
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN, VAL, split_rows
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.plans.diagnoses.mortality import CATEGORY_FEATURES
@@ -78,32 +79,33 @@ def heart_failure_grid_search(
     records = _split_records(spark, data_dir, seed)
     samples = records.select("subject_id", "label", "split", hashed_inputs("features", NETWORK_INPUTS).alias("inputs"))
     train = in_split(samples, TRAIN).withColumn("targets", binary_targets("label"))
-    grid = [(float(rate), width) for width, rate in product(sorted(widths), sorted(learning_rates))]
+    grid = list(product(learning_rates, widths))
     base_rate = output_rates(train, 1)
     starts = [initial_weights(NETWORK_INPUTS, width, base_rate, seed) for _, width in grid]
     networks = train_networks(train, ["subject_id"], starts, [Recipe(rate) for rate, _ in grid], epochs, seed)
 
-    rate, width = (F.lit(list(values))[F.col("candidate")] for values in zip(*grid))
-    scored = apply_networks(in_split(samples, VAL), networks).select(
-        rate.alias("learning_rate"), width.alias("width"), "subject_id", "label", F.col("probabilities")[0].alias("score")
-    )
-    scores = Workspace(spark, out_dir).write("scores/heart_failure_grid", scored)
-    areas = {(r, w): area for r, w, area in roc_auc(scores, "score", "label", ["learning_rate", "width"]).collect()}
-    best = max(grid, key=lambda setting: -1.0 if areas.get(setting) is None else areas[setting])
-    sizes = dict(samples.groupBy("split").count().collect())
-    return small_table(
-        spark,
-        [(*setting, sizes.get(TRAIN, 0), sizes.get(VAL, 0), areas.get(setting), setting == best) for setting in grid],
-        "learning_rate double, width int, n_train bigint, n_val bigint, val_auc double, is_best boolean",
+    numbered = [(number, *setting) for number, setting in enumerate(grid)]
+    settings = small_table(spark, numbered, "candidate int, learning_rate double, width int")
+    scored = apply_networks(in_split(samples, VAL), networks).withColumn("score", F.col("probabilities")[0])
+    labelled = scored.join(settings, "candidate").select(*settings.columns, "subject_id", "label", "score")
+    scores = Workspace(spark, out_dir).write("scores/heart_failure_grid", labelled)
+
+    areas = settings.join(roc_auc(scores, "score", "label", ["candidate"]), "candidate", "left")
+    return top_rows(areas, [F.desc_nulls_last("roc_auc"), "width", "learning_rate"], len(grid)).select(
+        "learning_rate",
+        "width",
+        *(row_count(in_split(samples, split)).alias(f"n_{split}") for split in (TRAIN, VAL)),
+        F.col("roc_auc").alias("val_auc"),
+        (F.col("rank") == 1).alias("is_best"),
     )
 
 
-def judge_synthetic_records(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+def score_synthetic_records(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     """Check whether generated patients look like the label they were generated for.
 
     A classifier learns ``label`` from the ``categories`` of all ``real`` records, and gives each ``synthetic``
     one a ``score``. Every row also carries the overall ``roc_auc`` and ``accuracy`` against ``intended_label``.
     """
-    judge = fit_classifier(real.withColumn("features", F.col("categories")), CATEGORY_FEATURES)
-    scores = snapshot(judge.score(synthetic.withColumn("features", F.col("categories"))))
+    classifier = fit_classifier(real.withColumn("features", F.col("categories")), CATEGORY_FEATURES)
+    scores = snapshot(classifier.score(synthetic.withColumn("features", F.col("categories"))))
     return attach_summary(scores, binary_metrics(scores, label="intended_label").select("roc_auc", "accuracy"), [])

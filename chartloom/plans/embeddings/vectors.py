@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.vectors import activate, all_finite, is_nonzero, linear_layer, predict_class
+from chartloom.functions.vectors import activate, all_finite, is_nonzero, predict_class, score_linear
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
 from chartloom.operators.cell_search import approximate_neighbours
@@ -53,7 +53,8 @@ def approx_nearest_vectors(
 
 def odd_one_out(spark: SparkSession, data_dir: str, size: int = VECTOR_SIZE) -> DataFrame:
     """Find, for each label with at least three vectors, the one that points farthest from their mean direction."""
-    return least_typical(_directions(spark, data_dir, size), "id", "vector", "label", size).withColumnRenamed("id", "vec_id")
+    odd_ones = least_typical(_directions(spark, data_dir, size), "id", "vector", "label", size)
+    return odd_ones.withColumnRenamed("id", "vec_id")
 
 
 def cluster_embeddings(
@@ -87,7 +88,7 @@ def linear_layer_scores(
 ) -> DataFrame:
     """Pass each vector through a linear layer, with the usual activations and the strongest output."""
     vectors = usable_vectors(spark, data_dir, len(weights))
-    return vectors.select("vec_id", linear_layer("embedding", weights, bias).alias("logits")).select(
+    return vectors.select("vec_id", score_linear("embedding", weights, bias).alias("logits")).select(
         "*",
         *(activate("logits", kind).alias(f"{kind}_out") for kind in ("relu", "sigmoid", "tanh")),
         predict_class("logits").alias("best_output"),

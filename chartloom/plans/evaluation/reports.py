@@ -51,7 +51,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the predicted probabilities themselves, by Brier score, Brier skill and log loss."""
+    """Score the predicted probabilities themselves, by Brier score, Brier skill and log loss."""
     return brier_skill(binary_predictions(_log(spark, data_dir)), "y_prob", "y_true", RUN_KEYS)
 
 

@@ -42,7 +42,9 @@ def load_hospital_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def stage_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
+def stage_raw_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Store the six intensive care tables without their surrogate keys, and catalogue the stored columns.
 
     A second run reuses the copies unless ``refresh`` is set.

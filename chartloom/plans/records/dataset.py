@@ -95,7 +95,9 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_events(dataset.events, dataset.visits, SOURCE_TABLES)
 
 
-def patient_records(spark: SparkSession, data_dir: str, visit_attributes: Sequence[str] = VISIT_ATTRIBUTES) -> DataFrame:
+def patient_records(
+    spark: SparkSession, data_dir: str, visit_attributes: Sequence[str] = VISIT_ATTRIBUTES
+) -> DataFrame:
     """Nest each patient's visits, and each visit's events, into one record."""
     return nest_records(*read_dataset(spark, data_dir), visit_attributes=visit_attributes)
 

@@ -3,6 +3,7 @@ WITH classes AS (
     FROM (SELECT code, unnest(maps_to) AS target FROM medical_codes WHERE vocabulary = 'NDC') product
     JOIN $code_lineage l ON l.vocabulary = product.target.vocabulary AND l.code = product.target.code
     WHERE l.vocabulary = 'ATC' AND l.level - l.depth = 3
+      AND l.ancestor IN (SELECT code FROM $code_lineage WHERE vocabulary = 'ATC' AND level = 3)
 ),
 events AS (SELECT * FROM $coded_events WHERE source_table = 'PRESCRIPTIONS'),
 firsts AS (SELECT hadm_id, class, min(position) AS place FROM events JOIN classes USING (code) GROUP BY ALL),

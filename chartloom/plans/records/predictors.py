@@ -50,10 +50,10 @@ def next_visit_mortality_model(
     """
     workspace, dataset = Workspace(spark, out_dir), read_dataset(spark, data_dir)
     diagnoses = dataset.events.where(F.col("source_table") == DIAGNOSES)
-    groups = require_min_length(mapped_codes_per_visit(diagnoses, clinical_groups(spark, data_dir), "groups"), ["groups"])
+    groups = mapped_codes_per_visit(diagnoses, clinical_groups(spark, data_dir), "groups")
     features = F.concat(*(_tagged(name, name) for name in ("groups", "procedures", "drugs"))).alias("features")
     labelled = label_by_next_visit(dataset.visits, dataset.events).join(groups, VISIT_KEYS)
-    samples = snapshot(labelled.select("hadm_id", "subject_id", "label", features))
+    samples = snapshot(require_min_length(labelled, ["groups"]).select("hadm_id", "subject_id", "label", features))
     split = snapshot(split_by_patient(samples, "subject_id", TRAIN_VAL_TEST, seed))
 
     grid = [{"penalty": penalty} for penalty in penalties]
@@ -91,17 +91,19 @@ def drug_recommendation_model(
     by_epoch: list[Weights] = []
     train_networks(train, VISIT_KEYS, [start], [Recipe()], epochs, seed, after_epoch=by_epoch.extend)
 
-    def evaluate(scored: DataFrame) -> DataFrame:
+    def evaluate(networks: list[Weights], part: str) -> DataFrame:
+        scored = apply_networks(in_split(samples, part), networks)
         with_truth = scored.select("candidate", "probabilities", multi_hot("targets", n_classes).alias("truth"))
         return multilabel_scores(snapshot(with_truth), "probabilities", "truth", ["candidate"])
 
-    validated = workspace.report("drug_recommendation_epochs", evaluate(apply_networks(in_split(samples, VAL), by_epoch)))
+    validated = workspace.report("drug_recommendation_epochs", evaluate(by_epoch, VAL))
     best = by_epoch[best_candidate(validated, "jaccard_weighted")]
     save_network(workspace, "drug_recommendation", best)
-    workspace.report("drug_recommendation", evaluate(apply_networks(in_split(samples, TEST), [best])).drop("candidate"))
+    workspace.report("drug_recommendation", evaluate([best], TEST).drop("candidate"))
 
     # There are no more classes than the network has outputs, whose number was checked when it was made.
     names = classes.agg(F.sort_array(F.collect_list("token"))).scalar()
     scored = apply_networks(samples, [best]).withColumns({"drug": names, "score": F.col("probabilities")})
     listed = scored.select("hadm_id", "subject_id", "drugs", "split", F.arrays_zip("drug", "score").alias("scores"))
-    return listed.withColumn("recommended", F.filter("scores", lambda entry: predict_label(entry["score"]) == 1)["drug"])
+    likely = F.filter("scores", lambda entry: predict_label(entry["score"]) == 1)
+    return listed.withColumn("recommended", likely["drug"])

@@ -54,9 +54,9 @@ def history_gap_sequences(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Convolutional models read a history like a sentence. The vocabulary is stored as ``history_vocabulary``.
     """
-    dataset = read_dataset(spark, data_dir, [DIAGNOSES])
+    workspace, dataset = Workspace(spark, out_dir), read_dataset(spark, data_dir, [DIAGNOSES])
     lists = snapshot(codes_per_visit(dataset.events, {"codes": DIAGNOSES}))
-    vocabulary = Workspace(spark, out_dir).write("history_vocabulary", build_vocabulary(lists, "codes", HISTORY_SPECIALS))
+    vocabulary = workspace.write("history_vocabulary", build_vocabulary(lists, "codes", HISTORY_SPECIALS))
     encoded = in_visit_order(encode_tokens(lists, vocabulary, "codes", "codes", key=VISIT_KEYS), dataset.visits)
     return visit_history(encoded, {"history": "codes"}).select(
         "hadm_id",

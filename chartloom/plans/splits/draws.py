@@ -41,10 +41,13 @@ def split_by_patient(
     ratios: Mapping[str, float] = TRAIN_VAL_TEST,
     seed: int = 1234,
 ) -> DataFrame:
-    """Split the chart rows so that no patient is in two sets. Stores ``chart_splits``, one folder per split."""
-    charts = scan_parquet(spark, data_dir, "chartevents").select("row_id", "subject_id")
-    split = sampling.split_by_patient(charts, "subject_id", ratios, seed)
-    return Workspace(spark, out_dir).write("chart_splits", split, partition_by="split")
+    """Split the chart rows so that no patient is in two sets, and say where each row went.
+
+    The rows themselves are stored as ``chart_splits``, in one folder per split.
+    """
+    split = sampling.split_by_patient(scan_parquet(spark, data_dir, "chartevents"), "subject_id", ratios, seed)
+    stored = Workspace(spark, out_dir).write("chart_splits", split, partition_by="split")
+    return stored.select("row_id", "subject_id", "split")
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

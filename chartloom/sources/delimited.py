@@ -18,7 +18,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def scan_csv(
     spark: SparkSession, path: str, schema: str | StructType | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files. Header names match in any case and order, and an empty field is null.
+    """Read CSV files that share one header. Its names match in any case and order, and an empty field is null.
 
     With ``schema`` the result has exactly its columns, and a value that does not fit its type is an
     error; without one, types are inferred. ``multiline`` allows line breaks inside quotes, at the price
@@ -27,7 +27,8 @@ def scan_csv(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is not None and not spark.read.text(path).inputFiles():
         return small_table(spark, [], schema)
-    text = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=schema is None, mode="FAILFAST").csv(path)
+    strict = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    text = strict.csv(path, multiLine=multiline, inferSchema=schema is None)
     text = text.toDF(*(name.lower() for name in text.columns))
     if schema is None:
         return text

@@ -116,5 +116,6 @@ def stream_stay_sequences(
 
 
 def _stay_entries(sequences: DataFrame) -> DataFrame:
-    hours = sequences.select(*STAY_KEYS, "last_charttime", F.inline(F.arrays_zip("hours", "itemids")))
-    return hours.select(*STAY_KEYS, "last_charttime", F.col("hours").alias("hour"), F.explode("itemids").alias("itemid"))
+    kept = [*STAY_KEYS, "last_charttime"]
+    hours = sequences.select(*kept, F.inline(F.arrays_zip("hours", "itemids")).alias("hour", "items"))
+    return hours.select(*kept, "hour", F.explode("items").alias("itemid"))

@@ -22,7 +22,7 @@ HOT_PATIENT = 1
 TEXTS = [None, "", " ", "Not Done", "not  done twice", " Lead", "5", "10", "ÉCHO µm", "～", "\U0001f600", "a\nb c"]
 DIAGNOSIS_TEXTS = [None, "", 'SAID "NO", TWICE', "A\\", '\\"', " OUTER ", "TWO\nLINES", "CR\r\nLF", "CR\rONLY", "# É ±"]
 CODES = {
-    "DIAGNOSES_ICD": ["4280", "428.0", "428", "42", "E8497", "e8497", "E84", "V4581", "0389", " 4280", "9999", "", None],
+    "DIAGNOSES_ICD": ["4280", "428.0", "428", "42", "E8497", "e8497", "E84", "V4581", "0389", " 4280", "999", "", None],
     "PROCEDURES_ICD": ["3961", "39.61", "39", "0066", "4280", "", None],
     "PRESCRIPTIONS": ["001", "002", "003", "004", "005", "006", "1", "0", 'A,"B"\n', "", None],
     "UNLISTED": ["4280"],
@@ -170,10 +170,11 @@ def _medical_codes():
         *(entry("ATC", "ABCDE"[:level], "ABCDE"[: level - 1] or None) for level in range(1, 6)),
         entry("ATC", "Z3", "Z2"),
         entry("ATC", "Z2", "no row"),
+        *(entry("ATC", f"ring {step}", f"ring {step % 4 + 1}") for step in (1, 2, 3, 4)),
         entry("RxNorm", "r2"),
         entry("NDC", "001", None, ("ATC", "ABCDE"), ("ATC", "ABCD"), ("RxNorm", "r1"), ("RxNorm", "r1")),
         entry("NDC", "002", None, ("ATC", "Z3"), ("ATC", "ABC"), ("RxNorm", "r1"), ("RxNorm", "r2")),
-        entry("NDC", "003", None, ("ATC", "AB"), ("ATC", "unlisted"), ("RxNorm", None)),
+        entry("NDC", "003", None, ("ATC", "AB"), ("ATC", "unlisted"), ("ATC", "ring 1"), ("RxNorm", None)),
         entry("NDC", "004", None, ("ATC", "Z3")),
         entry("NDC", "005"),
         entry("NDC", "never used", None, ("RxNorm", "r3")),

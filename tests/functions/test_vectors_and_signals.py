@@ -5,7 +5,7 @@ from pytest import approx
 
 from chartloom.functions.numeric import predict_label, surprise
 from chartloom.functions.signals import pool_series, standardize
-from chartloom.functions.vectors import activate, all_finite, linear_layer, predict_class, softmax_loss
+from chartloom.functions.vectors import activate, all_finite, predict_class, score_linear, softmax_loss
 from tests.support import evaluate
 
 
@@ -29,8 +29,9 @@ def test_softmax_survives_huge_logits(spark):
 
 
 def test_linear_layer(spark):
-    layer = linear_layer("v", [[0.1, 1.0], [0.2, 0.0], [0.3, -1e-7]], [-0.5, 2.0])
+    layer = score_linear("v", [[0.1, 1.0], [0.2, 0.0], [0.3, -1e-7]], [-0.5, 2.0])
     assert apply(spark, layer, [0.1, 0.2, 0.3]) == [approx([-0.36, 2.1 - 3e-8], abs=1e-12)]
+    assert apply(spark, score_linear("v", [[1.0, -1.0]], [0.0, 0.0], link="relu"), [2.0]) == [[2.0, 0.0]]
 
 
 def test_predictions_break_ties_downward(spark):

@@ -37,7 +37,12 @@ def test_estimated_area_holds_for_tied_and_crowded_scores(spark):
     random = np.random.default_rng(4)
     labels = (random.random(12_000) < 0.2).astype(int)
     spread = (random.random(12_000) + labels * 0.4) / 1.4
-    shapes = {"spread": spread, "tied": np.round(spread * 2) / 2, "near 0": spread**90, "near 1": 1 - (1 - spread) * 1e-9}
+    shapes = {
+        "spread": spread,
+        "tied": np.round(spread * 2) / 2,
+        "near 0": spread**90,
+        "near 1": 1 - (1 - spread) * 1e-9,
+    }
     rows = [(name, score, label) for name, scores in shapes.items() for score, label in zip(scores, labels)]
     table = small_table(spark, [*rows, ("one class", 0.5, 1)], f"shape string, {PREDICTIONS}")
     found = {row.pop("shape"): row for row in rows_of(estimate_roc_auc(table, "score", "label", ["shape"]))}

@@ -29,7 +29,8 @@ def test_number_rows_is_gapless_across_partitions(many_slices):
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_totals_are_the_same_for_hot_and_ordinary_groups(many_slices, by):
     draw = random.Random(2)
-    rows = [(draw.choice(["hot", None, f"small {n % 40}"]), n, draw.randint(0, 9)) for n in draw.sample(range(900), 900)]
+    rows = [(draw.choice(["hot", None, f"small {n % 40}"]), n, draw.randint(0, 9)) for n in range(900)]
+    draw.shuffle(rows)
     table = small_table(many_slices, rows, "group string, x int, amount int")
     result = rows_of(running_totals(table, by, [F.desc("x")], {"amount": "amount"}))
     assert len(result) == 900

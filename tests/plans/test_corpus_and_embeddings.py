@@ -9,7 +9,7 @@ from pytest import approx
 from chartloom.plans import corpus, embeddings
 from chartloom.plans.embeddings.visits import embed_visits, pool_visits
 from chartloom.sources.tables import small_table
-from tests.support import grouped, rows_of, runs
+from tests.support import rows_of, runs
 
 
 def frequent_words(run):
@@ -84,7 +84,8 @@ def test_coordinates_carry_the_two_largest_variances(run):
 
 def test_visits_are_summed_and_then_pooled_by_attention(spark):
     visit = "subject_id int, hadm_id int"
-    codes = small_table(spark, [(1, 10, "a"), (1, 10, "a"), (1, 10, "b"), (1, 20, "b"), (1, 20, "?")], f"{visit}, code string")
+    diagnosed = [(1, 10, "a"), (1, 10, "a"), (1, 10, "b"), (1, 20, "b"), (1, 20, "?")]
+    codes = small_table(spark, diagnosed, f"{visit}, code string")
     vectors = small_table(spark, [("a", [1.0, 0.0]), ("b", [2.0, 4.0])], "code string, vector array<double>")
     embedded = embed_visits(codes, vectors, size=2)
     assert sorted(map(tuple, embedded.collect())) == [(10, 1, 2, [3.0, 4.0]), (20, 1, 1, [2.0, 4.0])]

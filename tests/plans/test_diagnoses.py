@@ -6,7 +6,7 @@ import numpy as np
 from pytest import approx
 
 from chartloom.plans import diagnoses
-from chartloom.plans.diagnoses.heart_failure import judge_synthetic_records
+from chartloom.plans.diagnoses.heart_failure import score_synthetic_records
 from chartloom.sources.tables import small_table
 from tests.support import assert_same_rows, assert_split, auc_of, grouped, only, rows_of, runs
 
@@ -75,7 +75,7 @@ def test_patients_with_close_embeddings_share_diagnoses(run):
 
 @runs(diagnoses.patient_clusters, "awkward")
 def test_every_patient_gets_a_cluster_and_a_place(run):
-    assert sorted(row["subject_id"] for row in run.rows) == sorted(grouped(run.stated("diagnosis_visits"), "subject_id"))
+    assert sorted(run.table["subject_id"].to_pylist()) == sorted(grouped(run.stated("diagnosis_visits"), "subject_id"))
     vectors = {row["subject_id"]: row["embedding"] for row in run.stored("patient_embeddings")}
     clusters = grouped(run.rows, "cluster")
     assert set(clusters) == {0, 1} and run.stored("reports/patient_cluster_separation")[0]["score"] > 1
@@ -95,5 +95,5 @@ def test_every_common_category_gets_a_vector(run):
 def test_synthetic_records_are_judged_by_what_real_ones_teach(spark):
     real = small_table(spark, [(["401"], 1), (["250"], 0)] * 20, "categories array<string>, label int")
     generated = [(["401"], 1), (["250"], 0), (["250"], 0), (["250"], 1)]
-    judged = judge_synthetic_records(real, small_table(spark, generated, "categories array<string>, intended_label int"))
-    assert list(grouped(rows_of(judged), "roc_auc", "accuracy")) == [(0.75, 0.75)]
+    synthetic = small_table(spark, generated, "categories array<string>, intended_label int")
+    assert list(grouped(rows_of(score_synthetic_records(real, synthetic)), "roc_auc", "accuracy")) == [(0.75, 0.75)]

@@ -22,7 +22,8 @@ def modification_times(folder: Path):
 
 def test_a_build_resumes_after_a_crash_and_rebuilds_only_what_changes(spark, awkward, tmp_path, monkeypatch):
     def failing_tokens(readings):
-        return readings.withColumn("token", F.when(F.col("source") == "lab", F.raise_error("made to fail")).otherwise(""))
+        token = F.when(F.col("source") == "lab", F.raise_error("made to fail")).otherwise("")
+        return readings.withColumn("token", token)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made to fail"):
         patched.setattr(build_module, "tokenize_events", failing_tokens)

@@ -40,12 +40,11 @@ def test_tokens_are_fitted_on_training_patients_only(run):
 
 @runs(icu.approx_decile_edges, "sf0.1", "awkward")
 def test_sketched_edges_stand_near_their_exact_positions(run):
-    sources = {"chart": ("chartevents", "valuenum"), "lab": ("labevents", "valuenum"), "output": ("outputevents", "value")}
-    numbers = {
-        (source, item): np.sort([row[column] for row in rows])
-        for source, (table, column) in sources.items()
-        for item, rows in grouped((r for r in run.input(table, "itemid", column) if finite(r[column])), "itemid").items()
-    }
+    numbers = {}
+    for source, column in {"chart": "valuenum", "lab": "valuenum", "output": "value"}.items():
+        usable = [row for row in run.input(f"{source}events", "itemid", column) if finite(row[column])]
+        for item, rows in grouped(usable, "itemid").items():
+            numbers[source, item] = np.sort([row[column] for row in rows])
     assert {(row["source"], row["itemid"]): row["n"] for row in run.rows} == {k: len(v) for k, v in numbers.items()}
     for row in run.rows:
         values, slack = numbers[row["source"], row["itemid"]], 0.001 * row["n"] + 1
@@ -113,7 +112,8 @@ def test_ablation_runs_share_a_split_and_balancing_raises_scores(run):
     means = {setting: np.mean([row["score"] for row in rows]) for setting, rows in unseen.items()}
     assert len(set(means.values())) == 4 and all(auc_of(rows) > 0.65 for rows in unseen.values())
     assert all(means["balanced", loss] > means["random", loss] for loss in ("cross_entropy", "density_aware"))
-    assert len(run.stored("reports/ablation")) == len(list(Path(run.workspace.root).glob("models/*/*/weights.npz"))) == 4
+    assert len(run.stored("reports/ablation")) == 4
+    assert len(list(Path(run.workspace.root).glob("models/*/*/weights.npz"))) == 4
 
 
 @runs(icu.decoupled_cost_training, "sf0.1")

@@ -81,7 +81,8 @@ def test_the_next_visit_model_keeps_the_best_candidate(run):
 @runs(records.drug_recommendation_model, "sf0.1", "awkward")
 def test_every_training_drug_class_is_scored_for_every_sample(run):
     assert_split(run.rows, "subject_id", train=8, val=1, test=1)
-    assert_same_rows(*(only(rows, "hadm_id", "drugs") for rows in (run.rows, run.stated("drug_recommendation_samples"))))
+    samples = run.stated("drug_recommendation_samples")
+    assert_same_rows(only(run.rows, "hadm_id", "drugs"), only(samples, "hadm_id", "drugs"))
     classes = sorted({drug for row in run.rows if row["split"] == "train" for drug in row["drugs"]})
     for row in run.rows:
         assert [entry["drug"] for entry in row["scores"] if 0 <= entry["score"] <= 1] == classes

@@ -40,3 +40,12 @@ def test_svmlight_keeps_index_zero_and_passes_over_comments(spark, tmp_path):
     ]
     write_libsvm(loaded, str(tmp_path / "copy"))
     assert_same_rows(scan_libsvm(spark, str(tmp_path / "copy"), n_features=8), loaded)
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("X,Y\n3,4\n")
+    assert sorted(row["y"] for row in scan_csv(spark, str(tmp_path), "y int").collect()) == [2, 4]
+    (tmp_path / "c.csv").write_text("y,x\n5,6\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path), "x int, y int").collect()

@@ -7,7 +7,7 @@ from chartloom.streaming.late_rows import READING_SCHEMA, StoredWindow
 
 def test_a_late_early_row_shifts_hours_and_a_repeat_changes_nothing(spark, tmp_path):
     def delivery(*readings):
-        rows = [(row_id, who, item, datetime(2201, 1, 5) + timedelta(hours=hour)) for row_id, who, item, hour in readings]
+        rows = [(*ids, datetime(2201, 1, 5) + timedelta(hours=hour)) for *ids, hour in readings]
         return small_table(spark, rows, READING_SCHEMA)
 
     def changes(merge_no):
