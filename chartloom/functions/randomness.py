@@ -5,8 +5,6 @@ Unlike ``rand()``, they do not change with row order or partitioning, nor when a
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +19,3 @@ def random_bits(seed: int, *key: ColumnOrName) -> Column:
 def random_uniform(seed: int, *key: ColumnOrName) -> Column:
     """A number from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(random_bits(seed, *key), 11) / float(2**53)
-
-
-def random_normal(seed: int, *key: ColumnOrName) -> Column:
-    """A standard normal number, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(1 - random_uniform(seed, *key, F.lit(0))))
-    return radius * F.cos(2 * math.pi * random_uniform(seed, *key, F.lit(1)))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.vectors import squared_distance, vector_mean
 from chartloom.operators.ordering import top_rows
+from chartloom.session import DEFAULT_ROWS_PER_TASK
 from chartloom.sources.scratch import snapshot
 
 MAX_ITERATIONS = 300
-VECTORS_PER_TASK = 20_000
 
 # The search stops once no centre moves by more than this share of a coordinate's typical spread.
-_RELATIVE_TOLERANCE = 2e-3
+_RELATIVE_TOLERANCE = 5e-3
 
 
 def kmeans_clusters(df: DataFrame, key: str, vector: str, size: int, k: int = 2, seed: int = 0) -> DataFrame:
@@ -29,8 +29,9 @@ def kmeans_clusters(df: DataFrame, key: str, vector: str, size: int, k: int = 2,
     n_rows = df.count()
     if n_rows == 0:
         return df.withColumns({"cluster": F.lit(0), "sq_distance": F.lit(0.0)})
-    # MLlib draws its first centres per partition, so the rows get a layout that follows from their keys alone.
-    laid_out = df.repartition(math.ceil(n_rows / VECTORS_PER_TASK), key).sortWithinPartitions(key)
+    # MLlib draws its first centres per partition, so the layout must follow from the rows, not from the cluster.
+    n_tasks = math.ceil(max(math.sqrt(n_rows) / 20, n_rows / DEFAULT_ROWS_PER_TASK))
+    laid_out = df.repartition(n_tasks, key).sortWithinPartitions(key)
     points = laid_out.withColumn("_point", array_to_vector(vector)).persist()
     try:
         spread = math.sqrt(points.agg(Summarizer.variance(F.col("_point"))).first()[0].toArray().mean())

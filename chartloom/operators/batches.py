@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -33,6 +34,24 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def to_python(values: pa.Array) -> list:
+    """A column as plain values, lists and dicts. Going field by field is many times faster than ``to_pylist``."""
+    kind = values.type
+    if pa.types.is_struct(kind):
+        names = [field.name for field in kind]
+        rows = [dict(zip(names, row)) for row in zip(*map(to_python, values.flatten()))]
+    elif pa.types.is_map(kind):
+        rows = [dict(entries or ()) for entries in values.to_pylist()]
+    elif pa.types.is_list(kind):
+        elements = iter(to_python(values.flatten()))
+        rows = [list(islice(elements, length)) for length in values.value_lengths().fill_null(0).to_numpy()]
+    elif pa.types.is_string(kind) or kind == pa.timestamp("us"):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return values.to_pylist()
+    return [row if present else None for row, present in zip(rows, values.is_valid().to_numpy(zero_copy_only=False))]
+
+
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Named columns as a batch. A NumPy matrix becomes a column with one list per row."""
     return pa.RecordBatch.from_arrays([_to_array(columns[field.name], field.type) for field in schema], schema=schema)

@@ -6,19 +6,23 @@ Nodes are positions in ``atoms``. Entries that name no node, or that repeat an e
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import elements_between, using
-from chartloom.functions.vectors import array_sum, vector_mean, vector_sum
+from chartloom.functions.vectors import vector_mean, vector_sum
+from chartloom.operators.batches import Columns, map_batches
 from chartloom.operators.shaping import spread
 from chartloom.session import rows_per_task
 from chartloom.sources.scratch import snapshot
 
 NODE_KEYS = ["graph_id", "node_no"]
 
+_BATCH_COLUMNS = ("atoms", "links")
+
 
 def _length(column: str) -> Column:
     return F.coalesce(F.array_size(column), F.lit(0))
@@ -103,78 +107,63 @@ def graph_mean_pool(nodes: DataFrame, size: int) -> DataFrame:
 def node_features(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
     """One row per node of ``graphs``, with its ``degree`` and its one-hot type propagated ``hops`` times."""
 
+    def per_node(batch: pa.RecordBatch) -> Iterator[Columns]:
+        bounds, degrees, features = _propagate_batch(batch, n_types, hops)
+        vectors = pa.ListArray.from_arrays(np.arange(len(features) + 1) * n_types, features.ravel())
+        yield {
+            "degree": pa.ListArray.from_arrays(bounds, degrees),
+            "features": pa.ListArray.from_arrays(bounds, vectors),
+        }
+
     def in_place(small: DataFrame) -> DataFrame:
-        planes = [F.col("planes")[kind].alias(f"type{kind}") for kind in range(n_types)]
-        nodes = F.posexplode(F.arrays_zip("neighbours", *planes)).alias("node_no", "node")
-        features = F.array([f"node.type{kind}" for kind in range(n_types)])
-        exploded = _propagate_in_place(small, n_types, hops).select("graph_id", nodes)
-        return exploded.select(*NODE_KEYS, F.size("node.neighbours").alias("degree"), features.alias("features"))
+        schema = "degree array<int>, features array<array<double>>"
+        lists = map_batches(small.select("graph_id", *_BATCH_COLUMNS), _BATCH_COLUMNS, per_node, schema)
+        nodes = lists.select("graph_id", F.posexplode(F.arrays_zip("degree", "features")).alias("node_no", "node"))
+        return nodes.select(*NODE_KEYS, "node.*")
 
     return _by_size(graphs, in_place, lambda large: _propagate_by_joins(large, n_types, hops))
 
 
 def embed_graphs(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
     """The graphs that have nodes, with ``atoms`` and ``edges`` replaced by the mean of their ``node_features``."""
-    kept = graphs.drop("atoms", "edges").columns
+
+    def per_graph(batch: pa.RecordBatch) -> Iterator[Columns]:
+        bounds, _, features = _propagate_batch(batch, n_types, hops)
+        yield {"embedding": np.add.reduceat(features, bounds[:-1]) / np.diff(bounds)[:, None]}
 
     def in_place(small: DataFrame) -> DataFrame:
-        means = F.transform("planes", lambda plane: array_sum(plane) / F.size(plane))
-        return _propagate_in_place(small, n_types, hops).select(*kept, means.alias("embedding"))
+        return map_batches(small, _BATCH_COLUMNS, per_graph, "embedding array<double>")
 
     def by_joins(large: DataFrame) -> DataFrame:
-        return large.select(kept).join(graph_mean_pool(_propagate_by_joins(large, n_types, hops), n_types), "graph_id")
+        pooled = graph_mean_pool(_propagate_by_joins(large, n_types, hops), n_types)
+        return large.drop("atoms", "edges").join(pooled, "graph_id")
 
-    return _by_size(graphs.where(_length("atoms") > 0), in_place, by_joins)
+    return _by_size(graphs, in_place, by_joins)
 
 
 def _by_size(
     graphs: DataFrame, in_place: Callable[[DataFrame], DataFrame], by_joins: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """A graph lies in one row, so it needs no shuffle, unless it is too large to leave to one task."""
+    graphs = graphs.where(_length("atoms") > 0)
     is_large = _length("atoms") + _length("edges") > rows_per_task(graphs.sparkSession)
-    if graphs.where(is_large).isEmpty():
-        return in_place(spread(graphs))
-    return in_place(spread(graphs.where(~is_large))).unionByName(by_joins(snapshot(graphs.where(is_large))))
+    small = in_place(spread(graphs.where(~is_large)).withColumn("links", _valid_edges()).drop("edges"))
+    large = graphs.where(is_large)
+    return small if large.isEmpty() else small.unionByName(by_joins(snapshot(large)))
 
 
 def _propagate_by_joins(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
     return propagate_features(node_table(graphs, n_types), edge_table(graphs), n_types, hops)
 
 
-def _propagate_in_place(graphs: DataFrame, n_types: int, hops: int) -> DataFrame:
-    """``propagate_features`` within each row. Adds ``neighbours``, and ``planes``: per type, a value for each node."""
-
-    def gather(plane: Column) -> Column:
-        return F.transform(
-            "neighbours", lambda near: F.aggregate(near, F.lit(0.0), lambda total, j: total + plane[j]) / F.size(near)
-        )
-
-    def one_hot(kind: Column) -> Column:
-        return F.zip_with("atoms", "roots", lambda atom, root: atom.eqNullSafe(kind).cast("double") / root)
-
-    planes = F.transform(F.sequence(F.lit(0), F.lit(n_types - 1)), one_hot)
+def _propagate_batch(batch: pa.RecordBatch, n_types: int, hops: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``propagate_features`` on a batch taken as one graph: where each graph's nodes begin, degrees and features."""
+    bounds = np.concatenate([[0], np.cumsum(batch["atoms"].value_lengths())])
+    nodes, shift = np.arange(bounds[-1]), np.repeat(bounds[:-1], batch["links"].value_lengths())
+    src, dst = (np.concatenate([end + shift, nodes]) for end in np.divmod(batch["links"].flatten().to_numpy(), 2**32))
+    degrees = np.bincount(src)
+    weights = 1 / np.sqrt(degrees[src] * degrees[dst])
+    planes = batch["atoms"].flatten().fill_null(-1).to_numpy() == np.arange(n_types)[:, None]
     for _ in range(hops):
-        planes = F.transform(planes, gather)
-    return (
-        graphs.withColumn("neighbours", _neighbour_lists())
-        .withColumn("roots", F.transform("neighbours", lambda near: F.sqrt(F.size(near))))
-        .withColumn("planes", F.transform(planes, lambda plane: F.zip_with(plane, "roots", lambda x, root: x * root)))
-    )
-
-
-def _neighbour_lists() -> Column:
-    """For each node, the far ends of its edges and of its own loop, cut from the sorted list of all of them."""
-
-    def cut(links: Column) -> Column:
-        def source(place: Column) -> Column:
-            return _ends(F.get(links, place))[0]
-
-        def per_node(bounds: Column) -> Column:
-            runs = F.transform("atoms", lambda _, node: elements_between(links, bounds[node], bounds[node + 1] - 1))
-            return F.transform(runs, lambda run: F.transform(run, lambda link: _ends(link)[1]))
-
-        places = F.sequence(F.lit(0), F.size(links))
-        return using(F.filter(places, lambda place: ~source(place).eqNullSafe(source(place - 1))), per_node)
-
-    own_loops = F.transform("atoms", lambda _, node: _packed(node, node))
-    return using(F.sort_array(F.concat(_valid_edges(), own_loops)), cut)
+        planes = [np.bincount(src, weights * plane[dst]) for plane in planes]
+    return bounds, degrees.astype(np.int32), np.column_stack(planes).astype(np.float64)

@@ -1,4 +1,4 @@
-"""Turning image files into fixed-size pixel vectors."""
+"""Turning image files into fixed-size pixel vectors, and augmenting those."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartloom.functions.randomness import random_bits
-from chartloom.operators.batches import Columns, map_batches
+from chartloom.operators.batches import Columns, map_batches, to_matrix
 from chartloom.sources.png import decode_png
 
 IMAGE_SIDE = 24
@@ -36,7 +37,7 @@ def image_features(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | No
         except ValueError as error:
             return {"error": str(error)}
         shape = image.shape[:2]
-        box = (0, 0, *shape) if crop_seed is None else _random_box(*shape, np.random.default_rng(draw % 2**64))
+        box = (0, 0, *shape) if crop_seed is None else _random_box(*shape, _generator(draw))
         return {**dict(zip(size_columns, (*shape, *box))), "pixels": _resized(image, *box, side)}
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -48,6 +49,21 @@ def image_features(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | No
     return map_batches(seeded, ["content", "_draw"], decode, schema, _IMAGES_PER_STEP)
 
 
+def add_noise(df: DataFrame, key: str, vector: str, name: str, std: float = 0.1, seed: int = 0) -> DataFrame:
+    """Add ``name``: each of the equally long vectors plus normal noise that follows from the seed and its ``key``."""
+
+    def perturb(batch: pa.RecordBatch) -> Iterator[Columns]:
+        clean = to_matrix(batch[vector])
+        yield {name: clean + [_generator(draw).normal(0, std, clean.shape[1]) for draw in batch["_draw"].to_pylist()]}
+
+    seeded = df.withColumn("_draw", random_bits(seed, key, F.lit("noise")))
+    return map_batches(seeded, ["_draw"], perturb, f"{name} array<double>", _IMAGES_PER_STEP)
+
+
+def _generator(draw: int) -> np.random.Generator:
+    return np.random.default_rng(draw % 2**64)
+
+
 def _random_box(height: int, width: int, random: np.random.Generator) -> tuple[int, int, int, int]:
     area = random.uniform(MIN_CROP_AREA, 1)
     height_share = min(max(math.sqrt(area * MAX_CROP_STRETCH ** random.uniform(-1, 1)), area), 1)

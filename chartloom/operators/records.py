@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartloom.functions.arrays import collect_in_order, sort_key
+from chartloom.operators.batches import ROWS_PER_STEP, slices, to_python
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.visits import EVENT_ORDER, VISIT_ORDER
 
@@ -29,7 +30,6 @@ TaskRule = Callable[[Record], Iterable[Mapping[str, Any]]]
 
 _EVENT_FIELDS = ("source_table", "vocabulary", "code", "seq_num", "event_time", "dosage")
 _VISIT_FIELDS = ("hadm_id", "admittime", "dischtime", "hospital_expire_flag")
-_RECORDS_PER_STEP = 256
 
 
 def _attribute_entries(names: Sequence[str]) -> Column:
@@ -91,10 +91,9 @@ def apply_task(records: DataFrame, rule: TaskRule, schema: str) -> DataFrame:
     sample_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _RECORDS_PER_STEP):
-                patients = batch.slice(start, _RECORDS_PER_STEP).to_pylist()
-                yield pa.RecordBatch.from_pylist([s for patient in patients for s in rule(patient)], sample_schema)
+        for batch in slices(batches, ROWS_PER_STEP):
+            found = [sample for patient in to_python(batch.to_struct_array()) for sample in rule(patient)]
+            yield pa.RecordBatch.from_pylist(found, sample_schema)
 
     return records.mapInArrow(samples, schema)
 

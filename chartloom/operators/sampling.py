@@ -14,9 +14,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import using
 from chartloom.functions.numeric import class_margin, int_div
-from chartloom.functions.randomness import random_bits, random_normal, random_uniform
+from chartloom.functions.randomness import random_bits, random_uniform
 from chartloom.operators.ordering import number_rows
 from chartloom.sources.scratch import snapshot
 
@@ -79,7 +78,10 @@ def _shuffle_within_classes(df: DataFrame, key: str, label: str, seed: int) -> t
     return ranked, [_ClassRange(*row) for row in ranges]
 
 
-def _take_draws(draws: DataFrame, ranked: DataFrame) -> DataFrame:
+def _take_draws(ranked: DataFrame, n_draws: int, draw_no: Column, choices: list[Column]) -> DataFrame:
+    """For each draw ``id``, the row whose rank is the first of ``choices`` that applies."""
+    rank = F.coalesce(*choices, F.lit(None).cast("long"))
+    draws = ranked.sparkSession.range(n_draws).select(draw_no.alias("draw_no"), rank.alias("_rank"))
     return draws.join(ranked, "_rank").drop("_rank")
 
 
@@ -93,10 +95,9 @@ def balanced_sample(
     ranked, classes = _shuffle_within_classes(df, key, label, seed)
     if per_class is None:
         per_class = sum(each.size for each in classes) // max(len(classes), 1)
-    draw = F.col("id")
-    ranks = F.array([each.start + draw % each.size for each in classes]).cast("array<bigint>")
-    draws = df.sparkSession.range(per_class).select(draw.alias("draw_no"), F.explode(ranks).alias("_rank"))
-    return _take_draws(draws, ranked)
+    draw_no, turn = int_div("id", len(classes)), F.col("id") % len(classes)
+    choices = [F.when(turn == number, each.start + draw_no % each.size) for number, each in enumerate(classes)]
+    return _take_draws(ranked, per_class * len(classes), draw_no, choices)
 
 
 def bootstrap_sample(
@@ -124,8 +125,7 @@ def bootstrap_sample(
         F.when(class_draw < limit / limits[-1], each.start + F.pmod(row_draw, F.lit(each.size)))
         for each, limit in zip(classes, limits)
     ]
-    rank = F.coalesce(*choices, F.lit(None).cast("long"))
-    return _take_draws(df.sparkSession.range(n).select(F.col("id").alias("draw_no"), rank.alias("_rank")), ranked)
+    return _take_draws(ranked, n, F.col("id"), choices)
 
 
 def class_margins(df: DataFrame, label: str, k: float = MARGIN_SCALE) -> DataFrame:
@@ -135,12 +135,3 @@ def class_margins(df: DataFrame, label: str, k: float = MARGIN_SCALE) -> DataFra
     return shares.withColumns(
         {"margin_by_count": class_margin("n_rows", k), "margin_by_share": class_margin("share", k)}
     )
-
-
-def add_noise(df: DataFrame, key: str, vector: str, name: str, std: float = 0.1, seed: int = 0) -> DataFrame:
-    """Add ``name``: the vector plus independent normal noise, which differs from one ``key`` to the next."""
-    noisy = using(
-        random_bits(seed, key),
-        lambda row: F.transform(vector, lambda value, place: value + std * random_normal(seed, row, place)),
-    )
-    return df.withColumn(name, noisy)

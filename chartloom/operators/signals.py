@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from chartloom.functions.signals import window_starts
 from chartloom.operators.batches import Columns, map_batches, to_matrix
 
-N_RHYTHM_FEATURES = 4
+# Band edges in hertz. They are closest from 4 to 9, where the waves of a fibrillating atrium lie.
+BAND_EDGES = (0.1, 0.5, 2, 4, 5, 6, 7, 9, 15, 25, 40, 150)
+N_INTERVAL_FEATURES = 4
+N_RHYTHM_FEATURES = N_INTERVAL_FEATURES + len(BAND_EDGES) - 1
 
-_SIGNALS_PER_STEP = 128
+_SIGNALS_PER_STEP = 64
+_FEATURE_SCHEMA = """
+    channel int, signal array<float>, k_beat array<float>,
+    beat_mean_abs double, k_rhythm array<double>, k_freq double"""
 
 # A heartbeat's sharp deflection lasts about a tenth of a second, and beats are at least 0.2 seconds apart.
 _DEFLECTION_SECONDS = 0.1
@@ -47,41 +53,50 @@ def convolve_series(
     return map_batches(present, [column], respond, "kernel_no int, response array<double>", _SIGNALS_PER_STEP)
 
 
-def signal_features(df: DataFrame, column: str, block: int = 50) -> DataFrame:
-    """Describe equally long segments on three time scales.
+def signal_features(
+    df: DataFrame, column: str, filters: Sequence[Sequence[float]] = ((1.0,),), block: int = 50
+) -> DataFrame:
+    """Pass equally long segments through each filter, and describe every ``channel`` on three time scales.
 
     * Beat: ``k_beat``, the first differences after a leading 0, and ``beat_mean_abs``, their mean size.
     * Rhythm: ``k_rhythm``, the population standard deviation of each whole ``block``.
     * Frequency: ``k_freq``, the mean power.
 
-    The two full-length lists, ``signal`` and ``k_beat``, are in single precision, as networks read them.
+    A filter is centred on each sample, with zeros beyond the segment. The two full-length lists, the
+    filtered ``signal`` and ``k_beat``, are in single precision, as networks read them.
     """
+    if any(len(taps) % 2 == 0 for taps in filters):
+        raise ValueError("a centred filter needs an odd number of taps")
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
-        signals = to_matrix(batch[column])
-        steps = np.diff(signals, prepend=signals[:, :1])
-        n_blocks = signals.shape[1] // block
-        yield {
-            "signal": signals.astype(np.float32),
-            "k_beat": steps.astype(np.float32),
-            "beat_mean_abs": np.abs(steps).mean(axis=1),
-            "k_rhythm": signals[:, : n_blocks * block].reshape(len(signals), n_blocks, block).std(axis=2),
-            "k_freq": np.square(signals).mean(axis=1),
-        }
-
-    schema = "signal array<float>, k_beat array<float>, beat_mean_abs double, k_rhythm array<double>, k_freq double"
-    return map_batches(df, [column], describe, schema, _SIGNALS_PER_STEP)
+        segments = to_matrix(batch[column])
+        n_blocks = segments.shape[1] // block
+        for channel, taps in enumerate(filters):
+            framed = np.pad(segments, [(0, 0), (len(taps) // 2,) * 2])
+            signals = np.array([np.correlate(segment, taps) for segment in framed])
+            steps = np.diff(signals, prepend=signals[:, :1])
+            yield {
+                "channel": [channel] * len(signals),
+                "signal": signals.astype(np.float32),
+                "k_beat": steps.astype(np.float32),
+                "beat_mean_abs": np.abs(steps).mean(axis=1),
+                "k_rhythm": signals[:, : n_blocks * block].reshape(len(signals), n_blocks, block).std(axis=2),
+                "k_freq": np.square(signals).mean(axis=1),
+            }
+
+    return map_batches(df, [column], describe, _FEATURE_SCHEMA, _SIGNALS_PER_STEP)
 
 
 def rhythm_features(df: DataFrame, column: str, sampling_rate: int) -> DataFrame:
-    """Replace each heart signal by ``features``: its mean beat interval, and three measures of how that varies.
+    """Replace each heart signal by ``features``: its mean beat interval, how that varies, and its spectrum.
 
-    They do not depend on gain, offset or polarity, and are 0 for a signal with fewer than three beats.
+    None of them depends on gain, offset or polarity. The interval features are 0 with fewer than three beats.
     """
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
-        beats = (_find_beats(signal, sampling_rate) for signal in to_matrix(batch[column]))
-        yield {"features": np.array([_interval_statistics(np.diff(times) / sampling_rate) for times in beats])}
+        signals = to_matrix(batch[column])
+        timing = [_interval_statistics(np.diff(_find_beats(x, sampling_rate)) / sampling_rate) for x in signals]
+        yield {"features": np.hstack([timing, _log_band_shares(signals, sampling_rate)])}
 
     return map_batches(df, [column], describe, "features array<double>", _SIGNALS_PER_STEP)
 
@@ -97,6 +112,13 @@ def _find_beats(signal: np.ndarray, sampling_rate: int) -> np.ndarray:
 
 def _interval_statistics(intervals: np.ndarray) -> list[float]:
     if len(intervals) < 2:
-        return [0.0] * N_RHYTHM_FEATURES
+        return [0.0] * N_INTERVAL_FEATURES
     changes = np.abs(np.diff(intervals)) / intervals.mean()
     return [intervals.mean(), *np.sqrt([intervals.std() / intervals.mean(), changes.mean(), np.median(changes)])]
+
+
+def _log_band_shares(signals: np.ndarray, sampling_rate: int) -> np.ndarray:
+    power = np.abs(np.fft.rfft(signals)) ** 2 + 1e-9
+    band = np.digitize(np.fft.rfftfreq(signals.shape[1], 1 / sampling_rate), BAND_EDGES)
+    totals = np.column_stack([power[:, band == number].sum(axis=1) for number in range(1, len(BAND_EDGES))])
+    return np.log(totals / totals.sum(axis=1, keepdims=True) + 1e-6)

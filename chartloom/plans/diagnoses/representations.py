@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import collect_in_order, flatten_by_recency
+from chartloom.functions.arrays import collect_in_order
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
 from chartloom.models.network import Recipe, initial_weights
 from chartloom.models.training import output_rates, reconstruct, train_networks
 from chartloom.models.word_vectors import fit_word2vec
 from chartloom.operators.embeddings import cluster_separation
+from chartloom.operators.joins import attach_summary
 from chartloom.operators.sampling import DEFAULT_SEED
-from chartloom.operators.sequences import gather_visits
 from chartloom.plans.diagnoses.visits import DiagnosisCohort
 from chartloom.plans.experiments import save_network
 from chartloom.sources.scratch import snapshot
@@ -35,6 +35,15 @@ def diagnosis_category_vectors(
     return fit_word2vec(visits, "categories", size, min_visits, seed=seed).toDF("category", "n_visits", "vector")
 
 
+def _categories_by_slot(visits: DataFrame, n_inputs: int) -> DataFrame:
+    """Each patient's set of pairs of category and recency slot: at most ``n_inputs``, however long the history."""
+    counts = visits.groupBy("subject_id").agg(F.count("*").cast("int").alias("n_visits"))
+    entries = attach_summary(visits, counts, ["subject_id"]).withColumn("code", F.explode("codes"))
+    slot = F.least(F.ceil(F.log2(F.col("n_visits") - F.col("visit_no"))), F.lit(RECENCY_SLOTS - 1)).cast("int")
+    inputs = F.sort_array(F.collect_set((F.col("code") * RECENCY_SLOTS + slot) % n_inputs))
+    return entries.groupBy("subject_id", "n_visits").agg(inputs.alias("inputs"))
+
+
 def patient_sequence_embeddings(
     spark: SparkSession,
     data_dir: str,
@@ -51,14 +60,7 @@ def patient_sequence_embeddings(
     """
     cohort = DiagnosisCohort(spark, data_dir)
     n_inputs = min(max(cohort.vocabulary.count(), 1) * RECENCY_SLOTS, MAX_SLOT_INPUTS)
-
-    def slotted(code: Column, ago: Column) -> Column:
-        slot = F.least(F.ceil(F.log2(ago + 1)), F.lit(RECENCY_SLOTS - 1)).cast("int")
-        return (code * RECENCY_SLOTS + slot) % n_inputs
-
-    inputs = F.array_distinct(flatten_by_recency("visits", slotted)).alias("inputs")
-    histories = gather_visits(cohort.visits, {"visits": "codes"})
-    samples = snapshot(histories.select("subject_id", "n_visits", inputs)).withColumn("targets", F.col("inputs"))
+    samples = snapshot(_categories_by_slot(cohort.visits, n_inputs)).withColumn("targets", F.col("inputs"))
     start = initial_weights(n_inputs, size, output_rates(samples, n_inputs), seed)
     [network] = train_networks(samples, ["subject_id"], [start], [Recipe()], epochs, seed)
     save_network(Workspace(spark, out_dir), "sequence_autoencoder", network)

@@ -73,10 +73,7 @@ def ecg_training_set(
 
     ``ecg_training_set`` is stored by split with the full signals; the result leaves the long lists out.
     """
-    if len({len(row) for row in taps}) != 1 or len(taps[0]) % 2 == 0:
-        raise ValueError("every filter needs the same, odd number of taps")
-    channels = convolve_series(_split_segments(spark, data_dir, seed), "signal", taps, padding=len(taps[0]) // 2)
-    features = signal_features(channels.withColumnRenamed("kernel_no", "channel"), "response")
+    features = signal_features(_split_segments(spark, data_dir, seed), "signal", taps)
     stored = Workspace(spark, out_dir).write("ecg_training_set", features, partition_by="split")
     return stored.select("record_id", "start_pos", "channel", "label", "split", "beat_mean_abs", "k_rhythm", "k_freq")
 

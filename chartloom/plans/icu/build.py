@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, fields
 from functools import cached_property
+from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ class RunConfig:
     chart_anchor: str = "first_chart"
 
     def __post_init__(self) -> None:
-        if not isinstance(self.data_dir, str) or not self.data_dir:
+        if not isinstance(self.data_dir, (str, PathLike)) or not self.data_dir:
             raise ValueError(f"data_dir must be the path of a folder, got {self.data_dir!r}")
         if type(self.time_h) is not int or self.time_h < 0:
             raise ValueError(f"time_h must be a whole number of hours, got {self.time_h!r}")

@@ -9,8 +9,8 @@ from chartloom.functions.numeric import predict_label
 from chartloom.functions.signals import standardize
 from chartloom.functions.vectors import absolute_distance, squared_distance
 from chartloom.models.linear import fit_principal_axes
-from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, image_features
-from chartloom.operators.sampling import DEFAULT_SEED, TRAIN, add_noise
+from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, add_noise, image_features
+from chartloom.operators.sampling import DEFAULT_SEED, TRAIN
 from chartloom.operators.shaping import spread
 from chartloom.plans.experiments import in_split, run_experiment, save_network
 from chartloom.sources.image_folders import scan_image_folder, with_split_and_class

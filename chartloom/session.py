@@ -20,8 +20,6 @@ DEFAULT_ROWS_PER_TASK = 200_000
 JOB_SETTINGS = {
     # Split a hot join key even where the split costs the following aggregate an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of a join's smaller side proves to be this small, hash it and sort nothing.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Outputs are partitioned by source or split. A few open files spare each task a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Exports with nanosecond times can only be read as numbers; scan_parquet converts them.

@@ -71,12 +71,27 @@ def _undo_filters(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     rows, columns = np.ogrid[1 : height + 1, 1 : width + 1]
     sheared = np.zeros((height + width + 1, height + 1, channels), np.int16)
     sheared[rows + columns, rows] = residuals
+    used = [(predict, (filters == kind)[:, None]) for kind, predict in _PREDICTORS.items() if kind in filters]
     for diagonal in range(2, height + width + 1):
         first, end = max(1, diagonal - width), min(height + 1, diagonal)
         here, above = slice(first, end), slice(first - 1, end - 1)
         left, up, corner = sheared[diagonal - 1, here], sheared[diagonal - 1, above], sheared[diagonal - 2, above]
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
-        predicted = np.choose(filters[above, None], [0, left, up, (left + up) >> 1, paeth])
-        sheared[diagonal, here] = (sheared[diagonal, here] + predicted) & 0xFF
+        pixels = sheared[diagonal, here]
+        for predict, in_row in used:
+            np.add(pixels, predict(left, up, corner), out=pixels, where=in_row[above])
+        pixels &= 0xFF
     return sheared[rows + columns, rows]
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    downward, rightward = left - corner, up - corner
+    to_left, to_up, to_corner = abs(rightward), abs(downward), abs(downward + rightward)
+    return np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+
+
+_PREDICTORS = {
+    1: lambda left, up, corner: left,
+    2: lambda left, up, corner: up,
+    3: lambda left, up, corner: (left + up) >> 1,
+    4: _paeth,
+}

@@ -87,7 +87,7 @@ class Workspace:
         Nothing is built if the table was already stored with the same ``settings`` from the same ``after`` stages.
         """
         inputs = {stage.name: stage.version.path.removeprefix(self.root) for stage in after}
-        origin = json.loads(json.dumps({"settings": settings or {}, "after": inputs}))
+        origin = json.loads(json.dumps({"settings": settings or {}, "after": inputs}, default=str))
         stale = self._refresh if isinstance(self._refresh, bool) else name in self._refresh
         version = None if stale else self.current(name)
         if version is not None and version.notes == origin:

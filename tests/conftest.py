@@ -24,6 +24,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        # A join that has lost its keys should fail, not quietly pair all rows.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving shows up any expression that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

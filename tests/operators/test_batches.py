@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartloom.operators import batches
-from chartloom.operators.batches import sum_over_partitions
+from chartloom.operators.batches import sum_over_partitions, to_python
 from chartloom.operators.signals import convolve_series
 from chartloom.sources.tables import small_table
 
@@ -26,3 +29,12 @@ def test_convolution_with_stride_and_padding(spark):
         (2, 0): [],
         (2, 1): [0.0],
     }
+
+
+def test_nested_columns_convert_like_arrow_does():
+    event = {"code": "0389", "time": datetime(2301, 1, 1, 0, 0, 0, 1), "priority": 1}
+    visits = pa.array([[event], None, [], [None, dict.fromkeys(event), event], [event, event]])
+    for part in (visits, visits.slice(1, 3)):
+        assert to_python(part) == part.to_pylist()
+    attributes = pa.array([[("ward", "A")], None, []], pa.map_(pa.string(), pa.string()))
+    assert to_python(attributes) == [{"ward": "A"}, None, {}]

@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.operators.images import add_noise
 from chartloom.operators.sampling import (
     TRAIN_VAL_TEST,
-    add_noise,
     assign_batches,
     balanced_sample,
     bootstrap_sample,
