@@ -24,8 +24,9 @@ from chartloom.session import in_parallel
 
 # Tokens are hashed into this many features, which bounds the model whatever the size of the vocabulary.
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
+MIN_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ def fit_classifier(
         learner = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], seed=seed, **options)
     else:
         learner = LogisticRegression(regParam=penalty / max(n_rows, 1), standardization=dense, **options)
-    return Classifier(learner.fit(_vectorised(rows, width)))
+    # Every iteration is a job, so near-empty tasks would cost more than the arithmetic.
+    return Classifier(learner.fit(_vectorised(rows.coalesce(1 + n_rows // MIN_ROWS_PER_TASK), width)))
 
 
 def best_candidate(scores: DataFrame, metric: str) -> int:

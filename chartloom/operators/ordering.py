@@ -50,10 +50,15 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     return Numbered(stored.withColumn(name, position), starts[-1])
 
 
-def order_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number the rows of each group from 0 without gaps. Names in ``order`` sort ascending with nulls last."""
-    counted = running_totals(df, by, order, {name: F.lit(1)})
-    return counted.withColumn(name, F.col(f"{name}_running") - 1).drop(f"{name}_running", f"{name}_total")
+def order_within(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "position", size: str | None = None
+) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, and give the group's row count as ``size`` if named.
+
+    Names in ``order`` sort ascending with nulls last.
+    """
+    added = [(F.col("rows_running") - 1).alias(name), *([F.col("rows_total").alias(size)] if size else [])]
+    return running_totals(df, by, order, {"rows": F.lit(1)}).select(*df.columns, *added)
 
 
 def running_totals(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order, pad_sequences, padding_mask, reverse_sequences
 from chartloom.operators.sampling import assign_batches
+from chartloom.operators.shaping import before_growth
 
 
 def hourly_sequences(df: DataFrame, by: Sequence[str], value: str, name: str, largest: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +44,7 @@ def pad_batches(df: DataFrame, key: str, column: str, batch_size: int, seed: int
     Adds ``batch_no``, ``n_steps``, the padded ``x`` with its ``mask``, and both again with the real steps
     reversed, for the backward half of a two-way model.
     """
-    batched = assign_batches(df, key, batch_size, seed)
+    batched = before_growth(assign_batches(df, key, batch_size, seed), "batch_no")
     batch = Window.partitionBy("batch_no")
     sized = batched.withColumns(
         {

@@ -44,3 +44,8 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= 2 * cores else df.repartition(cores, *key)
+
+
+def before_growth(df: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` rows that are about to grow. Adaptive execution would merge them by their present size."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -25,7 +25,7 @@ def label_by_next_visit(visits: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def in_visit_order(per_visit: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``visit_no`` to a table of some of the visits, counting only those."""
+    """Number a table of some of the visits as ``number_visits`` does, counting only those."""
     timed = per_visit.join(visits.select(*VISIT_KEYS, "admittime", "dischtime"), VISIT_KEYS)
     return number_visits(snapshot(timed)).drop("admittime", "dischtime")
 
@@ -39,8 +39,7 @@ def drug_histories(visits: DataFrame, events: DataFrame, drug_lists: DataFrame)
     lists = codes_per_visit(events, {"conditions": DIAGNOSES, "procedures": PROCEDURES})
     joined = lists.join(drug_lists.select(*VISIT_KEYS, "drugs"), VISIT_KEYS)
     kept = in_visit_order(require_min_length(joined, ["conditions", "procedures", "drugs"]), visits)
-    features = visit_history(kept, {"conditions": "conditions", "procedures": "procedures"})
-    samples = visit_history(features, {"drugs_all": "drugs"}, include_current=False)
+    samples = visit_history(kept, {name: name for name in ("conditions", "procedures")}, earlier={"drugs_all": "drugs"})
     return samples.select("hadm_id", "subject_id", "visit_no", "conditions", "procedures", "drugs_all", "drugs")
 
 

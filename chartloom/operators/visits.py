@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order, sort_key
+from chartloom.functions.numeric import int_div
 from chartloom.operators.cohort import VISIT_KEYS, restrict_to_cohort
 from chartloom.operators.joins import row_count
 from chartloom.operators.ordering import order_within
-from chartloom.operators.shaping import union_all
+from chartloom.operators.shaping import before_growth, union_all
 from chartloom.sources.coded_tables import PROCEDURES
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
@@ -19,6 +20,7 @@ from chartloom.sources.tables import small_table
 VISIT_ORDER = ("admittime", "dischtime", "hadm_id")
 EVENT_ORDER = ("seq_num", "event_time", "code")
 ALL_TABLES = "ALL"
+VISITS_PER_BLOCK = 32
 
 
 def clean_events(events: DataFrame, visits: DataFrame) -> DataFrame:
@@ -49,9 +51,9 @@ def codes_per_visit(events: DataFrame, lists: Mapping[str, str]) -> DataFrame:
 
 
 def number_visits(visits: DataFrame, order: Sequence[str] = VISIT_ORDER) -> DataFrame:
-    """Add ``visit_no``, which counts each patient's visits from 0."""
-    numbered = order_within(visits, ["subject_id"], order, "visit_no")
-    return numbered.withColumn("visit_no", F.col("visit_no").cast("int"))
+    """Add ``visit_no``, which counts each patient's visits from 0, and the patient's ``n_visits``."""
+    numbered = order_within(visits, ["subject_id"], order, "visit_no", size="n_visits")
+    return numbered.withColumns({name: F.col(name).cast("int") for name in ("visit_no", "n_visits")})
 
 
 def next_visit_label(visits: DataFrame, status: str = "hospital_expire_flag") -> DataFrame:
@@ -65,20 +67,26 @@ def next_visit_label(visits: DataFrame, status: str = "hospital_expire_flag") ->
 
 def visit_at(visits: DataFrame, index: int = -1) -> DataFrame:
     """From numbered visits, each patient's visit number ``index``; a negative one counts back from the end."""
-    if index >= 0:
-        return visits.where(F.col("visit_no") == index)
-    wanted = visits.groupBy("subject_id").agg((F.max("visit_no") + 1 + index).alias("visit_no"))
-    return restrict_to_cohort(visits, wanted, ["subject_id", "visit_no"])
+    return visits.where(F.col("visit_no") == (index if index >= 0 else F.col("n_visits") + index))
 
 
-def visit_history(visits: DataFrame, lists: Mapping[str, str], include_current: bool = True) -> DataFrame:
-    """Give numbered visits, for each entry of ``lists``, that column's values over the patient's visits so far.
+def visit_history(visits: DataFrame, so_far: Mapping[str, str], earlier: Mapping[str, str] | None = None) -> DataFrame:
+    """Give numbered visits lists of a column's values, oldest first: ``so_far`` with the visit, ``earlier`` without.
 
-    A patient's visits meet in one task here because their last row has to hold them all anyway.
+    The result grows with the square of a history's length. So a long history is cut into blocks of
+    visits, and each block is sent what it needs of the past and makes its own rows.
     """
-    end = Window.currentRow if include_current else -1
-    so_far = Window.partitionBy("subject_id").orderBy("visit_no").rowsBetween(Window.unboundedPreceding, end)
-    return visits.withColumns({name: F.collect_list(column).over(so_far) for name, column in lists.items()})
+    blocks_needing_it = F.sequence(*(int_div(number, VISITS_PER_BLOCK) for number in ("visit_no", "n_visits")))
+    copies = before_growth(visits.withColumn("block", F.explode(blocks_needing_it)), "subject_id", "block")
+    whole_visits = collect_in_order(F.struct(visits.columns), "visit_no").alias("_past")
+    own_visits = F.slice("_past", (F.col("block") * VISITS_PER_BLOCK + 1).cast("int"), VISITS_PER_BLOCK)
+    rows = copies.groupBy("subject_id", "block").agg(whole_visits).select("_past", F.inline(own_visits))
+
+    def histories(lists: Mapping[str, str], length: Column) -> dict[str, Column]:
+        return {name: F.slice(F.col("_past")[column], 1, length) for name, column in lists.items()}
+
+    visit_no = F.col("visit_no")
+    return rows.withColumns(histories(so_far, visit_no + 1) | histories(earlier or {}, visit_no)).drop("_past")
 
 
 def cohort_stats(visits: DataFrame, codes: str = "codes") -> DataFrame:

@@ -12,7 +12,6 @@ from chartloom.models.network import Recipe, initial_weights
 from chartloom.models.training import output_rates, reconstruct, train_networks
 from chartloom.models.word_vectors import fit_word2vec
 from chartloom.operators.embeddings import cluster_separation
-from chartloom.operators.joins import attach_summary
 from chartloom.operators.sampling import DEFAULT_SEED
 from chartloom.plans.diagnoses.visits import DiagnosisCohort
 from chartloom.plans.experiments import save_network
@@ -37,8 +36,7 @@ def diagnosis_category_vectors(
 
 def _categories_by_slot(visits: DataFrame, n_inputs: int) -> DataFrame:
     """Each patient's set of pairs of category and recency slot: at most ``n_inputs``, however long the history."""
-    counts = visits.groupBy("subject_id").agg(F.count("*").cast("int").alias("n_visits"))
-    entries = attach_summary(visits, counts, ["subject_id"]).withColumn("code", F.explode("codes"))
+    entries = visits.withColumn("code", F.explode("codes"))
     slot = F.least(F.ceil(F.log2(F.col("n_visits") - F.col("visit_no"))), F.lit(RECENCY_SLOTS - 1)).cast("int")
     inputs = F.sort_array(F.collect_set((F.col("code") * RECENCY_SLOTS + slot) % n_inputs))
     return entries.groupBy("subject_id", "n_visits").agg(inputs.alias("inputs"))

@@ -16,6 +16,7 @@ from chartloom.operators.sequences import gather_visits
 from chartloom.operators.shaping import require_min_length, union_events
 from chartloom.operators.visits import cohort_stats, number_visits
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens, frequent_tokens, index_tokens
+from chartloom.session import side_by_side
 from chartloom.sources.coded_tables import DIAGNOSES, load_stacked_events
 from chartloom.sources.delimited import scan_csv, write_csv
 from chartloom.sources.scratch import snapshot
@@ -40,10 +41,7 @@ class DiagnosisCohort:
             age_years("admittime", "dob", "visit").alias("age"),
             F.col("dod_hosp").isNotNull().cast("int").alias("mortality"),
         )
-
-    @cached_property
-    def _adults(self) -> DataFrame:
-        return snapshot(keep_adults(self._admissions))
+        self._adults = snapshot(keep_adults(self._admissions))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -80,8 +78,11 @@ def export_visit_table(cohort: DiagnosisCohort, workspace: Workspace, seed: int)
     )
     table = snapshot(split_by_patient(visits, "subject_id", TRAIN_TEST, seed))
     folder = workspace.new_path("visit_table_csv")
-    write_csv(table, folder, split_col="split")
-    workspace.write("categories", cohort.vocabulary)
+    side_by_side(
+        workspace.spark,
+        lambda: write_csv(table, folder, split_col="split"),
+        lambda: workspace.write("categories", cohort.vocabulary),
+    )
     return table, folder
 
 
@@ -94,8 +95,11 @@ def diagnosis_visit_table(
     reports what was left out.
     """
     workspace, cohort = Workspace(spark, out_dir), DiagnosisCohort(spark, data_dir)
-    table, _ = export_visit_table(cohort, workspace, seed)
-    workspace.report("visit_table_exclusions", cohort.exclusions())
+    (table, _), _ = side_by_side(
+        spark,
+        lambda: export_visit_table(cohort, workspace, seed),
+        lambda: workspace.report("visit_table_exclusions", cohort.exclusions()),
+    )
     return table
 
 
@@ -123,21 +127,23 @@ def patient_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     Only category numbers are shuffled; the wide vectors are made at the very end.
     """
     cohort = DiagnosisCohort(spark, data_dir)
-    entries = cohort.visits.select("subject_id", "mortality", "visit_no", "hadm_id", F.explode("codes").alias("code"))
-    last_seen = entries.groupBy("subject_id", "mortality", "code").agg(
-        F.max("visit_no").alias("visit_no"), F.max_by("hadm_id", "visit_no").alias("hadm_id")
-    )
-    patients = last_seen.groupBy("subject_id", "mortality").agg(
-        F.max_by("hadm_id", "visit_no").alias("last_hadm_id"), F.collect_list(F.struct("code", "hadm_id")).alias("seen")
+    is_last = F.col("visit_no") == F.col("n_visits") - 1
+    patients = (
+        cohort.visits.withColumn("code", F.explode("codes"))
+        .groupBy("subject_id", "mortality")
+        .agg(
+            F.max_by("hadm_id", "visit_no").alias("last_hadm_id"),
+            F.collect_set(F.when(is_last, F.col("code"))).alias("last_codes"),
+            F.collect_set("code").alias("all_codes"),
+        )
     )
     size = cohort.vocabulary.count()
-    in_last_visit = F.filter("seen", lambda entry: entry["hadm_id"] == F.col("last_hadm_id"))
     return patients.select(
         "subject_id",
         "last_hadm_id",
-        multi_hot(in_last_visit["code"], size).alias("last_visit"),
-        multi_hot("seen.code", size).alias("all_visits"),
-        F.size("seen").alias("n_categories"),
+        multi_hot("last_codes", size).alias("last_visit"),
+        multi_hot("all_codes", size).alias("all_visits"),
+        F.size("all_codes").alias("n_categories"),
         "mortality",
     )
 

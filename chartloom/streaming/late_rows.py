@@ -85,6 +85,6 @@ def merge_late_chart_rows(
     charts = scan_parquet(spark, data_dir, "chartevents")
     late = (F.col("storetime") - F.col("charttime") > F.lit(timedelta(hours=late_after_h))).eqNullSafe(True)
     window = StoredWindow(Workspace(spark, out_dir), time_h)
-    on_time = window.merge(charts.where(~late))
+    window.merge(charts.where(~late))
     window.merge(charts.where(late))
-    return window.changes_since(on_time).where(F.col("change") != "deleted")
+    return window.changes_since(merge_no=0).where(F.col("change") != "deleted")

@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from chartloom.operators.visits import next_visit_label, number_visits, visit_at, visit_history
+from chartloom.operators.visits import VISITS_PER_BLOCK, next_visit_label, number_visits, visit_at, visit_history
 from chartloom.sources.tables import small_table
 
 
@@ -26,5 +26,12 @@ def test_visit_at(visits, index, expected):
 
 
 def test_a_history_can_leave_out_the_current_visit(visits):
-    histories = visit_history(number_visits(visits), {"earlier": "hadm_id"}, include_current=False)
+    histories = visit_history(number_visits(visits), {}, earlier={"earlier": "hadm_id"})
     assert dict(histories.select("hadm_id", "earlier").collect()) == {30: [], 10: [30], 20: [30, 10], 40: []}
+
+
+@pytest.mark.parametrize("length", [VISITS_PER_BLOCK, 3 * VISITS_PER_BLOCK + 1])
+def test_a_long_history_is_whole_across_blocks(spark, length):
+    visits = small_table(spark, [(1, n, length) for n in range(length)], "subject_id int, visit_no int, n_visits int")
+    histories = visit_history(visits, {"so_far": "visit_no"}).select("visit_no", "so_far").collect()
+    assert sorted(map(tuple, histories)) == [(n, list(range(n + 1))) for n in range(length)]
