@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName
 from chartloom.operators.joins import join_null_safe
-from chartloom.session import rows_per_task
+from chartloom.session import rows_per_task, shuffle_partitions
 from chartloom.sources.scratch import snapshot
 
 # Up to this many hot groups are picked out by a broadcast of their keys. With more, every group is sliced.
@@ -69,17 +70,26 @@ def running_totals(
     One pass over the keys looks for hot groups, so hand in a table that is cheap to read twice.
     """
     by, order = list(by), _sort_columns(order)
-    spark, sizes = df.sparkSession, df.groupBy(by).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") > rows_per_task(spark)).limit(MAX_HOT_GROUPS + 1).toArrow()
+    hot = _hot_groups(df, by)
     if hot.num_rows == 0:
         return windowed_totals(df, by, order, amounts)
     if not by or hot.num_rows > MAX_HOT_GROUPS:
         return _sliced_totals(df, by, order, amounts)
-    hot_groups = F.broadcast(spark.createDataFrame(hot, sizes.schema).select(by))
+    hot_groups = F.broadcast(df.sparkSession.createDataFrame(hot.select(by), df.select(by).schema))
     ordinary = windowed_totals(join_null_safe(df, hot_groups, by, "left_anti"), by, order, amounts)
     return ordinary.unionByName(_sliced_totals(join_null_safe(df, hot_groups, by, "left_semi"), by, order, amounts))
 
 
+def _hot_groups(df: DataFrame, by: list[str]) -> pa.Table:
+    """The keys of the groups that are both large and larger than a task's fair share; at most one too many of them."""
+    spark, sizes = df.sparkSession, df.groupBy(by).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > rows_per_task(spark)).limit(MAX_HOT_GROUPS + 1).toArrow()
+    if large.num_rows > MAX_HOT_GROUPS:
+        return large
+    counts = large["_size"].to_numpy()
+    return large.filter(counts >= counts.sum() / shuffle_partitions(spark))
+
+
 def windowed_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, ColumnOrName]
 ) -> DataFrame:
@@ -100,7 +110,8 @@ def _sliced_totals(df: DataFrame, by: list[str], order: list[Column], amounts: M
 
     sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
     offsets = windowed_totals(sums, by, [F.col("_slice")], {f"_{name}": f"_{name}" for name in amounts})
-    local = windowed_totals(sliced, [*by, "_slice"], [*order, F.col("_tie")], amounts)
+    one_per_task = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    local = windowed_totals(one_per_task, [*by, "_slice"], [*order, F.col("_tie")], amounts)
     return join_null_safe(local, snapshot(offsets), [*by, "_slice"]).select(
         *df.columns,
         *(

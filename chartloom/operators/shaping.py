@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName, as_column
+from chartloom.session import shuffle_partitions
 
 
 def conform_columns(df: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
@@ -48,4 +49,4 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
 
 def before_growth(df: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` rows that are about to grow. Adaptive execution would merge them by their present size."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return df.repartition(shuffle_partitions(df.sparkSession), *key)

@@ -6,6 +6,7 @@ from chartloom.plans.icu.episodes import (
     episode_build_report,
     episode_sequences,
     episode_sequences_by_horizon,
+    episode_vocabulary,
     hourly_rollup,
     measurement_tokens,
     padded_episode_batches,
@@ -33,6 +34,7 @@ __all__ = [
     "episode_build_report",
     "episode_sequences",
     "episode_sequences_by_horizon",
+    "episode_vocabulary",
     "hourly_rollup",
     "icu_cohort",
     "icu_mortality_model",

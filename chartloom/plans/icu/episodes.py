@@ -82,6 +82,17 @@ def measurement_tokens(
     return tokens.select("source", "row_id", "subject_id", "hour", "token", "token_idx", "mortality_tf")
 
 
+def episode_vocabulary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_h: int = DEFAULT_HOURS
+) -> DataFrame:
+    """List each token with its index, readings and patients, to see how much of the vocabulary is too rare to learn."""
+    build = open_build(spark, data_dir, out_dir, time_h)
+    use = build.tokens.rows.groupBy("token").agg(
+        F.count("*").alias("n_readings"), F.count_distinct("subject_id").alias("n_patients")
+    )
+    return build.vocabulary.rows.join(use, "token")
+
+
 def episode_sequences_by_horizon(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizons: Sequence[int] = STUDY_HORIZONS
 ) -> DataFrame:

@@ -4,8 +4,16 @@ from chartloom.plans.xray.images import (
     count_image_files,
     xray_augmentation,
     xray_compression,
+    xray_denoising,
     xray_features,
     xray_pneumonia_model,
 )
 
-__all__ = ["count_image_files", "xray_augmentation", "xray_compression", "xray_features", "xray_pneumonia_model"]
+__all__ = [
+    "count_image_files",
+    "xray_augmentation",
+    "xray_compression",
+    "xray_denoising",
+    "xray_features",
+    "xray_pneumonia_model",
+]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.numeric import predict_label
 from chartloom.functions.signals import standardize
 from chartloom.functions.vectors import absolute_distance, squared_distance
-from chartloom.models.linear import fit_principal_axes
+from chartloom.models.linear import PrincipalAxes, fit_principal_axes
 from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, add_noise, image_features
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN
 from chartloom.operators.shaping import spread
@@ -72,11 +72,15 @@ def xray_pneumonia_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return scores.withColumn("predicted", predict_label("score"))
 
 
+def _images_and_codec(spark: SparkSession, data_dir: str, size: int) -> tuple[DataFrame, PrincipalAxes]:
+    images = snapshot(_decoded(image_features(_files(spark, data_dir))).select("file_path", "split", "pixels"))
+    return images, fit_principal_axes(in_split(images, TRAIN), "pixels", N_PIXELS, size)
+
+
 def xray_compression(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 16) -> DataFrame:
     """Learn from the training images to store an image as ``size`` numbers, and measure what that loses."""
     workspace = Workspace(spark, out_dir)
-    images = snapshot(_decoded(image_features(_files(spark, data_dir))).select("file_path", "split", "pixels"))
-    codec = fit_principal_axes(in_split(images, TRAIN), "pixels", N_PIXELS, size)
+    images, codec = _images_and_codec(spark, data_dir, size)
     save_network(workspace, "xray_codec", {"mean": codec.mean, "axes": codec.axes})
     errors = {
         "mse": squared_distance("reconstruction", "pixels") / N_PIXELS,
@@ -85,3 +89,20 @@ def xray_compression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     compressed = snapshot(codec.compress(images, "pixels", 0.0, 1.0).withColumns(errors).drop("pixels"))
     workspace.report("xray_compression", compressed.groupBy("split").agg(*(F.avg(name).alias(name) for name in errors)))
     return compressed
+
+
+def xray_denoising(
+    spark: SparkSession, data_dir: str, size: int = 16, noise: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Measure how much added noise the learned compression takes out of each image again.
+
+    ``noisy_mse`` and ``denoised_mse`` are the errors against the clean image before and after.
+    """
+    images, codec = _images_and_codec(spark, data_dir, size)
+    restored = codec.compress(add_noise(images, "file_path", "pixels", "noisy", noise, seed), "noisy", 0.0, 1.0)
+    return restored.select(
+        "file_path",
+        "split",
+        (squared_distance("noisy", "pixels") / N_PIXELS).alias("noisy_mse"),
+        (squared_distance("reconstruction", "pixels") / N_PIXELS).alias("denoised_mse"),
+    )

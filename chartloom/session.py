@@ -58,10 +58,15 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The size above which a group counts as hot and is cut into slices instead of going to one task."""
+    """The number of rows up to which a group is simply left to one task."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the Spark jobs of one use the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

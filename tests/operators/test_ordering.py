@@ -4,6 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.operators import ordering
 from chartloom.operators.ordering import head_entities, number_rows, order_within, running_totals
 from chartloom.session import ROWS_PER_TASK_SETTING
 from chartloom.sources.tables import small_table
@@ -45,10 +46,19 @@ def test_identical_rows_of_a_hot_group_are_numbered_by_several_tasks(many_slices
     copies = many_slices.range(2_000).select(F.lit("hot").alias("group"), F.lit(1).alias("x"))
     numbered = rows_of(order_within(copies, ["group"], ["x"]).withColumn("task", F.spark_partition_id()))
     assert sorted(row["position"] for row in numbered) == list(range(2_000))
-    assert max(map(len, grouped(numbered, "task").values())) < 1_000
+    assert max(map(len, grouped(numbered, "task").values())) < 400
 
 
 def test_head_entities_keeps_whole_entities(spark):
     rows = small_table(spark, [(key,) for key in (3, 1, None, 2, 1, 3)], "key int")
     assert sorted(row["key"] for row in rows_of(head_entities(rows, "key", 2))) == [1, 1, 2]
     assert sorted(row["key"] for row in rows_of(head_entities(rows, "key", 1, tail=True))) == [3, 3]
+
+
+def test_with_too_many_hot_groups_to_list_all_are_sliced(many_slices, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_HOT_GROUPS", 2)
+    rows = many_slices.range(320).withColumn("group", (F.col("id") / 100).cast("int"))
+    numbered = rows_of(order_within(rows, ["group"], ["id"], size="size"))
+    assert sorted((row["id"], row["position"], row["size"]) for row in numbered) == [
+        (n, n % 100, 100 if n < 300 else 20) for n in range(320)
+    ]

@@ -69,6 +69,13 @@ def test_sixteen_numbers_beat_the_mean_image(run):
     assert np.mean((rebuilt - pixels)[~train] ** 2) < np.mean((pixels[train].mean(axis=0) - pixels[~train]) ** 2) / 2
 
 
+@runs(xray.xray_denoising, "sf0.01")
+def test_most_noise_is_removed_from_unseen_images(run):
+    unseen = [row for row in run.rows if row["split"] != "train"]
+    assert np.mean([row["noisy_mse"] for row in unseen]) == approx(0.1**2, rel=0.05)
+    assert np.mean([row["denoised_mse"] for row in unseen]) < 0.1**2 / 2
+
+
 def test_a_folder_is_counted_by_its_first_two_names(spark, tmp_path):
     root = tmp_path / "scans 100%"
     for path in ("train/NORMAL/a b.PNG", "train/NORMAL/notes.txt", "te st/k=1/x.png", "stray.png", "a/b/c/deep.png"):
