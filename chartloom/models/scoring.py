@@ -34,7 +34,7 @@ class SavedModel:
 def score_batches(df: DataFrame, model: SavedModel, inputs: Sequence[str]) -> DataFrame:
     """Replace the columns ``inputs`` by the model's outputs. The weights are broadcast, and loaded once per task."""
     spark = df.sparkSession
-    if filesystem.file_size(spark, model.path) > MAX_WEIGHT_FILE_BYTES:
+    if filesystem.size_of(spark, model.path) > MAX_WEIGHT_FILE_BYTES:
         raise ValueError(f"{model.path} is too large to broadcast; let the loader read it from shared storage instead")
     content = spark.sparkContext.broadcast(filesystem.read_bytes(spark, model.path))
     load, loaded = model.load, []

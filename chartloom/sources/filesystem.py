@@ -35,10 +35,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in store.listStatus(location)]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     store, location = _locate(spark, path)
-    return store.getFileStatus(location).getLen()
+    return store.getContentSummary(location).getLength()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

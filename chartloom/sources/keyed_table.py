@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.sources import filesystem
 from chartloom.sources.tables import small_table
-from chartloom.sources.versions import Version, finished_versions, write_version
+from chartloom.sources.versions import Version, finished_versions, read_version, write_version
 
 _BATCH = "_batch"
 _DELETED = "_deleted"
+_REWRITE_FROM_SHARE = 0.25
 
 
 class KeyedTable:
     """A table with one row per key, stored as numbered batches of changed rows.
 
     An upsert writes only its own rows, and reading takes each key from the latest batch that has it.
-    After ``compact_after`` batches the table is written out whole, which keeps reads short.
+    To keep reads short, the changes are merged into one layer after ``compact_after`` batches. The base
+    below them is rewritten only once they have grown to a quarter of its size.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 20):
@@ -40,38 +44,54 @@ class KeyedTable:
         The latest batch may be given again after a restart. It is then written again, because a stream
         commits its state only if its rows are read, and the two copies read as one.
         """
-        if batch < self.last_batch():
+        layers = self._layers()
+        if layers and batch < layers[0].notes["batch"]:
             raise ValueError(f"{self.folder} already holds batches after {batch}; was the stream's checkpoint lost?")
-        self._write(rows, batch, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True), whole=False)
-        if len(self._live_versions(batch)) > self.compact_after:
-            self._write(self.read(), batch, F.lit(False), whole=True)
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        tagged = rows.select(*columns, F.lit(batch).cast("long").alias(_BATCH), deleted.alias(_DELETED))
+        layers.insert(0, self._write(tagged, batch, below=layers[0] if layers else None))
+        if len(layers) > self.compact_after:
+            self._compact(layers, batch)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default after the latest."""
-        versions = self._live_versions(as_of)
-        if not versions:
-            return small_table(self.spark, [], self.schema)
-        *newer, base = versions
+        layers = self._layers(as_of)
+        return self._merged(layers).drop(_BATCH, _DELETED) if layers else small_table(self.spark, [], self.schema)
+
+    def _merged(self, layers: list[Version]) -> DataFrame:
+        *newer, base = layers
         rows = base.read(self.spark)
         if newer:
             # Only the changes are grouped by key. The base, usually far larger, just loses the keys they replace.
-            changes = self.spark.read.schema(base.schema).parquet(*(version.path for version in newer))
-            values = F.struct(*(name for name in changes.columns if name not in self.keys))
-            latest = changes.groupBy(self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
+            changes = self._stacked(newer)
             untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-            rows = untouched.unionByName(latest.select(*self.keys, "latest.*"))
-        return rows.where(~F.col(_DELETED)).select(self.schema.fieldNames())
+            rows = untouched.unionByName(self._latest_per_key(changes))
+        return rows.where(~F.col(_DELETED))
 
-    def _write(self, rows: DataFrame, batch: int, deleted: Column, whole: bool) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        tagged = rows.select(*columns, F.lit(batch).cast("long").alias(_BATCH), deleted.alias(_DELETED))
-        write_version(tagged, self.folder, notes={"batch": batch, "whole": whole})
-
-    def _live_versions(self, as_of: int | None) -> list[Version]:
-        live = []
-        for version in finished_versions(self.spark, self.folder):
-            if as_of is None or version.notes["batch"] <= as_of:
-                live.append(version)
-                if version.notes["whole"]:
-                    break
-        return live
+    def _stacked(self, layers: list[Version]) -> DataFrame:
+        return self.spark.read.schema(layers[0].schema).parquet(*(layer.path for layer in layers))
+
+    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.keys))
+        latest = changes.groupBy(self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
+        return latest.select(*self.keys, "latest.*").select(changes.columns)
+
+    def _compact(self, layers: list[Version], batch: int) -> None:
+        *changed_bytes, base_bytes = (filesystem.size_of(self.spark, layer.path) for layer in layers)
+        if sum(changed_bytes) < _REWRITE_FROM_SHARE * base_bytes:
+            self._write(self._latest_per_key(self._stacked(layers[:-1])), batch, below=layers[-1])
+        else:
+            self._write(self._merged(layers), batch, below=None)
+
+    def _write(self, tagged: DataFrame, batch: int, below: Version | None) -> Version:
+        notes = {"batch": batch, "below": below.path.rpartition("/")[2] if below else None}
+        return write_version(tagged, self.folder, notes=notes)
+
+    def _layers(self, as_of: int | None = None) -> list[Version]:
+        """The versions that make up the table, from the newest changes down to the base."""
+        versions = finished_versions(self.spark, self.folder)
+        layers = list(islice((each for each in versions if as_of is None or each.notes["batch"] <= as_of), 1))
+        while layers and layers[-1].notes["below"]:
+            layers.append(read_version(self.spark, f"{self.folder}/{layers[-1].notes['below']}"))
+        return layers

@@ -75,5 +75,10 @@ def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     for number in _version_numbers(spark, folder):
         path = _version_path(folder, number)
         if filesystem.exists(spark, f"{path}/{MANIFEST}"):
-            manifest = json.loads(filesystem.read_bytes(spark, f"{path}/{MANIFEST}"))
-            yield Version(path, StructType.fromJson(manifest["schema"]), manifest["counts"], manifest["notes"])
+            yield read_version(spark, path)
+
+
+def read_version(spark: SparkSession, path: str) -> Version:
+    """The finished version at ``path``."""
+    manifest = json.loads(filesystem.read_bytes(spark, f"{path}/{MANIFEST}"))
+    return Version(path, StructType.fromJson(manifest["schema"]), manifest["counts"], manifest["notes"])

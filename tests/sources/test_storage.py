@@ -47,3 +47,13 @@ def test_keyed_table_upserts_deletes_and_takes_replays(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
     with pytest.raises(ValueError, match="already holds"):
         table.upsert(small_table(spark, [(9, "stale")], PAIRS), 0)
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.upsert(spark.range(20_000).select("id", F.md5(F.col("id").cast("string"))).toDF("key", "value"), 0)
+    for number, rows in enumerate([[(0, "gone"), (1, "a")], [(1, "b")], [(2, "c")]], start=1):
+        table.upsert(small_table(spark, rows, PAIRS), number, delete_where=F.col("value") == "gone")
+    rows = table.read()
+    assert rows.count() == 19_999 and dict(rows.where("key < 3").collect()) == {1: "b", 2: "c"}
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"v0001", "v0006"}
