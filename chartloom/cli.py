@@ -58,9 +58,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the command line, on the library's own jobs unless others are given."""
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)
     if request.command == "list":

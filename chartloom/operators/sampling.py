@@ -6,12 +6,12 @@ Every draw is a hash of the seed and a key, so it is the same in any row order a
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import class_margin, int_div
@@ -62,6 +62,14 @@ def assign_batches(df: DataFrame, key: str, size: int, seed: int | None = None)
     return number_rows(df, order, "batch_no").rows.withColumn("batch_no", int_div("batch_no", size))
 
 
+def bounded_sample(df: DataFrame, key: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``n`` rows at random, in shuffled order. ``key`` identifies a row."""
+    draw = random_uniform(seed, *key)
+    # Thinning out first, with a wide margin, keeps every task from passing on n rows of its own.
+    share = (n + 6 * math.sqrt(n) + 10) / max(df.count(), 1)
+    return df.where(draw < share).orderBy(draw, *key).limit(n)
+
+
 class _ClassRange(NamedTuple):
     label: Any
     start: int

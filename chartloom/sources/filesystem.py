@@ -6,6 +6,8 @@ They go through Hadoop's ``FileSystem``, so they work on every store the cluster
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,15 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     store.mkdirs(location)
     store.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` that is removed again when the block ends."""
+    path = f"{parent}/passing-{uuid.uuid4().hex}"
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+    try:
+        yield path
+    finally:
+        store.delete(location, True)

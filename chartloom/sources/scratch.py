@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.sources import filesystem
 
+Snapshot = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
@@ -24,13 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's scratch folder."""
+def _scratch_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _scratch_folders:
         _scratch_folders[key] = filesystem.make_session_folder(spark, parent)
-    return f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
+    return _scratch_folders[key]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's scratch folder."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def snapshot(df: DataFrame) -> DataFrame:
@@ -39,6 +49,35 @@ def snapshot(df: DataFrame) -> DataFrame:
     Besides cutting lineage, this lets the planner see the real size: a small snapshot is broadcast, and
     a large one joins through a plain shuffle, in which adaptive execution can split hot keys.
     """
-    path = scratch_path(df.sparkSession)
+    return _store(df, scratch_path(df.sparkSession))
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_snapshots(spark: SparkSession) -> Iterator[Snapshot]:
+    """Gives a function like ``snapshot`` whose tables are removed when the block ends.
+
+    Whatever is needed afterwards must be stored elsewhere before that.
+    """
+    with filesystem.passing_folder(spark, _scratch_folder(spark)) as folder:
+        yield lambda df: _store(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go as soon as it ends, unless the session says otherwise.
+
+    A chain of stored steps then needs the disk of its largest step rather than of all of them.
+    """
+    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -32,7 +32,8 @@ class Version:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, with the columns in the order they were written."""
-        return spark.read.schema(self.schema).parquet(self.path).select(self.schema.fieldNames())
+        quoted = [f"`{name.replace('`', '``')}`" for name in self.schema.fieldNames()]
+        return spark.read.schema(self.schema).parquet(self.path).select(quoted)
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:

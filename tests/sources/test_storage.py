@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from chartloom.sources import filesystem
 from chartloom.sources.keyed_table import KeyedTable
-from chartloom.sources.scratch import shared_folder, snapshot
+from chartloom.sources.scratch import passing_snapshots, shared_folder, snapshot
 from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
 from tests.support import assert_same_rows
@@ -17,6 +17,13 @@ def test_snapshots_lie_in_the_shared_folder(spark):
     assert files and all(filesystem.qualified(spark, file).startswith(shared) for file in files)
 
 
+def test_passing_snapshots_are_gone_after_their_block(spark):
+    with passing_snapshots(spark) as store:
+        passing = store(spark.range(3))
+        files, kept = passing.inputFiles(), snapshot(passing)
+    assert files and not any(filesystem.exists(spark, file) for file in files) and kept.count() == 3
+
+
 def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.write("numbers", spark.range(3))

@@ -69,7 +69,10 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, *rows: tuple)
 
 def data_folder(scale: str) -> str:
     """One of the shared data folders, such as ``sf0.01``."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{root}/{scale}"
 
 
 def write_table(folder: Path, table: str, rows: Sequence[Mapping], part: str | None = None) -> None:
