@@ -109,7 +109,9 @@ def _runs_that_may_repeat(texts: DataFrame, length: int) -> DataFrame:
                 found = {"run": runs, "anchor": anchors, "repeats": counts[kind] > 1, "seen_before": seen_before}
                 yield pa.record_batch({name: batch[name][rows].take(row) for name in IDENTITY} | found)
 
-    runs = texts.mapInArrow(anchor, f"{_RUNS}, anchor bigint, repeats boolean, seen_before boolean")
+    # Where a run goes depends on the rows before it. In a fixed order, a task that runs again routes them alike.
+    in_order = texts.sortWithinPartitions(IDENTITY)
+    runs = in_order.mapInArrow(anchor, f"{_RUNS}, anchor bigint, repeats boolean, seen_before boolean")
     scattered = F.when(F.col("seen_before"), F.xxhash64(*IDENTITY, "run")).otherwise(F.col("anchor"))
     meeting = runs.select(*IDENTITY, "run", "repeats", scattered.alias("anchor"))
     counted = meeting.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
