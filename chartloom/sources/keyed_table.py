@@ -1,97 +1,108 @@
-"""Upserts into plain Parquet, for jobs that keep a table current."""
+"""Upserts into partitioned Parquet, for jobs that keep a table current."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import islice
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartloom.sources import filesystem
+from chartloom.sources.scratch import passing_snapshots
 from chartloom.sources.tables import small_table
-from chartloom.sources.versions import Version, finished_versions, read_version, write_version
+from chartloom.sources.versions import Version, finished_versions, write_version
 
-_BATCH = "_batch"
+BUCKET_BYTES = 2**25
+
+_BUCKET = "_bucket"
 _DELETED = "_deleted"
-_REWRITE_FROM_SHARE = 0.25
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered batches of changed rows.
+    """A table with one row per key, partitioned into buckets by a hash of the first of its ``keys``.
 
-    An upsert writes only its own rows, and reading takes each key from the latest batch that has it.
-    To keep reads short, the changes are merged into one layer after ``compact_after`` batches. The base
-    below them is rewritten only once they have grown to a quarter of its size.
+    An upsert reads and writes only the buckets that its rows fall in. They go to a new version, whose manifest
+    says where the others lie, so a batch appears whole or not at all. An upsert that touches most buckets anyway
+    makes more of them if they have outgrown ``bucket_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 20):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], bucket_bytes: int = BUCKET_BYTES
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.bucket_bytes = bucket_bytes
 
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1 for a table that was never written."""
-        latest = next(finished_versions(self.spark, self.folder), None)
+        latest = self._version()
         return -1 if latest is None else latest.notes["batch"]
 
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table after batch ``as_of``, by default the latest; with ``near``, only the buckets of those rows."""
+        version = self._version(as_of)
+        paths = self._bucket_paths(version)
+        wanted = self._buckets_of(near, version) if paths and near is not None else paths
+        return self._scan(paths[bucket] for bucket in wanted if bucket in paths)
+
     def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, and delete the keys of those that meet ``delete_where``.
 
-        The latest batch may be given again after a restart. It is then written again, because a stream
-        commits its state only if its rows are read, and the two copies read as one.
+        The latest batch may be given again after a restart, which changes nothing.
         """
-        layers = self._layers()
-        if layers and batch < layers[0].notes["batch"]:
+        latest = self._version()
+        if latest and batch < latest.notes["batch"]:
             raise ValueError(f"{self.folder} already holds batches after {batch}; was the stream's checkpoint lost?")
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        tagged = rows.select(*columns, F.lit(batch).cast("long").alias(_BATCH), deleted.alias(_DELETED))
-        layers.insert(0, self._write(tagged, batch, below=layers[0] if layers else None))
-        if len(layers) > self.compact_after:
-            self._compact(layers, batch)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after batch ``as_of``, by default after the latest."""
-        layers = self._layers(as_of)
-        return self._merged(layers).drop(_BATCH, _DELETED) if layers else small_table(self.spark, [], self.schema)
-
-    def _merged(self, layers: list[Version]) -> DataFrame:
-        *newer, base = layers
-        rows = base.read(self.spark)
-        if newer:
-            # Only the changes are grouped by key. The base, usually far larger, just loses the keys they replace.
-            changes = self._stacked(newer)
-            untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-            rows = untouched.unionByName(self._latest_per_key(changes))
-        return rows.where(~F.col(_DELETED))
-
-    def _stacked(self, layers: list[Version]) -> DataFrame:
-        return self.spark.read.schema(layers[0].schema).parquet(*(layer.path for layer in layers))
-
-    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in changes.columns if name not in self.keys))
-        latest = changes.groupBy(self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
-        return latest.select(*self.keys, "latest.*").select(changes.columns)
-
-    def _compact(self, layers: list[Version], batch: int) -> None:
-        *changed_bytes, base_bytes = (filesystem.size_of(self.spark, layer.path) for layer in layers)
-        if sum(changed_bytes) < _REWRITE_FROM_SHARE * base_bytes:
-            self._write(self._latest_per_key(self._stacked(layers[:-1])), batch, below=layers[-1])
-        else:
-            self._write(self._merged(layers), batch, below=None)
-
-    def _write(self, tagged: DataFrame, batch: int, below: Version | None) -> Version:
-        notes = {"batch": batch, "below": below.path.rpartition("/")[2] if below else None}
-        return write_version(tagged, self.folder, notes=notes)
-
-    def _layers(self, as_of: int | None = None) -> list[Version]:
-        """The versions that make up the table, from the newest changes down to the base."""
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        changes = rows.select(*columns, deleted.alias(_DELETED))
+        if latest is None:
+            self._write(changes, batch, self.spark.sparkContext.defaultParallelism, elsewhere={})
+            return
+
+        with passing_snapshots(self.spark) as store:
+            changes, paths, n_buckets = store(changes), self._bucket_paths(latest), latest.notes["n_buckets"]
+            touched = self._buckets_of(changes, latest)
+            if 2 * len(touched) > n_buckets and (needed := self._buckets_needed(paths.values())) > n_buckets:
+                touched, n_buckets = set(paths), 2 * needed
+            before = self._scan(paths.pop(bucket) for bucket in touched if bucket in paths)
+            kept = before.join(changes, [before[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+            self._write(changes.unionByName(kept.withColumn(_DELETED, F.lit(False))), batch, n_buckets, paths)
+
+    def _write(self, rows: DataFrame, batch: int, n_buckets: int, elsewhere: dict[str, str]) -> None:
+        live = rows.where(~F.col(_DELETED)).drop(_DELETED).withColumn(_BUCKET, self._bucket(n_buckets))
+        notes = {"batch": batch, "n_buckets": n_buckets, "elsewhere": elsewhere}
+        write_version(live.hint("rebalance", _BUCKET), self.folder, partition_by=_BUCKET, notes=notes)
+
+    def _version(self, as_of: int | None = None) -> Version | None:
         versions = finished_versions(self.spark, self.folder)
-        layers = list(islice((each for each in versions if as_of is None or each.notes["batch"] <= as_of), 1))
-        while layers and layers[-1].notes["below"]:
-            layers.append(read_version(self.spark, f"{self.folder}/{layers[-1].notes['below']}"))
-        return layers
+        return next((each for each in versions if as_of is None or each.notes["batch"] <= as_of), None)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, version: Version) -> set[str]:
+        numbers = rows.select(self._bucket(version.notes["n_buckets"])).distinct().collect()
+        return {f"{_BUCKET}={number}" for [number] in numbers}
+
+    def _bucket_paths(self, version: Version | None) -> dict[str, str]:
+        """Where, within the table's folder, each bucket with rows lies."""
+        if version is None:
+            return {}
+        own = (name for name in filesystem.list_names(self.spark, version.path) if name.startswith(_BUCKET))
+        return version.notes["elsewhere"] | {name: f"{version.path.rpartition('/')[2]}/{name}" for name in own}
+
+    def _buckets_needed(self, paths: Iterable[str]) -> int:
+        size = sum(filesystem.size_of(self.spark, f"{self.folder}/{path}") for path in paths)
+        return math.ceil(size / self.bucket_bytes)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}/{path}" for path in paths]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ Snapshot = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
+_stand_in: ContextVar[Snapshot | None] = ContextVar("snapshot", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +51,8 @@ def snapshot(df: DataFrame) -> DataFrame:
     Besides cutting lineage, this lets the planner see the real size: a small snapshot is broadcast, and
     a large one joins through a plain shuffle, in which adaptive execution can split hot keys.
     """
-    return _store(df, scratch_path(df.sparkSession))
+    stand_in = _stand_in.get()
+    return stand_in(df) if stand_in else _store(df, scratch_path(df.sparkSession))
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -67,6 +70,17 @@ def passing_snapshots(spark: SparkSession) -> Iterator[Snapshot]:
         yield lambda df: _store(df, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def freeing_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Every ``snapshot`` that this thread takes within the block is removed when the block ends."""
+    with passing_snapshots(spark) as store:
+        before = _stand_in.set(store)
+        try:
+            yield
+        finally:
+            _stand_in.reset(before)
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, a query's shuffle files go as soon as it ends, unless the session says otherwise.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.sources import filesystem
-from chartloom.sources.scratch import shared_folder
+from chartloom.sources.scratch import freeing_snapshots, shared_folder
 from chartloom.sources.versions import Version, finished_versions, next_version_path, write_version
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,7 @@ class Workspace:
         """Store ``build()`` with its schema, its row count and any further ``counts``.
 
         Nothing is built if the table was already stored with the same ``settings`` from the same ``after`` stages.
+        The snapshots that ``build`` takes are removed as soon as its table is stored.
         """
         inputs = {stage.name: stage.version.path.removeprefix(self.root) for stage in after}
         origin = json.loads(json.dumps({"settings": settings or {}, "after": inputs}, default=str))
@@ -93,7 +94,8 @@ class Workspace:
         if version is not None and version.notes == origin:
             return self._stage(name, version, reused=True)
         counts = {"rows": F.count("*"), **(counts or {})}
-        version = write_version(build(), f"{self.root}/{name}", partition_by, counts, origin)
+        with freeing_snapshots(self.spark):
+            version = write_version(build(), f"{self.root}/{name}", partition_by, counts, origin)
         return self._stage(name, version, reused=False)
 
     def write_file(self, name: str, file_name: str, content: bytes) -> str:

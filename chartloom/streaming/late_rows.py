@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.cohort import orphan_rows, restrict_to_cohort
-from chartloom.operators.joins import as_lookup
 from chartloom.operators.measurements import hours_since_first, observation_window
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.plans.icu.build import DEFAULT_HOURS
 from chartloom.sources.keyed_table import KeyedTable
-from chartloom.sources.scratch import snapshot
+from chartloom.sources.scratch import freeing_snapshots, snapshot
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
 
@@ -26,7 +25,7 @@ class StoredWindow:
     """One row per patient and hour since their first chart, kept equal to a build from all rows delivered so far.
 
     A late row can only move a patient's start earlier, so readings that have left the window never come
-    back. Those inside it are stored too, and a delivery recomputes only the patients it mentions.
+    back. Those inside it are stored too, and a delivery reads only the buckets of the patients it mentions.
     """
 
     def __init__(self, workspace: Workspace, time_h: int = DEFAULT_HOURS):
@@ -40,15 +39,18 @@ class StoredWindow:
 
         Rows are known by their unique ``row_id``, so repeating a delivery or an interrupted merge adds nothing.
         """
-        arrived = drop_incomplete(delivery, ["charttime"]).select(self.readings.schema.fieldNames())
-        patients = as_lookup(arrived.select("subject_id").distinct())
-        known = snapshot(restrict_to_cohort(self.readings.read(), patients, ["subject_id"]))
+        with freeing_snapshots(delivery.sparkSession):
+            return self._merge(drop_incomplete(delivery, ["charttime"]).select(self.readings.schema.fieldNames()))
+
+    def _merge(self, arrived: DataFrame) -> int:
+        patients = snapshot(arrived.select("subject_id").distinct())
+        known = restrict_to_cohort(self.readings.read(near=patients), patients, ["subject_id"])
         fresh = orphan_rows(arrived, known, ["row_id"]).withColumn("stored", F.lit(False))
         timed = hours_since_first(fresh.unionByName(known.withColumn("stored", F.lit(True))))
 
         rebuilt = observation_window(timed, self.time_h).groupBy(HOUR_KEYS)
         after = rebuilt.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("itemid")).alias("itemids"))
-        changes = _compare(restrict_to_cohort(self.hours.read(), patients, ["subject_id"]), after)
+        changes = _compare(restrict_to_cohort(self.hours.read(near=patients), patients, ["subject_id"]), after)
 
         outside = F.col("hour") > self.time_h
         entering_or_leaving = timed.where(F.col("stored") == outside)

@@ -13,6 +13,7 @@ from chartloom.operators.sequences import hourly_sequences
 from chartloom.operators.shaping import conform_columns, drop_incomplete, union_events
 from chartloom.plans.icu.build import DEFAULT_HOURS
 from chartloom.sources.keyed_table import KeyedTable
+from chartloom.sources.scratch import passing_snapshots
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
 from chartloom.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
@@ -32,21 +33,20 @@ def stream_hourly_rollup(
 ) -> DataFrame:
     """Keep ``hourly_readings`` current: per patient, item and clock hour, the count, the maximum and the last text.
 
-    Any hour may still change, so the stored table serves as the state. A batch is added to the table as
-    it was before that batch, which makes a replay give the same rows.
+    Any hour may still change, so the stored table serves as the state. A batch is added to its own patients'
+    buckets of the table as it was before that batch, which makes a replay give the same rows.
     """
     workspace = Workspace(spark, out_dir)
     table = KeyedTable(spark, f"{workspace.root}/hourly_readings", ROLLUP_SCHEMA, ROLLUP_KEYS)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        recent = table.read(as_of=batch_id - 1).where(F.col("hour_start") >= batch.agg(F.min("hour_start")).scalar())
-        hours = batch.unionByName(restrict_to_cohort(recent, batch.select(ROLLUP_KEYS).distinct(), ROLLUP_KEYS))
-        merged = hours.groupBy(ROLLUP_KEYS).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("max_valuenum").alias("max_valuenum"),
-            F.max(F.struct("last_charttime", "last_row_id", "last_value")).alias("last"),
-        )
-        table.upsert(merged.select("*", "last.*"), batch_id)
+        with passing_snapshots(spark) as store:
+            hours = _merge_hours(batch)
+            if batch_id:
+                hours = store(hours)
+                earlier = restrict_to_cohort(table.read(as_of=batch_id - 1, near=hours), hours, ROLLUP_KEYS)
+                hours = _merge_hours(hours.unionByName(earlier))
+            table.upsert(hours, batch_id)
 
     single_readings = conform_columns(
         drop_incomplete(stream_table(spark, data_dir, "chartevents", files_per_batch), ["charttime"]),
@@ -65,6 +65,15 @@ def stream_hourly_rollup(
     return table.read().drop("last_charttime", "last_row_id")
 
 
+def _merge_hours(hours: DataFrame) -> DataFrame:
+    merged = hours.groupBy(ROLLUP_KEYS).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max("max_valuenum").alias("max_valuenum"),
+        F.max(F.struct("last_charttime", "last_row_id", "last_value")).alias("last"),
+    )
+    return merged.select("*", "last.*").drop("last")
+
+
 def stream_lab_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -104,10 +113,11 @@ def stream_stay_sequences(
         in_stay = F.col("charttime").between(F.col("intime"), F.coalesce("outtime", "charttime"))
         timed = batch.join(stays, STAY_KEYS).where(in_stay).withColumn("hour", hour_bucket("charttime", "intime"))
         entries = observation_window(timed, time_h).select(*STAY_KEYS, "hour", "itemid", "charttime")
-        entries = entries.withColumnRenamed("charttime", "last_charttime")
-        earlier = _stay_entries(restrict_to_cohort(table.read(), batch.select(STAY_KEYS).distinct(), STAY_KEYS))
-        merged = hourly_sequences(entries.unionByName(earlier), STAY_KEYS, "itemid", "itemids", ["last_charttime"])
-        table.upsert(merged, batch_id)
+        with passing_snapshots(spark) as store:
+            entries = store(entries.withColumnRenamed("charttime", "last_charttime"))
+            stored = restrict_to_cohort(table.read(near=entries), entries.select(STAY_KEYS).distinct(), STAY_KEYS)
+            together = entries.unionByName(_stay_entries(stored))
+            table.upsert(hourly_sequences(together, STAY_KEYS, "itemid", "itemids", ["last_charttime"]), batch_id)
 
     charts = stream_table(spark, data_dir, "chartevents", files_per_batch).select(*STAY_KEYS, "itemid", "charttime")
     usable = drop_incomplete(charts, ["icustay_id", "charttime"])

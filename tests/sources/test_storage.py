@@ -24,6 +24,17 @@ def test_passing_snapshots_are_gone_after_their_block(spark):
     assert files and not any(filesystem.exists(spark, file) for file in files) and kept.count() == 3
 
 
+def test_a_stage_frees_its_snapshots_once_it_is_stored(spark, tmp_path):
+    def build():
+        step = snapshot(spark.range(3))
+        files.extend(step.inputFiles())
+        return step
+
+    files = []
+    assert Workspace(spark, str(tmp_path)).materialize("numbers", build).rows.count() == 3
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
 def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.write("numbers", spark.range(3))
@@ -37,7 +48,7 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
 
 
 def test_keyed_table_upserts_deletes_and_takes_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     batches = [[(1, "a"), (2, "b"), (None, "n")], [(2, None), (3, "c")], [(1, "gone")], [(1, "back"), (3, "gone")]]
     states = [
         {1: "a", 2: "b", None: "n"},
@@ -51,16 +62,17 @@ def test_keyed_table_upserts_deletes_and_takes_replays(spark, tmp_path):
             table.upsert(small_table(spark, rows, PAIRS), number, delete_where=F.col("value") == "gone")
             assert_same_rows(table.read(), small_table(spark, list(state.items()), PAIRS))
     assert dict(table.read(as_of=1).collect()) == states[1]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
     with pytest.raises(ValueError, match="already holds"):
         table.upsert(small_table(spark, [(9, "stale")], PAIRS), 0)
 
 
-def test_small_changes_are_compacted_without_rewriting_a_large_base(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
-    table.upsert(spark.range(20_000).select("id", F.md5(F.col("id").cast("string"))).toDF("key", "value"), 0)
-    for number, rows in enumerate([[(0, "gone"), (1, "a")], [(1, "b")], [(2, "c")]], start=1):
-        table.upsert(small_table(spark, rows, PAIRS), number, delete_where=F.col("value") == "gone")
+def test_a_growing_table_gets_more_buckets_and_a_small_batch_touches_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket_bytes=20_000)
+    for number in (0, 1):
+        table.upsert(spark.range(number, 20_000, 2).selectExpr("id AS key", "md5(string(id)) AS value"), number)
+    files, change = set(table.read().inputFiles()), small_table(spark, [(1, "new")], PAIRS)
+    assert len(files) > 30 and len(table.read(near=change).inputFiles()) == 1
+    table.upsert(change, 2)
     rows = table.read()
-    assert rows.count() == 19_999 and dict(rows.where("key < 3").collect()) == {1: "b", 2: "c"}
-    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"v0001", "v0006"}
+    assert len(set(rows.inputFiles()) - files) == 1
+    assert rows.count() == 20_000 and rows.where("key = 1").collect() == [(1, "new")]

@@ -1,5 +1,8 @@
 from datetime import datetime, timedelta
 
+from pyspark import SparkContext
+
+from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
 from chartloom.streaming.late_rows import READING_SCHEMA, StoredWindow
@@ -26,3 +29,22 @@ def test_a_late_early_row_shifts_hours_and_a_repeat_changes_nothing(spark, tmp_p
     window.merge(late)
     assert [change for _, change in changes(second).values()] == ["unchanged"] * 3
     assert sorted(row["row_id"] for row in window.readings.read().collect()) == [1, 4, 5]
+
+
+def test_one_patients_late_row_reads_only_that_patients_buckets(spark, tmp_path, monkeypatch):
+    def watched_scan(table, paths):
+        rows = scan(table, paths)
+        read.update(rows.inputFiles())
+        return rows
+
+    window, read, scan = StoredWindow(Workspace(spark, str(tmp_path))), set(), KeyedTable._scan
+    columns = "id AS row_id", "id % 5000 AS subject_id", "7L AS itemid", "timestamp_ntz '2201-01-05' AS charttime"
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 16)
+    first = window.merge(spark.range(50_000).selectExpr(*columns))
+    assert len(window.hours.read().inputFiles()) == len(window.readings.read().inputFiles()) == 16
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_scan", watched_scan)
+        window.merge(small_table(spark, [(-1, 3, 8, datetime(2201, 1, 4, 22))], READING_SCHEMA))
+    assert len(read) == 2
+    changed = window.changes_since(first).where("change != 'unchanged'")
+    assert sorted(changed.collect()) == [(3, 0, 1, [8], "updated"), (3, 2, 10, [7], "inserted")]
