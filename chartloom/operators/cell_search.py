@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from chartloom.functions.randomness import random_bits
 from chartloom.operators.batches import ROWS_PER_STEP, Columns, map_batches, slices, sum_over_partitions, to_batch
 from chartloom.operators.neighbours import CANDIDATES_PER_STEP, best_matches, most_similar, unit_rows
+from chartloom.operators.sampling import bounded_sample
 from chartloom.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ MEMBERS_PER_BLOCK = 4 * CANDIDATES_PER_STEP
 VISITORS_PER_BLOCK = 2**15
 
 _KMEANS_PASSES = 4
+_COSINES_PER_STEP = 2**21
 _CALIBRATION_QUERIES = 512
 
 
@@ -63,7 +65,12 @@ def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: flo
 
 
 def _sample(members: DataFrame, n: int, seed: int) -> DataFrame:
-    return members.select("id", "vector").orderBy(random_bits(seed, "id")).limit(n)
+    return bounded_sample(members.select("id", "vector"), ["id"], n, seed)
+
+
+def _rows_per_step(n_cells: int) -> int:
+    """As many rows as keep their matrix of cosines with all centres small."""
+    return max(1, min(ROWS_PER_STEP, _COSINES_PER_STEP // n_cells))
 
 
 def _fit_centres(members: DataFrame, n_members: int, min_size: int, seed: int) -> np.ndarray:
@@ -85,7 +92,7 @@ def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, n
 
     def totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         result = np.zeros(shape)
-        for batch in slices(batches, ROWS_PER_STEP):
+        for batch in slices(batches, _rows_per_step(shape[0])):
             units = unit_rows(batch["vector"])
             np.add.at(result, (units @ shared.value.T).argmax(axis=1), np.column_stack([units, np.ones(len(units))]))
         return result
@@ -122,7 +129,7 @@ def _with_nearest_cells(df: DataFrame, centres: np.ndarray, n: int) -> DataFrame
     def locate(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield {"cells": (-unit_rows(batch["vector"]) @ shared.value.T).argpartition([0, n - 1], axis=1)[:, :n]}
 
-    return map_batches(df, [], locate, "cells array<int>")
+    return map_batches(df, [], locate, "cells array<int>", _rows_per_step(len(centres)))
 
 
 def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFrame:

@@ -5,21 +5,21 @@ Vector tables have an integer ``id`` and a non-zero ``vector``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.batches import slices, to_matrix
-from chartloom.operators.ordering import number_rows
-from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
 
 MAX_BROADCAST_QUERIES = 4_096
 CANDIDATES_PER_STEP = 2_048
+CANDIDATES_PER_BLOCK = 2**16
 
 _MATCH_SCHEMA = "query_id bigint, neighbor_id bigint, cosine double"
 _COSINE_STEPS = 2**40
@@ -51,40 +51,56 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k
 def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query, the ``k`` other vectors with the highest cosine: ``query_id, rank, neighbor_id, cosine``.
 
-    The queries are broadcast and each task passes on only its own best ``k`` per query. More queries than
-    may be broadcast at once are taken in blocks, each with one scan of the vectors.
+    The queries are broadcast and each task passes on only its own best ``k`` per query. If there are more than
+    may be broadcast, both tables are cut into blocks of bounded size, and a task compares one block of each.
     """
-    block = queries.select("id", "vector").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if block.num_rows <= MAX_BROADCAST_QUERIES:
-        return _search(vectors, block, k)
-    numbered, total = number_rows(queries.select("id", "vector"), ["id"])
-    blocks = (
-        numbered.where(F.col("position").between(start, start + MAX_BROADCAST_QUERIES - 1)).toArrow()
-        for start in range(0, total, MAX_BROADCAST_QUERIES)
+    vectors, queries = vectors.select("id", "vector"), queries.select("id", "vector")
+    few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+    if few.num_rows > MAX_BROADCAST_QUERIES:
+        return _ranked(_search_in_blocks(vectors, snapshot(queries), k + 1), k)
+    if few.num_rows == 0:
+        return _ranked(small_table(vectors.sparkSession, [], _MATCH_SCHEMA), k)
+    shared = vectors.sparkSession.sparkContext.broadcast(few)
+
+    def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _best_of(shared.value, batches, k + 1)
+
+    return _ranked(vectors.mapInArrow(local_best, _MATCH_SCHEMA), k)
+
+
+def _best_of(queries: pa.Table, candidates: Iterable[pa.RecordBatch], keep: int) -> pa.RecordBatch:
+    query_ids = queries["id"].to_numpy()
+    ids, cosines = np.empty((len(query_ids), 0), np.int64), np.empty((len(query_ids), 0))
+    for batch in slices(candidates if len(query_ids) else (), CANDIDATES_PER_STEP):
+        found = best_matches(unit_rows(queries["vector"]), unit_rows(batch["vector"]), batch["id"].to_numpy(), keep)
+        ids, cosines = np.hstack([ids, found[0]]), np.hstack([cosines, found[1]])
+        order = np.lexsort((ids, -cosines))[:, :keep]
+        ids, cosines = np.take_along_axis(ids, order, 1), np.take_along_axis(cosines, order, 1)
+    return pa.record_batch(
+        {"query_id": np.repeat(query_ids, ids.shape[1]), "neighbor_id": ids.ravel(), "cosine": cosines.ravel()}
     )
-    return union_all(snapshot(_search(vectors, block, k)) for block in blocks)
 
 
-def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    spark = vectors.sparkSession
-    if queries.num_rows == 0:
-        return _ranked(small_table(spark, [], _MATCH_SCHEMA), k)
-    shared = spark.sparkContext.broadcast((queries["id"].to_numpy(), unit_rows(queries["vector"])))
-    keep = k + 1
+def _search_in_blocks(vectors: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
+    n_query_blocks = math.ceil(queries.count() / MAX_BROADCAST_QUERIES)
+    n_vector_blocks = max(1, math.ceil(vectors.count() / CANDIDATES_PER_BLOCK))
 
-    def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, directions = shared.value
-        ids, cosines = np.empty((len(query_ids), 0), np.int64), np.empty((len(query_ids), 0))
-        for batch in slices(batches, CANDIDATES_PER_STEP):
-            new_ids, new_cosines = best_matches(directions, unit_rows(batch["vector"]), batch["id"].to_numpy(), keep)
-            ids, cosines = np.hstack([ids, new_ids]), np.hstack([cosines, new_cosines])
-            order = np.lexsort((ids, -cosines))[:, :keep]
-            ids, cosines = np.take_along_axis(ids, order, 1), np.take_along_axis(cosines, order, 1)
-        yield pa.record_batch(
-            {"query_id": np.repeat(query_ids, ids.shape[1]), "neighbor_id": ids.ravel(), "cosine": cosines.ravel()}
-        )
-
-    return _ranked(vectors.select("id", "vector").mapInArrow(local_best, _MATCH_SCHEMA), k)
+    def one_of(n: int) -> Column:
+        return F.pmod(F.hash("id"), F.lit(n))
+
+    def each_of(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def tiles(rows: DataFrame, query_block: Column, vector_block: Column):
+        placed = rows.select(query_block, vector_block, "id", "vector")
+        return placed.toDF("query_block", "vector_block", "id", "vector").groupBy("query_block", "vector_block")
+
+    def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_best_of(asking, block.to_batches(), keep)])
+
+    asked = tiles(queries, one_of(n_query_blocks), each_of(n_vector_blocks))
+    searched = tiles(vectors, each_of(n_query_blocks), one_of(n_vector_blocks))
+    return asked.cogroup(searched).applyInArrow(compare, _MATCH_SCHEMA)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import class_margin, int_div
 from chartloom.functions.randomness import random_bits, random_uniform
+from chartloom.operators.joins import join_null_safe
 from chartloom.operators.ordering import number_rows
 from chartloom.sources.scratch import snapshot
 
@@ -33,33 +34,53 @@ def split_rows(
     """Add ``split``. Each split gets ``floor(n * ratio)`` rows at random, and the last one the rest.
 
     ``key`` identifies a row. ``position`` names an extra column that numbers each split in shuffled order.
+    Only the keys are sorted. ``df`` is read more than once, so hand in a stored table.
     """
-    if any(ratio < 0 for ratio in ratios.values()) or not math.isclose(sum(ratios.values()), 1.0):
-        raise ValueError(f"ratios must be non-negative and sum to 1, got {dict(ratios)}")
-    shuffled, total = number_rows(df, [random_bits(seed, key), key], "_rank")
-    sizes = [math.floor(total * Fraction(ratio).limit_denominator()) for ratio in ratios.values()]
-    last_first = list(zip(ratios, accumulate(sizes, initial=0)))[::-1]
-    rank = F.col("_rank")
-    columns = {"split": F.coalesce(*(F.when(rank >= start, name) for name, start in last_first))}
-    if position:
-        columns[position] = F.coalesce(*(F.when(rank >= start, rank - start) for _, start in last_first))
-    return shuffled.withColumns(columns).drop("_rank")
+    if not position:
+        return df.withColumn("split", _split_of(df.select(key), ratios, seed))
+    (ranks, last_first), rank = _shuffle_keys(df.select(key), ratios, seed), F.col("_rank")
+    split = F.coalesce(*(F.when(rank >= start, name) for name, start in last_first))
+    place = F.coalesce(*(F.when(rank >= start, rank - start) for _, start in last_first))
+    return join_null_safe(df, ranks, [key]).withColumns({"split": split, position: place}).drop("_rank")
 
 
 def split_by_patient(
     df: DataFrame, patient: str, ratios: Mapping[str, float], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split`` by splitting the distinct values of ``patient``, so that nobody is in two splits."""
-    patients = split_rows(df.select(patient).distinct(), patient, ratios, seed)
-    return df.join(patients, patient).select(*df.columns, "split")
+    known = df.where(F.col(patient).isNotNull())
+    return known.withColumn("split", _split_of(known.select(patient).distinct(), ratios, seed))
+
+
+def _shuffle_keys(keys: DataFrame, ratios: Mapping[str, float], seed: int) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """A table of keys with their ``_rank`` in shuffled order, and the rank at which each split starts, last first."""
+    if any(ratio < 0 for ratio in ratios.values()) or not math.isclose(sum(ratios.values()), 1.0):
+        raise ValueError(f"ratios must be non-negative and sum to 1, got {dict(ratios)}")
+    ranks, total = number_rows(keys, [random_bits(seed, *keys.columns), F.col(*keys.columns)], "_rank")
+    sizes = [math.floor(total * Fraction(ratio).limit_denominator()) for ratio in ratios.values()]
+    return ranks, list(zip(ratios, accumulate(sizes, initial=0)))[::-1]
+
+
+def _split_of(keys: DataFrame, ratios: Mapping[str, float], seed: int) -> Column:
+    """A key's split, by comparing it with the first key of each. Rows get it where they are, without a join."""
+    (ranks, last_first), [key] = _shuffle_keys(keys, ratios, seed), keys.schema
+    turn = F.struct(random_bits(seed, key.name), key.name)
+    starting = ranks.where(F.col("_rank").isin([start for _, start in last_first])).select("_rank", turn).collect()
+    firsts = {rank: F.struct(F.lit(draw).cast("long"), F.lit(own).cast(key.dataType)) for rank, (draw, own) in starting}
+    reached = [F.when(turn >= firsts[start], name) for name, start in last_first if start in firsts]
+    return F.coalesce(*reached, F.lit(last_first[-1][0]))
 
 
 def assign_batches(df: DataFrame, key: str, size: int, seed: int | None = None) -> DataFrame:
-    """Add ``batch_no``, in ``key`` order or shuffled by ``seed``. Only the last batch may be short."""
+    """Add ``batch_no``, in ``key`` order or shuffled by ``seed``. Only the last batch may be short.
+
+    ``key`` identifies a row, and only the keys are sorted.
+    """
     if size < 1:
         raise ValueError(f"the batch size must be positive, got {size}")
     order = [key] if seed is None else [random_bits(seed, key), key]
-    return number_rows(df, order, "batch_no").rows.withColumn("batch_no", int_div("batch_no", size))
+    numbers = number_rows(df.select(key), order, "batch_no").rows.withColumn("batch_no", int_div("batch_no", size))
+    return join_null_safe(df, numbers, [key])
 
 
 def bounded_sample(df: DataFrame, key: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:

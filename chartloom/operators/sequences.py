@@ -44,15 +44,17 @@ def pad_batches(df: DataFrame, key: str, column: str, batch_size: int, seed: int
     Adds ``batch_no``, ``n_steps``, the padded ``x`` with its ``mask``, and both again with the real steps
     reversed, for the backward half of a two-way model.
     """
-    batched = before_growth(assign_batches(df, key, batch_size, seed), "batch_no")
+    fullest_step = F.array_max(F.transform(column, F.size))
+    shapes = df.select(key, F.size(column).alias("n_steps"), fullest_step.alias("_codes"))
     batch = Window.partitionBy("batch_no")
-    sized = batched.withColumns(
-        {
-            "n_steps": F.size(column),
-            "_steps": F.max(F.size(column)).over(batch),
-            "_codes": F.coalesce(F.max(F.array_max(F.transform(column, F.size))).over(batch), F.lit(0)),
-        }
+    batches = assign_batches(shapes, key, batch_size, seed).select(
+        key,
+        "batch_no",
+        "n_steps",
+        F.max("n_steps").over(batch).alias("_steps"),
+        F.zeroifnull(F.max("_codes").over(batch)).alias("_codes"),
     )
+    sized = before_growth(df, key).join(batches, key).select(*df.columns, *batches.columns[1:])
     padded = sized.withColumns(
         {"x": pad_sequences(column, "_steps", "_codes"), "mask": padding_mask(column, "_steps", "_codes")}
     )

@@ -10,6 +10,7 @@ from chartloom.operators.graphs import embed_graphs, graph_stats, node_features
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN_TEST, split_rows
 from chartloom.operators.visits import describe
 from chartloom.plans.experiments import run_experiment
+from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
 
@@ -40,6 +41,6 @@ def mutagenicity_model(
     """Train and evaluate a simplified graph convolution: message passing, mean pooling, logistic regression."""
     labelled = scan_parquet(spark, data_dir, "molecules").where(F.col("label").isin(0, 1))
     embedded = embed_graphs(labelled, ATOM_TYPES, hops).withColumnRenamed("embedding", "features")
-    samples = split_rows(embedded, "graph_id", TRAIN_TEST, seed)
+    samples = split_rows(snapshot(embedded), "graph_id", TRAIN_TEST, seed)
     scores = run_experiment(Workspace(spark, out_dir), "mutagenicity", samples, width=ATOM_TYPES)
     return scores.withColumn("predicted", predict_label("score"))

@@ -29,9 +29,19 @@ def test_exact_search_breaks_ties_by_id_and_takes_many_queries_in_blocks(spark,
     vectors = as_table(spark, matrix)
     assert_same_rows(most_similar(vectors, vectors, k=3), expected)
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_QUERIES", 25)
+    monkeypatch.setattr(neighbours, "CANDIDATES_PER_BLOCK", 16)
     assert_same_rows(most_similar(vectors, vectors, k=3), expected)
 
 
+def test_ten_thousand_queries_are_answered_by_one_join(spark, capsys):
+    angles = np.arange(10_000) * 1e-4 + np.arange(10_000) % 2 * -5e-5
+    vectors = as_table(spark, np.column_stack([np.cos(angles), np.sin(angles)]))
+    matches = most_similar(vectors, vectors, k=1)
+    matches.explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroups") == 1
+    assert {row["query_id"]: row["neighbor_id"] for row in rows_of(matches)} == {n: n ^ 1 for n in range(10_000)}
+
+
 def shapes():
     random = np.random.default_rng(6)
     even = random.normal(size=(1_500, 32))

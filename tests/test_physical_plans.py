@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.operators import ordering
 from chartloom.operators.joins import attach_summary
 from chartloom.operators.measurements import hours_since_first, tokenize_events
+from chartloom.operators.sampling import TRAIN_VAL_TEST, split_by_patient, split_rows
+from chartloom.operators.sequences import pad_batches
 from chartloom.plans import evaluation, icu
 from chartloom.session import JOB_SETTINGS, set_where_unset
 from tests.support import data_folder
@@ -53,3 +56,25 @@ def test_filters_and_column_choices_reach_the_scan(spark, capsys):
 def test_tokens_are_made_in_the_jvm_without_shuffling_the_readings(spark, capsys):
     plan = plan_of(tokenize_events(icu.windowed_measurements(spark, data_folder("sf0.001"))), capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "deal, n_payload_shuffles",
+    [
+        (lambda rows: split_rows(rows, "id", TRAIN_VAL_TEST), 0),
+        (lambda rows: split_by_patient(rows, "id", TRAIN_VAL_TEST), 0),
+        (lambda rows: pad_batches(rows, "id", "itemidx", 8), 1),
+    ],
+    ids=["split_rows", "split_by_patient", "pad_batches"],
+)
+def test_splits_and_batches_sort_only_keys(crowded, monkeypatch, capsys, deal, n_payload_shuffles):
+    def watched_snapshot(df):
+        sorted_columns.extend(df.columns)
+        return snapshot(df)
+
+    sorted_columns, snapshot = [], ordering.snapshot
+    monkeypatch.setattr(ordering, "snapshot", watched_snapshot)
+    deal(snapshot(crowded.range(50).selectExpr("id", "array(array(int(id))) AS itemidx"))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert "id" in sorted_columns and "itemidx" not in sorted_columns
+    assert sum("itemidx" in columns for columns in shuffled) == n_payload_shuffles
