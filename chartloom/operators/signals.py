@@ -19,7 +19,7 @@ N_RHYTHM_FEATURES = N_INTERVAL_FEATURES + len(BAND_EDGES) - 1
 
 _SIGNALS_PER_STEP = 64
 _FEATURE_SCHEMA = """
-    channel int, signal array<float>, k_beat array<float>,
+    channel int, signal array<double>, k_beat array<double>,
     beat_mean_abs double, k_rhythm array<double>, k_freq double"""
 
 # A heartbeat's sharp deflection lasts about a tenth of a second, and beats are at least 0.2 seconds apart.
@@ -62,8 +62,7 @@ def signal_features(
     * Rhythm: ``k_rhythm``, the population standard deviation of each whole ``block``.
     * Frequency: ``k_freq``, the mean power.
 
-    A filter is centred on each sample, with zeros beyond the segment. The two full-length lists, the
-    filtered ``signal`` and ``k_beat``, are in single precision, as networks read them.
+    A filter is centred on each sample, with zeros beyond the segment.
     """
     if any(len(taps) % 2 == 0 for taps in filters):
         raise ValueError("a centred filter needs an odd number of taps")
@@ -77,8 +76,8 @@ def signal_features(
             steps = np.diff(signals, prepend=signals[:, :1])
             yield {
                 "channel": [channel] * len(signals),
-                "signal": signals.astype(np.float32),
-                "k_beat": steps.astype(np.float32),
+                "signal": signals,
+                "k_beat": steps,
                 "beat_mean_abs": np.abs(steps).mean(axis=1),
                 "k_rhythm": signals[:, : n_blocks * block].reshape(len(signals), n_blocks, block).std(axis=2),
                 "k_freq": np.square(signals).mean(axis=1),

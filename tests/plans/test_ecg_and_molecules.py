@@ -18,7 +18,7 @@ def test_channel_features_match_their_definition(run):
             features = {"beat_mean_abs": np.abs(beat).mean(), "k_rhythm": rhythm, "k_freq": np.mean(y**2)}
             expected.append({**segment, "channel": channel, **features})
             [row] = stored[segment["record_id"], segment["start_pos"], channel]
-            assert np.allclose(row["signal"], y, atol=1e-7) and np.allclose(row["k_beat"], beat, atol=1e-7)
+            assert np.allclose([row["signal"], row["k_beat"]], [y, beat], rtol=0, atol=1e-12)
     columns = [name for name in run.table.column_names if name != "split"]
     assert_same_rows(only(run.rows, *columns), only(expected, *columns))
 
