@@ -6,71 +6,79 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    ProbabilisticClassificationModel,
-)
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from chartloom.models.descent import MAX_ITERATIONS, Progress
 from chartloom.operators.metrics import binary_metrics
 from chartloom.operators.shaping import union_all
 from chartloom.session import in_parallel
 
-# Tokens are hashed into this many features, which bounds the model whatever the size of the vocabulary.
-HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 30
+# The vocabulary and the weights go to every task, so more distinct tokens than this are an error.
+MAX_FEATURES = 2**22
 TOLERANCE = 1e-4
 MIN_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model. It reads a column ``features`` of the kind it was trained on."""
+    """A fitted model with its vocabulary. It reads a column ``features`` of the kind it was trained on."""
 
-    model: ProbabilisticClassificationModel
+    pipeline: PipelineModel
+    progress: Progress | None = None
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``score``, the chance of label 1."""
-        scored = self.model.transform(_vectorised(df, self.model.numFeatures))
+        """Replace ``features`` by ``score``, the chance of label 1. Tokens that training never saw are ignored."""
+        scored = self.pipeline.transform(_prepared(df))
         return scored.select(*df.drop("features").columns, vector_to_array("_chances")[1].alias("score"))
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder, in MLlib's format."""
-        PipelineModel([self.model]).save(path)
+        """Write the model and its vocabulary to a new folder, in MLlib's format."""
+        self.pipeline.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read a saved model."""
-        return cls(PipelineModel.read().session(spark).load(path).stages[0])
+        return cls(PipelineModel.read().session(spark).load(path))
 
 
 def _is_dense(df: DataFrame) -> bool:
     return isinstance(df.schema["features"].dataType.elementType, FractionalType)
 
 
-def _vectorised(df: DataFrame, width: int) -> DataFrame:
+def _prepared(df: DataFrame) -> DataFrame:
     if _is_dense(df):
         return df.withColumn("_vector", array_to_vector("features"))
-    counts = HashingTF(inputCol="features", outputCol="_counts", numFeatures=width).transform(df)
-    return Normalizer(inputCol="_counts", outputCol="_vector").transform(counts)
+    return df.withColumn("_tokens", F.array_compact(F.col("features").cast("array<string>")))
+
+
+def _fit_bags(rows: DataFrame) -> list[Transformer]:
+    """The steps that give each token of ``rows`` an input of its own, and scale a row's counts to unit length."""
+    counter = CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=MAX_FEATURES + 1)
+    # MLlib cannot fit a model without inputs, so the empty token is always one of them.
+    counts = counter.fit(rows.select(F.array_append("_tokens", "").alias("_tokens")))
+    if len(counts.vocabulary) > MAX_FEATURES:
+        raise ValueError(f"the features have more than {MAX_FEATURES} distinct tokens")
+    return [counts, Normalizer(inputCol="_counts", outputCol="_vector")]
 
 
 def fit_classifier(
-    train: DataFrame, width: int = HASHED_FEATURES, penalty: float = 1.0, hidden: Sequence[int] = (), seed: int = 0
+    train: DataFrame, width: int | None = None, penalty: float = 1.0, hidden: Sequence[int] = (), seed: int = 0
 ) -> Classifier:
     """Fit ``label``, 0 or 1, from ``features``: logistic regression, or a perceptron with ``hidden`` layers.
 
-    ``features`` is a list of ``width`` real numbers, or a list of any number of tokens (text or integers), whose
-    counts are hashed into ``width`` features and scaled to unit length. ``penalty`` weighs the regression's
-    squared weights against the summed loss, so it matters less as the data grow.
+    ``features`` is a list of ``width`` real numbers, or a list of any number of tokens (text or integers).
+    ``penalty`` weighs the regression's squared weights against the summed loss, so it matters less as the data
+    grow. The fit goes on until the loss settles.
     """
     dense = _is_dense(train)
+    if dense and width is None:
+        raise ValueError("real-valued features need their width")
     rows = train.select("features", "label")
     n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_positive in (0, n_rows):
@@ -78,14 +86,19 @@ def fit_classifier(
         blank = F.array_repeat(F.lit(0), width if dense else 0).cast(rows.schema["features"].dataType)
         rows = rows.union(train.sparkSession.range(2, numPartitions=1).select(blank, "id"))
 
+    # Every iteration is a job, so near-empty tasks would cost more than the arithmetic.
+    rows = _prepared(rows.coalesce(1 + n_rows // MIN_ROWS_PER_TASK))
+    steps = [] if dense else _fit_bags(rows)
     options = {"featuresCol": "_vector", "probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
     options |= {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
     if hidden:
-        learner = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], seed=seed, **options)
+        layers = [width if dense else len(steps[0].vocabulary), *hidden, 2]
+        learner = MultilayerPerceptronClassifier(layers=layers, seed=seed, **options)
     else:
         learner = LogisticRegression(regParam=penalty / max(n_rows, 1), standardization=dense, **options)
-    # Every iteration is a job, so near-empty tasks would cost more than the arithmetic.
-    return Classifier(learner.fit(_vectorised(rows.coalesce(1 + n_rows // MIN_ROWS_PER_TASK), width)))
+    model = learner.fit(PipelineModel(steps).transform(rows))
+    losses = (model.summary() if hidden else model.summary).objectiveHistory
+    return Classifier(PipelineModel([*steps, model]), Progress(list(losses), len(losses) <= MAX_ITERATIONS))
 
 
 def best_candidate(scores: DataFrame, metric: str) -> int:

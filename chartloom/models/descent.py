@@ -22,38 +22,59 @@ _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_STEP = 1e-10
 
 
-class Minimum(NamedTuple):
-    """Where a descent ended, the loss at its start and after each iteration, and whether it met its tolerance."""
+class Progress(NamedTuple):
+    """How a fit went: the loss at its start and after each iteration, and whether it met its tolerance."""
 
-    point: np.ndarray
     losses: list[float]
     converged: bool
 
 
-def minimise(objective: Objective, start: np.ndarray, tolerance: float, scales: np.ndarray | float = 1.0) -> Minimum:
+class Minimum(NamedTuple):
+    """Where a descent ended, and how it got there."""
+
+    point: np.ndarray
+    progress: Progress
+
+
+def minimise(
+    objective: Objective,
+    start: np.ndarray,
+    tolerance: float,
+    scales: np.ndarray | float = 1.0,
+    learning_rate: float | None = None,
+    n_iterations: int | None = None,
+    after_iteration: Callable[[np.ndarray], None] | None = None,
+) -> Minimum:
     """Descend until three iterations together lower the loss by less than ``tolerance`` of it each.
 
     ``objective`` gives the loss and its gradient. ``scales`` guesses each coordinate's inverse curvature;
-    a good guess shortens the way but does not move the minimum.
+    a good guess shortens the way but does not move the minimum. With ``learning_rate`` the steps follow the scaled
+    gradient alone, and are shortened only where they would overshoot. ``n_iterations`` asks to stop sooner.
     """
     point, (loss, gradient) = start, objective(start)
-    losses, history = [loss], deque(maxlen=_REMEMBERED_STEPS)
-    while len(losses) <= MAX_ITERATIONS:
+    losses, history = [loss], deque(maxlen=0 if learning_rate else _REMEMBERED_STEPS)
+    step = longest_step = learning_rate or 1.0
+    while len(losses) <= (n_iterations or MAX_ITERATIONS):
         direction = -_inverse_curvature_times(gradient, history, scales)
-        slope, step = gradient @ direction, 1.0
-        while (trial := objective(point + step * direction))[0] > loss + _SUFFICIENT_DECREASE * step * slope:
+        slope, step = gradient @ direction, longest_step if history else min(2 * step, longest_step)
+        if not slope:
+            return Minimum(point, Progress(losses, True))
+        while not (trial := objective(point + step * direction))[0] <= loss + _SUFFICIENT_DECREASE * step * slope:
             step /= 4
             if step < _SMALLEST_STEP:
-                return Minimum(point, losses, True)
+                return Minimum(point, Progress(losses, True))
         move, change = step * direction, trial[1] - gradient
         if move @ change > 0:
             history.append((move, change))
         point, (loss, gradient) = point + move, trial
         losses.append(loss)
+        if after_iteration:
+            after_iteration(point)
         if len(losses) > _CALM_STEPS and losses[-1 - _CALM_STEPS] - loss <= _CALM_STEPS * tolerance * abs(loss):
-            return Minimum(point, losses, True)
-    log.warning("the loss was still falling after %d iterations", MAX_ITERATIONS)
-    return Minimum(point, losses, False)
+            return Minimum(point, Progress(losses, True))
+    if not n_iterations:
+        log.warning("the loss was still falling after %d iterations", MAX_ITERATIONS)
+    return Minimum(point, Progress(losses, False))
 
 
 def _inverse_curvature_times(

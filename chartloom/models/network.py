@@ -2,19 +2,22 @@
 
 It covers what MLlib has no estimator for: many labels at once, class margins, learned error costs, and a
 hidden layer that can be read out as an embedding. ``training`` runs it over a cluster.
+
+A sample is one bag, or a sequence of bags with outputs for each. Every step of a sequence is written to and read
+from the hidden layer through a wave pattern of its own position, so sequences of any length share the same weights.
 """
 
 from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # Weights are broadcast to every task, so a network may not have more of them than this.
 MAX_WEIGHTS = 2**24
-MINIBATCH_ROWS = 32
 
 Weights = dict[str, np.ndarray]
 
@@ -23,16 +26,21 @@ Weights = dict[str, np.ndarray]
 class Recipe:
     """How a network learns.
 
+    ``penalty`` and ``output_penalty`` weigh the squared moves of the two layers' weights against the summed loss, so
+    they matter less as the data grow. A ``learning_rate`` asks for plain gradient steps of at most that size.
+
     ``margins`` move the logits of negative and of positive rows away from their label before the log
     loss is taken. With ``miss_ratio``, each logit is also multiplied by the cost of getting its row wrong:
     a learned cost for false alarms, and ``miss_ratio`` times that plus ``miss_offset`` for misses.
     """
 
-    learning_rate: float = 0.5
+    learning_rate: float | None = None
     margins: tuple[float, float] = (0.0, 0.0)
     miss_ratio: float | None = None
     miss_offset: float = 0.0
     freeze_hidden: bool = False
+    penalty: float = 1.0
+    output_penalty: float = 100.0
 
     def costs(self, weights: Weights) -> tuple[float, float]:
         """The current costs of a false alarm and of a miss."""
@@ -57,66 +65,111 @@ def initial_weights(n_inputs: int, width: int, base_rates: np.ndarray, seed: int
     }
 
 
-def _rows_and_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets)), lists.flatten().to_numpy()
+class Steps(NamedTuple):
+    """The steps of a batch: their bags over the ``used`` inputs, scaled to unit length, and each sample's number."""
 
+    used: np.ndarray
+    bags: np.ndarray
+    lengths: np.ndarray
 
-def _bags(inputs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs that a batch uses, and each row's counts of them scaled to unit length."""
-    rows, values = _rows_and_values(inputs)
-    used, columns = np.unique(values, return_inverse=True)
-    counts = np.zeros((len(inputs), len(used)))
-    np.add.at(counts, (rows, columns), 1)
-    return used, counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    def waves(self, width: int) -> np.ndarray:
+        """Each step's pattern, by its distance from the last. Half of it is flat, to carry what ignores order."""
+        ago = np.repeat(np.cumsum(self.lengths), self.lengths) - 1 - np.arange(len(self.bags))
+        return np.cos(np.outer(ago, np.maximum(np.linspace(-3, 3, width), 0)))
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Rows of values for the steps, summed by sample."""
+        sums = np.zeros((len(self.lengths), values.shape[1]))
+        np.add.at(sums, np.repeat(np.arange(len(sums)), self.lengths), values)
+        return sums
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
 
+def _step_lists(samples: pa.ListArray) -> pa.ListArray:
+    return samples.flatten() if pa.types.is_list(samples.type.value_type) else samples
 
-def _layers(weights: Weights, used: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.tanh(bags @ weights["embedding"][used] + weights["hidden_bias"])
-    return hidden, hidden @ weights["output"] + weights["output_bias"]
 
+def _rows_and_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets)), lists.flatten().to_numpy()
 
-def predict(weights: Weights, inputs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and the output probabilities for lists of input numbers."""
-    hidden, logits = _layers(weights, *_bags(inputs))
-    return hidden, _sigmoid(logits)
+
+def read_steps(inputs: pa.ListArray) -> Steps:
+    """Lists of input numbers, or sequences of such lists, as a matrix."""
+    lists = _step_lists(inputs)
+    rows, values = _rows_and_values(lists)
+    used, columns = np.unique(values, return_inverse=True)
+    counts = np.bincount(rows * len(used) + columns, minlength=len(lists) * len(used)).reshape(len(lists), len(used))
+    norms = np.sqrt(np.bincount(rows, counts[rows, columns], len(lists)))
+    lengths = np.ones(len(inputs), int) if lists is inputs else np.diff(inputs.offsets)
+    return Steps(used, counts / np.maximum(norms, 1)[:, None], lengths)
 
 
-def _truth(targets: pa.ListArray, n_outputs: int) -> np.ndarray:
-    truth = np.zeros((len(targets), n_outputs), bool)
-    truth[_rows_and_values(targets)] = True
+def read_truth(targets: pa.ListArray, n_outputs: int) -> np.ndarray:
+    """For each step, whether each output is among its targets."""
+    lists = _step_lists(targets)
+    truth = np.zeros((len(lists), n_outputs), bool)
+    truth[_rows_and_values(lists)] = True
     return truth
 
 
-def log_loss(probabilities: np.ndarray, targets: pa.ListArray) -> np.ndarray:
-    """Each row's log loss, summed over the outputs."""
-    likelihood = np.where(_truth(targets, probabilities.shape[1]), probabilities, 1 - probabilities)
-    return -np.log(np.maximum(likelihood, 1e-12)).sum(axis=1)
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of logits."""
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def _layers(weights: Weights, steps: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    waves = steps.waves(len(weights["hidden_bias"]))
+    hidden = np.tanh(steps.totals(waves * (steps.bags @ weights["embedding"][steps.used])) + weights["hidden_bias"])
+    read_out = waves * np.repeat(hidden, steps.lengths, axis=0)
+    return hidden, read_out, read_out @ weights["output"] + weights["output_bias"]
+
+
+def predict(weights: Weights, inputs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer of each sample, and the output probabilities of each step."""
+    hidden, _, logits = _layers(weights, read_steps(inputs))
+    return hidden, sigmoid(logits)
 
 
-def learn(weights: Weights, recipe: Recipe, inputs: pa.ListArray, targets: pa.ListArray) -> None:
-    """Take one gradient step on a minibatch, in place. ``targets`` lists each row's true outputs."""
-    used, bags = _bags(inputs)
-    hidden, logits = _layers(weights, used, bags)
-    truth = _truth(targets, logits.shape[1])
+def add_gradient(gradient: Weights, weights: Weights, recipe: Recipe, inputs: pa.Array, targets: pa.Array) -> float:
+    """The summed loss of a batch, whose gradient is added to ``gradient``. ``targets`` lists the true outputs."""
+    steps = read_steps(inputs)
+    hidden, read_out, logits = _layers(weights, steps)
+    truth = read_truth(targets, logits.shape[1])
 
     false_alarm, miss = recipe.costs(weights)
-    handicapped = logits + np.where(truth, -recipe.margins[1], recipe.margins[0])
-    cost = np.where(truth, miss, false_alarm)
-    error = (_sigmoid(cost * handicapped) - truth) * (recipe.learning_rate / MINIBATCH_ROWS)
+    slope = np.where(truth, -miss, false_alarm)
+    wrongness = slope * (logits + np.where(truth, -recipe.margins[1], recipe.margins[0]))
+    odds = np.exp(-np.abs(wrongness))
+    error = np.where(wrongness > 0, 1, odds) / (1 + odds)
     if recipe.miss_ratio is not None:
-        weights["log_cost"] -= np.sum(error * handicapped * np.where(truth, miss - recipe.miss_offset, false_alarm))
+        gradient["log_cost"] += np.sum(error * wrongness * np.where(truth, 1 - recipe.miss_offset / miss, 1))
 
-    at_logits = error * cost
+    at_logits = error * slope
     if not recipe.freeze_hidden:
-        at_hidden = (at_logits @ weights["output"].T) * (1 - hidden**2)
-        weights["embedding"][used] -= bags.T @ at_hidden
-        weights["hidden_bias"] -= at_hidden.sum(axis=0)
-    weights["output"] -= hidden.T @ at_logits
-    weights["output_bias"] -= at_logits.sum(axis=0)
+        waves = steps.waves(hidden.shape[1])
+        at_hidden = steps.totals(waves * (at_logits @ weights["output"].T)) * (1 - hidden**2)
+        gradient["embedding"][steps.used] += steps.bags.T @ (waves * np.repeat(at_hidden, steps.lengths, axis=0))
+        gradient["hidden_bias"] += at_hidden.sum(axis=0)
+    gradient["output"] += read_out.T @ at_logits
+    gradient["output_bias"] += at_logits.sum(axis=0)
+    return float(np.maximum(wrongness, 0).sum() + np.log1p(odds).sum())
+
+
+def inverse_curvatures(weights: Weights, penalties: Weights, input_mass: np.ndarray) -> Weights:
+    """A guess at how far each weight should move for a unit of gradient. Rare inputs and outputs may move far.
+
+    ``input_mass`` is each input's squared entries in the bags, summed over all steps.
+    """
+    rates = sigmoid(weights["output_bias"])
+    variances, n_steps = rates * (1 - rates), input_mass.sum()
+    per_direction = np.square(weights["output"]).sum(axis=0) @ variances / max(min(weights["output"].shape), 1)
+    curvatures = {
+        "embedding": input_mass[:, None] * per_direction,
+        "hidden_bias": n_steps * per_direction,
+        "output": n_steps * variances / 4,
+        "output_bias": n_steps * variances,
+        "log_cost": n_steps * variances.sum(),
+    }
+    return {name: 1 / (curvatures[name] + penalties[name]) for name in weights}
 
 
 def weights_to_bytes(weights: Weights) -> bytes:

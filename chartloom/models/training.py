@@ -1,28 +1,49 @@
-"""Data-parallel training of ``network`` models: tasks learn from their own shard, and Spark averages the results."""
+"""Training ``network`` models on gradients that Spark sums over all rows.
+
+Every step uses the whole table, so the result depends neither on the number of cores nor on how the rows are
+partitioned, and the number of steps does not grow with the table.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions import ColumnOrName
-from chartloom.functions.randomness import random_bits
-from chartloom.models.network import MAX_WEIGHTS, MINIBATCH_ROWS, Recipe, Weights, learn, log_loss, predict
+from chartloom.models.descent import Progress, minimise
+from chartloom.models.network import (
+    MAX_WEIGHTS,
+    Recipe,
+    Weights,
+    add_gradient,
+    inverse_curvatures,
+    predict,
+    read_steps,
+    read_truth,
+)
 from chartloom.operators.batches import Columns, map_batches, slices, sum_over_partitions
 from chartloom.session import rows_per_task
 
-MIN_SHARD_ROWS = 2_048
-_PREDICTION_ROWS = 128
+TOLERANCE = 1e-3
+
+# Each task returns a whole gradient, so it should have some rows to show for it: more for a larger network.
+MIN_TASK_ROWS = 250
+_WEIGHTS_PER_ROW = 200
+_ROWS_PER_STEP = 64
+
 
+class TrainedNetwork(NamedTuple):
+    """A network's weights, and how the fit that found them went."""
 
-def hashed_inputs(tokens: ColumnOrName, n_inputs: int) -> Column:
-    """Tokens as input numbers below ``n_inputs``, which bounds the network whatever the size of the vocabulary."""
-    return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(n_inputs)).cast("int"))
+    weights: Weights
+    progress: Progress
 
 
 def binary_targets(label: str) -> Column:
@@ -41,66 +62,85 @@ def output_rates(samples: DataFrame, n_outputs: int) -> np.ndarray:
     return (counts[:-1] + 0.5) / (counts[-1] + 1)
 
 
-def train_networks(
-    samples: DataFrame,
-    key: Sequence[str],
-    networks: Sequence[Weights],
-    recipes: Sequence[Recipe],
-    epochs: int,
-    seed: int = 0,
-    after_epoch: Callable[[list[Weights]], None] | None = None,
-) -> list[Weights]:
-    """Train each network by its recipe on the lists ``inputs`` and ``targets``. All share the passes over the data.
+@dataclass(frozen=True)
+class Trainer:
+    """Cached samples, from which any number of networks with the same inputs can learn."""
+
+    shards: DataFrame
+    input_mass: np.ndarray
+
+    def train(
+        self,
+        prior: Weights,
+        recipe: Recipe,
+        start: Weights | None = None,
+        n_steps: int | None = None,
+        after_step: Callable[[Weights], None] | None = None,
+    ) -> TrainedNetwork:
+        """Descend from ``start``, by default the ``prior`` that the penalty pulls toward, until the loss settles.
+
+        ``n_steps`` asks to stop sooner.
+        """
+        stiffness = {"embedding": recipe.penalty, "output": recipe.output_penalty, "log_cost": recipe.output_penalty}
+        penalties = {name: np.full(array.shape, stiffness.get(name, 1.0)) for name, array in prior.items()}
+        centre, pull = _flatten(prior), _flatten(penalties)
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            summed, moved = self._loss_and_gradient(_unflatten(point, prior), recipe), point - centre
+            return summed[-1] + moved @ (pull * moved) / 2, summed[:-1] + pull * moved
+
+        scales = _flatten(inverse_curvatures(prior, penalties, self.input_mass))
+        watch = after_step and (lambda point: after_step(_unflatten(point, prior)))
+        found = minimise(objective, _flatten(start or prior), TOLERANCE, scales, recipe.learning_rate, n_steps, watch)
+        return TrainedNetwork(_unflatten(found.point, prior), found.progress)
+
+    def _loss_and_gradient(self, weights: Weights, recipe: Recipe) -> np.ndarray:
+        shared = self.shards.sparkSession.sparkContext.broadcast(weights)
+        size = sum(array.size for array in weights.values()) + 1
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sums = np.zeros(size)
+            gradient = _unflatten(sums, shared.value)
+            for batch in slices(batches, _ROWS_PER_STEP):
+                sums[-1] += add_gradient(gradient, shared.value, recipe, batch["inputs"], batch["targets"])
+            return sums
+
+        try:
+            return sum_over_partitions(self.shards, summarise, size)
+        finally:
+            shared.destroy()
+
+
+@contextmanager
+def trainer_for(samples: DataFrame, like: Weights) -> Iterator[Trainer]:
+    """Cache the lists ``inputs`` and ``targets`` for the length of the block, for networks of about that shape."""
+    spark, n_rows, n_inputs = samples.sparkSession, samples.count(), len(like["embedding"])
+    task_rows = max(MIN_TASK_ROWS, like["embedding"].size // _WEIGHTS_PER_ROW)
+    busy_cores = min(n_rows // task_rows, spark.sparkContext.defaultParallelism)
+    n_shards = max(1, busy_cores, math.ceil(n_rows / max(rows_per_task(spark), task_rows)))
+    shards = samples.select("inputs", "targets").repartition(n_shards).persist()
+
+    def squared_entries(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        mass = np.zeros(n_inputs)
+        for batch in slices(batches, _ROWS_PER_STEP):
+            steps = read_steps(batch["inputs"])
+            mass[steps.used] += np.square(steps.bags).sum(axis=0)
+        return mass
 
-    The samples are shuffled by a hash of ``key`` into shards once. In each epoch every shard starts from
-    the same weights, and the changes are averaged by shard size.
-    """
-    spark = samples.sparkSession
-    n_rows = samples.count()
-    busy_cores = min(n_rows // MIN_SHARD_ROWS, spark.sparkContext.defaultParallelism)
-    n_shards = max(1, busy_cores, math.ceil(n_rows / max(rows_per_task(spark), MIN_SHARD_ROWS)))
-    shuffled = samples.select("inputs", "targets", random_bits(seed, *key, F.lit("shard")).alias("draw"))
-    shards = shuffled.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw").persist()
-    networks = list(networks)
     try:
-        for _ in range(epochs):
-            networks = _epoch(shards, n_rows, networks, recipes)
-            if after_epoch:
-                after_epoch(networks)
+        yield Trainer(shards, sum_over_partitions(shards, squared_entries, n_inputs))
     finally:
         shards.unpersist()
-    return networks
-
-
-def _epoch(shards: DataFrame, n_rows: int, networks: list[Weights], recipes: Sequence[Recipe]) -> list[Weights]:
-    shared = shards.sparkSession.sparkContext.broadcast(networks)
-    # A table smaller than one shard is gone through several times, so that an epoch is never just a few steps.
-    passes = max(1, MIN_SHARD_ROWS // max(n_rows, MINIBATCH_ROWS))
 
-    def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        start = _flatten(shared.value)
-        numbers, seen = start.copy(), 0
-        local = _unflatten(numbers, shared.value)
-        for batch in slices(batches if passes == 1 else list(batches) * passes, MINIBATCH_ROWS):
-            seen += batch.num_rows
-            for weights, recipe in zip(local, recipes, strict=True):
-                learn(weights, recipe, batch["inputs"], batch["targets"])
-        return (numbers - start) * seen
 
-    before = _flatten(networks)
-    change = sum_over_partitions(shards, weighted_change, len(before))
-    shared.unpersist()
-    return _unflatten(before + change / max(n_rows * passes, 1), networks)
+def _flatten(weights: Weights) -> np.ndarray:
+    return np.concatenate([array.ravel() for array in weights.values()])
 
 
-def _flatten(networks: Sequence[Weights]) -> np.ndarray:
-    return np.concatenate([array.ravel() for weights in networks for array in weights.values()])
-
-
-def _unflatten(numbers: np.ndarray, like: Sequence[Weights]) -> list[Weights]:
-    """Networks shaped ``like`` the given ones, whose arrays are views of ``numbers``."""
-    parts = iter(np.split(numbers, np.cumsum([array.size for weights in like for array in weights.values()])))
-    return [{name: next(parts).reshape(array.shape) for name, array in weights.items()} for weights in like]
+def _unflatten(numbers: np.ndarray, like: Weights) -> Weights:
+    """Weights shaped ``like`` the given ones, whose arrays are views of ``numbers``."""
+    parts = np.split(numbers, np.cumsum([array.size for array in like.values()]))
+    return {name: part.reshape(array.shape) for (name, array), part in zip(like.items(), parts)}
 
 
 def apply_networks(samples: DataFrame, networks: Sequence[Weights]) -> DataFrame:
@@ -113,16 +153,25 @@ def apply_networks(samples: DataFrame, networks: Sequence[Weights]) -> DataFrame
             yield {"candidate": [number] * batch.num_rows, "embedding": hidden, "probabilities": probabilities}
 
     schema = "candidate int, embedding array<double>, probabilities array<double>"
-    return map_batches(samples, ["inputs"], forward, schema, _PREDICTION_ROWS)
+    return map_batches(samples, ["inputs"], forward, schema, _ROWS_PER_STEP)
 
 
 def reconstruct(samples: DataFrame, autoencoder: Weights) -> DataFrame:
-    """Replace ``inputs`` by their ``embedding`` and the ``reconstruction_loss`` of rebuilding them from it."""
+    """Replace sequences of ``inputs`` by their ``embedding``, and say how well they can be rebuilt from it.
+
+    ``reconstruction_loss`` is the summed log loss. ``steps`` counts, for each step, the codes that were rightly and
+    wrongly given back and those that were missed.
+    """
     shared = samples.sparkSession.sparkContext.broadcast(autoencoder)
 
     def forward(batch: pa.RecordBatch) -> Iterator[Columns]:
-        hidden, probabilities = predict(shared.value, batch["inputs"])
-        yield {"embedding": hidden, "reconstruction_loss": log_loss(probabilities, batch["inputs"])}
-
-    schema = "embedding array<double>, reconstruction_loss double"
-    return map_batches(samples, ["inputs"], forward, schema, _PREDICTION_ROWS)
+        hidden, chances = predict(shared.value, batch["inputs"])
+        steps, truth, given = read_steps(batch["inputs"]), read_truth(batch["inputs"], chances.shape[1]), chances > 0.5
+        surprise = -np.log(np.maximum(np.where(truth, chances, 1 - chances), 1e-12)).sum(axis=1, keepdims=True)
+        counts = [cells.sum(axis=1) for cells in (given & truth, given & ~truth, ~given & truth)]
+        bounds = np.append(0, np.cumsum(steps.lengths)).astype(np.int32)
+        per_step = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(counts, ["tp", "fp", "fn"]))
+        yield {"embedding": hidden, "reconstruction_loss": steps.totals(surprise)[:, 0], "steps": per_step}
+
+    schema = "embedding array<double>, reconstruction_loss double, steps array<struct<tp: long, fp: long, fn: long>>"
+    return map_batches(samples, ["inputs"], forward, schema, _ROWS_PER_STEP)

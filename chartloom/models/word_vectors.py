@@ -1,11 +1,12 @@
-"""Vectors for words or codes, learned from the tokens around them."""
+"""Vectors for words or codes, learned from the tokens around them.
 
-from __future__ import annotations
+A token's vector is its positive mutual information with its neighbours, projected at random onto a few numbers.
+That is the matrix which skip-gram factorises implicitly (Levy and Goldberg, 2014). It needs only counts and joins,
+so no task holds the vocabulary, and the vectors are the same for any cluster and any order of the rows.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,72 +16,52 @@ from chartloom.functions.vectors import unit_vector
 from chartloom.operators.vocabulary import frequent_tokens
 from chartloom.sources.scratch import snapshot
 
-# MLlib's skip-gram gives every task two full copies of the vectors, so it is used only up to this many numbers.
-MAX_SKIP_GRAM_NUMBERS = 50_000_000
-MIN_TOKENS_PER_TASK = 250_000
-
-# Every token is faintly its own context, so that one without neighbours still has a direction.
-_OWN_WEIGHT = 1e-3
+# Weights are summed as whole numbers of this size, whose sum does not depend on their order.
+_WEIGHT_STEPS = 2**20
 
 
 def fit_word2vec(
     df: DataFrame, column: str, size: int = 100, min_count: int = 20, window: int = 5, seed: int = 0
 ) -> DataFrame:
-    """``token``, ``n_occurrences`` and ``vector`` of each token that the lists have ``min_count`` times.
-
-    Skip-gram is used while its model fits in a task, and ``context_vectors`` for any larger vocabulary.
-    """
+    """``token``, ``n_occurrences`` and a unit ``vector`` for each token that the lists have ``min_count`` times."""
     texts = snapshot(df.select(F.col(column).alias("tokens")))
-    vocabulary = snapshot(frequent_tokens(texts, "tokens", min_count))
-    n_tokens, n_occurrences = vocabulary.agg(F.count("*"), F.sum("n_occurrences")).first()
-    if not 2 <= n_tokens <= MAX_SKIP_GRAM_NUMBERS // size:
-        return vocabulary.join(context_vectors(texts, vocabulary, size, window, seed), "token")
-
-    tasks = min(math.ceil(n_occurrences / MIN_TOKENS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
-    skip_gram = Word2Vec(
-        inputCol="tokens",
-        vectorSize=size,
-        minCount=min_count,
-        windowSize=window,
-        numPartitions=tasks,
-        maxSentenceLength=2**20,
-        seed=seed,
-    )
-    vectors = skip_gram.fit(texts).getVectors().select("word", vector_to_array("vector")).toDF("token", "vector")
-    return vocabulary.join(vectors, "token")
-
-
-def context_vectors(texts: DataFrame, vocabulary: DataFrame, size: int, window: int, seed: int) -> DataFrame:
-    """Each token's positive mutual information with its neighbours, hashed down to ``size`` numbers.
-
-    This is the matrix that skip-gram factorises implicitly (Levy and Goldberg, 2014). It needs only
-    counting and joins, so no task ever holds the vocabulary.
-    """
-    counts = _neighbour_counts(texts, window)
-    joined = counts.join(vocabulary.toDF("context", "n_context"), "context").join(vocabulary, "token")
+    vocabulary = snapshot(frequent_tokens(texts, "tokens", min_count).withColumn("id", F.monotonically_increasing_id()))
 
+    words = vocabulary.select("id", "n_occurrences")
+    contexts = vocabulary.select("id", "n_occurrences", random_bits(seed, "token")).toDF("context", "n_context", "bits")
+    joined = _neighbour_counts(texts, vocabulary, window).join(contexts, "context").join(words, "id")
     total = vocabulary.agg(F.sum("n_occurrences").cast("double")).scalar()
     information = F.log(F.col("count") * total / F.col("n_occurrences") / F.col("n_context") / (2 * window))
-    weights = joined.select("token", "context", information.alias("weight")).where(F.col("weight") > 0)
-    weights = weights.union(vocabulary.select("token", "token", F.lit(_OWN_WEIGHT)))
-
-    bits = random_bits(seed, "context")
-    cells = weights.groupBy("token", F.pmod(bits, F.lit(size)).cast("int").alias("place")).agg(
-        F.sum(F.signum(bits) * F.col("weight")).alias("value")
-    )
-    filled = cells.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("cells"))
+    # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
+    weight = F.floor(information * F.log1p("count") * _WEIGHT_STEPS)
+    weights = joined.select("id", "bits", weight.alias("weight")).where("weight > 0")
+    # Every token is faintly its own context, so that one without neighbours still has a direction.
+    weights = weights.union(contexts.select("context", "bits", F.lit(1)))
+
+    signed = F.when(F.col("bits") < 0, -F.col("weight")).otherwise(F.col("weight"))
+    place = F.pmod("bits", F.lit(size)).cast("int").alias("place")
+    cells = weights.groupBy("id", place).agg(F.sum(signed).alias("sum"))
+    entries = F.collect_list(F.struct("place", F.col("sum").cast("double")))
+    filled = cells.groupBy("id").agg(F.map_from_entries(entries).alias("cells"))
     dense = using(
         F.col("cells"),
         lambda found: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda at: F.coalesce(found[at], F.lit(0.0))),
     )
-    return filled.select("token", using(dense, unit_vector).alias("vector"))
+    return vocabulary.join(filled, "id").select("token", "n_occurrences", using(dense, unit_vector).alias("vector"))
+
 
+def _neighbour_counts(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
+    """How often each ``id`` has each ``context`` within ``window`` places, by laying texts against themselves.
 
-def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
-    """How often each ``token`` has each ``context`` within ``window`` places, by laying texts against themselves."""
+    Rare tokens drop before the shuffle, and a pair is shuffled once for both of its directions.
+    """
     tokens, gap = F.col("tokens"), F.col("gap")
     overlap = F.size(tokens) - gap
     shifts = texts.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(window)))).where(overlap > 0)
-    earlier, later = F.slice(tokens, 1, overlap), F.slice(tokens, gap + 1, overlap)
-    both_ways = F.arrays_zip(F.concat(earlier, later), F.concat(later, earlier))
-    return shifts.select(F.inline(both_ways).alias("token", "context")).groupBy("token", "context").count()
+    side_by_side = F.arrays_zip(F.slice(tokens, 1, overlap), F.slice(tokens, gap + 1, overlap))
+    pairs = shifts.select(F.inline(side_by_side).alias("token", "later"))
+    ids = vocabulary.select("token", "id")
+    numbered = pairs.join(ids.toDF("token", "one"), "token").join(ids.toDF("later", "other"), "later")
+    counts = numbered.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
+    both_ways = F.arrays_zip(F.array("low", "high"), F.array("high", "low"))
+    return counts.select(F.inline(both_ways).alias("id", "context"), "count")

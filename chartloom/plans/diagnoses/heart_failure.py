@@ -12,14 +12,15 @@ from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.codes import icd9_category
 from chartloom.models.classifiers import fit_classifier
 from chartloom.models.network import Recipe, initial_weights
-from chartloom.models.training import apply_networks, binary_targets, hashed_inputs, output_rates, train_networks
+from chartloom.models.training import apply_networks, binary_targets, output_rates, trainer_for
 from chartloom.operators.joins import attach_summary, row_count
 from chartloom.operators.metrics import binary_metrics, roc_auc
 from chartloom.operators.ordering import top_rows
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN, VAL, split_rows
 from chartloom.operators.shaping import drop_incomplete
-from chartloom.plans.diagnoses.mortality import CATEGORY_FEATURES
-from chartloom.plans.experiments import in_split, run_experiment
+from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
+from chartloom.plans.experiments import in_split, report_fits, run_experiment
+from chartloom.session import in_parallel
 from chartloom.sources.coded_tables import DIAGNOSES, load_stacked_events
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import scan_parquet, small_table
@@ -27,7 +28,6 @@ from chartloom.sources.workspace import Workspace
 
 HEART_FAILURE = "428"
 TRAIN_VAL = {TRAIN: 0.8, VAL: 0.2}
-NETWORK_INPUTS = 2**12
 
 
 def heart_failure_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,22 @@ def _split_records(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     records = heart_failure_records(spark, data_dir).select(
         "subject_id", "label", F.size("categories").alias("n_categories"), F.col("categories").alias("features")
     )
-    return split_rows(records, "subject_id", TRAIN_VAL, seed)
+    return split_rows(snapshot(records), "subject_id", TRAIN_VAL, seed)
+
+
+def network_samples(spark: SparkSession, data_dir: str, workspace: Workspace, seed: int) -> tuple[DataFrame, int]:
+    """The split records with their categories as network ``inputs``, and how many inputs there are.
+
+    Every category seen in training has its own, as stored in ``heart_failure_categories``.
+    """
+    records, kept = _split_records(spark, data_dir, seed), ["subject_id", "label", "split"]
+    categories = workspace.materialize(
+        "heart_failure_categories",
+        lambda: build_vocabulary(in_split(records, TRAIN), "features"),
+        settings={"data_dir": data_dir, "seed": seed},
+    )
+    samples = snapshot(encode_tokens(records, categories.rows, "features", "inputs", key=kept))
+    return samples.withColumn("targets", binary_targets("label")), categories.n_rows
 
 
 def heart_failure_model(
@@ -59,7 +74,7 @@ def heart_failure_model(
 ) -> DataFrame:
     """Train and evaluate a classifier of heart failure that never sees the heart failure diagnosis itself."""
     samples = _split_records(spark, data_dir, seed)
-    return run_experiment(Workspace(spark, out_dir), "heart_failure", samples, width=CATEGORY_FEATURES)
+    return run_experiment(Workspace(spark, out_dir), "heart_failure", samples)
 
 
 def heart_failure_grid_search(
@@ -68,27 +83,28 @@ def heart_failure_grid_search(
     out_dir: str | None = None,
     learning_rates: Sequence[float] = (1.0, 0.001),
     widths: Sequence[int] = (4, 128),
-    epochs: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a network for every learning rate and width on one split, and flag the best validation ROC area.
 
-    All settings learn in the same passes over the data. Ties go to the smaller width, then the smaller
+    Each takes gradient steps until its loss settles. Ties go to the smaller width, then the smaller
     rate. Each setting's validation scores are stored as ``scores/heart_failure_grid``.
     """
-    records = _split_records(spark, data_dir, seed)
-    samples = records.select("subject_id", "label", "split", hashed_inputs("features", NETWORK_INPUTS).alias("inputs"))
-    train = in_split(samples, TRAIN).withColumn("targets", binary_targets("label"))
-    grid = list(product(learning_rates, widths))
-    base_rate = output_rates(train, 1)
-    starts = [initial_weights(NETWORK_INPUTS, width, base_rate, seed) for _, width in grid]
-    networks = train_networks(train, ["subject_id"], starts, [Recipe(rate) for rate, _ in grid], epochs, seed)
-
+    workspace, grid = Workspace(spark, out_dir), list(product(learning_rates, widths))
+    samples, n_inputs = network_samples(spark, data_dir, workspace, seed)
+    base_rate = output_rates(in_split(samples, TRAIN), 1)
+    priors = {width: initial_weights(n_inputs, width, base_rate, seed) for width in widths}
+    with trainer_for(in_split(samples, TRAIN), priors[max(widths)]) as trainer:
+        fits = in_parallel(spark, lambda setting: trainer.train(priors[setting[1]], Recipe(setting[0])), grid)
+    names = (f"rate {rate}, width {width}" for rate, width in grid)
+    report_fits(workspace, "heart_failure_grid", {name: fit.progress for name, fit in zip(names, fits)})
+
+    networks = [fit.weights for fit in fits]
     numbered = [(number, *setting) for number, setting in enumerate(grid)]
     settings = small_table(spark, numbered, "candidate int, learning_rate double, width int")
     scored = apply_networks(in_split(samples, VAL), networks).withColumn("score", F.col("probabilities")[0])
     labelled = scored.join(settings, "candidate").select(*settings.columns, "subject_id", "label", "score")
-    scores = Workspace(spark, out_dir).write("scores/heart_failure_grid", labelled)
+    scores = workspace.write("scores/heart_failure_grid", labelled)
 
     areas = settings.join(roc_auc(scores, "score", "label", ["candidate"]), "candidate", "left")
     return top_rows(areas, [F.desc_nulls_last("roc_auc"), "width", "learning_rate"], len(grid)).select(
@@ -106,6 +122,6 @@ def score_synthetic_records(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     A classifier learns ``label`` from the ``categories`` of all ``real`` records, and gives each ``synthetic``
     one a ``score``. Every row also carries the overall ``roc_auc`` and ``accuracy`` against ``intended_label``.
     """
-    classifier = fit_classifier(real.withColumn("features", F.col("categories")), CATEGORY_FEATURES)
+    classifier = fit_classifier(real.withColumn("features", F.col("categories")))
     scores = snapshot(classifier.score(synthetic.withColumn("features", F.col("categories"))))
     return attach_summary(scores, binary_metrics(scores, label="intended_label").select("roc_auc", "accuracy"), [])

@@ -11,10 +11,9 @@ from chartloom.operators.sampling import DEFAULT_SEED, TEST, TRAIN, TRAIN_TEST,
 from chartloom.operators.visits import visit_at
 from chartloom.plans.diagnoses.visits import DiagnosisCohort, returning_patients
 from chartloom.plans.experiments import run_experiment
+from chartloom.sources.scratch import snapshot
 from chartloom.sources.workspace import Workspace
 
-CATEGORY_FEATURES = 2**14
-
 
 def last_visit_mortality_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
@@ -22,8 +21,8 @@ def last_visit_mortality_model(
     """Predict death in hospital from the diagnosis categories of each patient's last visit."""
     last_visits = visit_at(DiagnosisCohort(spark, data_dir).visits, -1)
     samples = last_visits.select("subject_id", F.col("mortality").alias("label"), F.col("codes").alias("features"))
-    split = split_rows(samples, "subject_id", TRAIN_TEST, seed)
-    scores = run_experiment(Workspace(spark, out_dir), "last_visit_mortality", split, width=CATEGORY_FEATURES)
+    split = split_rows(snapshot(samples), "subject_id", TRAIN_TEST, seed)
+    scores = run_experiment(Workspace(spark, out_dir), "last_visit_mortality", split)
     return scores.withColumn("predicted", predict_label("score"))
 
 
@@ -39,5 +38,5 @@ def visit_history_mortality_model(
     features = F.concat(F.flatten("visits").cast("array<string>"), ordered).alias("features")
     histories = returning_patients(DiagnosisCohort(spark, data_dir).visits)
     samples = histories.select("subject_id", "n_visits", F.col("mortality").alias("label"), features)
-    split = split_rows(samples, "subject_id", {TRAIN: 0.7, TEST: 0.3}, seed)
+    split = split_rows(snapshot(samples), "subject_id", {TRAIN: 0.7, TEST: 0.3}, seed)
     return run_experiment(Workspace(spark, out_dir), "visit_history_mortality", split)

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_in_order
+from chartloom.functions.numeric import ratio_or_zero
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
 from chartloom.models.network import Recipe, initial_weights
-from chartloom.models.training import output_rates, reconstruct, train_networks
+from chartloom.models.training import output_rates, reconstruct, trainer_for
 from chartloom.models.word_vectors import fit_word2vec
 from chartloom.operators.embeddings import cluster_separation
 from chartloom.operators.sampling import DEFAULT_SEED
+from chartloom.operators.sequences import gather_visits
 from chartloom.plans.diagnoses.visits import DiagnosisCohort
-from chartloom.plans.experiments import save_network
+from chartloom.plans.experiments import report_fits, save_network
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.workspace import Workspace
 
 EMBEDDING_SIZE = 32
-
-# The autoencoder tells apart the last visit, the one before, the two before that, and all earlier ones.
-RECENCY_SLOTS = 4
-MAX_SLOT_INPUTS = 2**14
+AUTOENCODER_RECIPE = Recipe(penalty=3.0, output_penalty=3.0)
 
 
 def diagnosis_category_vectors(
@@ -34,35 +33,35 @@ def diagnosis_category_vectors(
     return fit_word2vec(visits, "categories", size, min_visits, seed=seed).toDF("category", "n_visits", "vector")
 
 
-def _categories_by_slot(visits: DataFrame, n_inputs: int) -> DataFrame:
-    """Each patient's set of pairs of category and recency slot: at most ``n_inputs``, however long the history."""
-    entries = visits.withColumn("code", F.explode("codes"))
-    slot = F.least(F.ceil(F.log2(F.col("n_visits") - F.col("visit_no"))), F.lit(RECENCY_SLOTS - 1)).cast("int")
-    inputs = F.sort_array(F.collect_set((F.col("code") * RECENCY_SLOTS + slot) % n_inputs))
-    return entries.groupBy("subject_id", "n_visits").agg(inputs.alias("inputs"))
+def _f1(tp: Column, fp: Column, fn: Column) -> Column:
+    return ratio_or_zero(2 * tp, 2 * tp + fp + fn)
 
 
 def patient_sequence_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    size: int = EMBEDDING_SIZE,
-    epochs: int = 6,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = EMBEDDING_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn one vector per patient, without labels, from which their visit sequence can be rebuilt.
 
-    An autoencoder reads which categories occurred in which of the patient's recent and earlier visits, and
-    has to give them back through ``size`` hidden numbers. Returns those as ``embedding``, with the log loss
-    of the patient's reconstruction. The network is saved as ``models/sequence_autoencoder``.
+    An autoencoder reads the categories of every visit at its own position, and has to give each visit back
+    through ``size`` hidden numbers. Returns those as ``embedding``, with the log loss of the reconstruction and
+    each visit's F1. Stores that as ``patient_embeddings`` and the network as ``models/sequence_autoencoder``, and
+    reports the micro F1 by how many visits ago a visit was; the row where that is null covers all.
     """
-    cohort = DiagnosisCohort(spark, data_dir)
-    n_inputs = min(max(cohort.vocabulary.count(), 1) * RECENCY_SLOTS, MAX_SLOT_INPUTS)
-    samples = snapshot(_categories_by_slot(cohort.visits, n_inputs)).withColumn("targets", F.col("inputs"))
-    start = initial_weights(n_inputs, size, output_rates(samples, n_inputs), seed)
-    [network] = train_networks(samples, ["subject_id"], [start], [Recipe()], epochs, seed)
-    save_network(Workspace(spark, out_dir), "sequence_autoencoder", network)
-    return reconstruct(samples.drop("targets"), network)
+    workspace, cohort = Workspace(spark, out_dir), DiagnosisCohort(spark, data_dir)
+    n_categories, samples = cohort.vocabulary.count(), snapshot(gather_visits(cohort.visits, {"inputs": "codes"}))
+    rates = output_rates(cohort.visits.withColumnRenamed("codes", "targets"), n_categories)
+    prior = initial_weights(n_categories, size, rates, seed)
+    with trainer_for(samples.withColumn("targets", F.col("inputs")), prior) as trainer:
+        network = trainer.train(prior, AUTOENCODER_RECIPE)
+    save_network(workspace, "sequence_autoencoder", network.weights)
+    report_fits(workspace, "sequence_autoencoder", {"autoencoder": network.progress})
+
+    rebuilt = workspace.write("patient_embeddings", reconstruct(samples, network.weights))
+    visits = rebuilt.select(F.posexplode(F.reverse("steps")).alias("visits_ago", "visit"))
+    micro_f1 = _f1(F.sum("visit.tp"), F.sum("visit.fp"), F.sum("visit.fn")).alias("micro_f1")
+    workspace.report("visit_reconstruction", visits.rollup("visits_ago").agg(F.count("*").alias("n_visits"), micro_f1))
+    per_visit = F.transform("steps", lambda visit: _f1(visit["tp"], visit["fp"], visit["fn"]))
+    return rebuilt.withColumn("visit_f1", per_visit).drop("steps")
 
 
 def patient_clusters(
@@ -74,7 +73,7 @@ def patient_clusters(
     """
     workspace = Workspace(spark, out_dir)
     embedded = patient_sequence_embeddings(spark, data_dir, workspace.root, seed=seed)
-    patients = workspace.write("patient_embeddings", embedded).select("subject_id", "n_visits", "embedding")
+    patients = embedded.select("subject_id", "n_visits", "embedding")
     clustered = kmeans_clusters(patients, "subject_id", "embedding", EMBEDDING_SIZE, k, seed)
     workspace.report("patient_cluster_separation", cluster_separation(clustered, "embedding", "cluster"))
     point = fit_principal_axes(patients, "embedding", EMBEDDING_SIZE, k=2).coordinates("embedding")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.models.classifiers import Classifier, fit_classifier
+from chartloom.models.descent import Progress
 from chartloom.models.network import Weights, weights_to_bytes
 from chartloom.operators.metrics import binary_metrics
 from chartloom.operators.sampling import TRAIN
 from chartloom.session import side_by_side
+from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
 
 
@@ -26,22 +29,34 @@ def run_experiment(workspace: Workspace, name: str, samples: DataFrame, **option
 
 
 def publish_classifier(workspace: Workspace, name: str, classifier: Classifier, samples: DataFrame) -> DataFrame:
-    """Save the model as ``models/<name>``, and score and report all samples as ``publish_scores`` does."""
-    _, scores = side_by_side(
+    """Save the model as ``models/<name>``, report its fit, and score all samples as ``publish_scores`` does."""
+    *_, scores = side_by_side(
         workspace.spark,
+        lambda: report_fits(workspace, name, {name: classifier.progress}),
         lambda: classifier.save(workspace.new_path(f"models/{name}")),
         lambda: publish_scores(workspace, name, classifier.score(samples)),
     )
     return scores
 
 
-def publish_scores(workspace: Workspace, name: str, scored: DataFrame) -> DataFrame:
-    """Store scored samples as ``scores/<name>``, and their metrics per split as ``reports/<name>``."""
+def publish_scores(workspace: Workspace, name: str, scored: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
+    """Store scored samples as ``scores/<name>``, and their metrics per ``by`` as ``reports/<name>``."""
     scores = workspace.write(f"scores/{name}", scored)
-    workspace.report(name, binary_metrics(scores, by=["split"]))
+    workspace.report(name, binary_metrics(scores, by=list(by)))
     return scores
 
 
+def report_fits(workspace: Workspace, name: str, fits: Mapping[str, Progress]) -> DataFrame:
+    """Report as ``<name>_fit`` each model's training loss after every iteration, and whether it settled."""
+    rows = [
+        (model, iteration, float(loss), bool(progress.converged))
+        for model, progress in fits.items()
+        for iteration, loss in enumerate(progress.losses)
+    ]
+    table = small_table(workspace.spark, rows, "model string, iteration int, loss double, converged boolean")
+    return workspace.report(f"{name}_fit", table.coalesce(1))
+
+
 def save_network(workspace: Workspace, name: str, weights: Weights) -> str:
     """Save a network's weights as ``models/<name>`` and return the file's path."""
     return workspace.write_file(f"models/{name}", "weights.npz", weights_to_bytes(weights))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from chartloom.functions.arrays import multi_hot
 from chartloom.functions.numeric import predict_label
 from chartloom.models.classifiers import best_candidate, grid_search
 from chartloom.models.network import Recipe, Weights, initial_weights
-from chartloom.models.training import apply_networks, hashed_inputs, output_rates, train_networks
+from chartloom.models.training import apply_networks, output_rates, trainer_for
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.multilabel import multilabel_scores
 from chartloom.operators.ontology import mapped_codes_per_visit
@@ -20,15 +21,15 @@ from chartloom.operators.sampling import DEFAULT_SEED, TEST, TRAIN, TRAIN_VAL_TE
 from chartloom.operators.shaping import require_min_length
 from chartloom.operators.tasks import label_by_next_visit
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
-from chartloom.plans.experiments import in_split, publish_classifier, save_network
+from chartloom.plans.experiments import in_split, publish_classifier, report_fits, save_network
 from chartloom.plans.records.dataset import read_dataset
 from chartloom.plans.records.samples import build_drug_samples
 from chartloom.plans.records.terminology import clinical_groups
+from chartloom.session import side_by_side
 from chartloom.sources.coded_tables import DIAGNOSES
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.workspace import Workspace
 
-RECOMMENDER_INPUTS = 2**14
 RECOMMENDER_WIDTH = 64
 
 
@@ -72,32 +73,47 @@ def _history_bag() -> Column:
 
 
 def drug_recommendation_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Recommend drug classes for a visit from its diagnoses and procedures and the patient's history.
 
-    One network scores every class that occurs in training. The epoch with the best validation weighted
-    Jaccard is saved, with its classes as ``drug_classes``, and its test metrics are reported.
+    One network scores every class that occurs in training. It is validated after 1, 2, 4, 8 and so on passes over
+    the data, and when its loss has settled. The state with the best validation weighted Jaccard is saved, with its
+    inputs as ``drug_features`` and its outputs as ``drug_classes``, and its test metrics are reported.
     """
-    workspace = Workspace(spark, out_dir)
-    inputs = hashed_inputs(_history_bag(), RECOMMENDER_INPUTS).alias("inputs")
-    visits = snapshot(build_drug_samples(spark, data_dir).select("hadm_id", "subject_id", "drugs", inputs))
+    workspace, bag = Workspace(spark, out_dir), _history_bag().alias("features")
+    visits = snapshot(build_drug_samples(spark, data_dir).select("hadm_id", "subject_id", "drugs", bag))
     split = split_by_patient(visits, "subject_id", TRAIN_VAL_TEST, seed)
-    classes = workspace.write("drug_classes", build_vocabulary(in_split(split, TRAIN), "drugs"))
-    samples = snapshot(split.join(encode_tokens(visits, classes, "drugs", "targets", key=VISIT_KEYS), VISIT_KEYS))
+    features, classes = side_by_side(
+        spark,
+        lambda: workspace.write("drug_features", build_vocabulary(in_split(split, TRAIN), "features")),
+        lambda: workspace.write("drug_classes", build_vocabulary(in_split(split, TRAIN), "drugs")),
+    )
+    inputs = encode_tokens(visits, features, "features", "inputs", key=VISIT_KEYS)
+    targets = encode_tokens(visits, classes, "drugs", "targets", key=VISIT_KEYS)
+    samples = snapshot(split.drop("features").join(inputs, VISIT_KEYS).join(targets, VISIT_KEYS))
 
     train, n_classes = in_split(samples, TRAIN), classes.count()
-    start = initial_weights(RECOMMENDER_INPUTS, RECOMMENDER_WIDTH, output_rates(train, n_classes), seed)
-    by_epoch: list[Weights] = []
-    train_networks(train, VISIT_KEYS, [start], [Recipe()], epochs, seed, after_epoch=by_epoch.extend)
+    prior = initial_weights(features.count(), RECOMMENDER_WIDTH, output_rates(train, n_classes), seed)
+    by_epoch, epochs = {}, count(1)
+
+    def keep_some(weights: Weights) -> None:
+        if (epoch := next(epochs)).bit_count() == 1:
+            by_epoch[epoch] = weights
+
+    with trainer_for(train, prior) as trainer:
+        network = trainer.train(prior, Recipe(), after_step=keep_some)
+    by_epoch[len(network.progress.losses) - 1] = network.weights
+    report_fits(workspace, "drug_recommendation", {"recommender": network.progress})
 
     def evaluate(networks: list[Weights], part: str) -> DataFrame:
         scored = apply_networks(in_split(samples, part), networks)
         with_truth = scored.select("candidate", "probabilities", multi_hot("targets", n_classes).alias("truth"))
         return multilabel_scores(snapshot(with_truth), "probabilities", "truth", ["candidate"])
 
-    validated = workspace.report("drug_recommendation_epochs", evaluate(by_epoch, VAL))
-    best = by_epoch[best_candidate(validated, "jaccard_weighted")]
+    candidates, epoch_no = list(by_epoch.values()), F.lit(list(by_epoch))[F.col("candidate")]
+    validated = evaluate(candidates, VAL).withColumn("epoch_no", epoch_no)
+    best = candidates[best_candidate(workspace.report("drug_recommendation_epochs", validated), "jaccard_weighted")]
     save_network(workspace, "drug_recommendation", best)
     workspace.report("drug_recommendation", evaluate([best], TEST).drop("candidate"))
 

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from chartloom.models import word_vectors
+from chartloom.models import classifiers
 from chartloom.models.classifiers import Classifier, fit_classifier, grid_search
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_linear, fit_principal_axes
@@ -42,6 +42,16 @@ def test_one_label_in_training_still_gives_scores(spark, label):
     assert all(0 < abs(row["score"] - label) < 0.5 for row in rows_of(fit_classifier(rows, width=16).score(rows)))
 
 
+def test_every_token_keeps_an_input_of_its_own_in_the_saved_model(spark, tmp_path):
+    rows = spark.range(3_000).selectExpr("array(concat('code', id)) AS features", "int(id % 2) AS label")
+    fitted = fit_classifier(rows, penalty=0.01)
+    assert fitted.progress.converged and fitted.progress.losses[-1] < fitted.progress.losses[0] / 2
+    fitted.save(str(tmp_path / "model"))
+    loaded = Classifier.load(spark, str(tmp_path / "model"))
+    assert all(abs(row["score"] - row["label"]) < 0.1 for row in rows_of(loaded.score(rows)))
+    assert loaded.score(spark.range(1).selectExpr("array('unseen') AS features")).first()[0] == approx(0.5)
+
+
 def test_grid_search_flags_the_best_validation_metric(points):
     grid = [{"width": 2, "penalty": 1e7}, {"width": 2, "penalty": 0.1}]
     best, results = grid_search(points.where("id < 300"), points.where("id >= 300"), grid, "brier_skill")
@@ -49,6 +59,12 @@ def test_grid_search_flags_the_best_validation_metric(points):
     assert max(row["score"] for row in rows_of(best.score(points))) > 0.9
 
 
+def test_a_vocabulary_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_FEATURES", 5)
+    with pytest.raises(ValueError, match="distinct tokens"):
+        fit_classifier(spark.range(9).selectExpr("array(id) AS features", "int(id % 2) AS label"))
+
+
 def test_clusters_do_not_depend_on_row_order(points):
     def clusters(rows):
         return kmeans_clusters(rows, "id", "features", size=2, k=3)
@@ -63,13 +79,17 @@ def test_equal_vectors_have_no_spread_to_find(spark):
     assert {row["cluster"] for row in rows_of(kmeans_clusters(equal, "id", "v", size=2))} == {0}
 
 
-@pytest.mark.parametrize("skip_gram_limit", [word_vectors.MAX_SKIP_GRAM_NUMBERS, 0], ids=["skip-gram", "counts"])
-def test_words_of_one_topic_lie_closer_than_words_of_two(spark, monkeypatch, skip_gram_limit):
-    monkeypatch.setattr(word_vectors, "MAX_SKIP_GRAM_NUMBERS", skip_gram_limit)
+def test_words_of_one_topic_lie_closer_than_words_of_two_on_any_cluster(spark, crowded):
     random = np.random.default_rng(12)
     texts = [([f"{topic}{n}" for n in random.integers(0, 10, 30)],) for topic in "ab" * 150]
-    corpus = small_table(spark, [*texts, *[(["lonely"],)] * 20, (["rare"],), ([],)], "words array<string>")
-    learned = sorted(rows_of(fit_word2vec(corpus, "words", size=32)), key=lambda row: row["token"])
+    texts += [*[(["lonely"],)] * 20, (["rare"],), ([],)]
+
+    def learn(session, n_partitions):
+        corpus = small_table(session, texts, "words array<string>").repartition(n_partitions)
+        return sorted(rows_of(fit_word2vec(corpus, "words", size=32)), key=lambda row: row["token"])
+
+    learned = learn(spark, 1)
+    assert learned == learn(crowded, 8)
     assert [row["token"] for row in learned[20:]] == ["lonely"] and any(learned[20]["vector"])
     similarity = np.corrcoef([row["vector"] for row in learned[:20]])
     assert min(similarity[:10, :10].min(), similarity[10:, 10:].min()) > similarity[:10, 10:].max()

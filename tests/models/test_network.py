@@ -1,42 +1,63 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from pyspark import SparkContext
 
-from chartloom.models.network import MINIBATCH_ROWS, Recipe, initial_weights, learn, predict
-from chartloom.models.training import apply_networks, binary_targets, output_rates, train_networks
-from tests.support import pairwise_auc, rows_of
+from chartloom.models import descent
+from chartloom.models.descent import minimise
+from chartloom.models.network import Recipe, add_gradient, initial_weights, predict
+from chartloom.models.training import apply_networks, binary_targets, output_rates, trainer_for
+from chartloom.sources.tables import small_table
+from tests.support import auc_of, rows_of
 
 INPUTS = pa.array([[0, 2, 2], [], [1, 3], [3]])
 TARGETS = pa.array([[0], [], [0, 1], [1]])
 TRUTH = np.array([[1, 0], [0, 0], [1, 1], [0, 1]])
 
 
-def stated_loss(weights, recipe):
-    probabilities = predict(weights, INPUTS)[1]
-    toward_label = np.log(probabilities / (1 - probabilities)) * (2 * TRUTH - 1)
-    handicapped = (toward_label - np.array(recipe.margins)[TRUTH]) * np.array(recipe.costs(weights))[TRUTH]
-    return np.log1p(np.exp(-handicapped)).sum() / MINIBATCH_ROWS
+def in_two_sequences(lists):
+    return pa.ListArray.from_arrays([0, 3, 4], lists)
 
 
-@pytest.mark.parametrize("recipe", [Recipe(1.0), Recipe(1.0, (0.1, 0.4)), Recipe(1.0, (0.1, 0.4), 2.0, 0.3)])
-def test_a_step_follows_the_numerical_gradient(recipe):
+def random_weights():
     random = np.random.default_rng(10)
-    start = {name: random.normal(size=array.shape) for name, array in initial_weights(5, 3, np.ones(2) / 2, 0).items()}
-    moved = {name: array.copy() for name, array in start.items()}
-    learn(moved, recipe, INPUTS, TARGETS)
+    return {name: random.normal(size=array.shape) for name, array in initial_weights(5, 4, np.ones(2) / 2, 0).items()}
+
+
+def loss_and_gradient(weights, recipe, inputs, targets):
+    gradient = {name: np.zeros_like(array) for name, array in weights.items()}
+    return add_gradient(gradient, weights, recipe, inputs, targets), gradient
+
+
+@pytest.mark.parametrize("arrange", [lambda lists: lists, in_two_sequences], ids=["bags", "sequences"])
+@pytest.mark.parametrize("recipe", [Recipe(), Recipe(margins=(0.1, 0.4)), Recipe(None, (0.1, 0.4), 2.0, 0.3)])
+def test_the_gradient_is_that_of_the_stated_loss(recipe, arrange):
+    def stated_loss(weights):
+        probabilities = predict(weights, arrange(INPUTS))[1]
+        toward_label = np.log(probabilities / (1 - probabilities)) * (2 * TRUTH - 1)
+        handicapped = (toward_label - np.array(recipe.margins)[TRUTH]) * np.array(recipe.costs(weights))[TRUTH]
+        return np.log1p(np.exp(-handicapped)).sum()
+
+    start, random = random_weights(), np.random.default_rng(11)
+    loss, gradient = loss_and_gradient(start, recipe, arrange(INPUTS), arrange(TARGETS))
+    assert loss == pytest.approx(stated_loss(start))
     for name, array in start.items():
         nudge = random.normal(size=array.shape) * 1e-6
-        rise = stated_loss({**start, name: array + nudge}, recipe) - stated_loss({**start, name: array - nudge}, recipe)
-        assert np.sum((array - moved[name]) * nudge) == pytest.approx(rise / 2, rel=1e-4, abs=1e-14)
+        rise = stated_loss({**start, name: array + nudge}) - stated_loss({**start, name: array - nudge})
+        assert np.sum(gradient[name] * nudge) == pytest.approx(rise / 2, rel=1e-4, abs=1e-14)
 
 
 def test_a_frozen_hidden_layer_stays_as_it_is():
-    weights = initial_weights(5, 3, np.ones(2) / 2, 0)
-    hidden, probabilities = predict(weights, INPUTS)
-    learn(weights, Recipe(freeze_hidden=True), INPUTS, TARGETS)
-    assert np.array_equal(predict(weights, INPUTS)[0], hidden)
-    assert not np.array_equal(predict(weights, INPUTS)[1], probabilities)
+    _, gradient = loss_and_gradient(random_weights(), Recipe(freeze_hidden=True), INPUTS, TARGETS)
+    assert [name for name, array in gradient.items() if array.any()] == ["output", "output_bias"]
+
+
+@pytest.mark.parametrize("one, other", [(0, 1), (2, 3), (0, 40), (58, 59)])
+def test_swapping_any_two_visits_changes_the_embedding(one, other):
+    visits = [[code] for code in range(60)]
+    swapped = [visits[{one: other, other: one}.get(place, place)] for place in range(60)]
+    hidden, _ = predict(initial_weights(60, 32, np.full(60, 0.1), 0), pa.array([visits, swapped, visits]))
+    assert np.abs(hidden[0] - hidden[1]).max() > 1e-3 and np.array_equal(hidden[0], hidden[2])
 
 
 def test_a_network_too_large_to_broadcast_is_refused():
@@ -44,18 +65,35 @@ def test_a_network_too_large_to_broadcast_is_refused():
         initial_weights(2**24, 8, np.ones(1), 0)
 
 
-def test_shards_together_learn_a_planted_signal_in_any_row_order(spark):
-    label = (F.col("id") % 5 == 0).cast("int")
-    inputs = F.array(label, 2 + F.col("id") % 7, 9 + F.col("id") % 11).cast("array<int>")
-    samples = spark.range(7_000).withColumns({"label": label, "inputs": inputs})
-    samples = samples.withColumn("targets", binary_targets("label"))
-    rates = output_rates(samples, 1)
-    assert rates == pytest.approx([0.2], abs=1e-3)
+def test_a_descent_finds_the_minimum_or_says_that_it_did_not(monkeypatch):
+    def valley(point):
+        (x, y), bend = point, point[1] - point[0] ** 2
+        return 1 + (1 - x) ** 2 + 100 * bend**2, np.array([2 * (x - 1) - 400 * x * bend, 200 * bend])
+
+    found = minimise(valley, np.zeros(2), 1e-14)
+    assert found.point == pytest.approx([1, 1], abs=1e-5) and found.progress.converged
+    monkeypatch.setattr(descent, "MAX_ITERATIONS", 5)
+    assert not minimise(valley, np.zeros(2), 1e-14).progress.converged
+
+
+def test_one_core_and_eight_learn_a_sparse_signal_alike(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    codes = random.integers(0, 400, (6_000, 6))
+    labels = random.random(6_000) < np.where((codes < 10).any(axis=1), 0.8, 0.02)
+    rows = list(zip(range(6_000), codes.tolist(), labels.astype(int).tolist()))
+    samples = small_table(spark, rows, "id int, inputs array<int>, label int")
+    train = samples.where("id < 5000").withColumn("targets", binary_targets("label"))
+    assert output_rates(train, 1) == pytest.approx([labels[:5_000].mean()], abs=1e-3)
+    prior = initial_weights(400, 4, output_rates(train, 1), 0)
 
-    def train(rows):
-        return train_networks(rows, ["id"], [initial_weights(20, 4, rates, 0)], [Recipe()], epochs=2)
+    def held_out_scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with trainer_for(train, prior) as trainer:
+            network = trainer.train(prior, Recipe())
+            assert trainer.shards.rdd.getNumPartitions() == cores and network.progress.converged
+        scored = apply_networks(samples.where("id >= 5000"), [network.weights]).orderBy("id")
+        return rows_of(scored.selectExpr("label", "probabilities[0] AS score"))
 
-    networks = train(samples)
-    assert np.allclose(networks[0]["embedding"], train(samples.repartition(3))[0]["embedding"])
-    scored = rows_of(apply_networks(samples, networks))
-    assert pairwise_auc([row["probabilities"][0] for row in scored], [row["label"] for row in scored]) == 1.0
+    alone, together = held_out_scores(1), held_out_scores(8)
+    assert [row["score"] for row in together] == pytest.approx([row["score"] for row in alone], abs=1e-9)
+    assert auc_of(together) > 0.88

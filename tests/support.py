@@ -193,3 +193,11 @@ def encode_png(image: np.ndarray, filters: Sequence[int] = (0,), interlaced: boo
     data = zlib.compress(b"".join(lines))
     chunks = [b"IHDR" + header, b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
     return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
+
+
+def assert_principal_coordinates(rows: Sequence[dict], vectors: Sequence[Sequence[float]]) -> None:
+    """The rows' ``x`` and ``y`` are the vectors' coordinates on their two principal axes, up to each axis's sign."""
+    centred = np.array(vectors) - np.mean(vectors, axis=0)
+    expected = centred @ np.linalg.svd(centred, full_matrices=False)[2][:2].T
+    found = np.array([[row["x"], row["y"]] for row in rows])
+    assert np.allclose(found * np.sign((found * expected).sum(axis=0)), expected, rtol=0, atol=1e-6)
