@@ -27,6 +27,15 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, rows)
 
 
+def slices_by_size(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``n_bytes``, or of a single row that is larger."""
+    for batch in batches:
+        if batch.nbytes > n_bytes and batch.num_rows > 1:
+            yield from slices_by_size(slices([batch], (batch.num_rows + 1) // 2), n_bytes)
+        else:
+            yield batch
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):

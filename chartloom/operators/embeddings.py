@@ -66,6 +66,20 @@ def least_typical(df: DataFrame, key: str, vector: str, group: str, size: int, m
     return scored.groupBy(group).agg(least.alias("least")).select(group, "least.*")
 
 
+def mean_cosines(df: DataFrame, vector: str, label: str, size: int) -> DataFrame:
+    """For each two labels, and each label with itself: their rows, and the mean cosine over pairs of different rows.
+
+    The cosines of all pairs add up to the product of the two sums of unit vectors, so no rows are ever paired.
+    """
+    units = df.select(label, unit_vector(vector).alias("_unit"))
+    sums = snapshot(units.groupBy(label).agg(F.count("*").alias("n"), vector_sum("_unit", size).alias("sum")))
+    one, other = (sums.toDF(f"label_{side}", f"n_{side}", f"sum_{side}") for side in "ab")
+    with_itself = F.when(F.col("label_a") == F.col("label_b"), F.col("n_a")).otherwise(0)
+    mean = F.try_divide(dot("sum_a", "sum_b") - with_itself, F.col("n_a").cast("double") * F.col("n_b") - with_itself)
+    pairs = one.join(other, F.col("label_a") <= F.col("label_b"))
+    return pairs.select("label_a", "label_b", "n_a", "n_b", mean.alias("mean_cosine"))
+
+
 def cluster_separation(df: DataFrame, vector: str, cluster: str) -> DataFrame:
     """One row: ``n`` vectors, ``k`` clusters, the sums of squares between and within, and their variance ratio.
 

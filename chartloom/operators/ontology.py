@@ -5,7 +5,7 @@ An ontology has one row per ``vocabulary`` and ``code``, with its ``parent_code`
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.codes import normalize_icd9
 from chartloom.operators.cohort import VISIT_KEYS
+from chartloom.operators.shaping import union_all
 from chartloom.operators.visits import first_appearance
 from chartloom.sources.scratch import snapshot
 
 CODE_KEYS = ["vocabulary", "code"]
 
+# For a source vocabulary, the one to translate it into, or several to pass through in turn. Within a list, a pair
+# of vocabulary and level also rolls the codes up: {"ICD9CM": "CCSCM", "NDC": ["RxNorm", ["ATC", 3]]}.
+CodeMappings = Mapping[str, str | Sequence[str | tuple[str, int]]]
+
 
 def _join_by_standard_code(df: DataFrame, by_code: DataFrame, how: str) -> DataFrame:
     standardized = df.withColumn("standard_code", normalize_icd9("code", "vocabulary"))
@@ -88,6 +93,31 @@ def map_codes(df: DataFrame, pairs: DataFrame) -> DataFrame:
     return _join_by_standard_code(df, pairs, "inner").select(*df.columns, "mapped_vocabulary", "mapped_code")
 
 
+def translate_events(events: DataFrame, ontology: DataFrame, mappings: CodeMappings) -> DataFrame:
+    """One event for each distinct translation of an event's code, with the code as it was as ``source_code``.
+
+    An event without a translation drops, unless its vocabulary has no mapping; then it keeps its code.
+    """
+    routes = union_all(_route(ontology, source, steps) for source, steps in mappings.items())
+    joined = _join_by_standard_code(events, snapshot(routes), "left")
+    kept = joined.where(F.col("mapped_code").isNotNull() | ~F.col("vocabulary").isin(list(mappings)))
+    translated = {name: F.coalesce(f"mapped_{name}", name) for name in CODE_KEYS}
+    return kept.withColumns({"source_code": F.col("code"), **translated}).select(*events.columns, "source_code")
+
+
+def _route(ontology: DataFrame, source: str, steps: str | Sequence[str | tuple[str, int]]) -> DataFrame:
+    """The ``crosswalk`` from ``source`` through each of ``steps``."""
+    if not steps:
+        raise ValueError(f"the mapping of {source!r} names no vocabulary")
+    first, *later = [steps] if isinstance(steps, str) else steps
+    target, level = (first, None) if isinstance(first, str) else first
+    pairs = crosswalk(ontology, source, target, level)
+    if not later:
+        return pairs
+    onward = _route(ontology, target, later).drop("vocabulary").withColumnRenamed("code", "via")
+    return pairs.select(*CODE_KEYS, F.col("mapped_code").alias("via")).join(onward, "via").drop("via").distinct()
+
+
 def mapped_codes_per_visit(events: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """Per visit and source table: its distinct mapped codes as ``name``, ``n_events`` and ``n_unmapped``.
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartloom.functions.arrays import collect_in_order, sort_key
-from chartloom.operators.batches import ROWS_PER_STEP, slices, to_python
+from chartloom.operators.batches import slices_by_size, to_python
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.visits import EVENT_ORDER, VISIT_ORDER
 
@@ -28,6 +28,8 @@ RECORD_SCHEMA = """
 Record = dict[str, Any]
 TaskRule = Callable[[Record], Iterable[Mapping[str, Any]]]
 
+# Records take many times their size once they are Python objects.
+_BYTES_PER_STEP = 2**21
 _EVENT_FIELDS = ("source_table", "vocabulary", "code", "seq_num", "event_time", "dosage")
 _VISIT_FIELDS = ("hadm_id", "admittime", "dischtime", "hospital_expire_flag")
 
@@ -47,10 +49,13 @@ def nest_records(
     """One row per patient, in ``RECORD_SCHEMA``. Patients without visits and visits without events stay.
 
     Visits are in admission order. Events are in time order, untimed ones last, then by source table and
-    position. The named extra columns of patients and visits are kept as free ``attributes``.
+    position. The named extra columns of patients and visits are kept as free ``attributes``. Translated
+    events keep their ``source_code`` as a further field.
     """
-    event_order = sort_key("event_time", "source_table", "seq_num", "code", "dosage")
-    listed = events.groupBy(VISIT_KEYS).agg(collect_in_order(F.struct(*_EVENT_FIELDS), event_order).alias("events"))
+    origin = ["source_code"] if "source_code" in events.columns else []
+    event_order = sort_key("event_time", "source_table", "seq_num", *origin, "code", "dosage")
+    event = F.struct(*_EVENT_FIELDS, *origin)
+    listed = events.groupBy(VISIT_KEYS).agg(collect_in_order(event, event_order).alias("events"))
 
     # Maps cannot be sorted, so a visit's attributes travel as a list of entries until the visits are in order.
     visit = F.struct(
@@ -91,7 +96,7 @@ def apply_task(records: DataFrame, rule: TaskRule, schema: str) -> DataFrame:
     sample_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, ROWS_PER_STEP):
+        for batch in slices_by_size(batches, _BYTES_PER_STEP):
             found = [sample for patient in to_python(batch.to_struct_array()) for sample in rule(patient)]
             yield pa.RecordBatch.from_pylist(found, sample_schema)
 
@@ -99,7 +104,11 @@ def apply_task(records: DataFrame, rule: TaskRule, schema: str) -> DataFrame:
 
 
 def code_list(visit: Record, source_table: str) -> list[str]:
-    """For task rules: a visit's distinct codes from one source table, by priority, time and code."""
-    events = [event for event in visit["events"] if event["source_table"] == source_table]
-    events.sort(key=lambda event: [(event[field] is None, event[field]) for field in EVENT_ORDER])
+    """For task rules: a visit's distinct codes from one source table, by priority, time and code as first written."""
+
+    def place(event: Record) -> list[tuple]:
+        as_written = {**event, "code": event.get("source_code", event["code"])}
+        return [*((as_written[field] is None, as_written[field]) for field in EVENT_ORDER), (False, event["code"])]
+
+    events = sorted((event for event in visit["events"] if event["source_table"] == source_table), key=place)
     return list(dict.fromkeys(event["code"] for event in events))

@@ -45,7 +45,7 @@ def word_vectors(
 
 def similar_words(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = MIN_WORD_COUNT) -> DataFrame:
     """Build a thesaurus of the corpus: for every frequent word, ``k`` words whose learned vectors lie close to it."""
-    words = number_rows(word_vectors(spark, data_dir, min_count=min_count), ["word"], "id").rows
+    words = number_rows(snapshot(word_vectors(spark, data_dir, min_count=min_count)), ["word"], "id").rows
     matches = approximate_neighbours(words, k)
     named = matches.join(words.select(F.col("id").alias("query_id"), "word"), "query_id").join(
         words.select(F.col("id").alias("neighbor_id"), F.col("word").alias("similar_word")), "neighbor_id"

@@ -1,5 +1,6 @@
 """Visits described by their diagnosis categories, and what can be learned from them."""
 
+from chartloom.plans.diagnoses.epochs import epoch_training_log
 from chartloom.plans.diagnoses.heart_failure import (
     heart_failure_grid_search,
     heart_failure_model,
@@ -11,6 +12,7 @@ from chartloom.plans.diagnoses.representations import (
     patient_clusters,
     patient_sequence_embeddings,
 )
+from chartloom.plans.diagnoses.synthesis import synthetic_patient_records
 from chartloom.plans.diagnoses.visits import (
     diagnosis_cohort_stats,
     diagnosis_visit_table,
@@ -23,6 +25,7 @@ __all__ = [
     "diagnosis_category_vectors",
     "diagnosis_cohort_stats",
     "diagnosis_visit_table",
+    "epoch_training_log",
     "frequent_code_sequences",
     "heart_failure_grid_search",
     "heart_failure_model",
@@ -31,6 +34,7 @@ __all__ = [
     "patient_clusters",
     "patient_multi_hot",
     "patient_sequence_embeddings",
+    "synthetic_patient_records",
     "visit_history_mortality_model",
     "visit_sequences",
 ]

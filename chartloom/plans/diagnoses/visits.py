@@ -117,7 +117,7 @@ def returning_patients(visits: DataFrame) -> DataFrame:
 def visit_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the visit table, then load the export as one sequence of code lists per returning patient."""
     _, folder = export_visit_table(DiagnosisCohort(spark, data_dir), Workspace(spark, out_dir), DEFAULT_SEED)
-    exported = scan_csv(spark, folder, EXPORT_SCHEMA)
+    exported = scan_csv(spark, folder, EXPORT_SCHEMA, multiline=False)
     return returning_patients(exported.withColumn("codes", unpack_codes("icd9")))
 
 

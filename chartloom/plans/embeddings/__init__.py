@@ -3,6 +3,7 @@
 from chartloom.plans.embeddings.vectors import (
     approx_nearest_vectors,
     calinski_harabasz,
+    class_similarity,
     cluster_embeddings,
     linear_layer_scores,
     nearest_vectors,
@@ -13,6 +14,7 @@ from chartloom.plans.embeddings.vectors import (
 __all__ = [
     "approx_nearest_vectors",
     "calinski_harabasz",
+    "class_similarity",
     "cluster_embeddings",
     "linear_layer_scores",
     "nearest_vectors",

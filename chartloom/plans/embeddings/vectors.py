@@ -14,7 +14,7 @@ from chartloom.functions.vectors import activate, all_finite, is_nonzero, predic
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
 from chartloom.operators.cell_search import approximate_neighbours
-from chartloom.operators.embeddings import cluster_separation, least_typical
+from chartloom.operators.embeddings import cluster_separation, least_typical, mean_cosines
 from chartloom.operators.neighbours import most_similar
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
@@ -57,6 +57,11 @@ def odd_one_out(spark: SparkSession, data_dir: str, size: int = VECTOR_SIZE) ->
     return odd_ones.withColumnRenamed("id", "vec_id")
 
 
+def class_similarity(spark: SparkSession, data_dir: str, size: int = VECTOR_SIZE) -> DataFrame:
+    """Measure how alike the vectors of each outcome class are, within the class and with every other."""
+    return mean_cosines(_directions(spark, data_dir, size).where(F.col("label").isNotNull()), "vector", "label", size)
+
+
 def cluster_embeddings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2, size: int = VECTOR_SIZE, seed: int = 0
 ) -> DataFrame:

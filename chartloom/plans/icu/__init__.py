@@ -1,6 +1,7 @@
 """Intensive care: the study cohort, its hourly token sequences, and models trained on them."""
 
 from chartloom.plans.icu.cohort import cohort_attrition, cohort_class_balance, icu_cohort
+from chartloom.plans.icu.deployment import score_patients, train_mortality_scorer
 from chartloom.plans.icu.episodes import (
     decode_episode_tokens,
     episode_build_report,
@@ -43,8 +44,10 @@ __all__ = [
     "measurement_zscores",
     "padded_episode_batches",
     "score_episode_sequences",
+    "score_patients",
     "stay_length_regression",
     "stay_token_sequences",
     "train_fitted_tokens",
+    "train_mortality_scorer",
     "windowed_measurements",
 ]

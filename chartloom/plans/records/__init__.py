@@ -12,6 +12,7 @@ from chartloom.plans.records.samples import (
     custom_task_samples,
     drug_recommendation_samples,
     history_gap_sequences,
+    mapped_task_samples,
     mortality_samples,
 )
 from chartloom.plans.records.terminology import (
@@ -37,6 +38,7 @@ __all__ = [
     "load_coded_csv",
     "map_codes_to_groups",
     "map_drugs_to_atc3",
+    "mapped_task_samples",
     "mortality_samples",
     "next_visit_mortality_model",
     "patient_records",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.cohort import VISIT_KEYS, restrict_to_cohort
+from chartloom.operators.ontology import CodeMappings, translate_events
 from chartloom.operators.records import RECORD_SCHEMA, nest_records, unnest_records
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.operators.visits import clean_events, count_events, number_events
@@ -22,7 +23,7 @@ from chartloom.sources.coded_tables import (
     load_stacked_events,
 )
 from chartloom.sources.delimited import scan_csv
-from chartloom.sources.tables import scan_tables
+from chartloom.sources.tables import scan_parquet, scan_tables
 from chartloom.sources.workspace import Workspace
 
 LAYOUTS: Mapping[str, Mapping[str, TableLayout]] = {"hospital": HOSPITAL_LAYOUT, "omop": OMOP_LAYOUT}
@@ -37,11 +38,19 @@ class CodedDataset(NamedTuple):
     events: DataFrame
 
 
-def read_dataset(spark: SparkSession, data_dir: str, source_tables: Sequence[str] = SOURCE_TABLES) -> CodedDataset:
-    """The coded dataset of a data folder, with the events of ``source_tables``."""
+def read_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    source_tables: Sequence[str] = SOURCE_TABLES,
+    mappings: CodeMappings | None = None,
+) -> CodedDataset:
+    """The coded dataset of a data folder, with the events of ``source_tables``, translated by any ``mappings``."""
     patients, admissions, visit_codes = scan_tables(spark, data_dir, "patients", "admissions", "visit_codes")
     visits = restrict_to_cohort(admissions, patients, ["subject_id"])
-    return CodedDataset(patients, visits, clean_events(load_stacked_events(visit_codes, source_tables), visits))
+    events = clean_events(load_stacked_events(visit_codes, source_tables), visits)
+    if mappings:
+        events = translate_events(events, scan_parquet(spark, data_dir, "medical_codes"), mappings)
+    return CodedDataset(patients, visits, events)
 
 
 def coded_events(
@@ -68,17 +77,22 @@ def coded_events(
 
 
 def load_coded_csv(
-    spark: SparkSession, data_dir: str, layout: str = "omop", tables: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    layout: str = "omop",
+    tables: Sequence[str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load a database's code tables, each exported as ``<table>.csv``, as coded events.
 
     ``layout`` is ``"omop"`` or ``"hospital"``, and ``tables`` picks some of its tables. Lines without both
-    ids or without a code drop.
+    ids or without a code drop. A large file is read by many tasks, unless ``multiline`` says that quoted fields
+    may hold line breaks.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
     chosen = choose_tables(LAYOUTS[layout], LAYOUTS[layout] if tables is None else tables)
-    files = {name: scan_csv(spark, f"{data_dir}/{name}.csv", table.schema) for name, table in chosen.items()}
+    files = {name: scan_csv(spark, f"{data_dir}/{name}.csv", table.schema, multiline) for name, table in chosen.items()}
     return drop_incomplete(load_coded_events(files, chosen), VISIT_KEYS).select(
         F.col("subject_id").alias("patient_id"),
         F.col("hadm_id").alias("visit_id"),
@@ -96,10 +110,17 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_records(
-    spark: SparkSession, data_dir: str, visit_attributes: Sequence[str] = VISIT_ATTRIBUTES
+    spark: SparkSession,
+    data_dir: str,
+    visit_attributes: Sequence[str] = VISIT_ATTRIBUTES,
+    source_tables: Sequence[str] = SOURCE_TABLES,
+    mappings: CodeMappings | None = None,
 ) -> DataFrame:
-    """Nest each patient's visits, and each visit's events, into one record."""
-    return nest_records(*read_dataset(spark, data_dir), visit_attributes=visit_attributes)
+    """Nest each patient's visits, and each visit's events, into one record.
+
+    With ``mappings`` the codes are translated, and each event also has the ``source_code`` that it came from.
+    """
+    return nest_records(*read_dataset(spark, data_dir, source_tables, mappings), visit_attributes=visit_attributes)
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +12,31 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import flatten_with_gaps
 from chartloom.operators.cohort import VISIT_KEYS
-from chartloom.operators.ontology import mapped_codes_per_visit
+from chartloom.operators.ontology import CodeMappings, mapped_codes_per_visit
 from chartloom.operators.records import Record, TaskRule, apply_task, code_list
-from chartloom.operators.tasks import count_samples, drug_histories, in_visit_order, label_by_next_visit
+from chartloom.operators.tasks import (
+    MORTALITY_LISTS,
+    count_samples,
+    drug_histories,
+    in_visit_order,
+    label_by_next_visit,
+)
 from chartloom.operators.visits import codes_per_visit, visit_history
 from chartloom.operators.vocabulary import GAP, PAD, UNKNOWN, build_vocabulary, encode_tokens
 from chartloom.plans.records.dataset import patient_records, read_dataset
 from chartloom.plans.records.terminology import drug_classes
-from chartloom.sources.coded_tables import DIAGNOSES, PRESCRIPTIONS, PROCEDURES
+from chartloom.sources.coded_tables import DIAGNOSES, PRESCRIPTIONS, PROCEDURES, SOURCE_TABLES
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.workspace import Workspace
 
 HISTORY_SPECIALS = (PAD, UNKNOWN, GAP)
 TREATMENT_SAMPLE = "hadm_id bigint, subject_id bigint, procedures array<string>, prescriptions array<string>, label int"
+MORTALITY_SAMPLE = """
+    hadm_id bigint, subject_id bigint,
+    conditions array<string>, procedures array<string>, drugs array<string>, label int"""
+
+# Diagnoses and procedures as their clinical groups, and products by way of their drug concept as drug classes.
+GROUPED_CODES = {"ICD9CM": "CCSCM", "ICD9PROC": "CCSPROC", "NDC": ["RxNorm", ("ATC", 3)]}
 
 
 def mortality_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,17 +80,49 @@ def history_gap_sequences(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def treatments_before_outcome(patient: Record) -> Iterator[Record]:
-    """A task rule: visits with both procedures and prescriptions, labelled with death in the next visit."""
+def _before_outcome(patient: Record, sources: Mapping[str, str]) -> Iterator[Record]:
     for visit, following in pairwise(patient["visits"]):
-        lists = {"procedures": code_list(visit, PROCEDURES), "prescriptions": code_list(visit, PRESCRIPTIONS)}
+        lists = {name: code_list(visit, table) for name, table in sources.items()}
         if all(lists.values()):
             died = following["hospital_expire_flag"] == 1
             yield {"hadm_id": visit["hadm_id"], "subject_id": patient["subject_id"], **lists, "label": int(died)}
 
 
+def treatments_before_outcome(patient: Record) -> Iterator[Record]:
+    """A task rule: visits with both procedures and prescriptions, labelled with death in the next visit."""
+    return _before_outcome(patient, {"procedures": PROCEDURES, "prescriptions": PRESCRIPTIONS})
+
+
+def codes_before_outcome(patient: Record) -> Iterator[Record]:
+    """A task rule: visits with conditions, procedures and drugs, labelled with death in the next visit."""
+    return _before_outcome(patient, MORTALITY_LISTS)
+
+
 def custom_task_samples(
     spark: SparkSession, data_dir: str, rule: TaskRule = treatments_before_outcome, schema: str = TREATMENT_SAMPLE
 ) -> DataFrame:
     """Apply your own Python ``rule`` to every patient record and gather the samples, in ``schema``, that it yields."""
     return apply_task(patient_records(spark, data_dir), rule, schema)
+
+
+def mapped_task_samples(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source_tables: Sequence[str] = SOURCE_TABLES,
+    mappings: CodeMappings = GROUPED_CODES,
+    rule: TaskRule = codes_before_outcome,
+    schema: str = MORTALITY_SAMPLE,
+    refresh: bool = False,
+) -> DataFrame:
+    """Translate the records' codes into other vocabularies, then apply your own ``rule`` to every patient.
+
+    The translated records are stored below ``mapped_records``, apart for each choice of tables and mappings, and
+    reused by later runs unless ``refresh`` is set.
+    """
+    choice = {"source_tables": sorted(source_tables), "mappings": dict(mappings)}
+    name = hashlib.sha256(json.dumps(choice, sort_keys=True).encode()).hexdigest()[:16]
+    records = Workspace(spark, out_dir, refresh).materialize(
+        f"mapped_records/{name}", lambda: patient_records(spark, data_dir, **choice), {"data_dir": data_dir, **choice}
+    )
+    return apply_task(records.rows, rule, schema)

@@ -3,13 +3,15 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from chartloom.plans import corpus, embeddings
+from chartloom.plans.corpus.questions import answer_questions
 from chartloom.plans.embeddings.visits import embed_visits, pool_visits
 from chartloom.sources.tables import small_table
-from tests.support import rows_of, runs
+from tests.support import assert_principal_coordinates, data_folder, grouped, rows_of, runs
 
 
 def frequent_words(run):
@@ -49,6 +51,42 @@ def test_words_of_one_language_lie_closer_together(run):
     assert (units @ units.T)[np.triu(same, 1)].mean() > (units @ units.T)[~same].mean() + 0.1
 
 
+@pytest.fixture(scope="module")
+def vector_of(spark):
+    return {row["word"]: row["vector"] for row in rows_of(corpus.word_vectors(spark, data_folder("sf0.01")))}
+
+
+@runs(corpus.word_map, "sf0.01")
+def test_the_word_map_shows_the_vectors_principal_axes(run, vector_of):
+    assert_principal_coordinates(run.rows, [vector_of[row["word"]] for row in run.rows])
+
+
+@runs(corpus.named_word_questions, "sf0.01")
+def test_a_named_words_neighbours_are_the_closest_of_the_whole_vocabulary(run, vector_of):
+    answers = grouped(sorted(run.rows, key=lambda row: row["rank"]), "question")
+    cosines = {word: np.dot(vector, vector_of["und"]) for word, vector in vector_of.items() if word != "und"}
+    closest = sorted(cosines, key=cosines.get, reverse=True)[:10]
+    assert [(row["word"], row["cosine"]) for row in answers["und"]] == [(w, approx(cosines[w])) for w in closest]
+    assert len(answers) == 8 and answers["der und les blood"][0]["unknown_words"] == ["blood"]
+
+
+def test_questions_by_hand(spark):
+    vectors = [("b", [0.0, 2.0]), ("a", [0.0, 1.0]), ("east", [3.0, 0.0]), ("west", [-1.0, 0.0])]
+    questions = ["east", "b x east a y a", "west east", "x", ""]
+    answers = answer_questions(small_table(spark, vectors, "word string, vector array<double>"), questions, 2, size=2)
+    assert sorted(answers.collect()) == [
+        ("", 0, None, None, []),
+        ("b x east a y a", 1, "east", approx(1 / math.sqrt(5)), ["x", "y"]),
+        ("b x east a y a", 2, "a", approx(2 / math.sqrt(5)), ["x", "y"]),
+        ("b x east a y a", 3, "b", approx(2 / math.sqrt(5)), ["x", "y"]),
+        ("east", 1, "a", 0.0, []),
+        ("east", 2, "b", 0.0, []),
+        ("west east", 1, "east", 0.0, []),
+        ("west east", 2, "west", 0.0, []),
+        ("x", 0, None, None, ["x"]),
+    ]
+
+
 @runs(corpus.similar_words, "sf0.01")
 def test_similar_words_mostly_share_a_language(run):
     assert Counter(row["word"] for row in run.rows) == dict.fromkeys(frequent_words(run), 10)

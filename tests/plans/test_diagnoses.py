@@ -7,8 +7,18 @@ from pytest import approx
 
 from chartloom.plans import diagnoses
 from chartloom.plans.diagnoses.heart_failure import score_synthetic_records
+from chartloom.plans.diagnoses.synthesis import generate_records
 from chartloom.sources.tables import small_table
-from tests.support import assert_same_rows, assert_split, auc_of, grouped, only, rows_of, runs
+from tests.support import (
+    assert_principal_coordinates,
+    assert_same_rows,
+    assert_split,
+    auc_of,
+    grouped,
+    only,
+    rows_of,
+    runs,
+)
 
 
 @runs(diagnoses.diagnosis_visit_table, "sf0.01", "awkward")
@@ -73,10 +83,20 @@ def test_patients_with_close_embeddings_share_diagnoses(run):
     assert overlap(nearest) > 2 * overlap(np.random.default_rng(0).permutation(len(codes)))
 
 
+@runs(diagnoses.patient_sequence_embeddings, "sf0.1")
+def test_every_visit_is_rebuilt_and_reported(run):
+    assert all(len(row["visit_f1"]) == row["n_visits"] for row in run.rows)
+    report = {row["visits_ago"]: row for row in run.stored("reports/visit_reconstruction")}
+    assert set(report) == {None, *range(max(row["n_visits"] for row in run.rows))}
+    assert report[None]["n_visits"] == sum(row["n_visits"] for row in run.rows)
+    assert report[None]["micro_f1"] > 0.4 and report[1]["micro_f1"] > 0.2
+
+
 @runs(diagnoses.patient_clusters, "awkward")
 def test_every_patient_gets_a_cluster_and_a_place(run):
     assert sorted(run.table["subject_id"].to_pylist()) == sorted(grouped(run.stated("diagnosis_visits"), "subject_id"))
     vectors = {row["subject_id"]: row["embedding"] for row in run.stored("patient_embeddings")}
+    assert_principal_coordinates(run.rows, [vectors[row["subject_id"]] for row in run.rows])
     clusters = grouped(run.rows, "cluster")
     assert set(clusters) == {0, 1} and run.stored("reports/patient_cluster_separation")[0]["score"] > 1
     for members in clusters.values():
@@ -92,6 +112,59 @@ def test_every_common_category_gets_a_vector(run):
     assert all(len(row["vector"]) == 32 and np.isfinite(row["vector"]).all() and any(row["vector"]) for row in run.rows)
 
 
+@runs(diagnoses.diagnosis_category_vectors, "sf0.1")
+def test_categories_that_keep_the_same_company_have_close_vectors(run):
+    visits = [visit["codes"] for visit in run.stated("diagnosis_visits")]
+    kept = [code for code, n in sorted(Counter(code for codes in visits for code in codes).items()) if n >= 5]
+    present = np.array([np.isin(kept, codes) for codes in visits])
+    common = present.sum(axis=0) >= 100
+    vectors = np.array([row["vector"] for row in sorted(run.rows, key=lambda row: row["category"])])[common]
+    company, pairs = np.corrcoef(present[:, common].T) - np.eye(len(vectors)), np.triu_indices(len(vectors), 1)
+    assert np.corrcoef(np.corrcoef(company)[pairs], (vectors @ vectors.T)[pairs])[0, 1] > 0.2
+
+
+@runs(diagnoses.epoch_training_log, "sf0.1")
+def test_the_epoch_log_follows_from_its_scores_and_goes_on_from_its_checkpoints(spark, run):
+    assert_split(run.rows, "subject_id", train=8, val=2)
+    logged = grouped(run.rows, "epoch_no", "split")
+    for rows in logged.values():
+        loss = -np.mean([np.log(row["score"] if row["label"] else 1 - row["score"]) for row in rows])
+        assert list(grouped(rows, "log_loss", "roc_auc")) == [approx((loss, auc_of(rows)))]
+    areas = [logged[epoch_no, "val"][0]["roc_auc"] for epoch_no in range(1, 6)]
+    assert logged[5, "train"][0]["log_loss"] < logged[1, "train"][0]["log_loss"] and areas[-1] > 0.7
+    assert {row["epoch_no"] for row in run.rows if row["is_best"]} == {1 + np.argmax(areas)}
+
+    longer = diagnoses.epoch_training_log(spark, run.data_dir, run.workspace.root, epochs=6, monitor="log_loss")
+    scores = ("epoch_no", "subject_id", "score")
+    assert_same_rows(longer.where("epoch_no <= 5").select(*scores), only(run.rows, *scores))
+    assert [path.name for path in Path(run.workspace.root).glob("checkpoints/*/*")] == ["v0001"] * 6
+
+
+@runs(diagnoses.synthetic_patient_records, "sf0.1")
+def test_generated_patients_resemble_real_ones_without_copying_them(spark, run):
+    real = run.stated("heart_failure_records")
+    names = sorted({name for row in real for name in row["categories"]})
+    copies = {tuple(row["categories"]) for row in real}
+    assert np.mean([tuple(row["categories"]) in copies for row in run.rows if len(row["categories"]) >= 5]) < 0.05
+    assert run.stored("reports/synthetic_records")[0]["roc_auc"] == approx(auc_of(run.rows, "intended_label"))
+    assert auc_of(run.rows, "intended_label") > 0.7
+    for label, made in grouped(run.rows, "intended_label").items():
+        assert sorted(row["record_no"] for row in made) == list(range(len(real) // 2))
+        assert all(row["categories"] == sorted(set(row["categories"]) & set(names)) for row in made)
+        ours, theirs = (
+            np.array([[name in own for name in names] for own in (set(row["categories"]) for row in rows)])
+            for rows in (made, grouped(real, "label")[label])
+        )
+        assert np.abs(ours.mean(axis=0) - theirs.mean(axis=0)).max() < 0.06
+        assert ours.mean() == approx(theirs.mean(), rel=0.1)
+        commonest, pairs = np.argsort(-theirs.sum(axis=0))[:50], np.triu_indices(50, 1)
+        assert np.corrcoef([np.cov(rows[:, commonest].T)[pairs] for rows in (ours, theirs)])[0, 1] > 0.4
+
+    [generator] = Path(run.workspace.root).glob("models/patient_generator/*/*.npz")
+    again = generate_records(spark, str(generator), per_label=3)
+    assert_same_rows(again, only((row for row in run.rows if row["record_no"] < 3), *again.columns))
+
+
 def test_synthetic_records_are_judged_by_what_real_ones_teach(spark):
     real = small_table(spark, [(["401"], 1), (["250"], 0)] * 20, "categories array<string>, label int")
     generated = [(["401"], 1), (["250"], 0), (["250"], 0), (["250"], 1)]

@@ -5,7 +5,7 @@ import numpy as np
 from pytest import approx
 
 from chartloom.plans import icu
-from tests.support import assert_same_rows, assert_split, auc_of, grouped, only, runs
+from tests.support import assert_same_rows, assert_split, auc_of, data_folder, grouped, only, rows_of, runs
 
 
 def finite(number) -> bool:
@@ -103,6 +103,17 @@ def test_the_mortality_model_generalises_and_reports_itself(run):
     reported = {row["split"]: (row["n"], row["roc_auc"]) for row in run.stored("reports/icu_mortality")}
     assert reported == {split: approx((len(rows), auc_of(rows))) for split, rows in grouped(run.rows, "split").items()}
     assert Path(run.workspace.root, "models/icu_mortality/v0001").is_dir()
+    assert all(row["recall"] > 0.1 for row in run.stored("reports/icu_mortality"))
+    assert {row["converged"] for row in run.stored("reports/icu_mortality_fit")} == {True}
+
+
+def test_a_saved_scorer_reads_another_folder_with_its_own_edges_and_hours(spark, awkward, tmp_path):
+    icu.train_mortality_scorer(spark, data_folder("sf0.001"), str(tmp_path / "model"), time_h=5)
+    saved = sorted(tmp_path.glob("model/**/*"))
+    scores = rows_of(icu.score_patients(spark, str(awkward), str(tmp_path / "model"), str(tmp_path / "scored")))
+    assert scores and all(0 <= row["score"] <= 1 and len(row["itemidx"]) <= 6 for row in scores)
+    assert {index for row in scores for hour in row["itemidx"] for index in hour} == {1}
+    assert sorted(tmp_path.glob("model/**/*")) == saved and not list(tmp_path.glob("scored/*edges"))
 
 
 @runs(icu.imbalance_ablation, "sf0.1")
@@ -113,6 +124,8 @@ def test_ablation_runs_share_a_split_and_balancing_raises_scores(run):
     assert len(set(means.values())) == 4 and all(auc_of(rows) > 0.65 for rows in unseen.values())
     assert all(means["balanced", loss] > means["random", loss] for loss in ("cross_entropy", "density_aware"))
     assert len(run.stored("reports/ablation")) == 4
+    fits = grouped(run.stored("reports/ablation_fit"), "model", "converged")
+    assert [converged for _, converged in fits] == [True] * 4
     assert len(list(Path(run.workspace.root).glob("models/*/*/weights.npz"))) == 4
 
 

@@ -68,8 +68,20 @@ def test_two_database_layouts_load_into_one_form(spark, tmp_path):
         records.load_coded_csv(spark, str(tmp_path), "omop", ["measurement"])
 
 
+def test_one_large_export_is_read_by_several_tasks(spark, tmp_path):
+    session, lines = spark.newSession(), (f"{n},{n},1,0389\n" for n in range(20_000))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    (tmp_path / "DIAGNOSES_ICD.csv").write_text("".join(["SUBJECT_ID,HADM_ID,SEQ_NUM,ICD9_CODE\n", *lines]))
+    events = records.load_coded_csv(session, str(tmp_path), "hospital", ["DIAGNOSES_ICD"])
+    assert events.rdd.getNumPartitions() > 4 and events.count() == 20_000
+
+
 @runs(records.next_visit_mortality_model, "sf0.1")
 def test_the_next_visit_model_keeps_the_best_candidate(run):
+    groups = grouped(run.stated("map_codes_to_groups"), "source_table")["DIAGNOSES_ICD"]
+    with_groups = {row["hadm_id"] for row in groups if row["group_codes"]}
+    expected = [row for row in run.stated("mortality_samples") if row["hadm_id"] in with_groups]
+    assert_same_rows(*(only(rows, "hadm_id", "subject_id", "label") for rows in (run.rows, expected)))
     assert_split(run.rows, "subject_id", train=8, val=1, test=1)
     splits = grouped(run.rows, "split")
     assert auc_of(splits["train"]) > 0.6 and auc_of(splits["val"] + splits["test"]) > 0.6
