@@ -14,7 +14,7 @@ from chartloom.llm.distribution import Shared
 from chartloom.llm.hashing import KeyIndex, mix
 from chartloom.llm.texts import SPANS, per_text, previous, span_lists, steps, whole_text
 from chartloom.llm.words import N_FEATURES, split_words
-from chartloom.sources.scratch import passing_snapshots
+from chartloom.sources.scratch import Snapshot, passing_snapshots
 
 # A cue occurs in this many toxic examples at least, and this many times as often in them as in clean ones.
 MIN_CUE_EXAMPLES = 3
@@ -24,8 +24,8 @@ _COUNTED_REPEATS = 3
 _SKETCHES = 4
 
 
-def without_near_copies(examples: DataFrame) -> DataFrame:
-    """Leave out of a bounded sample the texts that share a MinHash with another one that stays.
+def without_near_copies(examples: DataFrame, store: Snapshot) -> DataFrame:
+    """Of a bounded sample, the texts that have words and come first for each of their MinHashes.
 
     A much-copied toxic text would otherwise make all its words look toxic.
     """
@@ -43,9 +43,10 @@ def without_near_copies(examples: DataFrame) -> DataFrame:
 
     numbered = examples.withColumn("example", F.xxhash64("text"))
     sketched = numbered.select("example", per_text(whole_text("text"), sketch, "array<bigint>").alias("sketches"))
-    sketches = sketched.select("example", F.explode_outer("sketches").alias("sketch"))
-    earliest = sketches.withColumn("earliest", F.min("example").over(Window.partitionBy("sketch")))
-    return numbered.join(earliest.where("example > earliest"), "example", "left_anti").drop("example")
+    sketches = store(sketched).select("example", F.explode("sketches").alias("sketch"))
+    holders = sketches.groupBy("sketch").agg(F.min("example").alias("example"))
+    originals = holders.groupBy("example").count().where(F.col("count") == _SKETCHES)
+    return store(numbered.join(originals, "example", "left_semi").drop("example"))
 
 
 def infer_spans(examples: DataFrame) -> DataFrame:

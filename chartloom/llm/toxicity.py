@@ -81,7 +81,7 @@ def fit_toxicity(
     dealt = labelled.repartition(spark.sparkContext.defaultParallelism, "text")
     with passing_snapshots(spark) as store:
         examples = store(dealt.groupBy("text").agg(F.max("label").alias("label")))
-        return fit_from_spans(infer_spans(store(without_near_copies(examples))), max_sequences, seed)
+        return fit_from_spans(infer_spans(without_near_copies(examples, store)), max_sequences, seed)
 
 
 def fit_from_spans(examples: DataFrame, max_sequences: int = 12_000, seed: int = 0) -> ToxicityModel:
