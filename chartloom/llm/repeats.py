@@ -69,8 +69,9 @@ def find_repeats(
     spark, texts = docs.sparkSession, docs.select(*identity(key, text), text_bytes(text).alias("bytes"))
     with passing_snapshots(spark) as store, prompt_shuffle_cleanup(spark):
         suspects = store(_runs_that_may_repeat(texts, length))
-        segments = store(_first_copies(_cut_segments(texts.join(suspects, IDENTITY), length)))
-        segments, n_bytes = _split_crowded(segments, length, shard_bytes, store)
+        # Stored side by side, overlapping segments compress well, and the shuffle of the texts can go before theirs.
+        segments = store(_cut_segments(texts.join(suspects, IDENTITY), length))
+        segments, n_bytes = _split_crowded(store(_first_copies(_keyed(segments, length))), length, shard_bytes, store)
         firsts = map_shards(segments, ["key"], n_bytes / shard_bytes, lambda rows: _first_windows(rows, length), _RUNS)
         judged = suspects.join(firsts.groupBy(IDENTITY).agg(F.collect_list("run").alias("firsts")), IDENTITY, "left")
         spans = snapshot(judged.select(*IDENTITY, _covered_spans("runs", "firsts", length).alias("spans")))
@@ -119,7 +120,7 @@ def _runs_that_may_repeat(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _cut_segments(suspects: DataFrame, length: int) -> DataFrame:
-    """Each run's ``bytes`` and ``start``, the ``lead`` of bytes before its anchor, and the anchor's hash as ``key``."""
+    """Each run's ``bytes`` and ``start``, and the ``lead`` of bytes before its anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +132,11 @@ def _cut_segments(suspects: DataFrame, length: int) -> DataFrame:
                 places = {name: runs[name].astype(np.int32) for name in ("start", "lead")}
                 yield pa.record_batch({name: batch[name].take(row) for name in IDENTITY} | places | {"bytes": segments})
 
-    segments = suspects.mapInArrow(cut, "id bigint, variant bigint, start int, lead int, bytes binary")
+    return suspects.mapInArrow(cut, "id bigint, variant bigint, start int, lead int, bytes binary")
+
+
+def _keyed(segments: DataFrame, length: int) -> DataFrame:
+    """Add the hash of each segment's anchor as its ``key``."""
     return segments.withColumn("key", F.xxhash64(F.substring("bytes", F.col("lead") + 1, anchor_length(length))))
 
 
