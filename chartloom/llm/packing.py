@@ -37,7 +37,8 @@ def pack_documents(
 
     Returns one row for each piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document and its ``n_tokens``,
     ``source``, ``cluster_id``, the ``bin_id``, which is unique but not consecutive, and its ``offset`` in the bin.
-    Longer pieces are placed first, ties by key; a piece takes the fullest bin it may go in, ties to the oldest.
+    A shard's most frequent source is placed first, since its pieces need a bin each anyway. Otherwise longer pieces
+    come first, ties by key. A piece takes the fullest bin it may go in, ties to the oldest.
 
     A null source or cluster, or none named, conflicts with nothing. A document of null or no length is one piece of
     0 tokens with a null bin and offset. Repeated rows are each packed, and a null key is like any other. Other
@@ -59,6 +60,7 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster_id")]
         shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = shard.take(np.argsort(~_of_dominant(shard["source"]), kind="stable"))
         sizes = shard["n_tokens"].to_numpy().tolist()
         bins, offsets = best_fit(sizes, _bits(shard["source"]), _bits(shard["cluster_id"]), capacity)
         bin_ids = shard["shard"][0].as_py() * _BINS_PER_SHARD + np.array(bins)
@@ -70,9 +72,19 @@ def pack_documents(
     return packed.unionByName(empty, allowMissingColumns=True)
 
 
+def _codes(groups: pa.ChunkedArray) -> np.ndarray:
+    return groups.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
+def _of_dominant(groups: pa.ChunkedArray) -> np.ndarray:
+    """Whether each row has the most frequent value; of equally frequent ones, the first."""
+    codes = _codes(groups)
+    return codes == np.bincount(codes[codes >= 0], minlength=1).argmax()
+
+
 def _bits(groups: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each value that occurs more than once. Other values and null can conflict with nothing."""
-    codes = groups.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    codes = _codes(groups)
     repeated = np.flatnonzero(np.bincount(codes[codes >= 0]) > 1)
     bit_of = {code: 1 << place for place, code in enumerate(repeated.tolist())}
     return [bit_of.get(code, 0) for code in codes.tolist()]

@@ -37,8 +37,8 @@ def test_a_small_packing_by_hand(spark):
     assert {(r["doc_id"], r["start"]): (r["n_tokens"], r["bin_id"], r["offset"]) for r in packed} == {
         (1, 0): (100, 0, 0),
         (1, 100): (60, 1, 0),
-        (2, 0): (55, 2, 0),
-        (3, 0): (40, 2, 55),
+        (2, 0): (55, 2, 40),
+        (3, 0): (40, 2, 0),
         (4, 0): (30, 3, 0),
         (5, 0): (30, 1, 60),
         (6, 0): (0, None, None),
@@ -62,6 +62,11 @@ def test_a_hot_source_and_cluster_are_spread_over_shards_alike_in_any_row_order(
     assert sum(row[1] for row in rows) / (100 * len(bins)) > 0.85
 
 
+def test_short_pieces_of_the_dominant_source_are_not_left_alone(spark):
+    rows = [(1, 10, "hot", 1), (2, 10, "hot", 2), (3, 50, "a", 3), (4, 50, "b", 4)]
+    assert len({row["bin_id"] for row in pack(small_table(spark, rows, SIZED))}) == 2
+
+
 def test_conflicts_can_be_left_out_and_the_table_may_be_empty(spark):
     table = small_table(spark, [(1, 50, "a", 1), (2, 50, "a", 2)], SIZED)
     assert {row["bin_id"] for row in pack(table, source=None)} == {0}
