@@ -16,6 +16,9 @@ from chartloom.functions.vectors import unit_vector
 from chartloom.operators.vocabulary import frequent_tokens
 from chartloom.sources.scratch import snapshot
 
+# Contexts count by this power of their frequency, as in skip-gram (Levy, Goldberg and Dagan, 2015).
+CONTEXT_SMOOTHING = 0.75
+
 # Weights are summed as whole numbers of this size, whose sum does not depend on their order.
 _WEIGHT_STEPS = 2**20
 
@@ -28,10 +31,11 @@ def fit_word2vec(
     vocabulary = snapshot(frequent_tokens(texts, "tokens", min_count).withColumn("id", F.monotonically_increasing_id()))
 
     words = vocabulary.select("id", "n_occurrences")
-    contexts = vocabulary.select("id", "n_occurrences", random_bits(seed, "token")).toDF("context", "n_context", "bits")
+    smoothed = F.pow("n_occurrences", CONTEXT_SMOOTHING)
+    contexts = vocabulary.select("id", smoothed, random_bits(seed, "token")).toDF("context", "usage", "bits")
     joined = _neighbour_counts(texts, vocabulary, window).join(contexts, "context").join(words, "id")
-    total = vocabulary.agg(F.sum("n_occurrences").cast("double")).scalar()
-    information = F.log(F.col("count") * total / F.col("n_occurrences") / F.col("n_context") / (2 * window))
+    total = vocabulary.agg(F.sum(F.floor(smoothed)).cast("double")).scalar()
+    information = F.log(F.col("count") * total / F.col("n_occurrences") / F.col("usage") / (2 * window))
     # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
     weight = F.floor(information * F.log1p("count") * _WEIGHT_STEPS)
     weights = joined.select("id", "bits", weight.alias("weight")).where("weight > 0")
