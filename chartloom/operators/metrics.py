@@ -42,7 +42,8 @@ def _merge_ties(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 def _from_the_top(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     """One tally per distinct score, with the running class counts from the highest score down."""
     distinct = snapshot(_merge_ties(as_tallies(df, score, label, by), by))
-    return running_totals(distinct, by, [F.desc("score")], {"positives": "positives", "negatives": "negatives"})
+    counts = {"positives": "positives", "negatives": "negatives"}
+    return running_totals(distinct, by, [F.desc("score")], counts, has_ties=False)
 
 
 def _total(amount: str, where: Column | None = None) -> Column:

@@ -14,7 +14,7 @@ from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.codes import normalize_icd9
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.shaping import union_all
-from chartloom.operators.visits import first_appearance
+from chartloom.operators.visits import EVENT_ORDER, first_appearance
 from chartloom.sources.scratch import snapshot
 
 CODE_KEYS = ["vocabulary", "code"]
@@ -124,13 +124,12 @@ def mapped_codes_per_visit(events: DataFrame, pairs: DataFrame, name: str) -> Da
     The list follows the first event that gives each code, and is empty if nothing maps.
     """
     by = [*VISIT_KEYS, "source_table"]
-    codes = events.groupBy(*by, *CODE_KEYS).agg(first_appearance().alias("first"), F.count("*").alias("repeats"))
     targets = snapshot(pairs.groupBy(CODE_KEYS).agg(F.collect_set("mapped_code").alias("targets")))
-    mapped = _join_by_standard_code(codes, targets, "left").select(
-        *by, "first", "repeats", F.posexplode_outer("targets").alias("place", "target")
+    mapped = _join_by_standard_code(events, targets, "left").select(
+        *by, *EVENT_ORDER, F.posexplode_outer("targets").alias("place", "target")
     )
-    counted_once = F.when(F.col("place") > 0, 0).otherwise(F.col("repeats"))
-    groups = mapped.groupBy(*by, "target").agg(F.min("first").alias("first"), F.sum(counted_once).alias("events"))
+    counted_once = F.count_if(F.zeroifnull("place") == 0)
+    groups = mapped.groupBy(*by, "target").agg(first_appearance().alias("first"), counted_once.alias("events"))
     is_mapped = F.col("target").isNotNull()
     return groups.groupBy(by).agg(
         collect_in_order("target", "first", where=is_mapped).alias(name),

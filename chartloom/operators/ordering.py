@@ -63,21 +63,27 @@ def order_within(
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amounts: Mapping[str, ColumnOrName],
+    has_ties: bool = True,
 ) -> DataFrame:
     """For each named amount, add ``<name>_running``, its sum up to this row of the group, and ``<name>_total``.
 
-    One pass over the keys looks for hot groups, so hand in a table that is cheap to read twice.
+    One pass over the keys looks for hot groups, so hand in a table that is cheap to read twice. Saying that
+    ``order`` has no ties within a group spares a hot group one stored copy.
     """
     by, order = list(by), _sort_columns(order)
     hot = _hot_groups(df, by)
     if hot.num_rows == 0:
         return windowed_totals(df, by, order, amounts)
     if not by or hot.num_rows > MAX_HOT_GROUPS:
-        return _sliced_totals(df, by, order, amounts)
+        return _sliced_totals(df, by, order, amounts, has_ties)
     hot_groups = F.broadcast(df.sparkSession.createDataFrame(hot.select(by), df.select(by).schema))
     ordinary = windowed_totals(join_null_safe(df, hot_groups, by, "left_anti"), by, order, amounts)
-    return ordinary.unionByName(_sliced_totals(join_null_safe(df, hot_groups, by, "left_semi"), by, order, amounts))
+    hot_rows = join_null_safe(df, hot_groups, by, "left_semi")
+    return ordinary.unionByName(_sliced_totals(hot_rows, by, order, amounts, has_ties))
 
 
 def _hot_groups(df: DataFrame, by: list[str]) -> pa.Table:
@@ -103,9 +109,13 @@ def windowed_totals(
     )
 
 
-def _sliced_totals(df: DataFrame, by: list[str], order: list[Column], amounts: Mapping[str, ColumnOrName]) -> DataFrame:
-    # The tie-break lets even identical rows spread over slices. It is stored before the shuffle relies on it.
-    tagged = snapshot(df.withColumn("_tie", F.monotonically_increasing_id()))
+def _sliced_totals(
+    df: DataFrame, by: list[str], order: list[Column], amounts: Mapping[str, ColumnOrName], has_ties: bool
+) -> DataFrame:
+    tagged = df.withColumn("_tie", F.lit(0))
+    if has_ties:
+        # The tie-break lets even identical rows spread over slices. It is stored before the shuffle relies on it.
+        tagged = snapshot(df.withColumn("_tie", F.monotonically_increasing_id()))
     sliced = snapshot(tagged.repartitionByRange(*by, *order, "_tie").withColumn("_slice", F.spark_partition_id()))
 
     sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))

@@ -30,7 +30,7 @@ def quantile_edges(
         return numbers.groupBy(*by).agg(F.count("*").alias("n"), F.array_append(inner, F.max(value)).alias("edges"))
 
     counts = snapshot(numbers.groupBy(*by, value).agg(F.count("*").alias("repeats")))
-    ranked = running_totals(counts, by, [value], {"repeats": "repeats"})
+    ranked = running_totals(counts, by, [value], {"repeats": "repeats"}, has_ties=False)
     last_position = F.col("repeats_total") - 1
     edges = [
         F.min(F.when(F.col("repeats_running") > int_div(2 * k * last_position + n_bins, 2 * n_bins), F.col(value)))

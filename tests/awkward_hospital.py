@@ -171,7 +171,7 @@ def _medical_codes():
         entry("ATC", "Z3", "Z2"),
         entry("ATC", "Z2", "no row"),
         *(entry("ATC", f"ring {step}", f"ring {step % 4 + 1}") for step in (1, 2, 3, 4)),
-        entry("RxNorm", "r2"),
+        entry("RxNorm", "r2", None, ("ATC", "Z3"), ("ATC", "ABCDE"), ("ATC", "ABC"), ("ATC", "AB")),
         entry("NDC", "001", None, ("ATC", "ABCDE"), ("ATC", "ABCD"), ("RxNorm", "r1"), ("RxNorm", "r1")),
         entry("NDC", "002", None, ("ATC", "Z3"), ("ATC", "ABC"), ("RxNorm", "r1"), ("RxNorm", "r2")),
         entry("NDC", "003", None, ("ATC", "AB"), ("ATC", "unlisted"), ("ATC", "ring 1"), ("RxNorm", None)),
