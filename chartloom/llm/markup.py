@@ -59,6 +59,8 @@ _TELLING = re.compile(r"\b(?:class|id|role|style|itemprop)\s*=|hidden", re.IGNOR
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
+# Eight digits are already beyond the last character, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PLAIN, _ARTICLE, _MAIN, _HEADER, _SUSPECT, _FURNITURE = range(6)
@@ -123,7 +125,7 @@ class Page:
         self._inner_first: list[_Element] = []
         self._paths: dict[tuple[int, str], int] = {}
         self._containers = [self._root]
-        self._parse(markup)
+        self._parse(_LONG_REFERENCE.sub(r"&#\1", markup))
         self._score()
         self._place()
 

@@ -48,6 +48,7 @@ def test_paths_generalise_numbers_and_ignore_topics():
 def test_deep_and_broken_markup_is_read_whole():
     assert own_text("<div>" * 50_000 + "deep" + "</span>" * 50_000) == "deep"
     assert own_text("<p>start</p>" + "<a b='" * 50_000) == "start"
+    assert own_text(f"&#{'0' * 9_000}65;&#{'9' * 9_000};") == "A\ufffd"
 
 
 def layout(article: str, remarks: str) -> str:
