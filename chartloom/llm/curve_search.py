@@ -4,6 +4,9 @@ Every distinct vector gets a place on each of several Hilbert curves, by a range
 A query is compared with the vectors within a window of its own places, and the finds of all curves are merged
 and ranked by exact distance. The window is the narrowest that reaches the wanted recall against a brute-force
 search for a sample of the queries. It is narrow for clustered vectors, and a share of the table for pure noise.
+
+Searching a curve shuffles every vector, so the curves are searched in passes of a few, and each pass hands only
+the best finds so far to the next.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from chartloom.llm.texts import Joined, from_utf8
 from chartloom.operators.batches import Columns, map_batches, slices, to_matrix
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.sampling import bounded_sample
-from chartloom.sources.scratch import passing_snapshots, prompt_shuffle_cleanup, snapshot
+from chartloom.sources.scratch import freeing_snapshots, passing_snapshots, prompt_shuffle_cleanup, snapshot
 from chartloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -35,7 +38,7 @@ NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 # One comparison holds the vectors of a block of a curve's places, and the queries of a stretch of them.
 _BLOCK = 2**12
-_STRETCH = 2**15
+_STRETCH_QUERIES = 2**15
 _QUERIES_PER_STEP = 256
 _ROUNDING = 1e-12
 
@@ -51,17 +54,21 @@ def nearest_neighbours(
     window: int | None = None,
     sample_size: int = 256,
     seed: int = 0,
+    curves_per_pass: int = 2,
 ) -> DataFrame:
     """For each of ``queries``, the ``k`` nearest ``vectors`` found, other than the one with its own key.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double precision.
     Ties go to the smaller key. Samples of at most ``sample_size`` rows scale the curves and, unless ``window``
-    gives the places to search on each side, fit it to ``recall``. All rows are indexed.
+    gives the places to search on each side, fit it to ``recall``. All rows are indexed. ``curves_per_pass`` is how
+    many copies of the vectors are shuffled at a time, and does not change the result.
 
     A row takes no part if its key is null, or if its vector is null, empty, zero, holds a null or non-finite
     number, or has another length than most. Rows that share a key count once, at their smallest distance.
     Other columns are ignored, and without queries or vectors the result is empty.
     """
+    if min(k, n_curves, curves_per_pass) < 1:
+        raise ValueError("k, n_curves and curves_per_pass must be positive")
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors, key, column), _usable(queries, key, column)
     usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -71,11 +78,17 @@ def nearest_neighbours(
 
     # A query may find itself, so one more than k is looked for.
     with passing_snapshots(spark) as store, prompt_shuffle_cleanup(spark):
-        points = store(_distinct_points(vectors, queries, k + 1))
-        index = store(points.join(_places(points, n_curves, sample_size, seed), "point"))
+        with freeing_snapshots(spark):
+            index = store(_with_places(_distinct_points(vectors, queries, k + 1), n_curves, sample_size, seed))
         if window is None:
             window = _fit_window(index, k + 1, recall, sample_size, seed)
-        found = snapshot(_nearest(_search(index, window, k + 1).distinct(), "point", k + 1).drop("rank"))
+        n_places, best = index.count(), None
+        stretch = _longest_stretch(index, n_places)
+        for first in range(0, n_curves, curves_per_pass):
+            some_curves = index.withColumn("places", F.slice("places", first + 1, curves_per_pass))
+            finds = _search(some_curves, n_places, window, stretch, k + 1)
+            best = store(_nearest(finds if best is None else finds.unionByName(best), "point", k + 1).drop("rank"))
+        found = snapshot(best)
 
     answers = queries.select(F.col("id").alias("query_id"), "point").join(found, "point").where("id != query_id")
     once = answers.groupBy("query_id", "id").agg(F.min("score").alias("score"))
@@ -105,8 +118,10 @@ def _distinct_points(vectors: DataFrame, queries: DataFrame, wanted: int) -> Dat
     )
 
 
-def _places(points: DataFrame, n_curves: int, sample_size: int, seed: int) -> DataFrame:
-    """Each point's ``places``: how many points come before it on each curve."""
+def _with_places(points: DataFrame, n_curves: int, sample_size: int, seed: int) -> DataFrame:
+    """Add each point's ``places``: how many points come before it on each curve."""
+    # The sort carries a short number instead of the digest. It is stored first, so a retried task cannot change it.
+    points = snapshot(points.withColumn("number", F.monotonically_increasing_id()))
     sample = bounded_sample(points.select("point", "vector"), ["point"], sample_size, seed).toArrow()
     curves = Shared(points.sparkSession, draw_curves(to_matrix(sample["vector"]), n_curves, seed))
 
@@ -117,10 +132,12 @@ def _places(points: DataFrame, n_curves: int, sample_size: int, seed: int) -> Da
             bounds = np.arange(len(digits) + 1) * digits.shape[1]
             yield {"curve": np.full(len(digits), number), "key": from_utf8(Joined(digits.ravel(), bounds))}
 
-    entries = map_batches(points.select("point", "vector"), ["vector"], keys, "curve int, key binary", _BLOCK)
-    ordered, total = number_rows(entries, ["curve", "key", "point"])
+    named = points.select("number", F.hash("point").alias("tie"), "vector")
+    entries = map_batches(named, ["vector"], keys, "curve int, key binary", _BLOCK)
+    ordered, total = number_rows(entries, ["curve", "key", "tie"])
     placed = ordered.withColumn("place", F.col("position") % (total // n_curves))
-    return placed.groupBy("point").agg(collect_in_order("place", "curve").alias("places"))
+    places = snapshot(placed.groupBy("number").agg(collect_in_order("place", "curve").alias("places")))
+    return points.join(places, "number").drop("number")
 
 
 def _fit_window(index: DataFrame, wanted: int, recall: float, sample_size: int, seed: int) -> int:
@@ -148,10 +165,24 @@ def _fit_window(index: DataFrame, wanted: int, recall: float, sample_size: int,
     return window
 
 
-def _search(index: DataFrame, window: int, wanted: int) -> DataFrame:
+def _longest_stretch(index: DataFrame, n_places: int) -> int:
+    """How many places a stretch may have, if none on any curve is to hold more queries than one comparison can.
+
+    A vector is sent to every stretch within its window, so long stretches spare copies where queries are sparse.
+    """
+    asked = index.where("asked").select(F.posexplode("places").alias("curve", "place"))
+    shortest = asked.groupBy("curve", (F.col("place") - F.col("place") % _STRETCH_QUERIES).alias("start")).count()
+    lengths = [_STRETCH_QUERIES << doublings for doublings in range((n_places // _STRETCH_QUERIES).bit_length() + 1)]
+    tried = shortest.withColumn("length", F.explode(F.lit(lengths).cast("array<bigint>")))
+    loads = tried.groupBy("length", "curve", F.expr("start div length")).agg(F.sum("count").alias("queries"))
+    too_long = loads.where(F.col("queries") > _STRETCH_QUERIES).agg(F.min("length")).first()[0]
+    return too_long // 2 if too_long else lengths[-1]
+
+
+def _search(index: DataFrame, n_places: int, window: int, stretch_places: int, wanted: int) -> DataFrame:
     """``id`` and ``score`` of the nearest rows that each asked ``point`` has in each bounded part of its windows."""
     entries = index.select("point", "vector", "ids", "asked", F.posexplode("places").alias("curve", "place"))
-    place, last_place = F.col("place"), F.lit(index.count() - 1)
+    place, last_place = F.col("place"), F.lit(n_places - 1)
 
     def in_window(size: int) -> Column:
         first, last = F.greatest(place - window, F.lit(0)), F.least(place + window, last_place)
@@ -171,8 +202,8 @@ def _search(index: DataFrame, window: int, wanted: int) -> DataFrame:
             for query, row, score in _closest(to_matrix(asking["vector"]), to_matrix(block["vector"]), wanted, reach)
         )
 
-    queries = in_parts(entries.where("asked"), int_div(place, _STRETCH), in_window(_BLOCK), "point")
-    candidates = in_parts(entries.where(F.size("ids") > 0), in_window(_STRETCH), int_div(place, _BLOCK), "ids")
+    queries = in_parts(entries.where("asked"), int_div(place, stretch_places), in_window(_BLOCK), "point")
+    candidates = in_parts(entries.where(F.size("ids") > 0), in_window(stretch_places), int_div(place, _BLOCK), "ids")
     found = queries.cogroup(candidates).applyInArrow(compare, "point binary, ids array<bigint>, score double")
     return found.select("point", F.explode("ids").alias("id"), "score")
 
@@ -197,5 +228,6 @@ def _closest(
 
 
 def _nearest(finds: DataFrame, by: str, wanted: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(by).orderBy("score", "id"))
-    return finds.withColumn("rank", rank).where(F.col("rank") <= wanted)
+    """The ``wanted`` best distinct finds for each value of ``by``, with their ``rank``."""
+    rank = F.dense_rank().over(Window.partitionBy(by).orderBy("score", "id"))
+    return finds.withColumn("rank", rank).where(F.col("rank") <= wanted).distinct()

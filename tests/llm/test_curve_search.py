@@ -25,7 +25,7 @@ def test_the_curve_visits_every_cell_by_single_steps(n_axes, bits):
 
 def test_a_full_window_is_exact_with_ties_copies_and_odd_rows(crowded, monkeypatch):
     monkeypatch.setattr(curve_search, "_BLOCK", 16)
-    monkeypatch.setattr(curve_search, "_STRETCH", 32)
+    monkeypatch.setattr(curve_search, "_STRETCH_QUERIES", 4)
     grid = np.random.default_rng(0).integers(1, 6, (300, 3)).astype(float).tolist()
     vectors = {number: grid[0] if number % 3 == 0 else grid[number] for number in range(300)}
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, math.nan, 1.0], [1.0, math.inf, 1.0], [1.0, 1.0]]
@@ -52,6 +52,23 @@ def test_clustered_vectors_need_a_narrow_window_also_for_queries_outside_the_sam
     assert caplog.records[-1].args[0] <= 30
 
 
+def test_passes_blocks_and_stretches_do_not_change_what_a_narrow_window_finds(spark, monkeypatch):
+    table = small_table(spark, list(enumerate(np.random.default_rng(2).normal(size=(400, 20)).tolist())), VECTORS)
+    queries = table.where("vec_id % 20 = 0")
+    at_once = rows_of(nearest_neighbours(table, queries, n_curves=3, window=15, curves_per_pass=3))
+    monkeypatch.setattr(curve_search, "_BLOCK", 16)
+    monkeypatch.setattr(curve_search, "_STRETCH_QUERIES", 4)
+    assert len(at_once) == 200
+    assert_same_rows(nearest_neighbours(table.repartition(5), queries, n_curves=3, window=15), at_once)
+
+
+@pytest.mark.parametrize("asked, places", [("id % 64 = 0", 256), ("id < 5", 4), ("id < 4", 1_024), ("false", 1_024)])
+def test_a_stretch_is_as_long_as_its_densest_queries_allow(spark, monkeypatch, asked, places):
+    monkeypatch.setattr(curve_search, "_STRETCH_QUERIES", 4)
+    index = spark.range(1_000).selectExpr(f"{asked} AS asked", "array(id, 999 - id) AS places")
+    assert curve_search._longest_stretch(index, 1_000) == places
+
+
 def test_few_vectors_are_all_returned_and_none_give_nothing(spark):
     table = small_table(spark, [(0, [1.0, 0.0]), (1, [4.0, 4.0])], VECTORS)
     assert nearest_neighbours(table, table.where("vec_id = 0"), n_curves=1).collect() == [(0, 1, 1, 5.0)]
