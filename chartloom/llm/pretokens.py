@@ -1,18 +1,19 @@
-"""The pre-tokens of a byte-level BPE tokenizer, and how many tokens each becomes.
+"""The pre-tokens of a tokenizer, and how many tokens each becomes.
 
-Such a tokenizer first cuts a text into runs of letters, digits, other signs and white space, and never merges
-across those cuts. So a text's number of tokens is the sum over its pre-tokens.
+A tokenizer first cuts a text into words, or into runs of letters, digits, other signs and white space, and never
+merges across those cuts. So a text's number of tokens is the sum over its pre-tokens.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chartloom.llm.hashing import SPREAD, KeyIndex, words_at
@@ -31,6 +32,8 @@ from chartloom.llm.texts import (
 
 # The endings that make a pre-token together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# The character that SentencePiece writes for a space.
+SPACE_MARK = "\u2581"
 MAX_TABLE_BYTES = 15
 
 _LETTER, _NUMBER, _SIGN, _BLANK = range(4)
@@ -45,19 +48,60 @@ class PreTokens(NamedTuple):
     n_added: np.ndarray
 
 
-class ByteLevelBpe:
-    """A tokenizer from its JSON file, taken apart into its cutting and its merging."""
+class SplitTokenizer(Protocol):
+    """A tokenizer taken apart into its cutting and its merging."""
 
+    def cut(self, texts: pa.Array) -> PreTokens:
+        """The pre-tokens of some texts."""
+
+    def n_tokens(self, piece: bytes) -> int:
+        """Encode one pre-token."""
+
+
+def split_tokenizer(file_name: str, content: bytes) -> SplitTokenizer:
+    """The tokenizer in a SentencePiece ``.model`` file, or in a JSON file of the ``tokenizers`` library.
+
+    One whose counts would not be the sums over its pre-tokens is an error.
+    """
+    if file_name.endswith(".model"):
+        return SentencePieces(content)
+    definition = content.decode()
+    return ByteLevelBpe(definition) if _cuts_plain_bytes(json.loads(definition)) else RewritingTokenizer(definition)
+
+
+def _cuts_plain_bytes(settings: dict) -> bool:
+    cutter = settings.get("pre_tokenizer") or {}
+    rewrites = settings.get("normalizer") or cutter.get("add_prefix_space")
+    return cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not rewrites
+
+
+class _JsonTokenizer:
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        cutter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
-        plain_cuts = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
-        adjusted = settings.get("normalizer") or cutter.get("add_prefix_space") or settings["model"].get("dropout")
-        if not plain_cuts or adjusted or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
-            raise ValueError("only byte-level tokenizers that leave texts as they are can be counted by pre-token")
+        added, normalizes = settings.get("added_tokens") or [], bool(settings.get("normalizer"))
+        if settings["model"].get("dropout"):
+            raise ValueError("a tokenizer that skips merges at random has no fixed counts")
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or (t["normalized"] and normalizes) for t in added):
+            raise ValueError("added tokens must match as they are written, whatever surrounds them")
         self._tokenizer = Tokenizer.from_str(definition)
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added = "|".join(map(re.escape, longest_first))
+
+    def _between_added(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts between added tokens, such as the end-of-text mark, and how many of them each text has."""
+        if not self._added:
+            return texts, np.ones(len(texts), np.int64)
+        parts = pc.split_pattern_regex(texts, self._added)
+        return parts.flatten(), parts.value_lengths().to_numpy()
+
+
+class ByteLevelBpe(_JsonTokenizer):
+    """A byte-level tokenizer that leaves texts as they are. Its cuts are found for many texts at once."""
+
+    def __init__(self, definition: str):
+        if not _cuts_plain_bytes(json.loads(definition)):
+            raise ValueError("not a byte-level tokenizer that leaves texts as they are")
+        super().__init__(definition)
         self._kinds: dict[str, int] = {}
         # The vocabulary spells the bytes that are blank or unprintable with the characters from U+0100 on.
         unprintable = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
@@ -68,11 +112,8 @@ class ByteLevelBpe:
         return len(self._tokenizer.model.tokenize(piece.decode("latin-1").translate(self._spelling)))
 
     def cut(self, texts: pa.Array) -> PreTokens:
-        """Cut texts as the tokenizer would: at its added tokens, such as the end-of-text mark, and then by kind."""
-        n_parts = np.ones(len(texts), np.int64)
-        if self._added:
-            parts = pc.split_pattern_regex(texts, self._added)
-            texts, n_parts = parts.flatten(), parts.value_lengths().to_numpy()
+        """Cut texts as the tokenizer would: at its added tokens, and then by kind of character."""
+        texts, n_parts = self._between_added(texts)
         characters, data = code_points(texts), utf8(texts).values
         starts = self._starts(characters)
         bounds = np.searchsorted(starts, characters.bounds[bounds_of(n_parts)])
@@ -108,6 +149,56 @@ class ByteLevelBpe:
         return self._kinds[character]
 
 
+class RewritingTokenizer(_JsonTokenizer):
+    """Any other tokenizer from a JSON file. Its own steps normalise and cut each text, which is slower."""
+
+    def __init__(self, definition: str):
+        cutter = json.loads(definition).get("pre_tokenizer")
+        if not cutter or any(step.get("prepend_scheme") == "first" for step in cutter.get("pretokenizers", [cutter])):
+            raise ValueError("the tokenizer must cut every part of a text into pre-tokens in the same way")
+        super().__init__(definition)
+
+    def n_tokens(self, piece: bytes) -> int:
+        """Encode one pre-token."""
+        return len(self._tokenizer.model.tokenize(piece.decode()))
+
+    def cut(self, texts: pa.Array) -> PreTokens:
+        """Cut texts at their added tokens, and let the tokenizer rewrite and cut the parts."""
+        parts, n_parts = self._between_added(texts)
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        rewritten = (normalizer.normalize_str(part) if normalizer else part for part in parts.to_pylist())
+        lists = ([piece for piece, _ in cutter.pre_tokenize_str(part)] if part else [] for part in rewritten)
+        pieces = pa.array(lists, pa.list_(pa.string()))
+        return PreTokens(utf8(pieces.flatten()), pieces.offsets.to_numpy()[bounds_of(n_parts)], n_parts - 1)
+
+
+class SentencePieces:
+    """A SentencePiece model. Its pre-tokens are the words of the normalised text, each with the spaces before it."""
+
+    def __init__(self, model: bytes):
+        self._model = SentencePieceProcessor(model_proto=model)
+        vocabulary = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        if any(SPACE_MARK in token.lstrip(SPACE_MARK) for token in vocabulary):
+            raise ValueError("the model has tokens that reach across words")
+        self._lead_tokens = len(self._model.encode("a"))
+
+    def n_tokens(self, piece: bytes) -> int:
+        """Encode one pre-token. Leading spaces are encoded behind a word, where the model adds or drops none."""
+        word = piece.decode().replace(SPACE_MARK, " ")
+        if not word.startswith(" "):
+            return len(self._model.encode(word))
+        return len(self._model.encode(f"a{word}")) - self._lead_tokens
+
+    def cut(self, texts: pa.Array) -> PreTokens:
+        """Normalise texts, and cut them before each run of spaces."""
+        rewritten = pa.array(map(self._model.normalize, texts.to_pylist()), pa.string())
+        (points, bounds), data = code_points(rewritten), utf8(rewritten).values
+        spaces = points == ord(SPACE_MARK)
+        starts = np.union1d(np.flatnonzero(spaces & ~previous(spaces, bounds)), bounds)
+        pieces = Joined(data, character_starts(data)[starts])
+        return PreTokens(pieces, np.searchsorted(starts, bounds), np.zeros(len(texts), np.int64))
+
+
 class LengthTable:
     """A hash table from pre-tokens of up to 15 bytes to their numbers of tokens. Two words hold each key exactly."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.distribution import Shared
-from chartloom.llm.pretokens import MAX_TABLE_BYTES, ByteLevelBpe, LengthTable
+from chartloom.llm.pretokens import MAX_TABLE_BYTES, LengthTable, SplitTokenizer, split_tokenizer
 from chartloom.llm.texts import from_utf8, per_text, steps, totals, utf8, whole_text
 from chartloom.sources import filesystem
 
@@ -35,25 +35,26 @@ def count_tokens(
     cache_size: int = 2**18,
     sample_size: int = 5_000,
 ) -> DataFrame:
-    """Add ``n_tokens``: what a byte-level BPE tokenizer makes of the whole text, with nothing put before or after.
+    """Add ``n_tokens``: what a tokenizer makes of the whole text, with nothing put before or after.
 
-    ``tokenizer_file`` is its JSON file, by default ``byte_bpe_50k.json`` in the folder that the environment variable
-    ``TOKENIZER_DIR`` names. The string of a special token counts as that token. The table holds the ``table_size``
-    most frequent pre-tokens of about ``sample_size`` documents, and a worker caches ``cache_size`` more; these three
-    change the speed, never the counts.
+    ``tokenizer_file`` is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, by default
+    ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names. The string of a special
+    token counts as its library would have it: as that token in the first, and as ordinary text in the second. The
+    table holds the ``table_size`` most frequent pre-tokens of about ``sample_size`` documents, and a worker caches
+    ``cache_size`` more; these three change the speed, never the counts.
 
     A null or empty text has 0 tokens. Every row comes back, repeats too, with its other columns; one named
     ``n_tokens`` is replaced. The table may be empty.
     """
     spark = docs.sparkSession
-    tokenizer = ByteLevelBpe(_read_tokenizer(spark, tokenizer_file))
+    tokenizer = _read_tokenizer(spark, tokenizer_file)
     sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
     counter = Shared(spark, _TwoTierCounter(tokenizer, _frequent_lengths(sample, tokenizer, table_size), cache_size))
     return docs.withColumn("n_tokens", per_text(whole_text(text), lambda texts: counter.value.count(texts), "bigint"))
 
 
 class _TwoTierCounter:
-    def __init__(self, tokenizer: ByteLevelBpe, table: LengthTable, cache_size: int):
+    def __init__(self, tokenizer: SplitTokenizer, table: LengthTable, cache_size: int):
         self._tokenizer, self._table, self._cache_size = tokenizer, table, cache_size
         self._cache: dict[bytes, int] = {}
 
@@ -74,16 +75,16 @@ class _TwoTierCounter:
         return n_tokens
 
 
-def _read_tokenizer(spark: SparkSession, path: str | None) -> str:
+def _read_tokenizer(spark: SparkSession, path: str | None) -> SplitTokenizer:
     """A path with a scheme is read through Hadoop, and any other from the machine that submits the job."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR to the folder of the default one")
         path = f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
-    return (filesystem.read_bytes(spark, path) if "://" in path else Path(path).read_bytes()).decode()
+    return split_tokenizer(path, filesystem.read_bytes(spark, path) if "://" in path else Path(path).read_bytes())
 
 
-def _frequent_lengths(sample: DataFrame, tokenizer: ByteLevelBpe, table_size: int) -> LengthTable:
+def _frequent_lengths(sample: DataFrame, tokenizer: SplitTokenizer, table_size: int) -> LengthTable:
     """The table for a bounded sample. One task tallies it, and only the finished entries leave that task."""
     shared = Shared(sample.sparkSession, tokenizer)
 

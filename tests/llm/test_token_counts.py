@@ -1,4 +1,7 @@
+import json
 import os
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -6,15 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartloom.llm.pretokens import ByteLevelBpe, LengthTable
+from chartloom.llm.pretokens import ByteLevelBpe, LengthTable, SplitTokenizer, split_tokenizer
 from chartloom.llm.texts import from_utf8, totals, utf8
 from chartloom.llm.token_counts import count_tokens
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import rows_of
 
 TRICKY = [*" \n\t\u00a0\u2003\x1c\x85\0'stdmS1²!é字\u0301😀", "re", "ve", "ll", "  ", "<|endoftext|>", "<|end"]
+OTHER_FILES = ["word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
 def definition(name: str = "byte_bpe_50k.json") -> str:
@@ -67,6 +72,47 @@ def test_counting_needs_no_shuffle_and_no_rows(spark, capsys):
     assert counted.collect() == [] and "Exchange" not in capsys.readouterr().out
 
 
-def test_a_tokenizer_that_rewrites_texts_is_refused():
+def test_byte_level_cuts_refuse_a_tokenizer_that_rewrites_texts():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelBpe(definition("word_bpe_49k.json"))
+
+
+@cache
+def split_and_whole(name: str) -> tuple[SplitTokenizer, Callable[[str], int]]:
+    """A tokenizer taken apart, and the count that its own library gives for a whole text."""
+    content = Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_proto=content)
+        return split_tokenizer(name, content), lambda text: len(model.encode(text))
+    whole = Tokenizer.from_buffer(content)
+    return split_tokenizer(name, content), lambda text: len(whole.encode(text, add_special_tokens=False))
+
+
+@pytest.mark.parametrize("name", OTHER_FILES)
+@settings(max_examples=300)
+@given(st.lists(st.text() | st.lists(st.sampled_from([*TRICKY, "▁", "<s>", "İ"])).map("".join), min_size=1, max_size=4))
+def test_pre_tokens_add_up_for_other_kinds_of_tokenizer(name, texts):
+    parts, whole_count = split_and_whole(name)
+    pieces, bounds, n_added = parts.cut(pa.array(texts))
+    each = np.array([parts.n_tokens(piece) for piece in from_utf8(pieces).to_pylist()], int)
+    assert (totals(each, bounds) + n_added).tolist() == list(map(whole_count, texts))
+
+
+@pytest.mark.parametrize("name", OTHER_FILES)
+def test_other_kinds_of_tokenizer_count_odd_rows(spark, name):
+    table = documents(spark, enumerate([None, "", "  ", "A<|endoftext|>  b <s>", prose(0, 20_000)]))
+    rows = rows_of(count_tokens(table, f"{os.environ['TOKENIZER_DIR']}/{name}"))
+    assert len(rows) == 5 and all(row["n_tokens"] == split_and_whole(name)[1](row["text"] or "") for row in rows)
+
+
+@pytest.mark.parametrize(
+    "changed, reason",
+    [
+        ({"pre_tokenizer": None}, "pre-tokens"),
+        ({"model": {"dropout": 0.1}}, "at random"),
+        ({"added_tokens": [{"content": "<mask>", "lstrip": True}]}, "added tokens"),
+    ],
+)
+def test_a_tokenizer_whose_counts_do_not_add_up_is_refused(changed, reason):
+    with pytest.raises(ValueError, match=reason):
+        split_tokenizer("changed.json", json.dumps(json.loads(definition()) | changed).encode())
