@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import collect_in_order, multi_hot
 from chartloom.functions.codes import icd9_category, pack_codes, unpack_codes
 from chartloom.functions.times import age_years
-from chartloom.operators.cohort import ADULT_AGE, join_stays, keep_adults, orphan_rows, restrict_to_cohort
+from chartloom.operators.cohort import ADULT_AGE, join_stays, keep_adults
+from chartloom.operators.joins import as_lookup
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN_TEST, split_by_patient
 from chartloom.operators.sequences import gather_visits
 from chartloom.operators.shaping import require_min_length, union_events
@@ -44,11 +45,17 @@ class DiagnosisCohort:
         self._adults = snapshot(keep_adults(self._admissions))
 
     @cached_property
+    def _tallies(self) -> DataFrame:
+        """The only pass over the diagnoses. Those without a kept admission shrink to one row with a null visit."""
+        kept, is_kept = as_lookup(self._adults.select(F.col("hadm_id").alias("kept")).distinct()), F.isnotnull("kept")
+        matched = self._diagnoses.join(kept, F.col("hadm_id") == F.col("kept"), "left")
+        groups = matched.groupBy(F.col("kept").alias("hadm_id"), F.when(is_kept, icd9_category("code")).alias("token"))
+        return snapshot(groups.agg(F.min("seq_num").alias("priority"), F.count("*").alias("n_rows")))
+
+    @property
     def categories(self) -> DataFrame:
         """One row per visit and category, as ``token``, with the category's best ``priority`` in that visit."""
-        kept = restrict_to_cohort(self._diagnoses, self._adults, ["hadm_id"])
-        groups = kept.groupBy("hadm_id", icd9_category("code").alias("token"))
-        return snapshot(groups.agg(F.min("seq_num").alias("priority")))
+        return self._tallies.where(F.col("hadm_id").isNotNull()).drop("n_rows")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -65,10 +72,11 @@ class DiagnosisCohort:
     def exclusions(self) -> DataFrame:
         """How many admissions and diagnosis rows were left out, and why."""
         left_out = {
-            "admissions_under_18": self._admissions.where(F.col("age") < ADULT_AGE),
-            "diagnoses_without_kept_admission": orphan_rows(self._diagnoses, self._adults, ["hadm_id"]),
+            "admissions_under_18": self._admissions.where(F.col("age") < ADULT_AGE).withColumn("n_rows", F.lit(1)),
+            "diagnoses_without_kept_admission": self._tallies.where(F.col("hadm_id").isNull()),
         }
-        return union_events({why: df.agg(F.count("*").alias("n_rows")) for why, df in left_out.items()}, tag="reason")
+        total = F.zeroifnull(F.sum("n_rows")).alias("n_rows")
+        return union_events({why: rows.agg(total) for why, rows in left_out.items()}, tag="reason")
 
 
 def export_visit_table(cohort: DiagnosisCohort, workspace: Workspace, seed: int) -> tuple[DataFrame, str]:
@@ -95,10 +103,11 @@ def diagnosis_visit_table(
     reports what was left out.
     """
     workspace, cohort = Workspace(spark, out_dir), DiagnosisCohort(spark, data_dir)
+    exclusions = cohort.exclusions()
     (table, _), _ = side_by_side(
         spark,
         lambda: export_visit_table(cohort, workspace, seed),
-        lambda: workspace.report("visit_table_exclusions", cohort.exclusions()),
+        lambda: workspace.report("visit_table_exclusions", exclusions),
     )
     return table
 

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pytest import approx
 
 from chartloom.plans import diagnoses
@@ -35,6 +36,14 @@ def test_the_visit_table_is_split_by_patient_and_exported(run):
     assert [row["n_rows"] > 0 for row in run.stored("reports/visit_table_exclusions")] == [True, True]
 
 
+@runs(diagnoses.diagnosis_visit_table, "sf0.01", "awkward")
+def test_every_diagnosis_outside_the_visit_table_is_counted(run):
+    kept, codes = {row["hadm_id"] for row in run.rows}, pq.read_table(f"{run.data_dir}/visit_codes.parquet").to_pylist()
+    visits = [row["hadm_id"] for row in codes if row["source_table"] == "DIAGNOSES_ICD" and row["code"]]
+    reported = {row["reason"]: row["n_rows"] for row in run.stored("reports/visit_table_exclusions")}
+    assert reported["diagnoses_without_kept_admission"] == sum(visit not in kept for visit in visits)
+
+
 @runs(diagnoses.last_visit_mortality_model, "sf0.1")
 def test_the_last_visit_predicts_death(run):
     assert_split(run.rows, "subject_id", train=8, test=2)
