@@ -30,15 +30,19 @@ def in_visit_order(per_visit: DataFrame, visits: DataFrame) -> DataFrame:
     return number_visits(snapshot(timed)).drop("admittime", "dischtime")
 
 
-def drug_histories(visits: DataFrame, events: DataFrame, drug_lists: DataFrame) -> DataFrame:
-    """Per visit with conditions, procedures and ``drugs``: the history up to it, and its drugs as the target.
+def treated_visits(visits: DataFrame, events: DataFrame, drug_lists: DataFrame) -> DataFrame:
+    """The visits that have ``conditions``, ``procedures`` and ``drugs``, with those lists and numbered per patient."""
+    lists = codes_per_visit(events, {"conditions": DIAGNOSES, "procedures": PROCEDURES})
+    joined = lists.join(drug_lists.select(*VISIT_KEYS, "drugs"), VISIT_KEYS)
+    return in_visit_order(require_min_length(joined, ["conditions", "procedures", "drugs"]), visits)
+
+
+def drug_histories(kept: DataFrame) -> DataFrame:
+    """For each of ``treated_visits``: the history up to it, and its drugs as the target.
 
     ``conditions`` and ``procedures`` include the visit itself. ``drugs_all`` stops before it, so that the
     target is never among the features.
     """
-    lists = codes_per_visit(events, {"conditions": DIAGNOSES, "procedures": PROCEDURES})
-    joined = lists.join(drug_lists.select(*VISIT_KEYS, "drugs"), VISIT_KEYS)
-    kept = in_visit_order(require_min_length(joined, ["conditions", "procedures", "drugs"]), visits)
     samples = visit_history(kept, {name: name for name in ("conditions", "procedures")}, earlier={"drugs_all": "drugs"})
     return samples.select("hadm_id", "subject_id", "visit_no", "conditions", "procedures", "drugs_all", "drugs")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import collect_in_order, sort_key
 from chartloom.functions.numeric import int_div
 from chartloom.operators.cohort import VISIT_KEYS, restrict_to_cohort
-from chartloom.operators.joins import row_count
+from chartloom.operators.joins import as_lookup, row_count
 from chartloom.operators.ordering import order_within
 from chartloom.operators.shaping import before_growth, union_all
 from chartloom.sources.coded_tables import PROCEDURES
@@ -89,6 +89,18 @@ def visit_history(visits: DataFrame, so_far: Mapping[str, str], earlier: Mapping
     return rows.withColumns(histories(so_far, visit_no + 1) | histories(earlier or {}, visit_no)).drop("_past")
 
 
+def codes_seen_before(visits: DataFrame, codes: str, name: str) -> DataFrame:
+    """Give numbered visits the distinct ``codes`` of the patient's earlier visits, oldest first, then in code order.
+
+    Each code is reduced to the visit in which it first appears, so no visit is handed a whole history.
+    """
+    uses = visits.select("subject_id", "visit_no", F.explode(codes).alias("code"))
+    firsts = uses.groupBy("subject_id", "code").agg(F.min("visit_no").alias("since"))
+    known = firsts.groupBy("subject_id").agg(F.sort_array(F.collect_list(F.struct("since", "code"))).alias("_known"))
+    before = F.coalesce(F.filter("_known", lambda entry: entry["since"] < F.col("visit_no"))["code"], F.array())
+    return visits.join(as_lookup(known), "subject_id", "left").select(*visits.columns, before.alias(name))
+
+
 def cohort_stats(visits: DataFrame, codes: str = "codes") -> DataFrame:
     """Count, mean, range and population standard deviation of age, codes per visit and visits per patient."""
     return describe(

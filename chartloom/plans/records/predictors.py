@@ -20,10 +20,11 @@ from chartloom.operators.ontology import mapped_codes_per_visit
 from chartloom.operators.sampling import DEFAULT_SEED, TEST, TRAIN, TRAIN_VAL_TEST, VAL, split_by_patient
 from chartloom.operators.shaping import require_min_length
 from chartloom.operators.tasks import label_by_next_visit
+from chartloom.operators.visits import codes_seen_before
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
 from chartloom.plans.experiments import in_split, publish_classifier, report_fits, save_network
 from chartloom.plans.records.dataset import read_dataset
-from chartloom.plans.records.samples import build_drug_samples
+from chartloom.plans.records.samples import read_treated_visits
 from chartloom.plans.records.terminology import clinical_groups
 from chartloom.session import side_by_side
 from chartloom.sources.coded_tables import DIAGNOSES
@@ -63,13 +64,12 @@ def next_visit_mortality_model(
     return publish_classifier(workspace, "next_visit_mortality", best, split)
 
 
-def _history_bag() -> Column:
-    """This visit's diagnoses and procedures, and the distinct diagnoses, procedures and drugs of earlier visits."""
-    lists = {"earlier_drugs": F.array_distinct(F.flatten("drugs_all"))}
-    for name in ("conditions", "procedures"):
-        lists[name] = F.element_at(name, -1)
-        lists[f"earlier_{name}"] = F.array_distinct(F.flatten(F.slice(name, 1, F.size(name) - 1)))
-    return F.concat(*(_tagged(kind, codes) for kind, codes in lists.items()))
+def _with_history_bags(visits: DataFrame) -> DataFrame:
+    """As ``features``: a visit's diagnoses and procedures, and the distinct codes and drugs of earlier visits."""
+    own = F.concat(*(_tagged(name, name) for name in ("conditions", "procedures")))
+    known = codes_seen_before(visits.withColumn("codes", F.concat(own, _tagged("drugs", "drugs"))), "codes", "earlier")
+    bag = F.concat(own, F.transform("earlier", lambda code: F.concat(F.lit("earlier_"), code)))
+    return known.select("hadm_id", "subject_id", "drugs", bag.alias("features"))
 
 
 def drug_recommendation_model(
@@ -81,8 +81,8 @@ def drug_recommendation_model(
     the data, and when its loss has settled. The state with the best validation weighted Jaccard is saved, with its
     inputs as ``drug_features`` and its outputs as ``drug_classes``, and its test metrics are reported.
     """
-    workspace, bag = Workspace(spark, out_dir), _history_bag().alias("features")
-    visits = snapshot(build_drug_samples(spark, data_dir).select("hadm_id", "subject_id", "drugs", bag))
+    workspace = Workspace(spark, out_dir)
+    visits = snapshot(_with_history_bags(read_treated_visits(spark, data_dir)))
     split = split_by_patient(visits, "subject_id", TRAIN_VAL_TEST, seed)
     features, classes = side_by_side(
         spark,

@@ -20,6 +20,7 @@ from chartloom.operators.tasks import (
     drug_histories,
     in_visit_order,
     label_by_next_visit,
+    treated_visits,
 )
 from chartloom.operators.visits import codes_per_visit, visit_history
 from chartloom.operators.vocabulary import GAP, PAD, UNKNOWN, build_vocabulary, encode_tokens
@@ -47,18 +48,18 @@ def mortality_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     return samples
 
 
-def build_drug_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples of ``drug_recommendation_samples``, without storing or reporting them."""
+def read_treated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits of the drug recommendation task, each with its own diagnoses, procedures and drug classes."""
     dataset = read_dataset(spark, data_dir)
     prescriptions = dataset.events.where(F.col("source_table") == PRESCRIPTIONS)
     drugs = mapped_codes_per_visit(prescriptions, drug_classes(spark, data_dir), "drugs")
-    return drug_histories(dataset.visits, dataset.events, drugs)
+    return treated_visits(dataset.visits, dataset.events, drugs)
 
 
 def drug_recommendation_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair each visit's history of diagnoses, procedures and earlier drugs with the drug classes it was given."""
     workspace = Workspace(spark, out_dir)
-    samples = workspace.write("drug_samples", build_drug_samples(spark, data_dir))
+    samples = workspace.write("drug_samples", drug_histories(read_treated_visits(spark, data_dir)))
     workspace.report("drug_sample_counts", count_samples(samples))
     return samples
 

@@ -2,7 +2,14 @@ from datetime import datetime
 
 import pytest
 
-from chartloom.operators.visits import VISITS_PER_BLOCK, next_visit_label, number_visits, visit_at, visit_history
+from chartloom.operators.visits import (
+    VISITS_PER_BLOCK,
+    codes_seen_before,
+    next_visit_label,
+    number_visits,
+    visit_at,
+    visit_history,
+)
 from chartloom.sources.tables import small_table
 
 
@@ -30,6 +37,13 @@ def test_a_history_can_leave_out_the_current_visit(visits):
     assert dict(histories.select("hadm_id", "earlier").collect()) == {30: [], 10: [30], 20: [30, 10], 40: []}
 
 
+def test_earlier_codes_come_once_and_never_from_the_visit_itself(spark):
+    rows = [(1, 0, ["c", "b", "c"]), (1, 1, ["a", "b"]), (1, 2, None), (1, 3, ["d"]), (2, 0, ["a"]), (3, 0, [])]
+    visits = small_table(spark, rows, "subject_id int, visit_no int, codes array<string>")
+    found = codes_seen_before(visits, "codes", "earlier").orderBy("subject_id", "visit_no").collect()
+    assert [row["earlier"] for row in found] == [[], ["b", "c"], ["b", "c", "a"], ["b", "c", "a"], [], []]
+
+
 @pytest.mark.parametrize("length", [VISITS_PER_BLOCK, 3 * VISITS_PER_BLOCK + 1])
 def test_a_long_history_is_whole_across_blocks(spark, length):
     visits = small_table(spark, [(1, n, length) for n in range(length)], "subject_id int, visit_no int, n_visits int")
