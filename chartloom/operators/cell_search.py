@@ -1,14 +1,14 @@
 """Approximate cosine neighbours for every vector of a table, by an inverted-file search.
 
-The vectors are divided into k-means cells, and each one is compared only with the members of its nearest
-few cells. How many cells that takes depends on the data, so it is measured against exact search on a sample.
+The vectors are divided into cells, whose number grows with the table, and each one is compared only with the
+members of its nearest few cells. How many cells that takes depends on the data, so it is measured against exact
+search on a sample.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +18,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartloom.functions.randomness import random_bits
-from chartloom.operators.batches import ROWS_PER_STEP, Columns, map_batches, slices, sum_over_partitions, to_batch
+from chartloom.operators.batches import ROWS_PER_STEP, slices, to_batch
+from chartloom.operators.cells import Cells, fit_cells, with_nearest_cells
 from chartloom.operators.neighbours import CANDIDATES_PER_STEP, best_matches, most_similar, unit_rows
 from chartloom.operators.sampling import bounded_sample
+from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 2**16
 MEMBERS_PER_BLOCK = 4 * CANDIDATES_PER_STEP
 VISITORS_PER_BLOCK = 2**15
 
-_KMEANS_PASSES = 4
-_COSINES_PER_STEP = 2**21
 _CALIBRATION_QUERIES = 512
+_WIDENING = 4
 
 
 def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: float = 0.02, seed: int = 0) -> DataFrame:
@@ -47,12 +47,11 @@ def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: flo
     if n_members <= k + 1:
         return most_similar(members, vectors, k)
 
-    centres = _fit_centres(members, n_members, k + 1, seed)
-    n_probes = _measure_probes(members, centres, k, max_cosine_loss, seed)
-    log.info("searching %d of %d cells for each of %d vectors", n_probes, len(centres), n_members)
-    located = snapshot(_with_nearest_cells(members, centres, n_probes))
-    originals = located.where(F.col("copy_no") == 1)
-    found = _search_cells(located, originals, k + 1).join(originals.select("id", "content"), "id").drop("id")
+    cell_size = min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP)
+    cells = fit_cells(members, n_members / cell_size, seed)
+    n_probes = _measure_probes(members, cells, k, max_cosine_loss, seed)
+    log.info("searching %d of %d cells for each of %d vectors", n_probes, cells.n_cells, n_members)
+    found = _search_until_full(members, cells, n_probes, k + 1)
 
     others = F.slice(F.filter("best", lambda match: match["id"] != F.col("id")), 1, k)
     matches = marked.join(found, "content").select("id", F.posexplode(others).alias("place", "match"))
@@ -64,72 +63,39 @@ def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: flo
     )
 
 
-def _sample(members: DataFrame, n: int, seed: int) -> DataFrame:
-    return bounded_sample(members.select("id", "vector"), ["id"], n, seed)
-
-
-def _rows_per_step(n_cells: int) -> int:
-    """As many rows as keep their matrix of cosines with all centres small."""
-    return max(1, min(ROWS_PER_STEP, _COSINES_PER_STEP // n_cells))
-
-
-def _fit_centres(members: DataFrame, n_members: int, min_size: int, seed: int) -> np.ndarray:
-    """Spherical k-means, without the centres whose cells could not fill a result on their own."""
-    cell_size = min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP)
-    moved = unit_rows(_sample(members, min(math.ceil(n_members / cell_size), MAX_CELLS), seed).toArrow()["vector"])
-    only_vectors = members.select("vector")
-    for _ in range(_KMEANS_PASSES):
-        centres = moved
-        sums, sizes = _cell_totals(only_vectors, centres)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        moved = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-    return centres[sizes >= min_size] if sizes.max() >= min_size else centres[:1]
-
-
-def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    shape = (len(centres), centres.shape[1] + 1)
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        result = np.zeros(shape)
-        for batch in slices(batches, _rows_per_step(shape[0])):
-            units = unit_rows(batch["vector"])
-            np.add.at(result, (units @ shared.value.T).argmax(axis=1), np.column_stack([units, np.ones(len(units))]))
-        return result
-
-    summed = sum_over_partitions(vectors, totals, math.prod(shape)).reshape(shape)
-    return summed[:, :-1], summed[:, -1]
-
-
-def _measure_probes(members: DataFrame, centres: np.ndarray, k: int, max_cosine_loss: float, seed: int) -> int:
-    """The fewest cells to visit so that sampled queries stay within ``max_cosine_loss`` of their exact results."""
-    sample = snapshot(_sample(members, _CALIBRATION_QUERIES, seed + 1))
+def _measure_probes(members: DataFrame, cells: Cells, k: int, max_cosine_loss: float, seed: int) -> int:
+    """About the fewest cells to visit so that sampled queries stay within ``max_cosine_loss`` of exact results."""
+    sample = snapshot(bounded_sample(members.select("id", "vector"), ["id"], _CALIBRATION_QUERIES, seed + 1))
     exact = most_similar(members, sample, 10 * k)
     matched = exact.join(members.select(F.col("id").alias("neighbor_id"), "vector"), "neighbor_id")
-    located = _with_nearest_cells(matched, centres, 1).withColumn("cell", F.col("cells")[0]).drop("vector", "cells")
+    located = with_nearest_cells(matched, cells, 1).withColumn("cell", F.col("cells")[0]).drop("vector", "cells")
     matches = located.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    queries = sample.toArrow().sort_by("id")
-    cosines, cells = (matches[name].to_numpy().reshape(queries.num_rows, -1) for name in ("cosine", "cell"))
-    visiting_order = (-unit_rows(queries["vector"]) @ centres.T).argsort(axis=1).argsort(axis=1)
-    needed = np.take_along_axis(visiting_order, cells, axis=1) + 1
+    queries = unit_rows(sample.toArrow().sort_by("id")["vector"])
+    cosines, homes = (matches[name].to_numpy().reshape(len(queries), -1) for name in ("cosine", "cell"))
 
     # A result that would have to come from beyond the exact list is counted as clearly worse than its end.
-    unseen = cosines[:, -1:] - (cosines[:, :1] - cosines[:, -1:])
-    for n_probes in np.unique(needed):
-        reached = -np.sort(-np.where(needed <= n_probes, cosines, unseen), axis=1)
+    unseen, n_probes = cosines[:, -1:] - (cosines[:, :1] - cosines[:, -1:]), 2
+    while n_probes < cells.n_cells:
+        visited = [np.isin(*pair) for pair in zip(homes, cells.nearest(queries, n_probes))]
+        reached = -np.sort(-np.where(visited, cosines, unseen), axis=1)
         if (cosines[:, :k] - reached[:, :k]).mean() <= max_cosine_loss:
-            return min(max(int(n_probes), 2), len(centres))
-    return len(centres)
-
-
-def _with_nearest_cells(df: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
-    """Add ``cells``: the row's own cell, then the next ``n - 1`` nearest in any order."""
-    shared = df.sparkSession.sparkContext.broadcast(centres)
+            return n_probes
+        n_probes += 1 + n_probes // 8
+    return cells.n_cells
 
-    def locate(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"cells": (-unit_rows(batch["vector"]) @ shared.value.T).argpartition([0, n - 1], axis=1)[:, :n]}
 
-    return map_batches(df, [], locate, "cells array<int>", _rows_per_step(len(centres)))
+def _search_until_full(members: DataFrame, cells: Cells, n_probes: int, keep: int) -> DataFrame:
+    """The ``keep`` ``best`` matches for each ``content``. Queries whose cells hold too few visit more of them."""
+    located = snapshot(with_nearest_cells(members, cells, n_probes))
+    asking, answers = located.where(F.col("copy_no") == 1), []
+    while True:
+        found = snapshot(asking.select("id", "content").join(_search_cells(located, asking, keep), "id", "left"))
+        is_full = F.array_size("best").eqNullSafe(keep) | F.lit(n_probes == cells.n_cells)
+        answers.append(found.where(is_full).drop("id"))
+        if found.where(~is_full).isEmpty():
+            return union_all(answers)
+        n_probes = min(_WIDENING * n_probes, cells.n_cells)
+        asking = snapshot(with_nearest_cells(members.join(found.where(~is_full), "id", "left_semi"), cells, n_probes))
 
 
 def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
@@ -141,13 +107,11 @@ def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFram
     residents = members.select("id", "vector", F.col("cells")[0].alias("cell"))
     visitors = queries.select("id", "vector", F.explode("cells").alias("cell"))
     traffic = residents.select("cell", F.lit(True).alias("resident")).union(visitors.select("cell", F.lit(False)))
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(
-        traffic.groupBy("cell").agg(
-            (F.floor(F.count_if("resident") / MEMBERS_PER_BLOCK) + 1).alias("parts"),
-            (F.floor(F.count_if(~F.col("resident")) / VISITORS_PER_BLOCK) + 1).alias("lanes"),
-        )
+    sizes = traffic.groupBy("cell").agg(
+        F.ceil(F.count_if("resident") / MEMBERS_PER_BLOCK).alias("parts"),
+        F.ceil(F.count_if(~F.col("resident")) / VISITORS_PER_BLOCK).alias("lanes"),
     )
+    grid = snapshot(sizes.where("parts > 0 AND lanes > 0"))
 
     def blocks(rows: DataFrame, part: Column, lane: Column):
         placed = rows.join(grid, "cell").select("cell", part, lane, "id", "vector")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from chartloom.operators import cell_search, neighbours
+from chartloom.operators import cell_search, cells, neighbours
 from chartloom.operators.cell_search import approximate_neighbours
 from chartloom.operators.neighbours import most_similar
 from chartloom.sources.tables import small_table
@@ -70,3 +70,36 @@ def test_approximate_search_is_whole_and_close_to_exact(spark, monkeypatch, shap
         assert len(set(others)) == k
         assert np.allclose([match["cosine"] for match in matches], truth[query, others], rtol=0, atol=1e-11)
     assert np.sort(truth)[:, -k:].mean() - np.mean([match["cosine"] for match in found]) < 0.025
+
+
+def test_queries_whose_cells_hold_too_few_vectors_search_further(spark, monkeypatch):
+    monkeypatch.setattr(cell_search, "CANDIDATES_PER_STEP", 2)
+    matrix = np.random.default_rng(7).normal(size=(120, 6))
+    found = grouped(rows_of(approximate_neighbours(as_table(spark, matrix), max_cosine_loss=9)), "query_id")
+    assert sorted(found) == list(range(120))
+    for query, matches in found.items():
+        assert len(matches) == len({match["neighbor_id"] for match in matches} - {query}) == 10
+
+
+def test_two_levels_give_the_own_cell_and_then_the_closest_centres():
+    random = np.random.default_rng(8)
+    regions, offsets, points = random.normal(size=(6, 5)), random.normal(size=(7, 5)) / 3, random.normal(size=(50, 5))
+    centres = (regions[:, None] + offsets).reshape(42, 5)
+    for point, found in zip(points, cells.Cells(regions, offsets).nearest(points, 9), strict=True):
+        region = np.linalg.norm(regions - point, axis=1).argmin()
+        by_distance = np.linalg.norm(centres - point, axis=1).argsort()
+        own = next(cell for cell in by_distance if cell // 7 == region)
+        assert found[0] == own and set(found[1:]) == set(by_distance[by_distance != own][:8])
+
+
+def test_billions_of_cells_need_few_centres():
+    centres = np.random.default_rng(9).normal(size=(2**16, 4))
+    many = cells.Cells(centres, centres / 1_000)
+    assert many.n_cells == 2**32
+    assert many.nearest(many.regions[-1:] + many.offsets[-1:], 3)[0, 0] == 2**32 - 1
+
+
+def test_too_many_centres_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CENTRE_NUMBERS", 20)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        cells.fit_cells(as_table(spark, np.eye(4)), 9)
