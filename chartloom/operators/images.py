@@ -29,6 +29,16 @@ def image_features(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | No
     green and blue planes in a row. With ``crop_seed`` only a random box is used, which is a function of
     the seed and ``file_path`` and is given in the ``crop_`` columns.
     """
+    return scale_pixels(decode_images(files, side, crop_seed))
+
+
+def scale_pixels(images: DataFrame) -> DataFrame:
+    """Turn the ``pixels`` of ``decode_images`` into numbers from 0 to 1."""
+    return images.withColumn("pixels", F.transform("pixels", lambda level: level / 255))
+
+
+def decode_images(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | None = None) -> DataFrame:
+    """``image_features`` with ``pixels`` still as levels from 0 to 255, which is the cheaper form to store."""
     size_columns = ("height", "width", *CROP_COLUMNS)
 
     def describe(content: bytes, draw: int) -> dict:
@@ -44,7 +54,7 @@ def image_features(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | No
         images = [describe(*file) for file in zip(batch["content"].to_pylist(), batch["_draw"].to_pylist())]
         yield {name: [image.get(name) for image in images] for name in (*size_columns, "pixels", "error")}
 
-    schema = ", ".join([*(f"{name} int" for name in size_columns), "pixels array<double>", "error string"])
+    schema = ", ".join([*(f"{name} int" for name in size_columns), "pixels array<smallint>", "error string"])
     seeded = files.withColumn("_draw", random_bits(crop_seed or 0, "file_path"))
     return map_batches(seeded, ["content", "_draw"], decode, schema, _IMAGES_PER_STEP)
 
@@ -75,4 +85,4 @@ def _random_box(height: int, width: int, random: np.random.Generator) -> tuple[i
 def _resized(image: np.ndarray, top: int, left: int, height: int, width: int, side: int) -> np.ndarray:
     steps = np.arange(side)
     picked = image[np.ix_(top + steps * height // side, left + steps * width // side)]
-    return np.broadcast_to(picked.transpose(2, 0, 1), (3, side, side)).ravel() / 255
+    return np.broadcast_to(picked.transpose(2, 0, 1), (3, side, side)).ravel().astype(np.int16)

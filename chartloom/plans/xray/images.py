@@ -9,7 +9,7 @@ from chartloom.functions.numeric import predict_label
 from chartloom.functions.signals import standardize
 from chartloom.functions.vectors import absolute_distance, squared_distance
 from chartloom.models.linear import PrincipalAxes, fit_principal_axes
-from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, add_noise, image_features
+from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, add_noise, decode_images, image_features, scale_pixels
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN
 from chartloom.operators.shaping import spread
 from chartloom.plans.experiments import in_split, run_experiment, save_network
@@ -46,7 +46,7 @@ def count_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xray_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode each image into a vector of 3 x 24 x 24 values. Files that fail are listed in ``undecodable_files``."""
-    images = snapshot(image_features(_files(spark, data_dir)))
+    images = scale_pixels(snapshot(decode_images(_files(spark, data_dir))))
     Workspace(spark, out_dir).write("undecodable_files", images.select("file_path", "error").dropna())
     return _decoded(images).select("file_path", "split", "class_name", "height", "width", "pixels")
 
@@ -73,7 +73,8 @@ def xray_pneumonia_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _images_and_codec(spark: SparkSession, data_dir: str, size: int) -> tuple[DataFrame, PrincipalAxes]:
-    images = snapshot(_decoded(image_features(_files(spark, data_dir))).select("file_path", "split", "pixels"))
+    levels = snapshot(_decoded(decode_images(_files(spark, data_dir))).select("file_path", "split", "pixels"))
+    images = scale_pixels(levels)
     return images, fit_principal_axes(in_split(images, TRAIN), "pixels", N_PIXELS, size)
 
 
