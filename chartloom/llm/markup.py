@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 # Elements that may hold an article.
 CONTAINERS = frozenset("article center div form main section td".split())
@@ -36,21 +37,26 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-# Words of class names and ids that suggest menus, sidebars, notices, adverts or reader comments.
+# Words of class names and ids that suggest bars, notices, adverts or reader comments.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies disqus foot footer gdpr masthead modal navbar newsletter notice pager
+    pagination popup promo related replies reply respond share sharing signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
+# Words that suggest a menu or a sidebar, but are also used for a whole layout that has one.
+LAYOUT_WORDS = frozenset("menu nav navigation side sidebar".split())
 # First words of class names that describe an element's surroundings or topic rather than the element.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+# Last words of class names that tell of a setting, as in "comments-open".
+SETTING_WORDS = frozenset("closed disabled enabled open".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 PATH_SEPARATOR = " > "
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+           | (script|style|textarea|title)(?=[\s/>])(?!\s*+/>).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -63,8 +69,8 @@ _DIGITS = re.compile(r"\d+")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_PLAIN, _ARTICLE, _MAIN, _HEADER, _SUSPECT, _FURNITURE = range(6)
-_KIND_OF_TAG = {"article": _ARTICLE, "main": _MAIN, "header": _HEADER, "form": _SUSPECT}
+_PLAIN, _ARTICLE, _MAIN, _HEADER, _LAYOUT, _SUSPECT, _FURNITURE = range(7)
+_KIND_OF_TAG = {"article": _ARTICLE, "main": _MAIN, "header": _HEADER, "form": _LAYOUT}
 _KIND_OF_TAG |= dict.fromkeys(FURNITURE_TAGS, _FURNITURE)
 
 # A container passes this share of its text on to a plain container around it.
@@ -75,21 +81,47 @@ _ARTICLE_BONUS = 3
 _MENU_SHARE = 0.8
 # Among unnamed containers on one path, those scoring under this share of the best are not part of the article.
 _SIBLING_SHARE = 0.25
+# A form or a layout without a title frames the article if it has this many times the text that lies in the open.
+_FRAME_RATIO = 4
 
 
 class _Element:
     """An element with the range of the page's text pieces that it holds.
 
     ``own`` counts its characters outside links and inner containers, and ``nested`` is the weight of those containers.
+    It is ``in_the_open`` if nothing around it may be furniture, and ``holds_parts`` if it has an article or furniture.
     """
 
     chars = link_chars = n_links = own = nested = score = path = end = 0
-    titled = dropped = False
+    titled = dropped = holds_parts = in_paragraph = in_article = False
+    in_the_open = True
     title: _Element | None = None
+    heading: _Element | None = None
 
     def __init__(self, tag: str, step: str, kind: int, parent: _Element | None, start: int):
         self.tag, self.step, self.kind, self.parent, self.start = tag, step, kind, parent, start
         self.holds_main = kind == _MAIN
+        if parent:
+            self.in_paragraph = tag == "p" or (parent.in_paragraph and tag not in FURNITURE_TAGS)
+            self.in_article = parent.in_article or kind in (_ARTICLE, _MAIN)
+            self.in_the_open = parent.in_the_open and kind in (_PLAIN, _ARTICLE, _MAIN)
+
+
+class _Outline(NamedTuple):
+    """A page's characters, those in the open and outside links, and whether its article is plainly there."""
+
+    chars: int
+    open_chars: int
+    has_article: bool
+    has_titled_article: bool
+
+    @classmethod
+    def of(cls, elements: Sequence[_Element]) -> _Outline:
+        """The outline of a page's elements, before they are scored."""
+        in_the_open = [element for element in elements if element.in_the_open]
+        article_tags = {element.tag for element in in_the_open if element.in_article}
+        open_chars = sum(element.own for element in in_the_open if element.tag != "a")
+        return cls(sum(element.own for element in elements), open_chars, bool(article_tags), "h1" in article_tags)
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
@@ -98,9 +130,11 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     if not attributes or not _TELLING.search(attributes):
         return tag, kind
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = {f".{name}" for name in values.get("class", "").split()} | {f"#{n}" for n in values.get("id", "").split()}
+    # A heading's id repeats its wording, which may well be "side-effects" or "related-work".
+    ids = [] if tag in HEADINGS else values.get("id", "").split()
+    names = {f".{name}" for name in values.get("class", "").split()} | {f"#{name}" for name in ids}
     worded = {name: [word.lower() for word in _WORD.findall(name)] for name in names}
-    worded = {name: words for name, words in worded.items() if DESCRIBING_WORDS.isdisjoint(words[:1])}
+    worded = {name: words for name, words in worded.items() if _names_the_element(words)}
     words, role = {word for words in worded.values() for word in words}, values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if hidden or kind == _FURNITURE or role in FURNITURE_ROLES:
@@ -109,6 +143,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
         kind = _MAIN
     elif not FURNITURE_WORDS.isdisjoint(words):
         kind = _SUSPECT
+    elif not LAYOUT_WORDS.isdisjoint(words):
+        kind = _LAYOUT
     elif "header" in words and tag in CONTAINERS:
         kind = _HEADER
     elif role == "article" or values.get("itemprop") == "articleBody":
@@ -116,6 +152,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     return tag + "".join(sorted({_DIGITS.sub("0", name) for name in worded})), kind
 
 
+def _names_the_element(words: Sequence[str]) -> bool:
+    return DESCRIBING_WORDS.isdisjoint(words[:1]) and SETTING_WORDS.isdisjoint(words[-1:])
+
+
 class Page:
     """A parsed page. Its containers lie on paths such as ``div#page > div.post.post-0``; the page's own is empty."""
 
@@ -185,8 +225,11 @@ class Page:
                     pieces.append(" ")
             else:
                 step, kind = _describe(tag, attributes)
+                if tag == "span" and n_open["pre"] and kind != _FURNITURE:
+                    # In a listing, "comment" names a colour of the code.
+                    kind = _PLAIN
                 if tag in BLOCKS:
-                    while n_open["p"] or top.tag in ENDS.get(tag, ()):
+                    while top.in_paragraph or top.tag in ENDS.get(tag, ()):
                         top = close()
                     pieces.append(" ")
                 elif tag == "a" == top.tag:
@@ -200,20 +243,23 @@ class Page:
 
     def _score(self) -> None:
         """From the inside out, drop furniture and credit each element's remaining text to those around it."""
-        page_chars = sum(element.own for element in self._inner_first)
+        outline = _Outline.of(self._inner_first)
         for element in self._inner_first[:-1]:
             if element.tag == "a":
                 element.link_chars, element.n_links, element.own = element.chars, 1, 0
             elif element.tag == "h1":
                 element.title, element.titled = element, True
-            if _is_furniture(element, page_chars):
-                element.dropped = True
+            elif element.tag in HEADINGS:
+                element.heading = element
+            parent, element.dropped = element.parent, _is_furniture(element, outline)
+            is_part = element.kind in (_ARTICLE, _LAYOUT) or element.tag in ("aside", "footer", "nav")
+            parent.holds_parts |= is_part or element.holds_parts
+            if element.dropped:
                 continue
-            parent = element.parent
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.n_links += element.n_links
-            parent.title = parent.title or element.title
+            parent.title, parent.heading = parent.title or element.title, parent.heading or element.heading
             parent.holds_main |= element.holds_main
             if element.tag in CONTAINERS:
                 is_article = element.kind == _ARTICLE or element.titled
@@ -233,7 +279,8 @@ class Page:
             if parent.dropped:
                 element.dropped = True
             elif element.dropped:
-                title = element.title if element.kind == _HEADER and parent.kind in (_ARTICLE, _MAIN) else None
+                heads_article = element.kind == _HEADER and parent.kind in (_ARTICLE, _MAIN)
+                title = (element.title or element.heading) if heads_article else None
                 for at in range(element.start, element.end):
                     if not (title and title.start <= at < title.end):
                         self._pieces[at] = ""
@@ -243,10 +290,17 @@ class Page:
                     self._containers.append(element)
 
 
-def _is_furniture(element: _Element, page_chars: int) -> bool:
-    if element.kind == _SUSPECT:
-        # A form, or a name like "sidebar-layout", may also wrap the whole article.
-        return not (element.holds_main or (element.title and 3 * element.chars > page_chars))
+def _frames_the_article(element: _Element, page: _Outline) -> bool:
+    """Whether a form, or an element with a name like "sidebar-right", is no furniture but wraps the article."""
+    if element.holds_main or (element.title and 3 * element.chars > page.chars and not page.has_titled_article):
+        return True
+    holds_the_text = element.chars - element.link_chars > _FRAME_RATIO * page.open_chars
+    return element.kind == _LAYOUT and element.holds_parts and holds_the_text and not page.has_article
+
+
+def _is_furniture(element: _Element, page: _Outline) -> bool:
+    if element.kind in (_LAYOUT, _SUSPECT):
+        return not _frames_the_article(element, page)
     if element.kind == _PLAIN and element.n_links > 1 and (element.tag in CONTAINERS or element.tag in ("ol", "ul")):
         return element.link_chars >= _MENU_SHARE * element.chars and not element.title
     return element.kind in (_HEADER, _FURNITURE)

@@ -33,6 +33,18 @@ def own_text(markup: str) -> str:
         ('<nav>no</nav><div class="cookie-notice">no</div><footer>no</footer>', ""),
         ('<p>cut off <a href="', "cut off"),
         ("</div></p>x<svg/>y", "xy"),
+        ('<form><nav>no</nav><div class="story"><h2>T</h2><p>x</p></div><footer>no</footer></form>', "T x"),
+        ('<div class="layout sidebar-right"><article><h2>T</h2><p>x</p></article><aside>no</aside></div>', "T x"),
+        ('<a href=#x>no</a><div class="two-col-sidebar"><div>x</div><div class="sidebar">no</div></div>', "x"),
+        ('<article></article><div class="sidebar"><nav>no</nav><article>a long teaser</article></div>', ""),
+        ('<form><p>no</p><button>no</button></form><div class="sidebar"><p>no</p></div>', ""),
+        ('<article class="post comments-open"><p>x</p></article>', "x"),
+        ('<article><h1>T</h1><h2 id="side-effects">Side effects</h2><h2 class="share">no</h2>', "T Side effects"),
+        ('<article><pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>', "x = 1 # one"),
+        ("<article><header><h2>T</h2><p>by nobody</p></header><p>x</p></article>", "T x"),
+        ('<article><h1>T</h1><p>x</p></article><div id="comments"><h1>Comments</h1><p>a long one</p></div>', "T x"),
+        ("<p>a <button><div>no</div></button> b<svg><title/>no</svg> c</p>", "a b c"),
+        ('<article>x<ol class="commentlist"><li>no</ol><ins class="adsbygoogle">no</ins><div id="respond">no', "x"),
     ],
 )
 def test_a_page_on_its_own(markup, text):
