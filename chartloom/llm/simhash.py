@@ -78,14 +78,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``group_near_copies``: that with the smallest key.
 
-    This also holds where rows or keys repeat. All null and empty texts are one group.
+    This also holds where rows or keys repeat. All null and empty texts are one group. The texts are joined with the
+    list of copies, so they are shuffled only if that list is too long to broadcast.
     """
     named = docs.select(F.struct(*identity(key, text)).alias("name"), F.col(text).alias("text"))
     groups = group_near_copies(named, "name", "text", shingle_words, radius)
-    keepers = snapshot(groups.where("name = component_id").select("name.*"))
-    kept = enclose(docs, *identity(key, text)).join(keepers, IDENTITY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy(F.lit(0)))
-    return disclose(kept.withColumn("copy", copy).where("copy = 1"))
+    leads = (F.col("name") == F.col("component_id")).alias("leads")
+    copies = snapshot(groups.groupBy("name", leads).count().where("count > 1 OR NOT leads").select("name.*", "leads"))
+    rows, repeated = enclose(docs, *identity(key, text)), copies.where("leads")
+    kept = rows.join(copies, IDENTITY, "left_anti")
+    if not repeated.isEmpty():
+        copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy(F.lit(0)))
+        numbered = rows.join(snapshot(repeated), IDENTITY, "left_semi").withColumn("copy", copy)
+        kept = kept.union(numbered.where("copy = 1").drop("copy"))
+    return disclose(kept)
 
 
 def smallest_in_reach(prints: DataFrame, radius: int = RADIUS, bucket_rows: int = 1_024) -> DataFrame:

@@ -64,3 +64,12 @@ def test_groups_and_survivors_among_odd_rows(spark):
 
 def test_no_documents_have_no_groups(spark):
     assert group_near_copies(documents(spark, [])).collect() == []
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark, tmp_path, capsys):
+    documents(spark, [(n, prose(n % 8, 30)) for n in range(10)]).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_copies(spark.read.parquet(f"{tmp_path}/docs"))
+    assert sorted(row["doc_id"] for row in kept.collect()) == list(range(8))
+    kept.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "Exchange hashpartitioning" not in executed and executed.count("FileScan parquet [doc_id") == 1
