@@ -1,30 +1,33 @@
 """Finding documents that quote a benchmark, also where the quotation was edited or reformatted.
 
 Both sides are reduced to their words in lower case, and benchmark items are cut into overlapping passages, so that
-a part of a long item is found too. An index of the passages is broadcast, and each document is searched where it is
-read. A benchmark too large for one index is searched in parts, with one pass over the corpus for each.
+a part of a long item is found too. An index of the passages is broadcast, and each document gets its leaks where it
+is read, in one pass and without a shuffle. A benchmark too large for one index is searched in parts. Each further
+part takes a pass of its own, whose finds are joined to the documents for the last.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.distribution import IDENTITY, Shared, disclose, enclose, identity
 from chartloom.llm.qgram_index import QgramIndex
-from chartloom.llm.texts import code_points, encode, fold, from_utf8, per_text, steps, whole_text
+from chartloom.llm.texts import bounds_of, code_points, encode, fold, from_utf8, per_text, ranges, steps, whole_text
 from chartloom.llm.words import is_letter_or_digit
 from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import passing_snapshots, snapshot
 
 LEAKS = "array<struct<item_id: bigint, edits: bigint, start: bigint, end: bigint, share: double>>"
 
-_MATCHES = "id bigint, variant bigint, passage string, edits bigint, start bigint, end bigint"
+# What is known of an item in a document so far: the closest stretch, and how many of its passages were found.
+_CLOSEST = ["edits", "start", "end"]
+_FIND = ["item_id", *_CLOSEST, "n_found", "n_passages"]
+_FINDS = f"array<struct<{', '.join(f'{name}: bigint' for name in _FIND)}>>"
 
 
 def find_leaks(
@@ -52,18 +55,17 @@ def find_leaks(
     """
     if not 1 <= q <= min_chars <= passage_chars or not 0 <= error_rate * q < 1:
         raise ValueError("needs 1 <= q <= min_chars <= passage_chars and 0 <= error_rate < 1 / q")
-    spark, texts = docs.sparkSession, docs.select(*identity(key, text), whole_text(text).alias("text"))
-    with passing_snapshots(spark) as store:
-        items = store(_passages(benchmark, passage_chars, min_chars))
-        passages = items.select("passage").distinct()
-        n_parts = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 0) / max_index_chars)
-        if not n_parts:
-            return disclose(enclose(docs), leaks=F.array().cast(LEAKS))
-        parts = (passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_parts)) == n).toArrow() for n in range(n_parts))
-        matches = [store(_search(texts, part["passage"], error_rate, q)) for part in parts if part.num_rows]
-        leaks = snapshot(_by_item(union_all(matches).join(items, "passage")))
-    marked = enclose(docs, *identity(key, text)).join(leaks, IDENTITY, "left")
-    return disclose(marked, leaks=F.coalesce("leaks", F.array().cast(LEAKS)))
+    rows, whole, earlier = enclose(docs, *identity(key, text)), whole_text(f"row.{text}"), F.lit(None).cast(_FINDS)
+    with passing_snapshots(docs.sparkSession) as store:
+        parts = _parts(store(_passages(benchmark, passage_chars, min_chars)), max_index_chars)
+        if not parts:
+            return disclose(rows, leaks=F.array().cast(LEAKS))
+        if len(parts) > 1:
+            searches = (_finds(whole, earlier, part, error_rate, q) for part in parts[:-1])
+            found = union_all([store(rows.select(*IDENTITY, F.inline(finds)).distinct()) for finds in searches])
+            by_document = snapshot(found.groupBy(IDENTITY).agg(F.collect_list(F.struct(_FIND)).alias("earlier")))
+            rows, earlier = rows.join(by_document, IDENTITY, "left"), F.col("earlier")
+        return disclose(rows, leaks=F.transform(_finds(whole, earlier, parts[-1], error_rate, q), _as_leak))
 
 
 def _passages(benchmark: DataFrame, size: int, min_chars: int) -> DataFrame:
@@ -79,32 +81,67 @@ def _passages(benchmark: DataFrame, size: int, min_chars: int) -> DataFrame:
 
     passages = per_text(whole_text("text"), cut, "array<string>").alias("passages")
     items = benchmark.select(F.col("item_id").cast("long"), passages)
-    return items.select("item_id", F.size("passages").alias("n_passages"), F.explode("passages").alias("passage"))
-
-
-def _search(texts: DataFrame, passages: pa.ChunkedArray, error_rate: float, q: int) -> DataFrame:
-    passages = passages.combine_chunks()
-    shared = Shared(texts.sparkSession, (passages, QgramIndex(code_points(passages), error_rate, q)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wordings, index = shared.value
-        for batch in batches:
-            for rows in steps(batch["text"]):
-                characters = code_points(batch["text"][rows])
-                words, origins = fold(characters, is_letter_or_digit)
-                found = index.search(words)
-                start, end = origins[np.stack([found.start, found.end - 1])] - characters.bounds[found.text]
-                match = {"passage": wordings.take(found.passage), "edits": found.edits, "start": start, "end": end + 1}
-                yield pa.record_batch({name: batch[name][rows].take(found.text) for name in IDENTITY} | match)
-
-    return texts.mapInArrow(search, _MATCHES)
-
-
-def _by_item(matches: DataFrame) -> DataFrame:
-    """One row for each document with matches, which lists its ``leaks``."""
-    per_item = matches.groupBy(*IDENTITY, "item_id").agg(
-        F.min(F.struct("edits", "start", "end")).alias("closest"),
-        F.least(F.size(F.collect_set(F.xxhash64("passage"))) / F.max("n_passages"), F.lit(1.0)).alias("share"),
-    )
-    leak = F.struct("item_id", "closest.edits", "closest.start", "closest.end", "share")
-    return per_item.groupBy(IDENTITY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    listed = items.select("item_id", F.size("passages").cast("long").alias("n"), F.explode("passages").alias("passage"))
+    return listed.groupBy("item_id", "passage").agg(F.max("n").alias("n_passages"))
+
+
+def _parts(passages: DataFrame, max_chars: int) -> list[DataFrame]:
+    """The passages in parts of about ``max_chars``, none of them empty. A long item or a common wording is spread."""
+    n_parts = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / max_chars)
+    part = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_parts))
+    return [passages.where(part == number) for (number,) in sorted(passages.select(part).distinct().collect())]
+
+
+class _ItemIndex:
+    """An index of the distinct wordings among some passages, and the items that have each wording."""
+
+    def __init__(self, passages: pa.Table, error_rate: float, q: int):
+        passages = passages.sort_by("passage").combine_chunks()
+        wordings, n_items = passages["passage"].value_counts().flatten()
+        self._wordings = QgramIndex(code_points(wordings), error_rate, q)
+        self._items, self._bounds = passages.drop_columns("passage"), bounds_of(n_items.to_numpy())
+
+    def search(self, texts: pa.Array) -> pa.Table:
+        """One find for each passage of each item that is quoted, with the ``row`` of the text."""
+        characters = code_points(texts)
+        words, origins = fold(characters, is_letter_or_digit)
+        found = self._wordings.search(words)
+        start, last = origins[np.stack([found.start, found.end - 1])] - characters.bounds[found.text]
+        n_items = self._bounds[found.passage + 1] - self._bounds[found.passage]
+        items = self._items.take(ranges(self._bounds[found.passage], n_items))
+        row, *closest = (np.repeat(values, n_items) for values in (found.text, found.edits, start, last + 1))
+        return pa.table([items["item_id"], *closest, np.ones_like(row), items["n_passages"], row], [*_FIND, "row"])
+
+
+def _finds(text: Column, earlier: Column, passages: DataFrame, error_rate: float, q: int) -> Column:
+    """A text's ``earlier`` finds, merged with those among a bounded number of further passages."""
+    index = Shared(passages.sparkSession, _ItemIndex(passages.toArrow(), error_rate, q))
+
+    def search(texts: pa.Array, known: pa.Array) -> pa.Array:
+        found = index.value.search(texts)
+        row = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy())
+        before = pa.table([*known.flatten().flatten(), row], schema=found.schema)
+        return _by_item(pa.concat_tables([before, found]), len(texts))
+
+    @F.arrow_udf(_FINDS)
+    def quoted_items(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.concat_arrays([search(texts[rows], known[rows]) for rows in steps(texts)])
+
+    return quoted_items(text, earlier)
+
+
+def _by_item(finds: pa.Table, n_rows: int) -> pa.ListArray:
+    """A list for each ``row``, in which its finds are reduced to one for each item."""
+    keys = ["row", "item_id"]
+    merged = dict.fromkeys(_CLOSEST, "first") | {"n_found": "sum", "n_passages": "max"}
+    closest_first = finds.sort_by([(name, "ascending") for name in _CLOSEST])
+    items = closest_first.group_by(keys, use_threads=False).aggregate(list(merged.items()))
+    items = items.sort_by([(name, "ascending") for name in keys], null_placement="at_start")
+    fields = [items[name].combine_chunks() for name in ("item_id", *map("_".join, merged.items()))]
+    bounds = np.searchsorted(items["row"].to_numpy(), np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _FIND))
+
+
+def _as_leak(find: Column) -> Column:
+    share = F.least(find["n_found"] / find["n_passages"], F.lit(1.0))
+    return find.withField("share", share).dropFields("n_found", "n_passages")

@@ -62,6 +62,25 @@ def test_edited_shouted_and_partial_quotations_among_odd_rows(spark, crowded):
     assert_same_rows(find_leaks(*tables, max_index_chars=999), found)
 
 
+@pytest.mark.parametrize("max_index_chars", [300, 2**21])
+def test_items_that_share_a_wording_are_each_found_with_their_own_share(spark, max_index_chars):
+    opening, rest = prose(1, 99).replace(" ", "")[:128], prose(2, 99).replace(" ", "")[:192]
+    items = small_table(spark, [(3, opening), (1, opening + rest), (2, opening)], ITEMS)
+    found = find_leaks(documents(spark, [(1, f"so {opening}")] * 2), items, max_index_chars=max_index_chars)
+    leaks = [(1, 0, 3, 131, 0.25), (2, 0, 3, 131, 1.0), (3, 0, 3, 131, 1.0)]
+    assert found.select("leaks").collect() == [(leaks,)] * 2
+
+
+def test_with_one_index_the_corpus_is_searched_once_and_never_shuffled(crowded, capsys):
+    item = prose(1, 30)
+    docs = small_table(crowded, [(1, item), (2, prose(2, 30))], "doc_id bigint, text string")
+    clean = find_leaks(docs, small_table(crowded, [(1, item)], ITEMS)).where("size(leaks) = 0").drop("leaks")
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("quoted_items(") == 1 and "Exchange" not in plan
+    assert clean.collect() == [(2, prose(2, 30))]
+
+
 def test_empty_tables(spark):
     item = prose(1, 30)
     assert find_leaks(documents(spark, [(1, item)]), small_table(spark, [], ITEMS)).collect() == [(1, item, [])]
