@@ -1,9 +1,10 @@
 """Finding documents that quote a benchmark, also where the quotation was edited or reformatted.
 
-Both sides are reduced to their words in lower case, and benchmark items are cut into overlapping passages, so that
-a part of a long item is found too. An index of the passages is broadcast, and each document gets its leaks where it
-is read, in one pass and without a shuffle. A benchmark too large for one index is searched in parts. Each further
-part takes a pass of its own, whose finds are joined to the documents for the last.
+Both sides are reduced to their words in lower case. Benchmark items are cut into passages, which overlap so far that
+every excerpt of an item lies whole in one, and a window slides along each passage to find those excerpts. An index of
+the passages is broadcast, and each document gets its leaks where it is read, in one pass and without a shuffle. A
+benchmark too large for one index is searched in parts. Each further part takes a pass of its own, whose finds are
+joined to the documents for the last.
 """
 
 from __future__ import annotations
@@ -12,12 +13,28 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.distribution import IDENTITY, Shared, disclose, enclose, identity
-from chartloom.llm.qgram_index import QgramIndex
-from chartloom.llm.texts import bounds_of, code_points, encode, fold, from_utf8, per_text, ranges, steps, whole_text
+from chartloom.llm.qgram_index import Excerpts, Matches, QgramIndex, edit_budgets
+from chartloom.llm.texts import (
+    SPACE,
+    Joined,
+    bounds_of,
+    code_points,
+    encode,
+    fold,
+    following,
+    from_utf8,
+    owners,
+    per_text,
+    previous,
+    ranges,
+    steps,
+    whole_text,
+)
 from chartloom.llm.words import is_letter_or_digit
 from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import passing_snapshots, snapshot
@@ -40,14 +57,18 @@ def find_leaks(
     passage_chars: int = 128,
     min_chars: int = 24,
     max_index_chars: int = 2**21,
+    excerpt_chars: int = 64,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark``, a table of ``item_id`` and ``text``, that each document quotes.
 
-    An item is quoted if some stretch of the document is within ``error_rate`` edits a character of one of its
-    passages. Passages have ``passage_chars`` characters and overlap by half, and a shorter item is one passage. A
-    leak gives the ``edits``, ``start`` and ``end`` of the closest such stretch, in characters of the original text,
-    and the ``share`` of the item's passages that were found. Leaks are in order of ``item_id``, and a tie goes to
-    the earlier stretch. An index holds about ``max_index_chars``, which does not change the result.
+    An item is quoted if some stretch of the document is within ``error_rate`` edits a character of any
+    ``excerpt_chars`` characters in a row of the item, or of one of its passages, or repeats any ``excerpt_words``
+    words in a row. Passages have ``passage_chars`` characters and overlap by at least half, and a shorter item is one
+    passage. A leak gives the ``edits``, ``start`` and ``end`` of the stretch closest to a passage, in characters of
+    the original text, and the ``share`` of the item's passages that were found whole. If none was, the share is 0 and
+    the stretch is that closest to an excerpt. Leaks are in order of ``item_id``, and a tie goes to the earlier
+    stretch. An index holds about ``max_index_chars``, which does not change the result.
 
     Null and empty documents quote nothing, and documents of any length are searched whole. Items that are null or
     have under ``min_chars`` characters would be found anywhere and are left out. Every row comes back, repeats too,
@@ -55,24 +76,32 @@ def find_leaks(
     """
     if not 1 <= q <= min_chars <= passage_chars or not 0 <= error_rate * q < 1:
         raise ValueError("needs 1 <= q <= min_chars <= passage_chars and 0 <= error_rate < 1 / q")
+    if q > min(excerpt_chars, 2 * excerpt_words - 1):
+        raise ValueError("needs q <= excerpt_chars and q < 2 * excerpt_words")
+    excerpt_chars = min(excerpt_chars, passage_chars)
+
+    def indexed(part: DataFrame) -> Shared[_ItemIndex]:
+        return Shared(part.sparkSession, _ItemIndex(part.toArrow(), error_rate, q, excerpt_chars, excerpt_words))
+
     rows, whole, earlier = enclose(docs, *identity(key, text)), whole_text(f"row.{text}"), F.lit(None).cast(_FINDS)
     with passing_snapshots(docs.sparkSession) as store:
-        parts = _parts(store(_passages(benchmark, passage_chars, min_chars)), max_index_chars)
+        parts = _parts(store(_passages(benchmark, passage_chars, min_chars, excerpt_chars)), max_index_chars)
         if not parts:
             return disclose(rows, leaks=F.array().cast(LEAKS))
         if len(parts) > 1:
-            searches = (_finds(whole, earlier, part, error_rate, q) for part in parts[:-1])
+            searches = (_finds(whole, earlier, indexed(part)) for part in parts[:-1])
             found = union_all([store(rows.select(*IDENTITY, F.inline(finds)).distinct()) for finds in searches])
             by_document = snapshot(found.groupBy(IDENTITY).agg(F.collect_list(F.struct(_FIND)).alias("earlier")))
             rows, earlier = rows.join(by_document, IDENTITY, "left"), F.col("earlier")
-        return disclose(rows, leaks=F.transform(_finds(whole, earlier, parts[-1], error_rate, q), _as_leak))
+        return disclose(rows, leaks=F.transform(_finds(whole, earlier, indexed(parts[-1])), _as_leak))
 
 
-def _passages(benchmark: DataFrame, size: int, min_chars: int) -> DataFrame:
+def _passages(benchmark: DataFrame, size: int, min_chars: int, excerpt_chars: int) -> DataFrame:
     """Each distinct ``passage`` of each item, with the item's ``n_passages``."""
+    stride = max(1, min(size // 2, size - excerpt_chars + 1))
 
     def of_item(words: str) -> list[str]:
-        starts = [*range(0, len(words) - size, max(1, size // 2)), max(0, len(words) - size)]
+        starts = [*range(0, len(words) - size, stride), max(0, len(words) - size)]
         return sorted({words[start : start + size] for start in starts}) if len(words) >= min_chars else []
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -92,30 +121,47 @@ def _parts(passages: DataFrame, max_chars: int) -> list[DataFrame]:
     return [passages.where(part == number) for (number,) in sorted(passages.select(part).distinct().collect())]
 
 
+def _excerpts(passages: Joined, error_rate: float, q: int, n_chars: int, n_words: int) -> Excerpts:
+    """Every run of ``n_chars`` characters, and without edits every shorter one of ``n_words`` of a passage's words."""
+    starts = ranges(passages.bounds[:-1], np.maximum(np.diff(passages.bounds) - n_chars + 1, 0))
+    lengths = np.full(len(starts), n_chars)
+    by_chars = np.stack([starts, lengths, edit_budgets(lengths, error_rate, q)])
+
+    inside = passages.values != SPACE
+    last = np.flatnonzero(inside & ~following(inside, passages.bounds))[n_words - 1 :]
+    first = np.flatnonzero(inside & ~previous(inside, passages.bounds))[: len(last)]
+    short = (last + 1 - first < n_chars) & (owners(first, passages.bounds) == owners(last, passages.bounds))
+    by_words = np.stack([first, last + 1 - first, np.zeros_like(first)])[:, short]
+    return Excerpts(*np.concatenate([by_chars, by_words], axis=1))
+
+
 class _ItemIndex:
     """An index of the distinct wordings among some passages, and the items that have each wording."""
 
-    def __init__(self, passages: pa.Table, error_rate: float, q: int):
+    def __init__(self, passages: pa.Table, error_rate: float, q: int, excerpt_chars: int, excerpt_words: int):
         passages = passages.sort_by("passage").combine_chunks()
         wordings, n_items = passages["passage"].value_counts().flatten()
-        self._wordings = QgramIndex(code_points(wordings), error_rate, q)
+        characters = code_points(wordings)
+        excerpts = _excerpts(characters, error_rate, q, excerpt_chars, excerpt_words)
+        self._wordings = QgramIndex(characters, error_rate, q, excerpts)
         self._items, self._bounds = passages.drop_columns("passage"), bounds_of(n_items.to_numpy())
 
     def search(self, texts: pa.Array) -> pa.Table:
-        """One find for each passage of each item that is quoted, with the ``row`` of the text."""
+        """One find for each passage of each item that is quoted whole or in part, with the ``row`` of the text."""
         characters = code_points(texts)
         words, origins = fold(characters, is_letter_or_digit)
-        found = self._wordings.search(words)
+        whole, partly = self._wordings.search_with_excerpts(words)
+        found = Matches(*np.concatenate([whole, partly], axis=1))
         start, last = origins[np.stack([found.start, found.end - 1])] - characters.bounds[found.text]
         n_items = self._bounds[found.passage + 1] - self._bounds[found.passage]
         items = self._items.take(ranges(self._bounds[found.passage], n_items))
         row, *closest = (np.repeat(values, n_items) for values in (found.text, found.edits, start, last + 1))
-        return pa.table([items["item_id"], *closest, np.ones_like(row), items["n_passages"], row], [*_FIND, "row"])
+        n_found = np.repeat([1, 0], [len(whole.text), len(partly.text)]).repeat(n_items)
+        return pa.table([items["item_id"], *closest, n_found, items["n_passages"], row], [*_FIND, "row"])
 
 
-def _finds(text: Column, earlier: Column, passages: DataFrame, error_rate: float, q: int) -> Column:
+def _finds(text: Column, earlier: Column, index: Shared[_ItemIndex]) -> Column:
     """A text's ``earlier`` finds, merged with those among a bounded number of further passages."""
-    index = Shared(passages.sparkSession, _ItemIndex(passages.toArrow(), error_rate, q))
 
     def search(texts: pa.Array, known: pa.Array) -> pa.Array:
         found = index.value.search(texts)
@@ -131,10 +177,11 @@ def _finds(text: Column, earlier: Column, passages: DataFrame, error_rate: float
 
 
 def _by_item(finds: pa.Table, n_rows: int) -> pa.ListArray:
-    """A list for each ``row``, in which its finds are reduced to one for each item."""
+    """A list for each ``row``, in which its finds are reduced to one for each item. Passages go before excerpts."""
     keys = ["row", "item_id"]
     merged = dict.fromkeys(_CLOSEST, "first") | {"n_found": "sum", "n_passages": "max"}
-    closest_first = finds.sort_by([(name, "ascending") for name in _CLOSEST])
+    finds = finds.append_column("partial", pc.equal(finds["n_found"], 0))
+    closest_first = finds.sort_by([(name, "ascending") for name in ("partial", *_CLOSEST)])
     items = closest_first.group_by(keys, use_threads=False).aggregate(list(merged.items()))
     items = items.sort_by([(name, "ascending") for name in keys], null_placement="at_start")
     fields = [items[name].combine_chunks() for name in ("item_id", *map("_".join, merged.items()))]

@@ -3,6 +3,9 @@
 By the q-gram lemma, a passage of ``m`` characters shares at least ``m + 1 - (k + 1) * q`` q-grams with anything
 within ``k`` edits of it, and they lie on ``k + 1`` neighbouring diagonals. Counting shared q-grams in overlapping
 bands of diagonals therefore loses no match (Rasmussen, Stoye and Myers, 2006).
+
+The same holds for an excerpt, a window that slides along a passage. It needs so few q-grams that many bands have
+them by chance, so the lemma is applied again to each window, with shorter grams, before the window is aligned.
 """
 
 from __future__ import annotations
@@ -30,18 +33,29 @@ class Matches(NamedTuple):
     end: np.ndarray
 
 
+_NO_MATCHES = np.zeros((len(Matches._fields), 0), np.int64)
+
+
 def edit_budgets(lengths: np.ndarray, error_rate: float, q: int) -> np.ndarray:
     """The edits allowed in passages of these lengths: the given share, but few enough to leave one q-gram whole."""
     return np.minimum(np.floor(lengths * error_rate + 1e-9).astype(np.int64), lengths // q - 1)
 
 
+class Excerpts(NamedTuple):
+    """For each part of a passage: its start among all the passages' characters, its length and its allowed edits."""
+
+    start: np.ndarray
+    length: np.ndarray
+    budget: np.ndarray
+
+
 class QgramIndex:
-    """Where each q-gram occurs in some passages, each of which has at least ``q`` characters."""
+    """Where each q-gram occurs in some passages. They and their ``excerpts`` have at least ``q`` characters each."""
 
-    def __init__(self, passages: Joined, error_rate: float, q: int):
+    def __init__(self, passages: Joined, error_rate: float, q: int, excerpts: Excerpts | None = None):
         self._passages, self._q, self._lengths = passages, q, np.diff(passages.bounds)
         self._budgets = edit_budgets(self._lengths, error_rate, q)
-        self._needed = self._lengths + 1 - (self._budgets + 1) * q
+        self._needed = _grams_left(self._lengths, self._budgets, q)
         self._longest = int(self._lengths.max())
         # A band is two neighbouring strips of this many diagonals, so bands overlap by half.
         self._strip = int(self._budgets.max()) + 1
@@ -54,22 +68,42 @@ class QgramIndex:
         self._passage_of = owners(places, passages.bounds)
         self._offset_of = (places - passages.bounds[self._passage_of]).astype(np.int32)
 
+        listed = np.array(excerpts or ([], [], []), np.int32)
+        self._excerpts = excerpts = Excerpts(*listed[:, np.argsort(listed[0], kind="stable")])
+        self._excerpt_bounds = np.searchsorted(excerpts.start, passages.bounds)
+        self._least_needed = self._needed.copy()
+        needed = _grams_left(excerpts.length, excerpts.budget, q)
+        np.minimum.at(self._least_needed, owners(excerpts.start, passages.bounds), needed)
+
     def search(self, texts: Joined) -> Matches:
         """For each text and each passage within budget in it, a match with the fewest edits."""
+        return self.search_with_excerpts(texts)[0]
+
+    def search_with_excerpts(self, texts: Joined) -> tuple[Matches, Matches]:
+        """The matches of ``search``, and for each text and each other passage the closest excerpt within budget."""
         # Texts are set apart by whole strips, so that no band holds two and none depends on its neighbours.
         origins = bounds_of((np.diff(texts.bounds) + self._longest) // self._strip + 2) * self._strip
-        found = [np.zeros((len(Matches._fields), 0), np.int64)]
-        for bands in self._full_bands(texts, origins):
-            for start in range(0, len(bands), _BANDS_PER_STEP):
-                passage, strip = np.divmod(bands[start : start + _BANDS_PER_STEP], 2**_STRIP_BITS)
-                text = owners(strip * self._strip, origins)
-                diagonal = strip * self._strip - origins[text] - self._longest + texts.bounds[text]
-                edits, *span = self._align(texts, text, passage, diagonal)
-                found.append(_best(np.stack([text, passage, edits, *span])[:, edits <= self._budgets[passage]]))
-        return Matches(*_best(np.concatenate(found, axis=1)))
-
-    def _full_bands(self, texts: Joined, origins: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands, as passage and first strip in one number, that hold as many shared q-grams as the lemma asks."""
+        wholes, parts = [_NO_MATCHES], [_NO_MATCHES]
+        for numbers, counts in self._full_bands(texts, origins):
+            passage, strip = np.divmod(numbers, 2**_STRIP_BITS)
+            text = owners(strip * self._strip, origins)
+            bands = np.stack([text, passage, strip * self._strip - origins[text] - self._longest + texts.bounds[text]])
+            full = bands[:, counts >= self._needed[passage]]
+            entire = Excerpts(self._passages.bounds[full[1]], self._lengths[full[1]], self._budgets[full[1]])
+            wholes.append(self._matches(texts, full, entire))
+            bands = self._without(bands, wholes[-1])
+            for start in range(0, bands.shape[1], _BANDS_PER_STEP):
+                parts.append(self._matches(texts, *self._slide(texts, bands[:, start : start + _BANDS_PER_STEP])))
+        whole, part = (_best(np.concatenate(found, axis=1)) for found in (wholes, parts))
+        return Matches(*whole), Matches(*self._without(part, whole))
+
+    def _without(self, columns: np.ndarray, matches: np.ndarray) -> np.ndarray:
+        """The columns whose text and passage are not those of a match."""
+        pairs, matched = (each[0] * len(self._lengths) + each[1] for each in (columns, matches))
+        return columns[:, ~np.isin(pairs, matched)]
+
+    def _full_bands(self, texts: Joined, origins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bands, as passage and first strip in one number, with enough shared q-grams for any match; and those."""
         grams = self._grams.find(gram_hashes(texts.values, self._q))
         places = np.flatnonzero(grams >= 0)
         first_entry = self._entries[grams[places]]
@@ -83,22 +117,50 @@ class QgramIndex:
             strips = (np.repeat(places[step], n_hits[step]) - self._offset_of[entries]) // self._strip
             bands, counts = np.unique((self._passage_of[entries] << _STRIP_BITS) + strips, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(bands) == 1)
-            yield bands[counts >= self._needed[bands >> _STRIP_BITS]]
+            enough = counts >= self._least_needed[bands >> _STRIP_BITS]
+            yield bands[enough], counts[enough]
+
+    def _slide(self, texts: Joined, bands: np.ndarray) -> tuple[np.ndarray, Excerpts]:
+        """Pairs of a band and an excerpt of its passage that has as many short grams in it as the lemma asks."""
+        (_, passage, diagonal), q, width = bands, (self._q + 1) // 2, 4 * self._strip
+        first = self._passages.bounds[passage]
+        wanted = _short_grams(self._passages.values, first, self._longest, q)
+        offered = _short_grams(texts.values, diagonal - self._strip, self._longest + width, q)
+        shared = np.zeros((len(wanted) + 1, len(passage)), bool)
+        for shift in range(width):
+            shared[1:] |= wanted == offered[shift : shift + len(wanted)]
+        before = np.cumsum(shared, axis=0, dtype=np.int32)
+
+        n_excerpts = self._excerpt_bounds[passage + 1] - self._excerpt_bounds[passage]
+        band, own = np.repeat(np.arange(len(passage)), n_excerpts), ranges(self._excerpt_bounds[passage], n_excerpts)
+        start, length, budget = (field[own] for field in self._excerpts)
+        offset = start - first[band]
+        enough = before[offset + length - q + 1, band] - before[offset, band] >= _grams_left(length, budget, q)
+        return bands[:, band[enough]], Excerpts(start[enough], length[enough], budget[enough])
+
+    def _matches(self, texts: Joined, bands: np.ndarray, sought: Excerpts) -> np.ndarray:
+        """The best matches of what is sought in each band, a column of text, passage and first diagonal."""
+        found = [_NO_MATCHES]
+        for first in range(0, bands.shape[1], _BANDS_PER_STEP):
+            step = slice(first, first + _BANDS_PER_STEP)
+            text, passage, diagonal, start, length, budget = (field[step] for field in (*bands, *sought))
+            edits, *span = self._align(texts, text, start, length, diagonal + start - self._passages.bounds[passage])
+            found.append(_best(np.stack([text, passage, edits, *span])[:, edits <= budget]))
+        return _best(np.concatenate(found, axis=1))
 
     def _align(
-        self, texts: Joined, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self, texts: Joined, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Edits, start and end of each passage's best alignment in its band, widened by a strip on both sides.
+        """Edits, start and end of each excerpt's best alignment in its band, widened by a strip on both sides.
 
         A cell holds its edits times the band's width plus the diagonal it started on, so minima carry the start along.
         """
-        width, lengths = 4 * self._strip, self._lengths[passage]
+        width = 4 * self._strip
         lowest, first, last = diagonal - self._strip, texts.bounds[text], texts.bounds[text + 1]
-        places = lowest[:, None] + np.arange(self._longest + width)
+        places = lowest[:, None] + np.arange(lengths.max() + width)
         in_text = (places >= first[:, None]) & (places < last[:, None])
         window = np.where(in_text, texts.values.take(places, mode="clip"), 0)
-        places = self._passages.bounds[passage, None] + np.arange(self._longest)
-        letters = self._passages.values.take(places, mode="clip")
+        letters = self._passages.values.take(starts[:, None] + np.arange(lengths.max()), mode="clip")
 
         diagonals = np.arange(width, dtype=np.int32)
         cells, one_edit, skipped = np.tile(diagonals, (len(text), 1)), np.int32(width), diagonals * width
@@ -112,6 +174,16 @@ class QgramIndex:
         return edits, np.clip(lowest + started, first, last), np.clip(ended, first, last)
 
 
+def _grams_left(lengths: np.ndarray, edits: np.ndarray, q: int) -> np.ndarray:
+    """The fewest q-grams that so many edits leave whole."""
+    return lengths + 1 - (edits + 1) * q
+
+
+def _short_grams(values: np.ndarray, starts: np.ndarray, length: int, q: int) -> np.ndarray:
+    """For each start, a column with small hashes of the q-grams in the next ``length`` values."""
+    return (gram_hashes(values.take(np.arange(length)[:, None] + starts, mode="clip"), q) >> 48).astype(np.uint16)
+
+
 def _best(matches: np.ndarray) -> np.ndarray:
     """Of the columns with the same text and passage, the one with the fewest edits and then the earliest."""
     matches = matches[:, np.lexsort(matches[::-1])]

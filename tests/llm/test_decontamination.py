@@ -71,6 +71,28 @@ def test_items_that_share_a_wording_are_each_found_with_their_own_share(spark, m
     assert found.select("leaks").collect() == [(leaks,)] * 2
 
 
+@pytest.mark.parametrize("max_index_chars", [600, 2**21])
+def test_verbatim_excerpts_are_found_at_every_offset(spark, max_index_chars):
+    item, terse = prose(1, 70), prose(2, 60, "b f g j w x y z").split()
+    quotes = [(item[at : at + 64], [1]) for at in range(len(item) - 63)]
+    quotes += [(" ".join(terse[at : at + 13]), [2]) for at in range(len(terse) - 12)]
+    quotes += [(item[at : at + 40], []) for at in range(0, len(item), 9)]
+    docs = documents(spark, [(n, f"Q: {quote} (7)") for n, (quote, _) in enumerate(quotes)])
+    items = small_table(spark, [(1, item), (2, " ".join(terse))], ITEMS)
+    found = find_leaks(docs, items, max_index_chars=max_index_chars).select("doc_id", "leaks.item_id")
+    assert dict(found.collect()) == {n: quoted for n, (_, quoted) in enumerate(quotes)}
+
+
+def test_edited_excerpts_are_found_as_by_aligning_every_window(spark):
+    item, draw = prose(1, 99).replace(" ", "")[:230], random.Random(0)
+    quotes = [corrupted(item[at : at + draw.randint(56, 80)], draw.randint(0, 9), draw) for at in range(175)]
+    texts = [f"{'7' * (n % 3 * 5)}{quote}{'7' * (n % 2 * 9)}" for n, quote in enumerate(quotes)]
+    edits = [min(fewest_edits(item[at : at + 64], text) for at in range(len(item) - 63)) for text in texts]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, [(1, item)], ITEMS))
+    expected = {number: [n] if n <= 6 else [] for number, n in enumerate(edits)}
+    assert {0, 6, 7} <= set(edits) and dict(found.select("doc_id", "leaks.edits").collect()) == expected
+
+
 def test_with_one_index_the_corpus_is_searched_once_and_never_shuffled(crowded, capsys):
     item = prose(1, 30)
     docs = small_table(crowded, [(1, item), (2, prose(2, 30))], "doc_id bigint, text string")
