@@ -2,6 +2,9 @@
 
 Each language has a tree of byte contexts, counted by Spark over all its labelled texts. Texts are first reduced
 to their words in lower case, so that digits, punctuation and shouting say nothing about a language.
+
+Trees of a bounded size are broadcast. Of larger ones only the frequent terms are, and Spark joins the rare ones to
+the texts that need them. Either way every count is used.
 """
 
 from __future__ import annotations
@@ -16,16 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName
+from chartloom.llm.context_table import code_terms, term_keys
 from chartloom.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
-from chartloom.llm.distribution import Shared
-from chartloom.llm.texts import Joined, code_points, encode, fold, per_text, steps, totals, whole_text
+from chartloom.llm.distribution import Shared, disclose, enclose
+from chartloom.llm.hashing import KeyIndex
+from chartloom.llm.texts import Joined, code_points, encode, fold, owners, per_text, steps, totals, whole_text
 from chartloom.llm.words import is_letter
-from chartloom.sources.scratch import passing_snapshots
+from chartloom.sources.scratch import Snapshot, passing_snapshots, snapshot
 
 UNDETERMINED = "und"
 
 _STEP_BYTES = 2**20
+_USES = "array<struct<key: bigint, n: bigint>>"
 _GUESS = "struct<lang: string, score: double, bits: double>"
+# Sums of decimals do not depend on their order, so languages with equal counts tie exactly.
+_EXACT_BITS = "decimal(17, 14)"
 
 
 @dataclass(frozen=True)
@@ -45,38 +53,101 @@ class LanguageModels:
         grams = pa.array(longest_grams(words, self.order)).dictionary_encode()
         distinct, uses = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
         lengths = [totals(tree.code_lengths(distinct)[uses], words.bounds) for tree in trees.values()]
-        lengths = np.array(lengths or [np.zeros(len(texts))])
-        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(trees)
-        names = pa.array([*trees, UNDETERMINED]).take(np.where(known, lengths.argmin(axis=0), len(trees)))
-        shortest = lengths.min(axis=0)
-        chance = 1 / np.exp2(shortest - lengths).sum(axis=0)
-        return pa.StructArray.from_arrays([names, chance * known, shortest * known], ["lang", "score", "bits"])
+        return _shortest(texts, list(trees), np.array(lengths or [np.zeros(len(texts))]))
+
+    def add_guesses(self, docs: DataFrame, text: str) -> DataFrame:
+        """The documents with the columns of ``identify``."""
+        return docs.withColumns(self.identify(text))
+
+
+class _FrequentTerms:
+    """The terms of some keys, in every language that has them."""
+
+    def __init__(self, terms: pa.Table, languages: list[str], order: int):
+        self._order, self._keys = order, KeyIndex(np.unique(terms["key"].to_numpy()))
+        by_language = (terms.filter(pc.equal(terms["lang"], name)) for name in languages)
+        self._bits = [(KeyIndex(own["key"].to_numpy()), np.append(own["bits"].to_numpy(), 0.0)) for own in by_language]
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """For each language and text, the sum of the terms that are held here."""
+        words, lengths = _letters(texts), []
+        grams, uses = np.unique(longest_grams(words, self._order), return_inverse=True)
+        wanted = list(term_keys(grams, self._order))
+        for index, bits in self._bits:
+            each = np.zeros(len(grams))
+            for positions, keys in wanted:
+                each[positions] += bits[index.find(keys.view(np.uint64))]
+            lengths.append(totals(each[uses], words.bounds))
+        return np.array(lengths)
+
+    def missed(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, every ``key`` that is not held here, with the ``n`` times that the text needs it."""
+        words, missed = _letters(texts), []
+        for positions, keys in term_keys(longest_grams(words, self._order), self._order):
+            rare = self._keys.find(keys.view(np.uint64)) < 0
+            missed.append(pa.table({"row": owners(positions[rare], words.bounds), "key": keys[rare]}))
+        uses = pa.concat_tables(missed).group_by(["row", "key"], use_threads=False).aggregate([([], "count_all")])
+        row, *fields = (column.to_numpy() for column in uses.sort_by("row").select(["row", "key", "count_all"]).columns)
+        bounds = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["key", "n"]))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
+@dataclass(frozen=True)
+class LanguageTables:
+    """Models too large to broadcast whole: the ``frequent`` terms of their code lengths, and the ``rare`` ones."""
+
+    languages: list[str]
+    frequent: Shared[_FrequentTerms]
+    rare: DataFrame
+
+    def add_guesses(self, docs: DataFrame, text: str) -> DataFrame:
+        """The documents with ``lang_pred``, ``score`` and ``bits``. Equal texts look up their rare terms once."""
+        languages, frequent = self.languages, self.frequent
+
+        @F.arrow_udf(_GUESS)
+        def best_language(texts: pa.Array, joined: pa.Array) -> pa.Array:
+            lengths = np.hstack([frequent.value.lengths(texts[rows]) for rows in steps(texts, _STEP_BYTES)])
+            names, bits = joined.flatten().flatten()
+            row = np.repeat(np.arange(len(texts)), joined.value_lengths().fill_null(0).to_numpy())
+            lengths[pc.index_in(names, pa.array(languages)).to_numpy(), row] += bits.to_numpy()
+            return _shortest(texts, languages, lengths)
+
+        digest = F.unhex(F.sha2(whole_text(text), 256)).alias("digest")
+        missed = per_text(whole_text(text), lambda texts: frequent.value.missed(texts), _USES)
+        uses = docs.select(digest, F.inline_outer(missed)).where("key IS NOT NULL").distinct()
+        total = F.sum(F.col("n") * F.col("bits").cast(_EXACT_BITS)).cast("double").alias("bits")
+        sums = uses.join(self.rare, "key").groupBy("digest", "lang").agg(total)
+        by_text = snapshot(sums.groupBy("digest").agg(F.collect_list(F.struct("lang", "bits")).alias("joined")))
+        guess = best_language(whole_text(f"row.{text}"), "joined")
+        rows = enclose(docs, digest).join(by_text, "digest", "left")
+        return disclose(rows, lang_pred=guess["lang"], score=guess["score"], bits=guess["bits"])
+
+
+def identify_languages(docs: DataFrame, models: LanguageModels | LanguageTables, text: str = "text") -> DataFrame:
     """Add each document's ``lang_pred``, ``score`` and ``bits``, which depend on its whole text alone.
 
     A null or empty text, one without a letter, and any text if no language was learned, is ``und`` with score 0.
     Ties go to the language that sorts first. Every row comes back, repeats too, with its other columns; those
     named like the added ones are replaced. The table may be empty.
     """
-    return docs.withColumns(models.identify(text))
+    return models.add_guesses(docs, text)
 
 
 def fit_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", order: int = 4, max_grams: int = 2_000_000
-) -> LanguageModels:
+) -> LanguageModels | LanguageTables:
     """Count every byte of every text with a language, in its contexts of up to ``order`` bytes.
 
-    The models are broadcast, so together they keep at most ``max_grams`` counts. A language with more than its
-    share loses its rarest ones, and their bytes are then coded in shorter contexts.
+    At most ``max_grams`` entries are broadcast. Any others stay in a table, which costs time but changes no result.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}, got {order}")
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     with passing_snapshots(docs.sparkSession) as store:
         counts = store(_count_grams(labelled.where("lang IS NOT NULL"), order))
-        learned = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
+        if counts.count() > max_grams:
+            return _as_tables(counts, order, max_grams, store)
+        learned = counts.toArrow().sort_by("gram")
     trees = {}
     for name in sorted(learned["lang"].unique().to_pylist()):
         own = learned.filter(pc.equal(learned["lang"], name))
@@ -88,6 +159,15 @@ def _letters(texts: pa.Array) -> Joined:
     return encode(fold(code_points(texts), is_letter)[0])
 
 
+def _shortest(texts: pa.Array, languages: list[str], lengths: np.ndarray) -> pa.Array:
+    """The guess for each text, from a row of code lengths for each language."""
+    known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(languages)
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(known, lengths.argmin(axis=0), len(languages)))
+    shortest = lengths.min(axis=0)
+    chance = 1 / np.exp2(shortest - lengths).sum(axis=0)
+    return pa.StructArray.from_arrays([names, chance * known, shortest * known], ["lang", "score", "bits"])
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """``n`` for each ``lang`` and ``gram``. Tasks count the longest grams, and the shorter ones follow from those."""
 
@@ -106,10 +186,12 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return ends.groupBy("lang", (F.col("gram") % F.col("one") + F.col("one")).alias("gram")).agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to a common count. A gram's ends are at least as frequent, so they stay with it."""
-    banded = counts.withColumn("band", F.floor(8 * F.log2("n")))
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    bands = banded.groupBy("lang", "band").count().withColumn("at_least", at_least)
-    return banded.join(bands.where(F.col("at_least") <= share), ["lang", "band"], "left_semi")
+def _as_tables(counts: DataFrame, order: int, max_terms: int, store: Snapshot) -> LanguageTables:
+    """Broadcast the terms of the most frequent keys, and store the others. A key's languages stay together."""
+    languages = sorted(name for (name,) in counts.select("lang").distinct().collect())
+    band = F.floor(8 * F.log2(F.sum("n").over(Window.partitionBy("key"))))
+    terms = store(code_terms(counts, store).select("lang", "key", "bits", band.alias("band")))
+    bands, sizes = np.array(sorted(terms.groupBy("band").count().collect(), reverse=True)).T
+    fits = F.col("band").isin(bands[np.cumsum(sizes) <= max_terms].tolist())
+    frequent = _FrequentTerms(terms.where(fits).drop("band").toArrow(), languages, order)
+    return LanguageTables(languages, Shared(counts.sparkSession, frequent), snapshot(terms.where(~fits).drop("band")))

@@ -81,6 +81,23 @@ def test_pruned_models_still_tell_languages_apart_and_ties_go_to_the_first(spark
     assert guesses == [("another north", 0.5), ("south", 1.0)]
 
 
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_counts_beyond_the_broadcast_bound_still_give_exact_code_lengths(crowded, max_grams):
+    texts = [prose(9, 30, SYLLABLES["north"]), prose(9, 30, SYLLABLES["south"]), "mi", "qx tako ñaço 字"] * 2
+    models = fit_languages(lessons(crowded), order=ORDER, max_grams=max_grams)
+    rows = rows_of(identify_languages(with_clashes(documents(crowded, enumerate([*texts, None, "12"]))), models))
+    assert len(rows) == 10
+    assert_clashes_survive(rows, "score")
+    for row in rows:
+        if row["text"] not in texts:
+            assert (row["lang_pred"], row["score"], row["bits"]) == ("und", 0, 0)
+            continue
+        bits = {name: plain_code_length(row["text"], name) for name in SYLLABLES}
+        assert (row["lang_pred"], row["bits"]) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+        assert row["score"] == pytest.approx(1 / sum(2 ** (row["bits"] - other) for other in bits.values()))
+    assert identify_languages(documents(crowded, []), models).collect() == []
+
+
 def test_without_lessons_every_text_is_undetermined(spark):
     identified = identify_languages(documents(spark, [(1, "tako")]), fit_languages(lessons(spark, [])))
     assert identified.select("lang_pred", "score").collect() == [("und", 0.0)]
