@@ -79,8 +79,6 @@ _INHERITED_SHARE = 0.5
 _ARTICLE_BONUS = 3
 # Lists and containers with several links are menus once this share of their text is in links.
 _MENU_SHARE = 0.8
-# Among unnamed containers on one path, those scoring under this share of the best are not part of the article.
-_SIBLING_SHARE = 0.25
 # A form or a layout without a title frames the article if it has this many times the text that lies in the open.
 _FRAME_RATIO = 4
 
@@ -188,9 +186,6 @@ class Page:
         found = [container for container in self._containers if container.path == number]
         if not found:
             return None
-        if found[0].step in ("div", "td"):
-            least = _SIBLING_SHARE * max(container.score for container in found)
-            found = [container for container in found if container.score >= least]
         return self._text_of(sorted(found, key=lambda container: container.start))
 
     def _text_of(self, elements: Sequence[_Element]) -> str:

@@ -51,6 +51,14 @@ def test_a_page_on_its_own(markup, text):
     assert own_text(markup) == text
 
 
+@pytest.mark.parametrize("frame, tag", [('<div class="post">{}</div>', "div"), ("<table><tr>{}</tr></table>", "td")])
+def test_short_paragraphs_stay_beside_a_long_one_in_unnamed_containers(frame, tag):
+    paragraphs = ["First.", prose(1, 200), prose(2, 15)]
+    menu = "<a href=a>no</a> <a href=b>no</a>"
+    markup = frame.format("".join(f"<{tag}>{content}</{tag}>" for content in [*paragraphs, menu]))
+    assert own_text(markup) == " ".join(paragraphs)
+
+
 def test_paths_generalise_numbers_and_ignore_topics():
     page = Page('<div id="page"><div class="post-17 entry category-ads"><p>words</p></div></div>')
     assert page.best_path() == "div#page > div.entry.post-0"
