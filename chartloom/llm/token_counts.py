@@ -1,4 +1,4 @@
-"""Counting tokens exactly without encoding most of the text, and without a shuffle of words.
+"""Counting tokens exactly without encoding most of the text, and without a shuffle of texts.
 
 A few pre-tokens make up most of any corpus. Their numbers of tokens are broadcast as a compact hash table. The rest
 are encoded where they are met, and each Python worker caches those across its tasks.
@@ -7,7 +7,6 @@ are encoded where they are met, and each Python worker caches those across its t
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,6 +24,7 @@ from chartloom.sources import filesystem
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_CACHED_BYTES = 64
+_MAX_HELD_COUNTS = 2**19
 
 
 def count_tokens(
@@ -33,23 +33,25 @@ def count_tokens(
     text: str = "text",
     table_size: int = 2**17,
     cache_size: int = 2**18,
-    sample_size: int = 5_000,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Add ``n_tokens``: what a tokenizer makes of the whole text, with nothing put before or after.
 
     ``tokenizer_file`` is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, by default
     ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names. The string of a special
     token counts as its library would have it: as that token in the first, and as ordinary text in the second. The
-    table holds the ``table_size`` most frequent pre-tokens of about ``sample_size`` documents, and a worker caches
-    ``cache_size`` more; these three change the speed, never the counts.
+    table holds the ``table_size`` most frequent pre-tokens of all documents, or of about ``sample_size`` if that is
+    given, and a worker caches ``cache_size`` more; these three change the speed, never the counts.
 
     A null or empty text has 0 tokens. Every row comes back, repeats too, with its other columns; one named
     ``n_tokens`` is replaced. The table may be empty.
     """
     spark = docs.sparkSession
     tokenizer = _read_tokenizer(spark, tokenizer_file)
-    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    counter = Shared(spark, _TwoTierCounter(tokenizer, _frequent_lengths(sample, tokenizer, table_size), cache_size))
+    corpus = docs.select(whole_text(text).alias("text"))
+    if sample_size is not None:
+        corpus = corpus.sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
+    counter = Shared(spark, _TwoTierCounter(tokenizer, _frequent_lengths(corpus, tokenizer, table_size), cache_size))
     return docs.withColumn("n_tokens", per_text(whole_text(text), lambda texts: counter.value.count(texts), "bigint"))
 
 
@@ -84,23 +86,34 @@ def _read_tokenizer(spark: SparkSession, path: str | None) -> SplitTokenizer:
     return split_tokenizer(path, filesystem.read_bytes(spark, path) if "://" in path else Path(path).read_bytes())
 
 
-def _frequent_lengths(sample: DataFrame, tokenizer: SplitTokenizer, table_size: int) -> LengthTable:
-    """The table for a bounded sample. One task tallies it, and only the finished entries leave that task."""
-    shared = Shared(sample.sparkSession, tokenizer)
+def _frequent_lengths(corpus: DataFrame, tokenizer: SplitTokenizer, table_size: int) -> LengthTable:
+    """The table of the most frequent pre-tokens. A task hands on its tally whenever it is full, and Spark adds them."""
+    shared = Shared(corpus.sparkSession, tokenizer)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = Counter()
+        held, n_held = [], 0
         for batch in batches:
             for rows in steps(batch["text"], 2**21):
                 pieces = from_utf8(shared.value.cut(batch["text"][rows]).pieces)
-                found = pieces.filter(pc.less_equal(pc.binary_length(pieces), MAX_TABLE_BYTES)).value_counts()
-                uses.update(dict(zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in found.flatten()))))
-                if len(uses) > 4 * table_size:
-                    uses = Counter(dict(uses.most_common(2 * table_size)))
-        frequent = [piece for piece, n in uses.most_common(table_size) if n > 1]
-        n_tokens = pa.array(map(shared.value.n_tokens, frequent), pa.int32())
-        yield pa.record_batch({"piece": pa.array(frequent, pa.binary()), "n_tokens": n_tokens})
-
-    texts = sample.repartition(1).select(whole_text("text").alias("text"))
-    entries = texts.mapInArrow(tally, "piece binary, n_tokens int").toArrow()
+                found = pa.table(pieces.value_counts().flatten(), ["piece", "n"])
+                held.append(found.filter(pc.less_equal(pc.binary_length(found["piece"]), MAX_TABLE_BYTES)))
+                n_held += len(held[-1])
+                if n_held >= _MAX_HELD_COUNTS:
+                    yield from _added_up(held)
+                    held, n_held = [], 0
+        if held:
+            yield from _added_up(held)
+
+    @F.arrow_udf("int")
+    def n_tokens(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(shared.value.n_tokens, pieces.to_pylist()), pa.int32())
+
+    uses = corpus.mapInArrow(tally, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+    frequent = uses.where("n > 1").orderBy(F.desc("n"), "piece").limit(table_size)
+    entries = frequent.select("piece", n_tokens("piece").alias("n_tokens")).toArrow()
     return LengthTable(utf8(entries["piece"].combine_chunks()), entries["n_tokens"].to_numpy())
+
+
+def _added_up(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(tallies).group_by("piece", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"piece": sums["piece"], "n": sums["n_sum"]}).to_batches()

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from chartloom.llm import token_counts
 from chartloom.llm.pretokens import ByteLevelBpe, LengthTable, SplitTokenizer, split_tokenizer
 from chartloom.llm.texts import from_utf8, totals, utf8
 from chartloom.llm.token_counts import count_tokens
@@ -66,6 +67,19 @@ def test_odd_rows_count_alike_with_any_table_and_cache(spark, tokenizer, sizes):
     assert_clashes_survive(rows, "n_tokens")
 
 
+def test_the_table_holds_the_most_frequent_pre_tokens_of_all_documents(spark, monkeypatch):
+    listed = []
+
+    def recording(pieces, n_tokens) -> LengthTable:
+        listed.extend(from_utf8(pieces).to_pylist())
+        return LengthTable(pieces, n_tokens)
+
+    monkeypatch.setattr(token_counts, "LengthTable", recording)
+    # The numbers under 50 occur three times and the others twice, never twice in one partition.
+    count_tokens(spark.range(0, 20_050, 1, 4).selectExpr("string(id % 10000) AS text"), table_size=50)
+    assert sorted(map(int, listed)) == list(range(50))
+
+
 def test_counting_needs_no_shuffle_and_no_rows(spark, capsys):
     counted = count_tokens(spark.range(0).selectExpr("string(id) AS text"))
     counted.explain()
