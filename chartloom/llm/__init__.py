@@ -12,6 +12,9 @@ Operators, each a function of DataFrames:
 * ``url_filter``: allow and block lists behind a blocked Bloom filter.
 * ``decontamination``: benchmark passages found within an edit budget.
 * ``token_counts``: exact token counts from a table of frequent pre-tokens.
+* ``piece_coding``: SentencePiece ids by backtracking, and their decoding.
+* ``lexical_search``: the best documents for text queries, by a scan with an automaton of their terms.
+* ``prefix_trie``: the beginnings that conversations share, and the tokens that sharing saves.
 
 ``jobs`` applies each to the tables of a data folder, and ``stages`` makes pipeline steps of five of them.
 """

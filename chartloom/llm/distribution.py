@@ -25,7 +25,10 @@ _LAST_ID = 2**63 - 1
 
 
 class Shared(Generic[Value]):
-    """A broadcast of checked size. Each Python worker unpacks it once and keeps it from task to task."""
+    """A broadcast of checked size. Each Python worker unpacks it once and keeps it from task to task.
+
+    As a context manager it is destroyed when the block ends, so whatever was computed with it must be stored by then.
+    """
 
     def __init__(self, spark: SparkSession, value: Value):
         packed = cloudpickle.dumps(value)
@@ -33,6 +36,12 @@ class Shared(Generic[Value]):
             raise ValueError(f"a {type(value).__name__} of {len(packed):,} bytes is too large to broadcast")
         self._broadcast = spark.sparkContext.broadcast({"packed": packed})
 
+    def __enter__(self) -> Shared[Value]:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._broadcast.destroy()
+
     @property
     def value(self) -> Value:
         """This process's copy."""

@@ -1,7 +1,8 @@
 """Each corpus operator applied to the whole tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). A job opens only those that it needs.
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+A job opens only those that it needs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from chartloom.llm.corpus import (
 from chartloom.llm.curve_search import nearest_neighbours
 from chartloom.llm.decontamination import find_leaks
 from chartloom.llm.language import fit_languages, identify_languages
+from chartloom.llm.lexical_search import TOP_K, rank_documents
 from chartloom.llm.main_text import extract_main_text
 from chartloom.llm.packing import CAPACITY
+from chartloom.llm.piece_coding import PieceCodec, decode_ids, encode_texts
+from chartloom.llm.prefix_trie import PrefixTrie, build_prefix_trie, with_end_digests
 from chartloom.llm.repeats import MIN_LENGTH, find_repeats, without_spans
 from chartloom.llm.simhash import RADIUS, SHINGLE_WORDS, group_near_copies
 from chartloom.llm.token_counts import count_tokens
@@ -41,6 +45,9 @@ __all__ = [
     "url_verdicts",
     "benchmark_leaks",
     "document_token_counts",
+    "piece_round_trips",
+    "benchmark_matches",
+    "conversation_prefixes",
 ]
 
 # The listed hosts and paths that apply unless a job is given others.
@@ -131,3 +138,32 @@ def document_token_counts(
     """Every document's bytes and tokens, and whether it has more tokens than ``limit``."""
     counted = count_tokens(read_texts(spark, data_dir), tokenizer_file)
     return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of those ids and of the text they decode to."""
+    codec = PieceCodec(spark, model_file)
+    coded = decode_ids(encode_texts(read_texts(spark, data_dir).select("doc_id", "text"), codec), codec)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The documents that match each benchmark item's terms best, by BM25."""
+    return rank_documents(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), k)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and the tokens that sharing saves."""
+    return prefix_report(build_prefix_trie(read_texts(spark, data_dir, "conversations")))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes by their smallest member and depth, with a digest of the conversations that end at each."""
+    return with_end_digests(trie).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )

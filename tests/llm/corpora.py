@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Iterable, Sequence
 
@@ -99,3 +100,39 @@ def fewest_edits(passage: str, text: str) -> int:
         row = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter))))
         row = np.minimum.accumulate(row - places) + places
     return int(row.min())
+
+
+def turn_lists(rows: Iterable[dict]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts, by turn with nulls first."""
+    conversations: dict = {}
+    filled = ((r["turn"] is not None, r["turn"], r["role"] or "", r["text"] or "", r["conv_id"]) for r in rows)
+    for _, _, role, text, number in sorted(filled):
+        conversations.setdefault(number, []).append((role, text))
+    return conversations
+
+
+def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[dict]:
+    """One row for each distinct prefix, found by keeping every prefix whole."""
+    members: dict[tuple, list[int]] = {}
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(number)
+    nodes = {}
+    for prefix, numbers in members.items():
+        ending = ",".join(str(number) for number in numbers if len(conversations[number]) == len(prefix))
+        nodes[prefix] = {
+            "conv_id": numbers[0],
+            "depth": len(prefix),
+            "parent_conv_id": members[prefix[:-1]][0] if prefix else None,
+            "n_convs": len(numbers),
+            **dict.fromkeys(["n_children", "n_leaves", "saved_tokens"], 0),
+            "ends_sha256": hashlib.sha256(ending.encode()).hexdigest(),
+        }
+        if prefix:
+            nodes[prefix[:-1]]["n_children"] += 1
+    for prefix, node in nodes.items():
+        n_words = len(prefix[-1][1].encode().split()) if prefix else 0
+        for depth in range(len(prefix) + 1):
+            nodes[prefix[:depth]]["n_leaves"] += node["n_children"] == 0
+            nodes[prefix[:depth]]["saved_tokens"] += (node["n_convs"] - 1) * n_words
+    return list(nodes.values())
