@@ -1,14 +1,16 @@
-"""Approximate cosine neighbours for every vector of a table, by an inverted-file search.
+"""Approximate cosine neighbours for every vector of a table: an inverted-file search, then refinement of its graph.
 
 The vectors are divided into cells, whose number grows with the table, and each one is compared only with the
-members of its nearest few cells. How many cells that takes depends on the data, so it is measured against exact
-search on a sample.
+members of its nearest few cells. Rounds of ``neighbour_graph`` then find most of what that missed. How many cells and
+rounds it takes depends on the data, so both are measured against exact search on a sample.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.randomness import random_bits
 from chartloom.operators.batches import ROWS_PER_STEP, slices, to_batch
 from chartloom.operators.cells import Cells, fit_cells, with_nearest_cells
+from chartloom.operators.neighbour_graph import Nodes, best_edges, measure_recall, refine_graph
 from chartloom.operators.neighbours import CANDIDATES_PER_STEP, best_matches, most_similar, unit_rows
 from chartloom.operators.sampling import bounded_sample
 from chartloom.operators.shaping import union_all
@@ -29,15 +33,36 @@ log = logging.getLogger(__name__)
 
 MEMBERS_PER_BLOCK = 4 * CANDIDATES_PER_STEP
 VISITORS_PER_BLOCK = 2**15
+MIN_RECALL = 0.94
 
 _CALIBRATION_QUERIES = 512
 _WIDENING = 4
+# The graph keeps this many times the wanted neighbours, and at least that many for ten, as paths to further ones.
+_GRAPH_WIDTH = 3
+# A round that closes less of the gap to the wanted recall than this gives way to a search of more cells.
+_MIN_PROGRESS = 0.25
 
 
-def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: float = 0.02, seed: int = 0) -> DataFrame:
+class SearchStep(NamedTuple):
+    """A search of ``cells`` or a ``refinement``, the cells searched so far, and the sample's recall after it."""
+
+    kind: str
+    n_probes: int
+    recall: float
+
+
+def approximate_neighbours(
+    vectors: DataFrame,
+    k: int = 10,
+    max_cosine_loss: float = 0.02,
+    seed: int = 0,
+    min_recall: float = MIN_RECALL,
+    after_step: Callable[[SearchStep], None] | None = None,
+) -> DataFrame:
     """``k`` close other vectors for every row, with their true cosines: ``query_id, rank, neighbor_id, cosine``.
 
-    The search aims at a mean cosine no more than ``max_cosine_loss`` below that of the exact neighbours.
+    The first search aims at a mean cosine no more than ``max_cosine_loss`` below that of the exact neighbours. Its
+    result is then improved until a sample of at most 512 vectors has ``min_recall`` of its true neighbours.
     Copies of a vector are searched for once, and only as many of them as can appear in a result are candidates.
     """
     marked = vectors.select("id", "vector", F.struct(*(random_bits(n, "vector") for n in (0, 1))).alias("content"))
@@ -47,26 +72,47 @@ def approximate_neighbours(vectors: DataFrame, k: int = 10, max_cosine_loss: flo
     if n_members <= k + 1:
         return most_similar(members, vectors, k)
 
-    cell_size = min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP)
-    cells = fit_cells(members, n_members / cell_size, seed)
-    n_probes = _measure_probes(members, cells, k, max_cosine_loss, seed)
-    log.info("searching %d of %d cells for each of %d vectors", n_probes, cells.n_cells, n_members)
-    found = _search_until_full(members, cells, n_probes, k + 1)
-
-    others = F.slice(F.filter("best", lambda match: match["id"] != F.col("id")), 1, k)
-    matches = marked.join(found, "content").select("id", F.posexplode(others).alias("place", "match"))
-    return matches.select(
-        F.col("id").alias("query_id"),
-        (F.col("place") + 1).alias("rank"),
-        F.col("match.id").alias("neighbor_id"),
-        (0 - F.col("match.remoteness")).alias("cosine"),
-    )
-
-
-def _measure_probes(members: DataFrame, cells: Cells, k: int, max_cosine_loss: float, seed: int) -> int:
+    originals = members.where(F.col("copy_no") == 1)
+    sample = snapshot(bounded_sample(originals.select("id", "vector"), ["id"], _CALIBRATION_QUERIES, seed + 1))
+    exact = snapshot(most_similar(members, sample, 10 * k))
+    cells = fit_cells(members, n_members / min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP), seed)
+    n_probes = _measure_probes(members, cells, sample, exact, k, max_cosine_loss)
+    width, steps = min(_GRAPH_WIDTH * max(k, 10), n_members), []
+
+    def measured(kind: str, edges: DataFrame) -> DataFrame:
+        stored = snapshot(edges)
+        steps.append(SearchStep(kind, n_probes, measure_recall(stored, exact, k)))
+        log.info("%d vectors in %d cells: %s", n_members, cells.n_cells, steps[-1])
+        if after_step:
+            after_step(steps[-1])
+        return stored
+
+    graph, nodes = measured("cells", _search_until_full(members, cells, n_probes, width)), None
+    while steps[-1].recall < min_recall and n_probes < cells.n_cells:
+        if steps[-1].kind == "refinement" and _has_stalled(steps[-2].recall, steps[-1].recall, min_recall):
+            n_probes = min(2 * n_probes, cells.n_cells)
+            wider = graph.unionByName(_search_until_full(members, cells, n_probes, width))
+            graph = measured("cells", best_edges(wider, width))
+        else:
+            nodes = nodes or Nodes.of(snapshot(with_nearest_cells(members, cells, 1)), "cells")
+            graph = measured("refinement", refine_graph(nodes, graph, width))
+
+    closest_first = collect_in_order(F.struct("neighbor_id", "cosine"), -F.col("cosine"))
+    found = graph.groupBy("id").agg(F.slice(closest_first, 1, k + 1).alias("best"))
+    by_content = originals.join(found, "id").select("content", "best")
+    others = F.slice(F.filter("best", lambda match: match["neighbor_id"] != F.col("id")), 1, k)
+    matches = marked.join(by_content, "content").select("id", F.posexplode(others).alias("place", "match"))
+    return matches.select(F.col("id").alias("query_id"), (F.col("place") + 1).alias("rank"), "match.*")
+
+
+def _has_stalled(before: float, after: float, wanted: float) -> bool:
+    return after - before < _MIN_PROGRESS * (wanted - before)
+
+
+def _measure_probes(
+    members: DataFrame, cells: Cells, sample: DataFrame, exact: DataFrame, k: int, max_cosine_loss: float
+) -> int:
     """About the fewest cells to visit so that sampled queries stay within ``max_cosine_loss`` of exact results."""
-    sample = snapshot(bounded_sample(members.select("id", "vector"), ["id"], _CALIBRATION_QUERIES, seed + 1))
-    exact = most_similar(members, sample, 10 * k)
     matched = exact.join(members.select(F.col("id").alias("neighbor_id"), "vector"), "neighbor_id")
     located = with_nearest_cells(matched, cells, 1).withColumn("cell", F.col("cells")[0]).drop("vector", "cells")
     matches = located.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
@@ -85,15 +131,15 @@ def _measure_probes(members: DataFrame, cells: Cells, k: int, max_cosine_loss: f
 
 
 def _search_until_full(members: DataFrame, cells: Cells, n_probes: int, keep: int) -> DataFrame:
-    """The ``keep`` ``best`` matches for each ``content``. Queries whose cells hold too few visit more of them."""
+    """The graph of each original's ``keep`` best matches. Queries whose cells hold too few visit more of them."""
     located = snapshot(with_nearest_cells(members, cells, n_probes))
     asking, answers = located.where(F.col("copy_no") == 1), []
     while True:
-        found = snapshot(asking.select("id", "content").join(_search_cells(located, asking, keep), "id", "left"))
+        found = snapshot(asking.select("id").join(_search_cells(located, asking, keep), "id", "left"))
         is_full = F.array_size("best").eqNullSafe(keep) | F.lit(n_probes == cells.n_cells)
-        answers.append(found.where(is_full).drop("id"))
+        answers.append(found.where(is_full).select("id", F.inline("best").alias("remoteness", "neighbor_id")))
         if found.where(~is_full).isEmpty():
-            return union_all(answers)
+            return union_all(answers).select("id", "neighbor_id", (0 - F.col("remoteness")).alias("cosine"))
         n_probes = min(_WIDENING * n_probes, cells.n_cells)
         asking = snapshot(with_nearest_cells(members.join(found.where(~is_full), "id", "left_semi"), cells, n_probes))
 

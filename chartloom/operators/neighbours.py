@@ -20,9 +20,9 @@ from chartloom.sources.tables import small_table
 MAX_BROADCAST_QUERIES = 4_096
 CANDIDATES_PER_STEP = 2_048
 CANDIDATES_PER_BLOCK = 2**16
+COSINE_STEPS = 2**40
 
 _MATCH_SCHEMA = "query_id bigint, neighbor_id bigint, cosine double"
-_COSINE_STEPS = 2**40
 _TIE_BITS = 22
 
 
@@ -39,13 +39,13 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k
     did, and the tie goes to the smaller id.
     """
     by_id = np.argsort(ids)
-    keys = np.rint((queries * -_COSINE_STEPS) @ candidates[by_id].T).astype(np.int64)
+    keys = np.rint((queries * -COSINE_STEPS) @ candidates[by_id].T).astype(np.int64)
     keys <<= _TIE_BITS
     keys += np.arange(len(ids))
     if len(ids) > k:
         keys.partition(k, axis=1)
     best = keys[:, :k]
-    return ids[by_id][best & (2**_TIE_BITS - 1)], -(best >> _TIE_BITS) / _COSINE_STEPS
+    return ids[by_id][best & (2**_TIE_BITS - 1)], -(best >> _TIE_BITS) / COSINE_STEPS
 
 
 def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from chartloom.functions.text import clean_tokens
 from chartloom.models.linear import fit_principal_axes
 from chartloom.models.word_vectors import fit_word2vec
-from chartloom.operators.cell_search import approximate_neighbours
+from chartloom.operators.cell_search import MIN_RECALL
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.shaping import spread
 from chartloom.operators.vocabulary import top_tokens
+from chartloom.plans.embeddings.vectors import search_and_report
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import scan_parquet
+from chartloom.sources.workspace import Workspace
 
 MIN_WORD_COUNT = 20
 WORD_VECTOR_SIZE = 100
@@ -43,10 +45,17 @@ def word_vectors(
     return vectors.withColumnRenamed("token", "word")
 
 
-def similar_words(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = MIN_WORD_COUNT) -> DataFrame:
+def similar_words(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    min_count: int = MIN_WORD_COUNT,
+    min_recall: float = MIN_RECALL,
+) -> DataFrame:
     """Build a thesaurus of the corpus: for every frequent word, ``k`` words whose learned vectors lie close to it."""
     words = number_rows(snapshot(word_vectors(spark, data_dir, min_count=min_count)), ["word"], "id").rows
-    matches = approximate_neighbours(words, k)
+    matches = search_and_report(Workspace(spark, out_dir), words, k, min_recall)
     named = matches.join(words.select(F.col("id").alias("query_id"), "word"), "query_id").join(
         words.select(F.col("id").alias("neighbor_id"), F.col("word").alias("similar_word")), "neighbor_id"
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from chartloom.functions.vectors import activate, all_finite, is_nonzero, predict_class, score_linear
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
-from chartloom.operators.cell_search import approximate_neighbours
+from chartloom.operators.cell_search import MIN_RECALL, approximate_neighbours
 from chartloom.operators.embeddings import cluster_separation, least_typical, mean_cosines
 from chartloom.operators.neighbours import most_similar
-from chartloom.sources.tables import scan_parquet
+from chartloom.sources.tables import scan_parquet, small_table
 from chartloom.sources.workspace import Workspace
 
 VECTOR_SIZE = 64
@@ -44,13 +44,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, size: int =
 
 
 def approx_nearest_vectors(
-    spark: SparkSession, data_dir: str, k: int = 10, size: int = VECTOR_SIZE, max_cosine_loss: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    size: int = VECTOR_SIZE,
+    min_recall: float = MIN_RECALL,
 ) -> DataFrame:
-    """Find ``k`` close neighbours of every vector without comparing all pairs."""
-    neighbours = approximate_neighbours(_directions(spark, data_dir, size), k, max_cosine_loss)
+    """Find ``k`` close neighbours of every vector without comparing all pairs.
+
+    The search goes on until a sample has ``min_recall`` of its true neighbours, and reports its steps.
+    """
+    neighbours = search_and_report(Workspace(spark, out_dir), _directions(spark, data_dir, size), k, min_recall)
     return neighbours.withColumnRenamed("query_id", "vec_id")
 
 
+def search_and_report(workspace: Workspace, vectors: DataFrame, k: int, min_recall: float) -> DataFrame:
+    """``approximate_neighbours``, with the sampled recall after each step reported as ``neighbour_search``."""
+    steps = []
+    neighbours = approximate_neighbours(vectors, k, min_recall=min_recall, after_step=steps.append)
+    rows = [(number, *step) for number, step in enumerate(steps, start=1)]
+    table = small_table(workspace.spark, rows, "step_no int, kind string, n_probes bigint, recall double")
+    workspace.report("neighbour_search", table.coalesce(1))
+    return neighbours
+
+
 def odd_one_out(spark: SparkSession, data_dir: str, size: int = VECTOR_SIZE) -> DataFrame:
     """Find, for each label with at least three vectors, the one that points farthest from their mean direction."""
     odd_ones = least_typical(_directions(spark, data_dir, size), "id", "vector", "label", size)

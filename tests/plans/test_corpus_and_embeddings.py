@@ -11,7 +11,7 @@ from chartloom.plans import corpus, embeddings
 from chartloom.plans.corpus.questions import answer_questions
 from chartloom.plans.embeddings.visits import embed_visits, pool_visits
 from chartloom.sources.tables import small_table
-from tests.support import assert_principal_coordinates, data_folder, grouped, rows_of, runs
+from tests.support import assert_principal_coordinates, data_folder, grouped, recall_of, rows_of, runs
 
 
 def frequent_words(run):
@@ -95,12 +95,20 @@ def test_similar_words_mostly_share_a_language(run):
     assert np.mean([one == other for one, other in pairs if one and other]) > 0.8
 
 
+@runs(corpus.similar_words, "sf0.01")
+def test_similar_words_are_nine_in_ten_of_the_truly_closest(run, vector_of):
+    assert recall_of([(row["word"], row["similar_word"]) for row in run.rows], vector_of) >= 0.9
+
+
 @runs(embeddings.approx_nearest_vectors, "sf0.1", "awkward")
 def test_approximate_neighbours_are_nearly_as_close_as_exact_ones(run):
     usable = [row for row in run.stated("finite_vectors") if row["norm"] > 0]
     units = np.array([np.divide(row["v"], row["norm"]) for row in usable])
     assert Counter(row["vec_id"] for row in run.rows) == {row["vec_id"]: 10 for row in usable}
     assert np.sort(units @ units.T)[:, -11:-1].mean() - np.mean(run.table["cosine"]) < 0.03
+    pairs, vectors = [(row["vec_id"], row["neighbor_id"]) for row in run.rows], {r["vec_id"]: r["v"] for r in usable}
+    sampled = max(row["recall"] for row in run.stored("reports/neighbour_search"))
+    assert 0.9 <= recall_of(pairs, vectors) == approx(sampled, abs=0.02)
 
 
 @runs(embeddings.cluster_embeddings, "sf0.1", "awkward")

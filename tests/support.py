@@ -148,6 +148,14 @@ def auc_of(rows: Iterable[dict], label: str = "label") -> float:
     return pairwise_auc(*zip(*((row["score"], row[label]) for row in rows)))
 
 
+def recall_of(pairs: Sequence[tuple], vectors: Mapping[object, Sequence[float]], k: int = 10) -> float:
+    """The share of every vector's true ``k`` nearest by cosine that are among the pairs of a vector and a neighbour."""
+    units = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
+    cosines, place = units @ units.T - 9 * np.eye(len(units)), {name: at for at, name in enumerate(vectors)}
+    limits = np.sort(cosines)[:, -k] - 1e-9
+    return sum(cosines[place[one], place[other]] >= limits[place[one]] for one, other in set(pairs)) / (k * len(units))
+
+
 def only(rows: Iterable[dict], *columns: str) -> list[dict]:
     """The rows cut down to some columns."""
     return [{name: row[name] for name in columns} for row in rows]
