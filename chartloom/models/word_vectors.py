@@ -1,71 +1,93 @@
 """Vectors for words or codes, learned from the tokens around them.
 
-A token's vector is its positive mutual information with its neighbours, projected at random onto a few numbers.
-That is the matrix which skip-gram factorises implicitly (Levy and Goldberg, 2014). It needs only counts and joins,
-so no task holds the vocabulary, and the vectors are the same for any cluster and any order of the rows.
+Spark counts how often two tokens meet, and the matrix of their positive mutual information is factorised. That is
+the matrix which skip-gram factorises implicitly (Levy and Goldberg, 2014). The texts are needed only for the counts,
+no task holds the vocabulary, and the vectors are the same for any cluster and any order of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import using
-from chartloom.functions.randomness import random_bits
-from chartloom.functions.vectors import unit_vector
+from chartloom.functions.randomness import random_uniform
+from chartloom.functions.vectors import is_nonzero, unit_vector
+from chartloom.models.factorization import factorize
+from chartloom.operators.ordering import number_rows
 from chartloom.operators.vocabulary import frequent_tokens
-from chartloom.sources.scratch import snapshot
+from chartloom.sources.scratch import passing_snapshots
+
+log = logging.getLogger(__name__)
 
 # Contexts count by this power of their frequency, as in skip-gram (Levy, Goldberg and Dagan, 2015).
 CONTEXT_SMOOTHING = 0.75
 
-# Weights are summed as whole numbers of this size, whose sum does not depend on their order.
-_WEIGHT_STEPS = 2**20
-
 
 def fit_word2vec(
-    df: DataFrame, column: str, size: int = 100, min_count: int = 20, window: int = 5, seed: int = 0
+    df: DataFrame,
+    column: str,
+    size: int = 100,
+    min_count: int = 20,
+    window: int | None = 5,
+    seed: int = 0,
+    n_sweeps: int = 3,
 ) -> DataFrame:
-    """``token``, ``n_occurrences`` and a unit ``vector`` for each token that the lists have ``min_count`` times."""
-    texts = snapshot(df.select(F.col(column).alias("tokens")))
-    vocabulary = snapshot(frequent_tokens(texts, "tokens", min_count).withColumn("id", F.monotonically_increasing_id()))
-
-    words = vocabulary.select("id", "n_occurrences")
-    smoothed = F.pow("n_occurrences", CONTEXT_SMOOTHING)
-    contexts = vocabulary.select("id", smoothed, random_bits(seed, "token")).toDF("context", "usage", "bits")
-    joined = _neighbour_counts(texts, vocabulary, window).join(contexts, "context").join(words, "id")
-    total = vocabulary.agg(F.sum(F.floor(smoothed)).cast("double")).scalar()
-    information = F.log(F.col("count") * total / F.col("n_occurrences") / F.col("usage") / (2 * window))
-    # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
-    weight = F.floor(information * F.log1p("count") * _WEIGHT_STEPS)
-    weights = joined.select("id", "bits", weight.alias("weight")).where("weight > 0")
-    # Every token is faintly its own context, so that one without neighbours still has a direction.
-    weights = weights.union(contexts.select("context", "bits", F.lit(1)))
-
-    signed = F.when(F.col("bits") < 0, -F.col("weight")).otherwise(F.col("weight"))
-    place = F.pmod("bits", F.lit(size)).cast("int").alias("place")
-    cells = weights.groupBy("id", place).agg(F.sum(signed).alias("sum"))
-    entries = F.collect_list(F.struct("place", F.col("sum").cast("double")))
-    filled = cells.groupBy("id").agg(F.map_from_entries(entries).alias("cells"))
-    dense = using(
-        F.col("cells"),
-        lambda found: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda at: F.coalesce(found[at], F.lit(0.0))),
-    )
-    return vocabulary.join(filled, "id").select("token", "n_occurrences", using(dense, unit_vector).alias("vector"))
-
-
-def _neighbour_counts(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """How often each ``id`` has each ``context`` within ``window`` places, by laying texts against themselves.
-
-    Rare tokens drop before the shuffle, and a pair is shuffled once for both of its directions.
+    """``token``, ``n_occurrences`` and a unit ``vector`` for each token that the lists have ``min_count`` times.
+
+    Tokens meet if they are at most ``window`` places apart, or without a window if they are in the same list. One that
+    meets no other more often than by chance gets a random direction.
+    """
+    with passing_snapshots(df.sparkSession) as store:
+        texts = store(df.select(F.col(column).alias("tokens")))
+        frequent = store(frequent_tokens(texts, "tokens", min_count))
+        vocabulary, n_tokens = number_rows(frequent, [F.desc("n_occurrences"), "token"], "row")
+        pairs = store(number_pairs(count_pairs(texts, window), vocabulary))
+        learned = factorize(_associations(pairs, vocabulary), (n_tokens, n_tokens), size, n_sweeps, seed=seed)
+    log.info("factorised the associations of %d tokens, with losses %s", n_tokens, learned.losses)
+
+    places = F.sequence(F.lit(1), F.lit(size))
+    anywhere = F.transform(places, lambda place: random_uniform(seed, "token", place) - 0.5)
+    vector = using(F.when(is_nonzero("vector"), F.col("vector")).otherwise(anywhere), unit_vector)
+    return vocabulary.join(learned.vectors, "row").select("token", "n_occurrences", vector.alias("vector"))
+
+
+def count_pairs(texts: DataFrame, window: int | None) -> DataFrame:
+    """How often each ``one`` and ``other`` token meet, by laying lists of ``tokens`` against themselves.
+
+    A pair is counted once for both of its directions, and tasks add up their pairs before anything is shuffled.
     """
     tokens, gap = F.col("tokens"), F.col("gap")
-    overlap = F.size(tokens) - gap
-    shifts = texts.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(window)))).where(overlap > 0)
+    overlap, widest = F.size(tokens) - gap, F.least(F.size(tokens) - 1, F.lit(window))
+    shifts = texts.where(F.size(tokens) > 1).withColumn("gap", F.explode(F.sequence(F.lit(1), widest)))
     side_by_side = F.arrays_zip(F.slice(tokens, 1, overlap), F.slice(tokens, gap + 1, overlap))
-    pairs = shifts.select(F.inline(side_by_side).alias("token", "later"))
-    ids = vocabulary.select("token", "id")
-    numbered = pairs.join(ids.toDF("token", "one"), "token").join(ids.toDF("later", "other"), "later")
-    counts = numbered.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
-    both_ways = F.arrays_zip(F.array("low", "high"), F.array("high", "low"))
-    return counts.select(F.inline(both_ways).alias("id", "context"), "count")
+    pairs = shifts.select(F.inline(side_by_side).alias("token", "later")).dropna()
+    return pairs.groupBy(F.least("token", "later").alias("one"), F.greatest("token", "later").alias("other")).count()
+
+
+def number_pairs(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The counted pairs of listed tokens, with each side's row and occurrences in place of its text."""
+    for side in ("one", "other"):
+        listed = vocabulary.select("token", "row", "n_occurrences").toDF(side, f"{side}_row", f"{side}_uses")
+        pairs = pairs.join(listed, side).drop(side)
+    return pairs
+
+
+def _associations(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The matrix entries: for each token's ``row`` and context's ``column``, how much more than by chance they meet."""
+    usage = vocabulary.agg(F.sum(F.floor(F.pow("n_occurrences", CONTEXT_SMOOTHING)))).scalar()
+    n_uses = vocabulary.agg(F.sum("n_occurrences")).scalar()
+    [scale] = pairs.agg(F.sum("count").alias("n")).select(n_uses / (2 * F.col("n")) * usage).first()
+    is_same = F.col("one_row") == F.col("other_row")
+    count = F.when(is_same, 2).otherwise(1) * F.col("count")
+
+    def seen_from(token: str, context: str) -> Column:
+        expected = F.col(f"{token}_uses") * F.pow(f"{context}_uses", CONTEXT_SMOOTHING) / F.lit(scale)
+        # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
+        value = (F.log(count / expected) * F.log1p(count)).alias("value")
+        return F.struct(F.col(f"{token}_row").alias("row"), F.col(f"{context}_row").alias("column"), value)
+
+    both_ways = F.array(seen_from("one", "other"), F.when(~is_same, seen_from("other", "one")))
+    return pairs.select(F.inline(both_ways)).where("value > 0")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.numeric import ratio_or_zero
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
@@ -28,9 +27,9 @@ def diagnosis_category_vectors(
     spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE, min_visits: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn a vector for each category in at least ``min_visits`` visits, from the categories diagnosed with it."""
-    by_priority = collect_in_order("token", F.col("priority").isNull(), "priority").alias("categories")
-    visits = DiagnosisCohort(spark, data_dir).categories.groupBy("hadm_id").agg(by_priority)
-    return fit_word2vec(visits, "categories", size, min_visits, seed=seed).toDF("category", "n_visits", "vector")
+    visits = DiagnosisCohort(spark, data_dir).categories.groupBy("hadm_id").agg(F.collect_list("token").alias("found"))
+    vectors = fit_word2vec(visits, "found", size, min_visits, window=None, seed=seed)
+    return vectors.toDF("category", "n_visits", "vector")
 
 
 def _f1(tp: Column, fp: Column, fn: Column) -> Column:
