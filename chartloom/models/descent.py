@@ -23,7 +23,7 @@ _SMALLEST_STEP = 1e-10
 
 
 class Progress(NamedTuple):
-    """How a fit went: the loss at its start and after each iteration, and whether it met its tolerance."""
+    """How a fit went: the loss at its start and after each iteration, and whether it ended at a minimum."""
 
     losses: list[float]
     converged: bool
@@ -45,24 +45,34 @@ def minimise(
     n_iterations: int | None = None,
     after_iteration: Callable[[np.ndarray], None] | None = None,
 ) -> Minimum:
-    """Descend until three iterations together lower the loss by less than ``tolerance`` of it each.
+    """Descend until neither the last three iterations nor the gradient promise ``tolerance`` of the loss an iteration.
 
     ``objective`` gives the loss and its gradient. ``scales`` guesses each coordinate's inverse curvature;
     a good guess shortens the way but does not move the minimum. With ``learning_rate`` the steps follow the scaled
-    gradient alone, and are shortened only where they would overshoot. ``n_iterations`` asks to stop sooner.
+    gradient alone, and are shortened only where they would overshoot. They depend on nothing but the point, so such a
+    descent can be stopped and resumed. ``n_iterations`` asks for so many steps, as long as any lowers the loss.
+
+    Whatever ends it, the fit has converged only if its gradient promises no more. Small steps prove nothing.
     """
     point, (loss, gradient) = start, objective(start)
-    losses, history = [loss], deque(maxlen=0 if learning_rate else _REMEMBERED_STEPS)
-    step = longest_step = learning_rate or 1.0
-    while len(losses) <= (n_iterations or MAX_ITERATIONS):
+    losses, history, step = [loss], deque(maxlen=0 if learning_rate else _REMEMBERED_STEPS), 1.0
+    while True:
         direction = -_inverse_curvature_times(gradient, history, scales)
-        slope, step = gradient @ direction, longest_step if history else min(2 * step, longest_step)
-        if not slope:
-            return Minimum(point, Progress(losses, True))
+        slope, slack = gradient @ direction, _CALM_STEPS * tolerance * abs(loss)
+        outcome = Minimum(point, Progress(losses, bool(-slope / 2 <= slack)))
+        is_calm = len(losses) > _CALM_STEPS and losses[-1 - _CALM_STEPS] - loss <= slack
+        if not slope or (is_calm and outcome.progress.converged and not n_iterations):
+            return outcome
+        if len(losses) > (n_iterations or MAX_ITERATIONS):
+            if not n_iterations:
+                log.warning("the loss was still falling after %d iterations", MAX_ITERATIONS)
+            return outcome
+
+        step = learning_rate or (1.0 if history else min(2 * step, 1.0))
         while not (trial := objective(point + step * direction))[0] <= loss + _SUFFICIENT_DECREASE * step * slope:
             step /= 4
             if step < _SMALLEST_STEP:
-                return Minimum(point, Progress(losses, True))
+                return outcome
         move, change = step * direction, trial[1] - gradient
         if move @ change > 0:
             history.append((move, change))
@@ -70,11 +80,6 @@ def minimise(
         losses.append(loss)
         if after_iteration:
             after_iteration(point)
-        if len(losses) > _CALM_STEPS and losses[-1 - _CALM_STEPS] - loss <= _CALM_STEPS * tolerance * abs(loss):
-            return Minimum(point, Progress(losses, True))
-    if not n_iterations:
-        log.warning("the loss was still falling after %d iterations", MAX_ITERATIONS)
-    return Minimum(point, Progress(losses, False))
 
 
 def _inverse_curvature_times(

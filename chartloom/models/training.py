@@ -28,7 +28,7 @@ from chartloom.models.network import (
     read_steps,
     read_truth,
 )
-from chartloom.operators.batches import Columns, map_batches, slices, sum_over_partitions
+from chartloom.operators.batches import ROWS_PER_STEP, Columns, map_batches, slices, sum_over_partitions
 from chartloom.session import rows_per_task
 
 TOLERANCE = 1e-3
@@ -36,6 +36,7 @@ TOLERANCE = 1e-3
 # Each task returns a whole gradient, so it should have some rows to show for it: more for a larger network.
 MIN_TASK_ROWS = 250
 _WEIGHTS_PER_ROW = 200
+_WEIGHTS_PER_PASS = 2**23
 _ROWS_PER_STEP = 64
 
 
@@ -79,46 +80,72 @@ class Trainer:
     ) -> TrainedNetwork:
         """Descend from ``start``, by default the ``prior`` that the penalty pulls toward, until the loss settles.
 
-        ``n_steps`` asks to stop sooner.
+        ``n_steps`` asks for so many steps instead.
         """
         stiffness = {"embedding": recipe.penalty, "output": recipe.output_penalty, "log_cost": recipe.output_penalty}
         penalties = {name: np.full(array.shape, stiffness.get(name, 1.0)) for name, array in prior.items()}
-        centre, pull = _flatten(prior), _flatten(penalties)
+        centre, pull = flatten(prior), flatten(penalties)
+
+        def learn(gradient: Weights, weights: Weights, batch: pa.RecordBatch) -> float:
+            return add_gradient(gradient, weights, recipe, batch["inputs"], batch["targets"])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            summed, moved = self._loss_and_gradient(_unflatten(point, prior), recipe), point - centre
-            return summed[-1] + moved @ (pull * moved) / 2, summed[:-1] + pull * moved
+            loss, gradient = sum_gradients(self.shards, unflatten(point, prior), learn, _ROWS_PER_STEP)
+            moved = point - centre
+            return loss + moved @ (pull * moved) / 2, flatten(gradient) + pull * moved
+
+        scales = flatten(inverse_curvatures(prior, penalties, self.input_mass))
+        watch = after_step and (lambda point: after_step(unflatten(point, prior)))
+        found = minimise(objective, flatten(start or prior), TOLERANCE, scales, recipe.learning_rate, n_steps, watch)
+        return TrainedNetwork(unflatten(found.point, prior), found.progress)
+
+
+def sum_gradients(
+    shards: DataFrame,
+    weights: Weights,
+    learn: Callable[[Weights, Weights, pa.RecordBatch], float],
+    rows_per_step: int = ROWS_PER_STEP,
+) -> tuple[float, Weights]:
+    """The loss and gradient over all rows. ``learn(gradient, weights, batch)`` adds a batch's, and returns its loss."""
+    shared = shards.sparkSession.sparkContext.broadcast(weights)
+    size = sum(array.size for array in weights.values()) + 1
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(size)
+        gradient = unflatten(sums, shared.value)
+        for batch in slices(batches, rows_per_step):
+            sums[-1] += learn(gradient, shared.value, batch)
+        return sums
 
-        scales = _flatten(inverse_curvatures(prior, penalties, self.input_mass))
-        watch = after_step and (lambda point: after_step(_unflatten(point, prior)))
-        found = minimise(objective, _flatten(start or prior), TOLERANCE, scales, recipe.learning_rate, n_steps, watch)
-        return TrainedNetwork(_unflatten(found.point, prior), found.progress)
+    try:
+        summed = sum_over_partitions(shards, summarise, size)
+    finally:
+        shared.destroy()
+    return float(summed[-1]), unflatten(summed, weights)
 
-    def _loss_and_gradient(self, weights: Weights, recipe: Recipe) -> np.ndarray:
-        shared = self.shards.sparkSession.sparkContext.broadcast(weights)
-        size = sum(array.size for array in weights.values()) + 1
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros(size)
-            gradient = _unflatten(sums, shared.value)
-            for batch in slices(batches, _ROWS_PER_STEP):
-                sums[-1] += add_gradient(gradient, shared.value, recipe, batch["inputs"], batch["targets"])
-            return sums
+@contextmanager
+def cached_shards(samples: DataFrame, n_weights: int) -> Iterator[DataFrame]:
+    """Cache rows for the length of the block, in as many partitions as are worth a gradient of ``n_weights`` each."""
+    spark, n_rows = samples.sparkSession, samples.count()
+    task_rows = max(MIN_TASK_ROWS, n_weights // _WEIGHTS_PER_ROW)
+    busy_cores = min(n_rows // task_rows, spark.sparkContext.defaultParallelism)
+    shards = samples.repartition(max(1, busy_cores, math.ceil(n_rows / max(rows_per_task(spark), task_rows)))).persist()
+    try:
+        yield shards
+    finally:
+        shards.unpersist()
+
 
-        try:
-            return sum_over_partitions(self.shards, summarise, size)
-        finally:
-            shared.destroy()
+def networks_per_pass(like: Weights) -> int:
+    """How many such networks may be held and broadcast together, to be applied in one pass over the samples."""
+    return max(1, _WEIGHTS_PER_PASS // sum(array.size for array in like.values()))
 
 
 @contextmanager
 def trainer_for(samples: DataFrame, like: Weights) -> Iterator[Trainer]:
     """Cache the lists ``inputs`` and ``targets`` for the length of the block, for networks of about that shape."""
-    spark, n_rows, n_inputs = samples.sparkSession, samples.count(), len(like["embedding"])
-    task_rows = max(MIN_TASK_ROWS, like["embedding"].size // _WEIGHTS_PER_ROW)
-    busy_cores = min(n_rows // task_rows, spark.sparkContext.defaultParallelism)
-    n_shards = max(1, busy_cores, math.ceil(n_rows / max(rows_per_task(spark), task_rows)))
-    shards = samples.select("inputs", "targets").repartition(n_shards).persist()
+    n_inputs = len(like["embedding"])
 
     def squared_entries(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         mass = np.zeros(n_inputs)
@@ -127,17 +154,16 @@ def trainer_for(samples: DataFrame, like: Weights) -> Iterator[Trainer]:
             mass[steps.used] += np.square(steps.bags).sum(axis=0)
         return mass
 
-    try:
+    with cached_shards(samples.select("inputs", "targets"), like["embedding"].size) as shards:
         yield Trainer(shards, sum_over_partitions(shards, squared_entries, n_inputs))
-    finally:
-        shards.unpersist()
 
 
-def _flatten(weights: Weights) -> np.ndarray:
+def flatten(weights: Weights) -> np.ndarray:
+    """All weights in one vector."""
     return np.concatenate([array.ravel() for array in weights.values()])
 
 
-def _unflatten(numbers: np.ndarray, like: Weights) -> Weights:
+def unflatten(numbers: np.ndarray, like: Weights) -> Weights:
     """Weights shaped ``like`` the given ones, whose arrays are views of ``numbers``."""
     parts = np.split(numbers, np.cumsum([array.size for array in like.values()]))
     return {name: part.reshape(array.shape) for (name, array), part in zip(like.items(), parts)}

@@ -47,25 +47,30 @@ def epoch_training_log(
     with trainer_for(in_split(samples, TRAIN), prior) as trainer:
         for epoch_no in range(1, epochs + 1):
             name, last = f"heart_failure_epoch_{epoch_no}", checkpoints[-1:]
-            learn = partial(_next_checkpoint, trainer, prior, recipe, *last)
+            learn = partial(next_checkpoint, trainer, prior, recipe, *last)
             checkpoints.append(workspace.materialize(f"checkpoints/{name}", learn, settings, after=last))
-            scores.append(workspace.write(f"scores/{name}", _scored(samples, _weights(checkpoints[-1]), epoch_no)))
+            scored = _scored(samples, checkpoint_weights(checkpoints[-1]), epoch_no)
+            scores.append(workspace.write(f"scores/{name}", scored))
             metrics.append(workspace.report(name, binary_metrics(scores[-1], by=["epoch_no", "split"])))
 
     log = union_all(metrics).select("epoch_no", "split", *METRICS)
     better = F.asc_nulls_last(monitor) if monitor == "log_loss" else F.desc_nulls_last(monitor)
     best = (in_split(log, VAL).orderBy(better, "epoch_no").first() or [1])[0]
-    save_network(workspace, "heart_failure_best_epoch", _weights(checkpoints[best - 1]))
+    save_network(workspace, "heart_failure_best_epoch", checkpoint_weights(checkpoints[best - 1]))
     logged = union_all(scores).join(log, ["epoch_no", "split"])
     return logged.select(*scores[0].columns, *METRICS, (F.col("epoch_no") == best).alias("is_best"))
 
 
-def _weights(checkpoint: Stage) -> Weights:
+def checkpoint_weights(checkpoint: Stage) -> Weights:
+    """The weights in a stored checkpoint."""
     return weights_from_bytes(checkpoint.rows.first()["weights"])
 
 
-def _next_checkpoint(trainer: Trainer, prior: Weights, recipe: Recipe, last: Stage | None = None) -> DataFrame:
-    trained = trainer.train(prior, recipe, start=last and _weights(last), n_steps=1)
+def next_checkpoint(
+    trainer: Trainer, prior: Weights, recipe: Recipe, last: Stage | None = None, epochs: int = 1
+) -> DataFrame:
+    """The checkpoint after some ``epochs`` more than the ``last``, or than none."""
+    trained = trainer.train(prior, recipe, start=last and checkpoint_weights(last), n_steps=epochs)
     return small_table(trainer.shards.sparkSession, [[weights_to_bytes(trained.weights)]], "weights binary")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from chartloom.operators.sampling import DEFAULT_SEED, TRAIN, VAL, split_rows
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
 from chartloom.plans.experiments import in_split, report_fits, run_experiment
-from chartloom.session import in_parallel
+from chartloom.session import side_by_side
 from chartloom.sources.coded_tables import DIAGNOSES, load_stacked_events
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import scan_parquet, small_table
@@ -28,6 +29,8 @@ from chartloom.sources.workspace import Workspace
 
 HEART_FAILURE = "428"
 TRAIN_VAL = {TRAIN: 0.8, VAL: 0.2}
+LEARNING_RATES = (1.0, 0.001)
+WIDTHS = (4, 128)
 
 
 def heart_failure_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +84,23 @@ def heart_failure_grid_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    learning_rates: Sequence[float] = (1.0, 0.001),
-    widths: Sequence[int] = (4, 128),
+    learning_rates: Sequence[float] = LEARNING_RATES,
+    widths: Sequence[int] = WIDTHS,
+    epochs: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a network for every learning rate and width on one split, and flag the best validation ROC area.
 
-    Each takes gradient steps until its loss settles. Ties go to the smaller width, then the smaller
-    rate. Each setting's validation scores are stored as ``scores/heart_failure_grid``.
+    All get the same ``epochs``, each one gradient step over all training patients. Ties go to the smaller width, then
+    the smaller rate. Each setting's validation scores are stored as ``scores/heart_failure_grid``.
     """
     workspace, grid = Workspace(spark, out_dir), list(product(learning_rates, widths))
     samples, n_inputs = network_samples(spark, data_dir, workspace, seed)
     base_rate = output_rates(in_split(samples, TRAIN), 1)
     priors = {width: initial_weights(n_inputs, width, base_rate, seed) for width in widths}
     with trainer_for(in_split(samples, TRAIN), priors[max(widths)]) as trainer:
-        fits = in_parallel(spark, lambda setting: trainer.train(priors[setting[1]], Recipe(setting[0])), grid)
+        trainings = (partial(trainer.train, priors[width], Recipe(rate), n_steps=epochs) for rate, width in grid)
+        fits = side_by_side(spark, *trainings)
     names = (f"rate {rate}, width {width}" for rate, width in grid)
     report_fits(workspace, "heart_failure_grid", {name: fit.progress for name, fit in zip(names, fits)})
 

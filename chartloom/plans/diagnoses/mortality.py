@@ -2,30 +2,91 @@
 
 from __future__ import annotations
 
+from itertools import chain, islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import flatten_by_recency
 from chartloom.functions.numeric import predict_label
+from chartloom.functions.vectors import vector_literal
+from chartloom.models.perceptron import Epoch, apply_perceptrons, train_perceptron
+from chartloom.models.training import networks_per_pass
+from chartloom.operators.metrics import binary_metrics
 from chartloom.operators.sampling import DEFAULT_SEED, TEST, TRAIN, TRAIN_TEST, split_rows
+from chartloom.operators.shaping import union_all
 from chartloom.operators.visits import visit_at
 from chartloom.plans.diagnoses.visits import DiagnosisCohort, returning_patients
-from chartloom.plans.experiments import run_experiment
+from chartloom.plans.experiments import in_split, publish_scores, run_experiment, save_network
 from chartloom.sources.scratch import snapshot
+from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
 
+TEST_METRICS = ("accuracy", "roc_auc", "precision", "recall", "f1")
+
+
+def _split_last_visits(cohort: DiagnosisCohort, seed: int) -> DataFrame:
+    last_visits = visit_at(cohort.visits, -1)
+    samples = last_visits.select("subject_id", F.col("mortality").alias("label"), F.col("codes").alias("features"))
+    return split_rows(snapshot(samples), "subject_id", TRAIN_TEST, seed)
+
 
 def last_visit_mortality_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Predict death in hospital from the diagnosis categories of each patient's last visit."""
-    last_visits = visit_at(DiagnosisCohort(spark, data_dir).visits, -1)
-    samples = last_visits.select("subject_id", F.col("mortality").alias("label"), F.col("codes").alias("features"))
-    split = split_rows(snapshot(samples), "subject_id", TRAIN_TEST, seed)
+    split = _split_last_visits(DiagnosisCohort(spark, data_dir), seed)
     scores = run_experiment(Workspace(spark, out_dir), "last_visit_mortality", split)
     return scores.withColumn("predicted", predict_label("score"))
 
 
+def mortality_perceptron(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    width: int = 16,
+    epochs: int = 60,
+    dropout: float = 0.5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Predict death in hospital from the last visit with a two-layer network, and give each patient's hidden values.
+
+    Every row has the output layer too, so its score follows from the row alone. ``mortality_perceptron_epochs`` reports
+    each epoch's training loss and the test metrics after it, which never steer the training. The final network is
+    saved, with its inputs as ``perceptron_categories``.
+    """
+    workspace, cohort = Workspace(spark, out_dir), DiagnosisCohort(spark, data_dir)
+    samples = _split_last_visits(cohort, seed).withColumnRenamed("features", "inputs")
+    n_inputs = workspace.write("perceptron_categories", cohort.vocabulary).count()
+    training = train_perceptron(in_split(samples, TRAIN), "subject_id", n_inputs, width, epochs, dropout, seed=seed)
+    reports = []
+    for first in training:
+        together = list(islice(chain([first], training), networks_per_pass(first.weights)))
+        reports.append(_test_epochs(in_split(samples, TEST), together))
+    workspace.report("mortality_perceptron_epochs", union_all(reports))
+
+    weights = together[-1].weights
+    save_network(workspace, "mortality_perceptron", weights)
+    scored = apply_perceptrons(samples, [weights]).select(
+        "subject_id",
+        "label",
+        "split",
+        "hidden",
+        vector_literal(weights["output"][:, 0]).alias("output_weights"),
+        F.lit(float(weights["output_bias"][0])).alias("output_bias"),
+        "score",
+        predict_label("score").alias("predicted"),
+    )
+    return publish_scores(workspace, "mortality_perceptron", scored)
+
+
+def _test_epochs(test: DataFrame, epochs: list[Epoch]) -> DataFrame:
+    losses = small_table(test.sparkSession, [epoch[:2] for epoch in epochs], "epoch_no int, train_loss double")
+    scored = apply_perceptrons(test.select("inputs", "label"), [epoch.weights for epoch in epochs])
+    numbered = scored.withColumn("epoch_no", F.col("candidate") + epochs[0].number)
+    return losses.join(binary_metrics(numbered, by=["epoch_no"]).select("epoch_no", *TEST_METRICS), "epoch_no", "left")
+
+
 def visit_history_mortality_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

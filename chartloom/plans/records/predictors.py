@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 from chartloom.functions import ColumnOrName
 from chartloom.functions.arrays import multi_hot
 from chartloom.functions.numeric import predict_label
-from chartloom.models.classifiers import best_candidate, grid_search
+from chartloom.models.classifiers import grid_search
 from chartloom.models.network import Recipe, Weights, initial_weights
-from chartloom.models.training import apply_networks, output_rates, trainer_for
+from chartloom.models.training import apply_networks, networks_per_pass, output_rates, trainer_for
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.multilabel import multilabel_scores
 from chartloom.operators.ontology import mapped_codes_per_visit
 from chartloom.operators.sampling import DEFAULT_SEED, TEST, TRAIN, TRAIN_VAL_TEST, VAL, split_by_patient
-from chartloom.operators.shaping import require_min_length
+from chartloom.operators.shaping import require_min_length, union_all
 from chartloom.operators.tasks import label_by_next_visit
 from chartloom.operators.visits import codes_seen_before
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
@@ -72,14 +71,44 @@ def _with_history_bags(visits: DataFrame) -> DataFrame:
     return known.select("hadm_id", "subject_id", "drugs", bag.alias("features"))
 
 
+class _Monitor:
+    """Validates the network of every epoch, a bounded number of them in each pass, and keeps only the best so far."""
+
+    def __init__(self, validate: Callable[[list[Weights]], DataFrame], metric: str):
+        self._validate, self._metric = validate, metric
+        self._waiting: list[Weights] = []
+        self._n_done, self._best, self._best_merit = 0, None, None
+        self.reports: list[DataFrame] = []
+
+    def add(self, weights: Weights) -> None:
+        self._waiting.append(weights)
+        if len(self._waiting) >= networks_per_pass(weights):
+            self._judge()
+
+    def finish(self, last: Weights) -> Weights:
+        if self._waiting or not self.reports:
+            self._waiting = self._waiting or [last]
+            self._judge()
+        return self._best
+
+    def _judge(self) -> None:
+        validated = self._validate(self._waiting).withColumn("epoch_no", F.col("candidate") + self._n_done + 1)
+        self.reports.append(snapshot(validated.drop("candidate")))
+        merits = dict(self.reports[-1].select("epoch_no", F.zeroifnull(self._metric)).collect())
+        for epoch_no, weights in enumerate(self._waiting, start=self._n_done + 1):
+            if self._best is None or merits.get(epoch_no, 0) > self._best_merit:
+                self._best, self._best_merit = weights, merits.get(epoch_no, 0)
+        self._n_done, self._waiting = self._n_done + len(self._waiting), []
+
+
 def drug_recommendation_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Recommend drug classes for a visit from its diagnoses and procedures and the patient's history.
 
-    One network scores every class that occurs in training. It is validated after 1, 2, 4, 8 and so on passes over
-    the data, and when its loss has settled. The state with the best validation weighted Jaccard is saved, with its
-    inputs as ``drug_features`` and its outputs as ``drug_classes``, and its test metrics are reported.
+    One network scores every class that occurs in training. Its state after every pass over the data is validated,
+    until its loss has settled. The one with the best weighted Jaccard, the earliest on ties, is saved, with its inputs
+    as ``drug_features`` and its outputs as ``drug_classes``, and its test metrics are reported.
     """
     workspace = Workspace(spark, out_dir)
     visits = snapshot(_with_history_bags(read_treated_visits(spark, data_dir)))
@@ -95,25 +124,18 @@ def drug_recommendation_model(
 
     train, n_classes = in_split(samples, TRAIN), classes.count()
     prior = initial_weights(features.count(), RECOMMENDER_WIDTH, output_rates(train, n_classes), seed)
-    by_epoch, epochs = {}, count(1)
-
-    def keep_some(weights: Weights) -> None:
-        if (epoch := next(epochs)).bit_count() == 1:
-            by_epoch[epoch] = weights
-
-    with trainer_for(train, prior) as trainer:
-        network = trainer.train(prior, Recipe(), after_step=keep_some)
-    by_epoch[len(network.progress.losses) - 1] = network.weights
-    report_fits(workspace, "drug_recommendation", {"recommender": network.progress})
 
     def evaluate(networks: list[Weights], part: str) -> DataFrame:
         scored = apply_networks(in_split(samples, part), networks)
         with_truth = scored.select("candidate", "probabilities", multi_hot("targets", n_classes).alias("truth"))
         return multilabel_scores(snapshot(with_truth), "probabilities", "truth", ["candidate"])
 
-    candidates, epoch_no = list(by_epoch.values()), F.lit(list(by_epoch))[F.col("candidate")]
-    validated = evaluate(candidates, VAL).withColumn("epoch_no", epoch_no)
-    best = candidates[best_candidate(workspace.report("drug_recommendation_epochs", validated), "jaccard_weighted")]
+    monitor = _Monitor(lambda networks: evaluate(networks, VAL), "jaccard_weighted")
+    with trainer_for(train, prior) as trainer:
+        network = trainer.train(prior, Recipe(), after_step=monitor.add)
+    best = monitor.finish(network.weights)
+    report_fits(workspace, "drug_recommendation", {"recommender": network.progress})
+    workspace.report("drug_recommendation_epochs", union_all(monitor.reports))
     save_network(workspace, "drug_recommendation", best)
     workspace.report("drug_recommendation", evaluate([best], TEST).drop("candidate"))
 

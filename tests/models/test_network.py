@@ -76,6 +76,21 @@ def test_a_descent_finds_the_minimum_or_says_that_it_did_not(monkeypatch):
     assert not minimise(valley, np.zeros(2), 1e-14).progress.converged
 
 
+def test_small_steps_are_no_convergence_and_a_stopped_descent_resumes_exactly():
+    def bowl(point):
+        return 100 + point @ (point * [1, 30]), 2 * point * [1, 30]
+
+    slow = minimise(bowl, np.ones(2), 1e-3, learning_rate=1e-6, n_iterations=9)
+    assert len(slow.progress.losses) == 10 and not slow.progress.converged
+    whole = minimise(bowl, np.ones(2), 1e-3, learning_rate=1.0, n_iterations=5)
+    begun = minimise(bowl, np.ones(2), 1e-3, learning_rate=1.0, n_iterations=2)
+    assert (minimise(bowl, begun.point, 1e-3, learning_rate=1.0, n_iterations=3).point == whole.point).all()
+
+
+def test_a_failed_line_search_is_no_convergence():
+    assert not minimise(lambda point: (1 + point.sum(), -np.ones(1)), np.zeros(1), 1e-3).progress.converged
+
+
 def test_one_core_and_eight_learn_a_sparse_signal_alike(spark, monkeypatch):
     random = np.random.default_rng(3)
     codes = random.integers(0, 400, (6_000, 6))

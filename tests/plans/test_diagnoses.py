@@ -78,6 +78,69 @@ def test_the_grid_follows_from_the_stored_scores(run):
     assert best["val_auc"] == max(row["val_auc"] for row in run.rows) > 0.7
 
 
+@runs(diagnoses.heart_failure_grid_search, "sf0.1")
+def test_all_settings_get_the_same_steps_and_halving_ends_with_the_grids_winner(spark, run, tmp_path):
+    fits = grouped(run.stored("reports/heart_failure_grid_fit"), "model")
+    assert [len(steps) for steps in fits.values()] == [6] * 4 and not fits["rate 0.001, width 4"][0]["converged"]
+
+    halved = rows_of(diagnoses.halving_model_search(spark, run.data_dir, str(tmp_path)))
+    trained = grouped(halved, "rung", "n_epochs", "learning_rate", "width")
+    assert sorted(key[:2] for key in trained) == [*[(1, 1)] * 4, (2, 3), (2, 3), (3, 5)]
+    assert all(list(grouped(rows, "val_auc")) == [approx(auc_of(rows))] for rows in trained.values())
+    for rung, n_survivors in [(1, 2), (2, 1)]:
+        ranked = sorted((key for key in trained if key[0] == rung), key=lambda key: -trained[key][0]["val_auc"])
+        assert {key[2:] for key in ranked[:n_survivors]} == {key[2:] for key in trained if key[0] == rung + 1}
+
+    [best] = [(row["learning_rate"], row["width"]) for row in run.rows if row["is_best"]]
+    unbroken = grouped(run.stored("scores/heart_failure_grid"), "learning_rate", "width")[best]
+    assert_same_rows(*(only(rows, "subject_id", "score") for rows in (trained[3, 5, *best], unbroken)))
+    assert len(list(tmp_path.glob("checkpoints/*/*"))) == 7 and list(tmp_path.glob("models/*halving/*/weights.npz"))
+
+
+@runs(diagnoses.mortality_perceptron, "sf0.1")
+def test_the_perceptrons_scores_follow_from_its_rows_and_every_epoch_is_reported(run):
+    assert_split(run.rows, "subject_id", train=8, test=2)
+    assert all(auc_of(rows) > 0.6 for rows in grouped(run.rows, "split").values())
+    hidden, weights = (np.array([row[name] for row in run.rows]) for name in ("hidden", "output_weights"))
+    logits = run.table["output_bias"].to_numpy() + (hidden.clip(0) * weights).sum(axis=1)
+    assert hidden.shape[1] == 16 and hidden.min() < 0 and (weights == weights[0]).all()
+    assert run.table["score"].to_numpy() == approx(1 / (1 + np.exp(-logits)))
+
+    epochs = sorted(run.stored("reports/mortality_perceptron_epochs"), key=lambda row: row["epoch_no"])
+    assert [row["epoch_no"] for row in epochs] == list(range(1, 61))
+    assert epochs[-1]["train_loss"] < epochs[0]["train_loss"]
+    assert epochs[-1]["roc_auc"] == approx(auc_of(grouped(run.rows, "split")["test"]))
+
+
+@runs(diagnoses.heart_failure_explanations, "sf0.1", "awkward")
+def test_contributions_add_up_to_each_patients_score(run):
+    admitted = {(row["subject_id"], row["hadm_id"]) for row in run.input("admissions", "subject_id", "hadm_id")}
+    coded = [row for row in run.input("visit_codes") if row["source_table"] == "DIAGNOSES_ICD" and row["code"]]
+    found = {(row["subject_id"], row["hadm_id"], row["code"][: 3 + row["code"].startswith("E")]) for row in coded}
+    ill = {patient for patient, _, category in found if category == "428"}
+    expected = [(*key, key[0] in ill) for key in found if key[:2] in admitted and key[2] != "428"]
+    assert sorted(tuple(row.values())[:4] for row in run.rows) == sorted(expected)
+    assert_split(run.rows, "subject_id", train=8, val=2)
+    for rows in grouped(run.rows, "subject_id").values():
+        [(bias, score)] = grouped(rows, "bias", "score")
+        assert sum(attention for _, attention in grouped(rows, "hadm_id", "attention")) == approx(1)
+        assert score == approx(1 / (1 + np.exp(-bias - sum(row["contribution"] for row in rows))))
+
+
+@runs(diagnoses.heart_failure_explanations, "sf0.1")
+def test_categories_that_go_with_heart_failure_add_to_its_risk(run):
+    patients = [rows[0] for rows in grouped(run.rows, "subject_id").values()]
+    assert all(auc_of(rows) > 0.7 for rows in grouped(patients, "split").values())
+    visits = grouped(run.rows, "subject_id", "hadm_id")
+    n_visits = Counter(patient for patient, _ in visits)
+    assert any(abs(rows[0]["attention"] - 1 / n_visits[patient]) > 0.05 for (patient, _), rows in visits.items())
+
+    means = {key: np.mean([row["contribution"] for row in rows]) for key, rows in visits.items()}
+    common = [rows for rows in grouped(run.rows, "category").values() if len(rows) >= 200]
+    centred = [np.mean([r["contribution"] - means[r["subject_id"], r["hadm_id"]] for r in rows]) for rows in common]
+    assert np.corrcoef(centred, [np.mean([row["label"] for row in rows]) for rows in common])[0, 1] > 0.5
+
+
 @runs(diagnoses.patient_sequence_embeddings, "sf0.1")
 def test_patients_with_close_embeddings_share_diagnoses(run):
     visits = grouped(run.stated("diagnosis_visits"), "subject_id")

@@ -117,3 +117,15 @@ def test_recommendations_beat_popularity(run):
     learned = mean_precision(lambda entry: entry["score"])
     assert learned > mean_precision(lambda entry: popularity[entry["drug"]])
     assert run.stored("reports/drug_recommendation")[0]["pr_auc_samples"] == approx(learned)
+
+
+@runs(records.drug_recommendation_model, "sf0.1")
+def test_every_pass_is_validated_and_the_best_one_recommends(run):
+    epochs, losses = (run.stored(f"reports/drug_recommendation_{name}") for name in ("epochs", "fit"))
+    assert sorted(row["epoch_no"] for row in epochs) == list(range(1, len(losses)))
+
+    validated = grouped(run.rows, "split")["val"]
+    classes = [entry["drug"] for entry in validated[0]["scores"]]
+    given, advised = (np.array([np.isin(classes, row[name]) for row in validated]) for name in ("drugs", "recommended"))
+    overlaps = (given & advised).sum(axis=0) / np.maximum((given | advised).sum(axis=0), 1)
+    assert np.average(overlaps, weights=given.sum(axis=0)) == approx(max(row["jaccard_weighted"] for row in epochs))
