@@ -25,20 +25,29 @@ RECORD_SCHEMA = """
             source_table: string, vocabulary: string, code: string, seq_num: int,
             event_time: timestamp_ntz, dosage: string>>>>"""
 
+VISIT_FIELDS = ("hadm_id", "admittime", "dischtime", "hospital_expire_flag")
+
 Record = dict[str, Any]
 TaskRule = Callable[[Record], Iterable[Mapping[str, Any]]]
 
 # Records take many times their size once they are Python objects.
 _BYTES_PER_STEP = 2**21
 _EVENT_FIELDS = ("source_table", "vocabulary", "code", "seq_num", "event_time", "dosage")
-_VISIT_FIELDS = ("hadm_id", "admittime", "dischtime", "hospital_expire_flag")
 
 
-def _attribute_entries(names: Sequence[str]) -> Column:
+def attribute_entries(names: Sequence[str]) -> Column:
+    """The named columns as the entries of a map of texts."""
     entries = [F.struct(F.lit(name).alias("key"), F.col(name).cast("string").alias("value")) for name in names]
     return F.array(entries).cast("array<struct<key: string, value: string>>")
 
 
+def event_and_order(events: DataFrame) -> tuple[Column, Column]:
+    """An event as a record holds it, and the key by which it sorts within its visit."""
+    origin = ["source_code"] if "source_code" in events.columns else []
+    order = sort_key("event_time", "source_table", "seq_num", *origin, "code", "dosage")
+    return F.struct(*_EVENT_FIELDS, *origin), order
+
+
 def nest_records(
     patients: DataFrame,
     visits: DataFrame,
@@ -52,15 +61,13 @@ def nest_records(
     position. The named extra columns of patients and visits are kept as free ``attributes``. Translated
     events keep their ``source_code`` as a further field.
     """
-    origin = ["source_code"] if "source_code" in events.columns else []
-    event_order = sort_key("event_time", "source_table", "seq_num", *origin, "code", "dosage")
-    event = F.struct(*_EVENT_FIELDS, *origin)
+    event, event_order = event_and_order(events)
     listed = events.groupBy(VISIT_KEYS).agg(collect_in_order(event, event_order).alias("events"))
 
     # Maps cannot be sorted, so a visit's attributes travel as a list of entries until the visits are in order.
     visit = F.struct(
-        *_VISIT_FIELDS,
-        _attribute_entries(visit_attributes).alias("attributes"),
+        *VISIT_FIELDS,
+        attribute_entries(visit_attributes).alias("attributes"),
         F.coalesce("events", F.array()).alias("events"),
     )
     in_order = F.transform(
@@ -73,7 +80,7 @@ def nest_records(
         "gender",
         "dob",
         "dod",
-        F.map_from_entries(_attribute_entries(patient_attributes)).alias("attributes"),
+        F.map_from_entries(attribute_entries(patient_attributes)).alias("attributes"),
         F.coalesce("visits", F.array()).alias("visits"),
     )
 
@@ -103,12 +110,13 @@ def apply_task(records: DataFrame, rule: TaskRule, schema: str) -> DataFrame:
     return records.mapInArrow(samples, schema)
 
 
-def code_list(visit: Record, source_table: str) -> list[str]:
-    """For task rules: a visit's distinct codes from one source table, by priority, time and code as first written."""
+def listing_order(event: Record) -> list[tuple]:
+    """For task rules: a key that sorts events by priority, time and code as first written, with nulls last."""
+    as_written = {**event, "code": event.get("source_code", event["code"])}
+    return [*((as_written[field] is None, as_written[field]) for field in EVENT_ORDER), (False, event["code"])]
 
-    def place(event: Record) -> list[tuple]:
-        as_written = {**event, "code": event.get("source_code", event["code"])}
-        return [*((as_written[field] is None, as_written[field]) for field in EVENT_ORDER), (False, event["code"])]
 
-    events = sorted((event for event in visit["events"] if event["source_table"] == source_table), key=place)
+def code_list(visit: Record, source_table: str) -> list[str]:
+    """For task rules: a visit's distinct codes from one source table, in ``listing_order``."""
+    events = sorted((event for event in visit["events"] if event["source_table"] == source_table), key=listing_order)
     return list(dict.fromkeys(event["code"] for event in events))

@@ -14,6 +14,7 @@ from chartloom.plans.records.samples import (
     history_gap_sequences,
     mapped_task_samples,
     mortality_samples,
+    timeline_task_samples,
 )
 from chartloom.plans.records.terminology import (
     code_ancestors,
@@ -43,4 +44,5 @@ __all__ = [
     "next_visit_mortality_model",
     "patient_records",
     "reverse_drug_map",
+    "timeline_task_samples",
 ]

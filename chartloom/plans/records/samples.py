@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import flatten_with_gaps
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.ontology import CodeMappings, mapped_codes_per_visit
-from chartloom.operators.records import Record, TaskRule, apply_task, code_list
+from chartloom.operators.records import Record, TaskRule, apply_task, code_list, listing_order
 from chartloom.operators.tasks import (
     MORTALITY_LISTS,
     count_samples,
@@ -22,9 +22,10 @@ from chartloom.operators.tasks import (
     label_by_next_visit,
     treated_visits,
 )
+from chartloom.operators.timelines import TimelineRule, apply_timeline_task, stack_timelines
 from chartloom.operators.visits import codes_per_visit, visit_history
 from chartloom.operators.vocabulary import GAP, PAD, UNKNOWN, build_vocabulary, encode_tokens
-from chartloom.plans.records.dataset import patient_records, read_dataset
+from chartloom.plans.records.dataset import VISIT_ATTRIBUTES, patient_records, read_dataset
 from chartloom.plans.records.terminology import drug_classes
 from chartloom.sources.coded_tables import DIAGNOSES, PRESCRIPTIONS, PROCEDURES, SOURCE_TABLES
 from chartloom.sources.scratch import snapshot
@@ -106,6 +107,44 @@ def custom_task_samples(
     return apply_task(patient_records(spark, data_dir), rule, schema)
 
 
+class TreatmentsBeforeOutcome(TimelineRule):
+    """``treatments_before_outcome`` row by row. It remembers only the distinct codes of one visit."""
+
+    def __init__(self, patient: Record):
+        super().__init__(patient)
+        self._hadm_id, self._codes = None, {}
+
+    def visit(self, visit: Record) -> Iterator[Record]:
+        """Label the visit before with this one's outcome."""
+        sources = {"procedures": self._codes.get(PROCEDURES, {}), "prescriptions": self._codes.get(PRESCRIPTIONS, {})}
+        if all(sources.values()):
+            lists = {name: sorted(places, key=places.get) for name, places in sources.items()}
+            died = visit["hospital_expire_flag"] == 1
+            yield {"hadm_id": self._hadm_id, "subject_id": self.patient["subject_id"], **lists, "label": int(died)}
+        self._hadm_id, self._codes = visit["hadm_id"], {}
+
+    def event(self, event: Record) -> None:
+        """Keep the earliest place of each code."""
+        places, place = self._codes.setdefault(event["source_table"], {}), listing_order(event)
+        places[event["code"]] = min(place, places.get(event["code"], place))
+
+
+def timeline_task_samples(
+    spark: SparkSession,
+    data_dir: str,
+    rule: Callable[[Record], TimelineRule] = TreatmentsBeforeOutcome,
+    schema: str = TREATMENT_SAMPLE,
+    source_tables: Sequence[str] = SOURCE_TABLES,
+    mappings: CodeMappings | None = None,
+) -> DataFrame:
+    """Apply your own row-by-row ``rule`` to every patient, however large, and gather the samples that it gives.
+
+    The rule sees the events of ``source_tables``, translated by any ``mappings``. No patient is ever held in one row.
+    """
+    dataset = read_dataset(spark, data_dir, source_tables, mappings)
+    return apply_timeline_task(stack_timelines(*dataset, visit_attributes=VISIT_ATTRIBUTES), rule, schema)
+
+
 def mapped_task_samples(
     spark: SparkSession,
     data_dir: str,
