@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from chartloom.functions.times import parse_time
+from chartloom.sources.quoted_lines import UnbalancedQuotes, scan_records
 from chartloom.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A quote is escaped by doubling it, so backslashes are plain text. Outer spaces belong to the value.
@@ -16,19 +21,32 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    multiline: bool = True,
+    whole_files: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Its names match in any case and order, and an empty field is null.
 
-    With ``schema`` the result has exactly its columns, and a value that does not fit its type is an
-    error; without one, types are inferred. ``multiline`` allows line breaks inside quotes, at the price
-    that each file is read by a single task. Turn it off for exports without free text.
+    With ``schema`` the result has exactly its columns, and a value that does not fit its type is an error.
+    ``multiline`` allows line breaks inside quotes, at the price of further passes; a large file is still read by many
+    tasks. Turn it off for exports without free text.
+
+    With ``whole_files`` each file with line breaks is left to a single task, which also copes with quotes in the midst
+    of a field and with lines that end in a carriage return alone. That is done anyway for an odd number of quotes, and
+    without a schema, when types have to be inferred.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is not None and not spark.read.text(path).inputFiles():
         return small_table(spark, [], schema)
     strict = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     text = strict.csv(path, multiLine=multiline, inferSchema=schema is None)
+    if multiline and schema is not None and not whole_files:
+        try:
+            text = _parse_records(scan_records(spark, path), text.columns)
+        except UnbalancedQuotes as error:
+            log.warning("each file is read by one task, because %s", error)
     text = text.toDF(*(name.lower() for name in text.columns))
     if schema is None:
         return text
@@ -45,6 +63,23 @@ def scan_csv(
     return text.select([typed(field).alias(field.name) for field in schema])
 
 
+def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The fields of records as text. The last ``columns`` are those of partition folders, and the others the header."""
+    folders = records.schema["folders"].dataType.names[1:]
+    header = [name for name in columns if name not in folders]
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST", "multiLine": "true"}
+    layout = ", ".join(f"_{place} string" for place in range(len(header)))
+    parsed = records.withColumn("fields", F.from_csv("record", layout, options | {"header": "false"}))
+    fields = [F.col(f"fields._{place}") for place in range(len(header))]
+
+    # Spark names a column without a name by its place.
+    names = F.array(*(F.lower(F.coalesce(field, F.lit(f"_c{place}"))) for place, field in enumerate(fields)))
+    agrees = names == F.lit([name.lower() for name in header])
+    complaint = F.concat(F.lit("CSV header does not conform to that of the first file: "), "record")
+    is_data = F.when(~F.col("is_header"), True).when(agrees, False).otherwise(F.raise_error(complaint))
+    return parsed.where(is_data).select(*fields, *(F.col("folders")[name] for name in folders)).toDF(*header, *folders)
+
+
 def write_csv(df: DataFrame, path: str, split_col: str | None = None) -> None:
     """Write CSV files that ``scan_csv`` reads back, in one subfolder per value of ``split_col`` if given."""
     writer = df.write.options(**_DIALECT, timestampNTZFormat=TIME_FORMAT)
