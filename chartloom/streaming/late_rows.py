@@ -6,65 +6,80 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chartloom.functions.arrays import collect_in_order
 from chartloom.operators.cohort import orphan_rows, restrict_to_cohort
 from chartloom.operators.measurements import hours_since_first, observation_window
 from chartloom.operators.shaping import drop_incomplete
 from chartloom.plans.icu.build import DEFAULT_HOURS
-from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.scratch import freeing_snapshots, snapshot
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
+from chartloom.streaming.changes import BATCH, append_changes, current_rows, last_batch, read_changes
 
 READING_SCHEMA = "row_id bigint, subject_id bigint, itemid bigint, charttime timestamp_ntz"
-HOUR_SCHEMA = "subject_id bigint, hour int, n_rows bigint, itemids array<bigint>"
+PATIENT_SCHEMA = "subject_id bigint, hours array<struct<hour: int, n_rows: bigint, itemids: array<bigint>>>"
 HOUR_KEYS = ["subject_id", "hour"]
+N_BUCKETS = 16
+
+_SCHEMAS = {"readings": READING_SCHEMA, "patients": PATIENT_SCHEMA}
 
 
 class StoredWindow:
     """One row per patient and hour since their first chart, kept equal to a build from all rows delivered so far.
 
-    A late row can only move a patient's start earlier, so readings that have left the window never come
-    back. Those inside it are stored too, and a delivery reads only the buckets of the patients it mentions.
+    A patient's hours are stored as one row, so replacing it inserts, updates and deletes hours at once. A late row can
+    only move a patient's start earlier, so readings that have left the window never come back, and only those inside it
+    are stored. Both tables are partitioned into ``n_buckets`` by patient, and a delivery reads only its own buckets.
     """
 
-    def __init__(self, workspace: Workspace, time_h: int = DEFAULT_HOURS):
-        self.time_h = time_h
-        folder = f"{workspace.root}/chart_window_{time_h}h"
-        self.hours = KeyedTable(workspace.spark, f"{folder}/hours", HOUR_SCHEMA, HOUR_KEYS)
-        self.readings = KeyedTable(workspace.spark, f"{folder}/readings", READING_SCHEMA, ["subject_id", "row_id"])
+    def __init__(self, workspace: Workspace, time_h: int = DEFAULT_HOURS, n_buckets: int = N_BUCKETS):
+        self.spark, self.time_h = workspace.spark, time_h
+        self.folder = f"{workspace.root}/chart_window_{time_h}h_{n_buckets}_buckets"
+        self._bucket = F.pmod(F.hash("subject_id"), F.lit(n_buckets))
+
+    def hours(self) -> DataFrame:
+        """The current table."""
+        return current_rows(self._read("patients"), ["subject_id"]).select("subject_id", F.inline("hours"))
 
-    def merge(self, delivery: DataFrame) -> int:
-        """Insert, update and delete hours as the chart rows require, and return the number of this merge.
+    def merge(self, delivery: DataFrame) -> None:
+        """Insert, update and delete hours as the chart rows require.
 
         Rows are known by their unique ``row_id``, so repeating a delivery or an interrupted merge adds nothing.
         """
-        with freeing_snapshots(delivery.sparkSession):
-            return self._merge(drop_incomplete(delivery, ["charttime"]).select(self.readings.schema.fieldNames()))
-
-    def _merge(self, arrived: DataFrame) -> int:
-        patients = snapshot(arrived.select("subject_id").distinct())
-        known = restrict_to_cohort(self.readings.read(near=patients), patients, ["subject_id"])
-        fresh = orphan_rows(arrived, known, ["row_id"]).withColumn("stored", F.lit(False))
-        timed = hours_since_first(fresh.unionByName(known.withColumn("stored", F.lit(True))))
-
-        rebuilt = observation_window(timed, self.time_h).groupBy(HOUR_KEYS)
-        after = rebuilt.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("itemid")).alias("itemids"))
-        changes = _compare(restrict_to_cohort(self.hours.read(near=patients), patients, ["subject_id"]), after)
-
-        outside = F.col("hour") > self.time_h
-        entering_or_leaving = timed.where(F.col("stored") == outside)
-        self.readings.upsert(entering_or_leaving, self.readings.last_batch() + 1, delete_where=outside)
-        number, change = self.hours.last_batch() + 1, F.col("change")
-        self.hours.upsert(changes.where(change != "unchanged"), number, delete_where=change == "deleted")
-        return number
-
-    def changes_since(self, merge_no: int) -> DataFrame:
-        """Every hour of the table now or after merge ``merge_no``, with the ``change`` between the two."""
-        return _compare(self.hours.read(as_of=merge_no), self.hours.read())
-
-
-def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
+        arrived = drop_incomplete(delivery, ["charttime"]).select(StructType.fromDDL(READING_SCHEMA).names)
+        with freeing_snapshots(self.spark):
+            touched = snapshot(arrived.select("subject_id").distinct())
+            buckets = [bucket for [bucket] in touched.select(self._bucket).distinct().collect()]
+            known, earlier = (
+                restrict_to_cohort(self._read(table).where(F.col("bucket").isin(buckets)), touched, ["subject_id"])
+                for table in _SCHEMAS
+            )
+            fresh = orphan_rows(arrived, known, ["row_id"]).withColumn("is_new", F.lit(True))
+            together = fresh.unionByName(known.drop(BATCH, "bucket").withColumn("is_new", F.lit(False)))
+            inside = snapshot(observation_window(hours_since_first(together), self.time_h))
+
+            self._append("readings", inside.where("is_new").select(arrived.columns))
+            patients = _by_patient(inside)
+            self._append("patients", orphan_rows(patients, current_rows(earlier, ["subject_id"]), patients.columns))
+
+    def _read(self, table: str) -> DataFrame:
+        return read_changes(self.spark, f"{self.folder}/{table}", StructType.fromDDL(f"{_SCHEMAS[table]}, bucket int"))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        folder, dealt = f"{self.folder}/{table}", rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        append_changes(dealt, last_batch(self.spark, folder) + 1, folder, ["bucket"])
+
+
+def _by_patient(readings: DataFrame) -> DataFrame:
+    itemids = F.sort_array(F.collect_set("itemid")).alias("itemids")
+    hours = readings.groupBy(HOUR_KEYS).agg(F.count("*").alias("n_rows"), itemids)
+    return hours.groupBy("subject_id").agg(collect_in_order(F.struct("hour", "n_rows", "itemids")).alias("hours"))
+
+
+def compare_hours(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every hour of either table, as it is ``after``, with the ``change``: inserted, updated, deleted or unchanged."""
     content = F.struct("n_rows", "itemids")
     change = (
         F.when(F.col("before").isNull(), "inserted")
@@ -77,16 +92,26 @@ def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def merge_late_chart_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_h: int = DEFAULT_HOURS, late_after_h: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_h: int = DEFAULT_HOURS,
+    late_after_h: int = 24,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Show what late charting does to the observation window.
 
-    The window is first stored from the rows entered within ``late_after_h`` hours of being observed. The
-    rest are then merged in, and each final hour says whether it was inserted, updated or unchanged.
+    The window is first stored from the rows entered within ``late_after_h`` hours of being observed, and a copy is kept
+    as ``timely_chart_window``. The rest are then merged in, and each final hour says how it differs from that copy.
     """
-    charts = scan_parquet(spark, data_dir, "chartevents")
+    workspace, charts = Workspace(spark, out_dir), scan_parquet(spark, data_dir, "chartevents")
     late = (F.col("storetime") - F.col("charttime") > F.lit(timedelta(hours=late_after_h))).eqNullSafe(True)
-    window = StoredWindow(Workspace(spark, out_dir), time_h)
-    window.merge(charts.where(~late))
+    window = StoredWindow(workspace, time_h, n_buckets)
+
+    def timely_hours() -> DataFrame:
+        window.merge(charts.where(~late))
+        return window.hours()
+
+    first = workspace.materialize("timely_chart_window", timely_hours, {"window": window.folder.rpartition("/")[2]})
     window.merge(charts.where(late))
-    return window.changes_since(merge_no=0).where(F.col("change") != "deleted")
+    return compare_hours(first.rows, window.hours()).where(F.col("change") != "deleted")

@@ -7,24 +7,14 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import is_finite
 from chartloom.functions.times import clock_hour, hour_bucket
-from chartloom.operators.cohort import restrict_to_cohort
 from chartloom.operators.measurements import LAB, fit_edges, observation_window, tokenize_events
-from chartloom.operators.sequences import hourly_sequences
-from chartloom.operators.shaping import conform_columns, drop_incomplete, union_events
+from chartloom.operators.shaping import drop_incomplete, union_events
 from chartloom.plans.icu.build import DEFAULT_HOURS
-from chartloom.sources.keyed_table import KeyedTable
-from chartloom.sources.scratch import passing_snapshots
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
-from chartloom.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from chartloom.streaming.runner import FILES_PER_BATCH, catch_up, keep_current, stream_table
 
-ROLLUP_SCHEMA = """
-    subject_id bigint, itemid bigint, hour_start timestamp_ntz, n_rows bigint, max_valuenum double,
-    last_charttime timestamp_ntz, last_row_id bigint, last_value string"""
 ROLLUP_KEYS = ["subject_id", "itemid", "hour_start"]
-STAY_SCHEMA = (
-    "icustay_id bigint, subject_id bigint, hours array<int>, itemids array<array<bigint>>, last_charttime timestamp_ntz"
-)
 STAY_KEYS = ["icustay_id", "subject_id"]
 
 
@@ -33,45 +23,16 @@ def stream_hourly_rollup(
 ) -> DataFrame:
     """Keep ``hourly_readings`` current: per patient, item and clock hour, the count, the maximum and the last text.
 
-    Any hour may still change, so the stored table serves as the state. A batch is added to its own patients'
-    buckets of the table as it was before that batch, which makes a replay give the same rows.
+    Any hour may still change, so there is no watermark, and the state keeps every hour.
     """
-    workspace = Workspace(spark, out_dir)
-    table = KeyedTable(spark, f"{workspace.root}/hourly_readings", ROLLUP_SCHEMA, ROLLUP_KEYS)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        with passing_snapshots(spark) as store:
-            hours = _merge_hours(batch)
-            if batch_id:
-                hours = store(hours)
-                earlier = restrict_to_cohort(table.read(as_of=batch_id - 1, near=hours), hours, ROLLUP_KEYS)
-                hours = _merge_hours(hours.unionByName(earlier))
-            table.upsert(hours, batch_id)
-
-    single_readings = conform_columns(
-        drop_incomplete(stream_table(spark, data_dir, "chartevents", files_per_batch), ["charttime"]),
-        {
-            "subject_id": "subject_id",
-            "itemid": "itemid",
-            "hour_start": clock_hour("charttime"),
-            "n_rows": F.lit(1),
-            "max_valuenum": F.when(is_finite("valuenum"), F.col("valuenum")),
-            "last_charttime": "charttime",
-            "last_row_id": "row_id",
-            "last_value": "value",
-        },
-    )
-    catch_up(single_readings.writeStream.foreachBatch(absorb), workspace, "hourly_readings")
-    return table.read().drop("last_charttime", "last_row_id")
-
-
-def _merge_hours(hours: DataFrame) -> DataFrame:
-    merged = hours.groupBy(ROLLUP_KEYS).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.max("max_valuenum").alias("max_valuenum"),
-        F.max(F.struct("last_charttime", "last_row_id", "last_value")).alias("last"),
+    charts = drop_incomplete(stream_table(spark, data_dir, "chartevents", files_per_batch), ["charttime"])
+    by_hour = charts.withColumn("hour_start", clock_hour("charttime")).groupBy(ROLLUP_KEYS)
+    hours = by_hour.agg(
+        F.count("*").alias("n_rows"),
+        F.max(F.when(is_finite("valuenum"), F.col("valuenum"))).alias("max_valuenum"),
+        F.max(F.struct("charttime", "row_id", "value"))["value"].alias("last_value"),
     )
-    return merged.select("*", "last.*").drop("last")
+    return keep_current(hours, ROLLUP_KEYS, Workspace(spark, out_dir), "hourly_readings")
 
 
 def stream_lab_tokens(
@@ -102,30 +63,17 @@ def stream_stay_sequences(
 ) -> DataFrame:
     """Keep ``stay_sequences`` current: for each stay, open ones too, the items charted in each of its first hours.
 
-    The stored table is the only state. A batch is united with the rows of the stays it touches, so
-    neither order nor repetition matters.
+    A stay's state is its set of hours and items, which is bounded, and to which order and repetition do not matter.
     """
-    workspace = Workspace(spark, out_dir)
-    table = KeyedTable(spark, f"{workspace.root}/stay_sequences", STAY_SCHEMA, STAY_KEYS)
     stays = scan_parquet(spark, data_dir, "icustays").select(*STAY_KEYS, "intime", "outtime")
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        in_stay = F.col("charttime").between(F.col("intime"), F.coalesce("outtime", "charttime"))
-        timed = batch.join(stays, STAY_KEYS).where(in_stay).withColumn("hour", hour_bucket("charttime", "intime"))
-        entries = observation_window(timed, time_h).select(*STAY_KEYS, "hour", "itemid", "charttime")
-        with passing_snapshots(spark) as store:
-            entries = store(entries.withColumnRenamed("charttime", "last_charttime"))
-            stored = restrict_to_cohort(table.read(near=entries), entries.select(STAY_KEYS).distinct(), STAY_KEYS)
-            together = entries.unionByName(_stay_entries(stored))
-            table.upsert(hourly_sequences(together, STAY_KEYS, "itemid", "itemids", ["last_charttime"]), batch_id)
-
     charts = stream_table(spark, data_dir, "chartevents", files_per_batch).select(*STAY_KEYS, "itemid", "charttime")
-    usable = drop_incomplete(charts, ["icustay_id", "charttime"])
-    catch_up(usable.writeStream.foreachBatch(extend), workspace, "stay_sequences")
-    return table.read()
-
-
-def _stay_entries(sequences: DataFrame) -> DataFrame:
-    kept = [*STAY_KEYS, "last_charttime"]
-    hours = sequences.select(*kept, F.inline(F.arrays_zip("hours", "itemids")).alias("hour", "items"))
-    return hours.select(*kept, "hour", F.explode("items").alias("itemid"))
+    in_stay = F.col("charttime").between(F.col("intime"), F.coalesce("outtime", "charttime"))
+    timed = charts.join(stays, STAY_KEYS).where(in_stay).withColumn("hour", hour_bucket("charttime", "intime"))
+    entries = F.sort_array(F.collect_set(F.struct("hour", "itemid"))).alias("entries")
+    latest = F.max("charttime").alias("last_charttime")
+    charted = observation_window(timed, time_h).groupBy(STAY_KEYS).agg(entries, latest)
+
+    hours = F.array_distinct("entries.hour")
+    itemids = F.transform(hours, lambda hour: F.filter("entries", lambda entry: entry["hour"] == hour)["itemid"])
+    sequences = charted.select(*STAY_KEYS, hours.alias("hours"), itemids.alias("itemids"), "last_charttime")
+    return keep_current(sequences, STAY_KEYS, Workspace(spark, out_dir), "stay_sequences")

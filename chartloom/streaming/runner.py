@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +11,7 @@ from chartloom.session import JOB_SETTINGS, set_where_unset
 from chartloom.sources.schemas import table_schema
 from chartloom.sources.tables import table_path
 from chartloom.sources.workspace import Workspace
+from chartloom.streaming.changes import append_changes, current_rows, read_changes
 
 FILES_PER_BATCH = 1_000
 
@@ -38,3 +41,14 @@ def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def keep_current(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> DataFrame:
+    """Catch up with a streaming aggregate by ``keys``, and return the stored table ``name`` that follows it.
+
+    The running values live in Spark's state store, and each batch writes only the keys that it changed.
+    """
+    folder = f"{workspace.root}/{name}"
+    writer = aggregate.writeStream.outputMode("update")
+    catch_up(writer.foreachBatch(lambda changed, batch_no: append_changes(changed, batch_no, folder)), workspace, name)
+    return current_rows(read_changes(workspace.spark, folder, aggregate.schema), keys)

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.metrics import as_tallies, confusion_aggregates, probability_aggregates
 from chartloom.plans.evaluation.predictions import RUN_KEYS, binary_predictions
-from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.workspace import Workspace
-from chartloom.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from chartloom.streaming.runner import FILES_PER_BATCH, keep_current, stream_table
 
-METRICS_SCHEMA = """
-    run_name string, epoch_no int, split_name string,
-    tp bigint, fp bigint, tn bigint, fn bigint, f1 double, brier double"""
+METRICS = ("tp", "fp", "tn", "fn", "f1", "brier")
 
 
 def stream_run_metrics(
@@ -22,11 +19,8 @@ def stream_run_metrics(
 
     A prediction counts once, however much later it is logged again.
     """
-    workspace = Workspace(spark, out_dir)
-    table = KeyedTable(spark, f"{workspace.root}/run_metrics", METRICS_SCHEMA, RUN_KEYS)
     predictions = binary_predictions(stream_table(spark, data_dir, "inference_log", files_per_batch))
     aggregates = confusion_aggregates() | probability_aggregates()
-    wanted = [aggregates[name].alias(name) for name in table.schema.fieldNames() if name not in RUN_KEYS]
+    wanted = [aggregates[name].alias(name) for name in METRICS]
     metrics = as_tallies(predictions, "y_prob", "y_true", RUN_KEYS).groupBy(*RUN_KEYS).agg(*wanted)
-    catch_up(metrics.writeStream.outputMode("update").foreachBatch(table.upsert), workspace, "run_metrics")
-    return table.read()
+    return keep_current(metrics, RUN_KEYS, Workspace(spark, out_dir), "run_metrics")

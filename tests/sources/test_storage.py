@@ -2,13 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.sources import filesystem
-from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.scratch import passing_snapshots, shared_folder, snapshot
-from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
-from tests.support import assert_same_rows
-
-PAIRS = "key int, value string"
 
 
 def test_snapshots_lie_in_the_shared_folder(spark):
@@ -45,34 +40,3 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     assert workspace.read("numbers").count() == 5
     with pytest.raises(FileNotFoundError, match="letters"):
         workspace.read("letters")
-
-
-def test_keyed_table_upserts_deletes_and_takes_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    batches = [[(1, "a"), (2, "b"), (None, "n")], [(2, None), (3, "c")], [(1, "gone")], [(1, "back"), (3, "gone")]]
-    states = [
-        {1: "a", 2: "b", None: "n"},
-        {1: "a", 2: None, 3: "c", None: "n"},
-        {2: None, 3: "c", None: "n"},
-        {1: "back", 2: None, None: "n"},
-    ]
-    assert table.read().isEmpty()
-    for number, (rows, state) in enumerate(zip(batches, states)):
-        for _attempt in ("first", "replay"):
-            table.upsert(small_table(spark, rows, PAIRS), number, delete_where=F.col("value") == "gone")
-            assert_same_rows(table.read(), small_table(spark, list(state.items()), PAIRS))
-    assert dict(table.read(as_of=1).collect()) == states[1]
-    with pytest.raises(ValueError, match="already holds"):
-        table.upsert(small_table(spark, [(9, "stale")], PAIRS), 0)
-
-
-def test_a_growing_table_gets_more_buckets_and_a_small_batch_touches_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket_bytes=20_000)
-    for number in (0, 1):
-        table.upsert(spark.range(number, 20_000, 2).selectExpr("id AS key", "md5(string(id)) AS value"), number)
-    files, change = set(table.read().inputFiles()), small_table(spark, [(1, "new")], PAIRS)
-    assert len(files) > 30 and len(table.read(near=change).inputFiles()) == 1
-    table.upsert(change, 2)
-    rows = table.read()
-    assert len(set(rows.inputFiles()) - files) == 1
-    assert rows.count() == 20_000 and rows.where("key = 1").collect() == [(1, "new")]

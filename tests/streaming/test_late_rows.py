@@ -1,50 +1,56 @@
 from datetime import datetime, timedelta
 
-from pyspark import SparkContext
+import pytest
 
-from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.tables import small_table
 from chartloom.sources.workspace import Workspace
-from chartloom.streaming.late_rows import READING_SCHEMA, StoredWindow
+from chartloom.streaming import late_rows
+from chartloom.streaming.late_rows import READING_SCHEMA, StoredWindow, compare_hours
 
 
-def test_a_late_early_row_shifts_hours_and_a_repeat_changes_nothing(spark, tmp_path):
+def test_a_late_early_row_shifts_hours_and_a_repeat_changes_nothing(spark, tmp_path, monkeypatch):
     def delivery(*readings):
         rows = [(*ids, datetime(2201, 1, 5) + timedelta(hours=hour)) for *ids, hour in readings]
         return small_table(spark, rows, READING_SCHEMA)
 
-    def changes(merge_no):
-        return {(row[0], row[1]): (row["itemids"], row["change"]) for row in window.changes_since(merge_no).collect()}
-
-    window = StoredWindow(Workspace(spark, str(tmp_path)), time_h=3)
-    first = window.merge(delivery((1, 1, 10, 0), (2, 1, 11, 3), (3, 1, 12, 9), (4, 2, 20, 0)))
-    late = delivery((5, 1, 13, -1))
-    second = window.merge(late)
-    assert changes(first) == {
-        (1, 0): ([13], "updated"),
-        (1, 1): ([10], "inserted"),
-        (1, 3): (None, "deleted"),
-        (2, 0): ([20], "unchanged"),
+    def crash(readings):
+        raise RuntimeError("made to fail")
+
+    workspace = Workspace(spark, str(tmp_path))
+    window = StoredWindow(workspace, time_h=3)
+    window.merge(delivery((1, 1, 10, 0), (2, 1, 11, 3), (3, 1, 12, 9), (4, 2, 20, 0)))
+    first, late = workspace.write("first", window.hours()), delivery((5, 1, 13, -1))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made to fail"):
+        patched.setattr(late_rows, "_by_patient", crash)
+        window.merge(late)
+    window.merge(late)
+    assert {row[:2]: row[2:] for row in compare_hours(first, window.hours()).collect()} == {
+        (1, 0): (1, [13], "updated"),
+        (1, 1): (1, [10], "inserted"),
+        (1, 3): (None, None, "deleted"),
+        (2, 0): (1, [20], "unchanged"),
     }
+    files = set(tmp_path.rglob("*.parquet"))
     window.merge(late)
-    assert [change for _, change in changes(second).values()] == ["unchanged"] * 3
-    assert sorted(row["row_id"] for row in window.readings.read().collect()) == [1, 4, 5]
-
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert sorted(row["row_id"] for row in spark.read.parquet(f"{window.folder}/readings").collect()) == [1, 2, 4, 5]
 
-def test_one_patients_late_row_reads_only_that_patients_buckets(spark, tmp_path, monkeypatch):
-    def watched_scan(table, paths):
-        rows = scan(table, paths)
-        read.update(rows.inputFiles())
-        return rows
 
-    window, read, scan = StoredWindow(Workspace(spark, str(tmp_path))), set(), KeyedTable._scan
+def test_one_patients_late_row_reads_only_that_patients_buckets_and_writes_only_that_patient(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    window = StoredWindow(workspace)
     columns = "id AS row_id", "id % 5000 AS subject_id", "7L AS itemid", "timestamp_ntz '2201-01-05' AS charttime"
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 16)
-    first = window.merge(spark.range(50_000).selectExpr(*columns))
-    assert len(window.hours.read().inputFiles()) == len(window.readings.read().inputFiles()) == 16
-    with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "_scan", watched_scan)
-        window.merge(small_table(spark, [(-1, 3, 8, datetime(2201, 1, 4, 22))], READING_SCHEMA))
-    assert len(read) == 2
-    changed = window.changes_since(first).where("change != 'unchanged'")
-    assert sorted(changed.collect()) == [(3, 0, 1, [8], "updated"), (3, 2, 10, [7], "inserted")]
+    window.merge(spark.range(50_000).selectExpr(*columns))
+    first, own = workspace.write("first", window.hours()), spark.sql("SELECT pmod(hash(3L), 16)").first()[0]
+
+    files = tmp_path.glob("chart_window*/*/*/*/*.parquet")
+    others = {path: path.read_bytes() for path in files if path.parent.name != f"bucket={own}"}
+    for path in others:
+        path.write_text("deliberately spoiled, so that reading it would fail")
+    window.merge(small_table(spark, [(-1, 3, 8, datetime(2201, 1, 4, 22))], READING_SCHEMA))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    changed = compare_hours(first, window.hours()).where("change != 'unchanged'")
+    assert len(others) == 30 and sorted(changed.collect()) == [(3, 0, 1, [8], "updated"), (3, 2, 10, [7], "inserted")]
+    assert spark.read.parquet(f"{window.folder}/patients/batch_no=1").count() == 1

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartloom import streaming
-from chartloom.sources.keyed_table import KeyedTable
 from chartloom.statements import load_statement
+from chartloom.streaming import runner
+from chartloom.streaming.changes import append_changes
 from tests.support import assert_same_rows, read_table, rows_of, run_sql, write_table
 
 
@@ -20,21 +21,21 @@ from tests.support import assert_same_rows, read_table, rows_of, run_sql, write_
     ],
 )
 def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job, table):
-    rows, real_upsert = read_table(awkward, table), KeyedTable.upsert
+    rows = read_table(awkward, table)
     shutil.copy(awkward / "icustays.parquet", tmp_path)
 
     def catch_up():
         return job(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
 
-    def upsert_then_crash(self, changed, batch):
-        real_upsert(self, changed, batch)
+    def upsert_then_crash(changed, batch, folder):
+        append_changes(changed, batch, folder)
         if batch == 1:
             raise RuntimeError("made to fail")
 
     write_table(tmp_path, table, rows[0::3], part="first")
     write_table(tmp_path, table, rows[1::3], part="second")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
-        patched.setattr(KeyedTable, "upsert", upsert_then_crash)
+        patched.setattr(runner, "append_changes", upsert_then_crash)
         catch_up()
     write_table(tmp_path, table, rows[2::3], part="third")
 
