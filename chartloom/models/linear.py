@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.vectors import score_linear, vector_literal
+from chartloom.models.power_iteration import leading_axes
 from chartloom.operators.batches import ROWS_PER_STEP, Columns, map_batches, slices, sum_over_partitions, to_matrix
 
-MAX_PCA_SIZE = 4_096
+# Up to this width the covariance matrix is summed, which takes one pass.
+MAX_COVARIANCE_SIZE = 4_096
 
 # Features whose correlation matrix has an eigenvalue below this are collinear up to rounding error.
 _COLLINEAR = 1e-12
@@ -79,9 +81,15 @@ class PrincipalAxes:
 
 
 def fit_principal_axes(df: DataFrame, vector: str, size: int, k: int) -> PrincipalAxes:
-    """The first ``k`` principal axes of vectors with ``size`` elements. Tasks sum products; only those are gathered."""
-    if not k <= size <= MAX_PCA_SIZE:
-        raise ValueError(f"need k <= size <= {MAX_PCA_SIZE}, got k={k} and size={size}")
+    """The first ``k`` principal axes of vectors with ``size`` elements. Tasks sum products; only those are gathered.
+
+    Wide vectors take several passes of ``leading_axes`` instead, so hand in a stored table.
+    """
+    if k > size:
+        raise ValueError(f"need k <= size, got k={k} and size={size}")
+    if size > MAX_COVARIANCE_SIZE:
+        found = leading_axes(df, vector, size, k)
+        return PrincipalAxes(found.mean, found.axes)
     first = df.select(vector).first()
     if first is None:
         return PrincipalAxes(np.zeros(size), np.eye(k, size))

@@ -48,7 +48,7 @@ def decode_images(files: DataFrame, side: int = IMAGE_SIDE, crop_seed: int | Non
             return {"error": str(error)}
         shape = image.shape[:2]
         box = (0, 0, *shape) if crop_seed is None else _random_box(*shape, _generator(draw))
-        return {**dict(zip(size_columns, (*shape, *box))), "pixels": _resized(image, *box, side)}
+        return {**dict(zip(size_columns, (*shape, *box))), "pixels": resized(image, *box, side)}
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
         images = [describe(*file) for file in zip(batch["content"].to_pylist(), batch["_draw"].to_pylist())]
@@ -82,7 +82,8 @@ def _random_box(height: int, width: int, random: np.random.Generator) -> tuple[i
     return int(top), int(left), box_height, box_width
 
 
-def _resized(image: np.ndarray, top: int, left: int, height: int, width: int, side: int) -> np.ndarray:
+def resized(image: np.ndarray, top: int, left: int, height: int, width: int, side: int) -> np.ndarray:
+    """A box of a decoded image at ``side`` by ``side``, by nearest neighbour, as three planes of levels in a row."""
     steps = np.arange(side)
     picked = image[np.ix_(top + steps * height // side, left + steps * width // side)]
     return np.broadcast_to(picked.transpose(2, 0, 1), (3, side, side)).ravel().astype(np.int16)

@@ -7,6 +7,7 @@ from chartloom.plans.xray.images import (
     xray_denoising,
     xray_features,
     xray_pneumonia_model,
+    xray_transfer_model,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "xray_denoising",
     "xray_features",
     "xray_pneumonia_model",
+    "xray_transfer_model",
 ]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import predict_label
 from chartloom.functions.signals import standardize
 from chartloom.functions.vectors import absolute_distance, squared_distance
+from chartloom.models.convolution import FrozenNetwork, embed_images, untrained_convolution_weights
 from chartloom.models.linear import PrincipalAxes, fit_principal_axes
 from chartloom.operators.images import CROP_COLUMNS, IMAGE_SIDE, add_noise, decode_images, image_features, scale_pixels
 from chartloom.operators.sampling import DEFAULT_SEED, TRAIN
@@ -20,7 +21,7 @@ from chartloom.sources.workspace import Workspace
 
 HEALTHY, PNEUMONIA = "NORMAL", "PNEUMONIA"
 PLANE = IMAGE_SIDE * IMAGE_SIDE
-N_PIXELS = 3 * PLANE
+TRANSFER_SIDE = 224
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,15 @@ def _decoded(images: DataFrame) -> DataFrame:
     return images.where(F.col("error").isNull())
 
 
+def _labelled(files: DataFrame) -> DataFrame:
+    label = (F.col("class_name") == PNEUMONIA).cast("int")
+    return files.where(F.col("class_name").isin(HEALTHY, PNEUMONIA)).withColumn("label", label)
+
+
+def _standardized(values: Column | str) -> Column:
+    return F.transform(standardize(values), lambda value: F.coalesce(value, F.lit(0.0)))
+
+
 def count_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files, PNG names and bytes per split and class of an image folder, without opening any file."""
     return (
@@ -44,16 +54,18 @@ def count_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def xray_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode each image into a vector of 3 x 24 x 24 values. Files that fail are listed in ``undecodable_files``."""
-    images = scale_pixels(snapshot(decode_images(_files(spark, data_dir))))
+def xray_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, side: int = IMAGE_SIDE) -> DataFrame:
+    """Decode each image into three planes of ``side`` by ``side`` values, and list the ``undecodable_files``."""
+    images = scale_pixels(snapshot(decode_images(_files(spark, data_dir), side)))
     Workspace(spark, out_dir).write("undecodable_files", images.select("file_path", "error").dropna())
     return _decoded(images).select("file_path", "split", "class_name", "height", "width", "pixels")
 
 
-def xray_augmentation(spark: SparkSession, data_dir: str, noise: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
+def xray_augmentation(
+    spark: SparkSession, data_dir: str, noise: float = 0.1, seed: int = DEFAULT_SEED, side: int = IMAGE_SIDE
+) -> DataFrame:
     """Give each image a random crop, and that crop again with normal noise added. A seed always gives the same."""
-    cropped = _decoded(image_features(_files(spark, data_dir), crop_seed=seed))
+    cropped = _decoded(image_features(_files(spark, data_dir), side, crop_seed=seed))
     return add_noise(cropped.select("file_path", *CROP_COLUMNS, "pixels"), "file_path", "pixels", "noisy", noise, seed)
 
 
@@ -62,30 +74,54 @@ def xray_pneumonia_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each image is turned grey and standardised first, so that exposure and contrast do not count.
     """
-    labelled = _files(spark, data_dir).where(F.col("class_name").isin(HEALTHY, PNEUMONIA))
-    pixels = F.col("pixels")
+    images, pixels = _decoded(image_features(_labelled(_files(spark, data_dir)))), F.col("pixels")
     grey = F.transform(F.slice(pixels, 1, PLANE), lambda red, at: red + pixels[at + PLANE] + pixels[at + 2 * PLANE])
-    features = F.transform(standardize(grey), lambda value: F.coalesce(value, F.lit(0.0))).alias("features")
-    label = (F.col("class_name") == PNEUMONIA).cast("int").alias("label")
-    samples = snapshot(_decoded(image_features(labelled)).select("file_path", "split", label, features))
+    samples = snapshot(images.select("file_path", "split", "label", _standardized(grey).alias("features")))
     scores = run_experiment(Workspace(spark, out_dir), "pneumonia", samples, width=PLANE, penalty=10.0)
     return scores.withColumn("predicted", predict_label("score"))
 
 
-def _images_and_codec(spark: SparkSession, data_dir: str, size: int) -> tuple[DataFrame, PrincipalAxes]:
-    levels = snapshot(_decoded(decode_images(_files(spark, data_dir))).select("file_path", "split", "pixels"))
+def xray_transfer_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: int = TRANSFER_SIDE,
+    network: FrozenNetwork | str | None = None,
+) -> DataFrame:
+    """Pass each image through a frozen network, and train and evaluate a pneumonia classifier on its ``features``.
+
+    ``network`` may be the path of a file for ``load_convolution_stack``. Without one, the untrained baseline is saved
+    to the workspace and used. Only the classifier learns. Files that fail are listed in ``undecodable_files``.
+    """
+    workspace = Workspace(spark, out_dir)
+    if not isinstance(network, FrozenNetwork):
+        network = FrozenNetwork(network or save_network(workspace, "frozen_baseline", untrained_convolution_weights()))
+    embedded = snapshot(embed_images(_labelled(_files(spark, data_dir)), network, side))
+    workspace.write("undecodable_files", embedded.select("file_path", "error").dropna())
+
+    images = _decoded(embedded).select("file_path", "split", "label", F.col("features").alias("embedding"))
+    [width] = images.select(F.size("embedding")).first() or [1]
+    samples = images.withColumn("features", _standardized("embedding"))
+    scores = run_experiment(workspace, "pneumonia_transfer", samples, width=width, penalty=10.0)
+    return scores.withColumnRenamed("embedding", "features").withColumn("predicted", predict_label("score"))
+
+
+def _images_and_codec(spark: SparkSession, data_dir: str, size: int, side: int) -> tuple[DataFrame, PrincipalAxes]:
+    levels = snapshot(_decoded(decode_images(_files(spark, data_dir), side)).select("file_path", "split", "pixels"))
     images = scale_pixels(levels)
-    return images, fit_principal_axes(in_split(images, TRAIN), "pixels", N_PIXELS, size)
+    return images, fit_principal_axes(in_split(images, TRAIN), "pixels", 3 * side * side, size)
 
 
-def xray_compression(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 16) -> DataFrame:
+def xray_compression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 16, side: int = IMAGE_SIDE
+) -> DataFrame:
     """Learn from the training images to store an image as ``size`` numbers, and measure what that loses."""
     workspace = Workspace(spark, out_dir)
-    images, codec = _images_and_codec(spark, data_dir, size)
+    images, codec = _images_and_codec(spark, data_dir, size, side)
     save_network(workspace, "xray_codec", {"mean": codec.mean, "axes": codec.axes})
     errors = {
-        "mse": squared_distance("reconstruction", "pixels") / N_PIXELS,
-        "mae": absolute_distance("reconstruction", "pixels") / N_PIXELS,
+        "mse": squared_distance("reconstruction", "pixels") / F.size("pixels"),
+        "mae": absolute_distance("reconstruction", "pixels") / F.size("pixels"),
     }
     compressed = snapshot(codec.compress(images, "pixels", 0.0, 1.0).withColumns(errors).drop("pixels"))
     workspace.report("xray_compression", compressed.groupBy("split").agg(*(F.avg(name).alias(name) for name in errors)))
@@ -93,17 +129,22 @@ def xray_compression(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def xray_denoising(
-    spark: SparkSession, data_dir: str, size: int = 16, noise: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 16,
+    noise: float = 0.1,
+    seed: int = DEFAULT_SEED,
+    side: int = IMAGE_SIDE,
 ) -> DataFrame:
     """Measure how much added noise the learned compression takes out of each image again.
 
     ``noisy_mse`` and ``denoised_mse`` are the errors against the clean image before and after.
     """
-    images, codec = _images_and_codec(spark, data_dir, size)
+    images, codec = _images_and_codec(spark, data_dir, size, side)
     restored = codec.compress(add_noise(images, "file_path", "pixels", "noisy", noise, seed), "noisy", 0.0, 1.0)
     return restored.select(
         "file_path",
         "split",
-        (squared_distance("noisy", "pixels") / N_PIXELS).alias("noisy_mse"),
-        (squared_distance("reconstruction", "pixels") / N_PIXELS).alias("denoised_mse"),
+        (squared_distance("noisy", "pixels") / F.size("pixels")).alias("noisy_mse"),
+        (squared_distance("reconstruction", "pixels") / F.size("pixels")).alias("denoised_mse"),
     )

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 from pytest import approx
 
+from chartloom.models.convolution import FrozenNetwork, load_convolution_stack
 from chartloom.plans import xray
 from chartloom.sources.png import decode_png
-from tests.support import grouped, runs
+from tests.support import data_folder, grouped, rows_of, runs
 
 DECODABLE = ["a b%20.png", "colour.dat", "copy.PNG", "dot.png", "interlaced.png", "other class.png"]
 
@@ -58,6 +61,34 @@ def test_copies_of_an_image_get_one_score(run):
     assert scores["train/NORMAL/copy.PNG"] == scores["test/NORMAL/_hidden.png"]
 
 
+@runs(xray.xray_transfer_model, "sf0.1")
+def test_frozen_features_of_large_images_reveal_pneumonia(run):
+    reported = {row["split"]: row["accuracy"] for row in run.stored("reports/pneumonia_transfer")}
+    for split, rows in grouped(run.rows, "split").items():
+        assert 0.7 < np.mean([row["predicted"] == row["label"] for row in rows]) == approx(reported[split])
+    [saved] = Path(run.workspace.root).glob("models/frozen_baseline/*/weights.npz")
+    for row, image in with_images(run)[:20]:
+        (height, width, channels), steps = image.shape, np.arange(224)
+        large = image[steps * height // 224][:, steps * width // 224][..., np.arange(3) % channels].transpose(2, 0, 1)
+        assert row["features"] == approx(load_convolution_stack(saved.read_bytes())(large / 255))
+
+
+def test_any_network_may_be_supplied_and_bad_files_are_listed(spark, awkward, tmp_path):
+    (tmp_path / "gain").write_text("2")
+    network = FrozenNetwork(str(tmp_path / "gain"), lambda gain: lambda image: int(gain) * image[0, :, 0])
+    rows = rows_of(xray.xray_transfer_model(spark, str(awkward), str(tmp_path), side=5, network=network))
+    assert len(rows) == 6 and all(len(row["features"]) == 5 and 0 <= row["score"] <= 1 for row in rows)
+    assert "cut off.png" in names(rows_of(spark.read.parquet(str(tmp_path / "undecodable_files" / "v0001"))))
+
+
+def test_images_of_over_4096_numbers_are_compressed_too(spark):
+    compressed = xray.xray_compression(spark, data_folder("sf0.01"), size=8, side=48).where("split = 'train'")
+    pixels = xray.xray_features(spark, data_folder("sf0.01"), side=48).where("split = 'train'").toArrow()["pixels"]
+    matrix = np.array(pixels.to_pylist())
+    left_over = np.sum(np.linalg.svd(matrix - matrix.mean(axis=0), compute_uv=False)[8:] ** 2) / matrix.size
+    assert compressed.selectExpr("avg(mse)").first()[0] == approx(left_over, rel=0.02)
+
+
 @runs(xray.xray_compression, "sf0.01")
 def test_sixteen_numbers_beat_the_mean_image(run):
     pixels = np.array([flattened(image) for _, image in with_images(run)])
