@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def hours_since_first(events: DataFrame, patients: DataFrame | None = None) -> D
     return joined.withColumn("hour", hour_bucket("charttime", "_start")).drop("_start")
 
 
-def events_in_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
+def events_in_stay(events: DataFrame, stays: DataFrame, keys: Sequence[str] = VISIT_KEYS) -> DataFrame:
     """Each event with the stay of its admission during which it was taken, and the ``hour`` of that stay."""
-    joined = events.drop("icustay_id").join(stays, VISIT_KEYS)
+    joined = events.drop("icustay_id").join(stays, list(keys))
     during = joined.where(F.col("charttime").between(F.col("intime"), F.col("outtime")))
     return during.withColumn("hour", hour_bucket("charttime", "intime"))
 
@@ -66,17 +66,35 @@ def window_measurements(
 ) -> DataFrame:
     """The readings of all three sources that fall in the first ``time_h`` hours of ``stays``, in one schema.
 
+    Each source is timed by ``time_readings``.
+    """
+    sources = zip(SOURCES, (charts, labs, outputs))
+    timed = {source: time_readings(source, readings, stays, carry, chart_patients) for source, readings in sources}
+    return stack_windows(timed, time_h, carry)
+
+
+def time_readings(
+    source: str,
+    readings: DataFrame,
+    stays: DataFrame,
+    carry: Sequence[str] = (),
+    chart_patients: DataFrame | None = None,
+) -> DataFrame:
+    """The readings of one source that belong to ``stays``, with their ``hour``.
+
     Outputs count only if they were recorded under one of the stays. Given ``chart_patients``, their charts
     are timed from their first chart ever instead of from a stay. ``carry`` names columns of the stays
     (and of those patients) to pass on.
     """
-    bounds = stays.select(*VISIT_KEYS, "intime", "outtime", *carry)
-    outputs = restrict_to_cohort(outputs_as_readings(outputs), stays, ["icustay_id"])
-    timed = {
-        CHART: events_in_stay(charts, bounds) if chart_patients is None else hours_since_first(charts, chart_patients),
-        LAB: events_in_stay(labs, bounds),
-        OUTPUT: events_in_stay(outputs, bounds),
-    }
+    if source == CHART and chart_patients is not None:
+        return hours_since_first(readings, chart_patients)
+    if source == OUTPUT:
+        readings = restrict_to_cohort(outputs_as_readings(readings), stays, ["icustay_id"])
+    return events_in_stay(readings, stays.select(*VISIT_KEYS, "intime", "outtime", *carry))
+
+
+def stack_windows(timed: Mapping[str, DataFrame], time_h: int, carry: Sequence[str] = ()) -> DataFrame:
+    """The timed readings of some sources, cut to the observation window and stacked in one schema."""
     columns = ["row_id", "subject_id", "itemid", "charttime", "hour", "value", "valuenum", *carry]
     return union_events({source: observation_window(df, time_h).select(columns) for source, df in timed.items()})
 

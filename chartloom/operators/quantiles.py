@@ -13,6 +13,8 @@ from chartloom.operators.ordering import running_totals
 from chartloom.sources.scratch import snapshot
 
 SKETCH_ACCURACY = 10_000
+# A stored sketch keeps at most about three times this many numbers, and errs by under a thousandth of the ranks.
+SUMMARY_SIZE = 4_096
 
 
 def quantile_edges(
@@ -39,6 +41,24 @@ def quantile_edges(
     return ranked.groupBy(*by).agg(F.sum("repeats").alias("n"), F.array(edges).alias("edges"))
 
 
+def summarise_values(df: DataFrame, by: Sequence[str], value: str = "valuenum", size: int = SUMMARY_SIZE) -> DataFrame:
+    """Per group, a summary of bounded size that can be stored and merged: ``n``, ``maximum`` and a KLL ``sketch``."""
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), size).alias("sketch")
+    return df.where(is_finite(value)).groupBy(*by).agg(F.count("*").alias("n"), F.max(value).alias("maximum"), sketch)
+
+
+def merge_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One summary of all the numbers behind each group's summaries. A group with only one keeps it as it is."""
+    sketch = F.when(F.count("*") == 1, F.first("sketch")).otherwise(F.kll_merge_agg_double("sketch")).alias("sketch")
+    return summaries.groupBy(*by).agg(F.sum("n").alias("n"), F.max("maximum").alias("maximum"), sketch)
+
+
+def summary_edges(summaries: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """``quantile_edges`` from summaries alone. Each edge is a value that occurred, and the last is the true maximum."""
+    inner = F.kll_sketch_get_quantile_double("sketch", F.lit([k / n_bins for k in range(1, n_bins)]))
+    return summaries.select(*by, "n", F.array_append(inner, F.col("maximum")).alias("edges"))
+
+
 def zscore_by_group(df: DataFrame, by: Sequence[str], value: str, name: str = "zscore") -> DataFrame:
     """The rows with a finite value, with its distance from the group's mean in sample standard deviations.
 

@@ -15,7 +15,15 @@ from chartloom.plans.icu.episodes import (
     train_fitted_tokens,
     windowed_measurements,
 )
-from chartloom.plans.icu.items import approx_decile_edges, approx_item_coverage, decile_edges, measurement_zscores
+from chartloom.plans.icu.grid import hourly_feature_grid
+from chartloom.plans.icu.items import (
+    approx_decile_edges,
+    approx_item_coverage,
+    decile_edges,
+    measurement_zscores,
+    update_decile_edges,
+)
+from chartloom.plans.icu.patient_map import episode_patient_map
 from chartloom.plans.icu.risk import (
     decoupled_cost_training,
     icu_mortality_model,
@@ -23,19 +31,24 @@ from chartloom.plans.icu.risk import (
     score_episode_sequences,
     stay_length_regression,
 )
+from chartloom.plans.icu.staged import bucketed_measurements
+from chartloom.plans.icu.updates import update_episode_sequences
 
 __all__ = [
     "approx_decile_edges",
     "approx_item_coverage",
+    "bucketed_measurements",
     "cohort_attrition",
     "cohort_class_balance",
     "decile_edges",
     "decode_episode_tokens",
     "decoupled_cost_training",
     "episode_build_report",
+    "episode_patient_map",
     "episode_sequences",
     "episode_sequences_by_horizon",
     "episode_vocabulary",
+    "hourly_feature_grid",
     "hourly_rollup",
     "icu_cohort",
     "icu_mortality_model",
@@ -49,5 +62,7 @@ __all__ = [
     "stay_token_sequences",
     "train_fitted_tokens",
     "train_mortality_scorer",
+    "update_decile_edges",
+    "update_episode_sequences",
     "windowed_measurements",
 ]

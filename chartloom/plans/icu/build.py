@@ -16,14 +16,15 @@ from chartloom.operators.measurements import SOURCES, observation_window, tokeni
 from chartloom.operators.sequences import hourly_sequences
 from chartloom.operators.shaping import union_all
 from chartloom.operators.vocabulary import build_vocabulary, encode_tokens
-from chartloom.plans.icu.cohort import read_cohort
-from chartloom.sources.tables import scan_tables
+from chartloom.plans.icu.cohort import STAY_TABLES, read_cohort
+from chartloom.sources.tables import scan_tables, table_paths
 from chartloom.sources.workspace import Stage, Workspace
 
 DEFAULT_HOURS = 48
 MEASUREMENT_TABLES = ("chartevents", "labevents", "outputevents")
 STAGE_NAMES = ("cohort", "labels", "window", "tokens", "vocabulary", "sequences")
 CHART_ANCHORS = ("first_chart", "intime")
+TOKEN_COLUMNS = ["source", "row_id", "subject_id", "hour", "token", "mortality_tf"]
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,9 @@ class RunConfig:
 class EpisodeBuild:
     """Six stored stages, each built when first asked for and reused if an earlier run finished it.
 
-    A stage is rebuilt when its settings change, when the workspace asks for a refresh, or when a stage
-    before it was rebuilt. ``longer`` is a build of the same data with at least as many hours; its
-    stages then stand in for the raw tables.
+    A stage is rebuilt when its settings change, when the workspace asks for a refresh or notices changed
+    input files, or when a stage before it was rebuilt. ``longer`` is a build of the same data with at least
+    as many hours; its stages then stand in for the raw tables.
     """
 
     def __init__(self, workspace: Workspace, config: RunConfig, longer: EpisodeBuild | None = None):
@@ -76,7 +77,10 @@ class EpisodeBuild:
             return self._longer.cohort
         data_dir = self.config.data_dir
         return self.workspace.materialize(
-            "cohort", lambda: read_cohort(self.workspace.spark, data_dir), settings={"data_dir": data_dir}
+            "cohort",
+            lambda: read_cohort(self.workspace.spark, data_dir),
+            settings={"data_dir": data_dir},
+            reads=table_paths(data_dir, *STAY_TABLES),
         )
 
     @cached_property
@@ -90,13 +94,14 @@ class EpisodeBuild:
     def window(self) -> Stage:
         """One row per reading inside the observation window."""
         settings = {"time_h": self.config.time_h, "chart_anchor": self.config.chart_anchor}
-        return self._by_source("window", self._cut_window, settings, after=[self.cohort, self.labels])
+        reads = table_paths(self.config.data_dir, *MEASUREMENT_TABLES)
+        return self._by_source("window", self._cut_window, settings, after=[self.cohort, self.labels], reads=reads)
 
     @cached_property
     def tokens(self) -> Stage:
         """One row per reading that has a token."""
-        columns = ["source", "row_id", "subject_id", "hour", "token", "mortality_tf"]
-        return self._by_source("tokens", lambda: tokenize_events(self.window.rows).select(columns), after=[self.window])
+        window = self.window
+        return self._by_source("tokens", lambda: tokenize_events(window.rows).select(TOKEN_COLUMNS), after=[window])
 
     @cached_property
     def vocabulary(self) -> Stage:
@@ -106,7 +111,8 @@ class EpisodeBuild:
     @cached_property
     def sequences(self) -> Stage:
         """One row per patient with a token."""
-        return self.workspace.materialize("sequences", self._gather_sequences, after=[self.tokens, self.vocabulary])
+        after = [self.tokens, self.vocabulary]
+        return self.workspace.materialize("sequences", lambda: gather_sequences(self.indexed_tokens()), after=after)
 
     def indexed_tokens(self) -> DataFrame:
         """The stored tokens with their ``token_idx``."""
@@ -120,9 +126,9 @@ class EpisodeBuild:
         """Finish the build and list its stages: whether each was reused, and its rows and patients."""
         return union_all(_describe(stage, number) for number, stage in enumerate(self.run(), start=1))
 
-    def _by_source(self, name, build, settings=None, after=()) -> Stage:
+    def _by_source(self, name, build, settings=None, after=(), reads=()) -> Stage:
         counts = {source: F.count_if(F.col("source") == source) for source in SOURCES}
-        return self.workspace.materialize(name, build, settings, after, partition_by="source", counts=counts)
+        return self.workspace.materialize(name, build, settings, after, "source", counts, reads)
 
     def _cut_window(self) -> DataFrame:
         if self._longer:
@@ -136,9 +142,11 @@ class EpisodeBuild:
             chart_patients=labels if self.config.chart_anchor == "first_chart" else None,
         )
 
-    def _gather_sequences(self) -> DataFrame:
-        sequences = hourly_sequences(self.indexed_tokens(), ["subject_id", "mortality_tf"], "token_idx", "itemidx")
-        return sequences.select("subject_id", "itemidx", "mortality_tf")
+
+def gather_sequences(indexed_tokens: DataFrame) -> DataFrame:
+    """One row per patient, with the sorted indexes of each hour that has any as ``itemidx``."""
+    sequences = hourly_sequences(indexed_tokens, ["subject_id", "mortality_tf"], "token_idx", "itemidx")
+    return sequences.select("subject_id", "itemidx", "mortality_tf")
 
 
 def _describe(stage: Stage, number: int) -> DataFrame:

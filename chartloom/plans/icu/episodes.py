@@ -40,13 +40,16 @@ def episode_sequences(
     time_h: int = DEFAULT_HOURS,
     refresh: bool | Collection[str] = False,
     chart_anchor: str = "first_chart",
+    notice_changes: bool = False,
 ) -> DataFrame:
     """Turn the six raw tables into one labelled sequence of hourly token sets per adult patient.
 
     ``itemidx`` holds, for each hour up to ``time_h`` that has readings, the sorted indexes of its tokens.
-    Every stage is stored; a second run reuses them unless ``refresh`` is true or names them.
+    Every stage is stored; a second run reuses them unless ``refresh`` is true or names them, or
+    ``notice_changes`` is set and their input files have changed.
     """
-    return EpisodeBuild(Workspace(spark, out_dir, refresh), RunConfig(data_dir, time_h, chart_anchor)).sequences.rows
+    workspace = Workspace(spark, out_dir, refresh, notice_changes)
+    return EpisodeBuild(workspace, RunConfig(data_dir, time_h, chart_anchor)).sequences.rows
 
 
 def episode_build_report(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.operators.measurements import (
     CHART,
@@ -13,10 +14,18 @@ from chartloom.operators.measurements import (
     fit_edges,
     outputs_as_readings,
 )
-from chartloom.operators.quantiles import quantile_edges, zscore_by_group
+from chartloom.operators.quantiles import (
+    merge_summaries,
+    quantile_edges,
+    summarise_values,
+    summary_edges,
+    zscore_by_group,
+)
 from chartloom.operators.shaping import union_events
 from chartloom.plans.icu.build import MEASUREMENT_TABLES
+from chartloom.sources import filesystem
 from chartloom.sources.tables import scan_parquet, scan_tables
+from chartloom.sources.workspace import Workspace
 
 _READING_COLUMNS = ["subject_id", "itemid", "value", "valuenum"]
 
@@ -37,6 +46,30 @@ def approx_decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_edges(_all_readings(spark, data_dir), ITEM_KEYS, exact=False)
 
 
+def update_decile_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Take a delivery of measurements into the stored summaries, and give the decile edges of all deliveries so far.
+
+    Only the tables of ``data_dir`` and the ``item_summaries`` in ``out_dir`` are read, and an item without new numbers
+    keeps its edges. A delivery is known by its name, by default its folder, and taking one in again changes nothing.
+    The edges are stored as ``item_edges``, with the number of deliveries that they cover as ``delivery``.
+    """
+    workspace, name = Workspace(spark, out_dir), delivery or filesystem.qualified(spark, data_dir)
+    stored = workspace.current("item_summaries")
+    taken = list(dict.fromkeys([*(stored.notes["settings"]["deliveries"] if stored else []), name]))
+
+    def merged() -> DataFrame:
+        arrived = summarise_values(_all_readings(spark, data_dir), ITEM_KEYS)
+        return merge_summaries(arrived.unionByName(stored.read(spark)), ITEM_KEYS) if stored else arrived
+
+    def edges() -> DataFrame:
+        return summary_edges(summaries.rows, ITEM_KEYS).select(F.lit(len(taken)).alias("delivery"), "*")
+
+    summaries = workspace.materialize("item_summaries", merged, {"deliveries": taken})
+    return workspace.materialize("item_edges", edges, after=[summaries]).rows
+
+
 def measurement_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each numeric chart reading against all readings of its item."""
     charts = scan_parquet(spark, data_dir, "chartevents").select("row_id", "itemid", "valuenum")

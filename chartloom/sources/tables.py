@@ -33,9 +33,14 @@ def scan_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]
     return in_parallel(spark, lambda table: scan_parquet(spark, root, table), tables)
 
 
+def table_paths(root: str, *tables: str) -> list[str]:
+    """Where tables belong in a data folder."""
+    return [f"{root}/{table}.parquet" for table in tables]
+
+
 def table_path(spark: SparkSession, root: str, table: str) -> str:
     """Where a table lies in a data folder. It is an error if nothing is there."""
-    path = f"{root}/{table}.parquet"
+    [path] = table_paths(root, table)
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"table {table!r} is missing: there is no {path}")
     return path

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from chartloom.sources import filesystem
 
+Writer = Callable[[DataFrame, str], None]
+
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
@@ -56,11 +58,18 @@ def write_version(
     partition_by: str | None = None,
     counts: Mapping[str, Column] | None = None,
     notes: Mapping[str, Any] | None = None,
+    write: Writer | None = None,
 ) -> Version:
-    """Store ``df`` as the next version. ``counts`` names aggregates to take over the stored rows and record."""
+    """Store ``df`` as the next version. ``counts`` names aggregates to take over the stored rows and record.
+
+    ``write`` puts the Parquet files at a path in a way of its own.
+    """
     spark = df.sparkSession
     path = next_version_path(spark, folder)
-    df.write.parquet(path, partitionBy=partition_by)
+    if write:
+        write(df, path)
+    else:
+        df.write.parquet(path, partitionBy=partition_by)
     version = Version(path, df.schema, {}, dict(notes or {}))
     if counts:
         # Not observed during the write: in Spark 4.1 that leaves the session unable to apply fitted MLlib models.

@@ -13,8 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.sources import filesystem
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.scratch import freeing_snapshots, shared_folder
-from chartloom.sources.versions import Version, finished_versions, next_version_path, write_version
+from chartloom.sources.versions import (
+    Version,
+    Writer,
+    finished_versions,
+    next_version_path,
+    read_version,
+    write_version,
+)
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +48,25 @@ class Workspace:
     """Outputs under ``root/<name>/v0001``, ``v0002`` and so on; the highest finished version is the current one.
 
     Without ``root`` the job gets a new folder in the cluster's shared folder. ``refresh`` is true to
-    rebuild every stage, or names the stages to rebuild.
+    rebuild every stage, or names the stages to rebuild. With ``notice_changes``, stages record the input files that
+    they read, and are rebuilt once those differ from their record.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, refresh: bool | Collection[str] = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        refresh: bool | Collection[str] = False,
+        notice_changes: bool = False,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/chartloom-{uuid.uuid4().hex}"
         self._refresh = refresh
+        self._notice_changes = notice_changes
 
     def subfolder(self, name: str) -> Workspace:
         """A workspace inside this one, for one of several runs of the same job."""
-        return Workspace(self.spark, f"{self.root}/{name}", self._refresh)
+        return Workspace(self.spark, f"{self.root}/{name}", self._refresh, self._notice_changes)
 
     def new_path(self, name: str) -> str:
         """An unused path for an output that is not a Parquet table, such as a model or a CSV export."""
@@ -73,6 +89,10 @@ class Workspace:
         """The newest finished version of a table, if there is one."""
         return next(finished_versions(self.spark, f"{self.root}/{name}"), None)
 
+    def built_from(self, version: Version, name: str) -> Version:
+        """The version of the stage ``name`` that a version of a later stage was built from."""
+        return read_version(self.spark, self.root + version.notes["after"][name])
+
     def materialize(
         self,
         name: str,
@@ -81,21 +101,27 @@ class Workspace:
         after: Sequence[Stage] = (),
         partition_by: str | None = None,
         counts: Mapping[str, Column] | None = None,
+        reads: Sequence[str] = (),
+        write: Writer | None = None,
     ) -> Stage:
         """Store ``build()`` with its schema, its row count and any further ``counts``.
 
         Nothing is built if the table was already stored with the same ``settings`` from the same ``after`` stages.
+        ``reads`` lists the input paths of ``build``, for a workspace that notices changes. They are looked at before
+        they are read, so a file that arrives in between makes the next run build again rather than go unnoticed.
         The snapshots that ``build`` takes are removed as soon as its table is stored.
         """
         inputs = {stage.name: stage.version.path.removeprefix(self.root) for stage in after}
         origin = json.loads(json.dumps({"settings": settings or {}, "after": inputs}, default=str))
+        if self._notice_changes and reads:
+            origin["inputs"] = fingerprints(self.spark, reads)
         stale = self._refresh if isinstance(self._refresh, bool) else name in self._refresh
         version = None if stale else self.current(name)
-        if version is not None and version.notes == origin:
+        if version is not None and all(version.notes.get(part) == origin[part] for part in origin):
             return self._stage(name, version, reused=True)
         counts = {"rows": F.count("*"), **(counts or {})}
         with freeing_snapshots(self.spark):
-            version = write_version(build(), f"{self.root}/{name}", partition_by, counts, origin)
+            version = write_version(build(), f"{self.root}/{name}", partition_by, counts, origin, write)
         return self._stage(name, version, reused=False)
 
     def write_file(self, name: str, file_name: str, content: bytes) -> str:

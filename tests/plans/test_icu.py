@@ -136,3 +136,15 @@ def test_decoupled_training_learns_costs_and_finds_most_deaths(run):
     assert auc_of(unseen) > 0.7 and flagged[1] > 0.5 > flagged[0]
     [(false_alarm, miss)] = grouped(run.rows, "cost_false_alarm", "cost_miss")
     assert false_alarm != 1 and miss == approx(1.5 * false_alarm + 0.1)
+
+
+@runs(icu.episode_patient_map, "sf0.01", "awkward")
+def test_the_patient_map_has_the_two_largest_variances_of_the_token_sets(run):
+    sets = {row["subject_id"]: {n for hour in row["itemidx"] for n in hour} for row in run.stated("episode_sequences")}
+    assert {row["subject_id"]: row["n_tokens"] for row in run.rows} == {who: len(own) for who, own in sets.items()}
+    tokens = sorted(run.stored("patient_map_tokens"), key=lambda row: row["token_idx"])
+    ones = np.array([np.isin(np.arange(len(tokens)), list(sets[row["subject_id"]])) for row in run.rows])
+    centred, plane = ones - [row["mean"] for row in tokens], np.array([run.table["x"], run.table["y"]])
+    variances = np.linalg.eigvalsh(centred @ centred.T)[::-1][:2] / len(ones)
+    assert np.allclose(plane.mean(axis=1), 0) and np.cov(plane, bias=True) == approx(np.diag(variances), 1e-3, 1e-9)
+    assert np.allclose(plane.T, centred @ [[row["x_weight"], row["y_weight"]] for row in tokens])

@@ -9,7 +9,7 @@ from chartloom.sources.workspace import Workspace
 def test_list_shows_every_job_with_its_options(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out
-    assert "episode_sequences(time_h, refresh, chart_anchor)" in listing
+    assert "episode_sequences(time_h, refresh, chart_anchor, notice_changes)" in listing
     assert len(listing.splitlines()) == 2 * len(cli.all_jobs())
 
 
