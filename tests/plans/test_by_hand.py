@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pytest import approx
 
-from chartloom.plans import evaluation, icu, records
+from chartloom.plans import diagnoses, evaluation, icu, records, splits
 from chartloom.sources.workspace import Workspace
 from tests.support import write_table
 
@@ -31,13 +31,13 @@ TABLES = {
         (1, 19, 190, "2200-06-01 00:00", "2200-06-02 00:00", 1, 2, "MICU", "MICU"),
     ),
     "chartevents": (
-        "subject_id itemid charttime valuenum value",
-        (1, 7, "2201-01-01 07:00", 10.0),
-        (1, 7, "2201-01-01 07:59", 20.0),
-        (1, 7, "2201-01-01 09:00", 30.0),
-        (1, 7, "2201-01-03 08:00", 99.0),
-        (2, 8, "2201-02-01 05:00", None, "Sinus Rhythm Now"),
-        (3, 7, "2201-03-01 01:00", 1.0),
+        "subject_id hadm_id itemid charttime valuenum value",
+        (1, 10, 7, "2201-01-01 07:00", 10.0),
+        (1, 10, 7, "2201-01-01 07:59", 20.0),
+        (1, 10, 7, "2201-01-01 09:00", 30.0),
+        (1, 10, 7, "2201-01-03 08:00", 99.0),
+        (2, 20, 8, "2201-02-01 05:00", None, "Sinus Rhythm Now"),
+        (3, 30, 7, "2201-03-01 01:00", 1.0),
     ),
     "labevents": (
         "subject_id hadm_id itemid charttime valuenum",
@@ -138,3 +138,58 @@ def test_multilabel_metrics(spark, hospital):
 def test_density_aware_loss(spark, hospital):
     batches = sorted(row[3:] for row in evaluation.density_aware_loss(spark, hospital).collect())
     assert batches == [(0, 2, 1, 1, approx(2.33517, abs=1e-5)), (1, 2, 0, 0, 0.0)]
+
+
+def test_class_balance_and_margins(spark, hospital):
+    balance = icu.cohort_class_balance(spark, hospital)
+    assert sorted(balance.collect()) == [("F", True, 1, 0.5, 1), ("M", False, 1, 0.5, 1)]
+    assert sorted(splits.class_margins(spark, hospital).collect()) == [
+        (0, 3, 0.75, approx(0.00759836), approx(0.01074570)),
+        (1, 1, 0.25, approx(0.01), approx(0.01414214)),
+    ]
+
+
+def test_hourly_rollup(spark, hospital):
+    assert sorted(icu.hourly_rollup(spark, hospital).collect()) == [
+        (1, 0, 7, 2, 20.0, False),
+        (1, 2, 7, 1, 30.0, False),
+        (2, 0, 6, 1, 50.0, True),
+        (2, 0, 8, 1, None, True),
+        (2, 3, 5, 1, 1.5, False),
+    ]
+
+
+def test_zscores_use_the_sample_standard_deviation(spark, hospital):
+    # The five numbers have a mean of 32, and their squared distances from it sum to 6,082.
+    expected = {value: approx((value - 32) / (6_082 / 4) ** 0.5) for value in (1, 10, 20, 30, 99)}
+    assert dict(icu.measurement_zscores(spark, hospital).select("valuenum", "zscore").collect()) == expected
+
+
+def test_the_hourly_grid_carries_values_forward_from_the_median_or_a_given_start(spark, hospital):
+    grid = icu.hourly_feature_grid(spark, hospital, time_h=3, measurements={9: 0.5, 7: None})
+    assert sorted(grid.select("icustay_id", "hour", "readings", "observed").collect()) == [
+        (100, 0, [0.5, 20.0], [0, 0]),
+        (100, 1, [0.5, 20.0], [0, 1]),
+        (100, 2, [0.5, 20.0], [0, 0]),
+        (100, 3, [0.5, 30.0], [0, 1]),
+        *((200, hour, [0.5, 20.0], [0, 0]) for hour in range(4)),
+    ]
+
+
+def test_cohort_and_dataset_statistics(spark, hospital):
+    assert sorted(diagnoses.diagnosis_cohort_stats(spark, hospital).collect()) == [
+        ("age", 1, 49, 49, 49, 0),
+        ("codes_per_visit", 1, 2, 2, 2, 0),
+        ("visits_per_patient", 1, 1, 1, 1, 0),
+    ]
+    assert sorted(records.dataset_stats(spark, hospital).collect()) == [
+        ("ALL", 9, 2, 2, 6, 2.25),
+        ("DIAGNOSES_ICD", 3, 1, 1, 2, 0.75),
+        ("PRESCRIPTIONS", 5, 2, 2, 3, 1.25),
+        ("PROCEDURES_ICD", 1, 1, 1, 1, 0.25),
+    ]
+
+
+def test_calibration_counts_a_repeated_prediction_once(spark, hospital):
+    bins = sorted(row[3:] for row in evaluation.calibration_table(spark, hospital).collect())
+    assert bins == [(1, 1, 0, 0.1, 0), (2, 1, 1, 0.2, 1), (5, 1, 0, 0.5, 0), (9, 1, 0, 0.9, 0)]
