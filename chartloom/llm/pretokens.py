@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chartloom.llm.hashing import SPREAD, KeyIndex, words_at
+from chartloom.llm.piece_model import SPACE_MARK
 from chartloom.llm.texts import (
     SPACE,
     Joined,
@@ -32,8 +33,6 @@ from chartloom.llm.texts import (
 
 # The endings that make a pre-token together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# The character that SentencePiece writes for a space.
-SPACE_MARK = "\u2581"
 MAX_TABLE_BYTES = 15
 
 _LETTER, _NUMBER, _SIGN, _BLANK = range(4)
@@ -49,7 +48,15 @@ class PreTokens(NamedTuple):
 
 
 class SplitTokenizer(Protocol):
-    """A tokenizer taken apart into its cutting and its merging."""
+    """A tokenizer taken apart into its cutting and its merging.
+
+    It ``adds_up_between_words`` if the parts of a text that is cut before a space may be counted as texts of their own.
+    """
+
+    adds_up_between_words: bool
+
+    def vocabulary(self) -> list[str]:
+        """The text of each token, by id, which is about the order of their frequency."""
 
     def cut(self, texts: pa.Array) -> PreTokens:
         """The pre-tokens of some texts."""
@@ -76,6 +83,8 @@ def _cuts_plain_bytes(settings: dict) -> bool:
 
 
 class _JsonTokenizer:
+    adds_up_between_words = False
+
     def __init__(self, definition: str):
         settings = json.loads(definition)
         added, normalizes = settings.get("added_tokens") or [], bool(settings.get("normalizer"))
@@ -87,6 +96,10 @@ class _JsonTokenizer:
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added = "|".join(map(re.escape, longest_first))
 
+    def vocabulary(self) -> list[str]:
+        """The text of each token, by id."""
+        return [self._tokenizer.decode([number]) for number in range(self._tokenizer.get_vocab_size())]
+
     def _between_added(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts between added tokens, such as the end-of-text mark, and how many of them each text has."""
         if not self._added:
@@ -102,6 +115,7 @@ class ByteLevelBpe(_JsonTokenizer):
         if not _cuts_plain_bytes(json.loads(definition)):
             raise ValueError("not a byte-level tokenizer that leaves texts as they are")
         super().__init__(definition)
+        self.adds_up_between_words = " " not in self._added
         self._kinds: dict[str, int] = {}
         # The vocabulary spells the bytes that are blank or unprintable with the characters from U+0100 on.
         unprintable = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
@@ -175,13 +189,18 @@ class RewritingTokenizer(_JsonTokenizer):
 class SentencePieces:
     """A SentencePiece model. Its pre-tokens are the words of the normalised text, each with the spaces before it."""
 
+    adds_up_between_words = False
+
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
-        vocabulary = map(self._model.id_to_piece, range(self._model.vocab_size()))
-        if any(SPACE_MARK in token.lstrip(SPACE_MARK) for token in vocabulary):
+        if any(" " in token.lstrip(" ") for token in self.vocabulary()):
             raise ValueError("the model has tokens that reach across words")
         self._lead_tokens = len(self._model.encode("a"))
 
+    def vocabulary(self) -> list[str]:
+        """The text of each token, by id."""
+        return [self._model.id_to_piece(number).replace(SPACE_MARK, " ") for number in range(self._model.vocab_size())]
+
     def n_tokens(self, piece: bytes) -> int:
         """Encode one pre-token. Leading spaces are encoded behind a word, where the model adds or drops none."""
         word = piece.decode().replace(SPACE_MARK, " ")

@@ -6,6 +6,7 @@ memory follows its longest text and not its number of rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ SPACE = ord(" ")
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _ASCII = 128
+_SPACE_AFTER_WORD = re.compile(rb"[!-~] ")
 
 
 class Joined(NamedTuple):
@@ -64,6 +66,22 @@ def bounded_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
         start = stop
 
 
+def cut_between_words(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Strings in parts of about ``size`` bytes, and where each one's parts begin. Nothing is copied.
+
+    A cut lies between a visible ASCII character and a space, so a text without those stays whole.
+    """
+    data, bounds = utf8(texts)
+    rows, cuts = [], []
+    for row in np.flatnonzero(np.diff(bounds) > size):
+        at = bounds[row]
+        while found := _SPACE_AFTER_WORD.search(data, at + size, bounds[row + 1]):
+            rows.append(row + 1)
+            cuts.append(at := found.end() - 1)
+    parts = from_utf8(Joined(data, np.insert(bounds, rows, cuts))).view(pa.string())
+    return parts, np.arange(len(bounds)) + np.searchsorted(rows, np.arange(len(bounds)), "right")
+
+
 def utf8(texts: pa.Array) -> Joined:
     """The bytes of strings or binary values, without copying them."""
     _, offsets, data = texts.buffers()

@@ -1,72 +1,79 @@
-"""Counting tokens exactly without encoding most of the text, and without a shuffle of texts.
+"""Counting tokens exactly without encoding most of the text, in one pass and without any shuffle.
 
-A few pre-tokens make up most of any corpus. Their numbers of tokens are broadcast as a compact hash table. The rest
-are encoded where they are met, and each Python worker caches those across its tasks.
+A few pre-tokens make up most of any corpus, and a tokenizer's vocabulary lists them, the most frequent first. Their
+numbers of tokens, and those of their usual other spellings, are broadcast as a compact hash table. The rest are encoded
+where they are met, and each Python worker caches those across its tasks.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chartloom.llm.distribution import Shared
 from chartloom.llm.pretokens import MAX_TABLE_BYTES, LengthTable, SplitTokenizer, split_tokenizer
-from chartloom.llm.texts import from_utf8, per_text, steps, totals, utf8, whole_text
-from chartloom.sources import filesystem
+from chartloom.llm.texts import STEP_BYTES, cut_between_words, from_utf8, per_text, steps, totals, utf8, whole_text
+from chartloom.llm.tokenizer_files import read_tokenizer_file, tokenizer_path
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_CACHED_BYTES = 64
-_MAX_HELD_COUNTS = 2**19
 
 
 def count_tokens(
     docs: DataFrame,
     tokenizer_file: str | None = None,
     text: str = "text",
-    table_size: int = 2**17,
-    cache_size: int = 2**18,
-    sample_size: int | None = None,
+    table_size: int = 2**16,
+    cache_size: int = 2**19,
 ) -> DataFrame:
     """Add ``n_tokens``: what a tokenizer makes of the whole text, with nothing put before or after.
 
     ``tokenizer_file`` is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, by default
     ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names. The string of a special
     token counts as its library would have it: as that token in the first, and as ordinary text in the second. The
-    table holds the ``table_size`` most frequent pre-tokens of all documents, or of about ``sample_size`` if that is
-    given, and a worker caches ``cache_size`` more; these three change the speed, never the counts.
+    table holds ``table_size`` pre-tokens and a worker caches ``cache_size`` more; both change only the speed.
 
-    A null or empty text has 0 tokens. Every row comes back, repeats too, with its other columns; one named
-    ``n_tokens`` is replaced. The table may be empty.
+    A null or empty text has 0 tokens. A very long one is counted whole, by a byte-level tokenizer a step of words at a
+    time. Every row comes back, repeats too, with its other columns; one named ``n_tokens`` is replaced. The table may
+    be empty.
     """
-    spark = docs.sparkSession
-    tokenizer = _read_tokenizer(spark, tokenizer_file)
-    corpus = docs.select(whole_text(text).alias("text"))
-    if sample_size is not None:
-        corpus = corpus.sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    counter = Shared(spark, _TwoTierCounter(tokenizer, _frequent_lengths(corpus, tokenizer, table_size), cache_size))
+    spark, path = docs.sparkSession, tokenizer_path(tokenizer_file, DEFAULT_TOKENIZER)
+    tokenizer = split_tokenizer(path, read_tokenizer_file(spark, path))
+    counter = Shared(spark, _TwoTierCounter(tokenizer, frequent_lengths(tokenizer, table_size), cache_size))
     return docs.withColumn("n_tokens", per_text(whole_text(text), lambda texts: counter.value.count(texts), "bigint"))
 
 
+def frequent_lengths(tokenizer: SplitTokenizer, table_size: int) -> LengthTable:
+    """The table of the vocabulary's first entries, each as it stands, at the start of a line and with a capital."""
+    words = tokenizer.vocabulary()[:table_size]
+    forms = pa.array([form for word in words for form in (word, word.lstrip(" "), word.title())], pa.string())
+    pieces = from_utf8(tokenizer.cut(forms).pieces).unique()
+    listed = pieces.filter(pc.less_equal(pc.binary_length(pieces), MAX_TABLE_BYTES))[:table_size]
+    return LengthTable(utf8(listed), np.array([tokenizer.n_tokens(piece) for piece in listed.to_pylist()]))
+
+
 class _TwoTierCounter:
     def __init__(self, tokenizer: SplitTokenizer, table: LengthTable, cache_size: int):
         self._tokenizer, self._table, self._cache_size = tokenizer, table, cache_size
         self._cache: dict[bytes, int] = {}
 
     def count(self, texts: pa.Array) -> pa.Array:
+        if not self._tokenizer.adds_up_between_words:
+            return pa.array(self._count(texts))
+        parts, bounds = cut_between_words(texts, STEP_BYTES)
+        return pa.array(totals(np.concatenate([self._count(parts[rows]) for rows in steps(parts)]), bounds))
+
+    def _count(self, texts: pa.Array) -> np.ndarray:
         pieces, bounds, n_added = self._tokenizer.cut(texts)
         n_tokens = self._table.look_up(pieces)
         missed, cached = np.flatnonzero(n_tokens == 0), self._cache.get
-        rare = from_utf8(pieces).take(missed).to_numpy(zero_copy_only=False)
-        n_tokens[missed] = [cached(piece) or self._encode(piece) for piece in rare]
-        return pa.array(totals(n_tokens, bounds) + n_added)
+        rare = from_utf8(pieces).take(missed).dictionary_encode()
+        lengths = [cached(piece) or self._encode(piece) for piece in rare.dictionary.to_numpy(zero_copy_only=False)]
+        n_tokens[missed] = np.array(lengths, np.int64)[rare.indices.to_numpy()]
+        return totals(n_tokens, bounds) + n_added
 
     def _encode(self, piece: bytes) -> int:
         n_tokens = self._tokenizer.n_tokens(piece)
@@ -75,45 +82,3 @@ class _TwoTierCounter:
         if len(piece) <= _MAX_CACHED_BYTES:
             self._cache[piece] = n_tokens
         return n_tokens
-
-
-def _read_tokenizer(spark: SparkSession, path: str | None) -> SplitTokenizer:
-    """A path with a scheme is read through Hadoop, and any other from the machine that submits the job."""
-    if path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("name a tokenizer file, or set TOKENIZER_DIR to the folder of the default one")
-        path = f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
-    return split_tokenizer(path, filesystem.read_bytes(spark, path) if "://" in path else Path(path).read_bytes())
-
-
-def _frequent_lengths(corpus: DataFrame, tokenizer: SplitTokenizer, table_size: int) -> LengthTable:
-    """The table of the most frequent pre-tokens. A task hands on its tally whenever it is full, and Spark adds them."""
-    shared = Shared(corpus.sparkSession, tokenizer)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            for rows in steps(batch["text"], 2**21):
-                pieces = from_utf8(shared.value.cut(batch["text"][rows]).pieces)
-                found = pa.table(pieces.value_counts().flatten(), ["piece", "n"])
-                held.append(found.filter(pc.less_equal(pc.binary_length(found["piece"]), MAX_TABLE_BYTES)))
-                n_held += len(held[-1])
-                if n_held >= _MAX_HELD_COUNTS:
-                    yield from _added_up(held)
-                    held, n_held = [], 0
-        if held:
-            yield from _added_up(held)
-
-    @F.arrow_udf("int")
-    def n_tokens(pieces: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.n_tokens, pieces.to_pylist()), pa.int32())
-
-    uses = corpus.mapInArrow(tally, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
-    frequent = uses.where("n > 1").orderBy(F.desc("n"), "piece").limit(table_size)
-    entries = frequent.select("piece", n_tokens("piece").alias("n_tokens")).toArrow()
-    return LengthTable(utf8(entries["piece"].combine_chunks()), entries["n_tokens"].to_numpy())
-
-
-def _added_up(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(tallies).group_by("piece", use_threads=False).aggregate([("n", "sum")])
-    return pa.table({"piece": sums["piece"], "n": sums["n_sum"]}).to_batches()

@@ -12,10 +12,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartloom.llm import token_counts
 from chartloom.llm.pretokens import ByteLevelBpe, LengthTable, SplitTokenizer, split_tokenizer
-from chartloom.llm.texts import from_utf8, totals, utf8
-from chartloom.llm.token_counts import count_tokens
+from chartloom.llm.texts import cut_between_words, from_utf8, totals, utf8
+from chartloom.llm.token_counts import count_tokens, frequent_lengths
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -58,7 +57,7 @@ def test_the_table_knows_exactly_its_own_pre_tokens():
     assert table.look_up(utf8(pa.array(others + listed))).tolist() == [0, 0, 0, 0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"table_size": 3, "cache_size": 5, "sample_size": 2}])
+@pytest.mark.parametrize("sizes", [{}, {"table_size": 3, "cache_size": 5}])
 def test_odd_rows_count_alike_with_any_table_and_cache(spark, tokenizer, sizes):
     texts = [(1, None), (2, ""), (3, "a<|endoftext|> b"), (3, "a<|endoftext|> b"), (None, "x" * 9_999)]
     rows = rows_of(count_tokens(with_clashes(documents(spark, [*texts, (4, prose(0, 100_000))])), **sizes))
@@ -67,17 +66,28 @@ def test_odd_rows_count_alike_with_any_table_and_cache(spark, tokenizer, sizes):
     assert_clashes_survive(rows, "n_tokens")
 
 
-def test_the_table_holds_the_most_frequent_pre_tokens_of_all_documents(spark, monkeypatch):
-    listed = []
+def test_the_table_holds_frequent_words_in_their_usual_spellings(tokenizer, parts):
+    frequent, rare = [" the", "the", " The", " hospital", "hospital", " patients", "patients", ","], [" komiresu"]
+    found = frequent_lengths(parts, 2**15).look_up(utf8(pa.array(frequent + rare))).tolist()
+    assert found == [*(len(tokenizer.encode(word, add_special_tokens=False)) for word in frequent), 0] and 2 in found
 
-    def recording(pieces, n_tokens) -> LengthTable:
-        listed.extend(from_utf8(pieces).to_pylist())
-        return LengthTable(pieces, n_tokens)
 
-    monkeypatch.setattr(token_counts, "LengthTable", recording)
-    # The numbers under 50 occur three times and the others twice, never twice in one partition.
-    count_tokens(spark.range(0, 20_050, 1, 4).selectExpr("string(id % 10000) AS text"), table_size=50)
-    assert sorted(map(int, listed)) == list(range(50))
+@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=4), st.integers(1, 9))
+def test_a_long_text_may_be_counted_in_parts(tokenizer, texts, size):
+    cut, bounds = cut_between_words(pa.array(texts), size)
+    each = np.array([len(tokenizer.encode(part, add_special_tokens=False)) for part in cut.to_pylist()])
+    assert totals(each, bounds).tolist() == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
+def test_the_whole_call_is_one_job_of_one_stage(spark):
+    context, docs = spark.sparkContext, spark.range(0, 2_000, 1, 4).selectExpr("repeat(concat(id, ' '), 9) AS text")
+    context.setLocalProperty("spark.jobGroup.id", "token counts")
+    try:
+        assert len(count_tokens(docs).collect()) == 2_000
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    [job] = context.statusTracker().getJobIdsForGroup("token counts")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
 
 
 def test_counting_needs_no_shuffle_and_no_rows(spark, capsys):
