@@ -1,8 +1,8 @@
 """Extracting the article from web pages, by a consensus of each host's pages on where articles lie.
 
 A single page can mislead: its comments or a notice may be longer than its article. So each page first votes for
-the path of its best-scoring container, Spark counts the votes per host, and all pages are read again with their
-host's winning paths.
+the path of its best-scoring container, and Spark counts the votes by host and path. The winners are joined with the
+paths that each page has, and all pages are read again at the one with the most votes.
 """
 
 from __future__ import annotations
@@ -10,39 +10,27 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import collect_in_order
 from chartloom.llm.distribution import disclose, enclose
-from chartloom.llm.markup import Page
+from chartloom.llm.markup import Page, path_id
 from chartloom.llm.texts import per_text, whole_text
 from chartloom.llm.url_filter import url_host
-from chartloom.sources.scratch import snapshot
+from chartloom.sources.scratch import passing_snapshots, snapshot
 
-_BALLOT = pa.struct({"path": pa.string(), "content": pa.int64()})
+MIN_VOTES = 2
 
+_BALLOT = pa.struct({"path": pa.string(), "path_id": pa.int64(), "content": pa.int64(), "paths": pa.list_(pa.int64())})
 
-def vote_on_paths(
-    pages: DataFrame, url: str = "url", html: str = "html", max_paths: int = 8, min_share: float = 0.1
-) -> DataFrame:
-    """Per ``host``, its winning ``paths`` with the most votes first, and ties in alphabetical order.
-
-    Equal texts vote once, so neither a standing notice nor copies of a page can carry the vote. A winner needs two
-    votes and ``min_share`` of the leader's; a host with several layouts has up to ``max_paths`` of them.
-    """
 
-    def vote(markups: pa.Array) -> pa.Array:
-        return pa.array([_ballot(Page(markup)) for markup in markups.to_pylist()], _BALLOT)
+def vote_on_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Each ``host``'s winning paths, one to a row: ``path``, ``path_id`` and ``votes``.
 
-    ballot = per_text(whole_text(html), vote, "struct<path: string, content: bigint>")
-    ballots = pages.where(url_host(url) != "").select(url_host(url).alias("host"), ballot.alias("ballot"))
-    votes = ballots.groupBy("host", "ballot.path").agg(F.count_distinct("ballot.content").alias("votes"))
-    standing = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    leaders = votes.where("votes > 1").withColumn("place", F.row_number().over(standing))
-    leaders = leaders.where(F.col("place") <= max_paths).withColumn("most", F.first("votes").over(standing))
-    winners = leaders.where(F.col("votes") >= min_share * F.col("most"))
-    return winners.groupBy("host").agg(collect_in_order("path", "place").alias("paths"))
+    Equal texts vote once, so neither a standing notice nor copies of a page can carry the vote. Every path with two
+    votes wins, so a host may have any number of layouts.
+    """
+    return _winners(_ballots(pages, url, html))
 
 
 def extract_main_text(
@@ -51,32 +39,62 @@ def extract_main_text(
     """Add ``text``: the page's article without menus, sidebars, notices, adverts, forms, comments and markup.
 
     Character references are decoded, and all white space and block ends become single spaces. The text comes from
-    the first of the host's winning paths that the page has. A page with none of them, or without a host in its URL,
-    falls back on its own best container. ``host_paths`` reuses an earlier ``vote_on_paths``.
+    the host's winning path with the most votes that the page has; a tie goes to the page's own choice, and then to the
+    path that sorts first. A page with none of them, or without a host in its URL, falls back on its own best container.
+    ``host_paths`` reuses an earlier ``vote_on_paths``.
 
     Null or empty HTML, and a page of furniture only, give an empty text. Pages of any length are read whole. Every
     page comes back, repeats too, with its other columns; one named ``text`` is replaced. The table may be empty.
     """
-    if host_paths is None:
+    with passing_snapshots(pages.sparkSession) as store:
         # Stored, the winners are broadcast if they are small enough. If not, adaptive execution splits hot hosts.
-        host_paths = snapshot(vote_on_paths(pages, url, html))
+        ballots = store(_ballots(pages, url, html))
+        overruled = snapshot(_overruled(ballots, store(_winners(ballots)) if host_paths is None else host_paths))
 
     @F.arrow_udf("string")
     def article(markups: pa.Array, winners: pa.Array) -> pa.Array:
-        texts = (_article(Page(markup.as_py()), paths.as_py() or []) for markup, paths in zip(markups, winners))
+        texts = (_article(Page(markup.as_py()), winner.as_py()) for markup, winner in zip(markups, winners))
         return pa.array(texts, pa.string())
 
-    guided = enclose(pages, url_host(url).alias("host")).join(host_paths, "host", "left")
-    return disclose(guided, text=article(whole_text(F.col("row")[html]), "paths"))
+    guided = enclose(pages, _page_digest(url, html)).join(overruled, "page", "left")
+    return disclose(guided, text=article(whole_text(F.col("row")[html]), "winner"))
+
+
+def _page_digest(url: str, html: str) -> Column:
+    return F.xxhash64(url_host(url), html).alias("page")
+
+
+def _ballots(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """For each page with a host: the path that it votes for, the ``content`` there, and all the ``paths`` it has."""
+
+    def vote(markups: pa.Array) -> pa.Array:
+        return pa.array([_ballot(Page(markup)) for markup in markups.to_pylist()], _BALLOT)
+
+    kind = "struct<path: string, path_id: bigint, content: bigint, paths: array<bigint>>"
+    ballot = per_text(whole_text(html), vote, kind).alias("ballot")
+    hosted = pages.where(url_host(url) != "").select(url_host(url).alias("host"), _page_digest(url, html), ballot)
+    return hosted.select("host", "page", "ballot.*")
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    votes = ballots.groupBy("host", "path", "path_id").agg(F.count_distinct("content").alias("votes"))
+    return votes.where(F.col("votes") >= MIN_VOTES)
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winner`` for each ``page`` whose host has decided against its own choice."""
+    options = ballots.select("host", "page", F.col("path_id").alias("own"), F.explode("paths").alias("path_id"))
+    differs = (F.col("path_id") != F.col("own")).alias("differs")
+    best = F.min(F.struct(-F.col("votes"), differs, "path", "path_id")).alias("best")
+    decided = options.join(winners, ["host", "path_id"]).groupBy("page").agg(best)
+    return decided.where("best.differs").select("page", F.col("best.path_id").alias("winner"))
 
 
-def _ballot(page: Page) -> tuple[str | None, int | None]:
+def _ballot(page: Page) -> tuple | None:
     path = page.best_path()
-    return path, None if path is None else zlib.crc32(page.text_at(path).encode())
+    return None if path is None else (path, path_id(path), zlib.crc32(page.text_at(path).encode()), page.path_ids())
 
 
-def _article(page: Page, winners: list[str]) -> str:
-    for path in winners:
-        if (text := page.text_at(path)) is not None:
-            return text
-    return page.text_at(page.best_path() or "")
+def _article(page: Page, winner: int | None) -> str:
+    text = None if winner is None else page.text_at(winner)
+    return page.text_at(page.best_path() or "") if text is None else text

@@ -9,8 +9,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 # Elements that may hold an article.
 CONTAINERS = frozenset("article center div form main section td".split())
 # Elements that begin and end a block of text.
@@ -41,11 +44,26 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
     commentlist comments consent cookie cookies disqus foot footer gdpr masthead modal navbar newsletter notice pager
-    pagination popup promo related replies reply respond share sharing signup social sponsor sponsored subscribe
+    pagination popup promo related replies reply respond share sharing signup social sponsor sponsored subscribe tags
     toolbar topbar widget""".split()
 )
 # Words that suggest a menu or a sidebar, but are also used for a whole layout that has one.
 LAYOUT_WORDS = frozenset("menu nav navigation side sidebar".split())
+# Those of both kinds that are also everyday words, as in "side-effects" or "market-share".
+EVERYDAY_WORDS = frozenset(
+    "advertising consent foot menu modal navigation notice related share sharing side social".split()
+)
+# Words that only say what kind of thing an element is or where it lies, and so tell of no topic.
+SHAPE_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons col column container content entry icons item items
+    left link links list main media news page panel post posts right section site stories this tools top wrap
+    wrapper""".split()
+)
+# Words of the names of an article's opening parts, and of the lines that say who wrote it, when and on which site.
+OPENING_WORDS = frozenset(
+    "abstract deck headline intro introduction lead lede standfirst subtitle summary title".split()
+)
+CREDIT_WORDS = frozenset("author blog brand byline date dateline logo meta posted site".split())
 # First words of class names that describe an element's surroundings or topic rather than the element.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 # Last words of class names that tell of a setting, as in "comments-open".
@@ -68,8 +86,10 @@ _DIGITS = re.compile(r"\d+")
 # Eight digits are already beyond the last character, and Python refuses to read thousands of them.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’)]*\Z""")
 
-_PLAIN, _ARTICLE, _MAIN, _HEADER, _LAYOUT, _SUSPECT, _FURNITURE = range(7)
+# A doubtful element's name may tell of furniture or of a topic. A suspect's name tells of furniture alone.
+_PLAIN, _ARTICLE, _MAIN, _DOUBTFUL, _HEADER, _LAYOUT, _SUSPECT, _FURNITURE = range(8)
 _KIND_OF_TAG = {"article": _ARTICLE, "main": _MAIN, "header": _HEADER, "form": _LAYOUT}
 _KIND_OF_TAG |= dict.fromkeys(FURNITURE_TAGS, _FURNITURE)
 
@@ -81,6 +101,21 @@ _ARTICLE_BONUS = 3
 _MENU_SHARE = 0.8
 # A form or a layout without a title frames the article if it has this many times the text that lies in the open.
 _FRAME_RATIO = 4
+# A doubtful element is furniture once this share of its text is in links.
+_LINKED_SHARE = 0.5
+# This many characters are prose, whatever else is said of them.
+_PROSE_CHARS = 120
+# An article beside a better one is a teaser if it has less than this share of that one's score.
+_TEASER_SHARE = 0.5
+
+
+class _Name(NamedTuple):
+    """An element's step in a path, its kind, the words of its names, and those of an id that may repeat a title."""
+
+    step: str
+    kind: int
+    words: frozenset[str] = frozenset()
+    anchor: Sequence[str] = ()
 
 
 class _Element:
@@ -88,21 +123,35 @@ class _Element:
 
     ``own`` counts its characters outside links and inner containers, and ``nested`` is the weight of those containers.
     It is ``in_the_open`` if nothing around it may be furniture, and ``holds_parts`` if it has an article or furniture.
+    It is ``in_story`` within an article element, ``in_article`` also within the page's main one, and ``in_header``
+    within the header of either.
     """
 
     chars = link_chars = n_links = own = nested = score = path = end = 0
-    titled = dropped = holds_parts = in_paragraph = in_article = False
-    in_the_open = True
+    titled = dropped = holds_parts = holds_controls = in_paragraph = in_article = in_story = in_header = False
+    in_the_open = keeps_text = True
     title: _Element | None = None
     heading: _Element | None = None
 
-    def __init__(self, tag: str, step: str, kind: int, parent: _Element | None, start: int):
-        self.tag, self.step, self.kind, self.parent, self.start = tag, step, kind, parent, start
-        self.holds_main = kind == _MAIN
+    def __init__(self, tag: str, name: _Name, parent: _Element | None, start: int):
+        self.tag, self.parent, self.start = tag, parent, start
+        self.step, self.kind, self.words, self.anchor = name
+        self.holds_main = self.kind == _MAIN
         if parent:
             self.in_paragraph = tag == "p" or (parent.in_paragraph and tag not in FURNITURE_TAGS)
-            self.in_article = parent.in_article or kind in (_ARTICLE, _MAIN)
-            self.in_the_open = parent.in_the_open and kind in (_PLAIN, _ARTICLE, _MAIN)
+            self.in_story = parent.in_story or self.kind == _ARTICLE
+            self.in_article = parent.in_article or self.kind in (_ARTICLE, _MAIN)
+            self.in_the_open = parent.in_the_open and self.kind <= _DOUBTFUL
+            if parent.in_header:
+                self.in_header = True
+                self.keeps_text = parent.keeps_text or tag == "p" or tag in HEADINGS or self.is_opening
+            elif self.kind == _HEADER and parent.in_article:
+                self.in_header, self.keeps_text = True, False
+
+    @property
+    def is_opening(self) -> bool:
+        """Whether its name calls it an article's title or lead."""
+        return not OPENING_WORDS.isdisjoint(self.words) and CREDIT_WORDS.isdisjoint(self.words)
 
 
 class _Outline(NamedTuple):
@@ -122,46 +171,66 @@ class _Outline(NamedTuple):
         return cls(sum(element.own for element in elements), open_chars, bool(article_tags), "h1" in article_tags)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's step in a path, with numbers generalised and class names sorted, and its kind."""
+def _describe(tag: str, attributes: str) -> _Name:
+    """What an element's start tag says of it. In its step, numbers are generalised and class names sorted."""
     kind = _KIND_OF_TAG.get(tag, _PLAIN)
     if not attributes or not _TELLING.search(attributes):
-        return tag, kind
+        return _Name(tag, kind)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # A heading's id repeats its wording, which may well be "side-effects" or "related-work".
     ids = [] if tag in HEADINGS else values.get("id", "").split()
     names = {f".{name}" for name in values.get("class", "").split()} | {f"#{name}" for name in ids}
-    worded = {name: [word.lower() for word in _WORD.findall(name)] for name in names}
-    worded = {name: words for name, words in worded.items() if _names_the_element(words)}
-    words, role = {word for words in worded.values() for word in words}, values.get("role", "").lower()
+    worded = {name: words for name in names if _names_the_element(words := _words(name))}
+    words, role = frozenset(word for words in worded.values() for word in words), values.get("role", "").lower()
+    suggested = {name: found for name, words in worded.items() if (found := _kind_of_name(words))}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    anchor, worst = (), max(suggested.values(), default=_PLAIN)
     if hidden or kind == _FURNITURE or role in FURNITURE_ROLES:
         kind = _FURNITURE
     elif kind == _MAIN or role == "main":
         kind = _MAIN
-    elif not FURNITURE_WORDS.isdisjoint(words):
-        kind = _SUSPECT
-    elif not LAYOUT_WORDS.isdisjoint(words):
-        kind = _LAYOUT
+    elif worst > _DOUBTFUL or (worst and kind == _PLAIN):
+        kind, anchor = worst, worded[max(suggested)] if max(suggested).startswith("#") else ()
     elif "header" in words and tag in CONTAINERS:
         kind = _HEADER
     elif role == "article" or values.get("itemprop") == "articleBody":
         kind = _ARTICLE
-    return tag + "".join(sorted({_DIGITS.sub("0", name) for name in worded})), kind
+    return _Name(tag + "".join(sorted({_DIGITS.sub("0", name) for name in worded})), kind, words, anchor)
+
+
+def _words(text: str) -> list[str]:
+    return [word.lower() for word in _WORD.findall(text)]
+
+
+def _kind_of_name(words: Sequence[str]) -> int:
+    telling = FURNITURE_WORDS.intersection(words) | LAYOUT_WORDS.intersection(words)
+    if not telling:
+        return _PLAIN
+    if telling <= EVERYDAY_WORDS and set(words) - telling - SHAPE_WORDS:
+        return _DOUBTFUL
+    return _LAYOUT if telling <= LAYOUT_WORDS else _SUSPECT
 
 
 def _names_the_element(words: Sequence[str]) -> bool:
     return DESCRIBING_WORDS.isdisjoint(words[:1]) and SETTING_WORDS.isdisjoint(words[-1:])
 
 
+def path_id(path: str) -> int:
+    """The signed 64-bit number by which a path is known."""
+    return reduce(_extended, path.split(PATH_SEPARATOR) if path else (), 0)
+
+
+def _extended(path: int, step: str) -> int:
+    return xxh64_intdigest(step.encode(), path % 2**64) - 2**63
+
+
 class Page:
     """A parsed page. Its containers lie on paths such as ``div#page > div.post.post-0``; the page's own is empty."""
 
     def __init__(self, markup: str):
         self._pieces: list[str] = []
-        self._root = _Element("", "", _PLAIN, None, 0)
+        self._root = _Element("", _Name("", _PLAIN), None, 0)
         self._inner_first: list[_Element] = []
-        self._paths: dict[tuple[int, str], int] = {}
         self._containers = [self._root]
         self._parse(_LONG_REFERENCE.sub(r"&#\1", markup))
         self._score()
@@ -178,15 +247,32 @@ class Page:
             element = element.parent
         return PATH_SEPARATOR.join(reversed(steps))
 
-    def text_at(self, path: str) -> str | None:
-        """The text of the containers on a path, in page order; none if the page has no such container."""
-        number = 0
-        for step in path.split(PATH_SEPARATOR) if path else ():
-            number = self._paths.get((number, step), -1)
-        found = [container for container in self._containers if container.path == number]
+    def path_ids(self) -> list[int]:
+        """The ``path_id`` of every path that the page has a container on."""
+        return sorted({container.path for container in self._containers})
+
+    def text_at(self, path: str | int) -> str | None:
+        """The article on a path or a ``path_id``; none if the page has no container there.
+
+        It is the text of those containers in page order, without teasers, after any title and lead that precede them.
+        """
+        number = path_id(path) if isinstance(path, str) else path
+        found = sorted((each for each in self._containers if each.path == number), key=lambda each: each.start)
         if not found:
             return None
-        return self._text_of(sorted(found, key=lambda container: container.start))
+        if found[0].kind == _ARTICLE:
+            return self._text_of(_without_teasers(found))
+        return self._text_of([*self._opening(found[0]), *found])
+
+    def _opening(self, body: _Element) -> list[_Element]:
+        """The titles and leads before a container, beside it or beside one around it, up to the page's own level."""
+        around, outer = set(), body
+        while outer.parent and outer.kind not in (_ARTICLE, _MAIN) and not body.title:
+            if outer is body or outer.parent.parent:
+                around.add(outer.parent)
+            outer = outer.parent
+        earlier = (each for each in self._inner_first if each.end <= body.start and each.parent in around)
+        return [each for each in earlier if each.is_opening or (each.tag == "h1" and each.parent.parent)]
 
     def _text_of(self, elements: Sequence[_Element]) -> str:
         blocks = ("".join(map(html.unescape, self._pieces[element.start : element.end])) for element in elements)
@@ -205,7 +291,7 @@ class Page:
 
         parts = _MARKUP.split(markup) + [None] * 4
         for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text:
+            if text and top.keeps_text:
                 pieces.append(text)
                 top.own += len(text.strip())
             if not tag:
@@ -219,10 +305,10 @@ class Page:
                 if tag in ("br", "hr", "p"):
                     pieces.append(" ")
             else:
-                step, kind = _describe(tag, attributes)
-                if tag == "span" and n_open["pre"] and kind != _FURNITURE:
+                name = _describe(tag, attributes)
+                if tag == "span" and n_open["pre"] and name.kind != _FURNITURE:
                     # In a listing, "comment" names a colour of the code.
-                    kind = _PLAIN
+                    name = name._replace(kind=_PLAIN)
                 if tag in BLOCKS:
                     while top.in_paragraph or top.tag in ENDS.get(tag, ()):
                         top = close()
@@ -230,8 +316,8 @@ class Page:
                 elif tag == "a" == top.tag:
                     top = close()
                 # Other inline elements matter only if they are left out, or if their end tag could end one that is.
-                if tag in BLOCKS or kind != _PLAIN or n_open[tag] or (tag == "a" and "href" in attributes.lower()):
-                    top = _Element(tag, step, kind, top, len(pieces))
+                if tag in BLOCKS or name.kind != _PLAIN or n_open[tag] or (tag == "a" and "href" in attributes.lower()):
+                    top = _Element(tag, name, top, len(pieces))
                     n_open[tag] += 1
         while top:
             top = close()
@@ -246,14 +332,17 @@ class Page:
                 element.title, element.titled = element, True
             elif element.tag in HEADINGS:
                 element.heading = element
-            parent, element.dropped = element.parent, _is_furniture(element, outline)
+            if element.anchor and self._is_titled_as_its_id(element):
+                element.kind = _PLAIN
+            parent, element.dropped = element.parent, _is_furniture(element, outline) or self._is_credit(element)
+            parent.holds_controls |= element.holds_controls or element.tag in ("button", "form", "iframe", "select")
             is_part = element.kind in (_ARTICLE, _LAYOUT) or element.tag in ("aside", "footer", "nav")
             parent.holds_parts |= is_part or element.holds_parts
             if element.dropped:
                 continue
             parent.chars += element.chars
             parent.link_chars += element.link_chars
-            parent.n_links += element.n_links
+            parent.n_links += 0 if _lists_references(element) else element.n_links
             parent.title, parent.heading = parent.title or element.title, parent.heading or element.heading
             parent.holds_main |= element.holds_main
             if element.tag in CONTAINERS:
@@ -267,24 +356,44 @@ class Page:
                 parent.titled |= element.titled
         self._root.score = self._root.own + self._root.nested * _INHERITED_SHARE
 
+    def _is_titled_as_its_id(self, element: _Element) -> bool:
+        """Whether the id is that of a passage to link to: it repeats the heading that the element lies in or has."""
+        if element.parent.tag in HEADINGS:
+            return True
+        heading = element.heading if element.kind == _DOUBTFUL else None
+        return bool(heading) and heading.chars < _PROSE_CHARS and _words(self._text_of([heading])) == element.anchor
+
+    def _is_credit(self, element: _Element) -> bool:
+        """Whether it is a paragraph of an article's header that is no lead, but a byline, a date or the like."""
+        if not element.in_header or element.tag != "p" or element.is_opening or element.parent.keeps_text:
+            return False
+        is_prose = element.chars >= _PROSE_CHARS or _SENTENCE_END.search(self._text_of([element]))
+        return not (is_prose and CREDIT_WORDS.isdisjoint(element.words | element.parent.words))
+
     def _place(self) -> None:
-        """From the outside in, number the paths and blank the furniture. An article's header keeps its title."""
+        """From the outside in, number the paths and blank the furniture."""
         for element in reversed(self._inner_first[:-1]):
-            parent = element.parent
-            if parent.dropped:
+            if element.parent.dropped:
                 element.dropped = True
             elif element.dropped:
-                heads_article = element.kind == _HEADER and parent.kind in (_ARTICLE, _MAIN)
-                title = (element.title or element.heading) if heads_article else None
-                for at in range(element.start, element.end):
-                    if not (title and title.start <= at < title.end):
-                        self._pieces[at] = ""
+                self._pieces[element.start : element.end] = [""] * (element.end - element.start)
             else:
-                element.path = self._paths.setdefault((parent.path, element.step), len(self._paths) + 1)
+                element.path = _extended(element.parent.path, element.step)
                 if element.tag in CONTAINERS:
                     self._containers.append(element)
 
 
+def _without_teasers(articles: Sequence[_Element]) -> list[_Element]:
+    best = max(articles, key=lambda article: (article.title is not None, article.score))
+    rivals = (article for article in articles if article.title or not best.title)
+    return [article for article in rivals if article.score >= _TEASER_SHARE * best.score]
+
+
+def _lists_references(element: _Element) -> bool:
+    """Whether it is a list that belongs to an article's text, even if it holds nothing but links."""
+    return element.tag in ("ol", "ul") and (element.in_story or (element.in_article and element.parent.own > 0))
+
+
 def _frames_the_article(element: _Element, page: _Outline) -> bool:
     """Whether a form, or an element with a name like "sidebar-right", is no furniture but wraps the article."""
     if element.holds_main or (element.title and 3 * element.chars > page.chars and not page.has_titled_article):
@@ -296,6 +405,10 @@ def _frames_the_article(element: _Element, page: _Outline) -> bool:
 def _is_furniture(element: _Element, page: _Outline) -> bool:
     if element.kind in (_LAYOUT, _SUSPECT):
         return not _frames_the_article(element, page)
+    if element.kind == _DOUBTFUL:
+        asks_to_act = element.holds_controls and element.chars < _PROSE_CHARS
+        return asks_to_act or element.link_chars > _LINKED_SHARE * element.chars
     if element.kind == _PLAIN and element.n_links > 1 and (element.tag in CONTAINERS or element.tag in ("ol", "ul")):
-        return element.link_chars >= _MENU_SHARE * element.chars and not element.title
-    return element.kind in (_HEADER, _FURNITURE)
+        is_menu = element.link_chars >= _MENU_SHARE * element.chars
+        return is_menu and not element.title and not _lists_references(element)
+    return element.kind == _FURNITURE or (element.kind == _HEADER and not element.in_header)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from chartloom.llm.jobs import page_articles
 from chartloom.llm.main_text import extract_main_text, vote_on_paths
 from chartloom.llm.markup import Page
 from chartloom.sources.tables import small_table
@@ -51,6 +52,47 @@ def test_a_page_on_its_own(markup, text):
     assert own_text(markup) == text
 
 
+LINKS = "<ul><li><a href=a>one</a><li><a href=b>two</a></ul>"
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ('<section id="side-effects"><h2>Side effects</h2><p>Rare.</p></section>', "Side effects Rare."),
+        (f'<section id="related-work"><h2>Related work</h2>{LINKS * 9}</section>', "Related work" + " one two" * 9),
+        ('<div class="informed-consent"><p>All agreed.</p></div>', "All agreed."),
+        ('<h2><span id="Social_impact">Social impact</span></h2>', "Social impact"),
+        ('<h2><span id="Advertising">Advertising</span></h2>', "Advertising"),
+        ('<table><tr><td>Acme<td class="market-share">12%</table>', "Acme 12%"),
+        (LINKS, "one two"),
+        (f"<section><h2>References</h2><div>{LINKS * 9}</div></section>", "References" + " one two" * 9),
+        ('<div class="related-reading"><a href=a>another story</a></div>', ""),
+        ('<div class="share-everywhere">Tell a friend <button>now</button></div>', ""),
+        ('<div class="social-media-bar">Follow us</div><div class="dfp-ad-unit">Buy</div>', ""),
+        ('<section id="reader-comments"><h2>Reader comments</h2><p>First!</p></section>', ""),
+        ('<ul class="post-tags"><li><a href=a>one</a></ul><div class="side-box">Weather</div>', ""),
+    ],
+)
+def test_a_name_alone_drops_no_part_of_an_article_unless_it_can_only_mean_furniture(inner, text):
+    found = own_text(f"<article><h1>T</h1><p>Body.</p>{inner}<p>End.</p></article>")
+    assert found == " ".join(f"T Body. {text} End.".split())
+
+
+@pytest.mark.parametrize(
+    "frame, before",
+    [
+        ("<article><header><h1>T</h1><p>The lead.</p><p>by nobody</p>May 5</header><p>{}</p></article>", "T The lead."),
+        ('<article><header><div class="lead">Lead</div><p class="byline">By Al.</p></header>{}</article>', "Lead"),
+        ('<div class="title">T</div><div class="intro">Lead.</div><div class="body"><p>{}</p></div>', "T Lead."),
+        ('<div class="site-title">no</div><div><h1>T</h1><div><div class="body"><p>{}</p></div></div></div>', "T"),
+        ("<main><article><h1>T</h1><p>{}</p></article><article><h2>Next</h2><p>A teaser.</p></article></main>", "T"),
+        ("<article><h2>Next</h2><p>A teaser.</p></article><article><h2>T</h2><p>{}</p></article>", "T"),
+    ],
+)
+def test_an_article_has_its_title_and_lead_but_no_byline_or_teaser(frame, before):
+    assert own_text(frame.format(prose(1, 80))) == f"{before} {prose(1, 80)}"
+
+
 @pytest.mark.parametrize("frame, tag", [('<div class="post">{}</div>', "div"), ("<table><tr>{}</tr></table>", "td")])
 def test_short_paragraphs_stay_beside_a_long_one_in_unnamed_containers(frame, tag):
     paragraphs = ["First.", prose(1, 200), prose(2, 15)]
@@ -85,12 +127,31 @@ def test_the_hosts_vote_corrects_pages_that_mislead_on_their_own(crowded):
     pages = with_clashes(small_table(crowded, rows, PAGES))
 
     assert own_text(layout(articles[20], notice)) == notice
-    assert vote_on_paths(pages).collect() == [("news.example", ["div.a0", "main"])]
+    winners = vote_on_paths(pages).drop("path_id").collect()
+    assert sorted(winners) == [("news.example", "div.a0", 6), ("news.example", "main", 2)]
     extracted = rows_of(extract_main_text(pages.withColumn("text", pages["url"])))
     others = {50: prose(50, 9), 51: prose(51, 9), 60: long_article, 61: notice, 62: "", 63: "", None: "x"}
     assert len(extracted) == len(rows) and {row["page_id"]: row["text"] for row in extracted} == articles | others
     assert_clashes_survive(extracted)
 
 
+def test_a_site_with_twelve_layouts_gives_its_planted_articles(spark, tmp_path):
+    def page(layout_name: str, number: int, n_remarks: int) -> tuple:
+        opening = f'<div class="title">Story {number}</div><div class="intro">{prose(-number, 6)}.</div>'
+        body = f'<p>{prose(number, 70)}</p><div class="ad">Buy</div><section id="side-effects"><p>Rare.</p></section>'
+        story = f'{opening}<div class="text">{body}</div><div class="talk">{prose(number + 1, n_remarks)}</div>'
+        markup = f'<nav>Home</nav><div class="{layout_name}">{story}</div><div class="sidebar">{prose(0, 300)}</div>'
+        planted[number] = f"Story {number} {prose(-number, 6)}. {prose(number, 70)} Rare."
+        return number, f"https://site.example/{number}", markup
+
+    planted, rows = {}, []
+    for name, n_pages in zip("abcdefghijkl", [60, *[2] * 11]):
+        for n_remarks in [*[5] * n_pages, 400]:
+            rows.append(page(name, len(rows) + 1, n_remarks))
+    assert own_text(rows[-1][2]) != planted[len(rows)]
+    small_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert dict(page_articles(spark, str(tmp_path)).select("page_id", "text").collect()) == planted
+
+
 def test_no_pages_give_no_articles(spark):
     assert extract_main_text(small_table(spark, [], PAGES)).collect() == []
