@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.packing import CAPACITY, pack_documents
+from chartloom.llm.distribution import identity
+from chartloom.llm.packing import CAPACITY, SHARD_SIZE, pack_documents
+from chartloom.llm.simhash import simhash, smallest_in_reach
 from chartloom.llm.token_counts import count_tokens
 from chartloom.llm.toxicity import ToxicityModel, fit_toxicity
 from chartloom.session import JOB_SETTINGS, set_where_unset
+from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import table_path
 
 # Rows of text are long, so tasks get them in smaller batches than Spark's default, which is meant for numbers.
@@ -53,7 +56,19 @@ def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def pack_texts(docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None) -> DataFrame:
-    """Count the tokens of documents and pack them. Documents with the same text form a duplicate cluster."""
-    clustered = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster_id"))
-    return pack_documents(count_tokens(clustered, tokenizer_file), capacity)
+def pack_texts(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer_file: str | None = None,
+    source: str | None = "source",
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """Count the tokens of documents and pack them. Each SimHash group of near copies is a duplicate cluster.
+
+    Documents that agree in the column ``source`` are kept apart too. Name none for a corpus of a single source.
+    """
+    origin = (F.col(source) if source else F.lit(None)).cast("string").alias("source")
+    counted = count_tokens(docs.select("doc_id", "text", origin), tokenizer_file)
+    named = counted.withColumns({"name": identity("doc_id", "text")[0], "fingerprint": simhash("text")})
+    clustered = smallest_in_reach(snapshot(named.drop("text")))
+    return pack_documents(clustered, capacity, cluster="smallest", shard_size=shard_size)

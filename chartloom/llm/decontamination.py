@@ -1,15 +1,18 @@
 """Finding documents that quote a benchmark, also where the quotation was edited or reformatted.
 
 Both sides are reduced to their words in lower case. Benchmark items are cut into passages, which overlap so far that
-every excerpt of an item lies whole in one, and a window slides along each passage to find those excerpts. An index of
-the passages is broadcast, and each document gets its leaks where it is read, in one pass and without a shuffle. A
-benchmark too large for one index is searched in parts. Each further part takes a pass of its own, whose finds are
+every excerpt of an item lies whole in one, and a window slides along each passage to find those excerpts. Only the
+passages' text is broadcast. Tasks index a bounded part of it at a time, so each document gets its leaks where it is
+read, in one pass and without a shuffle. A benchmark too large even to broadcast takes further passes, whose finds are
 joined to the documents for the last.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from chartloom.llm.qgram_index import Excerpts, Matches, QgramIndex, edit_budget
 from chartloom.llm.texts import (
     SPACE,
     Joined,
+    bounded_slices,
     bounds_of,
     code_points,
     encode,
@@ -33,18 +37,35 @@ from chartloom.llm.texts import (
     previous,
     ranges,
     steps,
+    text_bytes,
+    totals,
     whole_text,
 )
 from chartloom.llm.words import is_letter_or_digit
 from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import passing_snapshots, snapshot
 
-LEAKS = "array<struct<item_id: bigint, edits: bigint, start: bigint, end: bigint, share: double>>"
+LEAKS = "array<struct<item_id: bigint, edits: bigint, start: bigint, end: bigint, n_bytes: bigint, share: double>>"
+
+# A quotation of fewer bytes than this, about three words or five Chinese characters, may well be chance.
+TELLING_BYTES = 16
 
 # What is known of an item in a document so far: the closest stretch, and how many of its passages were found.
-_CLOSEST = ["edits", "start", "end"]
+_CLOSEST = ["edits", "start", "end", "n_bytes"]
 _FIND = ["item_id", *_CLOSEST, "n_found", "n_passages"]
 _FINDS = f"array<struct<{', '.join(f'{name}: bigint' for name in _FIND)}>>"
+# What a passage's two numbers and its offset add to its text, and the code points at which UTF-8 needs another byte.
+_NUMBER_BYTES = 20
+_UTF8_LIMITS = [0, 0x80, 0x800, 0x10000]
+
+
+class _Tolerance(NamedTuple):
+    """What counts as a quotation, and the longest grams by which one is looked for."""
+
+    error_rate: float
+    q: int
+    excerpt_chars: int
+    excerpt_words: int
 
 
 def find_leaks(
@@ -55,54 +76,64 @@ def find_leaks(
     error_rate: float = 0.1,
     q: int = 8,
     passage_chars: int = 128,
-    min_chars: int = 24,
     max_index_chars: int = 2**21,
     excerpt_chars: int = 64,
     excerpt_words: int = 13,
+    max_shared_bytes: int = 2**27,
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark``, a table of ``item_id`` and ``text``, that each document quotes.
 
     An item is quoted if some stretch of the document is within ``error_rate`` edits a character of any
     ``excerpt_chars`` characters in a row of the item, or of one of its passages, or repeats any ``excerpt_words``
-    words in a row. Passages have ``passage_chars`` characters and overlap by at least half, and a shorter item is one
-    passage. A leak gives the ``edits``, ``start`` and ``end`` of the stretch closest to a passage, in characters of
-    the original text, and the ``share`` of the item's passages that were found whole. If none was, the share is 0 and
-    the stretch is that closest to an excerpt. Leaks are in order of ``item_id``, and a tie goes to the earlier
-    stretch. An index holds about ``max_index_chars``, which does not change the result.
-
-    Null and empty documents quote nothing, and documents of any length are searched whole. Items that are null or
-    have under ``min_chars`` characters would be found anywhere and are left out. Every row comes back, repeats too,
-    with its other columns; one named ``leaks`` is replaced. Either table may be empty.
+    words in a row. Passages have ``passage_chars`` characters and overlap by at least half, and a shorter item, however
+    short, is one passage. A leak gives the ``edits``, ``start`` and ``end`` of the stretch closest to a passage, in
+    characters of the original text, its ``n_bytes``, and the ``share`` of the item's passages that were found whole. If
+    none was, the share is 0 and the stretch is that closest to an excerpt. Leaks are in order of ``item_id``, and a tie
+    goes to the earlier stretch. An index holds about ``max_index_chars`` and a pass over the corpus takes about
+    ``max_shared_bytes`` of passages; neither changes the result.
+
+    Null and empty documents quote nothing, and documents of any length are searched whole. An item without a letter
+    or digit cannot be quoted. Every row comes back, repeats too, with its other columns; one named ``leaks`` is
+    replaced. Either table may be empty.
     """
-    if not 1 <= q <= min_chars <= passage_chars or not 0 <= error_rate * q < 1:
-        raise ValueError("needs 1 <= q <= min_chars <= passage_chars and 0 <= error_rate < 1 / q")
+    if not 1 <= q <= passage_chars or not 0 <= error_rate * q < 1:
+        raise ValueError("needs 1 <= q <= passage_chars and 0 <= error_rate < 1 / q")
     if q > min(excerpt_chars, 2 * excerpt_words - 1):
         raise ValueError("needs q <= excerpt_chars and q < 2 * excerpt_words")
-    excerpt_chars = min(excerpt_chars, passage_chars)
+    tolerance = _Tolerance(error_rate, q, min(excerpt_chars, passage_chars), excerpt_words)
+    rows, whole, earlier = enclose(docs, *identity(key, text)), whole_text(f"row.{text}"), F.lit(None).cast(_FINDS)
 
-    def indexed(part: DataFrame) -> Shared[_ItemIndex]:
-        return Shared(part.sparkSession, _ItemIndex(part.toArrow(), error_rate, q, excerpt_chars, excerpt_words))
+    def shared(part: DataFrame) -> Shared[_Passages]:
+        return Shared(part.sparkSession, _Passages(part.toArrow(), tolerance, max_index_chars))
+
+    def stored_finds(part: DataFrame) -> DataFrame:
+        with shared(part) as passages:
+            return store(rows.select(*IDENTITY, F.inline(_finds(whole, earlier, passages))).distinct())
 
-    rows, whole, earlier = enclose(docs, *identity(key, text)), whole_text(f"row.{text}"), F.lit(None).cast(_FINDS)
     with passing_snapshots(docs.sparkSession) as store:
-        parts = _parts(store(_passages(benchmark, passage_chars, min_chars, excerpt_chars)), max_index_chars)
+        parts = _parts(store(_passages(benchmark, passage_chars, tolerance.excerpt_chars)), max_shared_bytes)
         if not parts:
             return disclose(rows, leaks=F.array().cast(LEAKS))
         if len(parts) > 1:
-            searches = (_finds(whole, earlier, indexed(part)) for part in parts[:-1])
-            found = union_all([store(rows.select(*IDENTITY, F.inline(finds)).distinct()) for finds in searches])
+            found = union_all([stored_finds(part) for part in parts[:-1]])
             by_document = snapshot(found.groupBy(IDENTITY).agg(F.collect_list(F.struct(_FIND)).alias("earlier")))
             rows, earlier = rows.join(by_document, IDENTITY, "left"), F.col("earlier")
-        return disclose(rows, leaks=F.transform(_finds(whole, earlier, indexed(parts[-1])), _as_leak))
+        return disclose(rows, leaks=F.transform(_finds(whole, earlier, shared(parts[-1])), _as_leak))
+
 
+def is_contaminated(text: str = "text", min_bytes: int = TELLING_BYTES) -> Column:
+    """Whether one of a text's ``leaks`` is no chance: it has ``min_bytes``, or is more than half of the text."""
+    n_bytes = F.octet_length(text_bytes(text))
+    return F.exists("leaks", lambda leak: (leak["n_bytes"] >= min_bytes) | (2 * leak["n_bytes"] > n_bytes))
 
-def _passages(benchmark: DataFrame, size: int, min_chars: int, excerpt_chars: int) -> DataFrame:
+
+def _passages(benchmark: DataFrame, size: int, excerpt_chars: int) -> DataFrame:
     """Each distinct ``passage`` of each item, with the item's ``n_passages``."""
     stride = max(1, min(size // 2, size - excerpt_chars + 1))
 
     def of_item(words: str) -> list[str]:
         starts = [*range(0, len(words) - size, stride), max(0, len(words) - size)]
-        return sorted({words[start : start + size] for start in starts}) if len(words) >= min_chars else []
+        return sorted({words[start : start + size] for start in starts}) if words else []
 
     def cut(texts: pa.Array) -> pa.Array:
         folded = from_utf8(encode(fold(code_points(texts), is_letter_or_digit)[0]))
@@ -114,9 +145,10 @@ def _passages(benchmark: DataFrame, size: int, min_chars: int, excerpt_chars: in
     return listed.groupBy("item_id", "passage").agg(F.max("n").alias("n_passages"))
 
 
-def _parts(passages: DataFrame, max_chars: int) -> list[DataFrame]:
-    """The passages in parts of about ``max_chars``, none of them empty. A long item or a common wording is spread."""
-    n_parts = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / max_chars)
+def _parts(passages: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The passages in parts of about ``max_bytes``, none of them empty. A long item or a common wording is spread."""
+    row_bytes = F.octet_length("passage") + _NUMBER_BYTES
+    n_parts = math.ceil((passages.agg(F.sum(row_bytes)).first()[0] or 1) / max_bytes)
     part = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_parts))
     return [passages.where(part == number) for (number,) in sorted(passages.select(part).distinct().collect())]
 
@@ -135,6 +167,35 @@ def _excerpts(passages: Joined, error_rate: float, q: int, n_chars: int, n_words
     return Excerpts(*np.concatenate([by_chars, by_words], axis=1))
 
 
+class _Passages:
+    """Passages as they are broadcast. Their indexes take many times the room, so tasks build those one by one."""
+
+    def __init__(self, passages: pa.Table, tolerance: _Tolerance, max_index_chars: int):
+        self._passages, self._tolerance = passages.sort_by("passage").combine_chunks(), tolerance
+        lengths = pc.utf8_length(self._passages["passage"]).to_numpy()
+        self._parts = list(bounded_slices(bounds_of(lengths), max_index_chars))
+
+    def indexes(self) -> Iterator[_ItemIndex]:
+        """Indexes that hold each passage once. A worker keeps those of the first part."""
+        yield from self._first_indexes
+        for part in self._parts[1:]:
+            yield from self._index(part)
+
+    @cached_property
+    def _first_indexes(self) -> list[_ItemIndex]:
+        return list(self._index(self._parts[0]))
+
+    def _index(self, part: slice) -> Iterator[_ItemIndex]:
+        """A passage so short that its edits could spoil all its q-grams is indexed by grams half as long, or less."""
+        passages, q = self._passages[part], self._tolerance.q
+        while len(passages):
+            lengths = pc.utf8_length(passages["passage"]).to_numpy()
+            budgets = [edit_budgets(lengths, self._tolerance.error_rate, width) for width in (q, 1)]
+            if (suited := np.equal(*budgets)).any():
+                yield _ItemIndex(passages.filter(suited), *self._tolerance._replace(q=q))
+            passages, q = passages.filter(~suited), q // 2
+
+
 class _ItemIndex:
     """An index of the distinct wordings among some passages, and the items that have each wording."""
 
@@ -155,23 +216,27 @@ class _ItemIndex:
         start, last = origins[np.stack([found.start, found.end - 1])] - characters.bounds[found.text]
         n_items = self._bounds[found.passage + 1] - self._bounds[found.passage]
         items = self._items.take(ranges(self._bounds[found.passage], n_items))
-        row, *closest = (np.repeat(values, n_items) for values in (found.text, found.edits, start, last + 1))
+        quoted = characters.values[ranges(start + characters.bounds[found.text], last + 1 - start)]
+        n_bytes = totals(np.searchsorted(_UTF8_LIMITS, quoted, "right"), bounds_of(last + 1 - start))
+        row, *closest = (np.repeat(values, n_items) for values in (found.text, found.edits, start, last + 1, n_bytes))
         n_found = np.repeat([1, 0], [len(whole.text), len(partly.text)]).repeat(n_items)
         return pa.table([items["item_id"], *closest, n_found, items["n_passages"], row], [*_FIND, "row"])
 
 
-def _finds(text: Column, earlier: Column, index: Shared[_ItemIndex]) -> Column:
+def _finds(text: Column, earlier: Column, passages: Shared[_Passages]) -> Column:
     """A text's ``earlier`` finds, merged with those among a bounded number of further passages."""
 
-    def search(texts: pa.Array, known: pa.Array) -> pa.Array:
-        found = index.value.search(texts)
+    def search(index: _ItemIndex, texts: pa.Array, known: pa.Array) -> pa.Array:
+        found = index.search(texts)
         row = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy())
         before = pa.table([*known.flatten().flatten(), row], schema=found.schema)
         return _by_item(pa.concat_tables([before, found]), len(texts))
 
     @F.arrow_udf(_FINDS)
     def quoted_items(texts: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.concat_arrays([search(texts[rows], known[rows]) for rows in steps(texts)])
+        for index in passages.value.indexes():
+            known = pa.concat_arrays([search(index, texts[rows], known[rows]) for rows in steps(texts)])
+        return known
 
     return quoted_items(text, earlier)
 

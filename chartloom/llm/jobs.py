@@ -21,11 +21,11 @@ from chartloom.llm.corpus import (
     toxicity_held_out,
 )
 from chartloom.llm.curve_search import nearest_neighbours
-from chartloom.llm.decontamination import find_leaks
+from chartloom.llm.decontamination import TELLING_BYTES, find_leaks, is_contaminated
 from chartloom.llm.language import fit_languages, identify_languages
 from chartloom.llm.lexical_search import TOP_K, rank_documents
 from chartloom.llm.main_text import extract_main_text
-from chartloom.llm.packing import CAPACITY
+from chartloom.llm.packing import CAPACITY, SHARD_SIZE
 from chartloom.llm.piece_coding import PieceCodec, decode_ids, encode_texts
 from chartloom.llm.prefix_trie import PrefixTrie, build_prefix_trie, with_end_digests
 from chartloom.llm.repeats import MIN_LENGTH, find_repeats, without_spans
@@ -91,10 +91,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, capacity: int = CAPACITY, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = CAPACITY,
+    tokenizer_file: str | None = None,
+    source: str | None = "source",
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """The place of every document's tokens in training sequences that repeat no source and no text."""
-    return pack_texts(read_texts(spark, data_dir), capacity, tokenizer_file)
+    """The place of every document's tokens in training sequences that repeat no source and hold no near copies."""
+    return pack_texts(read_texts(spark, data_dir), capacity, tokenizer_file, source, shard_size)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, length: int = MIN_LENGTH) -> DataFrame:
@@ -124,12 +129,12 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] =
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document quotes the benchmark, which items, and where."""
+def benchmark_leaks(spark: SparkSession, data_dir: str, min_bytes: int = TELLING_BYTES) -> DataFrame:
+    """Which benchmark items every document quotes and where, and whether any quotation is too long to be chance."""
     docs = read_texts(spark, data_dir).select("doc_id", "text")
     marked = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    n_items = F.size("leaks").cast("long")
-    return marked.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
+    contaminated = is_contaminated("text", min_bytes).alias("contaminated")
+    return marked.select("doc_id", contaminated, F.size("leaks").cast("long").alias("n_items"), "leaks")
 
 
 def document_token_counts(

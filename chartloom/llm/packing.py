@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import int_div
 from chartloom.llm.distribution import map_shards
+from chartloom.operators.ordering import order_within
 from chartloom.sources.scratch import snapshot
 
 CAPACITY = 2_048
+SHARD_SIZE = 4_096
 
 _BINS_PER_SHARD = 2**32
 
@@ -31,14 +33,15 @@ def pack_documents(
     length: str = "n_tokens",
     source: str | None = "source",
     cluster: str | None = "cluster_id",
-    shard_size: int = 4_096,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Place every token in a bin of ``capacity``, where no two pieces share a ``source`` or a duplicate ``cluster``.
 
     Returns one row for each piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document and its ``n_tokens``,
     ``source``, ``cluster_id``, the ``bin_id``, which is unique but not consecutive, and its ``offset`` in the bin.
     A shard's most frequent source is placed first, since its pieces need a bin each anyway. Otherwise longer pieces
-    come first, ties by key. A piece takes the fullest bin it may go in, ties to the oldest.
+    come first, ties by key. A piece takes the fullest bin it may go in among those of its shard, which has about
+    ``shard_size`` pieces; ties go to the oldest.
 
     A null source or cluster, or none named, conflicts with nothing. A document of null or no length is one piece of
     0 tokens with a null bin and offset. Repeated rows are each packed, and a null key is like any other. Other
@@ -53,9 +56,11 @@ def pack_documents(
         (F.col(cluster) if cluster else F.lit(None)).cast("long").alias("cluster_id"),
     )
     last_piece, start = int_div(F.greatest(F.col("length") - 1, F.lit(0)), capacity), F.col("piece") * capacity
-    cut = snapshot(sized).withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    # Numbering the copies of a row lets even identical rows spread over the shards.
+    numbered = snapshot(order_within(snapshot(sized), sized.columns, ["length"], "copy"))
+    cut = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
     size = F.least(F.col("length") - start, F.lit(capacity))
-    pieces = cut.select("doc_id", "piece", start.alias("start"), size.alias("n_tokens"), "source", "cluster_id")
+    pieces = cut.select("doc_id", "piece", start.alias("start"), size.alias("n_tokens"), "source", "cluster_id", "copy")
 
     def pack(shard: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster_id")]
@@ -64,10 +69,11 @@ def pack_documents(
         sizes = shard["n_tokens"].to_numpy().tolist()
         bins, offsets = best_fit(sizes, _bits(shard["source"]), _bits(shard["cluster_id"]), capacity)
         bin_ids = shard["shard"][0].as_py() * _BINS_PER_SHARD + np.array(bins)
-        return shard.drop_columns("shard").append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
+        placed = shard.append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
+        return placed.drop_columns(["shard", "copy"])
 
-    filled, empty = pieces.where("n_tokens > 0"), pieces.where("n_tokens = 0")
-    schema = f"{', '.join(map(' '.join, pieces.dtypes))}, bin_id bigint, offset bigint"
+    filled, empty = pieces.where("n_tokens > 0"), pieces.where("n_tokens = 0").drop("copy")
+    schema = f"{', '.join(map(' '.join, empty.dtypes))}, bin_id bigint, offset bigint"
     packed = map_shards(filled, pieces.columns, filled.count() / shard_size, pack, schema)
     return packed.unionByName(empty, allowMissingColumns=True)
 

@@ -78,8 +78,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``group_near_copies``: that with the smallest key.
 
-    This also holds where rows or keys repeat. All null and empty texts are one group. The texts are joined with the
-    list of copies, so they are shuffled only if that list is too long to broadcast.
+    This also holds where rows or keys repeat: of rows with the same key and text, the one whose JSON form sorts first
+    stays. All null and empty texts are one group. The texts are joined with the list of copies, so they are shuffled
+    only if that list is too long to broadcast.
     """
     named = docs.select(F.struct(*identity(key, text)).alias("name"), F.col(text).alias("text"))
     groups = group_near_copies(named, "name", "text", shingle_words, radius)
@@ -88,7 +89,7 @@ def drop_near_copies(
     rows, repeated = enclose(docs, *identity(key, text)), copies.where("leads")
     kept = rows.join(copies, IDENTITY, "left_anti")
     if not repeated.isEmpty():
-        copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy(F.lit(0)))
+        copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy(F.to_json("row")))
         numbered = rows.join(snapshot(repeated), IDENTITY, "left_semi").withColumn("copy", copy)
         kept = kept.union(numbered.where("copy = 1").drop("copy"))
     return disclose(kept)

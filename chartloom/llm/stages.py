@@ -5,11 +5,13 @@ All but the packing return rows with the columns they were given, whatever those
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.corpus import learn_toxicity, on_all_cores, pack_texts, read_table
-from chartloom.llm.decontamination import find_leaks
+from chartloom.llm.decontamination import TELLING_BYTES, find_leaks, is_contaminated
 from chartloom.llm.distribution import disclose, enclose
 from chartloom.llm.repeats import find_repeats, without_spans
 from chartloom.llm.simhash import drop_near_copies
@@ -21,20 +23,27 @@ def _enclosed(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Null and empty texts and repeated rows stay."""
+    """Drop the documents that a model of the folder's labels rejects; a score at the threshold is a rejection.
+
+    Null and empty texts and clean repeated rows stay. A very long text is scored whole, in one step of one task.
+    """
     scored = score_toxicity(_enclosed(docs), learn_toxicity(spark, data_dir), text="row.text")
     return disclose(scored.where(F.col("score") < THRESHOLD))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, repeated rows, or null and empty texts."""
+    """Keep the document with the smallest id of each group of near copies, repeated rows, or null and empty texts.
+
+    Of rows that tie in id and text, the one whose JSON form sorts first stays. A very long text counts whole.
+    """
     return drop_near_copies(on_all_cores(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages that occurred earlier, with any character that a cut runs through, and update ``n_chars``.
 
-    A document goes if all of it is cut. Those without repeats stay as they are, null and empty texts too.
+    A document goes if all of it is cut. Those without repeats stay as they are, null and empty texts too. A very long
+    text is searched whole, also for repeats within itself.
     """
     marked, text = find_repeats(_enclosed(docs), key="row.doc_id", text="row.text"), F.col("row.text").cast("string")
     is_cut = F.size("spans") > 0
@@ -46,12 +55,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return disclose(marked.where(~all_cut), **changed)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark. Null and empty texts and clean repeated rows stay."""
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str, min_bytes: int = TELLING_BYTES) -> DataFrame:
+    """Drop the documents that quote the folder's benchmark, as ``is_contaminated`` decides.
+
+    Null and empty texts and clean repeated rows stay. A very long text is searched whole, in one step of one task.
+    """
     marked = find_leaks(_enclosed(docs), read_table(spark, data_dir, "benchmark"), key="row.doc_id", text="row.text")
-    return disclose(marked.where(F.size("leaks") == 0))
+    return disclose(marked.where(~is_contaminated("row.text", min_bytes)))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences, as ``pack_documents`` describes. Null and empty texts get no bin."""
-    return pack_texts(on_all_cores(docs))
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, **options: Any) -> DataFrame:
+    """Pack the documents into training sequences, with the ``options`` of ``pack_texts``.
+
+    Null and empty texts get no bin, repeated rows are each packed, and a very long text is cut into whole sequences
+    and a rest. ``pack_documents`` says how ties are broken.
+    """
+    return pack_texts(on_all_cores(docs), **options)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +21,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    refresh: bool | Collection[str] = False,
+    options: Mapping[str, Mapping[str, Any]] | None = None,
+) -> DataFrame:
     """Apply the stages in turn to the ``documents`` of a corpus folder, and return the packing.
 
     Each stage is written as Parquet and read again by the next. A stopped run with the same ``out_dir`` goes on after
-    its last finished stage. Without one, the stages go to the cluster's shared folder.
+    its last finished stage. Without one, the stages go to the cluster's shared folder. ``options`` gives stages further
+    arguments by name. A stage runs again, with all after it, if those changed or if ``refresh`` is true or names it.
     """
-    workspace, docs, done = Workspace(spark, out_dir), read_table(spark, sf_dir, "documents"), []
+    workspace, docs, done = Workspace(spark, out_dir, refresh), read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        done = [workspace.materialize(name, partial(stage, spark, docs, sf_dir), {"corpus": sf_dir}, after=done)]
+        chosen = (options or {}).get(name, {})
+        build = partial(stage, spark, docs, sf_dir, **chosen)
+        done = [workspace.materialize(name, build, {"corpus": sf_dir, **chosen}, after=done)]
         docs = done[0].rows
     return docs

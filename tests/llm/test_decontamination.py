@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from chartloom.llm import qgram_index
-from chartloom.llm.decontamination import find_leaks
+from chartloom.llm.decontamination import find_leaks, is_contaminated
 from chartloom.llm.qgram_index import QgramIndex
 from chartloom.llm.texts import code_points
 from chartloom.sources.tables import small_table
@@ -53,13 +53,14 @@ def test_edited_shouted_and_partial_quotations_among_odd_rows(spark, crowded):
     found = rows_of(find_leaks(with_clashes(documents(spark, rows)), small_table(spark, items, ITEMS)))
     leaks = {row["doc_id"]: row["leaks"] for row in found}
     quoted = {number: [leak["item_id"] for leak in own] for number, own in leaks.items() if own}
-    assert len(found) == len(rows) and quoted == {1: [1], 2: [1], 3: [2], None: [None, 1, 2]}
-    assert leaks[1] == [{"item_id": 1, "edits": 0, "start": 2, "end": 2 + len(shouted), "share": 1.0}]
+    assert len(found) == len(rows) and quoted == {1: [1], 2: [1], 3: [2], 5: [4], None: [None, 1, 2]}
+    stretch = {"start": 2, "end": 2 + len(shouted), "n_bytes": len(shouted)}
+    assert leaks[1] == [{"item_id": 1, "edits": 0, **stretch, "share": 1.0}]
     assert leaks[2][0]["start"] >= len(filler) and 0 < leaks[2][0]["edits"] <= 4 and leaks[3][0]["share"] < 0.2
     assert_clashes_survive(found, "leaks")
 
     tables = with_clashes(documents(crowded, rows)), small_table(crowded, items, ITEMS)
-    assert_same_rows(find_leaks(*tables, max_index_chars=999), found)
+    assert_same_rows(find_leaks(*tables, max_index_chars=600, max_shared_bytes=1_500), found)
 
 
 @pytest.mark.parametrize("max_index_chars", [300, 2**21])
@@ -67,7 +68,7 @@ def test_items_that_share_a_wording_are_each_found_with_their_own_share(spark, m
     opening, rest = prose(1, 99).replace(" ", "")[:128], prose(2, 99).replace(" ", "")[:192]
     items = small_table(spark, [(3, opening), (1, opening + rest), (2, opening)], ITEMS)
     found = find_leaks(documents(spark, [(1, f"so {opening}")] * 2), items, max_index_chars=max_index_chars)
-    leaks = [(1, 0, 3, 131, 0.25), (2, 0, 3, 131, 1.0), (3, 0, 3, 131, 1.0)]
+    leaks = [(1, 0, 3, 131, 128, 0.25), (2, 0, 3, 131, 128, 1.0), (3, 0, 3, 131, 128, 1.0)]
     assert found.select("leaks").collect() == [(leaks,)] * 2
 
 
@@ -93,13 +94,39 @@ def test_edited_excerpts_are_found_as_by_aligning_every_window(spark):
     assert {0, 6, 7} <= set(edits) and dict(found.select("doc_id", "leaks.edits").collect()) == expected
 
 
-def test_with_one_index_the_corpus_is_searched_once_and_never_shuffled(crowded, capsys):
-    item = prose(1, 30)
-    docs = small_table(crowded, [(1, item), (2, prose(2, 30))], "doc_id bigint, text string")
-    clean = find_leaks(docs, small_table(crowded, [(1, item)], ITEMS)).where("size(leaks) = 0").drop("leaks")
+def test_short_items_are_found_and_only_telling_ones_contaminate(spark):
+    question = "下列哪一种药物最常用于治疗急性心力衰竭"
+    items = small_table(spark, [(1, "Who wrote Moby Dick?"), (2, f"{question}？"), (3, "yes"), (4, "?!")], ITEMS)
+    filler = prose(1, 50)
+    texts = [f"{filler} who wrote moby-dick {filler}", f"问{question}答", f"{filler} yes", "Yes.", filler]
+    found = find_leaks(documents(spark, enumerate(texts)), items).orderBy("doc_id")
+    assert found.select("leaks.item_id", "leaks.n_bytes", is_contaminated()).collect() == [
+        ([1], [19], True),
+        ([2], [57], True),
+        ([3], [3], False),
+        ([3], [3], True),
+        ([], [], False),
+    ]
+
+
+def test_items_of_every_length_get_their_whole_edit_budget(spark):
+    draw = random.Random(0)
+    items = {n: "".join(draw.choices("abcdefghijklmnopqrstuvw", k=n)) for n in range(1, 45)}
+    texts = [f"77{corrupted(item, n_edits, draw)}77" for item in list(items.values())[5:] for n_edits in range(5)]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, list(items.items()), ITEMS))
+    within = [[n for n, item in items.items() if fewest_edits(item, text) <= n // 10] for text in texts]
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == dict(enumerate(within))
+
+
+@pytest.mark.parametrize("max_index_chars", [130, 2**21])
+def test_with_any_number_of_indexes_the_corpus_is_searched_once_and_never_shuffled(crowded, capsys, max_index_chars):
+    item = prose(1, 90)
+    docs = small_table(crowded, [(1, item[-200:]), (2, prose(2, 30))], "doc_id bigint, text string")
+    marked = find_leaks(docs, small_table(crowded, [(1, item)], ITEMS), max_index_chars=max_index_chars)
+    clean = marked.where(~is_contaminated()).drop("leaks")
     clean.explain()
     plan = capsys.readouterr().out
-    assert plan.count("quoted_items(") == 1 and "Exchange" not in plan
+    assert plan.count("quoted_items(") == 1 and "Exchange" not in plan and "Join" not in plan
     assert clean.collect() == [(2, prose(2, 30))]
 
 

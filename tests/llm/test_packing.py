@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chartloom.llm.corpus import pack_texts
 from chartloom.llm.packing import best_fit, pack_documents
 from chartloom.sources.tables import small_table
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import assert_same_rows, grouped, rows_of
 
 SIZED = "doc_id bigint, size bigint, source string, copies bigint"
@@ -73,3 +75,38 @@ def test_conflicts_can_be_left_out_and_the_table_may_be_empty(spark):
     assert pack(table.limit(0)) == []
     with pytest.raises(ValueError, match="capacity"):
         pack_documents(table, 0)
+
+
+def plain_packing(rows: list[tuple]) -> list[list[int]]:
+    """The ids in each bin, by looking at every bin for every document."""
+    [(dominant, _)], bins = Counter(row[2] for row in rows).most_common(1), []
+    for row in sorted(rows, key=lambda row: (row[2] != dominant, -row[1], row[0])):
+        free = [held for held in bins if all(other[2] != row[2] and other[3] != row[3] for other in held)]
+        fitting = [held for held in free if sum(other[1] for other in held) + row[1] <= 100]
+        if not fitting:
+            bins.append([])
+        max(fitting, key=lambda held: sum(other[1] for other in held), default=bins[-1]).append(row)
+    return [[row[0] for row in held] for held in bins]
+
+
+def test_one_shard_is_plain_best_fit_and_several_need_hardly_more_bins(spark):
+    draw = random.Random(1)
+    rows = [(n, draw.randint(1, 99), f"s{n % 30 if n % 3 else 0}", n % 900) for n in range(2_000)]
+    table, expected = small_table(spark, rows, SIZED), plain_packing(rows)
+    bins = grouped(sorted(pack(table), key=lambda row: (row["bin_id"], row["offset"])), "bin_id")
+    assert [[row["doc_id"] for row in held] for held in bins.values()] == expected
+    assert len(grouped(pack(table, shard_size=500), "bin_id")) < 1.02 * len(expected)
+
+
+def test_identical_rows_spread_over_shards(spark):
+    packed = pack(small_table(spark, [(1, 10, None, None)] * 600, SIZED), shard_size=100)
+    assert len(packed) == 600 and max(Counter(row["bin_id"] >> 32 for row in packed).values()) < 150
+
+
+def test_near_copies_never_share_a_bin_and_a_single_source_fills_its_bins(spark):
+    texts = [prose(n, 20 + n % 90) for n in range(1_500)]
+    texts += [texts[0], texts[0].upper(), f"{texts[0]} "]
+    packed = rows_of(pack_texts(documents(spark, enumerate(texts)).selectExpr("*", "'web' AS source"), source=None))
+    copies = [row for row in packed if row["cluster_id"] == 0]
+    assert sorted(row["doc_id"] for row in copies) == [0, 1_500, 1_501, 1_502] and len(grouped(copies, "bin_id")) == 4
+    assert sum(row["n_tokens"] for row in packed) / (2_048 * len(grouped(packed, "bin_id"))) > 0.95

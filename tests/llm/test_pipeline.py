@@ -50,6 +50,23 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, corpus,
     assert_same_rows(corpus_pipeline.run(spark, corpus, str(tmp_path)), packed)
     assert all(stored.current(name).path.endswith("v0001") for name, _ in corpus_pipeline.STAGES)
 
+    options = {"best_fit_packing": {"source": None, "capacity": 512}}
+    repacked = rows_of(corpus_pipeline.run(spark, corpus, str(tmp_path), ["benchmark_decontamination"], options))
+    assert [stored.current(name).path[-1] for name, _ in corpus_pipeline.STAGES] == list("11122")
+    assert max(row["n_tokens"] for row in repacked) == 512
+
+
+def test_the_whole_pipeline_runs_on_empty_tables(spark, corpus, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_rows_that_tie_in_id_and_text_leave_the_same_one_in_any_order(spark, corpus):
+    rows = [(n, TEXTS[n], lang, "web", 1) for n, order in enumerate(["en de fr", "fr en de"]) for lang in order.split()]
+    kept = dict(corpus_pipeline.STAGES)["simhash_near_dedup"](spark, small_table(spark, rows, DOCUMENTS), corpus)
+    assert sorted(kept.select("doc_id", "lang").collect()) == [(0, "de"), (1, "de")]
+
 
 def test_every_stage_passes_on_no_documents(spark, corpus):
     nothing = small_table(spark, [], DOCUMENTS)

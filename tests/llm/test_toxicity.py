@@ -74,6 +74,19 @@ def test_scores_and_offsets_of_new_and_odd_texts(spark, model):
     assert_clashes_survive(rows, "score", "spans")
 
 
+def test_a_documents_score_is_that_of_all_its_taggings(spark, model):
+    chain, (bias, per_toxic_word, per_word) = model.chain.value, model.score_weights
+    texts = ["tako frumwit mire su gronkle no", "ta ko mi re su no ha li", "blarghax"]
+    for row in rows_of(score_toxicity(documents(spark, enumerate(texts)), model)):
+        features = split_words(pa.array([row["text"]])).features
+        scores = chain.bias + sum(chain.weights[chain.features.find(keys)] for keys in features)
+        taggings = np.array(list(itertools.product((0, 1), repeat=len(scores))))
+        weights = np.exp(taggings @ scores + chain.coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        toxic_words = np.square(weights @ taggings / weights.sum()).sum()
+        logit = bias + per_toxic_word * np.log1p(toxic_words) + per_word * np.log1p(len(scores))
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_scoring_is_one_pass_that_survives_bytes_that_are_not_text(spark, model, capsys):
     # The bytes are deliberately not UTF-8.
     scored = score_toxicity(spark.range(1).select(F.unhex(F.lit("74FF61")).cast("string").alias("text")), model)
