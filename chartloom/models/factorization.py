@@ -77,7 +77,9 @@ def factorize(
         for half_step in range(2 * n_sweeps - 1):
             given, tiles = solved, by_row if half_step % 2 else by_column
             system = given.gram + penalty * np.eye(rank)
-            blocks = store(_solve(tiles, given.blocks, np.linalg.inv(system), heights[half_step % 2], n_blocks))
+            # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs in a process that has forked, as drivers do.
+            inverse = np.linalg.pinv(system, hermitian=True)
+            blocks = store(_solve(tiles, given.blocks, inverse, heights[half_step % 2], n_blocks))
             solved = _Factor(blocks, _summed_grams(blocks, rank))
             losses.append(float(squares - np.sum(solved.gram * system) + penalty * np.trace(given.gram)))
         turn, singular_values = _balancing(solved.gram, given.gram)

@@ -53,7 +53,7 @@ def test_planted_synonyms_that_never_meet_are_each_others_nearest_words(spark):
         return [*before, f"{spelling}{meaning}", *after]
 
     texts = [(sentence(meaning, spelling),) for meaning in range(30) for spelling in "xy" * 40]
-    learned = rows_of(fit_word2vec(small_table(spark, texts, "words array<string>"), "words", size=40))
+    learned = rows_of(fit_word2vec(small_table(spark, texts, "words array<string>"), "words", size=100))
     names, vectors = [row["token"] for row in learned], np.array([row["vector"] for row in learned])
     nearest = dict(zip(names, np.take(names, (vectors @ vectors.T - 2 * np.eye(len(names))).argmax(axis=1))))
     assert all(nearest[f"x{n}"] == f"y{n}" and nearest[f"y{n}"] == f"x{n}" for n in range(30))
