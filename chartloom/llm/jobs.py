@@ -26,7 +26,7 @@ from chartloom.llm.language import fit_languages, identify_languages
 from chartloom.llm.lexical_search import TOP_K, rank_documents
 from chartloom.llm.main_text import extract_main_text
 from chartloom.llm.packing import CAPACITY, SHARD_SIZE
-from chartloom.llm.piece_coding import PieceCodec, decode_ids, encode_texts
+from chartloom.llm.piece_coding import PieceCodec
 from chartloom.llm.prefix_trie import PrefixTrie, build_prefix_trie, with_end_digests
 from chartloom.llm.repeats import MIN_LENGTH, find_repeats, without_spans
 from chartloom.llm.simhash import RADIUS, SHINGLE_WORDS, group_near_copies
@@ -147,8 +147,8 @@ def document_token_counts(
 
 def piece_round_trips(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of those ids and of the text they decode to."""
-    codec = PieceCodec(spark, model_file)
-    coded = decode_ids(encode_texts(read_texts(spark, data_dir).select("doc_id", "text"), codec), codec)
+    both_ways = PieceCodec(spark, model_file).round_trip("text").alias("both_ways")
+    coded = read_texts(spark, data_dir).select("doc_id", both_ways).select("doc_id", "both_ways.*")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -36,8 +36,8 @@ from chartloom.llm.tokenizer_files import read_tokenizer_file, tokenizer_path
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_STEP_BYTES = 2**22
-_STEP_IDS = 2**20
+_STEP_BYTES = 2**21
+_STEP_IDS = 2**18
 _MAX_CACHED_BYTES = 64
 _ID_BYTES = 4
 
@@ -63,14 +63,18 @@ class PieceCodec:
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of a list of ids. Null lists and null ids stand for nothing; an id out of range is an error."""
         decoder = self._decoder
+        # With nothing between them, Spark would chain this to an ``encode`` and run that again for any other use.
+        return F.arrow_udf(lambda lists: decoder.value.decode(lists), "string")(F.coalesce(ids, F.array()))
 
-        @F.arrow_udf("string")
-        def decode_pieces(lists: pa.Array) -> pa.Array:
-            bounds = bounds_of(lists.value_lengths().to_numpy())
-            return pa.concat_arrays([decoder.value.decode(lists[rows]) for rows in bounded_slices(bounds, _STEP_IDS)])
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to. Doing both at once takes one Python worker, not two."""
+        encoder, decoder = self._encoder, self._decoder
 
-        # With nothing between them, Spark would chain this to an ``encode`` and run that again for any other use.
-        return decode_pieces(F.coalesce(ids, F.array()))
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.value.decode(ids)], ["ids", "decoded"])
+
+        return per_text(whole_text(text), both_ways, "struct<ids: array<int>, decoded: string>", _STEP_BYTES)
 
 
 def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text") -> DataFrame:
@@ -192,6 +196,11 @@ class Decoder:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list."""
+        bounds = bounds_of(lists.value_lengths().to_numpy())
+        parts = [self._decode(lists[rows]) for rows in bounded_slices(bounds, _STEP_IDS)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+    def _decode(self, lists: pa.ListArray) -> pa.Array:
         given, null_id = lists.flatten(), self._n_ids - 1
         lowest, highest = (bound.as_py() or 0 for bound in pc.min_max(given).values())
         if lowest < 0 or highest >= null_id:
