@@ -101,3 +101,4 @@ def test_nothing_to_search_or_to_ask_gives_no_rows(spark, docs, items):
 def test_the_job_ranks_as_scoring_all_pairs_does(run):
     docs = [(row["doc_id"], row["text"]) for row in run.input("documents")]
     assert_same_rows(run.rows, plain_ranking(docs, [(row["item_id"], row["text"]) for row in run.input("benchmark")]))
+    assert_same_rows(run.rows, run.stated("benchmark_matches"))

@@ -115,3 +115,4 @@ def test_no_conversations_give_no_nodes_and_turnless_ones_a_root(spark):
 @runs(jobs.conversation_prefixes, "sf0.01")
 def test_the_job_lists_every_prefix(run):
     assert_same_rows(run.rows, plain_trie(turn_lists(run.input("conversations"))))
+    assert_same_rows(run.rows, run.stated("conversation_prefixes"))
