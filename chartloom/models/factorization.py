@@ -77,7 +77,7 @@ def factorize(
         for half_step in range(2 * n_sweeps - 1):
             given, tiles = solved, by_row if half_step % 2 else by_column
             system = given.gram + penalty * np.eye(rank)
-            # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs in a process that has forked, as drivers do.
+            # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs once the process has forked to start Spark.
             inverse = np.linalg.pinv(system, hermitian=True)
             blocks = store(_solve(tiles, given.blocks, inverse, heights[half_step % 2], n_blocks))
             solved = _Factor(blocks, _summed_grams(blocks, rank))

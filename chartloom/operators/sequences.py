@@ -12,16 +12,15 @@ from chartloom.operators.sampling import assign_batches
 from chartloom.operators.shaping import before_growth
 
 
-def hourly_sequences(df: DataFrame, by: Sequence[str], value: str, name: str, largest: Sequence[str] = ()) -> DataFrame:
+def hourly_sequences(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per ``by``: its non-empty ``hours`` in order, and as ``name`` each hour's sorted distinct values.
 
     Values are made distinct per hour before the shuffle, so a row's size is bounded by hours times
-    vocabulary however many readings it has. The maximum of each column in ``largest`` is kept too.
+    vocabulary however many readings it has.
     """
-    maxima = [F.max(column).alias(column) for column in largest]
-    hours = df.groupBy(*by, "hour").agg(F.sort_array(F.collect_set(value)).alias(name), *maxima)
+    hours = df.groupBy(*by, "hour").agg(F.sort_array(F.collect_set(value)).alias(name))
     steps = F.sort_array(F.collect_list(F.struct("hour", name)))
-    return hours.groupBy(*by).agg(steps["hour"].alias("hours"), steps[name].alias(name), *maxima)
+    return hours.groupBy(*by).agg(steps["hour"].alias("hours"), steps[name].alias(name))
 
 
 def gather_visits(
