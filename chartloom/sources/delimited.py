@@ -76,8 +76,9 @@ def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
     names = F.array(*(F.lower(F.coalesce(field, F.lit(f"_c{place}"))) for place, field in enumerate(fields)))
     agrees = names == F.lit([name.lower() for name in header])
     complaint = F.concat(F.lit("CSV header does not conform to that of the first file: "), "record")
-    is_data = F.when(~F.col("is_header"), True).when(agrees, False).otherwise(F.raise_error(complaint))
-    return parsed.where(is_data).select(*fields, *(F.col("folders")[name] for name in folders)).toDF(*header, *folders)
+    # A filter would be merged with the caller's, which could then meet a header first, or drop it unchecked.
+    data = F.when(~F.col("is_header"), F.array("fields")).when(agrees, F.array()).otherwise(F.raise_error(complaint))
+    return parsed.select(F.inline(data), *(F.col("folders")[name] for name in folders)).toDF(*header, *folders)
 
 
 def write_csv(df: DataFrame, path: str, split_col: str | None = None) -> None:

@@ -57,3 +57,11 @@ def test_quotes_in_the_midst_of_a_field_never_swallow_rows(spark, tmp_path):
     with pytest.raises(Exception, match="quote in the midst of a field"):
         scan_csv(spark, str(tmp_path / "two.csv"), NOTES).collect()
     assert scan_csv(spark, str(tmp_path / "two.csv"), NOTES, whole_files=True).count() == 2
+
+
+def test_a_callers_filter_neither_meets_a_header_nor_hides_a_wrong_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    assert scan_csv(spark, str(tmp_path), "x int, y int").where("x IS NOT NULL AND y > 0").collect() == [(1, 2)]
+    (tmp_path / "b.csv").write_text("y,x\n5,6\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path), "x int, y int").where("x IS NOT NULL AND y > 0").collect()
