@@ -6,12 +6,13 @@ With two tags, that and a bias say all that a table of transition weights would.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from chartloom.llm.hashing import KeyIndex
-from chartloom.llm.texts import following, previous
+from chartloom.llm.texts import alone, following, previous
 from chartloom.models.descent import minimise
 
 _MAX_SCORE = 30.0
@@ -26,9 +27,17 @@ class Posterior(NamedTuple):
     log_partition: float
 
 
-def forward_backward(scores: np.ndarray, coupling: float, bounds: np.ndarray) -> Posterior:
-    """Exact marginals for sequences laid end to end, given each token's score for being marked."""
+def forward_backward(
+    scores: np.ndarray, coupling: float, bounds: np.ndarray, left: float = 0.0, right: float = 0.0
+) -> Posterior:
+    """Exact marginals for sequences laid end to end, given each token's score for being marked.
+
+    For a part of a longer chain, ``left`` and ``right`` are the chances of the tokens next to it, each as judged from
+    its own side of the chain alone.
+    """
     odds, ones, pull = np.exp(_moderate(scores)), np.ones(len(scores)), np.expm1(_moderate(coupling))
+    odds[:1] *= 1 + pull * left
+    odds[-1:] *= 1 + pull * right
     from_previous, from_following = 1 + pull * previous(ones, bounds), 1 + pull * following(ones, bounds)
     forward = _iterate(odds * from_previous, odds, ones)
     backward = _iterate((odds * from_following)[::-1], odds[::-1], ones)[::-1]
@@ -37,6 +46,17 @@ def forward_backward(scores: np.ndarray, coupling: float, bounds: np.ndarray) ->
     return Posterior(marked, marked * before / (1 + before), float(np.log1p(forward).sum()))
 
 
+def marginals_in_parts(parts: list[np.ndarray], coupling: float) -> Iterator[np.ndarray]:
+    """Exact marginals for each part of one chain's scores, none empty. Parts pass one number each way."""
+    rights = [0.0]
+    for scores in parts[:0:-1]:
+        rights.append(forward_backward(scores, coupling, alone(scores).bounds, right=rights[-1]).marked[0])
+    left = 0.0
+    for (scores, bounds), right in zip(map(alone, parts), reversed(rights)):
+        yield forward_backward(scores, coupling, bounds, left, right).marked
+        left = forward_backward(scores, coupling, bounds, left).marked[-1]
+
+
 def _moderate(scores: np.ndarray | float) -> np.ndarray | float:
     return np.clip(scores, -_MAX_SCORE, _MAX_SCORE)
 
@@ -64,10 +84,13 @@ class Chain(NamedTuple):
     bias: float
     coupling: float
 
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """Each token's score for being marked. ``features`` has one column of 64-bit keys for each token."""
+        return self.bias + sum(self.weights[self.features.find(keys)] for keys in features)
+
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each token's chance of being marked. ``features`` has one column of 64-bit keys for each token."""
-        scores = self.bias + sum(self.weights[self.features.find(keys)] for keys in features)
-        return forward_backward(scores, self.coupling, bounds).marked
+        """Each token's chance of being marked."""
+        return forward_backward(self.scores(features), self.coupling, bounds).marked
 
 
 def fit_chain(features: np.ndarray, marks: np.ndarray, bounds: np.ndarray, penalty: float) -> Chain:

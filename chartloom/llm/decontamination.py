@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.distribution import IDENTITY, Shared, disclose, enclose, identity
-from chartloom.llm.qgram_index import Excerpts, Matches, QgramIndex, edit_budgets
+from chartloom.llm.qgram_index import Excerpts, QgramIndex, edit_budgets
 from chartloom.llm.texts import (
     SPACE,
+    STEP_BYTES,
     Joined,
     bounded_slices,
     bounds_of,
+    byte_offsets,
     code_points,
     encode,
     fold,
+    fold_in_parts,
     following,
     from_utf8,
     owners,
@@ -38,7 +41,7 @@ from chartloom.llm.texts import (
     ranges,
     steps,
     text_bytes,
-    totals,
+    utf8,
     whole_text,
 )
 from chartloom.llm.words import is_letter_or_digit
@@ -54,9 +57,8 @@ TELLING_BYTES = 16
 _CLOSEST = ["edits", "start", "end", "n_bytes"]
 _FIND = ["item_id", *_CLOSEST, "n_found", "n_passages"]
 _FINDS = f"array<struct<{', '.join(f'{name}: bigint' for name in _FIND)}>>"
-# What a passage's two numbers and its offset add to its text, and the code points at which UTF-8 needs another byte.
+# What a passage's two numbers and its offset add to its text.
 _NUMBER_BYTES = 20
-_UTF8_LIMITS = [0, 0x80, 0x800, 0x10000]
 
 
 class _Tolerance(NamedTuple):
@@ -207,20 +209,29 @@ class _ItemIndex:
         self._wordings = QgramIndex(characters, error_rate, q, excerpts)
         self._items, self._bounds = passages.drop_columns("passage"), bounds_of(n_items.to_numpy())
 
-    def search(self, texts: pa.Array) -> pa.Table:
+    def search(self, texts: pa.Array, size: int = STEP_BYTES) -> pa.Table:
         """One find for each passage of each item that is quoted whole or in part, with the ``row`` of the text."""
-        characters = code_points(texts)
-        words, origins = fold(characters, is_letter_or_digit)
-        whole, partly = self._wordings.search_with_excerpts(words)
-        found = Matches(*np.concatenate([whole, partly], axis=1))
-        start, last = origins[np.stack([found.start, found.end - 1])] - characters.bounds[found.text]
-        n_items = self._bounds[found.passage + 1] - self._bounds[found.passage]
-        items = self._items.take(ranges(self._bounds[found.passage], n_items))
-        quoted = characters.values[ranges(start + characters.bounds[found.text], last + 1 - start)]
-        n_bytes = totals(np.searchsorted(_UTF8_LIMITS, quoted, "right"), bounds_of(last + 1 - start))
-        row, *closest = (np.repeat(values, n_items) for values in (found.text, found.edits, start, last + 1, n_bytes))
-        n_found = np.repeat([1, 0], [len(whole.text), len(partly.text)]).repeat(n_items)
-        return pa.table([items["item_id"], *closest, n_found, items["n_passages"], row], [*_FIND, "row"])
+        text, wording, partial, edits, *stretch = self._closest(texts, size)
+        start, end = np.stack(stretch) - bounds_of(pc.utf8_length(texts).to_numpy())[text]
+        first_byte, end_byte = byte_offsets(utf8(texts).values, np.stack(stretch), size)
+        n_items = self._bounds[wording + 1] - self._bounds[wording]
+        items = self._items.take(ranges(self._bounds[wording], n_items))
+        row, *found = np.stack([text, edits, start, end, end_byte - first_byte, 1 - partial]).repeat(n_items, axis=1)
+        return pa.table([items["item_id"], *found, items["n_passages"], row], [*_FIND, "row"])
+
+    def _closest(self, texts: pa.Array, size: int) -> np.ndarray:
+        """A column for each text and wording it quotes: both, 1 for a mere excerpt, and the best edits, start and end.
+
+        The parts of a long text overlap so far that every match lies whole in one of them.
+        """
+        best = np.zeros((6, 0), np.int64)
+        for words, origins, _ in fold_in_parts(texts, is_letter_or_digit, self._wordings.reach, size):
+            for partial, (text, wording, edits, start, end) in enumerate(self._wordings.search_with_excerpts(words)):
+                found = [text, wording, np.full_like(text, partial), edits, origins[start], origins[end - 1] + 1]
+                best = np.concatenate([best, found], axis=1)
+            best = best[:, np.lexsort(best[::-1])]
+            best = best[:, np.diff(best[:2], prepend=-1).any(axis=0)]
+        return best
 
 
 def _finds(text: Column, earlier: Column, passages: Shared[_Passages]) -> Column:

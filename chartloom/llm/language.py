@@ -23,7 +23,7 @@ from chartloom.llm.context_table import code_terms, term_keys
 from chartloom.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
 from chartloom.llm.distribution import Shared, disclose, enclose
 from chartloom.llm.hashing import KeyIndex
-from chartloom.llm.texts import Joined, code_points, encode, fold, owners, per_text, steps, totals, whole_text
+from chartloom.llm.texts import Joined, encode, fold_in_parts, owners, per_text, steps, totals, whole_text
 from chartloom.llm.words import is_letter
 from chartloom.sources.scratch import Snapshot, passing_snapshots, snapshot
 
@@ -49,11 +49,14 @@ class LanguageModels:
         return {"lang_pred": guess["lang"], "score": guess["score"], "bits": guess["bits"]}
 
     def _guess(self, texts: pa.Array) -> pa.Array:
-        trees, words = self.trees.value, _letters(texts)
-        grams = pa.array(longest_grams(words, self.order)).dictionary_encode()
-        distinct, uses = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
-        lengths = [totals(tree.code_lengths(distinct)[uses], words.bounds) for tree in trees.values()]
-        return _shortest(texts, list(trees), np.array(lengths or [np.zeros(len(texts))]))
+        trees = self.trees.value
+        lengths = np.zeros((max(len(trees), 1), len(texts)))
+        for grams, bounds in _gram_parts(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            for so_far, tree in zip(lengths, trees.values()):
+                so_far += totals(tree.code_lengths(distinct)[uses], bounds)
+        return _shortest(texts, list(trees), lengths)
 
     def add_guesses(self, docs: DataFrame, text: str) -> DataFrame:
         """The documents with the columns of ``identify``."""
@@ -70,24 +73,27 @@ class _FrequentTerms:
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """For each language and text, the sum of the terms that are held here."""
-        words, lengths = _letters(texts), []
-        grams, uses = np.unique(longest_grams(words, self._order), return_inverse=True)
-        wanted = list(term_keys(grams, self._order))
-        for index, bits in self._bits:
-            each = np.zeros(len(grams))
-            for positions, keys in wanted:
-                each[positions] += bits[index.find(keys.view(np.uint64))]
-            lengths.append(totals(each[uses], words.bounds))
-        return np.array(lengths)
+        lengths = np.zeros((len(self._bits), len(texts)))
+        for grams, bounds in _gram_parts(texts, self._order):
+            distinct, uses = np.unique(grams, return_inverse=True)
+            wanted = list(term_keys(distinct, self._order))
+            for so_far, (index, bits) in zip(lengths, self._bits):
+                each = np.zeros(len(distinct))
+                for positions, keys in wanted:
+                    each[positions] += bits[index.find(keys.view(np.uint64))]
+                so_far += totals(each[uses], bounds)
+        return lengths
 
     def missed(self, texts: pa.Array) -> pa.ListArray:
         """For each text, every ``key`` that is not held here, with the ``n`` times that the text needs it."""
-        words, missed = _letters(texts), []
-        for positions, keys in term_keys(longest_grams(words, self._order), self._order):
-            rare = self._keys.find(keys.view(np.uint64)) < 0
-            missed.append(pa.table({"row": owners(positions[rare], words.bounds), "key": keys[rare]}))
-        uses = pa.concat_tables(missed).group_by(["row", "key"], use_threads=False).aggregate([([], "count_all")])
-        row, *fields = (column.to_numpy() for column in uses.sort_by("row").select(["row", "key", "count_all"]).columns)
+        names, uses = ["row", "key", "n"], []
+        for grams, bounds in _gram_parts(texts, self._order):
+            for positions, keys in term_keys(grams, self._order):
+                rare = self._keys.find(keys.view(np.uint64)) < 0
+                uses.append(pa.table([owners(positions[rare], bounds), keys[rare], np.ones_like(keys[rare])], names))
+            summed = pa.concat_tables(uses).group_by(["row", "key"], use_threads=False).aggregate([("n", "sum")])
+            uses = [summed.rename_columns({"n_sum": "n"}).select(names)]
+        row, *fields = (column.to_numpy() for column in uses[0].sort_by("row").columns)
         bounds = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["key", "n"]))
 
@@ -127,8 +133,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels | LanguageTables,
     """Add each document's ``lang_pred``, ``score`` and ``bits``, which depend on its whole text alone.
 
     A null or empty text, one without a letter, and any text if no language was learned, is ``und`` with score 0.
-    Ties go to the language that sorts first. Every row comes back, repeats too, with its other columns; those
-    named like the added ones are replaced. The table may be empty.
+    A very long text is coded whole, a part at a time. Ties go to the language that sorts first. Every row comes back,
+    repeats too, with its other columns; those named like the added ones are replaced. The table may be empty.
     """
     return models.add_guesses(docs, text)
 
@@ -155,8 +161,11 @@ def fit_languages(
     return LanguageModels(Shared(docs.sparkSession, trees), order)
 
 
-def _letters(texts: pa.Array) -> Joined:
-    return encode(fold(code_points(texts), is_letter)[0])
+def _gram_parts(texts: pa.Array, order: int, size: int = _STEP_BYTES) -> Iterator[Joined]:
+    """The longest gram at each byte of a step's words. A long text comes in parts, which keep their true contexts."""
+    for words, _, n_repeated in fold_in_parts(texts, is_letter, order, size):
+        letters, context = encode(words), len(str(words.values[:n_repeated], "utf-32-le").encode())
+        yield Joined(longest_grams(letters, order)[context:], np.maximum(letters.bounds - context, 0))
 
 
 def _shortest(texts: pa.Array, languages: list[str], lengths: np.ndarray) -> pa.Array:
@@ -175,8 +184,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for name in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                for rows in steps(texts, _STEP_BYTES):
-                    grams, n = np.unique(longest_grams(_letters(texts[rows]), order), return_counts=True)
+                for part in (part for rows in steps(texts, _STEP_BYTES) for part in _gram_parts(texts[rows], order)):
+                    grams, n = np.unique(part.values, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(name, len(n)), "gram": grams.view(np.int64), "n": n})
 
     partial = labelled.mapInArrow(count, "lang string, gram bigint, n bigint")

@@ -75,6 +75,11 @@ class QgramIndex:
         needed = _grams_left(excerpts.length, excerpts.budget, q)
         np.minimum.at(self._least_needed, owners(excerpts.start, passages.bounds), needed)
 
+    @property
+    def reach(self) -> int:
+        """No match has more characters than this."""
+        return self._longest + self._strip
+
     def search(self, texts: Joined) -> Matches:
         """For each text and each passage within budget in it, a match with the fewest edits."""
         return self.search_with_excerpts(texts)[0]

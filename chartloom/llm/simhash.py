@@ -9,6 +9,8 @@ bit planes, and the links are joined into components.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -31,7 +33,9 @@ RADIUS = 2
 MAX_RADIUS = 8
 HASH_SEED = 42
 
-_SHINGLES_PER_STEP = 2**15
+# A part has at most half as many words as bytes, so the votes of its shingles fit 16 bits.
+_PART_BYTES = 2**16
+_WHITE_SPACE = re.compile(rb"\s")
 _SHARD_ROWS = 2**13
 _BUCKET = ["mask", "bits"]
 
@@ -44,14 +48,12 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprint(data: bytes) -> bytes:
-        words = data.lower().split()
-        width = min(shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(islice(words, place, None) for place in range(width))))
-        hashes, votes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8"), np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-            bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes)).tobytes()
+        votes, n_shingles = np.zeros(64, np.int64), 0
+        for shingles in _shingle_parts(data, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            n_shingles += len(hashes)
+        return np.packbits(2 * votes > n_shingles).tobytes()
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(map(fingerprint, texts.to_pylist())), "<i8"))
@@ -59,6 +61,20 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
     return per_text(text_bytes(text), fingerprints, "bigint")
 
 
+def _shingle_parts(data: bytes, width: int, size: int = _PART_BYTES) -> Iterator[Iterator[bytes]]:
+    """A text's shingles, from about ``size`` bytes at a time. Parts end at white space and hand on their last words."""
+    words, start, too_few = [], 0, True
+    while start < len(data):
+        gap = _WHITE_SPACE.search(data, start + size)
+        stop = gap.end() if gap else len(data)
+        words, start = words + data[start:stop].lower().split(), stop
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(islice(words, place, None) for place in range(width))))
+            words, too_few = words[len(words) - width + 1 :], False
+    if too_few and words:
+        yield iter([b" ".join(words)])
+
+
 def group_near_copies(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:

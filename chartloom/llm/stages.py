@@ -25,7 +25,7 @@ def _enclosed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects; a score at the threshold is a rejection.
 
-    Null and empty texts and clean repeated rows stay. A very long text is scored whole, in one step of one task.
+    Null and empty texts and clean repeated rows stay. A very long text is scored whole, a part at a time.
     """
     scored = score_toxicity(_enclosed(docs), learn_toxicity(spark, data_dir), text="row.text")
     return disclose(scored.where(F.col("score") < THRESHOLD))
@@ -58,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str, min_bytes: int = TELLING_BYTES) -> DataFrame:
     """Drop the documents that quote the folder's benchmark, as ``is_contaminated`` decides.
 
-    Null and empty texts and clean repeated rows stay. A very long text is searched whole, in one step of one task.
+    Null and empty texts and clean repeated rows stay. A very long text is searched whole, a part at a time.
     """
     marked = find_leaks(_enclosed(docs), read_table(spark, data_dir, "benchmark"), key="row.doc_id", text="row.text")
     return disclose(marked.where(~is_contaminated("row.text", min_bytes)))

@@ -1,11 +1,12 @@
 """Columns of text as NumPy arrays, inside tasks.
 
-Texts are worked on in steps of a bounded number of bytes. A longer text is a step of its own, so a task's
-memory follows its longest text and not its number of rows.
+Texts are worked on in steps of a bounded number of bytes. A longer text is a step of its own, which
+``character_parts`` and ``fold_in_parts`` read a part at a time, so that only its bytes are ever held whole.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -33,6 +34,19 @@ class Joined(NamedTuple):
     bounds: np.ndarray
 
 
+class FoldedPart(NamedTuple):
+    """Characters and their origins as ``fold`` gives them. The first ``n_repeated`` also ended the part before."""
+
+    words: Joined
+    origins: np.ndarray
+    n_repeated: int
+
+
+def alone(values: np.ndarray) -> Joined:
+    """The values as one sequence."""
+    return Joined(values, np.array([0, len(values)]))
+
+
 def whole_text(text: ColumnOrName) -> Column:
     """The text with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
@@ -102,6 +116,18 @@ def code_points(texts: pa.Array) -> Joined:
     return Joined(points, bounds_of(pc.utf8_length(texts).to_numpy()))
 
 
+def is_long(texts: pa.Array, size: int) -> bool:
+    """Whether a step is a single text of more than ``size`` bytes."""
+    return len(texts) == 1 and len(utf8(texts).values) > size
+
+
+def character_parts(text: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The characters of a single string as numbers, about ``size`` bytes at a time. No part is empty."""
+    data = utf8(text).values
+    chunks = (data[start : start + size].tobytes() for start in range(0, len(data), size))
+    return (np.frombuffer(part.encode("utf-32-le"), "<u4") for part in codecs.iterdecode(chunks, "utf-8"))
+
+
 def encode(characters: Joined) -> Joined:
     """Code points as UTF-8 bytes."""
     data = np.frombuffer(str(characters.values, "utf-32-le").encode(), np.uint8)
@@ -113,6 +139,17 @@ def character_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
 
 
+def byte_offsets(data: np.ndarray, characters: np.ndarray, size: int = STEP_BYTES) -> np.ndarray:
+    """Offsets in the characters of UTF-8 bytes as offsets in the bytes, which are read ``size`` at a time."""
+    offsets, n_before = np.full(characters.shape, len(data)), 0
+    for start in range(0, len(data) if characters.size else 0, size):
+        starts = character_starts(data[start : start + size])[:-1]
+        here = (characters >= n_before) & (characters < n_before + len(starts))
+        offsets[here] = start + starts[characters[here] - n_before]
+        n_before += len(starts)
+    return offsets
+
+
 def translate(points: np.ndarray, rule: Callable[[str], int], dtype: str = "<u4") -> np.ndarray:
     """``rule`` of every character. It is asked once for each distinct one."""
     present = np.bincount(points[points >= _ASCII], minlength=_ASCII)
@@ -130,6 +167,23 @@ def fold(characters: Joined, in_word: Callable[[str], bool]) -> tuple[Joined, np
     return Joined(lowered[origins], np.searchsorted(origins, characters.bounds)), origins
 
 
+def fold_in_parts(texts: pa.Array, in_word: Callable[[str], bool], overlap: int, size: int) -> Iterator[FoldedPart]:
+    """The ``fold`` of a step. A long text comes in parts that overlap by so many characters after folding."""
+    if not is_long(texts, size):
+        yield FoldedPart(*fold(code_points(texts), in_word), 0)
+        return
+    values, origins = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    last, n_before = np.array([SPACE], "<u4"), 0
+    for points in character_parts(texts, size):
+        # The character before the part decides whether a gap at its start follows a word.
+        words, places = fold(alone(np.concatenate([last, points])), in_word)
+        repeated = np.arange(max(0, len(values) - overlap), len(values))
+        values = np.concatenate([values[repeated], words.values[places > 0]])
+        origins = np.concatenate([origins[repeated], places[places > 0] + n_before - 1])
+        yield FoldedPart(alone(values), origins, len(repeated))
+        last, n_before = points[-1:], n_before + len(points)
+
+
 def previous(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The element before each one, or zero at the start of a sequence."""
     shifted = np.empty(len(values) + 1, values.dtype)

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName
 from chartloom.functions.numeric import sigmoid
-from chartloom.llm.chain import Chain, fit_chain
+from chartloom.llm.chain import Chain, fit_chain, marginals_in_parts
 from chartloom.llm.distribution import Shared
-from chartloom.llm.texts import SPANS, list_values, per_text, span_lists, steps, totals, whole_text
+from chartloom.llm.texts import SPANS, is_long, list_values, per_text, span_lists, steps, totals, whole_text
 from chartloom.llm.toxic_spans import infer_spans, without_near_copies
-from chartloom.llm.words import N_FEATURES, split_words
+from chartloom.llm.words import N_FEATURES, Words, join_parts, split_words, word_parts
 from chartloom.models.descent import minimise
 from chartloom.operators.sampling import bounded_sample
 from chartloom.operators.shaping import union_all
@@ -31,6 +31,8 @@ from chartloom.sources.scratch import Snapshot, passing_snapshots
 
 THRESHOLD = 0.7
 
+_STEP_BYTES = 2**17
+_TAGGED = f"struct<toxic_words: double, n_words: bigint, spans: {SPANS}>"
 _SEQUENCE_WORDS = 16
 _FAINT = 0.05
 _CHAIN_PENALTY = 0.3
@@ -54,8 +56,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add each document's ``score`` and ``spans``, which depend on its whole text alone.
 
-    A null or empty text, or one without words, scores 0 and has no spans. Every row comes back, repeats too, with
-    its other columns; those named like the added ones are replaced. The table may be empty.
+    A null or empty text, or one without words, scores 0 and has no spans. A very long one is one chain, worked
+    through a part at a time. Every row comes back, repeats too, with its other columns; those named like the added
+    ones are replaced. The table may be empty.
     """
     return docs.withColumns(model.assess(text))
 
@@ -129,18 +132,38 @@ def _training_sequences(
 
 
 def _tag(text: ColumnOrName, chain: Shared[Chain]) -> Column:
-    def tag(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        chances = chain.value.marginals(words.features, words.bounds)
-        # Squared, so that the faint chances of a long clean text do not add up to a toxic word. A word that comes
-        # again between the same neighbours, as in a repeated line, is no further evidence.
-        evidence = np.square(chances)
-        evidence[words.echoes(np.flatnonzero(chances > _FAINT))] = 0
-        counts = totals(evidence, words.bounds).round(9), np.diff(words.bounds)
-        spans = span_lists(*words.runs(chances > 0.5), len(texts))
-        return pa.StructArray.from_arrays([*counts, spans], ["toxic_words", "n_words", "spans"])
-
-    return per_text(whole_text(text), tag, f"struct<toxic_words: double, n_words: bigint, spans: {SPANS}>", 2**17)
+    return per_text(whole_text(text), lambda texts: _tag_step(texts, chain.value), _TAGGED, _STEP_BYTES)
+
+
+def _tag_step(texts: pa.Array, chain: Chain, size: int = _STEP_BYTES) -> pa.Array:
+    if is_long(texts, size):
+        words, chances, other_evidence, n_others = _suspect_words(texts, chain, size)
+    else:
+        words, other_evidence, n_others = split_words(texts), 0.0, 0
+        chances = chain.marginals(words.features, words.bounds)
+    # Squared, so that the faint chances of a long clean text do not add up to a toxic word. A word that comes
+    # again between the same neighbours, as in a repeated line, is no further evidence.
+    evidence = np.square(chances)
+    evidence[words.echoes(np.flatnonzero(chances > _FAINT))] = 0
+    counts = (totals(evidence, words.bounds) + other_evidence).round(9), np.diff(words.bounds) + n_others
+    spans = span_lists(*words.runs(chances > 0.5), len(texts))
+    return pa.StructArray.from_arrays([*counts, spans], ["toxic_words", "n_words", "spans"])
+
+
+def _suspect_words(text: pa.Array, chain: Chain, size: int) -> tuple[Words, np.ndarray, float, int]:
+    """A long text's words of more than faint chance and their neighbours; of the others, only evidence and number."""
+    scores = [chain.scores(words.features) for words in word_parts(text, size) if len(words.starts)]
+    marginals, kept, kept_chances, other_evidence, n_others = marginals_in_parts(scores, chain.coupling), [], [], 0.0, 0
+    for words in word_parts(text, size):
+        chances = next(marginals) if len(words.starts) else np.zeros(0)
+        # The words beyond both ends of the part may be suspect too.
+        suspect = np.pad(chances > _FAINT, 1, constant_values=True)
+        needed = suspect[:-2] | suspect[1:-1] | suspect[2:]
+        kept.append(words.only(needed))
+        kept_chances.append(chances[needed])
+        other_evidence += np.square(chances[~needed]).sum()
+        n_others += np.count_nonzero(~needed)
+    return join_parts(kept), np.concatenate(kept_chances), other_evidence, n_others
 
 
 def _fit_score(evidence: pa.Table) -> tuple[float, float, float]:

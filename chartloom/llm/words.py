@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from chartloom.llm.hashing import SPREAD, mix
-from chartloom.llm.texts import code_points, following, owners, previous, translate
+from chartloom.llm.texts import (
+    STEP_BYTES,
+    Joined,
+    alone,
+    character_parts,
+    code_points,
+    following,
+    is_long,
+    owners,
+    previous,
+    translate,
+)
 
 # Besides the whole word, its first so many letters are features. They carry over to forms that were never seen.
 STEM_LENGTHS = (5, 3)
@@ -41,6 +53,11 @@ class Words(NamedTuple):
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """Of the words of a single text, those that a mask chooses."""
+        starts, bounds = alone(self.starts[chosen])
+        return Words(self.features[:, chosen], bounds, starts, self.ends[chosen], self.text_bounds)
+
     def runs(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each run of marked words: its text, and where in that text's characters it starts and ends."""
         first = np.flatnonzero(marks & ~previous(marks, self.bounds))
@@ -68,16 +85,51 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, without regard to case."""
+    if is_long(texts, STEP_BYTES):
+        return join_parts(list(word_parts(texts, STEP_BYTES)))
     points, text_bounds = code_points(texts)
-    lowered = translate(points, lambda character: ord(character.lower()[0]) if is_letter_or_digit(character) else 0)
+    return _hashed_words(Joined(_lower_or_zero(points), text_bounds))
+
+
+def word_parts(text: pa.Array, size: int) -> Iterator[Words]:
+    """The words of a single text, from about ``size`` bytes at a time. No word is cut, and offsets are the text's."""
+
+    def of_part(lowered: np.ndarray, offset: int) -> Words:
+        features, bounds, starts, ends, _ = _hashed_words(alone(lowered))
+        return Words(features, bounds, starts + offset, ends + offset, np.array([0, offset + len(lowered)]))
+
+    unfinished, offset = [np.zeros(0, "<u4")], 0
+    for lowered in map(_lower_or_zero, character_parts(text, size)):
+        if len(gaps := np.flatnonzero(lowered == 0)):
+            finished = np.concatenate([*unfinished, lowered[: gaps[-1]]])
+            yield of_part(finished, offset)
+            unfinished, lowered, offset = [], lowered[gaps[-1] :], offset + len(finished)
+        unfinished.append(lowered)
+    yield of_part(np.concatenate(unfinished), offset)
+
+
+def join_parts(parts: list[Words]) -> Words:
+    """The words of consecutive parts of one text."""
+    features, _, starts, ends, text_bounds = zip(*parts)
+    starts, bounds = alone(np.concatenate(starts))
+    return Words(np.hstack(features), bounds, starts, np.concatenate(ends), text_bounds[-1])
+
+
+def _lower_or_zero(points: np.ndarray) -> np.ndarray:
+    return translate(points, lambda character: ord(character.lower()[0]) if is_letter_or_digit(character) else 0)
+
+
+def _hashed_words(characters: Joined) -> Words:
+    """The words of texts in lower case, with zeros between them."""
+    lowered, text_bounds = characters
     inside = lowered > 0
     starts = np.flatnonzero(inside & ~previous(inside, text_bounds))
     ends = np.flatnonzero(inside & ~following(inside, text_bounds)) + 1
 
     # A polynomial hash of any stretch is the difference of two running sums, moved back to the origin.
-    running = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(lowered * np.cumprod(np.full(len(points), SPREAD)), out=running[1:])
-    before, back = running[starts], np.cumprod(np.full(len(points), _INVERSE))[starts]
+    running = np.zeros(len(lowered) + 1, np.uint64)
+    np.cumsum(lowered * np.cumprod(np.full(len(lowered), SPREAD)), out=running[1:])
+    before, back = running[starts], np.cumprod(np.full(len(lowered), _INVERSE))[starts]
     stops = [ends, *(np.minimum(ends, starts + length) for length in STEM_LENGTHS)]
     features = np.stack([mix((running[stop] - before) * back) + np.uint64(kind) for kind, stop in enumerate(stops)])
     return Words(features, np.searchsorted(starts, text_bounds), starts, ends, text_bounds)
