@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.vectors import dot, unit_vector, vector_mean, vector_sum
 from chartloom.operators.joins import attach_summary
+from chartloom.operators.shaping import before_growth
 from chartloom.sources.scratch import snapshot
 
 # Cosines and lengths that agree to this many decimals differ only by rounding error.
 _DECIMALS = 12
 
+LABELS_PER_BLOCK = 512
+
 
 def sum_embeddings(codes: DataFrame, vectors: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Per ``by``: ``n_codes`` distinct codes that have a ``vector`` in ``vectors``, and the sum of those vectors."""
@@ -69,14 +72,19 @@ def least_typical(df: DataFrame, key: str, vector: str, group: str, size: int, m
 def mean_cosines(df: DataFrame, vector: str, label: str, size: int) -> DataFrame:
     """For each two labels, and each label with itself: their rows, and the mean cosine over pairs of different rows.
 
-    The cosines of all pairs add up to the product of the two sums of unit vectors, so no rows are ever paired.
+    The cosines of all pairs add up to the product of the two sums of unit vectors, so no rows are ever paired. The labels
+    are dealt into blocks, and a task pairs those of two blocks, so their number needs no bound.
     """
     units = df.select(label, unit_vector(vector).alias("_unit"))
     sums = snapshot(units.groupBy(label).agg(F.count("*").alias("n"), vector_sum("_unit", size).alias("sum")))
-    one, other = (sums.toDF(f"label_{side}", f"n_{side}", f"sum_{side}") for side in "ab")
+    last_block = sums.count() // LABELS_PER_BLOCK
+    home, visited = F.pmod(F.xxhash64(label), F.lit(last_block + 1)), F.sequence(F.lit(0), F.lit(last_block))
+    dealt = sums.select("*", home.alias("home"), F.explode(visited.cast("array<bigint>")))
+    one, other = (dealt.toDF(f"label_{x}", f"n_{x}", f"sum_{x}", f"block_{x}", f"block_{y}") for x, y in ("ab", "ba"))
+    blocks = ["block_a", "block_b"]
     with_itself = F.when(F.col("label_a") == F.col("label_b"), F.col("n_a")).otherwise(0)
     mean = F.try_divide(dot("sum_a", "sum_b") - with_itself, F.col("n_a").cast("double") * F.col("n_b") - with_itself)
-    pairs = one.join(other, F.col("label_a") <= F.col("label_b"))
+    pairs = before_growth(one, *blocks).join(other, blocks).where(F.col("label_a") <= F.col("label_b"))
     return pairs.select("label_a", "label_b", "n_a", "n_b", mean.alias("mean_cosine"))
 
 
