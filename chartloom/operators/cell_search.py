@@ -3,6 +3,9 @@
 The vectors are divided into cells, whose number grows with the table, and each one is compared only with the
 members of its nearest few cells. Rounds of ``neighbour_graph`` then find most of what that missed. How many cells and
 rounds it takes depends on the data, so both are measured against exact search on a sample.
+
+After the table has changed, the search can start from its earlier result. Only the vectors without a whole list then
+visit cells, and refinement stays in their circles for as long as that makes progress.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +39,7 @@ MEMBERS_PER_BLOCK = 4 * CANDIDATES_PER_STEP
 VISITORS_PER_BLOCK = 2**15
 MIN_RECALL = 0.94
 
-_CALIBRATION_QUERIES = 512
+_SAMPLE_SIZE = 512
 _WIDENING = 4
 # The graph keeps this many times the wanted neighbours, and at least that many for ten, as paths to further ones.
 _GRAPH_WIDTH = 3
@@ -58,12 +62,16 @@ def approximate_neighbours(
     seed: int = 0,
     min_recall: float = MIN_RECALL,
     after_step: Callable[[SearchStep], None] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``k`` close other vectors for every row, with their true cosines: ``query_id, rank, neighbor_id, cosine``.
 
     The first search aims at a mean cosine no more than ``max_cosine_loss`` below that of the exact neighbours. Its
     result is then improved until a sample of at most 512 vectors has ``min_recall`` of its true neighbours.
     Copies of a vector are searched for once, and only as many of them as can appear in a result are candidates.
+
+    ``earlier`` is the stored ``neighbour_lists`` of the table before vectors were added, changed or removed. The recall
+    is then reached on two samples, one of the vectors that had to be searched for again and one of the others.
     """
     marked = vectors.select("id", "vector", F.struct(*(random_bits(n, "vector") for n in (0, 1))).alias("content"))
     copy_no = F.row_number().over(Window.partitionBy("content").orderBy("id"))
@@ -73,29 +81,42 @@ def approximate_neighbours(
         return most_similar(members, vectors, k)
 
     originals = members.where(F.col("copy_no") == 1)
-    sample = snapshot(bounded_sample(originals.select("id", "vector"), ["id"], _CALIBRATION_QUERIES, seed + 1))
+    askers, refine = [originals], refine_graph
+    if earlier is not None:
+        known, unsettled = _still_valid(earlier, members, k)
+        askers = [originals.join(unsettled, "id", how) for how in ("left_semi", "left_anti")]
+        refine = partial(refine_graph, around=unsettled)
+    samples = [snapshot(bounded_sample(df.select("id", "vector"), ["id"], _SAMPLE_SIZE, seed + 1)) for df in askers]
+    sample = union_all(samples)
     exact = snapshot(most_similar(members, sample, 10 * k))
+    truths = [exact] if earlier is None else [_of_queries(exact, some) for some in samples if not some.isEmpty()]
     cells = fit_cells(members, n_members / min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP), seed)
     n_probes = _measure_probes(members, cells, sample, exact, k, max_cosine_loss)
     width, steps = min(_GRAPH_WIDTH * max(k, 10), n_members), []
 
     def measured(kind: str, edges: DataFrame) -> DataFrame:
         stored = snapshot(edges)
-        steps.append(SearchStep(kind, n_probes, measure_recall(stored, exact, k)))
+        steps.append(SearchStep(kind, n_probes, min(measure_recall(stored, truth, k) for truth in truths)))
         log.info("%d vectors in %d cells: %s", n_members, cells.n_cells, steps[-1])
         if after_step:
             after_step(steps[-1])
         return stored
 
-    graph, nodes = measured("cells", _search_until_full(members, cells, n_probes, width)), None
+    if earlier is None:
+        edges = _search_until_full(members, cells, n_probes, width)
+    else:
+        edges = _search_until_full(members, cells, n_probes, width, unsettled)
+        answered = edges.select("neighbor_id", "id", "cosine").toDF("id", "neighbor_id", "cosine")
+        edges = best_edges(union_all([known, edges, answered]), width)
+    graph, nodes = measured("cells", edges), None
     while steps[-1].recall < min_recall and n_probes < cells.n_cells:
         if steps[-1].kind == "refinement" and _has_stalled(steps[-2].recall, steps[-1].recall, min_recall):
-            n_probes = min(2 * n_probes, cells.n_cells)
+            n_probes, refine = min(2 * n_probes, cells.n_cells), refine_graph
             wider = graph.unionByName(_search_until_full(members, cells, n_probes, width))
             graph = measured("cells", best_edges(wider, width))
         else:
             nodes = nodes or Nodes.of(snapshot(with_nearest_cells(members, cells, 1)), "cells")
-            graph = measured("refinement", refine_graph(nodes, graph, width))
+            graph = measured("refinement", refine(nodes, graph, width))
 
     closest_first = collect_in_order(F.struct("neighbor_id", "cosine"), -F.col("cosine"))
     found = graph.groupBy("id").agg(F.slice(closest_first, 1, k + 1).alias("best"))
@@ -105,6 +126,30 @@ def approximate_neighbours(
     return matches.select(F.col("id").alias("query_id"), (F.col("place") + 1).alias("rank"), "match.*")
 
 
+def neighbour_lists(vectors: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each ``id`` and ``vector`` with its ``neighbours`` in a search's result, closest first."""
+    in_order = collect_in_order(F.struct("neighbor_id", "cosine"), "rank").alias("neighbours")
+    lists = matches.groupBy(F.col("query_id").alias("id")).agg(in_order)
+    return vectors.select("id", "vector").join(lists, "id", "left")
+
+
+def _still_valid(earlier: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The earlier edges between unchanged members, and the ids of those that, or whose copies, lack a whole list.
+
+    As in a fresh search, a vector's edges include that to itself, by which its copies find it.
+    """
+    unchanged = snapshot(earlier.join(members, ["id", "vector"], "left_semi").select("id", "neighbours"))
+    edges = unchanged.select("id", F.inline("neighbours"))
+    valid = edges.join(unchanged.select(F.col("id").alias("neighbor_id")), "neighbor_id", "left_semi")
+    known = snapshot(unchanged.selectExpr("id", "id AS neighbor_id", "1D AS cosine").unionByName(valid))
+    lacking = members.join(known.groupBy("id").count().where(F.col("count") > k), "id", "left_anti")
+    return known, snapshot(members.join(lacking.select("content"), "content", "left_semi").select("id"))
+
+
+def _of_queries(exact: DataFrame, queries: DataFrame) -> DataFrame:
+    return exact.join(queries.select(F.col("id").alias("query_id")), "query_id", "left_semi")
+
+
 def _has_stalled(before: float, after: float, wanted: float) -> bool:
     return after - before < _MIN_PROGRESS * (wanted - before)
 
@@ -130,10 +175,14 @@ def _measure_probes(
     return cells.n_cells
 
 
-def _search_until_full(members: DataFrame, cells: Cells, n_probes: int, keep: int) -> DataFrame:
-    """The graph of each original's ``keep`` best matches. Queries whose cells hold too few visit more of them."""
+def _search_until_full(
+    members: DataFrame, cells: Cells, n_probes: int, keep: int, only: DataFrame | None = None
+) -> DataFrame:
+    """The graph of the ``keep`` best matches of all originals or ``only`` some. Who finds too few visits more cells."""
     located = snapshot(with_nearest_cells(members, cells, n_probes))
     asking, answers = located.where(F.col("copy_no") == 1), []
+    if only is not None:
+        asking = snapshot(asking.join(only, "id", "left_semi"))
     while True:
         found = snapshot(asking.select("id").join(_search_cells(located, asking, keep), "id", "left"))
         is_full = F.array_size("best").eqNullSafe(keep) | F.lit(n_probes == cells.n_cells)

@@ -44,13 +44,17 @@ class Nodes(NamedTuple):
         return cls(numbered.select("id", "vector", shard), 1 + total // CIRCLES_PER_SHARD)
 
 
-def refine_graph(nodes: Nodes, graph: DataFrame, width: int) -> DataFrame:
+def refine_graph(nodes: Nodes, graph: DataFrame, width: int, around: DataFrame | None = None) -> DataFrame:
     """One round on a stored graph: each ``id`` keeps the best ``width`` of its neighbours and of theirs.
 
-    A node without neighbours of its own can be found by others, but looks for none.
+    A node without neighbours of its own can be found by others, but looks for none. With ``around``, a table of
+    ``id``, only the circles that hold one of those are compared, and no other vector travels to a shard.
     """
+    seats = _seats(nodes, graph)
+    if around is not None:
+        seats = seats.join(snapshot(seats.join(around, "id", "left_semi").select("circle").distinct()), "circle")
     bars = graph.groupBy("id").agg(F.when(F.count("*") < width, -np.inf).otherwise(F.min("cosine")).alias("bar"))
-    guests = _seats(nodes, graph).groupBy("id", "shard").agg(F.collect_set("circle").alias("circles"))
+    guests = seats.groupBy("id", "shard").agg(F.collect_set("circle").alias("circles"))
     seated = guests.join(nodes.rows.drop("shard").join(bars, "id", "left"), "id")
     offers = before_growth(seated, "shard").groupBy("shard")
     schema = "id bigint, neighbor_id bigint, cosine double"

@@ -9,6 +9,7 @@ from chartloom.plans.embeddings.vectors import (
     nearest_vectors,
     odd_one_out,
     project_embeddings,
+    update_nearest_vectors,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "nearest_vectors",
     "odd_one_out",
     "project_embeddings",
+    "update_nearest_vectors",
 ]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from chartloom.functions.vectors import activate, all_finite, is_nonzero, predict_class, score_linear
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
-from chartloom.operators.cell_search import MIN_RECALL, approximate_neighbours
+from chartloom.operators.cell_search import MIN_RECALL, approximate_neighbours, neighbour_lists
 from chartloom.operators.embeddings import cluster_separation, least_typical, mean_cosines
 from chartloom.operators.neighbours import most_similar
-from chartloom.sources.tables import scan_parquet, small_table
+from chartloom.sources.tables import scan_parquet, small_table, table_paths
 from chartloom.sources.workspace import Workspace
 
 VECTOR_SIZE = 64
@@ -59,10 +59,39 @@ def approx_nearest_vectors(
     return neighbours.withColumnRenamed("query_id", "vec_id")
 
 
-def search_and_report(workspace: Workspace, vectors: DataFrame, k: int, min_recall: float) -> DataFrame:
+def update_nearest_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    size: int = VECTOR_SIZE,
+    min_recall: float = MIN_RECALL,
+) -> DataFrame:
+    """Keep ``k`` close neighbours of every vector current as vectors are added, changed and removed.
+
+    The lists are stored as ``neighbour_lists``. A later run searches only for the vectors that are new, changed or have
+    lost a neighbour, and lets them enter the lists of the others; it widens to all only if ``min_recall`` needs that.
+    If no input file changed, nothing is searched.
+    """
+    workspace, vectors = Workspace(spark, out_dir, notice_changes=True), _directions(spark, data_dir, size)
+    stored = workspace.current("neighbour_lists")
+
+    def search() -> DataFrame:
+        earlier = stored.read(spark) if stored else None
+        return neighbour_lists(vectors, search_and_report(workspace, vectors, k, min_recall, earlier))
+
+    settings = {"k": k, "size": size, "min_recall": min_recall}
+    lists = workspace.materialize("neighbour_lists", search, settings, reads=table_paths(data_dir, "embeddings"))
+    matches = lists.rows.select("id", F.posexplode("neighbours").alias("place", "match"))
+    return matches.select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("rank"), "match.*")
+
+
+def search_and_report(
+    workspace: Workspace, vectors: DataFrame, k: int, min_recall: float, earlier: DataFrame | None = None
+) -> DataFrame:
     """``approximate_neighbours``, with the sampled recall after each step reported as ``neighbour_search``."""
     steps = []
-    neighbours = approximate_neighbours(vectors, k, min_recall=min_recall, after_step=steps.append)
+    neighbours = approximate_neighbours(vectors, k, min_recall=min_recall, after_step=steps.append, earlier=earlier)
     rows = [(number, *step) for number, step in enumerate(steps, start=1)]
     table = small_table(workspace.spark, rows, "step_no int, kind string, n_probes bigint, recall double")
     workspace.report("neighbour_search", table.coalesce(1))

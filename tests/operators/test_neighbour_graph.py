@@ -62,3 +62,15 @@ def test_the_search_goes_on_until_it_has_the_wanted_recall(spark, monkeypatch, r
     recall = recall_of([(row["query_id"], row["neighbor_id"]) for row in found], dict(enumerate(matrix)))
     assert steps[0].recall < 0.8 and recall > 0.92 and steps[-1].recall == pytest.approx(recall, abs=0.02)
     assert steps[-1].kind == ("refinement" if refinement_helps else "cells")
+
+
+def test_a_round_around_some_vectors_compares_only_their_circles(spark):
+    random = np.random.default_rng(4)
+    matrix = random.normal(size=(80, 8))
+    truth = cosines_between(matrix)
+    lists = {one: set(random.choice(np.delete(np.arange(80), one), 3, replace=False).tolist()) for one in range(80)}
+    circles = [lists[host] | {one for one in lists if host in lists[one]} for host in lists]
+    refined = refine_graph(nodes_of(spark, matrix), graph_of(spark, truth, lists), 3, around=spark.range(2))
+    found = {one: {row["neighbor_id"] for row in rows} for one, rows in grouped(rows_of(refined), "id").items()}
+    met = {one: lists[one].union(*(each for each in circles if one in each and each & {0, 1})) - {one} for one in lists}
+    assert found == {one: set(sorted(met[one], key=lambda other: -truth[one, other])[:3]) for one in lists} != lists
