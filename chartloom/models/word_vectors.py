@@ -2,7 +2,8 @@
 
 Spark counts how often two tokens meet, and the matrix of their positive mutual information is factorised. That is
 the matrix which skip-gram factorises implicitly (Levy and Goldberg, 2014). The texts are needed only for the counts,
-no task holds the vocabulary, and the vectors are the same for any cluster and any order of the rows.
+no task holds the vocabulary, and the vectors are the same for any cluster and any order of the rows. Counts add up,
+so a corpus can also be tallied delivery by delivery, with the same vectors in the end.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from chartloom.functions.vectors import is_nonzero, unit_vector
 from chartloom.models.factorization import factorize
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.vocabulary import frequent_tokens
-from chartloom.sources.scratch import passing_snapshots
+from chartloom.sources.scratch import passing_snapshots, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,34 @@ def fit_word2vec(
     """
     with passing_snapshots(df.sparkSession) as store:
         texts = store(df.select(F.col(column).alias("tokens")))
-        frequent = store(frequent_tokens(texts, "tokens", min_count))
-        vocabulary, n_tokens = number_rows(frequent, [F.desc("n_occurrences"), "token"], "row")
-        pairs = store(number_pairs(count_pairs(texts, window), vocabulary))
+        return _learn(frequent_tokens(texts, "tokens", min_count), count_pairs(texts, window), size, seed, n_sweeps)
+
+
+def tally_tokens(df: DataFrame, column: str, window: int | None = 5, earlier: DataFrame | None = None) -> DataFrame:
+    """All that learning needs of the lists, added to an ``earlier`` tally: a ``count`` for each ``one`` and ``other``.
+
+    Where ``other`` is null, it counts the uses of one token. Rare tokens are kept, since they may yet become frequent.
+    """
+    texts = snapshot(df.select(F.col(column).alias("tokens")))
+    uses = frequent_tokens(texts, "tokens", 1).toDF("one", "count")
+    tally = count_pairs(texts, window).unionByName(uses, allowMissingColumns=True)
+    if earlier is None:
+        return tally
+    return tally.unionByName(earlier).groupBy("one", "other").agg(F.sum("count").alias("count"))
+
+
+def fit_from_tally(
+    tally: DataFrame, size: int = 100, min_count: int = 20, seed: int = 0, n_sweeps: int = 3
+) -> DataFrame:
+    """What ``fit_word2vec`` would learn from all the lists behind a stored result of ``tally_tokens``."""
+    frequent = tally.where(F.col("other").isNull() & (F.col("count") >= min_count)).select("one", "count")
+    return _learn(frequent.toDF("token", "n_occurrences"), tally.dropna(subset="other"), size, seed, n_sweeps)
+
+
+def _learn(frequent: DataFrame, counted_pairs: DataFrame, size: int, seed: int, n_sweeps: int) -> DataFrame:
+    with passing_snapshots(frequent.sparkSession) as store:
+        vocabulary, n_tokens = number_rows(store(frequent), [F.desc("n_occurrences"), "token"], "row")
+        pairs = store(number_pairs(counted_pairs, vocabulary))
         learned = factorize(_associations(pairs, vocabulary), (n_tokens, n_tokens), size, n_sweeps, seed=seed)
     log.info("factorised the associations of %d tokens, with losses %s", n_tokens, learned.losses)
 

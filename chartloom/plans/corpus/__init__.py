@@ -2,7 +2,14 @@
 
 from chartloom.plans.corpus.articles import load_article_csv
 from chartloom.plans.corpus.questions import named_word_questions
-from chartloom.plans.corpus.words import clean_corpus_tokens, similar_words, top_words, word_map, word_vectors
+from chartloom.plans.corpus.words import (
+    clean_corpus_tokens,
+    similar_words,
+    top_words,
+    update_word_vectors,
+    word_map,
+    word_vectors,
+)
 
 __all__ = [
     "clean_corpus_tokens",
@@ -10,6 +17,7 @@ __all__ = [
     "named_word_questions",
     "similar_words",
     "top_words",
+    "update_word_vectors",
     "word_map",
     "word_vectors",
 ]

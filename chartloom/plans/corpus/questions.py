@@ -11,7 +11,7 @@ from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.vectors import dot, unit_vector, vector_mean
 from chartloom.operators.neighbours import most_similar
 from chartloom.operators.ordering import number_rows
-from chartloom.plans.corpus.words import MIN_WORD_COUNT, WORD_VECTOR_SIZE, word_vectors
+from chartloom.plans.corpus.words import MIN_WORD_COUNT, WORD_VECTOR_SIZE, learned_words
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
 
@@ -37,9 +37,14 @@ def named_word_questions(
     questions: Sequence[str] = EXAMPLE_QUESTIONS,
     k: int = 10,
     min_count: int = MIN_WORD_COUNT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn the corpus's word vectors once, and give each question's closest words or its odd one out."""
-    return answer_questions(snapshot(word_vectors(spark, data_dir, min_count=min_count)), questions, k)
+    """Learn the corpus's word vectors once, and give each question's closest words or its odd one out.
+
+    With ``model_dir``, the vectors that ``update_word_vectors`` stored there answer, and no document is read.
+    """
+    words, size = learned_words(spark, data_dir, min_count, model_dir)
+    return answer_questions(words, questions, k, size)
 
 
 def answer_questions(

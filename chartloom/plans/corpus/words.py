@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.text import clean_tokens
 from chartloom.models.linear import fit_principal_axes
-from chartloom.models.word_vectors import fit_word2vec
+from chartloom.models.word_vectors import fit_from_tally, fit_word2vec, tally_tokens
 from chartloom.operators.cell_search import MIN_RECALL
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.shaping import spread
 from chartloom.operators.vocabulary import top_tokens
 from chartloom.plans.embeddings.vectors import search_and_report
+from chartloom.sources import filesystem
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.scratch import snapshot
-from chartloom.sources.tables import scan_parquet
+from chartloom.sources.tables import scan_parquet, table_path
 from chartloom.sources.workspace import Workspace
 
 MIN_WORD_COUNT = 20
 WORD_VECTOR_SIZE = 100
+WORD_VECTOR_SEED = 23432098
 
 
 def clean_corpus_tokens(spark: SparkSession, data_dir: str, newline: str = "") -> DataFrame:
@@ -38,13 +41,54 @@ def word_vectors(
     data_dir: str,
     size: int = WORD_VECTOR_SIZE,
     min_count: int = MIN_WORD_COUNT,
-    seed: int = 23432098,
+    seed: int = WORD_VECTOR_SEED,
 ) -> DataFrame:
     """Learn a vector for every frequent word from the words near it, so that words used alike lie close."""
     vectors = fit_word2vec(clean_corpus_tokens(spark, data_dir), "words", size, min_count, seed=seed)
     return vectors.withColumnRenamed("token", "word")
 
 
+def update_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: int = WORD_VECTOR_SIZE,
+    min_count: int = MIN_WORD_COUNT,
+    seed: int = WORD_VECTOR_SEED,
+) -> DataFrame:
+    """Add a delivery of documents to the word vectors stored in ``out_dir``, without reading earlier deliveries again.
+
+    The result is that of ``word_vectors`` on all deliveries together, so a word joins once its uses in all of them
+    reach ``min_count``. A folder that is delivered again counts once, and other options then only repeat the learning.
+    It is an error if its files have changed in between.
+    """
+    workspace, path = Workspace(spark, out_dir), filesystem.qualified(spark, table_path(spark, data_dir, "documents"))
+    stored, delivery = workspace.current("word_tally"), fingerprints(spark, [path])
+    delivered = stored.notes["settings"] if stored else {}
+    if delivered.get(path, delivery[path]) != delivery[path]:
+        raise ValueError(f"{path} has changed since it was counted; deliver further documents in a folder of their own")
+
+    def count() -> DataFrame:
+        earlier = stored.read(spark) if stored else None
+        return tally_tokens(clean_corpus_tokens(spark, data_dir), "words", earlier=earlier)
+
+    def learn() -> DataFrame:
+        return fit_from_tally(tally.rows, size, min_count, seed).withColumnRenamed("token", "word")
+
+    tally = workspace.materialize("word_tally", count, delivered | delivery)
+    settings = {"size": size, "min_count": min_count, "seed": seed}
+    return workspace.materialize("word_vectors", learn, settings, after=[tally]).rows
+
+
+def learned_words(spark: SparkSession, data_dir: str, min_count: int, model_dir: str | None) -> tuple[DataFrame, int]:
+    """Stored word vectors and their size: those that ``update_word_vectors`` keeps in ``model_dir``, or new ones."""
+    if model_dir is None:
+        return snapshot(word_vectors(spark, data_dir, min_count=min_count)), WORD_VECTOR_SIZE
+    model = Workspace(spark, model_dir)
+    words = model.read("word_vectors").where(F.col("n_occurrences") >= min_count)
+    return words, model.current("word_vectors").notes["settings"]["size"]
+
+
 def similar_words(
     spark: SparkSession,
     data_dir: str,
@@ -52,9 +96,10 @@ def similar_words(
     k: int = 10,
     min_count: int = MIN_WORD_COUNT,
     min_recall: float = MIN_RECALL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Build a thesaurus of the corpus: for every frequent word, ``k`` words whose learned vectors lie close to it."""
-    words = number_rows(snapshot(word_vectors(spark, data_dir, min_count=min_count)), ["word"], "id").rows
+    words = number_rows(learned_words(spark, data_dir, min_count, model_dir)[0], ["word"], "id").rows
     matches = search_and_report(Workspace(spark, out_dir), words, k, min_recall)
     named = matches.join(words.select(F.col("id").alias("query_id"), "word"), "query_id").join(
         words.select(F.col("id").alias("neighbor_id"), F.col("word").alias("similar_word")), "neighbor_id"
@@ -62,8 +107,10 @@ def similar_words(
     return named.select("word", "rank", "similar_word", "cosine")
 
 
-def word_map(spark: SparkSession, data_dir: str, min_count: int = MIN_WORD_COUNT) -> DataFrame:
+def word_map(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_WORD_COUNT, model_dir: str | None = None
+) -> DataFrame:
     """Place every frequent word on a plane, by the two directions in which the learned vectors vary most."""
-    words = snapshot(word_vectors(spark, data_dir, min_count=min_count))
-    point = fit_principal_axes(words, "vector", WORD_VECTOR_SIZE, k=2).coordinates("vector")
+    words, size = learned_words(spark, data_dir, min_count, model_dir)
+    point = fit_principal_axes(words, "vector", size, k=2).coordinates("vector")
     return words.select("word", "n_occurrences", point[0].alias("x"), point[1].alias("y"))
