@@ -40,6 +40,8 @@ NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 _BLOCK = 2**12
 _STRETCH_QUERIES = 2**15
 _QUERIES_PER_STEP = 256
+# Queries within this many places share a step, however narrow their windows.
+_MIN_STEP_PLACES = 512
 _ROUNDING = 1e-12
 
 
@@ -196,11 +198,13 @@ def _search(index: DataFrame, n_places: int, window: int, stretch_places: int, w
         finds = pa.schema({"point": pa.binary(), "ids": pa.list_(pa.int64()), "score": pa.float64()})
         if not asking.num_rows or not block.num_rows:
             return finds.empty_table()
+        asking, block = asking.sort_by("place"), block.sort_by("place")
         reach = asking["place"].to_numpy(), block["place"].to_numpy(), window
-        return pa.concat_tables(
+        found = (
             pa.table([asking["point"].take(query), block["ids"].take(row), score], schema=finds)
             for query, row, score in _closest(to_matrix(asking["vector"]), to_matrix(block["vector"]), wanted, reach)
         )
+        return pa.concat_tables([finds.empty_table(), *found])
 
     queries = in_parts(entries.where("asked"), int_div(place, stretch_places), in_window(_BLOCK), "point")
     candidates = in_parts(entries.where(F.size("ids") > 0), in_window(stretch_places), int_div(place, _BLOCK), "ids")
@@ -213,18 +217,32 @@ def _closest(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Query, row and exact distance for each query's ``wanted`` nearest rows and any that may tie with them.
 
-    A matrix product picks them, with a margin for its rounding. ``reach`` gives the places of both sides and the
-    most that they may differ by.
+    A matrix product picks them, with a margin for its rounding. ``reach`` gives the rising places of both sides and
+    the most that they may differ by.
     """
-    last = min(wanted, len(rows)) - 1
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(start, start + _QUERIES_PER_STEP)
-        lengths = np.add.outer(np.square(queries[step]).sum(axis=1), np.square(rows).sum(axis=1))
-        squared, margin = lengths - 2 * queries[step] @ rows.T, _ROUNDING * lengths
-        allowed = True if reach is None else np.abs(np.subtract.outer(reach[0][step], reach[1])) <= reach[2]
+    row_lengths = np.square(rows).sum(axis=1)
+    asking, places, window = reach or (np.zeros(len(queries), np.int64), np.zeros(len(rows), np.int64), 0)
+    for step, near in _steps(asking, places, window):
+        lengths = np.add.outer(np.square(queries[step]).sum(axis=1), row_lengths[near])
+        squared, margin = lengths - 2 * queries[step] @ rows[near].T, _ROUNDING * lengths
+        allowed = reach is None or np.abs(np.subtract.outer(asking[step], places[near])) <= window
+        last = min(wanted, near.stop - near.start) - 1
         limit = np.partition(np.where(allowed, squared + margin, np.inf), last, axis=1)[:, [last]]
         query, row = np.nonzero(allowed & ~(squared - margin > limit))
-        yield start + query, row, np.sqrt(np.square(queries[start + query] - rows[row]).sum(axis=1))
+        query, row = query + step.start, row + near.start
+        yield query, row, np.sqrt(np.square(queries[query] - rows[row]).sum(axis=1))
+
+
+def _steps(asking: np.ndarray, places: np.ndarray, window: int) -> Iterator[tuple[slice, slice]]:
+    """Runs of queries that lie close on the curve, each with the rows in their windows, if there are any."""
+    start = 0
+    while start < len(asking):
+        close = np.searchsorted(asking, asking[start] + max(window, _MIN_STEP_PLACES), "right")
+        stop = min(start + _QUERIES_PER_STEP, close)
+        first, end = np.searchsorted(places, [asking[start] - window, asking[stop - 1] + window + 1])
+        if first < end:
+            yield slice(start, stop), slice(first, end)
+        start = stop
 
 
 def _nearest(finds: DataFrame, by: str, wanted: int) -> DataFrame:

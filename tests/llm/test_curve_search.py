@@ -69,6 +69,25 @@ def test_a_stretch_is_as_long_as_its_densest_queries_allow(spark, monkeypatch, a
     assert curve_search._longest_stretch(index, 1_000) == places
 
 
+def test_queries_meet_their_whole_windows_and_little_else():
+    asking, places = np.arange(-2_000, 22_000, 50), np.arange(20_000)
+    met = np.zeros((len(asking), len(places)), bool)
+    for step, near in curve_search._steps(asking, places, 100):
+        met[step, near] = True
+    assert met[np.abs(np.subtract.outer(asking, places)) <= 100].all() and met.mean() < 0.04
+
+
+def test_a_narrow_window_finds_the_nearest_within_it():
+    random = np.random.default_rng(3)
+    queries, rows = random.normal(size=(300, 4)), random.normal(size=(900, 4))
+    asking, places = np.sort(random.integers(0, 9_000, 300)), np.sort(random.integers(2_000, 6_000, 900))
+    found = curve_search._closest(queries, rows, 3, (asking, places, 10))
+    distances = np.linalg.norm(queries[:, None] - rows, axis=2)
+    distances[np.abs(np.subtract.outer(asking, places)) > 10] = np.inf
+    nearest = {(query, row) for query, each in enumerate(distances) for row in each.argsort()[:3] if each[row] < np.inf}
+    assert {pair for query, row, _ in found for pair in zip(query, row)} == nearest
+
+
 def test_few_vectors_are_all_returned_and_none_give_nothing(spark):
     table = small_table(spark, [(0, [1.0, 0.0]), (1, [4.0, 4.0])], VECTORS)
     assert nearest_neighbours(table, table.where("vec_id = 0"), n_curves=1).collect() == [(0, 1, 1, 5.0)]
