@@ -30,7 +30,14 @@ TOP_K = 50
 MAX_BLOCK_BYTES = 2**22
 
 _HITS = "query bigint, doc_id bigint, score bigint"
-_CELLS_PER_STEP = 2**20
+_MATCHES_PER_STEP = 2**19
+# Matches are added up in a matrix of documents and queries if it has at most this many cells for each, or else sorted.
+_CELLS_PER_MATCH = 8
+_MAX_HELD_HITS = 2**19
+# A query takes this much room in its block beside its terms.
+_QUERY_BYTES = 16
+# Most of a block's memory is its automaton. If one holds all queries' terms, blocks are this many times larger.
+_SHARED_TERMS_FACTOR = 8
 _ALL_DOCUMENTS, _ALL_TERMS = -1, -2
 
 
@@ -71,42 +78,57 @@ class _Block:
         self._askers = lists.value_parent_indices().to_numpy()[np.argsort(terms.indices)].astype(np.int32)
         self._bounds = bounds_of(np.bincount(terms.indices))
 
-    def scores(self, found: TermCounts, impacts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For a bounded number of documents at a time, the matrix of their scores for all queries."""
+    def hits(self, found: TermCounts, impacts: np.ndarray, doc_ids: pa.Array, bars: np.ndarray) -> Iterator[pa.Table]:
+        """The scores that reach their query's bar. The work follows the matches, not the number of queries."""
         starts, width = self._bounds[found.terms], len(self.numbers)
         n_askers = self._bounds[found.terms + 1] - starts
         firsts = np.searchsorted(found.rows, np.arange(len(found.lengths) + 1))
-        for docs in bounded_slices(bounds_of(n_askers)[firsts] + width * np.arange(len(firsts)), _CELLS_PER_STEP):
+        for docs in bounded_slices(bounds_of(n_askers)[firsts], _MATCHES_PER_STEP):
             part = slice(firsts[docs.start], firsts[docs.stop])
             cells = np.repeat((found.rows[part] - docs.start) * width, n_askers[part])
             cells += self._askers[ranges(starts[part], n_askers[part])]
-            sums = np.zeros((docs.stop - docs.start) * width, np.int64)
-            np.add.at(sums, cells, np.repeat(impacts[part], n_askers[part]))
-            yield docs, sums.reshape(-1, width)
+            cells, scores = _sums_reaching(bars, cells, np.repeat(impacts[part], n_askers[part]), len(doc_ids[docs]))
+            if len(cells):
+                yield pa.table({"query": cells % width, "doc_id": doc_ids[docs].take(cells // width), "score": scores})
+
+
+def _sums_reaching(bars: np.ndarray, cells: np.ndarray, amounts: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
+    """The cells of a matrix whose amounts add up to their column's bar at least, and their sums."""
+    if n_rows * len(bars) <= _CELLS_PER_MATCH * len(cells):
+        sums = np.zeros(n_rows * len(bars), np.int64)
+        np.add.at(sums, cells, amounts)
+        reaching = np.flatnonzero(sums.reshape(n_rows, -1) >= bars)
+        return reaching, sums[reaching]
+    cells, places = np.unique(cells, return_inverse=True)
+    sums = np.zeros(len(cells), np.int64)
+    np.add.at(sums, places, amounts)
+    reaching = sums >= bars[cells % len(bars)]
+    return cells[reaching], sums[reaching]
 
 
 class _Leaders:
-    """The best ``k`` documents so far for each query. A score below a query's ``k``-th is turned away at once."""
+    """The best ``k`` documents so far for each query. Its entry in ``bars`` is the score that another must reach."""
 
-    def __init__(self, n_queries: int, k: int):
-        self._k, self._bars = k, np.ones(n_queries, np.int64)
+    def __init__(self, n_queries: int, k: int, max_held: int = _MAX_HELD_HITS):
+        self.bars = np.ones(n_queries, np.int64)
+        self._k, self._max_held = k, min(k * n_queries, max_held)
         self._held = [pa.table(dict.fromkeys(("query", "doc_id", "score"), np.empty(0, np.int64)))]
         self._n_new = 0
 
-    def offer(self, doc_ids: pa.Array, scores: np.ndarray) -> None:
-        docs, queries = np.nonzero(scores >= self._bars)
-        if len(docs):
-            self._held.append(pa.table([queries, doc_ids.take(docs), scores[docs, queries]], self._held[0].schema))
-            self._n_new += len(docs)
-        if self._n_new > self._k * len(self._bars):
-            self.best()
+    def offer(self, hits: pa.Table) -> Iterator[pa.Table]:
+        """Take in some hits. If the leaders are then too many to hold, they are passed on, and only the bars stay."""
+        self._held.append(hits)
+        self._n_new += hits.num_rows
+        if self._n_new > self._max_held and (best := self.best()).num_rows > self._max_held:
+            self._held = [best.schema.empty_table()]
+            yield best
 
     def best(self) -> pa.Table:
         order = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
         held = pa.concat_tables(self._held).combine_chunks().sort_by(order)
         queries = held["query"].to_numpy()
         places = np.arange(len(queries)) - np.searchsorted(queries, queries)
-        self._bars[queries[places == self._k - 1]] = held["score"].to_numpy()[places == self._k - 1]
+        self.bars[queries[places == self._k - 1]] = held["score"].to_numpy()[places == self._k - 1]
         self._held, self._n_new = [held.filter(places < self._k)], 0
         return self._held[0]
 
@@ -133,8 +155,8 @@ def rank_documents(
     a time. Every row of ``docs`` is a document, repeats too; rows of ``queries`` with the same key, null included, are
     one query with the terms of all. Other columns are ignored, and if either table is empty so is the result.
 
-    Queries are broadcast in blocks of about ``max_block_bytes`` of terms, and each block scans the corpus. ``docs`` is
-    read more than once, so hand in a stored table.
+    Queries are broadcast in blocks of about ``max_block_bytes`` of terms, or of eight times that if their distinct
+    terms alone are no more. Each block scans the corpus twice, so hand in a stored table.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
@@ -151,7 +173,10 @@ def _in_blocks(term_lists: DataFrame, max_block_bytes: int) -> DataFrame:
     """Each ``item_id`` that has terms, with its distinct ``terms``, a ``query`` number and the ``block`` it is in."""
     uses = term_lists.toDF("item_id", "terms").select("item_id", F.explode("terms").alias("term"))
     merged = snapshot(uses.groupBy("item_id").agg(F.collect_set("term").alias("terms")))
-    n_bytes = F.octet_length(F.array_join("terms", " ")).cast("long")
+    vocabulary = merged.select(F.explode("terms").alias("term")).distinct()
+    if vocabulary.agg(F.zeroifnull(F.sum(F.octet_length("term") + 1))).first()[0] <= max_block_bytes:
+        max_block_bytes *= _SHARED_TERMS_FACTOR
+    n_bytes = F.octet_length(F.array_join("terms", " ")).cast("long") + _QUERY_BYTES
     placed = running_totals(merged, [], ["item_id"], {"bytes": n_bytes}, has_ties=False)
     start = F.col("bytes_running") - n_bytes
     block = F.floor(start / max_block_bytes)
@@ -164,14 +189,8 @@ def _search(corpus: DataFrame, block: _Block, k: int, scoring: Scoring) -> DataF
     with Shared(spark, block) as queries, Shared(spark, _gather_statistics(corpus, queries)) as statistics:
 
         def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = queries.value.numbers
-            leaders = _Leaders(len(numbers), k)
-            for docs, found in _scanned(batches, queries.value.scanner):
-                if len(found.rows):
-                    for rows, scores in queries.value.scores(found, statistics.value.impacts(found, scoring)):
-                        leaders.offer(docs["doc_id"][rows], scores)
-            best = leaders.best()
-            yield from best.set_column(0, "query", [numbers[best["query"].to_numpy()]]).to_batches()
+            for best in _leading_hits(batches, queries.value, statistics.value, k, scoring):
+                yield from best.set_column(0, "query", [queries.value.numbers[best["query"].to_numpy()]]).to_batches()
 
         hits = corpus.mapInArrow(best_of_task, _HITS)
         n_lanes = math.ceil(k * corpus.rdd.getNumPartitions() / rows_per_task(spark))
@@ -181,6 +200,17 @@ def _search(corpus: DataFrame, block: _Block, k: int, scoring: Scoring) -> DataF
         return snapshot(_ranked(hits, ["query"], k))
 
 
+def _leading_hits(
+    batches: Iterator[pa.RecordBatch], block: _Block, statistics: _Statistics, k: int, scoring: Scoring
+) -> Iterator[pa.Table]:
+    leaders = _Leaders(len(block.numbers), k)
+    for docs, found in _scanned(batches, block.scanner):
+        if len(found.rows):
+            for hits in block.hits(found, statistics.impacts(found, scoring), docs["doc_id"], leaders.bars):
+                yield from leaders.offer(hits)
+    yield leaders.best()
+
+
 def _scanned(batches: Iterator[pa.RecordBatch], scanner: TermScanner) -> Iterator[tuple[pa.RecordBatch, TermCounts]]:
     for batch in batches:
         for rows in steps(batch["text"]):

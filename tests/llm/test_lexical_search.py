@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chartloom.llm import jobs
+from chartloom.llm import jobs, lexical_search
 from chartloom.llm.lexical_search import Scoring, rank_documents
 from chartloom.llm.term_scan import TermScanner
 from chartloom.sources.tables import small_table
@@ -85,6 +86,36 @@ def test_blocks_lanes_and_a_hot_group_of_copies_change_nothing(crowded):
     assert_same_rows(found, plain_ranking(docs, items, 9, k1=12, b=75))
 
 
+def test_many_selective_queries_that_share_their_terms_are_one_block(spark, monkeypatch):
+    draw, words, blocks, search = random.Random(0), [f"w{n}" for n in range(400)], [], lexical_search._search
+    docs = [(number, " ".join(draw.choices(words, k=4))) for number in range(300)]
+    items = [(number, " ".join(draw.choices(words, k=2))) for number in range(500)]
+    monkeypatch.setattr(lexical_search, "_search", lambda *given: blocks.append(given[1]) or search(*given))
+    found = rank_documents(documents(spark, docs), queries(spark, items), k=3, max_block_bytes=2_000)
+    assert_same_rows(found, plain_ranking(docs, items, k=3))
+    assert [len(block.numbers) for block in blocks] == [500]
+
+
+def test_few_matches_need_no_matrix_of_documents_and_queries():
+    bars, cells = np.full(10**6, 5), np.array([10**13, 7, 10**13, 8])
+    reaching, sums = lexical_search._sums_reaching(bars, cells, np.array([2, 4, 3, 9]), n_rows=10**8)
+    assert dict(zip(reaching, sums)) == {8: 9, 10**13: 5}
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50), st.integers(1, 4)), max_size=60), st.integers(1, 9))
+def test_leaders_that_are_passed_on_early_lose_no_winner_and_no_tie(hits, max_held):
+    def winners(rows: list[tuple]) -> list[list[tuple]]:
+        return [sorted((-score, doc) for query, doc, score in rows if query == asked)[:2] for asked in range(4)]
+
+    leaders, passed = lexical_search._Leaders(4, 2, max_held), []
+    for query, doc, score in hits:
+        if score >= leaders.bars[query]:
+            passed += leaders.offer(pa.table({"query": [query], "doc_id": [doc], "score": [score]}))
+    passed.append(leaders.best())
+    assert max(table.num_rows for table in passed) <= 2 * max_held + 1
+    assert winners([tuple(row.values()) for table in passed for row in rows_of(table)]) == winners(hits)
+
+
 def test_very_long_documents_and_queries_count_whole(spark):
     docs = [(1, prose(1, 5_000) + " filler" * 600_000 + " needle"), (2, "needle filler"), (3, "x" * 3_000_000)]
     items = [(1, "needle filler"), (2, prose(2, 50_000) + " " + "x" * 3_000_000)]
