@@ -2,12 +2,16 @@
 
 No merge joins two characters that stand side by side in no piece. Tasks cut their texts at all such places at once,
 encode each distinct stretch by ``backtracking``, and keep the short ones in a bounded cache for their next texts.
+A user-defined piece, such as a chat marker, is a stretch of its own and takes part in no merge.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,17 @@ from sentencepiece import SentencePieceProcessor
 from chartloom.functions import ColumnOrName
 from chartloom.llm.backtracking import Backtracker
 from chartloom.llm.distribution import Shared
-from chartloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel, read_piece_model
+from chartloom.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    Piece,
+    PieceModel,
+    read_piece_model,
+)
 from chartloom.llm.texts import (
     SPACE,
     Joined,
@@ -108,6 +122,8 @@ class Encoder:
         self._ids = {piece.text: number for number, piece in numbered if piece.kind == NORMAL}
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._byte_ids = {_byte_of(piece): number for number, piece in numbered if piece.kind == BYTE}
+        self._whole_ids = {piece.text.encode(): number for number, piece in numbered if piece.kind == USER_DEFINED}
+        self._whole_pieces = re.compile(b"|".join(map(re.escape, sorted(self._whole_ids, key=len, reverse=True))))
         self._unknown = next(number for number, piece in numbered if piece.kind == UNKNOWN)
         self._adds_space = model.adds_space
         self._rewriting_model = content if model.maps_characters or model.trims_spaces else None
@@ -134,6 +150,9 @@ class Encoder:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._never_joined[data[:-1], data[1:]]
         is_cut[bounds] = True
+        for start, end in self._user_defined_spans(data, bounds):
+            is_cut[start + 1 : end] = False
+            is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         stretches = from_utf8(Joined(data, cuts))
         parts = [self._packed_ids(stretches[rows]) for rows in bounded_slices(cuts, _STEP_BYTES)]
@@ -145,6 +164,11 @@ class Encoder:
             ids, offsets = ids[kept], np.searchsorted(kept, offsets)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def _user_defined_spans(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where the texts have user-defined pieces. Of two that overlap, the left one counts, and then the longer."""
+        for start, end in pairwise(bounds.tolist() if self._whole_ids else ()):
+            yield from (match.span() for match in self._whole_pieces.finditer(data.data, start, end))
+
     def _normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as merging sees them. Only a model with rewriting rules needs its own library for that."""
         if self._rewriting_model:
@@ -159,6 +183,8 @@ class Encoder:
         return pa.array(packed, pa.large_binary()).take(distinct.indices)
 
     def _pack(self, stretch: bytes) -> bytes:
+        if stretch in self._whole_ids:
+            return array("i", [self._whole_ids[stretch]]).tobytes()
         ids = array("i")
         for token in self._backtracker.split(stretch.decode()):
             if token in self._ids:

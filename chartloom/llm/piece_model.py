@@ -40,7 +40,7 @@ class PieceModel(NamedTuple):
 
 
 def read_piece_model(content: bytes) -> PieceModel:
-    """The model in a file's content. One whose encoding is not decided by merging alone is an error."""
+    """The model in a file's content. It is an error if more than merges and user-defined pieces decide its ids."""
     model = _fields(content)
     trainer, normalizer = (_settings(b"".join(model[part])) for part in (_TRAINER, _NORMALIZER))
     pieces = [_piece(_settings(entry)) for entry in model[_PIECES]]
@@ -48,8 +48,8 @@ def read_piece_model(content: bytes) -> PieceModel:
         raise ValueError("the model is not of the merging (BPE) type")
     if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARK_SPACES, True):
         raise ValueError("the model must mark spaces, and put them before words")
-    if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-        raise ValueError("the model has user-defined or unused pieces, which override its merges")
+    if any(piece.kind == UNUSED for piece in pieces):
+        raise ValueError("the model has unused pieces, which undo its merges")
     return PieceModel(
         pieces,
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \u2047 ".encode()).decode(),
@@ -61,7 +61,10 @@ def read_piece_model(content: bytes) -> PieceModel:
 
 def _piece(entry: dict) -> Piece:
     [score] = struct.unpack("<f", entry.get(_SCORE, bytes(4)))
-    return Piece(entry[_TEXT].decode().replace(SPACE_MARK, " "), score, entry.get(_KIND, NORMAL))
+    text, kind = entry[_TEXT].decode(), entry.get(_KIND, NORMAL)
+    if kind == USER_DEFINED and " " in text:
+        raise ValueError(f"the user-defined piece {text!r} has an unmarked space, so no text can match it")
+    return Piece(text.replace(SPACE_MARK, " "), score, kind)
 
 
 def _settings(message: bytes) -> dict:

@@ -50,6 +50,9 @@ LIBRARY = SentencePieceProcessor(model_proto=MODEL)
 # A made-up model without ids for bytes, in which all pieces have the same score.
 TINY = field(1, field(1, b"<unk>") + b"\x18\x02") + field(2, b"\x18\x02")
 TINY += b"".join(field(1, field(1, piece.encode())) for piece in ["▁", "a", "b", "ab", "ba", "▁a", "th", "the"])
+# Made-up user-defined pieces that overlap each other and the model's own.
+OWN_PIECES = ["<turn>", "<turn>▁the", "\n\n", "\n\n\n", "▁記▁", "\U0001f9ec", "he.", "e.=", "0a", "0ﬁ"]
+USER_DEFINED = b"".join(field(1, field(1, piece.encode()) + b"\x18\x04") for piece in OWN_PIECES)
 VARIANTS = {
     "as it is": MODEL,
     "no leading space": MODEL + field(3, b"\x18\x00"),
@@ -57,7 +60,9 @@ VARIANTS = {
     "mapped characters": MODEL + SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     + field(3, b"\x18\x01\x20\x01\x28\x01"),
     "no byte ids": TINY + field(3, b"\x20\x00"),
+    "user-defined pieces": MODEL + USER_DEFINED,
 }
+VARIANTS["user-defined pieces and mapped characters"] = VARIANTS["mapped characters"] + USER_DEFINED
 
 
 @pytest.fixture(scope="module", params=VARIANTS)
@@ -112,7 +117,11 @@ def test_the_model_file_is_read_as_its_library_reads_it():
 
 @pytest.mark.parametrize(
     "addition, complaint",
-    [(field(2, b"\x18\x01"), "merging"), (field(1, field(1, b"<own>") + b"\x18\x04"), "user-defined")],
+    [
+        (field(2, b"\x18\x01"), "merging"),
+        (field(1, field(1, b"<own>") + b"\x18\x05"), "unused"),
+        (field(1, field(1, b"my own") + b"\x18\x04"), "unmarked space"),
+    ],
 )
 def test_a_model_that_merging_does_not_decide_is_refused(addition, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -125,6 +134,15 @@ def test_ids_are_those_of_the_library(coders, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
 
 
+def test_user_defined_pieces_stay_whole_and_never_reach_across_texts(coders):
+    (library, encoder, decoder), draw = coders, random.Random(0)
+    parts = [*OWN_PIECES, *FRAGMENTS, "<tu", "rn>", " the"]
+    texts = ["x\n", "\nx", "<tu", "rn>", *("".join(draw.choices(parts, k=12)) for _ in range(3_000))]
+    ids = encoder.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert decoder.decode(ids).to_pylist() == library.decode(ids.to_pylist())
+
+
 @given(st.data())
 def test_any_ids_decode_as_in_the_library(coders, data):
     library, _, decoder = coders
@@ -174,6 +192,13 @@ def test_broken_bytes_null_ids_and_empty_tables(spark, codec):
     assert rows_of(decode_ids(encode_texts(documents(spark, []), codec), codec)) == []
 
 
+def test_a_model_file_with_a_chat_marker_gives_it_one_id(spark, tmp_path):
+    (tmp_path / "chat.model").write_bytes(VARIANTS["user-defined pieces"])
+    codec, text = PieceCodec(spark, str(tmp_path / "chat.model")), "a<turn><turn>b"
+    row = decode_ids(encode_texts(documents(spark, [(1, text)]), codec), codec).first()
+    assert row["ids"][1:-1] == [LIBRARY.vocab_size()] * 2 and row["decoded"] == text
+
+
 def test_a_round_trip_encodes_once_and_shuffles_nothing(spark, codec, capsys):
     decode_ids(encode_texts(spark.range(3).selectExpr("string(id) AS text"), codec), codec).explain()
     plan = capsys.readouterr().out
