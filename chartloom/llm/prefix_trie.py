@@ -25,7 +25,7 @@ from chartloom.llm.node_table import NO_SLOT, NodeTable
 from chartloom.llm.texts import text_bytes, whole_text
 from chartloom.operators.batches import to_python
 from chartloom.operators.ordering import order_within, running_totals
-from chartloom.session import rows_per_task
+from chartloom.session import rows_per_task, shuffle_partitions
 from chartloom.sources.scratch import snapshot
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -72,11 +72,7 @@ def build_prefix_trie(
     a repeated turn. Texts and conversations may be of any length, and other columns are ignored. Without any
     conversation there is no node. Prefixes are compared by digests of 128 bits, and a collision is an error.
     """
-    spark, tokens = turns.sparkSession, n_tokens or F.regexp_count(whole_text(text), F.lit(WORD_PATTERN))
-    content = F.unhex(F.sha2(F.concat(F.unhex(F.sha2(text_bytes(role), 256)), text_bytes(text)), 256))
-    reduced = turns.select(F.col(key).cast("long"), order, content, F.zeroifnull(tokens).cast("long"))
-    reduced = snapshot(reduced.toDF("conv_id", "turn", "content", "n_tokens").dropna(subset="conv_id"))
-
+    spark, reduced = turns.sparkSession, _reduced(turns, key, order, role, text, n_tokens)
     rows = _prefixes(reduced)
     if conversations is not None:
         listed = conversations.select(F.col(key).cast("long").alias("conv_id")).dropna().distinct()
@@ -92,14 +88,28 @@ def build_prefix_trie(
     return PrefixTrie(_added_up(parts), ends)
 
 
+def _content(role: str, text: str) -> Column:
+    return F.unhex(F.sha2(F.concat(F.unhex(F.sha2(text_bytes(role), 256)), text_bytes(text)), 256))
+
+
+def _reduced(turns: DataFrame, key: str, order: str, role: str, text: str, n_tokens: str | None) -> DataFrame:
+    """The stored turns without their texts: ``conv_id``, ``turn``, a digest of the ``content``, and ``n_tokens``."""
+    tokens = n_tokens or F.regexp_count(whole_text(text), F.lit(WORD_PATTERN))
+    reduced = turns.select(F.col(key).cast("long"), order, _content(role, text), F.zeroifnull(tokens).cast("long"))
+    return snapshot(reduced.toDF("conv_id", "turn", "content", "n_tokens").dropna(subset="conv_id"))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    return order_within(turns, ["conv_id"], [F.asc_nulls_first("turn"), "content"], "place", size="n_turns")
+
+
 def _prefixes(turns: DataFrame) -> DataFrame:
     """For each conversation and ``depth`` from 0, the digests of that prefix and its parent. The root's is zero.
 
     A digest is the sum of hashes of the prefix's turns with their places, so a long conversation needs no single task.
     """
-    numbered = order_within(turns, ["conv_id"], [F.asc_nulls_first("turn"), "content"], "place", size="n_turns")
     lanes = {f"lane{n}": F.shiftright(F.xxhash64(F.lit(n), "place", "content"), 32) for n in _LANES}
-    hashed = numbered.withColumns(lanes)
+    hashed = _numbered(turns).withColumns(lanes)
     summed = running_totals(hashed, ["conv_id"], ["place"], {lane: lane for lane in lanes}, has_ties=False)
 
     def digest(sums: list[Column]) -> list[Column]:
@@ -196,6 +206,57 @@ def _node_id(*words: str) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(word), 16, "0") for word in words)))
 
 
+def with_last_turns(
+    nodes: DataFrame,
+    turns: DataFrame,
+    key: str = "conv_id",
+    order: str = "turn",
+    role: str = "role",
+    text: str = "text",
+) -> DataFrame:
+    """Add the ``role`` and ``text`` of each node's last turn, from the ``turns`` that the trie was built from.
+
+    Both are null for the root, and empty where the turn had none. Together with the trie's ``ends``, all nodes then
+    hold every conversation, with each shared beginning once.
+    """
+    places = _numbered(_reduced(turns, key, order, role, text, None)).withColumn("depth", F.col("place") + 1)
+    spoken = turns.select(F.col(key).cast("long"), _content(role, text), whole_text(role), whole_text(text))
+    spoken = spoken.toDF("conv_id", "content", "role", "text").dropDuplicates(["conv_id", "content"])
+    last = places.join(spoken, ["conv_id", "content"]).select("conv_id", "depth", "role", "text")
+    return nodes.drop("role", "text").join(last, ["conv_id", "depth"], "left")
+
+
+def longest_known_prefixes(
+    nodes: DataFrame,
+    turns: DataFrame,
+    key: str = "conv_id",
+    order: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    n_tokens: str | None = None,
+) -> DataFrame:
+    """How much of each conversation in ``turns`` a cache of ``nodes`` holds. These may be any of a trie's nodes.
+
+    Returns ``conv_id``, its ``n_turns`` and ``n_tokens``, and the ``node_id``, ``depth`` and ``cached_tokens`` of its
+    longest prefix among the nodes; without one, these are null, 0 and 0. Turns are read as in ``build_prefix_trie``.
+    """
+    lane = F.pmod(F.xxhash64("conv_id"), F.lit(shuffle_partitions(turns.sparkSession))).alias("lane")
+    prefixes = _prefixes(_reduced(turns, key, order, role, text, n_tokens))
+    prefixes = snapshot(prefixes.select("conv_id", "depth", "n_tokens", _node_id(*_DIGEST).alias("node_id"), lane))
+
+    # A popular opening is looked up once for each lane, and its conversations stay dealt over the lanes.
+    known = prefixes.select("node_id", "lane").distinct().join(nodes, "node_id", "left_semi")
+    found = prefixes.join(known, ["node_id", "lane"], "left_semi").groupBy("conv_id")
+    longest = snapshot(found.agg(F.max_by("node_id", "depth").alias("node_id"), F.max("depth").alias("reach")))
+    return prefixes.drop("node_id").join(longest, "conv_id", "left").groupBy("conv_id").agg(
+        F.max("depth").alias("n_turns"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.max("node_id").alias("node_id"),
+        F.zeroifnull(F.max("reach")).alias("depth"),
+        F.sum(F.when(F.col("depth") <= F.col("reach"), F.col("n_tokens")).otherwise(0)).alias("cached_tokens"),
+    )
+
+
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``: the hash of the ids that end there, ascending and joined by commas.
 

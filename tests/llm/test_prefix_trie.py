@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from chartloom.llm import jobs
 from chartloom.llm.node_table import NO_SLOT, NodeTable, PerfectHash
-from chartloom.llm.prefix_trie import build_prefix_trie
+from chartloom.llm.prefix_trie import build_prefix_trie, longest_known_prefixes, with_last_turns
+from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
 from tests.llm.corpora import plain_trie, turn_lists, with_clashes
 from tests.support import assert_same_rows, rows_of, runs
@@ -112,6 +113,34 @@ def test_no_conversations_give_no_nodes_and_turnless_ones_a_root(spark):
     assert_same_rows(jobs.prefix_report(build_prefix_trie(turns_of(spark, {}), listed)), plain_trie({1: [], 3: []}))
 
 
+def test_nodes_give_back_their_conversations_and_the_known_beginnings_of_new_ones(spark):
+    draw, options = random.Random(0), [("user", "a b"), ("user", "c"), ("assistant", "c"), (None, None)]
+    old, new = ({n: draw.choices(options, k=draw.randint(1, 6)) for n in range(60)} for _ in range(2))
+    trie = build_prefix_trie(turns_of(spark, old))
+    stored = snapshot(with_last_turns(trie.nodes, with_clashes(turns_of(spark, old))))
+    nodes = {row["node_id"]: row for row in rows_of(stored)}
+
+    def path(node_id: str) -> list[tuple]:
+        node = nodes[node_id]
+        return [*path(node["parent_id"]), (node["role"] or None, node["text"] or None)] if node["depth"] else []
+
+    assert stored.count() == len(nodes) == len({tuple(turns[:d]) for turns in old.values() for d in range(7)})
+    assert {row["conv_id"]: path(row["node_id"]) for row in rows_of(trie.ends)} == old
+
+    cache = stored.where("depth IN (2, 3) AND n_convs > 1")
+    cached = {tuple(path(row["node_id"])): row["node_id"] for row in rows_of(cache)}
+
+    def looked_up(number: int, turns: list[tuple]) -> tuple:
+        depth = max((d for d in range(len(turns) + 1) if tuple(turns[:d]) in cached), default=0)
+        words = [len((text or "").split()) for _, text in turns]
+        return number, len(turns), sum(words), cached.get(tuple(turns[:depth])), depth, sum(words[:depth])
+
+    expected = [looked_up(*entry) for entry in new.items()]
+    assert {row[4] for row in expected} == {0, 2, 3}
+    assert sorted(map(tuple, longest_known_prefixes(cache, with_clashes(turns_of(spark, new))).collect())) == expected
+    assert longest_known_prefixes(cache, turns_of(spark, {})).isEmpty()
+
+
 @runs(jobs.conversation_prefixes, "sf0.01")
 def test_the_job_lists_every_prefix(run):
     assert_same_rows(run.rows, plain_trie(turn_lists(run.input("conversations"))))
