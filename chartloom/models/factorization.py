@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,6 +23,10 @@ from chartloom.operators.batches import Columns, map_batches
 from chartloom.session import shuffle_partitions
 from chartloom.sources.scratch import passing_snapshots, snapshot
 
+N_SWEEPS = 3
+# A fit has converged once a half step lowers its loss by no more than this share of what all steps have.
+TOLERANCE = 1e-3
+
 # The blocks follow from the matrix alone, and are added in order, so the factors are the same on any cluster.
 ENTRIES_PER_TILE = 2**21
 MAX_BLOCK_ROWS = 2**15
@@ -40,6 +44,7 @@ class Factorization(NamedTuple):
     vectors: DataFrame
     singular_values: np.ndarray
     losses: list[float]
+    converged: bool
 
 
 class _Factor(NamedTuple):
@@ -50,17 +55,25 @@ class _Factor(NamedTuple):
 
 
 def factorize(
-    entries: DataFrame, shape: tuple[int, int], rank: int, n_sweeps: int = 3, penalty: float = 0.1, seed: int = 0
+    entries: DataFrame,
+    shape: tuple[int, int],
+    rank: int,
+    n_sweeps: int | None = N_SWEEPS,
+    penalty: float = 0.1,
+    seed: int = 0,
 ) -> Factorization:
     """Approximate a stored table of ``row``, ``column`` and ``value`` by the product of two factors of width ``rank``.
 
     Rows and columns count from 0; numbering them by their number of entries balances the blocks. The loss is the
     squared error over the whole matrix plus ``penalty`` times the factors' squares. The row factor is solved for
-    ``n_sweeps`` times, and returned as left singular vectors times the roots of their singular values.
+    ``n_sweeps`` times, or without a number until the fit has converged. It is returned as left singular vectors times
+    the roots of their singular values.
     """
-    if rank < 1 or n_sweeps < 1 or penalty <= 0:
+    if rank < 1 or penalty <= 0 or (n_sweeps is not None and n_sweeps < 1):
         raise ValueError("the rank, the number of sweeps and the penalty must be positive")
     n_entries, squares = entries.agg(F.count("*"), F.zeroifnull(F.sum(F.col("value") * F.col("value")))).first()
+    if not math.isfinite(squares):
+        raise ValueError("the entries must be finite")
     n_blocks = math.ceil(
         max(
             max(1, *shape) / MAX_BLOCK_ROWS,
@@ -74,7 +87,7 @@ def factorize(
         by_row = by_column.select("peer", "block", "others", "own", "numbers").toDF(*by_column.columns)
         # Random numbers of this size have about the identity as their product.
         solved = _Factor(_random_blocks(by_column, n_blocks, heights[1], rank, seed), np.eye(rank))
-        for half_step in range(2 * n_sweeps - 1):
+        for half_step in count():
             given, tiles = solved, by_row if half_step % 2 else by_column
             system = given.gram + penalty * np.eye(rank)
             # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs once the process has forked to start Spark.
@@ -82,9 +95,12 @@ def factorize(
             blocks = store(_solve(tiles, given.blocks, inverse, heights[half_step % 2], n_blocks))
             solved = _Factor(blocks, _summed_grams(blocks, rank))
             losses.append(float(squares - np.sum(solved.gram * system) + penalty * np.trace(given.gram)))
+            converged = half_step > 1 and losses[-2] - losses[-1] <= TOLERANCE * max(squares - losses[-1], penalty)
+            if half_step % 2 == 0 and (converged if n_sweeps is None else half_step // 2 + 1 == n_sweeps):
+                break
         turn, singular_values = _balancing(solved.gram, given.gram)
         vectors = snapshot(_as_rows(solved.blocks, turn, n_blocks).where(F.col("row") < shape[0]))
-    return Factorization(vectors, singular_values, losses[1:])
+    return Factorization(vectors, singular_values, losses[1:], converged)
 
 
 def _dealt(pieces: DataFrame, n_blocks: int) -> DataFrame:

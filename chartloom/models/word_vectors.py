@@ -9,6 +9,7 @@ so a corpus can also be tallied delivery by delivery, with the same vectors in t
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import using
 from chartloom.functions.randomness import random_uniform
 from chartloom.functions.vectors import is_nonzero, unit_vector
-from chartloom.models.factorization import factorize
+from chartloom.models.factorization import N_SWEEPS, Factorization, factorize
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.vocabulary import frequent_tokens
 from chartloom.sources.scratch import passing_snapshots, snapshot
@@ -34,16 +35,19 @@ def fit_word2vec(
     min_count: int = 20,
     window: int | None = 5,
     seed: int = 0,
-    n_sweeps: int = 3,
+    n_sweeps: int | None = N_SWEEPS,
+    after_fit: Callable[[Factorization], None] | None = None,
 ) -> DataFrame:
     """``token``, ``n_occurrences`` and a unit ``vector`` for each token that the lists have ``min_count`` times.
 
     Tokens meet if they are at most ``window`` places apart, or without a window if they are in the same list. One that
-    meets no other more often than by chance gets a random direction.
+    meets no other more often than by chance gets a random direction. Without ``n_sweeps`` the fit goes on until it has
+    converged, and ``after_fit`` is shown how it went.
     """
     with passing_snapshots(df.sparkSession) as store:
         texts = store(df.select(F.col(column).alias("tokens")))
-        return _learn(frequent_tokens(texts, "tokens", min_count), count_pairs(texts, window), size, seed, n_sweeps)
+        frequent = frequent_tokens(texts, "tokens", min_count)
+        return _learn(frequent, count_pairs(texts, window), size, seed, n_sweeps, after_fit)
 
 
 def tally_tokens(df: DataFrame, column: str, window: int | None = 5, earlier: DataFrame | None = None) -> DataFrame:
@@ -60,19 +64,28 @@ def tally_tokens(df: DataFrame, column: str, window: int | None = 5, earlier: Da
 
 
 def fit_from_tally(
-    tally: DataFrame, size: int = 100, min_count: int = 20, seed: int = 0, n_sweeps: int = 3
+    tally: DataFrame, size: int = 100, min_count: int = 20, seed: int = 0, n_sweeps: int | None = N_SWEEPS
 ) -> DataFrame:
     """What ``fit_word2vec`` would learn from all the lists behind a stored result of ``tally_tokens``."""
     frequent = tally.where(F.col("other").isNull() & (F.col("count") >= min_count)).select("one", "count")
     return _learn(frequent.toDF("token", "n_occurrences"), tally.dropna(subset="other"), size, seed, n_sweeps)
 
 
-def _learn(frequent: DataFrame, counted_pairs: DataFrame, size: int, seed: int, n_sweeps: int) -> DataFrame:
+def _learn(
+    frequent: DataFrame,
+    counted_pairs: DataFrame,
+    size: int,
+    seed: int,
+    n_sweeps: int | None,
+    after_fit: Callable[[Factorization], None] | None = None,
+) -> DataFrame:
     with passing_snapshots(frequent.sparkSession) as store:
         vocabulary, n_tokens = number_rows(store(frequent), [F.desc("n_occurrences"), "token"], "row")
         pairs = store(number_pairs(counted_pairs, vocabulary))
         learned = factorize(_associations(pairs, vocabulary), (n_tokens, n_tokens), size, n_sweeps, seed=seed)
     log.info("factorised the associations of %d tokens, with losses %s", n_tokens, learned.losses)
+    if after_fit:
+        after_fit(learned)
 
     places = F.sequence(F.lit(1), F.lit(size))
     anywhere = F.transform(places, lambda place: random_uniform(seed, "token", place) - 0.5)

@@ -8,6 +8,7 @@ from chartloom.plans.corpus.words import (
     top_words,
     update_word_vectors,
     word_map,
+    word_neighbour_map,
     word_vectors,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "top_words",
     "update_word_vectors",
     "word_map",
+    "word_neighbour_map",
     "word_vectors",
 ]

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import clean_tokens
+from chartloom.models.factorization import N_SWEEPS, Factorization
 from chartloom.models.linear import fit_principal_axes
+from chartloom.models.neighbour_map import N_STEPS
 from chartloom.models.word_vectors import fit_from_tally, fit_word2vec, tally_tokens
 from chartloom.operators.cell_search import MIN_RECALL
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.shaping import spread
 from chartloom.operators.vocabulary import top_tokens
-from chartloom.plans.embeddings.vectors import search_and_report
+from chartloom.plans.embeddings.vectors import map_and_report, search_and_report
 from chartloom.sources import filesystem
 from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.scratch import snapshot
-from chartloom.sources.tables import scan_parquet, table_path
+from chartloom.sources.tables import scan_parquet, small_table, table_path
 from chartloom.sources.workspace import Workspace
 
 MIN_WORD_COUNT = 20
@@ -39,12 +41,25 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 1_000, min_count: int
 def word_vectors(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     size: int = WORD_VECTOR_SIZE,
     min_count: int = MIN_WORD_COUNT,
     seed: int = WORD_VECTOR_SEED,
+    n_sweeps: int | None = N_SWEEPS,
 ) -> DataFrame:
-    """Learn a vector for every frequent word from the words near it, so that words used alike lie close."""
-    vectors = fit_word2vec(clean_corpus_tokens(spark, data_dir), "words", size, min_count, seed=seed)
+    """Learn a vector for every frequent word from the words near it, so that words used alike lie close.
+
+    Without ``n_sweeps``, learning goes on until its loss has settled. The loss after each half step, and whether it
+    had settled in the end, are reported as ``word_vectors_fit``.
+    """
+
+    def report(fit: Factorization) -> None:
+        rows = [(number, loss, fit.converged) for number, loss in enumerate(fit.losses, start=1)]
+        table = small_table(spark, rows, "iteration int, loss double, converged boolean")
+        Workspace(spark, out_dir).report("word_vectors_fit", table.coalesce(1))
+
+    words = clean_corpus_tokens(spark, data_dir)
+    vectors = fit_word2vec(words, "words", size, min_count, seed=seed, n_sweeps=n_sweeps, after_fit=report)
     return vectors.withColumnRenamed("token", "word")
 
 
@@ -114,3 +129,19 @@ def word_map(
     words, size = learned_words(spark, data_dir, min_count, model_dir)
     point = fit_principal_axes(words, "vector", size, k=2).coordinates("vector")
     return words.select("word", "n_occurrences", point[0].alias("x"), point[1].alias("y"))
+
+
+def word_neighbour_map(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    min_count: int = MIN_WORD_COUNT,
+    n_steps: int = N_STEPS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Place every frequent word on a plane near its ``k`` most similar words, so that topics show as islands."""
+    learned, size = learned_words(spark, data_dir, min_count, model_dir)
+    words = number_rows(learned, ["word"], "id").rows
+    points = map_and_report(Workspace(spark, out_dir), words, size, k, n_steps)
+    return words.join(points, "id").select("word", "n_occurrences", "x", "y")

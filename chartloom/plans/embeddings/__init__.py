@@ -5,6 +5,7 @@ from chartloom.plans.embeddings.vectors import (
     calinski_harabasz,
     class_similarity,
     cluster_embeddings,
+    embedding_neighbour_map,
     linear_layer_scores,
     nearest_vectors,
     odd_one_out,
@@ -17,6 +18,7 @@ __all__ = [
     "calinski_harabasz",
     "class_similarity",
     "cluster_embeddings",
+    "embedding_neighbour_map",
     "linear_layer_scores",
     "nearest_vectors",
     "odd_one_out",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.vectors import activate, all_finite, is_nonzero, predict_class, score_linear
 from chartloom.models.clustering import kmeans_clusters
 from chartloom.models.linear import fit_principal_axes
+from chartloom.models.neighbour_map import N_STEPS, lay_out
 from chartloom.operators.cell_search import MIN_RECALL, approximate_neighbours, neighbour_lists
 from chartloom.operators.embeddings import cluster_separation, least_typical, mean_cosines
 from chartloom.operators.neighbours import most_similar
@@ -132,6 +133,33 @@ def project_embeddings(spark: SparkSession, data_dir: str, size: int = VECTOR_SI
     return vectors.select("vec_id", "label", point[0].alias("x"), point[1].alias("y"))
 
 
+def embedding_neighbour_map(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    size: int = VECTOR_SIZE,
+    n_steps: int = N_STEPS,
+) -> DataFrame:
+    """Give each non-zero vector plotting coordinates ``x`` and ``y`` near those of its ``k`` most similar vectors.
+
+    Unlike ``project_embeddings``, this keeps apart more groups than two directions can.
+    """
+    vectors = _directions(spark, data_dir, size)
+    points = map_and_report(Workspace(spark, out_dir), vectors, size, k, n_steps)
+    return vectors.join(points, "id").select(F.col("id").alias("vec_id"), "label", "x", "y")
+
+
+def map_and_report(workspace: Workspace, vectors: DataFrame, size: int, k: int, n_steps: int) -> DataFrame:
+    """Lay out the vectors' neighbour graph from their principal axes, and report each step's loss as ``map_fit``."""
+    point = fit_principal_axes(vectors, "vector", size, k=2).coordinates("vector")
+    graph = search_and_report(workspace, vectors, k, MIN_RECALL).withColumnRenamed("query_id", "id")
+    layout = lay_out(vectors.select("id", point[0].alias("x"), point[1].alias("y")), graph, n_steps)
+    losses = small_table(workspace.spark, list(enumerate(layout.losses, start=1)), "step_no int, loss double")
+    workspace.report("map_fit", losses.coalesce(1))
+    return layout.points
+
+
 def linear_layer_scores(
     spark: SparkSession,
     data_dir: str,

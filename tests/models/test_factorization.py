@@ -7,6 +7,7 @@ from pytest import approx
 from chartloom.models import factorization
 from chartloom.models.factorization import factorize
 from chartloom.models.word_vectors import count_pairs, fit_word2vec, number_pairs
+from chartloom.session import in_parallel
 from chartloom.sources.tables import small_table
 from tests.support import rows_of
 
@@ -29,6 +30,19 @@ def test_the_factors_are_those_of_the_singular_value_decomposition(spark, monkey
     assert found.losses[0] >= found.losses[-1] == approx(np.sum(values[3:] ** 2), rel=0.01)
 
 
+def test_a_fit_that_still_descends_says_so_and_can_go_on_until_it_has_converged(spark):
+    matrix = np.random.default_rng(0).normal(size=(30, 20)) * 0.8 ** np.arange(20)
+    entries = small_table(spark, [(*cell, value) for cell, value in np.ndenumerate(matrix)], ENTRIES)
+    short, full = in_parallel(spark, lambda n: factorize(entries, matrix.shape, 2, n, penalty=1e-6), [2, None])
+    assert not short.converged and full.converged and short.losses == full.losses[:2]
+    assert full.losses[-1] == approx(np.sum(np.linalg.svd(matrix)[1][2:] ** 2), rel=0.005)
+
+
+def test_an_entry_that_is_not_finite_is_an_error(spark):
+    with pytest.raises(ValueError, match="finite"):
+        factorize(small_table(spark, [(0, 0, float("nan"))], ENTRIES), (1, 1), rank=1, n_sweeps=None)
+
+
 @pytest.mark.parametrize("window, n_pairs", [(5, 85), (None, 190)])
 def test_without_a_window_the_first_and_the_twentieth_token_meet(spark, window, n_pairs):
     texts = small_table(spark, [(list(range(20)),), ([7],), ([],), (None,)], "tokens array<int>")
