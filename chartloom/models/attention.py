@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.models.descent import minimise
-from chartloom.models.network import MAX_WEIGHTS, Weights, sigmoid
-from chartloom.models.training import TOLERANCE, TrainedNetwork, cached_shards, flatten, sum_gradients, unflatten
+from chartloom.models.network import MAX_WEIGHTS, Weights, flatten, sigmoid, unflatten
+from chartloom.models.training import TOLERANCE, TrainedNetwork, cached_shards, sum_gradients
 from chartloom.operators.batches import Columns, map_batches
 
 _N_TRAITS = 3
