@@ -34,6 +34,10 @@ NORMAL_STRIDE, IRREGULAR_STRIDE = 500, 50
 COSINE_BANK = tuple(tuple(math.cos(2 * math.pi * band * j / 33) / 33 for j in range(-16, 17)) for band in range(4))
 SHAPE_KERNELS = {"smooth": (1 / 32,) * 32, "edge": (-1 / 32,) * 16 + (1 / 32,) * 16}
 
+# Overlapping segments repeat most of each other's values, 24 kB apart. Zstandard finds such repeats within a page of
+# plain values, and stores them once.
+_OVERLAP_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size": str(2**23)}
+
 
 def _complete_recordings(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
     long_enough = require_min_length(scan_parquet(spark, data_dir, "ecg_records"), ["samples"], min_samples)
@@ -74,7 +78,7 @@ def ecg_training_set(
     ``ecg_training_set`` is stored by split with the full signals; the result leaves the long lists out.
     """
     features = signal_features(_split_segments(spark, data_dir, seed), "signal", taps)
-    stored = Workspace(spark, out_dir).write("ecg_training_set", features, partition_by="split")
+    stored = Workspace(spark, out_dir).write("ecg_training_set", features, "split", _OVERLAP_OPTIONS)
     return stored.select("record_id", "start_pos", "channel", "label", "split", "beat_mean_abs", "k_rhythm", "k_freq")
 
 

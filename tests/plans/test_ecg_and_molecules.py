@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 
 from chartloom.plans import ecg, molecules
@@ -23,6 +25,12 @@ def test_channel_features_match_their_definition(run):
     assert_same_rows(only(run.rows, *columns), only(expected, *columns))
 
 
+@runs(ecg.ecg_training_set, "sf0.01")
+def test_what_segments_have_in_common_takes_disk_only_once(run):
+    n_stored = sum(path.stat().st_size for path in Path(run.workspace.root).rglob("*.parquet"))
+    assert 0 < n_stored < 0.35 * run.table.num_rows * 2 * 3_000 * 8
+
+
 @runs(ecg.ecg_rhythm_model, "sf0.1")
 def test_irregular_rhythm_is_found_in_unseen_recordings(run):
     assert_split(run.rows, "record_id", train=8, val=1, test=1)
