@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from chartloom.models.blocked_descent import descend_in_blocks
 from chartloom.models.descent import MAX_ITERATIONS, Progress
+from chartloom.models.network import Weights, sigmoid
+from chartloom.models.training import cached_shards
+from chartloom.operators.batches import sum_over_partitions
 from chartloom.operators.metrics import binary_metrics
 from chartloom.operators.shaping import union_all
 from chartloom.session import in_parallel
@@ -23,6 +30,10 @@ from chartloom.session import in_parallel
 MAX_FEATURES = 2**22
 TOLERANCE = 1e-4
 MIN_ROWS_PER_TASK = 5_000
+# MLlib gathers a gradient over all tokens in each iteration, and needs more iterations the more rows there are. Beyond
+# this many tokens times tasks, a regression on bags keeps its weights on the executors instead.
+MAX_GATHERED_NUMBERS = 2**16
+_BLOCKED_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -35,7 +46,12 @@ class Classifier:
     def score(self, df: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score``, the chance of label 1. Tokens that training never saw are ignored."""
         scored = self.pipeline.transform(_prepared(df))
-        return scored.select(*df.drop("features").columns, vector_to_array("_chances")[1].alias("score"))
+        if "_terms" in scored.columns:
+            logit = F.aggregate(F.unwrap_udt("_terms")["values"], "_intercept", lambda total, term: total + term)
+            chance = (1 + F.tanh(logit / 2)) / 2
+        else:
+            chance = vector_to_array("_chances")[1]
+        return scored.select(*df.drop("features").columns, chance.alias("score"))
 
     def save(self, path: str) -> None:
         """Write the model and its vocabulary to a new folder, in MLlib's format."""
@@ -67,6 +83,43 @@ def _fit_bags(rows: DataFrame) -> list[Transformer]:
     return [counts, Normalizer(inputCol="_counts", outputCol="_vector")]
 
 
+def _add_gradient(gradient: Weights, weights: Weights, batch: pa.RecordBatch) -> float:
+    inputs, amounts = (batch[name].flatten().to_numpy() for name in ("inputs", "amounts"))
+    rows, labels = np.repeat(np.arange(batch.num_rows), np.diff(batch["inputs"].offsets)), batch["label"].to_numpy()
+    logits = np.bincount(rows, amounts * weights["embedding"][:, 0][inputs], batch.num_rows) + weights["intercept"]
+    errors = sigmoid(logits) - labels
+    np.add.at(gradient["embedding"][:, 0], inputs, amounts * errors[rows])
+    gradient["intercept"] += errors.sum()
+    return float(np.sum(np.logaddexp(0, logits) - labels * logits))
+
+
+def _regress_in_blocks(bags: DataFrame, n_inputs: int, penalty: float) -> tuple[list[Transformer], Progress]:
+    """Minimise the loss of MLlib's regression, with each token's step scaled by how much it is used."""
+    vector = F.unwrap_udt("_vector")
+    samples = bags.select(vector["indices"].alias("inputs"), vector["values"].alias("amounts"), "label")
+
+    def usage(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(n_inputs + 2)
+        for batch in batches:
+            np.add.at(sums, batch["inputs"].flatten().to_numpy(), batch["amounts"].flatten().to_numpy() ** 2)
+            sums[-2:] += batch["label"].to_numpy().sum(), batch.num_rows
+        return sums
+
+    with cached_shards(samples, n_inputs) as shards:
+        mass, (n_positive, n_rows) = np.split(sum_over_partitions(shards, usage, n_inputs + 2), [n_inputs])
+        odds, variance = n_positive / (n_rows - n_positive), n_positive * (n_rows - n_positive) / n_rows**2
+        prior = {"embedding": np.zeros((n_inputs, 1)), "intercept": np.log([odds])}
+        scales = {"embedding": 1 / (mass[:, None] * variance + (penalty or 1.0)), "intercept": 1 / (n_rows * variance)}
+        penalties = {"embedding": penalty, "intercept": 0.0}
+        weights, progress = descend_in_blocks(shards, prior, penalties, scales, _add_gradient, _BLOCKED_TOLERANCE)
+    coefficients, [intercept] = Vectors.dense(weights["embedding"][:, 0]), weights["intercept"]
+    steps = [
+        ElementwiseProduct(scalingVec=coefficients, inputCol="_vector", outputCol="_terms"),
+        SQLTransformer(statement=f"SELECT *, {intercept:.17e}D AS _intercept FROM __THIS__"),
+    ]
+    return steps, Progress([loss / n_rows for loss in progress.losses], progress.converged)
+
+
 def fit_classifier(
     train: DataFrame, width: int | None = None, penalty: float = 1.0, hidden: Sequence[int] = (), seed: int = 0
 ) -> Classifier:
@@ -87,8 +140,12 @@ def fit_classifier(
         rows = rows.union(train.sparkSession.range(2, numPartitions=1).select(blank, "id"))
 
     # Every iteration is a job, so near-empty tasks would cost more than the arithmetic.
-    rows = _prepared(rows.coalesce(1 + n_rows // MIN_ROWS_PER_TASK))
+    n_tasks = 1 + n_rows // MIN_ROWS_PER_TASK
+    rows = _prepared(rows.coalesce(n_tasks))
     steps = [] if dense else _fit_bags(rows)
+    if not (dense or hidden) and n_tasks * (n_inputs := len(steps[0].vocabulary)) > MAX_GATHERED_NUMBERS:
+        weighing, progress = _regress_in_blocks(PipelineModel(steps).transform(rows), n_inputs, penalty)
+        return Classifier(PipelineModel([*steps, *weighing]), progress)
     options = {"featuresCol": "_vector", "probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
     options |= {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
     if hidden:
