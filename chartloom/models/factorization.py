@@ -1,25 +1,28 @@
 """Low-rank factorisation of a sparse matrix by blocked alternating least squares. Absent entries are zeros that count.
 
-Rows and columns are dealt into blocks, and the matrix is stored once as one tile for each pair of blocks. A half step
-sends each block of one factor to its tiles, and adds up their products for each block of the other. Since every entry
-weighs the same, all rows share one small system of equations. Only that is ever gathered; neither factor is.
+Rows and columns are dealt into blocks, and the blocks into a few bands. The matrix is shuffled once, to a partition for
+each pair of bands, and stays there. A half step sends each block of one factor to its band's partitions, and adds up
+their products for each block of the other. Since every entry weighs the same, all rows share one small system of
+equations. Only that is ever gathered; neither factor is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import count, groupby
+from collections.abc import Callable, Iterator
+from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.numeric import int_div
-from chartloom.operators.batches import Columns, map_batches
+from chartloom.operators.batches import Columns, map_batches, sum_over_partitions
+from chartloom.operators.packing import pack, unpack
+from chartloom.operators.placement import deliver, together
 from chartloom.session import shuffle_partitions
 from chartloom.sources.scratch import passing_snapshots, snapshot
 
@@ -31,11 +34,16 @@ TOLERANCE = 1e-3
 ENTRIES_PER_TILE = 2**21
 MAX_BLOCK_ROWS = 2**15
 _SMALL_TILE_ENTRIES, _SMALL_BLOCKS = 2**12, 8
+# A task holds one band of each factor, and a factor travels once for each band, so there are few of them.
+MAX_BAND_ROWS = 2**18
+_ENTRIES_PER_TASK = 2**27
+_SMALL_TASK_ENTRIES, _SMALL_BANDS = 2**21, 4
+_ENTRIES_PER_LIST = 2**16
 
 _NUMBERS_PER_STEP = 2**18
 _FACTOR = "block int, numbers binary, gram array<double>"
-_PIECE = "block int, peer int, own binary, others binary, numbers binary"
-_NO_PEER = -1
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Factorization(NamedTuple):
@@ -69,9 +77,37 @@ def factorize(
     ``n_sweeps`` times, or without a number until the fit has converged. It is returned as left singular vectors times
     the roots of their singular values.
     """
+
+    def listed(tile: pa.StructScalar) -> Entries:
+        return tuple(field.to_numpy(zero_copy_only=False) for field in tile["entries"].values.flatten())
+
+    n_lists = 1 + math.isqrt(entries.count() // _ENTRIES_PER_LIST)
+    in_order = F.sort_array(F.collect_list(F.struct("row", "column", "value"))).alias("entries")
+    tiles = entries.groupBy(F.col("row") % n_lists, F.col("column") % n_lists).agg(in_order).select("entries")
+    with passing_snapshots(entries.sparkSession) as store:
+        return factorize_tiles(store(tiles), listed, shape, rank, n_sweeps, penalty, seed)
+
+
+def factorize_tiles(
+    tiles: DataFrame,
+    read: Callable[[pa.StructScalar], Entries],
+    shape: tuple[int, int],
+    rank: int,
+    n_sweeps: int | None = N_SWEEPS,
+    penalty: float = 0.1,
+    seed: int = 0,
+) -> Factorization:
+    """``factorize`` a stored table with many entries in each row, whose rows, columns and values ``read`` gives."""
     if rank < 1 or penalty <= 0 or (n_sweeps is not None and n_sweeps < 1):
         raise ValueError("the rank, the number of sweeps and the penalty must be positive")
-    n_entries, squares = entries.agg(F.count("*"), F.zeroifnull(F.sum(F.col("value") * F.col("value")))).first()
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        return (read(tile) for batch in batches for tile in batch.to_struct_array())
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(([len(values), values @ values] for _, _, values in entries_of(batches)), np.zeros(2))
+
+    n_entries, squares = sum_over_partitions(tiles, measure, 2).tolist()
     if not math.isfinite(squares):
         raise ValueError("the entries must be finite")
     n_blocks = math.ceil(
@@ -81,18 +117,20 @@ def factorize(
             min(math.sqrt(n_entries / _SMALL_TILE_ENTRIES), _SMALL_BLOCKS),
         )
     )
+    n_tasks = max(1, n_entries / _ENTRIES_PER_TASK, min(n_entries / _SMALL_TASK_ENTRIES, _SMALL_BANDS**2))
+    n_bands = min(n_blocks, math.ceil(max(max(shape) / MAX_BAND_ROWS, math.sqrt(n_tasks))))
     heights, losses = [math.ceil(size / n_blocks) for size in shape], []
-    with passing_snapshots(entries.sparkSession) as store:
-        by_column = store(_tiles(entries, n_blocks))
-        by_row = by_column.select("peer", "block", "others", "own", "numbers").toDF(*by_column.columns)
+    matrix = _place(tiles, entries_of, heights, n_blocks, n_bands)
+    with passing_snapshots(tiles.sparkSession) as store:
         # Random numbers of this size have about the identity as their product.
-        solved = _Factor(_random_blocks(by_column, n_blocks, heights[1], rank, seed), np.eye(rank))
+        solved = _Factor(_random_blocks(tiles, n_blocks, heights[1], rank, seed), np.eye(rank))
         for half_step in count():
-            given, tiles = solved, by_row if half_step % 2 else by_column
+            given = solved
             system = given.gram + penalty * np.eye(rank)
             # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs once the process has forked to start Spark.
             inverse = np.linalg.pinv(system, hermitian=True)
-            blocks = store(_solve(tiles, given.blocks, inverse, heights[half_step % 2], n_blocks))
+            products = _products(matrix, given.blocks, inverse, half_step % 2, heights, n_blocks)
+            blocks = store(_add_products(tiles.sparkSession, products, rank, n_blocks))
             solved = _Factor(blocks, _summed_grams(blocks, rank))
             losses.append(float(squares - np.sum(solved.gram * system) + penalty * np.trace(given.gram)))
             converged = half_step > 1 and losses[-2] - losses[-1] <= TOLERANCE * max(squares - losses[-1], penalty)
@@ -100,6 +138,7 @@ def factorize(
                 break
         turn, singular_values = _balancing(solved.gram, given.gram)
         vectors = snapshot(_as_rows(solved.blocks, turn, n_blocks).where(F.col("row") < shape[0]))
+    matrix.cleanShuffleDependencies()
     return Factorization(vectors, singular_values, losses[1:], converged)
 
 
@@ -121,20 +160,40 @@ def _one_row(**fields: int | np.ndarray | list) -> pa.RecordBatch:
     return pa.record_batch({name: column(value) for name, value in fields.items()})
 
 
-def _tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """For each column ``block`` and row block, its ``peer``, the entries' ``own`` and ``others`` places in those."""
+def _place(
+    tiles: DataFrame,
+    entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]],
+    heights: list[int],
+    n_blocks: int,
+    n_bands: int,
+) -> RDD:
+    """Cut each tile into a piece for each pair of bands, and send those to their partitions.
+
+    A piece lists the places that it uses in both bands, and for each entry its numbers in those lists and its value.
+    """
 
-    def pack(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("others", "ascending"), ("own", "ascending")])
-        arrays = {name: tile[name].to_numpy() for name in ("own", "others", "numbers")}
-        return pa.Table.from_batches([_one_row(block=key[0].as_py(), peer=key[1].as_py(), **arrays)])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *sides, values in entries_of(batches):
+            homes, places = 0, []
+            for numbers, height in zip(sides, heights):
+                in_block = numbers.astype(np.int64) // n_blocks
+                blocks = numbers - in_block * n_blocks
+                homes = homes * n_bands + (np.arange(n_blocks) % n_bands)[blocks]
+                places.append(blocks // n_bands * height + in_block)
+            by_home = np.argsort(homes.astype(np.min_scalar_type(n_bands**2)), kind="stable")
+            for home, some in enumerate(np.split(by_home, np.cumsum(np.bincount(homes)))):
+                if len(some):
+                    bits = values[some].astype(np.float32).view(np.uint32)
+                    piece = pack(*_listed(places[0][some]), *_listed(places[1][some]), bits)
+                    yield pa.record_batch({"home": [home], "piece": [piece]})
 
-    sides = ("column", "row")
-    places = [*(F.col(side) % n_blocks for side in sides), *(int_div(side, n_blocks) for side in sides)]
-    placed = entries.select(*(place.cast("int") for place in places), F.col("value").cast("float"))
-    dealt = placed.toDF("block", "peer", "own", "others", "numbers")
-    dealt = dealt.repartition(min(n_blocks**2, shuffle_partitions(entries.sparkSession)), "block", "peer")
-    return dealt.groupBy("block", "peer").applyInArrow(pack, _PIECE)
+    return deliver(tiles.mapInArrow(cut, "home bigint, piece binary").rdd.map(tuple), n_bands**2)
+
+
+def _listed(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, and the number of each place among them."""
+    is_used = np.bincount(places) > 0
+    return np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[places]
 
 
 def _random_blocks(like: DataFrame, n_blocks: int, height: int, rank: int, seed: int) -> DataFrame:
@@ -147,46 +206,52 @@ def _random_blocks(like: DataFrame, n_blocks: int, height: int, rank: int, seed:
     return blocks.mapInArrow(draw, "block int, numbers binary")
 
 
-def _solve(tiles: DataFrame, given: DataFrame, inverse: np.ndarray, height: int, n_blocks: int) -> DataFrame:
-    """The factor that best fits the matrix with the ``given`` one. A task holds one tile and two blocks at a time."""
-    rank = len(inverse)
+def _products(matrix: RDD, given: DataFrame, inverse: np.ndarray, side: int, heights: list[int], n_blocks: int) -> RDD:
+    """Each partition's part in the row factor that best fits the ``given`` one; on ``side`` 1, the column factor."""
+    rank, n_bands = len(inverse), math.isqrt(matrix.getNumPartitions())
+
+    def send(row: tuple[int, bytes]) -> Iterator[tuple]:
+        block, scaled = row[0], (_matrix(row[1], rank) @ inverse).astype(np.float32)
+        for band in range(n_bands):
+            yield block % n_bands * n_bands + band if side else band * n_bands + block % n_bands, (block, scaled)
+
+    def multiply(home: int, items: Iterator[tuple]) -> Iterator[tuple]:
+        bands = [range(band, n_blocks, n_bands) for band in divmod(home, n_bands)]
+        scaled = np.empty((len(bands[1 - side]), heights[1 - side], rank), np.float32)
+        for _, (block, numbers) in islice(items, len(scaled)):
+            scaled[block // n_bands] = numbers
+        # Pieces come in any order. What that does to a sum in double precision is lost when it is rounded to single.
+        totals = np.zeros((len(bands[side]), heights[side], rank))
+        for _, piece in items:
+            *columns, bits = unpack(piece)
+            own, own_numbers, others, other_numbers = columns[2:] + columns[:2] if side else columns
+            values, dense = bits.astype(np.uint32).view(np.float32), scaled.reshape(-1, rank)[others]
+            totals.reshape(-1, rank)[own] += _sparse_product(own_numbers, other_numbers, values, dense)
+        for block, total in zip(bands[side], totals):
+            yield block, home, total.astype(np.float32).tobytes()
+
+    sent = deliver(given.select("block", "numbers").rdd.flatMap(send), n_bands**2)
+    return together(sent, matrix).mapPartitionsWithIndex(multiply)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, pieces in _by_block(batches):
-            scaled = (_matrix(next(pieces)["numbers"], rank) @ inverse).astype(np.float32)
-            # An empty product makes sure that a block without entries is there too.
-            yield _one_row(block=block, peer=_NO_PEER, own=np.empty(0), numbers=np.empty(0))
-            for tile in pieces:
-                rows, columns = (np.frombuffer(tile[side], np.int32) for side in ("others", "own"))
-                places, products = _sparse_product(rows, columns, np.frombuffer(tile["numbers"], np.float32), scaled)
-                yield _one_row(block=tile["peer"], peer=block, own=places, numbers=products)
 
+def _add_products(spark: SparkSession, products: RDD, rank: int, n_blocks: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, products in _by_block(batches):
-            total = np.zeros((height, rank))
-            for product in products:
-                total[np.frombuffer(product["own"], np.int32)] += _matrix(product["numbers"], rank)
+        for block, parts in _by_block(batches):
+            total = sum(_matrix(part["numbers"], rank).astype(np.float64) for part in parts)
             yield _one_row(block=block, numbers=total.astype(np.float32), gram=(total.T @ total).ravel().tolist())
 
-    leading = given.select("block", F.lit(_NO_PEER).alias("peer"), "numbers")
-    pieces = _dealt(tiles.unionByName(leading, allowMissingColumns=True), n_blocks)
-    products = pieces.mapInArrow(multiply, "block int, peer int, own binary, numbers binary")
-    return _dealt(products, n_blocks).mapInArrow(add_up, _FACTOR)
+    parts = spark.createDataFrame(products, "block int, peer int, numbers binary")
+    return _dealt(parts, n_blocks).mapInArrow(add_up, _FACTOR)
 
 
 def _matrix(numbers: bytes, rank: int) -> np.ndarray:
     return np.frombuffer(numbers, np.float32).reshape(-1, rank)
 
 
-def _sparse_product(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that have entries, and their products. Rows with equally many entries are multiplied together."""
-    by_row = np.argsort(rows.astype(np.uint16), kind="stable")
-    counts = np.bincount(rows)
-    places = np.flatnonzero(counts).astype(np.int32)
-    lengths = counts[places]
-    starts, products = np.cumsum(lengths) - lengths, np.empty((len(places), dense.shape[1]), np.float32)
+def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The product of a matrix without empty rows. Rows with equally many entries are multiplied together."""
+    by_row, lengths = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable"), np.bincount(rows)
+    starts, products = np.cumsum(lengths) - lengths, np.empty((len(lengths), dense.shape[1]), np.float32)
     by_length = np.argsort(lengths, kind="stable")
     for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
         length = lengths[alike[0]]
@@ -194,7 +259,7 @@ def _sparse_product(
         for some in (alike[at : at + step] for at in range(0, len(alike), step)):
             picked = by_row[starts[some, None] + np.arange(length)]
             products[some] = (values[picked][:, None] @ dense.take(columns[picked], axis=0))[:, 0]
-    return places, products
+    return products
 
 
 def _summed_grams(blocks: DataFrame, rank: int) -> np.ndarray:

@@ -10,14 +10,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import using
 from chartloom.functions.randomness import random_uniform
 from chartloom.functions.vectors import is_nonzero, unit_vector
-from chartloom.models.factorization import N_SWEEPS, Factorization, factorize
+from chartloom.models.factorization import N_SWEEPS, Entries, Factorization, factorize_tiles
+from chartloom.operators.cooccurrence import (
+    Grid,
+    add_pieces,
+    chunk_pieces,
+    count_in_lists,
+    cut_chunks,
+    pair_pieces,
+)
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.vocabulary import frequent_tokens
 from chartloom.sources.scratch import passing_snapshots, snapshot
@@ -44,10 +55,17 @@ def fit_word2vec(
     meets no other more often than by chance gets a random direction. Without ``n_sweeps`` the fit goes on until it has
     converged, and ``after_fit`` is shown how it went.
     """
+    texts = df.select(F.col(column).alias("tokens"))
     with passing_snapshots(df.sparkSession) as store:
-        texts = store(df.select(F.col(column).alias("tokens")))
-        frequent = frequent_tokens(texts, "tokens", min_count)
-        return _learn(frequent, count_pairs(texts, window), size, seed, n_sweeps, after_fit)
+        if window is None:
+            texts = store(texts)
+            frequent = frequent_tokens(texts, "tokens", min_count)
+            pieces_of = partial(_listed_pieces, count_pairs(texts, window))
+        else:
+            chunks = store(cut_chunks(texts))
+            frequent = _frequent(chunks, min_count)
+            pieces_of = partial(chunk_pieces, chunks, count=partial(count_in_lists, window))
+        return _learn(frequent, pieces_of, size, seed, n_sweeps, after_fit)
 
 
 def tally_tokens(df: DataFrame, column: str, window: int | None = 5, earlier: DataFrame | None = None) -> DataFrame:
@@ -68,12 +86,22 @@ def fit_from_tally(
 ) -> DataFrame:
     """What ``fit_word2vec`` would learn from all the lists behind a stored result of ``tally_tokens``."""
     frequent = tally.where(F.col("other").isNull() & (F.col("count") >= min_count)).select("one", "count")
-    return _learn(frequent.toDF("token", "n_occurrences"), tally.dropna(subset="other"), size, seed, n_sweeps)
+    pieces_of = partial(_listed_pieces, tally.dropna(subset="other"))
+    return _learn(frequent.toDF("token", "n_occurrences"), pieces_of, size, seed, n_sweeps)
+
+
+def _frequent(uses: DataFrame, min_count: int) -> DataFrame:
+    totals = uses.dropna(subset="one").groupBy(F.col("one").alias("token")).agg(F.sum("count").alias("n_occurrences"))
+    return totals.where(F.col("n_occurrences") >= min_count)
+
+
+def _listed_pieces(pairs: DataFrame, vocabulary: DataFrame, grid: Grid) -> DataFrame:
+    return pair_pieces(number_pairs(pairs, vocabulary), grid)
 
 
 def _learn(
     frequent: DataFrame,
-    counted_pairs: DataFrame,
+    pieces_of: Callable[[DataFrame, Grid], DataFrame],
     size: int,
     seed: int,
     n_sweeps: int | None,
@@ -81,8 +109,13 @@ def _learn(
 ) -> DataFrame:
     with passing_snapshots(frequent.sparkSession) as store:
         vocabulary, n_tokens = number_rows(store(frequent), [F.desc("n_occurrences"), "token"], "row")
-        pairs = store(number_pairs(counted_pairs, vocabulary))
-        learned = factorize(_associations(pairs, vocabulary), (n_tokens, n_tokens), size, n_sweeps, seed=seed)
+        amounts = F.col("n_occurrences"), F.floor(F.pow("n_occurrences", CONTEXT_SMOOTHING))
+        n_uses, usage = vocabulary.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
+        grid = Grid.of(n_tokens, n_uses)
+        tiles = store(add_pieces(pieces_of(vocabulary, grid), vocabulary, grid))
+        [n_meetings] = tiles.agg(F.sum("n_meetings")).first()
+        read = partial(_associations, grid, n_uses / (2 * (n_meetings or 1)) * usage)
+        learned = factorize_tiles(tiles, read, (n_tokens, n_tokens), size, n_sweeps, seed=seed)
     log.info("factorised the associations of %d tokens, with losses %s", n_tokens, learned.losses)
     if after_fit:
         after_fit(learned)
@@ -114,19 +147,17 @@ def number_pairs(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return pairs
 
 
-def _associations(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The matrix entries: for each token's ``row`` and context's ``column``, how much more than by chance they meet."""
-    usage = vocabulary.agg(F.sum(F.floor(F.pow("n_occurrences", CONTEXT_SMOOTHING)))).scalar()
-    n_uses = vocabulary.agg(F.sum("n_occurrences")).scalar()
-    [scale] = pairs.agg(F.sum("count").alias("n")).select(n_uses / (2 * F.col("n")) * usage).first()
-    is_same = F.col("one_row") == F.col("other_row")
-    count = F.when(is_same, 2).otherwise(1) * F.col("count")
+def _associations(grid: Grid, scale: float, tile: pa.StructScalar) -> Entries:
+    """A tile's entries: for each token's row and context's column, how much more than by chance they meet."""
+    rows, uses, counts = grid.read(tile)
+    is_same = rows[0] == rows[1]
+    counts = np.where(is_same, 2.0, 1.0) * counts
+    # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
+    trust = np.log1p(counts)
 
-    def seen_from(token: str, context: str) -> Column:
-        expected = F.col(f"{token}_uses") * F.pow(f"{context}_uses", CONTEXT_SMOOTHING) / F.lit(scale)
-        # Mutual information overrates pairs that met only once or twice, so it counts more the more often they did.
-        value = (F.log(count / expected) * F.log1p(count)).alias("value")
-        return F.struct(F.col(f"{token}_row").alias("row"), F.col(f"{context}_row").alias("column"), value)
+    def seen_from(token: int, context: int, wanted: np.ndarray | bool) -> Entries:
+        values = np.log(counts / (uses[token] * uses[context] ** CONTEXT_SMOOTHING / scale)) * trust
+        kept = np.flatnonzero((values > 0) & wanted)
+        return rows[token][kept], rows[context][kept], values[kept]
 
-    both_ways = F.array(seen_from("one", "other"), F.when(~is_same, seen_from("other", "one")))
-    return pairs.select(F.inline(both_ways)).where("value > 0")
+    return tuple(map(np.concatenate, zip(seen_from(0, 1, True), seen_from(1, 0, ~is_same))))

@@ -71,3 +71,21 @@ def test_planted_synonyms_that_never_meet_are_each_others_nearest_words(spark):
     names, vectors = [row["token"] for row in learned], np.array([row["vector"] for row in learned])
     nearest = dict(zip(names, np.take(names, (vectors @ vectors.T - 2 * np.eye(len(names))).argmax(axis=1))))
     assert all(nearest[f"x{n}"] == f"y{n}" and nearest[f"y{n}"] == f"x{n}" for n in range(30))
+
+
+def test_the_matrix_is_shuffled_once_and_its_bands_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_BLOCK_ROWS", 11)
+    matrix = np.random.default_rng(2).normal(size=(31, 20)) * 0.7 ** np.arange(20)
+    entries = small_table(spark, [(*cell, value) for cell, value in np.ndenumerate(matrix) if value > 0], ENTRIES)
+    whole, shuffles = factorize(entries, matrix.shape, 2, n_sweeps=2), []
+
+    def products(placed, *rest, multiply=factorization._products):
+        shuffles.append((placed.id(), placed.getNumPartitions()))
+        return multiply(placed, *rest)
+
+    monkeypatch.setattr(factorization, "MAX_BAND_ROWS", 16)
+    monkeypatch.setattr(factorization, "_products", products)
+    banded = factorize(entries, matrix.shape, 2, n_sweeps=2)
+    assert shuffles == [(shuffles[0][0], 4)] * 3 and banded.losses == approx(whole.losses, rel=1e-5)
+    vectors = [fit.vectors.toArrow().sort_by("row")["vector"].to_pylist() for fit in (whole, banded)]
+    assert np.allclose(*vectors, atol=1e-5)
