@@ -28,6 +28,7 @@ from chartloom.operators.cooccurrence import (
     count_in_lists,
     cut_chunks,
     pair_pieces,
+    recode_counts,
 )
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.vocabulary import frequent_tokens
@@ -69,25 +70,35 @@ def fit_word2vec(
 
 
 def tally_tokens(df: DataFrame, column: str, window: int | None = 5, earlier: DataFrame | None = None) -> DataFrame:
-    """All that learning needs of the lists, added to an ``earlier`` tally: a ``count`` for each ``one`` and ``other``.
+    """All that learning needs of the lists, added to an ``earlier`` tally. Rare tokens may yet become frequent.
 
-    Where ``other`` is null, it counts the uses of one token. Rare tokens are kept, since they may yet become frequent.
+    Where ``other`` is null, a row has a ``count`` of uses of ``one`` token. The pairs within a window are counted and
+    packed chunk by chunk, with no shuffle. Without a window a single list may have too many for that, so each ``one``
+    and ``other`` get a row.
     """
-    texts = snapshot(df.select(F.col(column).alias("tokens")))
-    uses = frequent_tokens(texts, "tokens", 1).toDF("one", "count")
-    tally = count_pairs(texts, window).unionByName(uses, allowMissingColumns=True)
-    if earlier is None:
-        return tally
-    return tally.unionByName(earlier).groupBy("one", "other").agg(F.sum("count").alias("count"))
+    texts = df.select(F.col(column).alias("tokens"))
+    if window is None:
+        texts = snapshot(texts)
+        uses = frequent_tokens(texts, "tokens", 1).toDF("one", "count")
+        tally = count_pairs(texts, window).unionByName(uses, allowMissingColumns=True)
+    else:
+        chunks = cut_chunks(texts, counted_within=window)
+        tally = chunks.withColumn("other", F.lit(None).cast(chunks.schema["one"].dataType))
+    return tally if earlier is None else tally.unionByName(earlier, allowMissingColumns=True)
 
 
 def fit_from_tally(
     tally: DataFrame, size: int = 100, min_count: int = 20, seed: int = 0, n_sweeps: int | None = N_SWEEPS
 ) -> DataFrame:
     """What ``fit_word2vec`` would learn from all the lists behind a stored result of ``tally_tokens``."""
-    frequent = tally.where(F.col("other").isNull() & (F.col("count") >= min_count)).select("one", "count")
-    pieces_of = partial(_listed_pieces, tally.dropna(subset="other"))
-    return _learn(frequent.toDF("token", "n_occurrences"), pieces_of, size, seed, n_sweeps)
+
+    def pieces_of(vocabulary: DataFrame, grid: Grid) -> DataFrame:
+        listed = _listed_pieces(tally.select("one", "other", "count").dropna(subset="other"), vocabulary, grid)
+        if "chunk" not in tally.columns:
+            return listed
+        return listed.union(chunk_pieces(tally, vocabulary, grid, recode_counts))
+
+    return _learn(_frequent(tally.where(F.col("other").isNull()), min_count), pieces_of, size, seed, n_sweeps)
 
 
 def _frequent(uses: DataFrame, min_count: int) -> DataFrame:

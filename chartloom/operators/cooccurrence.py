@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from chartloom.functions.arrays import collect_in_order
 from chartloom.operators.packing import pack, unpack
 
-TOKENS_PER_CHUNK = 2**21
+TOKENS_PER_CHUNK = 2**20
 # A grid of n by n tiles serves n * n times this many uses of tokens.
 USES_PER_TILE = 2**20
 MAX_TILE_SIDE = 2**16

@@ -6,10 +6,11 @@ from pytest import approx
 
 from chartloom.models import factorization
 from chartloom.models.factorization import factorize
-from chartloom.models.word_vectors import count_pairs, fit_word2vec, number_pairs
+from chartloom.models.word_vectors import count_pairs, fit_from_tally, fit_word2vec, number_pairs, tally_tokens
 from chartloom.session import in_parallel
+from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 ENTRIES = "row bigint, column bigint, value double"
 
@@ -89,3 +90,12 @@ def test_the_matrix_is_shuffled_once_and_its_bands_change_nothing(spark, monkeyp
     assert shuffles == [(shuffles[0][0], 4)] * 3 and banded.losses == approx(whole.losses, rel=1e-5)
     vectors = [fit.vectors.toArrow().sort_by("row")["vector"].to_pylist() for fit in (whole, banded)]
     assert np.allclose(*vectors, atol=1e-5)
+
+
+def test_a_tally_has_no_row_for_each_pair_and_adds_up_with_one_that_has(spark):
+    lists = np.random.default_rng(3).integers(0, 30, (400, 4)).tolist()
+    early, late = (small_table(spark, list(zip(part)), "tokens array<int>") for part in (lists[:100], lists[100:]))
+    listed = snapshot(tally_tokens(early, "tokens", window=None))
+    tally = snapshot(tally_tokens(late.coalesce(1), "tokens", earlier=listed))
+    assert tally.count() - listed.count() == 31
+    assert_same_rows(fit_from_tally(tally, 4, n_sweeps=1), fit_word2vec(early.union(late), "tokens", 4, n_sweeps=1))
