@@ -4,6 +4,9 @@ The vectors are divided into cells, whose number grows with the table, and each
 members of its nearest few cells. Rounds of ``neighbour_graph`` then find most of what that missed. How many cells and
 rounds it takes depends on the data, so both are measured against exact search on a sample.
 
+Cells are searched in districts, and a vector travels to a district once however many of its cells it visits. In a round
+of refinement it may travel once for each neighbour. Where that is far more, the cells alone are asked for the recall.
+
 After the table has changed, the search can start from its earlier result. Only the vectors without a whole list then
 visit cells, and refinement stays in their circles for as long as that makes progress.
 """
@@ -25,18 +28,17 @@ from pyspark.sql.types import StructType
 
 from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.randomness import random_bits
-from chartloom.operators.batches import ROWS_PER_STEP, slices, to_batch
 from chartloom.operators.cells import Cells, fit_cells, with_nearest_cells
-from chartloom.operators.neighbour_graph import Nodes, best_edges, measure_recall, refine_graph
-from chartloom.operators.neighbours import CANDIDATES_PER_STEP, best_matches, most_similar, unit_rows
+from chartloom.operators.neighbour_graph import Nodes, best_edges, measure_recall, refine_graph, trips_per_round
+from chartloom.operators.neighbours import CANDIDATES_PER_STEP, BestMatches, most_similar, unit_rows
 from chartloom.operators.sampling import bounded_sample
 from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
-MEMBERS_PER_BLOCK = 4 * CANDIDATES_PER_STEP
-VISITORS_PER_BLOCK = 2**15
+MEMBERS_PER_BLOCK = 2**17
+VISITORS_PER_BLOCK = 2**16
 MIN_RECALL = 0.94
 
 _SAMPLE_SIZE = 512
@@ -45,6 +47,13 @@ _WIDENING = 4
 _GRAPH_WIDTH = 3
 # A round that closes less of the gap to the wanted recall than this gives way to a search of more cells.
 _MIN_PROGRESS = 0.25
+# With its comparisons and its answer, a trip to a district costs about as much as this many trips of a refinement.
+_COST_OF_A_VISIT = 4
+# Cells alone aim at this share of the misses that are allowed, so that stored lists outlast some changes of the table.
+_AIMED_MISSES = 2 / 3
+# Districts are planned this full, since a block that overflows is cut in two.
+_DISTRICT_FILL = 0.8
+_MIN_LANE_VISITORS = 2**11
 
 
 class SearchStep(NamedTuple):
@@ -91,8 +100,12 @@ def approximate_neighbours(
     exact = snapshot(most_similar(members, sample, 10 * k))
     truths = [exact] if earlier is None else [_of_queries(exact, some) for some in samples if not some.isEmpty()]
     cells = fit_cells(members, n_members / min(4 * math.sqrt(n_members), CANDIDATES_PER_STEP), seed)
-    n_probes = _measure_probes(members, cells, sample, exact, k, max_cosine_loss)
+    aimed_recall = 1 - _AIMED_MISSES * (1 - min_recall)
+    n_probes, n_for_recall = _measure_probes(members, cells, sample, exact, k, max_cosine_loss, aimed_recall)
     width, steps = min(_GRAPH_WIDTH * max(k, 10), n_members), []
+    by_cells_alone = _COST_OF_A_VISIT * min(n_for_recall, _n_districts(n_members)) < trips_per_round(n_members, width)
+    if by_cells_alone:
+        n_probes = max(n_probes, n_for_recall)
 
     def measured(kind: str, edges: DataFrame) -> DataFrame:
         stored = snapshot(edges)
@@ -109,9 +122,11 @@ def approximate_neighbours(
         answered = edges.select("neighbor_id", "id", "cosine").toDF("id", "neighbor_id", "cosine")
         edges = best_edges(union_all([known, edges, answered]), width)
     graph, nodes = measured("cells", edges), None
-    while steps[-1].recall < min_recall and n_probes < cells.n_cells:
-        if steps[-1].kind == "refinement" and _has_stalled(steps[-2].recall, steps[-1].recall, min_recall):
-            n_probes, refine = min(2 * n_probes, cells.n_cells), refine_graph
+    some_never_asked = by_cells_alone and earlier is not None
+    while steps[-1].recall < min_recall and (n_probes < cells.n_cells or some_never_asked):
+        has_stalled = steps[-1].kind == "refinement" and _has_stalled(steps[-2].recall, steps[-1].recall, min_recall)
+        if by_cells_alone or has_stalled:
+            n_probes, refine, some_never_asked = min(2 * n_probes, cells.n_cells), refine_graph, False
             wider = graph.unionByName(_search_until_full(members, cells, n_probes, width))
             graph = measured("cells", best_edges(wider, width))
         else:
@@ -154,10 +169,14 @@ def _has_stalled(before: float, after: float, wanted: float) -> bool:
     return after - before < _MIN_PROGRESS * (wanted - before)
 
 
+def _n_districts(n_members: int) -> int:
+    return math.ceil(n_members / (_DISTRICT_FILL * MEMBERS_PER_BLOCK))
+
+
 def _measure_probes(
-    members: DataFrame, cells: Cells, sample: DataFrame, exact: DataFrame, k: int, max_cosine_loss: float
-) -> int:
-    """About the fewest cells to visit so that sampled queries stay within ``max_cosine_loss`` of exact results."""
+    members: DataFrame, cells: Cells, sample: DataFrame, exact: DataFrame, k: int, max_cosine_loss: float, recall: float
+) -> tuple[int, int]:
+    """About the fewest cells that sampled queries must visit to stay within ``max_cosine_loss``, and for ``recall``."""
     matched = exact.join(members.select(F.col("id").alias("neighbor_id"), "vector"), "neighbor_id")
     located = with_nearest_cells(matched, cells, 1).withColumn("cell", F.col("cells")[0]).drop("vector", "cells")
     matches = located.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
@@ -165,14 +184,17 @@ def _measure_probes(
     cosines, homes = (matches[name].to_numpy().reshape(len(queries), -1) for name in ("cosine", "cell"))
 
     # A result that would have to come from beyond the exact list is counted as clearly worse than its end.
-    unseen, n_probes = cosines[:, -1:] - (cosines[:, :1] - cosines[:, -1:]), 2
-    while n_probes < cells.n_cells:
-        visited = [np.isin(*pair) for pair in zip(homes, cells.nearest(queries, n_probes))]
+    unseen = cosines[:, -1:] - (cosines[:, :1] - cosines[:, -1:])
+    n_probes, for_loss, for_recall = 2, cells.n_cells, cells.n_cells
+    while n_probes < max(for_loss, for_recall):
+        visited = np.array([np.isin(*pair) for pair in zip(homes, cells.nearest(queries, n_probes))])
         reached = -np.sort(-np.where(visited, cosines, unseen), axis=1)
         if (cosines[:, :k] - reached[:, :k]).mean() <= max_cosine_loss:
-            return n_probes
+            for_loss = min(for_loss, n_probes)
+        if np.minimum((visited & (cosines >= cosines[:, k - 1, None])).sum(axis=1), k).mean() >= recall * k:
+            for_recall = min(for_recall, n_probes)
         n_probes += 1 + n_probes // 8
-    return cells.n_cells
+    return for_loss, for_recall
 
 
 def _search_until_full(
@@ -196,21 +218,29 @@ def _search_until_full(
 def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
     """Per query ``id``, its ``best`` matches in the cells it visits.
 
-    A crowded cell's members are dealt into parts and a popular cell's visitors into lanes, so that every
-    block a task holds is bounded on both sides.
+    A crowded district's members are dealt into parts and its visitors into lanes, so that every block a task holds is
+    bounded on both sides, and so that there are blocks for all cores.
     """
-    residents = members.select("id", "vector", F.col("cells")[0].alias("cell"))
-    visitors = queries.select("id", "vector", F.explode("cells").alias("cell"))
-    traffic = residents.select("cell", F.lit(True).alias("resident")).union(visitors.select("cell", F.lit(False)))
-    sizes = traffic.groupBy("cell").agg(
+    n_districts = _n_districts(members.count())
+    residents = members.select("id", "vector", F.slice("cells", 1, 1).alias("cells"))
+    residents = residents.withColumn("district", F.col("cells")[0] % n_districts)
+    districts = F.array_distinct(F.transform("cells", lambda cell: cell % n_districts))
+    visitors = queries.select("id", "vector", "cells", F.explode(districts).alias("district"))
+    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: cell % n_districts == F.col("district")))
+
+    traffic = residents.selectExpr("district", "true AS resident").union(visitors.selectExpr("district", "false"))
+    n_visitors, cores = F.count_if(~F.col("resident")), members.sparkSession.sparkContext.defaultParallelism
+    busy_lanes = F.least(n_visitors / _MIN_LANE_VISITORS, F.lit(cores / n_districts))
+    sizes = traffic.groupBy("district").agg(
         F.ceil(F.count_if("resident") / MEMBERS_PER_BLOCK).alias("parts"),
-        F.ceil(F.count_if(~F.col("resident")) / VISITORS_PER_BLOCK).alias("lanes"),
+        F.ceil(F.greatest(n_visitors / VISITORS_PER_BLOCK, busy_lanes)).alias("lanes"),
     )
     grid = snapshot(sizes.where("parts > 0 AND lanes > 0"))
+    [n_blocks], key = grid.agg(F.sum(F.col("parts") * F.col("lanes"))).first(), ["district", "part", "lane"]
 
     def blocks(rows: DataFrame, part: Column, lane: Column):
-        placed = rows.join(grid, "cell").select("cell", part, lane, "id", "vector")
-        return placed.toDF("cell", "part", "lane", "id", "vector").groupBy("cell", "part", "lane")
+        placed = rows.join(F.broadcast(grid), "district").select("district", part, lane, "id", "vector", "cells")
+        return placed.toDF(*key, "id", "vector", "cells").repartition(3 * (n_blocks or 1), *key).groupBy(key)
 
     def one_of(count: str) -> Column:
         return F.pmod(random_bits(0, "id"), F.col(count))
@@ -222,16 +252,29 @@ def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFram
     arrow_schema = to_arrow_schema(schema)
 
     def compare(candidates: pa.Table, askers: pa.Table) -> pa.Table:
-        results = []
-        if candidates.num_rows:
-            units, ids = unit_rows(candidates["vector"]), candidates["id"].to_numpy()
-            for batch in slices(askers.to_batches(), ROWS_PER_STEP // 4):
-                best_ids, cosines = best_matches(unit_rows(batch["vector"]), units, ids, keep)
-                results.append(to_batch({"query": batch["id"], "remoteness": -cosines, "id": best_ids}, arrow_schema))
-        return pa.Table.from_batches(results, arrow_schema)
+        if not (candidates.num_rows and askers.num_rows):
+            return arrow_schema.empty_table()
+        best = BestMatches(unit_rows(askers["vector"]), candidates["id"].to_numpy(), keep)
+        vectors, visiting = candidates["vector"].combine_chunks(), _rows_by_cell(askers)
+        for cell, living in _rows_by_cell(candidates).items():
+            for at in range(0, len(living) if cell in visiting else 0, CANDIDATES_PER_STEP):
+                some = living[at : at + CANDIDATES_PER_STEP]
+                best.compare(visiting[cell], some, unit_rows(vectors.take(some)))
+        bounds, ids, cosines = best.lists()
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in (-cosines, ids)]
+        return pa.table([askers["id"].combine_chunks(), *lists], schema=arrow_schema)
 
     resident_blocks = blocks(residents, one_of("parts"), each_of("lanes"))
     visitor_blocks = blocks(visitors, each_of("parts"), one_of("lanes"))
     per_block = resident_blocks.cogroup(visitor_blocks).applyInArrow(compare, schema)
     merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("remoteness", "id"))))
     return per_block.groupBy("query").agg(F.slice(merged, 1, keep).alias("best")).withColumnRenamed("query", "id")
+
+
+def _rows_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
+    lists = block["cells"].combine_chunks()
+    cells = lists.flatten().to_numpy()
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    rows = np.split(lists.value_parent_indices().to_numpy()[order], starts[1:])
+    return dict(zip(cells[order[starts]].tolist(), rows))

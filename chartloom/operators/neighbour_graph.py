@@ -61,6 +61,11 @@ def refine_graph(nodes: Nodes, graph: DataFrame, width: int, around: DataFrame |
     return best_edges(graph.unionByName(offers.applyInArrow(lambda shard: _offers(shard, width), schema)), width)
 
 
+def trips_per_round(n_nodes: int, width: int) -> int:
+    """About the most shards that the average vector travels to in one round."""
+    return min(1 + n_nodes // CIRCLES_PER_SHARD, 2 * width)
+
+
 def best_edges(edges: DataFrame, width: int) -> DataFrame:
     """Each ``id`` with its ``width`` closest distinct neighbours; ties go to the smaller id."""
     distinct = edges.repartition("id").groupBy("id", "neighbor_id").agg(F.max("cosine").alias("cosine"))

@@ -24,6 +24,8 @@ COSINE_STEPS = 2**40
 
 _MATCH_SCHEMA = "query_id bigint, neighbor_id bigint, cosine double"
 _TIE_BITS = 22
+_QUERIES_PER_STEP = 256
+_NO_MATCH = np.iinfo(np.int64).max
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,6 +50,44 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k
     return ids[by_id][best & (2**_TIE_BITS - 1)], -(best >> _TIE_BITS) / COSINE_STEPS
 
 
+class BestMatches:
+    """``best_matches`` where each unit query meets other groups of the candidates, whose ``ids`` are given.
+
+    Single precision rules out the pairs that are clearly worse than what a query already has. Only the rest, a few for
+    each group, get their exact cosine.
+    """
+
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
+        self._queries, self._ids, self._ranks = queries, np.sort(ids), np.argsort(np.argsort(ids))
+        self._keys = np.full((len(queries), k), _NO_MATCH)
+
+    def compare(self, asking: np.ndarray, group: np.ndarray, units: np.ndarray) -> None:
+        """Let the queries at the places ``asking`` meet the candidates at the places ``group``, with their vectors."""
+        k, rough_units, slack = self._keys.shape[1], units.T.astype(np.float32), (units.shape[1] + 2) * 2.0**-22
+        for some in (asking[at : at + _QUERIES_PER_STEP] for at in range(0, len(asking), _QUERIES_PER_STEP)):
+            queries, known = self._queries[some], self._keys[some]
+            rough, bars = queries.astype(np.float32) @ rough_units, -(known[:, -1] >> _TIE_BITS) / COSINE_STEPS
+            if len(group) > k and (is_short := known[:, -1] == _NO_MATCH).any():
+                bars[is_short] = np.partition(rough[is_short], -k, axis=1)[:, -k]
+            rows, columns = np.divmod(np.flatnonzero(rough >= (bars - slack).astype(np.float32)[:, None]), len(group))
+            if 32 * len(rows) > rough.size:
+                cosines = (queries @ units.T)[rows, columns]
+            else:
+                cosines = np.einsum("nd,nd->n", queries[rows], units[columns])
+
+            counts = np.bincount(rows, minlength=len(some))
+            offers = np.full((len(some), counts.max()), _NO_MATCH)
+            keys = (np.rint(cosines * -COSINE_STEPS).astype(np.int64) << _TIE_BITS) + self._ranks[group[columns]]
+            offers[rows, np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]] = keys
+            self._keys[some] = np.partition(np.hstack([known, offers]), k - 1, axis=1)[:, :k]
+
+    def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets of the queries' lists, and the ids and cosines in those, in no particular order."""
+        is_match = self._keys != _NO_MATCH
+        keys, bounds = self._keys[is_match], np.append(0, np.cumsum(is_match.sum(axis=1))).astype(np.int32)
+        return bounds, self._ids[keys & (2**_TIE_BITS - 1)], -(keys >> _TIE_BITS) / COSINE_STEPS
+
+
 def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query, the ``k`` other vectors with the highest cosine: ``query_id, rank, neighbor_id, cosine``.
 
