@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.randomness import random_bits, random_uniform
@@ -80,9 +80,11 @@ def lay_out(start: DataFrame, graph: DataFrame, n_steps: int = N_STEPS, seed: in
         points = store(points.withColumns({f"move_{axis}": F.lit(0.0) for axis in _AXES}))
 
         for _ in range(n_steps if n_edges else 0):
-            field, strain = _field_of(points, extent, n_edges), Observation()
-            points = store(_moved(points, edges, field).observe(strain, F.sum("strain").alias("sum")).drop("strain"))
-            losses.append(strain.get["sum"] / (2 * n_edges) + math.log(field.total_closeness))
+            field = _field_of(points, extent, n_edges)
+            moved = store(_moved(points, edges, field))
+            # Not observed during the write: in Spark 4.1 that leaves the session unable to apply fitted MLlib models.
+            points, [strain] = moved.drop("strain"), moved.agg(F.sum("strain")).first()
+            losses.append(strain / (2 * n_edges) + math.log(field.total_closeness))
             extent = field.extent + _LONGEST_MOVE
         return Layout(snapshot(points.select("id", *_AXES)), losses)
 

@@ -5,6 +5,7 @@ import pytest
 from pytest import approx
 
 from chartloom.models import neighbour_map
+from chartloom.models.classifiers import fit_classifier
 from chartloom.models.neighbour_map import lay_out
 from chartloom.plans.corpus import word_neighbour_map
 from chartloom.plans.embeddings import embedding_neighbour_map
@@ -100,3 +101,9 @@ def test_words_of_one_topic_lie_together(spark, tmp_path):
     mapped = rows_of(word_neighbour_map(spark, str(tmp_path), k=5, n_steps=10))
     assert sorted(row["word"] for row in mapped) == sorted(word for words in topics for word in words)
     assert purity(places_of(mapped), np.array([row["word"][0] for row in mapped])) > 0.9
+
+
+def test_a_session_can_still_apply_a_classifier_after_a_map(spark):
+    lay_out(small_table(spark, [(0, 0.0, 0.0), (1, 1.0, 2.0)], POINTS), small_table(spark, [(0, 1)], EDGES), n_steps=1)
+    rows = small_table(spark, [([0.0], 0), ([1.0], 1)], "features array<double>, label int")
+    assert all(abs(row["score"] - row["label"]) < 0.5 for row in rows_of(fit_classifier(rows, width=1).score(rows)))
