@@ -44,3 +44,8 @@ def test_single_precision_rules_out_no_true_match(spread):
     bounds, found, _ = best.lists()
     assert np.diff(bounds).tolist() == [5] * 39 + [0]
     assert np.array_equal(np.sort(found.reshape(39, 5)), np.sort(best_matches(units[:39], units, ids, 5)[0]))
+
+
+def test_a_large_table_is_brought_up_to_date_and_to_a_higher_recall_by_cells_alone(spark, searched):
+    earlier = snapshot(cell_search.neighbour_lists(as_table(spark, MATRIX[:1_000]), searched[0]))
+    assert recall_in(approximate_neighbours(as_table(spark, MATRIX), min_recall=1, earlier=earlier), MATRIX) > 0.995
