@@ -32,3 +32,9 @@ def test_a_large_regression_has_the_loss_and_the_scores_of_a_small_one(bags, lar
     small = fit_classifier(bags, penalty=3.0)
     assert large.progress.converged and large.progress.losses[-1] == approx(small.progress.losses[-1], rel=1e-5)
     assert scores_of(large, bags) == approx(scores_of(small, bags), abs=1e-3)
+
+
+def test_a_saved_large_regression_scores_alike_and_ignores_unseen_tokens(spark, bags, large, tmp_path):
+    large.save(str(tmp_path / "model"))
+    loaded = classifiers.Classifier.load(spark, str(tmp_path / "model"))
+    assert scores_of(loaded, bags.selectExpr("id", "array_append(features, 99) AS features")) == scores_of(large, bags)
