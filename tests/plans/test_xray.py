@@ -4,9 +4,10 @@ import numpy as np
 from pytest import approx
 
 from chartloom.models.convolution import FrozenNetwork, load_convolution_stack
+from chartloom.operators import batches
 from chartloom.plans import xray
 from chartloom.sources.png import decode_png
-from tests.support import data_folder, grouped, rows_of, runs
+from tests.support import data_folder, grouped, read_table, rows_of, runs, write_table
 
 DECODABLE = ["a b%20.png", "colour.dat", "copy.PNG", "dot.png", "interlaced.png", "other class.png"]
 
@@ -114,3 +115,19 @@ def test_a_folder_is_counted_by_its_first_two_names(spark, tmp_path):
         (root / path).write_bytes(b"123")
     counts = sorted(map(tuple, xray.count_image_files(spark, f"{root}/").collect()))
     assert counts == [("te st", "k=1", 1, 1, 3), ("train", "NORMAL", 2, 1, 6)]
+
+
+def test_a_task_with_many_images_denoises_them_in_small_batches(spark, tmp_path, monkeypatch):
+    def checked(incoming, rows, cut=batches.slices):
+        for batch in incoming:
+            if batch.nbytes > 20e6:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from cut([batch], rows)
+
+    files = read_table(data_folder("sf0.01"), "xray_files")
+    copies = [{**file, "file_path": f"{file['file_path']}{number}"} for file in files for number in range(30)]
+    write_table(tmp_path, "xray_files", copies)
+    monkeypatch.setattr(batches, "slices", checked)
+    monkeypatch.setattr(xray.images, "spread", lambda files: files.coalesce(1))
+    errors = xray.xray_denoising(spark.newSession(), str(tmp_path), side=14).toArrow()
+    assert errors.num_rows > 2_800 and np.mean(errors["denoised_mse"]) < np.mean(errors["noisy_mse"])
