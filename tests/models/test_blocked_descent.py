@@ -31,3 +31,10 @@ def test_a_large_network_takes_the_same_steps_without_gathering_a_gradient(sampl
     gathered, blocked = gathered_and_blocked(samples, monkeypatch, prior, recipe)
     assert blocked.progress.converged and blocked.progress.losses == approx(gathered.progress.losses, rel=1e-6)
     assert all(blocked.weights[name] == approx(array, abs=1e-5) for name, array in gathered.weights.items())
+
+
+def test_a_large_frozen_layer_stays_as_it_is_while_costs_are_learned(samples, monkeypatch):
+    prior, recipe = initial_weights(50, 3, np.array([0.4]), 0), Recipe(miss_ratio=1.5, freeze_hidden=True)
+    gathered, blocked = gathered_and_blocked(samples, monkeypatch, prior, recipe)
+    assert np.array_equal(blocked.weights["embedding"], prior["embedding"])
+    assert recipe.costs(blocked.weights) == approx(recipe.costs(gathered.weights), rel=1e-6) != recipe.costs(prior)
