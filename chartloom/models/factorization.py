@@ -1,15 +1,15 @@
 """Low-rank factorisation of a sparse matrix by blocked alternating least squares. Absent entries are zeros that count.
 
-Rows and columns are dealt into blocks, and the blocks into a few bands. The matrix is shuffled once, to a partition for
-each pair of bands, and stays there. A half step sends each block of one factor to its band's partitions, and adds up
-their products for each block of the other. Since every entry weighs the same, all rows share one small system of
-equations. Only that is ever gathered; neither factor is.
+Rows and columns are dealt into a few bands. The matrix is shuffled once, to a partition for each pair of bands, and
+stays there. The factors are stored in blocks. A half step sends each row of one factor to its band's partitions, and
+adds up their products for each block of the other. Since every entry weighs the same, all rows share one small system
+of equations. Only that is ever gathered; neither factor is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.batches import Columns, map_batches, sum_over_partitions
+from chartloom.operators.batches import Columns, map_batches
 from chartloom.operators.packing import pack, unpack
 from chartloom.operators.placement import deliver, together
 from chartloom.session import shuffle_partitions
@@ -39,8 +39,11 @@ MAX_BAND_ROWS = 2**18
 _ENTRIES_PER_TASK = 2**27
 _SMALL_TASK_ENTRIES, _SMALL_BANDS = 2**21, 4
 _ENTRIES_PER_LIST = 2**16
+# A task may hold all the pieces that it has cut before it sends any.
+_TILES_PER_TASK = 12
 
-_NUMBERS_PER_STEP = 2**18
+# The rows that one step of a product gathers should stay in the processor's cache.
+_NUMBERS_PER_STEP = 2**15
 _FACTOR = "block int, numbers binary, gram array<double>"
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -62,6 +65,29 @@ class _Factor(NamedTuple):
     gram: np.ndarray
 
 
+class _Side(NamedTuple):
+    """How the rows of a factor are dealt, by the remainders of their numbers, into blocks and into bands."""
+
+    n_blocks: int
+    height: int
+    n_bands: int
+
+    @property
+    def band_height(self) -> int:
+        return math.ceil(self.n_blocks * self.height / self.n_bands)
+
+    def shared(self, block: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that a block and a band have in common: their places in the one, and in the other."""
+        in_band, bands = np.divmod(block + self.n_blocks * np.arange(self.height), self.n_bands)
+        return np.flatnonzero(bands == band), in_band[bands == band]
+
+
+def count_bands(n_rows: int, n_entries: int) -> int:
+    """The number of bands that suits a matrix with about so many entries, and ``n_rows`` on its longer side."""
+    n_tasks = max(1, n_entries / _ENTRIES_PER_TASK, min(n_entries / _SMALL_TASK_ENTRIES, _SMALL_BANDS**2))
+    return math.ceil(max(n_rows / MAX_BAND_ROWS, math.sqrt(n_tasks)))
+
+
 def factorize(
     entries: DataFrame,
     shape: tuple[int, int],
@@ -81,33 +107,35 @@ def factorize(
     def listed(tile: pa.StructScalar) -> Entries:
         return tuple(field.to_numpy(zero_copy_only=False) for field in tile["entries"].values.flatten())
 
-    n_lists = 1 + math.isqrt(entries.count() // _ENTRIES_PER_LIST)
+    n_entries = entries.count()
+    n_bands = count_bands(max(shape), n_entries)
+    n_lists = n_bands * (1 + math.isqrt(n_entries // _ENTRIES_PER_LIST) // n_bands)
     in_order = F.sort_array(F.collect_list(F.struct("row", "column", "value"))).alias("entries")
     tiles = entries.groupBy(F.col("row") % n_lists, F.col("column") % n_lists).agg(in_order).select("entries")
     with passing_snapshots(entries.sparkSession) as store:
-        return factorize_tiles(store(tiles), listed, shape, rank, n_sweeps, penalty, seed)
+        return factorize_tiles(store(tiles), listed, shape, n_bands, rank, n_sweeps, penalty, seed)
 
 
 def factorize_tiles(
     tiles: DataFrame,
     read: Callable[[pa.StructScalar], Entries],
     shape: tuple[int, int],
+    n_bands: int,
     rank: int,
     n_sweeps: int | None = N_SWEEPS,
     penalty: float = 0.1,
     seed: int = 0,
 ) -> Factorization:
-    """``factorize`` a stored table with many entries in each row, whose rows, columns and values ``read`` gives."""
+    """``factorize`` a stored table with many entries in each row, whose rows, columns and values ``read`` gives.
+
+    It is fastest if all rows of a tile lie in one band or two, and its columns too. A tile that crosses all bands falls
+    into small pieces, which fetch a row of either factor for every few entries.
+    """
     if rank < 1 or penalty <= 0 or (n_sweeps is not None and n_sweeps < 1):
         raise ValueError("the rank, the number of sweeps and the penalty must be positive")
 
-    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-        return (read(tile) for batch in batches for tile in batch.to_struct_array())
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum(([len(values), values @ values] for _, _, values in entries_of(batches)), np.zeros(2))
-
-    n_entries, squares = sum_over_partitions(tiles, measure, 2).tolist()
+    matrix = _place(tiles, read, n_bands)
+    n_entries, squares = _exact_sums(matrix.map(lambda item: item[1][1:]).mapPartitions(_exact_sums).collect())[0]
     if not math.isfinite(squares):
         raise ValueError("the entries must be finite")
     n_blocks = math.ceil(
@@ -117,20 +145,17 @@ def factorize_tiles(
             min(math.sqrt(n_entries / _SMALL_TILE_ENTRIES), _SMALL_BLOCKS),
         )
     )
-    n_tasks = max(1, n_entries / _ENTRIES_PER_TASK, min(n_entries / _SMALL_TASK_ENTRIES, _SMALL_BANDS**2))
-    n_bands = min(n_blocks, math.ceil(max(max(shape) / MAX_BAND_ROWS, math.sqrt(n_tasks))))
-    heights, losses = [math.ceil(size / n_blocks) for size in shape], []
-    matrix = _place(tiles, entries_of, heights, n_blocks, n_bands)
+    sides, losses = [_Side(n_blocks, math.ceil(size / n_blocks), n_bands) for size in shape], []
     with passing_snapshots(tiles.sparkSession) as store:
         # Random numbers of this size have about the identity as their product.
-        solved = _Factor(_random_blocks(tiles, n_blocks, heights[1], rank, seed), np.eye(rank))
+        solved = _Factor(_random_blocks(tiles, n_blocks, sides[1].height, rank, seed), np.eye(rank))
         for half_step in count():
             given = solved
             system = given.gram + penalty * np.eye(rank)
             # Not by ``inv``: the threaded LU of some OpenBLAS builds hangs once the process has forked to start Spark.
             inverse = np.linalg.pinv(system, hermitian=True)
-            products = _products(matrix, given.blocks, inverse, half_step % 2, heights, n_blocks)
-            blocks = store(_add_products(tiles.sparkSession, products, rank, n_blocks))
+            products = _products(matrix, given.blocks, inverse, half_step % 2, sides)
+            blocks = store(_add_products(tiles.sparkSession, products, rank, sides[half_step % 2]))
             solved = _Factor(blocks, _summed_grams(blocks, rank))
             losses.append(float(squares - np.sum(solved.gram * system) + penalty * np.trace(given.gram)))
             converged = half_step > 1 and losses[-2] - losses[-1] <= TOLERANCE * max(squares - losses[-1], penalty)
@@ -151,8 +176,8 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby((piece.as_py() for batch in batches for piece in batch.to_struct_array()), itemgetter("block"))
 
 
-def _one_row(**fields: int | np.ndarray | list) -> pa.RecordBatch:
-    def column(value: int | np.ndarray | list) -> pa.Array:
+def _one_row(**fields: float | bytes | np.ndarray | list) -> pa.RecordBatch:
+    def column(value: float | bytes | np.ndarray | list) -> pa.Array:
         if isinstance(value, np.ndarray):
             return pa.array([value.tobytes()])
         return pa.array([value], pa.int32() if isinstance(value, int) else None)
@@ -160,34 +185,32 @@ def _one_row(**fields: int | np.ndarray | list) -> pa.RecordBatch:
     return pa.record_batch({name: column(value) for name, value in fields.items()})
 
 
-def _place(
-    tiles: DataFrame,
-    entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]],
-    heights: list[int],
-    n_blocks: int,
-    n_bands: int,
-) -> RDD:
-    """Cut each tile into a piece for each pair of bands, and send those to their partitions.
+def _place(tiles: DataFrame, read: Callable[[pa.StructScalar], Entries], n_bands: int) -> RDD:
+    """Cut each tile into a piece for each pair of bands that it touches, and send those to their partitions.
 
     A piece lists the places that it uses in both bands, and for each entry its numbers in those lists and its value.
+    It is followed by the number of its entries and the sum of their squares.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *sides, values in entries_of(batches):
-            homes, places = 0, []
-            for numbers, height in zip(sides, heights):
-                in_block = numbers.astype(np.int64) // n_blocks
-                blocks = numbers - in_block * n_blocks
-                homes = homes * n_bands + (np.arange(n_blocks) % n_bands)[blocks]
-                places.append(blocks // n_bands * height + in_block)
-            by_home = np.argsort(homes.astype(np.min_scalar_type(n_bands**2)), kind="stable")
-            for home, some in enumerate(np.split(by_home, np.cumsum(np.bincount(homes)))):
+        for rows, columns, values in (read(tile) for batch in batches for tile in batch.to_struct_array()):
+            homes = (rows % n_bands * n_bands + columns % n_bands).astype(np.min_scalar_type(n_bands**2))
+            for home, some in enumerate(np.split(np.argsort(homes, kind="stable"), np.cumsum(np.bincount(homes)))):
                 if len(some):
-                    bits = values[some].astype(np.float32).view(np.uint32)
-                    piece = pack(*_listed(places[0][some]), *_listed(places[1][some]), bits)
-                    yield pa.record_batch({"home": [home], "piece": [piece]})
+                    own = values[some]
+                    bits = own.astype(np.float32).view(np.uint32)
+                    piece = pack(*_listed(rows[some] // n_bands), *_listed(columns[some] // n_bands), bits)
+                    yield _one_row(home=home, piece=piece, n=len(own), squares=float(own @ own))
+
+    if (n_tasks := math.ceil(tiles.count() / _TILES_PER_TASK)) > tiles.rdd.getNumPartitions():
+        tiles = tiles.repartition(max(n_tasks, shuffle_partitions(tiles.sparkSession)))
+    pieces = tiles.mapInArrow(cut, "home int, piece binary, n int, squares double")
+    return deliver(pieces.rdd.map(lambda row: (row[0], row[1:])), n_bands**2)
+
 
-    return deliver(tiles.mapInArrow(cut, "home bigint, piece binary").rdd.map(tuple), n_bands**2)
+def _exact_sums(pairs: Iterable[tuple[float, float]]) -> list[tuple[float, float]]:
+    """The one pair of their sums, which does not depend on their order."""
+    return [tuple(map(math.fsum, zip((0, 0), *pairs)))]
 
 
 def _listed(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,42 +229,46 @@ def _random_blocks(like: DataFrame, n_blocks: int, height: int, rank: int, seed:
     return blocks.mapInArrow(draw, "block int, numbers binary")
 
 
-def _products(matrix: RDD, given: DataFrame, inverse: np.ndarray, side: int, heights: list[int], n_blocks: int) -> RDD:
+def _products(matrix: RDD, given: DataFrame, inverse: np.ndarray, side: int, sides: list[_Side]) -> RDD:
     """Each partition's part in the row factor that best fits the ``given`` one; on ``side`` 1, the column factor."""
-    rank, n_bands = len(inverse), math.isqrt(matrix.getNumPartitions())
+    rank, n_bands, solved, fixed = len(inverse), sides[side].n_bands, sides[side], sides[1 - side]
 
     def send(row: tuple[int, bytes]) -> Iterator[tuple]:
         block, scaled = row[0], (_matrix(row[1], rank) @ inverse).astype(np.float32)
         for band in range(n_bands):
-            yield block % n_bands * n_bands + band if side else band * n_bands + block % n_bands, (block, scaled)
+            part = scaled[fixed.shared(block, band)[0]]
+            for other in range(n_bands):
+                yield band * n_bands + other if side else other * n_bands + band, (block, part)
 
     def multiply(home: int, items: Iterator[tuple]) -> Iterator[tuple]:
-        bands = [range(band, n_blocks, n_bands) for band in divmod(home, n_bands)]
-        scaled = np.empty((len(bands[1 - side]), heights[1 - side], rank), np.float32)
-        for _, (block, numbers) in islice(items, len(scaled)):
-            scaled[block // n_bands] = numbers
+        bands, scaled = divmod(home, n_bands), np.empty((fixed.band_height, rank), np.float32)
+        for _, (block, numbers) in islice(items, fixed.n_blocks):
+            scaled[fixed.shared(block, bands[1 - side])[1]] = numbers
         # Pieces come in any order. What that does to a sum in double precision is lost when it is rounded to single.
-        totals = np.zeros((len(bands[side]), heights[side], rank))
-        for _, piece in items:
+        totals = np.zeros((solved.band_height, rank))
+        for _, (piece, *_) in items:
             *columns, bits = unpack(piece)
             own, own_numbers, others, other_numbers = columns[2:] + columns[:2] if side else columns
-            values, dense = bits.astype(np.uint32).view(np.float32), scaled.reshape(-1, rank)[others]
-            totals.reshape(-1, rank)[own] += _sparse_product(own_numbers, other_numbers, values, dense)
-        for block, total in zip(bands[side], totals):
-            yield block, home, total.astype(np.float32).tobytes()
+            values = bits.astype(np.uint32).view(np.float32)
+            totals[own] += _sparse_product(own_numbers, other_numbers, values, scaled[others])
+        for block in range(solved.n_blocks):
+            total = totals[solved.shared(block, bands[side])[1]]
+            yield block, bands[side], bands[1 - side], total.astype(np.float32).tobytes()
 
     sent = deliver(given.select("block", "numbers").rdd.flatMap(send), n_bands**2)
     return together(sent, matrix).mapPartitionsWithIndex(multiply)
 
 
-def _add_products(spark: SparkSession, products: RDD, rank: int, n_blocks: int) -> DataFrame:
+def _add_products(spark: SparkSession, products: RDD, rank: int, side: _Side) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _by_block(batches):
-            total = sum(_matrix(part["numbers"], rank).astype(np.float64) for part in parts)
+            total = np.zeros((side.height, rank))
+            for part in parts:
+                total[side.shared(block, part["band"])[0]] += _matrix(part["numbers"], rank)
             yield _one_row(block=block, numbers=total.astype(np.float32), gram=(total.T @ total).ravel().tolist())
 
-    parts = spark.createDataFrame(products, "block int, peer int, numbers binary")
-    return _dealt(parts, n_blocks).mapInArrow(add_up, _FACTOR)
+    parts = spark.createDataFrame(products, "block int, band int, peer int, numbers binary")
+    return _dealt(parts, side.n_blocks).mapInArrow(add_up, _FACTOR)
 
 
 def _matrix(numbers: bytes, rank: int) -> np.ndarray:
@@ -250,16 +277,16 @@ def _matrix(numbers: bytes, rank: int) -> np.ndarray:
 
 def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The product of a matrix without empty rows. Rows with equally many entries are multiplied together."""
-    by_row, lengths = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable"), np.bincount(rows)
-    starts, products = np.cumsum(lengths) - lengths, np.empty((len(lengths), dense.shape[1]), np.float32)
-    by_length = np.argsort(lengths, kind="stable")
-    for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
-        length = lengths[alike[0]]
-        step = max(1, _NUMBERS_PER_STEP // (length * dense.shape[1]))
-        for some in (alike[at : at + step] for at in range(0, len(alike), step)):
-            picked = by_row[starts[some, None] + np.arange(length)]
-            products[some] = (values[picked][:, None] @ dense.take(columns[picked], axis=0))[:, 0]
-    return products
+    lengths, rank = np.bincount(rows), dense.shape[1]
+    turns = np.argsort(np.argsort(lengths, kind="stable")).astype(np.min_scalar_type(len(lengths)))
+    in_turn = np.argsort(turns[rows], kind="stable")
+    columns, values, products = columns[in_turn], values[in_turn], []
+    for length, n_rows in np.transpose(np.unique(lengths, return_counts=True)).tolist():
+        end, step = n_rows * length, max(1, _NUMBERS_PER_STEP // (length * rank))
+        picked, weights = columns[:end].reshape(n_rows, length), values[:end].reshape(n_rows, 1, length)
+        products += [weights[at : at + step] @ dense.take(picked[at : at + step], 0) for at in range(0, n_rows, step)]
+        columns, values = columns[end:], values[end:]
+    return np.concatenate(products)[turns, 0]
 
 
 def _summed_grams(blocks: DataFrame, rank: int) -> np.ndarray:

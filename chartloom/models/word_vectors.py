@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import using
 from chartloom.functions.randomness import random_uniform
 from chartloom.functions.vectors import is_nonzero, unit_vector
-from chartloom.models.factorization import N_SWEEPS, Entries, Factorization, factorize_tiles
+from chartloom.models.factorization import N_SWEEPS, Entries, Factorization, count_bands, factorize_tiles
 from chartloom.operators.cooccurrence import (
     Grid,
     add_pieces,
@@ -122,11 +122,13 @@ def _learn(
         vocabulary, n_tokens = number_rows(store(frequent), [F.desc("n_occurrences"), "token"], "row")
         amounts = F.col("n_occurrences"), F.floor(F.pow("n_occurrences", CONTEXT_SMOOTHING))
         n_uses, usage = vocabulary.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
-        grid = Grid.of(n_tokens, n_uses)
+        # The matrix is not counted yet, so the uses stand in for its entries.
+        n_bands = count_bands(n_tokens, min(n_uses, n_tokens**2))
+        grid = Grid.of(n_tokens, n_uses, n_bands)
         tiles = store(add_pieces(pieces_of(vocabulary, grid), vocabulary, grid))
         [n_meetings] = tiles.agg(F.sum("n_meetings")).first()
         read = partial(_associations, grid, n_uses / (2 * (n_meetings or 1)) * usage)
-        learned = factorize_tiles(tiles, read, (n_tokens, n_tokens), size, n_sweeps, seed=seed)
+        learned = factorize_tiles(tiles, read, (n_tokens, n_tokens), n_bands, size, n_sweeps, seed=seed)
     log.info("factorised the associations of %d tokens, with losses %s", n_tokens, learned.losses)
     if after_fit:
         after_fit(learned)

@@ -47,9 +47,12 @@ class Grid(NamedTuple):
     place_bits: int
 
     @classmethod
-    def of(cls, n_tokens: int, n_uses: int) -> Grid:
-        """The grid for a vocabulary. It does not depend on how the corpus was cut."""
-        n_blocks = math.ceil(max(1, n_tokens / MAX_TILE_SIDE, math.sqrt(n_uses / USES_PER_TILE)))
+    def of(cls, n_tokens: int, n_uses: int, n_bands: int = 1) -> Grid:
+        """The grid for a vocabulary. It does not depend on how the corpus was cut.
+
+        The rows of a block all leave the same remainder when they are divided by ``n_bands``.
+        """
+        n_blocks = n_bands * math.ceil(max(1, n_tokens / MAX_TILE_SIDE, math.sqrt(n_uses / USES_PER_TILE)) / n_bands)
         return cls(n_blocks, (n_tokens // n_blocks).bit_length())
 
     def key_parts(self, rows: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pytest import approx
 from chartloom.models import factorization
 from chartloom.models.factorization import factorize
 from chartloom.models.word_vectors import count_pairs, fit_from_tally, fit_word2vec, number_pairs, tally_tokens
+from chartloom.operators import cooccurrence
 from chartloom.session import in_parallel
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
@@ -99,3 +100,21 @@ def test_a_tally_has_no_row_for_each_pair_and_adds_up_with_one_that_has(spark):
     tally = snapshot(tally_tokens(late.coalesce(1), "tokens", earlier=listed))
     assert tally.count() - listed.count() == 31
     assert_same_rows(fit_from_tally(tally, 4, n_sweeps=1), fit_word2vec(early.union(late), "tokens", 4, n_sweeps=1))
+
+
+def test_the_bands_cut_a_tile_of_pairs_only_into_its_two_directions(spark, monkeypatch):
+    lists = (41 * np.random.default_rng(4).random((300, 4)) ** 2).astype(int).tolist()
+    texts, n_pieces = small_table(spark, list(zip(lists)), "tokens array<int>"), []
+    monkeypatch.setattr(factorization, "MAX_BLOCK_ROWS", 9)
+    whole = fit_word2vec(texts, "tokens", 3, min_count=1, n_sweeps=1)
+
+    def products(placed, *rest, multiply=factorization._products):
+        n_pieces.append(placed.count())
+        return multiply(placed, *rest)
+
+    monkeypatch.setattr(cooccurrence, "MAX_TILE_SIDE", 14)
+    monkeypatch.setattr(factorization, "MAX_BAND_ROWS", 14)
+    monkeypatch.setattr(factorization, "_products", products)
+    banded = fit_word2vec(texts, "tokens", 3, min_count=1, n_sweeps=1)
+    assert n_pieces == [3 * 3]
+    assert np.allclose(*(fit.toArrow().sort_by("token")["vector"].to_pylist() for fit in (whole, banded)), atol=1e-5)
