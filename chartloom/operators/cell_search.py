@@ -20,25 +20,25 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from chartloom.functions.arrays import collect_in_order
 from chartloom.functions.randomness import random_bits
 from chartloom.operators.cells import Cells, fit_cells, with_nearest_cells
+from chartloom.operators.districts import visit_districts
 from chartloom.operators.neighbour_graph import Nodes, best_edges, measure_recall, refine_graph, trips_per_round
-from chartloom.operators.neighbours import CANDIDATES_PER_STEP, BestMatches, most_similar, unit_rows
+from chartloom.operators.neighbours import CANDIDATES_PER_STEP, most_similar, unit_rows
 from chartloom.operators.sampling import bounded_sample
 from chartloom.operators.shaping import union_all
 from chartloom.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
-MEMBERS_PER_BLOCK = 2**17
-VISITORS_PER_BLOCK = 2**16
+# What a task holds at a time. Its members are fewer where they would have more than that many numbers.
+MEMBERS_PER_BLOCK = 2**19
+NUMBERS_PER_BLOCK = 2**25
+VISITORS_PER_BLOCK = 2**14
 MIN_RECALL = 0.94
 
 _SAMPLE_SIZE = 512
@@ -47,13 +47,11 @@ _WIDENING = 4
 _GRAPH_WIDTH = 3
 # A round that closes less of the gap to the wanted recall than this gives way to a search of more cells.
 _MIN_PROGRESS = 0.25
-# With its comparisons and its answer, a trip to a district costs about as much as this many trips of a refinement.
+# A visit to the cells of that many members costs a vector about as much as this many trips of a refinement.
+_MEMBERS_PER_VISIT = 0.8 * 2**17
 _COST_OF_A_VISIT = 4
 # Cells alone aim at this share of the misses that are allowed, so that stored lists outlast some changes of the table.
 _AIMED_MISSES = 2 / 3
-# Districts are planned this full, since a block that overflows is cut in two.
-_DISTRICT_FILL = 0.8
-_MIN_LANE_VISITORS = 2**11
 
 
 class SearchStep(NamedTuple):
@@ -103,7 +101,8 @@ def approximate_neighbours(
     aimed_recall = 1 - _AIMED_MISSES * (1 - min_recall)
     n_probes, n_for_recall = _measure_probes(members, cells, sample, exact, k, max_cosine_loss, aimed_recall)
     width, steps = min(_GRAPH_WIDTH * max(k, 10), n_members), []
-    by_cells_alone = _COST_OF_A_VISIT * min(n_for_recall, _n_districts(n_members)) < trips_per_round(n_members, width)
+    n_visits = min(n_for_recall, math.ceil(n_members / _MEMBERS_PER_VISIT))
+    by_cells_alone = _COST_OF_A_VISIT * n_visits < trips_per_round(n_members, width)
     if by_cells_alone:
         n_probes = max(n_probes, n_for_recall)
 
@@ -169,10 +168,6 @@ def _has_stalled(before: float, after: float, wanted: float) -> bool:
     return after - before < _MIN_PROGRESS * (wanted - before)
 
 
-def _n_districts(n_members: int) -> int:
-    return math.ceil(n_members / (_DISTRICT_FILL * MEMBERS_PER_BLOCK))
-
-
 def _measure_probes(
     members: DataFrame, cells: Cells, sample: DataFrame, exact: DataFrame, k: int, max_cosine_loss: float, recall: float
 ) -> tuple[int, int]:
@@ -207,7 +202,7 @@ def _search_until_full(
         asking = snapshot(asking.join(only, "id", "left_semi"))
     while True:
         found = snapshot(asking.select("id").join(_search_cells(located, asking, keep), "id", "left"))
-        is_full = F.array_size("best").eqNullSafe(keep) | F.lit(n_probes == cells.n_cells)
+        is_full = (F.zeroifnull("n_met") >= keep) | F.lit(n_probes == cells.n_cells)
         answers.append(found.where(is_full).select("id", F.inline("best").alias("remoteness", "neighbor_id")))
         if found.where(~is_full).isEmpty():
             return union_all(answers).select("id", "neighbor_id", (0 - F.col("remoteness")).alias("cosine"))
@@ -216,65 +211,10 @@ def _search_until_full(
 
 
 def _search_cells(members: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
-    """Per query ``id``, its ``best`` matches in the cells it visits.
-
-    A crowded district's members are dealt into parts and its visitors into lanes, so that every block a task holds is
-    bounded on both sides, and so that there are blocks for all cores.
-    """
-    n_districts = _n_districts(members.count())
-    residents = members.select("id", "vector", F.slice("cells", 1, 1).alias("cells"))
-    residents = residents.withColumn("district", F.col("cells")[0] % n_districts)
-    districts = F.array_distinct(F.transform("cells", lambda cell: cell % n_districts))
-    visitors = queries.select("id", "vector", "cells", F.explode(districts).alias("district"))
-    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: cell % n_districts == F.col("district")))
-
-    traffic = residents.selectExpr("district", "true AS resident").union(visitors.selectExpr("district", "false"))
-    n_visitors, cores = F.count_if(~F.col("resident")), members.sparkSession.sparkContext.defaultParallelism
-    busy_lanes = F.least(n_visitors / _MIN_LANE_VISITORS, F.lit(cores / n_districts))
-    sizes = traffic.groupBy("district").agg(
-        F.ceil(F.count_if("resident") / MEMBERS_PER_BLOCK).alias("parts"),
-        F.ceil(F.greatest(n_visitors / VISITORS_PER_BLOCK, busy_lanes)).alias("lanes"),
-    )
-    grid = snapshot(sizes.where("parts > 0 AND lanes > 0"))
-    [n_blocks], key = grid.agg(F.sum(F.col("parts") * F.col("lanes"))).first(), ["district", "part", "lane"]
-
-    def blocks(rows: DataFrame, part: Column, lane: Column):
-        placed = rows.join(F.broadcast(grid), "district").select("district", part, lane, "id", "vector", "cells")
-        return placed.toDF(*key, "id", "vector", "cells").repartition(3 * (n_blocks or 1), *key).groupBy(key)
-
-    def one_of(count: str) -> Column:
-        return F.pmod(random_bits(0, "id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    schema = StructType.fromDDL("query bigint, remoteness array<double>, id array<bigint>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def compare(candidates: pa.Table, askers: pa.Table) -> pa.Table:
-        if not (candidates.num_rows and askers.num_rows):
-            return arrow_schema.empty_table()
-        best = BestMatches(unit_rows(askers["vector"]), candidates["id"].to_numpy(), keep)
-        vectors, visiting = candidates["vector"].combine_chunks(), _rows_by_cell(askers)
-        for cell, living in _rows_by_cell(candidates).items():
-            for at in range(0, len(living) if cell in visiting else 0, CANDIDATES_PER_STEP):
-                some = living[at : at + CANDIDATES_PER_STEP]
-                best.compare(visiting[cell], some, unit_rows(vectors.take(some)))
-        bounds, ids, cosines = best.lists()
-        lists = [pa.ListArray.from_arrays(bounds, values) for values in (-cosines, ids)]
-        return pa.table([askers["id"].combine_chunks(), *lists], schema=arrow_schema)
-
-    resident_blocks = blocks(residents, one_of("parts"), each_of("lanes"))
-    visitor_blocks = blocks(visitors, each_of("parts"), one_of("lanes"))
-    per_block = resident_blocks.cogroup(visitor_blocks).applyInArrow(compare, schema)
+    """Per query ``id``, its ``best`` matches among the ``n_met`` members of the cells it visits."""
+    size = len(members.first()["vector"])
+    room = min(MEMBERS_PER_BLOCK, NUMBERS_PER_BLOCK // size)
+    per_block = visit_districts(members, queries, size, keep, room, VISITORS_PER_BLOCK)
     merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("remoteness", "id"))))
-    return per_block.groupBy("query").agg(F.slice(merged, 1, keep).alias("best")).withColumnRenamed("query", "id")
-
-
-def _rows_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
-    lists = block["cells"].combine_chunks()
-    cells = lists.flatten().to_numpy()
-    order = np.argsort(cells, kind="stable")
-    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    rows = np.split(lists.value_parent_indices().to_numpy()[order], starts[1:])
-    return dict(zip(cells[order[starts]].tolist(), rows))
+    found = per_block.groupBy("query").agg(F.slice(merged, 1, keep).alias("best"), F.sum("n_met").alias("n_met"))
+    return found.withColumnRenamed("query", "id")

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from chartloom.operators import cell_search, neighbour_graph
+from chartloom.operators import cell_search, districts, neighbour_graph
 from chartloom.operators.cell_search import approximate_neighbours
 from chartloom.operators.neighbours import BestMatches, best_matches
 from chartloom.sources.scratch import snapshot
+from chartloom.sources.tables import small_table
 from tests.operators.test_neighbours import as_table
-from tests.support import recall_of, rows_of
+from tests.support import grouped, recall_of, rows_of
 
 MATRIX = np.random.default_rng(3).normal(size=(1_100, 32))
 
@@ -49,3 +50,25 @@ def test_single_precision_rules_out_no_true_match(spread):
 def test_a_large_table_is_brought_up_to_date_and_to_a_higher_recall_by_cells_alone(spark, searched):
     earlier = snapshot(cell_search.neighbour_lists(as_table(spark, MATRIX[:1_000]), searched[0]))
     assert recall_in(approximate_neighbours(as_table(spark, MATRIX), min_recall=1, earlier=earlier), MATRIX) > 0.995
+
+
+def test_lanes_follow_the_cores_and_not_the_number_of_visitors():
+    residents, visitors = np.array([100.0, 100, 200, 0, 100]), np.array([1.0, 1, 1, 1, 0])
+    for factor in (1e3, 1e9):
+        blocks = districts.Blocks.of(residents, factor * visitors, room=100, n_tasks=12)
+        assert blocks.parts.tolist() == [1, 1, 2, 0, 1] and blocks.lanes.tolist() == [3, 3, 3, 0, 0]
+
+
+def test_visitors_that_stream_past_in_lanes_meet_each_member_of_their_cells_once(spark, monkeypatch):
+    monkeypatch.setattr(districts.Blocks, "of", lambda *_: districts.Blocks(np.array([2, 1, 3]), np.array([3, 2, 1])))
+    random, units = np.random.default_rng(0), MATRIX[:200] / np.linalg.norm(MATRIX[:200], axis=1, keepdims=True)
+    cells = np.array([random.permutation(40)[:6] for _ in units])
+    rows = list(zip(range(200), MATRIX.tolist(), cells.tolist()))
+    table = snapshot(small_table(spark, rows, "id bigint, vector array<double>, cells array<bigint>").repartition(4))
+    answers = grouped(rows_of(districts.visit_districts(table, table, 32, keep=3, room=90, at_once=10)), "query")
+    assert len(answers) == 200
+    for query, parts in answers.items():
+        met = np.flatnonzero(np.isin(cells[:, 0], cells[query]))
+        best = sorted(match for part in parts for match in zip(part["remoteness"], part["id"]))[:3]
+        assert sum(part["n_met"] for part in parts) == len(met)
+        assert np.allclose(best, sorted(zip(-units[met] @ units[query], met))[:3], rtol=0, atol=1e-11)
