@@ -37,6 +37,7 @@ _PIECE = "tile bigint, content binary"
 
 Counts = tuple[np.ndarray, np.ndarray]
 # Counts the pairs in a chunk's content, given what each code adds to a pair's key as its first and as its second token.
+# Codes beyond the last one given are like that one.
 Counter = Callable[[bytes, np.ndarray, np.ndarray], Counts]
 
 
@@ -126,7 +127,7 @@ def _runs_of_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
 def count_in_lists(window: int, content: bytes, as_first: np.ndarray, as_second: np.ndarray) -> Counts:
     """The sorted keys and counts of the pairs that are at most ``window`` places apart in coded lists."""
     lengths, codes = unpack(content)
-    first, second = as_first[codes], as_second[codes]
+    first, second = as_first.take(codes, mode="clip"), as_second.take(codes, mode="clip")
     n_later = np.repeat(np.cumsum(lengths), lengths) - 1 - np.arange(len(codes))
 
     def keys_at(gap: int) -> np.ndarray:
@@ -141,7 +142,7 @@ def count_in_lists(window: int, content: bytes, as_first: np.ndarray, as_second:
 def recode_counts(content: bytes, as_first: np.ndarray, as_second: np.ndarray) -> Counts:
     """The sorted keys and counts of pairs that were counted by their codes."""
     keys, counts = _unpacked(content)
-    one, other = keys >> _CODE_BITS, keys & (2**_CODE_BITS - 1)
+    one, other = (codes.clip(max=len(as_first) - 1) for codes in (keys >> _CODE_BITS, keys & (2**_CODE_BITS - 1)))
     keys = np.minimum(as_first[one] + as_second[other], as_first[other] + as_second[one])
     return _added_up(keys[keys >= 0], counts[keys >= 0])
 
@@ -150,14 +151,14 @@ def chunk_pieces(chunks: DataFrame, vocabulary: DataFrame, grid: Grid, count: Co
     """The pieces of stored chunks: their pairs of the tokens that ``vocabulary`` gives a ``row``."""
 
     def cut(chunk: pa.Table, listed: pa.Table) -> pa.Table:
-        known = listed.drop_null()
-        parts = np.full((2, listed.num_rows + 1), _UNLISTED)
-        parts[:, known["code"].to_numpy()] = grid.key_parts(known["row"].to_numpy())
+        codes = listed["code"].to_numpy()
+        parts = np.full((2, codes.max(initial=0) + 2), _UNLISTED)
+        parts[:, codes] = grid.key_parts(listed["row"].to_numpy())
         return grid.pieces(*count(chunk["content"][0].as_py(), *parts))
 
     contents = chunks.where(F.col("one").isNull()).select("chunk", "content")
     tokens = chunks.dropna(subset="code").select("chunk", "code", F.col("one").alias("token"))
-    numbered = tokens.join(vocabulary, "token", "left").select("chunk", "code", "row")
+    numbered = tokens.join(vocabulary, "token").select("chunk", "code", "row")
     n_tasks = 1 + 2 * contents.count()
     return _by_first(contents, n_tasks).cogroup(_by_first(numbered, n_tasks)).applyInArrow(cut, _PIECE)
 

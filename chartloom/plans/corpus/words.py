@@ -28,7 +28,10 @@ WORD_VECTOR_SEED = 23432098
 
 def clean_corpus_tokens(spark: SparkSession, data_dir: str, newline: str = "") -> DataFrame:
     """Turn each whole document into its lower-case words, without punctuation or digits."""
-    documents = spread(scan_parquet(spark, data_dir, "documents"), "doc_id")
+    documents = scan_parquet(spark, data_dir, "documents")
+    # A file for each core keeps them all busy without a shuffle of the texts.
+    if len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
+        documents = spread(documents, "doc_id")
     words = documents.select("doc_id", clean_tokens("text", newline).alias("words"))
     return words.withColumn("n_words", F.size("words"))
 

@@ -7,6 +7,7 @@ import pytest
 from chartloom.operators import cooccurrence
 from chartloom.operators.cooccurrence import Grid, add_pieces, chunk_pieces, count_in_lists, cut_chunks, recode_counts
 from chartloom.operators.packing import pack, unpack
+from chartloom.plans.corpus.words import clean_corpus_tokens
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import small_table
 
@@ -41,3 +42,26 @@ def test_pairs_travel_in_a_few_pieces_and_all_are_counted(crowded, monkeypatch,
         assert np.array_equal(uses, np.add(sides, 100))
         found += zip(map(tuple, np.sort(sides, axis=0).T.tolist()), counts.tolist())
     assert sorted(found) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("counted_within, count", [(None, partial(count_in_lists, 3)), (3, recode_counts)])
+@pytest.mark.parametrize("listed, n_pieces", [([("a", 0), ("b", 1)], 1), ([], 0)])
+def test_rare_tokens_do_not_travel_back_to_their_chunk(spark, counted_within, count, listed, n_pieces):
+    def checked(content, as_first, as_second):
+        if len(as_first) > len(listed) + 2:
+            raise ValueError("the chunk was sent its rare tokens")
+        return count(content, as_first, as_second)
+
+    chunks = snapshot(cut_chunks(small_table(spark, [(list("abcdefg"),)], "tokens array<string>"), counted_within))
+    vocabulary = small_table(spark, listed, "token string, row bigint")
+    assert chunk_pieces(chunks, vocabulary, Grid(1, 1), checked).count() == n_pieces
+
+
+def test_a_corpus_with_a_file_for_each_core_is_cleaned_without_a_shuffle(spark, tmp_path, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    columns = ["id AS doc_id", "'One, two' AS text", "'en' AS lang", "'web' AS source", "8L AS n_chars"]
+    spark.range(cores, numPartitions=cores).selectExpr(columns).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = clean_corpus_tokens(spark, str(tmp_path))
+    cleaned.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert cleaned.toArrow()["words"].to_pylist() == [["one", "two"]] * cores
