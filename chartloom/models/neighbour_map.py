@@ -1,8 +1,11 @@
 """A plane map on which neighbours stay neighbours: t-SNE (van der Maaten and Hinton, 2008) on a neighbour graph.
 
-Every edge pulls its two ends together, which is a join. Every point also pushes all others away. To spare all pairs,
-the points are spread onto a mesh of bounded size, whose field is one convolution, and each point reads its push from
-the four nodes around it (Linderman and others, 2019). Only the mesh is gathered, and no Python runs on the executors.
+Every edge pulls its two ends together. The points are dealt into bands, and the edges between two bands are packed once
+into a tile. In a step, a point goes to the tiles where it has an edge, and gets one sum back from each.
+
+Every point also pushes all others away. To spare all pairs, the points are spread onto a mesh of bounded size, whose
+field is one convolution, and each point reads its push from the four nodes around it (Linderman and others, 2019). Only
+the mesh is gathered.
 
 A point's force is divided by the stiffness of its edges. That takes it about as far as its neighbours, so some twenty
 steps do the work of hundreds with a fixed learning rate.
@@ -15,10 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartloom.functions.randomness import random_bits, random_uniform
+from chartloom.operators.packing import pack, unpack
 from chartloom.session import rows_per_task
 from chartloom.sources.scratch import passing_snapshots, snapshot
 
@@ -35,6 +40,9 @@ _LONGEST_MOVE = 5.0
 # Multiples of this add up exactly, so no order of the rows changes a sum.
 _GRAIN = 2.0**-20
 
+_MIN_BANDS = 3
+_EDGES_PER_TILE = 2**22
+
 _AXES = ("x", "y")
 _NODE = ["node_x", "node_y"]
 
@@ -71,17 +79,16 @@ def lay_out(start: DataFrame, graph: DataFrame, n_steps: int = N_STEPS, seed: in
         edges = store(edges)
         n_edges = edges.count()
 
-        # The edges that lead to a hub are dealt into lanes, and its place is sent down each of them.
-        listed = edges.groupBy("neighbor_id").agg(F.ceil(F.count("*") / rows_per_task(spark)).alias("n_lanes"))
-        hubs = store(listed.where("n_lanes > 1"))
-        lane = F.zeroifnull(F.pmod(random_bits(seed, "id"), "n_lanes")).alias("lane")
-        edges = store(edges.join(hubs, "neighbor_id", "left").select("id", "neighbor_id", lane))
-        points = points.join(hubs.withColumnRenamed("neighbor_id", "id"), "id", "left").fillna({"n_lanes": 1})
+        n_bands = math.ceil(
+            max(_MIN_BANDS, points.count() / (2 * rows_per_task(spark)), math.sqrt(2 * n_edges / _EDGES_PER_TILE))
+        )
+        points = points.join(_peers(edges, n_bands), "id", "left")
         points = store(points.withColumns({f"move_{axis}": F.lit(0.0) for axis in _AXES}))
+        tiles = store(_tiles(points, edges, n_bands))
 
         for _ in range(n_steps if n_edges else 0):
             field = _field_of(points, extent, n_edges)
-            moved = store(_moved(points, edges, field))
+            moved = store(_moved(points, _pulls(points, tiles, n_bands), field))
             # Not observed during the write: in Spark 4.1 that leaves the session unable to apply fitted MLlib models.
             points, [strain] = moved.drop("strain"), moved.agg(F.sum("strain")).first()
             losses.append(strain / (2 * n_edges) + math.log(field.total_closeness))
@@ -137,27 +144,68 @@ def _field_of(points: DataFrame, extent: float, n_edges: int) -> _Field:
     return _Field(table, spacing, total, float(np.abs(nodes).max()) * spacing)
 
 
-def _pulls(points: DataFrame, edges: DataFrame) -> DataFrame:
-    """For both ends of each edge, its force on that ``id``, its ``stiffness``, and its loss, the ``strain``."""
-    lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-    far = points.select("id", lanes, *_AXES).toDF("neighbor_id", "lane", "far_x", "far_y")
-    spans = edges.join(points.select("id", *_AXES), "id").join(far, ["neighbor_id", "lane"])
+def _band(end: str, n_bands: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(end).cast("string")), F.lit(n_bands))
 
-    gaps = {axis: F.col(f"far_{axis}") - F.col(axis) for axis in _AXES}
-    squared, sign = sum(gap * gap for gap in gaps.values()), F.col("sign")
-    return spans.withColumn("sign", F.explode(F.lit([1, -1]))).select(
-        F.when(sign == 1, F.col("id")).otherwise(F.col("neighbor_id")).alias("id"),
-        *((sign * gap / (1 + squared)).alias(f"force_{axis}") for axis, gap in gaps.items()),
-        (1 / (1 + squared)).alias("stiffness"),
-        F.log1p(squared).alias("strain"),
-    )
+
+def _tile(one: Column, other: Column, n_bands: int) -> Column:
+    return (F.least(one, other) * n_bands + F.greatest(one, other)).alias("tile")
+
+
+def _peers(edges: DataFrame, n_bands: int) -> DataFrame:
+    """Each ``id`` with a bit for every band that it has an edge with. Bands that are 64 apart share a bit."""
+    ends = edges.select("id", "neighbor_id").union(edges.select("neighbor_id", "id"))
+    bits = ends.withColumn("bit", (_band("neighbor_id", n_bands) % 64).cast("int"))
+    return bits.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("peers"))
+
+
+def _at_tiles(points: DataFrame, n_bands: int) -> GroupedData:
+    bands = F.filter(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda band: F.getbit("peers", band % 64) == 1)
+    sent = points.withColumn("peer", F.explode(bands))
+    return sent.select(_tile(_band("id", n_bands), F.col("peer"), n_bands), "id", *_AXES).groupBy("tile")
+
+
+def _tiles(points: DataFrame, edges: DataFrame, n_bands: int) -> DataFrame:
+    """Each ``tile`` with its packed ``edges``, whose ends are places among the tile's points in the order of ids."""
+
+    def packed(ends: pa.Table, links: pa.Table) -> pa.Table:
+        ids = ends["id"].combine_chunks().sort()
+        places = pa.table({end: pc.index_in(links[end], ids) for end in ("near", "far")}).sort_by("near")
+        content = [pack(np.diff(places["near"].to_numpy(), prepend=0), places["far"].to_numpy())] if len(links) else []
+        return pa.table({"tile": links["tile"][:1], "edges": pa.array(content, pa.binary())})
+
+    tile = _tile(_band("id", n_bands), _band("neighbor_id", n_bands), n_bands)
+    links = edges.select(tile, F.col("id").alias("near"), F.col("neighbor_id").alias("far")).groupBy("tile")
+    return _at_tiles(points, n_bands).cogroup(links).applyInArrow(packed, "tile bigint, edges binary")
+
+
+def _pulls(points: DataFrame, tiles: DataFrame, n_bands: int) -> DataFrame:
+    """For each ``id`` in each tile, the force of its edges there, their ``stiffness`` and their loss, or ``strain``."""
+    names = [*(f"force_{axis}" for axis in _AXES), "stiffness", "strain"]
+
+    def pull(ends: pa.Table, tile: pa.Table) -> pa.Table:
+        steps, far = unpack(tile["edges"][0].as_py()) if len(tile) else np.empty((2, 0), np.int64)
+        ends, near = ends.sort_by("id"), np.cumsum(steps)
+
+        def summed(values: np.ndarray, sign_at_far_end: int) -> np.ndarray:
+            grains = np.rint(values / _GRAIN)
+            at_near, at_far = (np.bincount(end, grains, len(ends)) for end in (near, far))
+            return (at_near + sign_at_far_end * at_far) * _GRAIN
+
+        gaps = [places[far] - places[near] for places in (ends[axis].to_numpy() for axis in _AXES)]
+        squared = sum(gap * gap for gap in gaps)
+        forces = [summed(gap / (1 + squared), -1) for gap in gaps]
+        sums = [*forces, summed(1 / (1 + squared), 1), summed(np.log1p(squared), 1)]
+        return pa.table([ends["id"], *sums], ["id", *names])
+
+    schema = points.select("id", *(F.col("x").alias(name) for name in names)).schema
+    return _at_tiles(points, n_bands).cogroup(tiles.groupBy("tile")).applyInArrow(pull, schema)
 
 
-def _moved(points: DataFrame, edges: DataFrame, field: _Field) -> DataFrame:
+def _moved(points: DataFrame, pulls: DataFrame, field: _Field) -> DataFrame:
     """The points after one step, with their ``strain`` before it. Their state rides along with their pushes."""
     pushed = _on_mesh(points, field.spacing).join(F.broadcast(field.pushes), _NODE)
     pushes = [(F.col("share") * F.col(f"push_{axis}")).alias(f"force_{axis}") for axis in _AXES]
-    pulls = _pulls(points, edges)
     forces = pushed.select(*points.columns, *pushes).unionByName(pulls, allowMissingColumns=True)
     summed = forces.groupBy("id").agg(
         *(F.max(name).alias(name) for name in points.drop("id").columns),

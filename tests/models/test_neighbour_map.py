@@ -107,3 +107,18 @@ def test_a_session_can_still_apply_a_classifier_after_a_map(spark):
     lay_out(small_table(spark, [(0, 0.0, 0.0), (1, 1.0, 2.0)], POINTS), small_table(spark, [(0, 1)], EDGES), n_steps=1)
     rows = small_table(spark, [([0.0], 0), ([1.0], 1)], "features array<double>, label int")
     assert all(abs(row["score"] - row["label"]) < 0.5 for row in rows_of(fit_classifier(rows, width=1).score(rows)))
+
+
+def test_a_step_has_a_few_pulls_for_each_point_rather_than_two_for_each_edge(spark, monkeypatch):
+    start, n_pulls = np.random.default_rng(0).normal(size=(30, 2)).tolist(), []
+    edges = [(one, other) for one in range(30) for other in range(one)]
+
+    def pulls(*arguments, pull=neighbour_map._pulls):
+        n_pulls.append(pull(*arguments).count())
+        return pull(*arguments)
+
+    monkeypatch.setattr(neighbour_map, "_pulls", pulls)
+    places, _ = laid_out(spark, start, edges, 1)
+    assert n_pulls == [3 * 30]
+    monkeypatch.setattr(neighbour_map, "_MIN_BANDS", 70)
+    assert np.array_equal(laid_out(spark, start, edges, 1)[0], places)
