@@ -105,6 +105,8 @@ def approximate_neighbours(
     by_cells_alone = _COST_OF_A_VISIT * n_visits < trips_per_round(n_members, width)
     if by_cells_alone:
         n_probes = max(n_probes, n_for_recall)
+    # Matches beyond the result serve only as paths for refinement, or to enter the lists of vectors that did not ask.
+    search_all = partial(_search_until_full, members, cells, width=width, keep=k + 1 if by_cells_alone else width)
 
     def measured(kind: str, edges: DataFrame) -> DataFrame:
         stored = snapshot(edges)
@@ -115,9 +117,9 @@ def approximate_neighbours(
         return stored
 
     if earlier is None:
-        edges = _search_until_full(members, cells, n_probes, width)
+        edges = search_all(n_probes)
     else:
-        edges = _search_until_full(members, cells, n_probes, width, unsettled)
+        edges = _search_until_full(members, cells, n_probes, width, width, unsettled)
         answered = edges.select("neighbor_id", "id", "cosine").toDF("id", "neighbor_id", "cosine")
         edges = best_edges(union_all([known, edges, answered]), width)
     graph, nodes = measured("cells", edges), None
@@ -126,7 +128,7 @@ def approximate_neighbours(
         has_stalled = steps[-1].kind == "refinement" and _has_stalled(steps[-2].recall, steps[-1].recall, min_recall)
         if by_cells_alone or has_stalled:
             n_probes, refine, some_never_asked = min(2 * n_probes, cells.n_cells), refine_graph, False
-            wider = graph.unionByName(_search_until_full(members, cells, n_probes, width))
+            wider = graph.unionByName(search_all(n_probes))
             graph = measured("cells", best_edges(wider, width))
         else:
             nodes = nodes or Nodes.of(snapshot(with_nearest_cells(members, cells, 1)), "cells")
@@ -193,16 +195,19 @@ def _measure_probes(
 
 
 def _search_until_full(
-    members: DataFrame, cells: Cells, n_probes: int, keep: int, only: DataFrame | None = None
+    members: DataFrame, cells: Cells, n_probes: int, width: int, keep: int, only: DataFrame | None = None
 ) -> DataFrame:
-    """The graph of the ``keep`` best matches of all originals or ``only`` some. Who finds too few visits more cells."""
+    """The graph of the ``keep`` best matches of all originals or ``only`` some.
+
+    Who meets fewer than ``width`` members visits more cells.
+    """
     located = snapshot(with_nearest_cells(members, cells, n_probes))
     asking, answers = located.where(F.col("copy_no") == 1), []
     if only is not None:
         asking = snapshot(asking.join(only, "id", "left_semi"))
     while True:
         found = snapshot(asking.select("id").join(_search_cells(located, asking, keep), "id", "left"))
-        is_full = (F.zeroifnull("n_met") >= keep) | F.lit(n_probes == cells.n_cells)
+        is_full = (F.zeroifnull("n_met") >= width) | F.lit(n_probes == cells.n_cells)
         answers.append(found.where(is_full).select("id", F.inline("best").alias("remoteness", "neighbor_id")))
         if found.where(~is_full).isEmpty():
             return union_all(answers).select("id", "neighbor_id", (0 - F.col("remoteness")).alias("cosine"))

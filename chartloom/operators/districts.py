@@ -98,12 +98,19 @@ def _arrivals(n_districts: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray
     return counts
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, if that changes none of their numbers."""
+    with np.errstate(over="ignore"):
+        singles = vectors.astype(np.float32)
+    return singles if np.array_equal(singles, vectors) else vectors
+
+
 def _parcels(blocks: Blocks, visiting: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A resident goes to its part in every lane, and a visitor to every part in its lane."""
     ends = np.cumsum(blocks.parts * blocks.lanes)
     for batch in slices(batches, _ROWS_PER_PARCEL):
         ids, lots = (batch[name].to_numpy().astype(np.int64) for name in ("id", "lot"))
-        vectors = to_matrix(batch["vector"])
+        vectors = _narrowed(to_matrix(batch["vector"]))
         for district, rows, marks in _trips(batch["cells"], len(ends)):
             shape = blocks.parts[district], blocks.lanes[district]
             grid = np.arange(ends[district] - math.prod(shape), ends[district], dtype=np.int32).reshape(shape)
@@ -123,7 +130,8 @@ def _opened(parcels: Iterator[dict], size: int, enough: float) -> tuple[np.ndarr
     for parcel in parcels:
         ids.append(np.frombuffer(parcel["ids"], np.int64))
         n = len(ids[-1])
-        vectors = np.frombuffer(parcel["vectors"]).reshape(n, size)
+        number_type = f"f{len(parcel['vectors']) // (n * size)}"
+        vectors = np.frombuffer(parcel["vectors"], number_type).astype(np.float64).reshape(n, size)
         units += (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tobytes()
         row, cell = np.nonzero(np.unpackbits(np.frombuffer(parcel["marks"], np.uint8).reshape(n, -1), axis=1))
         rows.append(row.astype(np.int32) + n_rows)

@@ -1,6 +1,7 @@
 """Searching a table too large for refinement to pay."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartloom.operators import cell_search, districts, neighbour_graph
@@ -72,3 +73,19 @@ def test_visitors_that_stream_past_in_lanes_meet_each_member_of_their_cells_once
         best = sorted(match for part in parts for match in zip(part["remoteness"], part["id"]))[:3]
         assert sum(part["n_met"] for part in parts) == len(met)
         assert np.allclose(best, sorted(zip(-units[met] @ units[query], met))[:3], rtol=0, atol=1e-11)
+
+
+@pytest.mark.parametrize("number, n_bytes", [(0.5, 4), (0.1, 8), (1e100, 8)])
+def test_vectors_travel_in_single_precision_only_where_that_is_exact(number, n_bytes):
+    batch = pa.record_batch({"id": [7], "vector": [[1.0, number]], "cells": [[0]], "lot": [0]})
+    [parcels] = districts._parcels(districts.Blocks(np.array([1]), np.array([1])), True, [batch])
+    _, units, _ = districts._opened(parcels.to_pylist(), 2, 1)
+    assert len(parcels["vectors"][0].as_py()) == 2 * n_bytes
+    assert np.allclose(units, [1, number] / np.hypot(1, number), rtol=1e-15, atol=0)
+
+
+def test_without_refinement_only_the_wanted_matches_are_stored(spark, searched, monkeypatch):
+    n_edges = []
+    monkeypatch.setattr(cell_search, "measure_recall", lambda graph, *_: n_edges.append(graph.count()) or 1.0)
+    approximate_neighbours(as_table(spark, MATRIX[:200]), k=3)
+    assert n_edges == [200 * 4]
