@@ -2,7 +2,8 @@
 
 The rows of the ``embedding`` are dealt into blocks that stay on the executors. In a step, each block sends a shard of
 samples the rows that it uses, and gets their gradients back. Every point and direction of a descent is a mix of the
-gradients so far, so the driver needs only their products with each other. It sees the weights once, at the end.
+gradients so far, so the driver needs only their products with each other. It gathers weights once, at the end,
+and only those of the blocks that have moved.
 """
 
 from __future__ import annotations
@@ -128,8 +129,9 @@ def descend_in_blocks(
 
         found = minimise(objective, _Mix(np.empty(0), lambda: products), tolerance, learning_rate=learning_rate)
         moved, head_move = moves_to(found.point)
-        weights = {"embedding": np.empty(shape), **unflatten(flatten(head) + head_move, head)}
-        for block, rows in moved.mapValues(lambda parts: parts[0]).collect():
+        weights = {"embedding": prior["embedding"].astype(np.float64), **unflatten(flatten(head) + head_move, head)}
+        changed = moved.filter(lambda item: item[1][-1].any())
+        for block, rows in changed.mapValues(lambda parts: parts[0]).collect():
             weights["embedding"][block::n_blocks] = rows
     return weights, found.progress
 

@@ -1,7 +1,10 @@
 """Large fits keep their weights on the executors, and end where a fit on gathered gradients does."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pytest import approx
 
 from chartloom.models import blocked_descent, training
@@ -38,3 +41,18 @@ def test_a_large_frozen_layer_stays_as_it_is_while_costs_are_learned(samples, mo
     gathered, blocked = gathered_and_blocked(samples, monkeypatch, prior, recipe)
     assert np.array_equal(blocked.weights["embedding"], prior["embedding"])
     assert recipe.costs(blocked.weights) == approx(recipe.costs(gathered.weights), rel=1e-6) != recipe.costs(prior)
+
+
+def test_a_large_frozen_layer_is_not_gathered_again(samples, monkeypatch):
+    prior, sizes = initial_weights(50_000, 3, np.array([0.4]), 0), []
+
+    def collect(rdd, gather=RDD.collect):
+        sizes.append(len(pickle.dumps(rows := gather(rdd))))
+        return rows
+
+    monkeypatch.setattr(training, "MAX_GATHERED_NUMBERS", 0)
+    monkeypatch.setattr(RDD, "collect", collect)
+    with trainer_for(samples, prior) as trainer:
+        frozen = trainer.train(prior, Recipe(freeze_hidden=True))
+    assert np.array_equal(frozen.weights["embedding"], prior["embedding"])
+    assert 0 < sum(sizes) < prior["embedding"].nbytes / 10
