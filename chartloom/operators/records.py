@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from chartloom.functions.arrays import collect_in_order, sort_key
 from chartloom.operators.batches import slices_by_size, to_python
 from chartloom.operators.cohort import VISIT_KEYS
+from chartloom.operators.shaping import before_growth, drop_incomplete
 from chartloom.operators.visits import EVENT_ORDER, VISIT_ORDER
 
 RECORD_SCHEMA = """
@@ -61,20 +62,28 @@ def nest_records(
     position. The named extra columns of patients and visits are kept as free ``attributes``. Translated
     events keep their ``source_code`` as a further field.
     """
-    event, event_order = event_and_order(events)
-    listed = events.groupBy(VISIT_KEYS).agg(collect_in_order(event, event_order).alias("events"))
-
     # Maps cannot be sorted, so a visit's attributes travel as a list of entries until the visits are in order.
-    visit = F.struct(
-        *VISIT_FIELDS,
-        attribute_entries(visit_attributes).alias("attributes"),
-        F.coalesce("events", F.array()).alias("events"),
+    visit = F.struct(*VISIT_FIELDS, attribute_entries(visit_attributes).alias("attributes"))
+    admitted = visits.select(*VISIT_KEYS, visit.alias("visit"))
+
+    # A record holds a whole patient anyway, so one shuffle of plain rows by patient serves both levels of nesting.
+    # Visits and events are stacked, because a join on both keys would shuffle them again.
+    stacked = admitted.unionByName(drop_incomplete(events, VISIT_KEYS), allowMissingColumns=True)
+    event, event_order = event_and_order(events)
+    listed = (
+        before_growth(stacked, "subject_id")
+        .groupBy(VISIT_KEYS)
+        .agg(
+            F.collect_list("visit").alias("visits"),
+            collect_in_order(event, event_order, where=F.col("visit").isNull()).alias("events"),
+        )
+        .select("subject_id", F.inline("visits"), "events")
     )
     in_order = F.transform(
-        collect_in_order(visit, *VISIT_ORDER),
+        collect_in_order(F.struct(*VISIT_FIELDS, "attributes", "events"), *VISIT_ORDER),
         lambda each: each.withField("attributes", F.map_from_entries(each["attributes"])),
     )
-    histories = visits.join(listed, VISIT_KEYS, "left").groupBy("subject_id").agg(in_order.alias("visits"))
+    histories = listed.groupBy("subject_id").agg(in_order.alias("visits"))
     return patients.join(histories, "subject_id", "left").select(
         "subject_id",
         "gender",
