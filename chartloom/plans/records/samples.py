@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import flatten_with_gaps
 from chartloom.operators.cohort import VISIT_KEYS
 from chartloom.operators.ontology import CodeMappings, mapped_codes_per_visit
+from chartloom.operators.ordering import has_hot_groups
 from chartloom.operators.records import Record, TaskRule, apply_task, code_list, listing_order
+from chartloom.operators.shaping import before_growth
 from chartloom.operators.tasks import (
     MORTALITY_LISTS,
     count_samples,
@@ -27,8 +29,10 @@ from chartloom.operators.visits import codes_per_visit, visit_history
 from chartloom.operators.vocabulary import GAP, PAD, UNKNOWN, build_vocabulary, encode_tokens
 from chartloom.plans.records.dataset import VISIT_ATTRIBUTES, patient_records, read_dataset
 from chartloom.plans.records.terminology import drug_classes
+from chartloom.session import temporary_settings
 from chartloom.sources.coded_tables import DIAGNOSES, PRESCRIPTIONS, PROCEDURES, SOURCE_TABLES
 from chartloom.sources.scratch import snapshot
+from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
 
 HISTORY_SPECIALS = (PAD, UNKNOWN, GAP)
@@ -40,6 +44,9 @@ MORTALITY_SAMPLE = """
 # Diagnoses and procedures as their clinical groups, and products by way of their drug concept as drug classes.
 GROUPED_CODES = {"ICD9CM": "CCSCM", "ICD9PROC": "CCSPROC", "NDC": ["RxNorm", ("ATC", 3)]}
 
+# Rows that are sorted by visit already keep that order through later aggregates and joins, and are not sorted again.
+_REUSE_SORT_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 def mortality_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair each visit's diagnoses, procedures and drugs with whether the patient died in their next visit."""
@@ -53,8 +60,14 @@ def read_treated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of the drug recommendation task, each with its own diagnoses, procedures and drug classes."""
     dataset = read_dataset(spark, data_dir)
     prescriptions = dataset.events.where(F.col("source_table") == PRESCRIPTIONS)
+    events = dataset.events
+    # Every aggregate and join below works within a visit, so one shuffle by visit serves them all. With a hot visit
+    # they keep their own shuffles, ahead of which each task shrinks its share of that visit.
+    if not has_hot_groups(scan_parquet(spark, data_dir, "visit_codes"), VISIT_KEYS):
+        events, prescriptions = before_growth(events, *VISIT_KEYS), before_growth(prescriptions, *VISIT_KEYS)
     drugs = mapped_codes_per_visit(prescriptions, drug_classes(spark, data_dir), "drugs")
-    return treated_visits(dataset.visits, dataset.events, drugs)
+    with temporary_settings(spark, _REUSE_SORT_ORDER):
+        return treated_visits(dataset.visits, events, drugs)
 
 
 def drug_recommendation_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
