@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from chartloom.functions.signals import window_starts
 from chartloom.operators.batches import Columns, map_batches, to_matrix
@@ -18,9 +19,18 @@ N_INTERVAL_FEATURES = 4
 N_RHYTHM_FEATURES = N_INTERVAL_FEATURES + len(BAND_EDGES) - 1
 
 _SIGNALS_PER_STEP = 64
-_FEATURE_SCHEMA = """
-    channel int, signal array<double>, k_beat array<double>,
-    beat_mean_abs double, k_rhythm array<double>, k_freq double"""
+
+# NumPy gives no nulls. Saying so spares Spark a check of every value, and lets Parquet store the lists flat.
+_SERIES = ArrayType(DoubleType(), containsNull=False)
+_FEATURE_SCHEMA = (
+    StructType()
+    .add("channel", "integer")
+    .add("signal", _SERIES)
+    .add("k_beat", _SERIES)
+    .add("beat_mean_abs", "double")
+    .add("k_rhythm", _SERIES)
+    .add("k_freq", "double")
+)
 
 # A heartbeat's sharp deflection lasts about a tenth of a second, and beats are at least 0.2 seconds apart.
 _DEFLECTION_SECONDS = 0.1

@@ -20,6 +20,7 @@ from chartloom.operators.signals import (
     signal_features,
 )
 from chartloom.plans.experiments import run_experiment
+from chartloom.session import temporary_settings
 from chartloom.sources.scratch import snapshot
 from chartloom.sources.tables import scan_parquet
 from chartloom.sources.workspace import Workspace
@@ -35,8 +36,17 @@ COSINE_BANK = tuple(tuple(math.cos(2 * math.pi * band * j / 33) / 33 for j in ra
 SHAPE_KERNELS = {"smooth": (1 / 32,) * 32, "edge": (-1 / 32,) * 16 + (1 / 32,) * 16}
 
 # Overlapping segments repeat most of each other's values, 24 kB apart. Zstandard finds such repeats within a page of
-# plain values, and stores them once.
-_OVERLAP_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size": str(2**23)}
+# plain values, and stores them once. A task buffers a row group and its open pages for each split, so both are modest.
+_OVERLAP_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size": str(2**21),
+    "parquet.block.size": str(2**25),
+}
+
+# By default Parquet opens and closes a group around every value of a list. Its older layout stores a list without
+# nulls as plain repeated values, which is much less work. Spark takes this only from the session, not as an option.
+_FLAT_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
 
 def _complete_recordings(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
@@ -78,7 +88,8 @@ def ecg_training_set(
     ``ecg_training_set`` is stored by split with the full signals; the result leaves the long lists out.
     """
     features = signal_features(_split_segments(spark, data_dir, seed), "signal", taps)
-    stored = Workspace(spark, out_dir).write("ecg_training_set", features, "split", _OVERLAP_OPTIONS)
+    with temporary_settings(spark, _FLAT_LISTS):
+        stored = Workspace(spark, out_dir).write("ecg_training_set", features, "split", _OVERLAP_OPTIONS)
     return stored.select("record_id", "start_pos", "channel", "label", "split", "beat_mean_abs", "k_rhythm", "k_freq")
 
 

@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from chartloom.plans import ecg, molecules
-from tests.support import assert_same_rows, assert_split, auc_of, grouped, only, runs
+from tests.support import assert_same_rows, assert_split, auc_of, grouped, only, runs, write_table
 
 
 @runs(ecg.ecg_training_set, "sf0.001", "awkward")
@@ -31,6 +33,24 @@ def test_what_segments_have_in_common_takes_disk_only_once(run):
     assert 0 < n_stored < 0.35 * run.table.num_rows * 2 * 3_000 * 8
 
 
+@pytest.mark.parametrize("chosen, values", [(None, "signal.array"), ("false", "signal.list.element")])
+def test_signals_are_stored_as_flat_lists_unless_the_session_says_otherwise(spark, tmp_path, chosen, values):
+    session, setting = spark.newSession(), "spark.sql.parquet.writeLegacyFormat"
+    if chosen:
+        session.conf.set(setting, chosen)
+    # Made-up recordings: one usable, then one with a gap, one without samples and one without a label.
+    wave = [n % 7 for n in range(3_000)]
+    rows = [(1, 0, wave), (2, 0, [None, *wave]), (3, 1, None), (4, None, wave)]
+    write_table(tmp_path, "ecg_records", [dict(zip(("record_id", "label", "samples"), row)) for row in rows])
+    result = ecg.ecg_training_set(session, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, result.select("record_id", "channel").collect())) == [(1, c) for c in range(4)]
+    assert session.conf.get(setting, None) == chosen
+
+    [stored] = map(pq.ParquetFile, (tmp_path / "out").rglob("*.parquet"))
+    assert values in [column.path for column in stored.schema]
+    assert np.shape(stored.read()["signal"].to_pylist()) == (4, 3_000)
+
+
 @runs(ecg.ecg_rhythm_model, "sf0.1")
 def test_irregular_rhythm_is_found_in_unseen_recordings(run):
     assert_split(run.rows, "record_id", train=8, val=1, test=1)
